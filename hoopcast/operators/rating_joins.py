@@ -1,0 +1,137 @@
+"""Rating seasons of any size by joins and aggregates. Each step ends in a checkpoint."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from hoopcast.functions.expressions import double, exprs
+from hoopcast.operators import rating_rules as rules
+from hoopcast.operators.skew import hot_keys, salted_join
+from hoopcast.runtime import materialize, scratch_folder
+
+_TEAM = ["season", "team_id"]
+_OPPONENT = ["season", "opponent_id"]
+_RECORD = [*_TEAM, "games", "score"]
+
+# Teams that played are kept beside those that did not; this often they are gathered again.
+_ELO_DAYS_PER_CHECKPOINT = 4
+
+
+def balance(model: rules.ScoreModel, pairings: DataFrame) -> DataFrame:
+    """The ratings at which expected and real scores agree, by Newton's method.
+
+    The seasons are solved as one system, so each step fetches only a handful of sums.
+    """
+    busy = hot_keys(pairings, _OPPONENT)
+    teams = materialize(_records(pairings, "0D AS rating"))
+    expected, slope = model.curve_sql("rating - their_rating")
+    anchor_expected, anchor_slope = model.curve_sql("rating")
+    for steps_left in range(rules.MAX_NEWTON_STEPS, -1, -1):
+        links = materialize(
+            _with_both_ratings(pairings, teams, busy).selectExpr(
+                *_TEAM,
+                "opponent_id",
+                f"games * {slope} AS weight",
+                f"score - games * {expected} AS surplus",
+            )
+        )
+        totals = links.groupBy(*_TEAM).agg(*exprs("sum(weight) weight", "sum(surplus) surplus"))
+        system = materialize(
+            teams.join(totals, _TEAM).selectExpr(
+                *teams.columns,
+                f"weight + {model.anchor_games} * {anchor_slope} AS diagonal",
+                f"surplus + {model.anchor_games} * ({model.even_score} - {anchor_expected}) residual",
+            )
+        )
+        unsettled = system.selectExpr("max(abs(residual / diagonal))").first()[0]
+        if unsettled <= rules.TOLERANCE or not steps_left:
+            break
+        solved = _solve(system, links, busy, model.inner_tolerance(unsettled))
+        damping = model.damping(solved.selectExpr("max(abs(step))").first()[0])
+        teams = solved.selectExpr(*_RECORD, f"rating + {double(damping)} * step AS rating")
+    return system.selectExpr(*_RECORD, "rating", "abs(residual / diagonal) AS unsettled")
+
+
+def elo(pairings: DataFrame) -> DataFrame:
+    """Elo ratings after playing through the days in order, all seasons at once.
+
+    The pairings are stored by day and each team knows its playing days, so a day shuffles only its
+    own games and the teams in them.
+    """
+    spark = pairings.sparkSession
+    busy = hot_keys(pairings, _OPPONENT)
+    folder = scratch_folder(spark, "pairings-by-day")
+    pairings.write.partitionBy("day_num").parquet(folder)
+    by_day = spark.read.schema(pairings.schema).parquet(folder)
+    days = sorted(row.day_num for row in by_day.select("day_num").distinct().collect())
+
+    start = f"{double(rules.ELO_START)} AS rating"
+    teams = materialize(_records(pairings, "collect_set(day_num) AS days", start))
+    expected = f"games / (1 + pow(10, (their_rating - rating) / {rules.ELO_SCALE}))"
+    for count, day in enumerate(days, start=1):
+        playing = teams.where(f"array_contains(days, {day})")
+        changes = (
+            _with_both_ratings(by_day.where(f"day_num = {day}"), playing, busy)
+            .groupBy(*_TEAM)
+            .agg(*exprs(f"sum({rules.ELO_K} * (score - {expected})) AS change"))
+        )
+        played = playing.join(changes, _TEAM).selectExpr(*_RECORD, "days", "rating + change rating")
+        teams = teams.where(f"NOT array_contains(days, {day})").unionByName(materialize(played))
+        if count % _ELO_DAYS_PER_CHECKPOINT == 0:
+            teams = materialize(teams.hint("rebalance"))
+    return teams.selectExpr(*_RECORD, "rating", "0D AS unsettled")
+
+
+def _records(pairings: DataFrame, *more: str) -> DataFrame:
+    return pairings.groupBy(*_TEAM).agg(*exprs("sum(games) games", "sum(score) score", *more))
+
+
+def _with_their(pairings: DataFrame, teams: DataFrame, name: str, busy: Sequence[int]) -> DataFrame:
+    opponents = teams.selectExpr("season", "team_id AS opponent_id", f"{name} AS their_{name}")
+    return salted_join(pairings, opponents, _OPPONENT, "inner", hot=busy)
+
+
+def _with_both_ratings(pairings: DataFrame, teams: DataFrame, busy: Sequence[int]) -> DataFrame:
+    """Pairings come in both directions, so the busy opponents are also the busy teams."""
+    own = salted_join(pairings, teams.select(*_TEAM, "rating"), _TEAM, "inner", hot=busy)
+    return _with_their(own, teams, "rating", busy)
+
+
+def _solve(system: DataFrame, links: DataFrame, busy: Sequence[int], within: float) -> DataFrame:
+    """Add the Newton ``step``, by conjugate gradients preconditioned with the diagonal.
+
+    The next residual's energy is expanded into sums over the current one, which leaves one join,
+    one checkpoint and one global aggregate per iteration.
+    """
+    kept = [*_RECORD, "rating", "diagonal"]
+    state = system.selectExpr(*kept, "residual", "0D AS step", "residual / diagonal AS direction")
+    for _ in range(rules.MAX_INNER_STEPS):
+        pulls = (
+            _with_their(links, state, "direction", busy)
+            .groupBy(*_TEAM)
+            .agg(*exprs("sum(weight * their_direction) AS pull"))
+        )
+        state = materialize(
+            state.join(pulls, _TEAM).selectExpr(*state.columns, "diagonal * direction - pull pushed")
+        )
+        error, energy, curvature, cross, square = state.selectExpr(
+            "max(abs(residual / diagonal))",
+            "sum(residual * residual / diagonal)",
+            "sum(direction * pushed)",
+            "sum(residual * pushed / diagonal)",
+            "sum(pushed * pushed / diagonal)",
+        ).first()
+        if error <= within:
+            break
+        length = energy / curvature
+        carry_over = max(0.0, 1 + length * (length * square - 2 * cross) / energy)
+        residual = f"(residual - {double(length)} * pushed)"
+        state = state.selectExpr(
+            *kept,
+            f"step + {double(length)} * direction AS step",
+            f"{residual} / diagonal + {double(carry_over)} * direction AS direction",
+            f"{residual} AS residual",
+        )
+    return state

@@ -1,0 +1,61 @@
+"""The equations behind the season ratings, shared by both ways of solving them."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+# Ratings have settled when no team's own equation would move its rating by more than this.
+TOLERANCE = 1e-10
+MAX_NEWTON_STEPS = 50
+MAX_INNER_STEPS = 1_000
+
+# Elo: the rating at the start of a season, the most that one game can move it, and the lead that
+# makes a win ten times as likely as a loss.
+ELO_START = 1500.0
+ELO_K = 20.0
+ELO_SCALE = 400.0
+
+
+@dataclass(frozen=True)
+class ScoreModel:
+    """How a lead in rating turns into an expected score per game.
+
+    The ratings sought make each team's expected total equal its real one, counting in
+    ``anchor_games`` imagined even games against a team rated 0, which make the solution unique.
+    """
+
+    is_logistic: bool
+    anchor_games: int
+
+    def curve(self, lead: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The expected score and its slope."""
+        if not self.is_logistic:
+            return lead, np.ones_like(lead)
+        chance = 1 / (1 + np.exp(-lead))
+        return chance, chance * (1 - chance)
+
+    def curve_sql(self, lead: str) -> tuple[str, str]:
+        """SQL for the expected score and its slope."""
+        if not self.is_logistic:
+            return f"({lead})", "1D"
+        chance = f"(1 / (1 + exp(-({lead}))))"
+        return chance, f"({chance} * (1 - {chance}))"
+
+    @property
+    def even_score(self) -> float:
+        """The expected score without a lead."""
+        return 0.5 if self.is_logistic else 0.0
+
+    def inner_tolerance(self, error: float) -> float:
+        """How exactly to solve for a Newton step: roughly, while the curve is still far off."""
+        return max(TOLERANCE / 2, error * min(error, 0.1) if self.is_logistic else 0)
+
+    def damping(self, longest_step: float) -> float:
+        """The share of a Newton step to take. The logistic curve bends within a few units."""
+        return 2 / max(longest_step, 2) if self.is_logistic else 1.0
+
+
+MARGINS = ScoreModel(is_logistic=False, anchor_games=1)
+WINS = ScoreModel(is_logistic=True, anchor_games=2)

@@ -1,0 +1,85 @@
+"""Rating one season inside a task. Only seasons measured to be small enough come here."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+from hoopcast.operators import rating_rules as rules
+
+
+class _Season:
+    """A season's pairings as arrays, with its teams numbered from 0."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self.season = rows["season"][0]
+        self.team_ids, self.team = np.unique(rows["team_id"].to_numpy(), return_inverse=True)
+        self.opponent = np.searchsorted(self.team_ids, rows["opponent_id"].to_numpy())
+        self.games = rows["games"].to_numpy()
+        self.score = rows["score"].to_numpy()
+
+    def per_team(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.team, values, len(self.team_ids))
+
+    def report(self, ratings: np.ndarray, unsettled: np.ndarray) -> pa.Table:
+        return pa.table(
+            {
+                "season": pa.repeat(self.season, len(ratings)),
+                "team_id": self.team_ids,
+                "games": self.per_team(self.games).astype(np.int64),
+                "score": self.per_team(self.score),
+                "rating": ratings,
+                "unsettled": unsettled,
+            }
+        )
+
+
+def balance(model: rules.ScoreModel, rows: pa.Table) -> pa.Table:
+    """The ratings at which expected and real scores agree, by Newton's method."""
+    season = _Season(rows)
+    ratings = np.zeros(len(season.team_ids))
+    for steps_left in range(rules.MAX_NEWTON_STEPS, -1, -1):
+        expected, slope = model.curve(ratings[season.team] - ratings[season.opponent])
+        anchor_expected, anchor_slope = model.curve(ratings)
+        weights = season.games * slope
+        diagonal = season.per_team(weights) + model.anchor_games * anchor_slope
+        residual = season.per_team(season.score - season.games * expected)
+        residual += model.anchor_games * (model.even_score - anchor_expected)
+        unsettled = np.abs(residual / diagonal)
+        if unsettled.max() <= rules.TOLERANCE or not steps_left:
+            break
+        step = _solve(season, weights, diagonal, residual, model.inner_tolerance(unsettled.max()))
+        ratings += model.damping(np.abs(step).max()) * step
+    return season.report(ratings, unsettled)
+
+
+def elo(rows: pa.Table) -> pa.Table:
+    """Elo ratings after playing through the season's days in order."""
+    rows = rows.sort_by("day_num")
+    season = _Season(rows)
+    ratings = np.full(len(season.team_ids), rules.ELO_START)
+    _, day_starts = np.unique(rows["day_num"].to_numpy(), return_index=True)
+    for today in np.split(np.arange(rows.num_rows), day_starts[1:]):
+        deficit = ratings[season.opponent[today]] - ratings[season.team[today]]
+        with np.errstate(over="ignore"):
+            expected = season.games[today] / (1 + 10 ** (deficit / rules.ELO_SCALE))
+        np.add.at(ratings, season.team[today], rules.ELO_K * (season.score[today] - expected))
+    return season.report(ratings, np.zeros_like(ratings))
+
+
+def _solve(
+    season: _Season, weights: np.ndarray, diagonal: np.ndarray, residual: np.ndarray, within: float
+) -> np.ndarray:
+    """The Newton step, by conjugate gradients preconditioned with the diagonal."""
+    step = np.zeros_like(residual)
+    direction = residual / diagonal
+    for _ in range(rules.MAX_INNER_STEPS):
+        if np.abs(residual / diagonal).max() <= within:
+            break
+        pushed = diagonal * direction - season.per_team(weights * direction[season.opponent])
+        energy = residual @ (residual / diagonal)
+        length = energy / (direction @ pushed)
+        step = step + length * direction
+        residual = residual - length * pushed
+        direction = residual / diagonal + residual @ (residual / diagonal) / energy * direction
+    return step
