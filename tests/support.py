@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from hoopcast.queries.catalog import expected_sql
 from hoopcast.schemas import TABLE_SCHEMAS
+from hoopcast.sources.filesystem import SUCCESS_MARKER
+from hoopcast.sources.stores import AppendTable
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -46,6 +52,36 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: pa.Table, within: flo
             assert ours.equals(theirs), f"values differ in {field.name}"
 
 
+def assert_same_values(actual: DataFrame, wanted: list[dict] | pd.DataFrame) -> None:
+    """Like ``assert_same_rows`` for rows worked out in Python. NaN or no entry stands for null."""
+    actual = actual.toArrow()
+    rows = wanted.to_dict("records") if isinstance(wanted, pd.DataFrame) else wanted
+    columns = {
+        field.name: pa.array([row.get(field.name) for row in rows], field.type, from_pandas=True)
+        for field in actual.schema
+    }
+    assert_same_rows(actual, pa.table(columns), within=1e-7)
+
+
+class Stop(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_at(table: str, part: str = "") -> Iterator[None]:
+    """Stop a job while it writes a matching part: its files are there, but not marked finished."""
+    append = AppendTable.append
+
+    def append_and_stop(self: AppendTable, rows: DataFrame, name: str) -> None:
+        append(self, rows, name)
+        if self.path.endswith(f"/{table}") and part in name:
+            Path(self.path, f"part={name}", SUCCESS_MARKER).unlink()
+            raise Stop
+
+    with mock.patch.object(AppendTable, "append", append_and_stop):
+        yield
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact = {f.name: table[f.name] for f in table.schema if not pa.types.is_floating(f.type)}
     # The shift keeps short decimals away from the edges between two rounded values.
