@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -30,6 +31,9 @@ class Block(NamedTuple):
     columns: dict[str, np.ndarray]
 
 
+Contributions = Callable[[Block], Iterable[tuple[int, np.ndarray]]]
+
+
 class FeatureBlocks:
     """Labelled, unscaled feature rows, stored once in the shared folder and split by segment.
 
@@ -40,10 +44,7 @@ class FeatureBlocks:
 
     def __init__(self, rows: DataFrame, features: Sequence[str], segment: str = "0") -> None:
         self.features = list(features)
-        numbers = rows.selectExpr(
-            f"{segment} AS segment", "result", *(f"double({name}) AS {name}" for name in features)
-        )
-        blocks = materialize(numbers.mapInArrow(_pack, _BLOCK_SCHEMA))
+        blocks = materialize(map_matrices(rows, [segment, "result", *features], _pack, _BLOCK_SCHEMA))
         self._summary = (
             blocks.selectExpr("*", "posexplode(sums) AS (position, total)")
             .groupBy("segment", "position")
@@ -83,15 +84,19 @@ class FeatureBlocks:
             ranges.append(FeatureRange(name, low, high))
         return Scaler(tuple(ranges))
 
-    def sum_over(self, contribution: Callable[[Block], np.ndarray]) -> np.ndarray:
-        """Add up a vector of fixed length over all blocks: within each task, then by shuffle."""
+    def sum_over(self, contributions: Contributions) -> dict[int, np.ndarray]:
+        """Add up numbered vectors over all blocks: within each task, and then by a shuffle."""
+        add_up = partial(_add_up, contributions, self.features)
         sums = (
             self._blocks.select("segment", "matrix")
-            .mapInArrow(partial(_add_up, contribution, self.features), "slot bigint, value double")
-            .groupBy("slot")
+            .mapInArrow(add_up, "vector bigint, slot bigint, value double")
+            .groupBy("vector", "slot")
             .agg(*exprs("sum(value) AS value"))
+            .toArrow()
+            .sort_by("slot")
         )
-        return sums.toArrow().sort_by("slot")["value"].to_numpy()
+        numbers, values = sums["vector"].to_numpy(), sums["value"].to_numpy()
+        return {number: values[numbers == number] for number in np.unique(numbers).tolist()}
 
     def _total(self, segments: Collection[int], feature: str) -> float:
         return sum(entry.total for entry in self._entries(segments, feature))
@@ -101,39 +106,51 @@ class FeatureBlocks:
         return [e for e in self._summary if e.position == position and e.segment in segments]
 
 
-def as_matrix(batch: pa.RecordBatch) -> np.ndarray:
-    """A batch of numbers as one matrix row per column, with NaN for null."""
-    return np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], float)
+def map_matrices(
+    rows: DataFrame,
+    columns: Sequence[str],
+    summarise: Callable[[np.ndarray], Iterable[dict]],
+    schema: str,
+) -> DataFrame:
+    """Hand ``summarise`` each batch of rows as a matrix: one line per column, NaN for null.
 
+    It yields dictionaries of output columns. The values cross to Python as one array per row,
+    which is far cheaper than as many columns.
+    """
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        numbers = as_matrix(batch)
-        for segment in np.unique(numbers[0]):
-            matrix = numbers[1:].compress(numbers[0] == segment, axis=1)
-            features = matrix[1:]
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "segment": [int(segment)],
-                    "size": [matrix.shape[1]],
-                    "lows": [features.min(axis=1)],
-                    "highs": [features.max(axis=1)],
-                    "sums": [features.sum(axis=1)],
-                    "matrix": [matrix.tobytes()],
-                }
-            )
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch["numbers"].flatten().to_numpy(zero_copy_only=False)
+            yield from map(pa.record_batch, summarise(values.reshape(-1, len(columns)).T.copy()))
+
+    numbers = ", ".join(f"double({column})" for column in columns)
+    return rows.selectExpr(f"array({numbers}) AS numbers").mapInArrow(over_batches, schema)
+
+
+def _pack(numbers: np.ndarray) -> Iterator[dict]:
+    for segment in np.unique(numbers[0]):
+        matrix = numbers[1:].compress(numbers[0] == segment, axis=1)
+        features = matrix[1:]
+        yield {
+            "segment": [int(segment)],
+            "size": [matrix.shape[1]],
+            "lows": [features.min(axis=1)],
+            "highs": [features.max(axis=1)],
+            "sums": [features.sum(axis=1)],
+            "matrix": [matrix.tobytes()],
+        }
 
 
 def _add_up(
-    contribution: Callable[[Block], np.ndarray],
-    features: Sequence[str],
-    batches: Iterator[pa.RecordBatch],
+    contributions: Contributions, features: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    total = None
+    totals = defaultdict(float)
     for batch in batches:
         for segment, packed in zip(batch["segment"], batch["matrix"]):
-            matrix = np.frombuffer(packed.as_buffer()).reshape(len(features) + 1, -1)
-            part = contribution(Block(segment.as_py(), matrix[0], dict(zip(features, matrix[1:]))))
-            total = part if total is None else total + part
-    if total is not None:
-        yield pa.RecordBatch.from_pydict({"slot": np.arange(len(total)), "value": total})
+            labels, *columns = np.frombuffer(packed.as_buffer()).reshape(len(features) + 1, -1)
+            block = Block(segment.as_py(), labels, dict(zip(features, columns)))
+            for number, vector in contributions(block):
+                totals[number] += vector
+    for number, total in totals.items():
+        slots = np.arange(len(total))
+        yield pa.record_batch({"vector": np.full_like(slots, number), "slot": slots, "value": total})

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import double, exprs, row_per_name
-from hoopcast.operators.blocks import as_matrix
+from hoopcast.operators.blocks import map_matrices
 from hoopcast.runtime import small_table
 
 # Feature values that lie this close together count as equal.
@@ -90,7 +89,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     names = sorted(columns)
     schema = ", ".join(["a bigint", "b bigint", *(f"{name} double" for name in _MOMENTS)])
-    moments = rows.selectExpr(*(f"double({n}) {n}" for n in names)).mapInArrow(_moments, schema)
+    moments = map_matrices(rows, names, _moments, schema)
     pairs = [(a, b) for b in range(len(names)) for a in range(b)]
     every_pair = small_table(rows.sparkSession, pairs, "a bigint, b bigint")
 
@@ -113,34 +112,30 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _moments(remaining: np.ndarray) -> Iterator[dict]:
     """The ``_MOMENTS`` of each column pair, for each set of a batch's rows with the same gaps."""
-    for batch in batches:
-        remaining = as_matrix(batch)
-        while remaining.size:
-            gaps = np.isnan(remaining)
-            alike = (gaps == gaps[:, :1]).all(axis=0)
-            known = np.flatnonzero(~gaps[:, 0])
-            values = remaining[known].compress(alike, axis=1)
-            remaining = remaining.compress(~alike, axis=1)
-
-            means, lows, highs = values.mean(axis=1), values.min(axis=1), values.max(axis=1)
-            centred = values - means[:, None]
-            products = centred @ centred.T
-            a, b = np.triu_indices(len(known), k=1)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "a": known[a],
-                    "b": known[b],
-                    "n": np.full(len(a), float(values.shape[1])),
-                    "mean_a": means[a],
-                    "mean_b": means[b],
-                    "aa": products[a, a],
-                    "bb": products[b, b],
-                    "ab": products[a, b],
-                    "min_a": lows[a],
-                    "max_a": highs[a],
-                    "min_b": lows[b],
-                    "max_b": highs[b],
-                }
-            )
+    while remaining.size:
+        gaps = np.isnan(remaining)
+        alike = (gaps == gaps[:, :1]).all(axis=0)
+        known = np.flatnonzero(~gaps[:, 0])
+        values = remaining[known].compress(alike, axis=1)
+        remaining = remaining.compress(~alike, axis=1)
+
+        means, lows, highs = values.mean(axis=1), values.min(axis=1), values.max(axis=1)
+        centred = values - means[:, None]
+        products = centred @ centred.T
+        a, b = np.triu_indices(len(known), k=1)
+        yield {
+            "a": known[a],
+            "b": known[b],
+            "n": np.full(len(a), float(values.shape[1])),
+            "mean_a": means[a],
+            "mean_b": means[b],
+            "aa": products[a, a],
+            "bb": products[b, b],
+            "ab": products[a, b],
+            "min_a": lows[a],
+            "max_a": highs[a],
+            "min_b": lows[b],
+            "max_b": highs[b],
+        }

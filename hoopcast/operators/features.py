@@ -11,21 +11,20 @@ only then unfolded into its two views.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import exprs, in_seasons
 from hoopcast.operators import form, head_to_head
-from hoopcast.operators.rankings import consensus_ranks
 from hoopcast.operators.seeds import valid_requests
 from hoopcast.operators.skew import Lookup, attach
 from hoopcast.runtime import concurrently, widen
 from hoopcast.settings import Settings
 
 MATCHUP_FEATURES = ("team1_seed", "team2_seed", "result_last", "result_mean")
-_PROFILE_KEY = ["season", "as_of", "team_id"]
+_PROFILE_KEY = ("season", "as_of", "team_id")
 
 
 def team_feature_names(metrics: Sequence[str]) -> list[str]:
@@ -41,9 +40,10 @@ def feature_names(metrics: Sequence[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class Matchups:
-    """Pairings that need features, and whose gaps are filled from one another.
+    """A set of pairings that need features, and whose gaps are filled from one another.
 
     Attributes:
+        name: One word that tells this set from others that share its feature tables.
         rows: The pairings as ``first_id`` and ``second_id``. Their seeds are those of ``season``,
             and all other features those going into the season ``as_of``.
         carried: The columns of ``rows`` that are kept beside the features.
@@ -51,36 +51,42 @@ class Matchups:
         played: Whether the first team has won, in which case both views come with a ``result``.
     """
 
+    name: str
     rows: DataFrame
     carried: tuple[str, ...]
     seasons: range
     played: bool
 
     @classmethod
-    def from_games(cls, games: DataFrame, seasons: range, carry: Sequence[str] = ()) -> Matchups:
-        """The games of the given seasons."""
+    def from_games(
+        cls, name: str, games: DataFrame, seasons: range, carry: Sequence[str] = ()
+    ) -> Matchups:
+        """The games of the given seasons, with any further columns of theirs to ``carry`` along."""
         carried = ("phase", "season", "day_num", *carry)
-        keys = _matchup_keys("w_team_id", "l_team_id", "season")
-        return cls(games.where(in_seasons(seasons)).selectExpr(*carried, *keys), carried, seasons, True)
+        keys = _matchup_keys("w_team_id", "l_team_id", as_of="season")
+        rows = games.where(in_seasons(seasons)).selectExpr(*carried, *keys)
+        return cls(name, rows, carried, seasons, played=True)
 
     @classmethod
     def from_requests(cls, requests: DataFrame, settings: Settings) -> Matchups:
         """The requests with a valid id."""
-        valid = valid_requests(requests)
-        if settings.as_written:
-            as_of = first = last = settings.predict_season
-        else:
-            as_of = "season"
-            first, last = valid.selectExpr("nvl(min(season), 0)", "nvl(max(season), 0)").first()
         carried = ("matchup_id", "season")
+        as_of = str(settings.predict_season) if settings.as_written else "season"
         keys = _matchup_keys("team1_id", "team2_id", as_of)
-        return cls(valid.selectExpr(*carried, *keys), carried, range(first, last + 1), False)
+        rows = valid_requests(requests).selectExpr(*carried, *keys)
+        first, last = rows.selectExpr("coalesce(min(as_of), 0)", "coalesce(max(as_of), 0)").first()
+        return cls("requests", rows, carried, range(first, last + 1), played=False)
 
     def widened(self) -> Matchups:
         """The same matchups in enough partitions to keep every core busy."""
         return replace(self, rows=widen(self.rows))
 
 
+def seasons_of(sets: Sequence[Matchups]) -> range:
+    """A range that holds every season that the sets need features for."""
+    return range(min(each.seasons.start for each in sets), max(each.seasons.stop for each in sets))
+
+
 @dataclass(frozen=True)
 class SeasonTotals:
     """What the inputs say per pair or team and season. Any matchup's features follow from it."""
@@ -92,30 +98,20 @@ class SeasonTotals:
 
     @classmethod
     def of(
-        cls, games: DataFrame, seeds: DataFrame, rankings: DataFrame, settings: Settings
+        cls, games: DataFrame, ranks: DataFrame, seeds: DataFrame, settings: Settings
     ) -> SeasonTotals:
-        """The totals of the games that count, the seed numbers and the rankings."""
-        return cls(
-            wins=head_to_head.meetings(games),
-            form=form.form_totals(games, settings),
-            ranks=consensus_ranks(rankings, settings.field_size),
-            seeds=seeds,
+        """The totals of the games that count, with the consensus ranks and the seed numbers."""
+        return cls(head_to_head.meetings(games), form.form_totals(games, settings), ranks, seeds)
+
+    def serving(self, seasons: range) -> SeasonTotals:
+        """Only what the features going into the given seasons can depend on."""
+        return replace(
+            self,
+            wins=self.wins.where(f"season < {seasons[-1]}"),
+            form=self.form.where(f"season < {seasons[-1]}"),
+            ranks=self.ranks.where(in_seasons(seasons)),
         )
 
-    def save(self, folder: str) -> None:
-        """Store the totals under ``<folder>/season_totals``, replacing earlier ones."""
-        compact = replace(self, wins=head_to_head.meetings_per_season(self.wins))
-        writes = (
-            partial(table.write.mode("overwrite").parquet, f"{folder}/season_totals/{name}")
-            for name, table in vars(compact).items()
-        )
-        concurrently(self.wins.sparkSession, writes)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> SeasonTotals:
-        """Read what ``save`` stored."""
-        return cls(*(spark.read.parquet(f"{folder}/season_totals/{f.name}") for f in fields(cls)))
-
 
 @dataclass(frozen=True)
 class FeatureTables:
@@ -127,76 +123,37 @@ class FeatureTables:
 
     @classmethod
     def covering(
-        cls, matchups: Sequence[Matchups], totals: SeasonTotals, settings: Settings
+        cls, sets: Sequence[Matchups], totals: SeasonTotals, settings: Settings
     ) -> FeatureTables:
         """Build the tables for all the sets together, reading history only once."""
-        keys = ["season", "as_of", "first_id", "second_id", *head_to_head.PAIR]
-        wanted = reduce(DataFrame.union, (each.rows.selectExpr(keys) for each in matchups))
-        seasons = range(min(m.seasons.start for m in matchups), max(m.seasons.stop for m in matchups))
-        earlier = f"season < {seasons[-1]}"
-        totals = SeasonTotals(
-            totals.wins.where(earlier),
-            totals.form.where(earlier),
-            totals.ranks.where(in_seasons(seasons)),
-            totals.seeds,
-        )
-        pairs, profiles = concurrently(
-            wanted.sparkSession,
+        totals = totals.serving(seasons_of(sets))
+        pairs = reduce(DataFrame.union, (s.rows.select("as_of", *head_to_head.PAIR) for s in sets))
+        records, profiles = concurrently(
+            pairs.sparkSession,
             [
-                partial(head_to_head.pair_records, totals.wins, wanted, settings),
-                partial(_team_profiles, totals, wanted, settings),
+                partial(head_to_head.pair_records, totals.wins, pairs, settings),
+                lambda: Lookup.of(team_profiles(sets, totals, settings), *_PROFILE_KEY),
             ],
         )
-        return cls(pairs, profiles, settings)
+        return cls(records, profiles, settings)
 
     def features(self, matchups: Matchups) -> DataFrame:
-        """The matchups' features, with gaps filled as ``gaps`` reports."""
+        """The features of one of the sets, with their gaps filled."""
+        return self.join(matchups, self.fills(matchups))
+
+    def fills(self, matchups: Matchups) -> Lookup:
+        """Per season, the values that fill the gaps of one of the sets; see ``gap_report``."""
         names = team_feature_names(self.settings.metrics)
         fills = (
-            self.gaps(matchups)
+            gap_report(self.profiles.table, matchups, self.settings)
             .groupBy(*exprs("season AS as_of"))
             .agg(*exprs("map_from_entries(collect_list(struct(feature, fill_value))) AS fills"))
             .selectExpr("as_of", *(f"fills['{name}'] AS fill_{name}" for name in names))
         )
-        return self._join(matchups, Lookup.of(fills, "as_of"))
-
-    def unfilled_features(self, matchups: Matchups) -> DataFrame:
-        """The matchups' features, with null for a form value or rank that a team lacks."""
-        return self._join(matchups, None)
-
-    def gaps(self, matchups: Matchups) -> DataFrame:
-        """Per season and team feature, how many feature rows lack it and the mean that fills them.
-
-        The mean is taken over the feature rows, so each profile weighs as often as it appears. It
-        is held between the values' extremes, lest rounding make a constant feature vary.
-        """
-        as_first, as_second = "count_if(position = 0)", "count_if(position = 1)"
-        if matchups.played:
-            as_first = as_second = "count(*)"
-        appearances = (
-            matchups.rows.selectExpr("*", "posexplode(array(first_id, second_id)) (position, team_id)")
-            .groupBy(*_PROFILE_KEY)
-            .agg(*exprs(f"{as_first} AS as_team1", f"{as_second} AS as_team2"))
-        )
-        values = ", ".join(
-            f"struct('{name}' AS feature, as_team{role} AS weight, {column} AS value)"
-            for name, role, column in self._team_features()
-        )
-        mean = "try_divide(sum(weight * value), sum(if(value IS NULL, 0, weight)))"
-        return (
-            appearances.join(self.profiles.hinted(), _PROFILE_KEY)
-            .selectExpr("as_of AS season", f"inline(array({values}))")
-            .groupBy("season", "feature")
-            .agg(
-                *exprs(
-                    "sum(weight) AS row_count",
-                    "sum(if(value IS NULL, weight, 0)) AS missing_rows",
-                    f"least(greatest({mean}, min(value)), max(value)) AS fill_value",
-                )
-            )
-        )
+        return Lookup.of(fills, "as_of")
 
-    def _join(self, matchups: Matchups, fills: Lookup | None) -> DataFrame:
+    def join(self, matchups: Matchups, fills: Lookup | None = None) -> DataFrame:
+        """The features of any of the covered matchups. Without ``fills``, gaps stay null."""
         lookups = [
             self.pairs,
             self.profiles.on("season", "as_of", "first_id", prefix="first_"),
@@ -204,11 +161,14 @@ class FeatureTables:
             *([fills] if fills else []),
         ]
         views = "explode(array(true, false))" if matchups.played else "true"
+        seeds = [
+            f"coalesce({_in_role(role, 'seed')}, {self.settings.default_seed}) AS team{role}_seed"
+            for role in form.ROLES
+        ]
         team_features = [
             f"coalesce({_in_role(role, column)}, {f'fill_{name}' if fills else 'NULL'}) AS {name}"
-            for name, role, column in self._team_features()
+            for name, role, column in _team_features(self.settings)
         ]
-        default_seed = self.settings.default_seed
         return (
             attach(matchups.rows, *lookups)
             .selectExpr("*", f"{views} AS as_listed")
@@ -216,40 +176,96 @@ class FeatureTables:
                 *matchups.carried,
                 *(f"{_in_role(role, 'id')} AS team{role}_id" for role in form.ROLES),
                 *(["double(as_listed) AS result"] if matchups.played else []),
-                *(f"nvl({_in_role(r, 'seed')}, {default_seed}) AS team{r}_seed" for r in form.ROLES),
+                *seeds,
                 *head_to_head.pair_rates(f"{_in_role(1, 'id')} = low_id", self.settings),
                 *team_features,
             )
         )
 
-    def _team_features(self) -> list[tuple[str, int, str]]:
-        """Each team feature's name, the role it describes and its column in the profiles."""
-        features = []
-        for role in form.ROLES:
-            for name in form.form_columns(self.settings.metrics):
-                column = form.role_column(name, role, self.settings)
-                features.append((f"team{role}_{name}", role, column))
-            features.append((f"team{role}_ordinal_rank", role, "ordinal_rank"))
-        return features
-
-
-def _team_profiles(totals: SeasonTotals, matchups: DataFrame, settings: Settings) -> Lookup:
-    """Seed, form and rank of every team that the matchups name."""
-    teams = matchups.selectExpr(
-        "season", "as_of", "explode(array(first_id, second_id)) AS team_id"
-    ).distinct()
-    served = form.totals_for_teams(totals.form, teams.drop("season").distinct())
-    profiles = (
-        teams.join(form.team_form(served, settings), ["as_of", "team_id"], "left")
-        .join(totals.ranks.withColumnRenamed("season", "as_of"), ["as_of", "team_id"], "left")
-        .join(totals.seeds, ["season", "team_id"], "left")
+
+def team_profiles(sets: Sequence[Matchups], totals: SeasonTotals, settings: Settings) -> DataFrame:
+    """Seed, rank and form of every team and season that the sets name, and how often each does.
+
+    All that is known of a team, a few entries per season, is gathered in one row. That takes a
+    single shuffle where joining the four sources would take six.
+    """
+    sources = {
+        "wanted": _appearances(sets).withColumnRenamed("season", "named_season"),
+        "totals": totals.form,
+        "ranks": totals.ranks,
+        "seeds": totals.seeds,
+    }
+    entries = (
+        rows.selectExpr("team_id", f"struct(* EXCEPT (team_id)) AS {name}")
+        for name, rows in sources.items()
     )
+    wanted = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+        .groupBy("team_id")
+        .agg(*exprs(*(f"collect_list({name}) AS {name}" for name in sources)))
+        .selectExpr("*", "map_from_entries(ranks) AS rank_in", "map_from_entries(seeds) AS seed_in")
+        .selectExpr("team_id", "totals", "rank_in", "seed_in", "inline(wanted)")
+        .selectExpr("*", "rank_in[as_of] AS ordinal_rank", "seed_in[named_season] AS seed")
+        .drop("rank_in", "seed_in")
+    )
+    profiles = form.with_form(wanted, "totals", settings).withColumnRenamed("named_season", "season")
     if settings.as_written:
         profiles = profiles.withColumn("ordinal_rank", *exprs("if(games > 0, ordinal_rank, NULL)"))
-    return Lookup.of(profiles.drop("games"), *_PROFILE_KEY)
+    return profiles.drop("games")
+
+
+def gap_report(profiles: DataFrame, matchups: Matchups, settings: Settings) -> DataFrame:
+    """Per season and team feature, how many of a set's rows lack it and the mean that fills them.
+
+    The mean is taken over the feature rows, so each profile weighs as often as it appears. It is
+    held between the values' extremes, lest rounding make a constant feature vary.
+    """
+    values = ", ".join(
+        f"struct('{name}' AS feature, {_uses(matchups, role)} AS weight, {column} AS value)"
+        for name, role, column in _team_features(settings)
+    )
+    mean = "try_divide(sum(weight * value), sum(if(value IS NULL, 0, weight)))"
+    return (
+        profiles.selectExpr("as_of AS season", f"inline(array({values}))")
+        .where("weight > 0")
+        .groupBy("season", "feature")
+        .agg(
+            *exprs(
+                "sum(weight) AS row_count",
+                "sum(if(value IS NULL, weight, 0)) AS missing_rows",
+                f"least(greatest({mean}, min(value)), max(value)) AS fill_value",
+            )
+        )
+    )
+
+
+def _appearances(sets: Sequence[Matchups]) -> DataFrame:
+    """Per team and season, in how many feature rows of each set it is team 1, and team 2."""
+    teams = "posexplode(array(first_id, second_id)) AS (position, team_id)"
+    sides = (s.rows.selectExpr("season", "as_of", f"{n} AS source", teams) for n, s in enumerate(sets))
+    counts = (
+        f"count_if(source = {n} AND ({s.played} OR position = {role - 1})) AS {_uses(s, role)}"
+        for n, s in enumerate(sets)
+        for role in form.ROLES
+    )
+    return reduce(DataFrame.union, sides).groupBy(*_PROFILE_KEY).agg(*exprs(*counts))
+
+
+def _uses(matchups: Matchups, role: int) -> str:
+    return f"{matchups.name}_as_team{role}"
+
+
+def _team_features(settings: Settings) -> list[tuple[str, int, str]]:
+    """Each team feature's name, the role it describes and its column in the profiles."""
+    features = []
+    for role in form.ROLES:
+        for name in form.form_columns(settings.metrics):
+            features.append((f"team{role}_{name}", role, form.role_column(name, role, settings)))
+        features.append((f"team{role}_ordinal_rank", role, "ordinal_rank"))
+    return features
 
 
-def _matchup_keys(first: str, second: str, as_of: str | int) -> list[str]:
+def _matchup_keys(first: str, second: str, as_of: str) -> list[str]:
     keys = [f"{first} AS first_id", f"{second} AS second_id", f"{as_of} AS as_of"]
     return keys + head_to_head.pair_of(first, second)
 

@@ -8,6 +8,7 @@ game weighs the same in a mean over several seasons.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,7 @@ from hoopcast.operators.head_to_head import first_meeting_spans
 from hoopcast.operators.history import team_games
 from hoopcast.operators.ordering import expanding_medians
 from hoopcast.operators.skew import salted_join
+from hoopcast.runtime import shuffle_partitions
 from hoopcast.settings import Settings
 
 # How many seasons each horizon looks back; None is all of history.
@@ -23,6 +25,9 @@ HORIZONS = {"mean": None, "last": 1, "mean2": 2, "mean3": 3}
 MODEL_HORIZONS = ("mean", "last", "mean2")
 ROLES = (1, 2)
 
+# When a row of totals counts towards the form going into the season ``as_of``.
+_SERVES = "{0}season < as_of AND ({0}last_as_of IS NULL OR as_of <= {0}last_as_of)"
+
 
 def form_columns(metrics: Sequence[str], horizons: Sequence[str] = MODEL_HORIZONS) -> list[str]:
     """The names of a team's form values, such as ``pts_mean2``, in the model's order."""
@@ -30,7 +35,7 @@ def form_columns(metrics: Sequence[str], horizons: Sequence[str] = MODEL_HORIZON
 
 
 def role_column(column: str, role: int, settings: Settings) -> str:
-    """Where ``team_form`` keeps a form value of a team that is team 1 or team 2 of a matchup."""
+    """The column that holds a form value of a team that is team 1 or team 2 of a matchup."""
     return f"role{role}_{column}" if settings.as_written else column
 
 
@@ -61,36 +66,15 @@ def form_totals(games: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def totals_for_seasons(totals: DataFrame, seasons: range) -> DataFrame:
-    """Pair ``form_totals`` with each of the given seasons that they serve, as ``as_of``."""
-    every = f"explode(sequence({seasons[0]}, {seasons[-1]})) AS as_of"
-    return _serving(totals.where(f"season < {seasons[-1]}").selectExpr("*", every))
-
-
-def totals_for_teams(totals: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Pair ``form_totals`` with the distinct ``team_id`` and ``as_of`` rows that they serve."""
-    return _serving(totals.join(wanted, "team_id"))
-
+def with_form(teams: DataFrame, totals: str, settings: Settings) -> DataFrame:
+    """Replace each team's array of ``form_totals`` by its ``games`` and form going into ``as_of``.
 
-def team_form(
-    totals: DataFrame, settings: Settings, horizons: Sequence[str] = MODEL_HORIZONS
-) -> DataFrame:
-    """One row of form values per ``as_of`` season and team with history; see ``role_column``."""
-    values = []
-    for horizon in horizons:
-        look_back = HORIZONS[horizon]
-        in_span = "true" if look_back is None else f"season >= as_of - {look_back}"
-        for name in settings.metrics:
-            column = f"{name}_{horizon}"
-            if not settings.as_written:
-                values.append(f"{_mean(name, in_span)} AS {column}")
-                continue
-            for role in ROLES:
-                counts = f"role = {role} AND {in_span}"
-                first = f"min(if({counts}, leading, NULL)).{name}"
-                value = _mean(name, counts) if look_back is None else first
-                values.append(f"{value} AS {role_column(column, role, settings)}")
-    return totals.groupBy("as_of", "team_id").agg(*exprs("sum(games) AS games", *values))
+    The rows must be distinct. Those of a team without history get nulls.
+    """
+    serving = f"inline_outer(filter({totals}, t -> {_SERVES.format('t.')}))"
+    kept = teams.drop(totals).columns
+    values = _form_values(settings, MODEL_HORIZONS)
+    return teams.selectExpr(*kept, serving).groupBy(*kept).agg(*exprs(*values))
 
 
 def form_by_season(
@@ -100,8 +84,15 @@ def form_by_season(
 
     As written there is a row for each ``team_role``.
     """
-    totals = totals_for_seasons(form_totals(games, settings), settings.feature_seasons)
-    form = team_form(totals, settings, horizons).withColumnRenamed("as_of", "season")
+    seasons = settings.feature_seasons
+    form = (
+        form_totals(games.where(in_seasons(settings.history_seasons)), settings)
+        .repartition(shuffle_partitions(games.sparkSession), "team_id")
+        .selectExpr("*", f"explode(sequence({seasons[0]}, {seasons[-1]})) AS as_of")
+        .where(_SERVES.format(""))
+        .groupBy(*exprs("as_of AS season"), "team_id")
+        .agg(*exprs(*_form_values(settings, horizons)))
+    )
     if not settings.as_written:
         return form
     columns = form_columns(settings.metrics, horizons)
@@ -167,10 +158,23 @@ def _sums_and_counts(metrics: Sequence[str]) -> list[str]:
     ]
 
 
+def _form_values(settings: Settings, horizons: Sequence[str]) -> list[str]:
+    """SQL that aggregates the totals serving a team and season into its form values."""
+    values = ["sum(games) AS games"]
+    for horizon, name in product(horizons, settings.metrics):
+        look_back = HORIZONS[horizon]
+        in_span = "true" if look_back is None else f"season >= as_of - {look_back}"
+        if not settings.as_written:
+            values.append(f"{_mean(name, in_span)} AS {name}_{horizon}")
+            continue
+        for role in ROLES:
+            counts = f"role = {role} AND {in_span}"
+            first = f"min(if({counts}, leading, NULL)).{name}"
+            value = _mean(name, counts) if look_back is None else first
+            values.append(f"{value} AS {role_column(f'{name}_{horizon}', role, settings)}")
+    return values
+
+
 def _mean(name: str, condition: str) -> str:
     total, count = (f"sum(if({condition}, {name}_{part}, NULL))" for part in ("sum", "count"))
     return f"try_divide({total}, {count})"
-
-
-def _serving(totals: DataFrame) -> DataFrame:
-    return totals.where("season < as_of AND (last_as_of IS NULL OR as_of <= last_as_of)")

@@ -14,10 +14,9 @@ from hoopcast.functions.box_score import metric
 from hoopcast.functions.expressions import double, exprs
 from hoopcast.operators.history import (
     RESULT,
+    SIDE_COLUMNS,
     mirror_games,
-    opposing,
     oriented,
-    own,
     team_games,
     with_metrics,
 )
@@ -202,33 +201,32 @@ def first_row_per_pair(games: DataFrame, metrics: Sequence[str]) -> DataFrame:
 def join_pair_last_season(games: DataFrame) -> DataFrame:
     """Each side of each game beside each meeting of the same teams in the season before.
 
-    Copies multiply in the result, but are only counted during the join, so a join key holds no
-    more rows than the pair has playing days.
+    Copies multiply in the result, but until then they are only counted, so that a pair has no more
+    rows in a season than it has playing days.
     """
-    distinct = games.groupBy(*GAME_KEY).agg(*exprs("count(*) AS copies"))
-    sides = mirror_games(distinct).selectExpr(
-        "phase",
-        "season",
-        "day_num",
-        f"{own('team_id')} AS team_id",
-        f"{opposing('team_id')} AS opponent_id",
-        RESULT,
-        "copies",
+    season_before = (
+        "PARTITION BY low_id, high_id ORDER BY bigint(season) "
+        "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
     )
-    earlier = sides.selectExpr(
-        "try_add(season, 1) AS season",
-        "team_id",
-        "opponent_id",
-        *(f"{name} AS last_{name}" for name in ("phase", "day_num", "result", "copies")),
+    paired = (
+        games.groupBy(*GAME_KEY)
+        .agg(*exprs("count(*) AS copies"))
+        .selectExpr("*", "struct(*) AS game", *pair_of("w_team_id", "l_team_id"))
+        .selectExpr("*", f"collect_list(game) OVER ({season_before}) AS earlier")
+        .selectExpr(*GAME_KEY, "copies", "explode_outer(earlier) AS last")
+        .selectExpr(
+            *GAME_KEY,
+            "last.phase AS last_phase",
+            "last.day_num AS last_day_num",
+            "copies * coalesce(last.copies, 1) AS copies",
+            # A team listed against itself was both the winner and the loser.
+            "explode(if(last.w_team_id = last.l_team_id, array(true, false), "
+            "array(last.w_team_id = w_team_id))) AS same_winner",
+        )
     )
-    paired = sides.join(earlier, ["season", "team_id", "opponent_id"], "left").selectExpr(
-        *sides.drop("copies").columns,
-        "last_phase",
-        "last_day_num",
-        "last_result",
-        "copies * coalesce(last_copies, 1) AS copies",
+    return mirror_games(repeat_rows(paired, "copies")).selectExpr(
+        *SIDE_COLUMNS, "last_phase", "last_day_num", "double(won = same_winner) AS last_result"
     )
-    return repeat_rows(paired, "copies")
 
 
 def common_opponent_rates(requests: DataFrame, games: DataFrame, settings: Settings) -> DataFrame:

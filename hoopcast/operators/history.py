@@ -14,12 +14,25 @@ from hoopcast.settings import Settings
 
 RESULT = "double(won) AS result"
 
+# What identifies one team's side of a mirrored game.
+SIDE_COLUMNS = (
+    "phase",
+    "season",
+    "day_num",
+    "if(won, w_team_id, l_team_id) AS team_id",
+    "if(won, l_team_id, w_team_id) AS opponent_id",
+    RESULT,
+)
+
+
+def in_phase(games: DataFrame, phase: str) -> DataFrame:
+    """The games of one table, marked with their ``phase``."""
+    return games.selectExpr(f"'{phase}' AS phase", "*")
+
 
 def combine_phases(tourney: DataFrame, regular: DataFrame) -> DataFrame:
     """The games of both tables, each marked with its ``phase``."""
-    return tourney.selectExpr(f"'{TOURNEY}' AS phase", "*").unionByName(
-        regular.selectExpr(f"'{REGULAR}' AS phase", "*")
-    )
+    return in_phase(tourney, TOURNEY).unionByName(in_phase(regular, REGULAR))
 
 
 def mirror_games(games: DataFrame) -> DataFrame:
@@ -56,13 +69,8 @@ def with_metrics(games: DataFrame, metrics: Iterable[str]) -> DataFrame:
 
 def team_games(games: DataFrame, metrics: Sequence[str] = ()) -> DataFrame:
     """Two rows per game, each with a team, its opponent, its ``result`` and its own metrics."""
-    return mirror_games(with_metrics(games, metrics)).selectExpr(
-        *(name for name in ("phase", "season", "day_num") if name in games.columns),
-        f"{own('team_id')} AS team_id",
-        f"{opposing('team_id')} AS opponent_id",
-        RESULT,
-        *(f"{own(name)} AS {name}" for name in metrics),
-    )
+    views = mirror_games(with_metrics(games, metrics))
+    return views.selectExpr(*SIDE_COLUMNS, *(f"{own(name)} AS {name}" for name in metrics))
 
 
 def counted_games(games: DataFrame, seeds: DataFrame, settings: Settings) -> DataFrame:

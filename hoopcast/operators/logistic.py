@@ -11,7 +11,8 @@ fits in the same pass.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -45,6 +46,7 @@ class WinModel:
         intercept: The log odds when all scaled features are 0.
         c: The inverse regularisation strength of the fit.
         feature_means: Each unscaled feature's mean over the training rows.
+        train_rows: The number of those rows.
     """
 
     scaler: Scaler
@@ -52,6 +54,7 @@ class WinModel:
     intercept: float
     c: float
     feature_means: tuple[float, ...]
+    train_rows: int
 
     @property
     def probability(self) -> str:
@@ -72,10 +75,8 @@ class Problem(NamedTuple):
     c: float
 
 
-def require_trainable(blocks: FeatureBlocks) -> None:
-    """Stop unless there are training rows and every feature is known in all of them."""
-    if not blocks.segments:
-        raise ValueError("there are no games in the training seasons")
+def require_complete(blocks: FeatureBlocks) -> None:
+    """Stop, naming the columns, unless every feature is known in all training rows."""
     if missing := blocks.incomplete_features(blocks.segments, blocks.features):
         raise MissingFeatureError(
             f"cannot fit: no value for a whole training season in {', '.join(missing)}"
@@ -90,10 +91,9 @@ def fit_models(blocks: FeatureBlocks, problems: Sequence[Problem]) -> list[WinMo
         if not active:
             return [fit.model(blocks) for fit in fits]
         points = [_Point(fit.problem.scaler, fit.problem.segments, fit.trial) for fit in active]
-        sums = blocks.sum_over(partial(_loss_and_derivatives, points))
-        ends = np.cumsum([_sums_length(point) for point in points])
-        for fit, own_sums in zip(active, np.split(sums, ends[:-1])):
-            fit.advance(own_sums)
+        sums = blocks.sum_over(partial(_sums_per_point, _loss_and_derivatives, points))
+        for index, fit in enumerate(active):
+            fit.advance(sums[index])
     raise RuntimeError(f"the win model has not converged after {MAX_PASSES} passes")
 
 
@@ -107,9 +107,9 @@ def held_out_scores(
         _Point(model.scaler, frozenset([segment]), np.array([model.intercept, *model.weights]))
         for model, segment in tests
     ]
-    sums = blocks.sum_over(partial(_hits_and_loss, points)).reshape(-1, 2)
-    means = sums / [[blocks.row_count(point.segments)] for point in points]
-    return [tuple(pair) for pair in means.tolist()]
+    sums = blocks.sum_over(partial(_sums_per_point, _hits_and_loss, points))
+    means = (sums[index] / blocks.row_count(each.segments) for index, each in enumerate(points))
+    return [tuple(pair.tolist()) for pair in means]
 
 
 class _Point(NamedTuple):
@@ -132,13 +132,15 @@ class _NewtonFit:
 
     def advance(self, sums: np.ndarray) -> None:
         size = len(self.trial)
-        loss, gradient, hessian = np.split(self.problem.c * sums, [1, 1 + size])
+        loss, gradient, triangle = np.split(self.problem.c * sums, [1, 1 + size])
         objective = loss[0] + self.penalty @ self.trial**2 / 2
         if objective > self.best_objective * (1 + TOLERANCE):
             self.trial = (self.best + self.trial) / 2
             return
         gradient = gradient + self.penalty * self.trial
-        step = np.linalg.solve(hessian.reshape(size, size) + np.diag(self.penalty), gradient)
+        hessian = np.zeros((size, size))
+        hessian[np.triu_indices(size)] = hessian.T[np.triu_indices(size)] = triangle
+        step = np.linalg.solve(hessian + np.diag(self.penalty), gradient)
         self.best, self.best_objective = self.trial, objective
         self.trial = self.trial - step
         self.done = gradient @ step <= TOLERANCE * objective
@@ -147,53 +149,50 @@ class _NewtonFit:
         scaler, segments, c = self.problem
         intercept, *weights = self.trial.tolist()
         means = tuple(blocks.mean(segments, name) for name in scaler.features)
-        return WinModel(scaler, tuple(weights), intercept, c, means)
-
-
-def _sums_length(point: _Point) -> int:
-    size = len(point.coefficients)
-    return 1 + size + size * size
-
-
-def _designs(points: Sequence[_Point], block: Block) -> Iterator[np.ndarray | None]:
-    """For each point, the block's scaled features under a row of ones; None if it skips the block."""
-    scaler = design = None
-    for point in points:
-        if block.segment not in point.segments:
-            yield None
-            continue
-        if point.scaler != scaler:
-            scaler = point.scaler
-            scaled = ((block.columns[r.feature] - r.min_value) / r.width for r in scaler.ranges)
-            design = np.array([np.ones_like(block.labels), *scaled])
-        yield design
-
-
-def _loss_and_derivatives(points: Sequence[_Point], block: Block) -> np.ndarray:
-    signs = 2 * block.labels - 1
-    sums = []
-    for point, design in zip(points, _designs(points, block)):
-        if design is None:
-            sums.append(np.zeros(_sums_length(point)))
-            continue
-        losses = _losses(signs * (point.coefficients @ design))
-        misses = -np.expm1(-losses)
-        weighted = design * np.sqrt(misses * (1 - misses))
-        sums += [[losses.sum()], design @ (-signs * misses), (weighted @ weighted.T).ravel()]
-    return np.concatenate(sums)
-
-
-def _hits_and_loss(points: Sequence[_Point], block: Block) -> np.ndarray:
-    sums = np.zeros((len(points), 2))
-    for own_sums, point, design in zip(sums, points, _designs(points, block)):
-        if design is not None:
-            log_odds = point.coefficients @ design
-            losses = _losses((2 * block.labels - 1) * log_odds)
-            own_sums[0] = np.count_nonzero((log_odds > 0) == (block.labels == 1))
-            own_sums[1] = np.minimum(losses, -np.log(PROBABILITY_FLOOR)).sum()
-    return sums.ravel()
-
-
-def _losses(margins: np.ndarray) -> np.ndarray:
-    """The log loss of rows whose true result was given these log odds, free of overflow."""
-    return np.maximum(-margins, 0) + np.log1p(np.exp(-np.abs(margins)))
+        return WinModel(scaler, tuple(weights), intercept, c, means, blocks.row_count(segments))
+
+
+def _sums_per_point(
+    measure: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
+    points: Sequence[_Point],
+    block: Block,
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Measure each point that covers the block; those that scale alike are measured together."""
+    groups = defaultdict(list)
+    for index, point in enumerate(points):
+        if block.segment in point.segments:
+            groups[point.scaler].append(index)
+    for scaler, members in groups.items():
+        scaled = ((block.columns[r.feature] - r.min_value) / r.width for r in scaler.ranges)
+        design = np.array([np.ones_like(block.labels), *scaled])
+        coefficients = [points[index].coefficients for index in members]
+        distinct, positions = np.unique(coefficients, axis=0, return_inverse=True)
+        yield from zip(members, measure(distinct @ design, design, block.labels)[positions.ravel()])
+
+
+def _loss_and_derivatives(log_odds: np.ndarray, design: np.ndarray, labels: np.ndarray):
+    """For each row of log odds: the summed loss, its gradient and its Hessian's upper triangle."""
+    odds = np.exp(-np.abs(log_odds))
+    favourite = 1 / (1 + odds)
+    errors = np.copysign(favourite - 0.5, log_odds) + (0.5 - labels)
+    variances = odds * favourite * favourite
+    rows, columns = np.triu_indices(len(design))
+    if len(log_odds) > len(design):
+        hessians = variances @ (design[rows] * design[columns]).T
+    else:
+        weighted = (design * spread for spread in np.sqrt(variances))
+        hessians = np.array([(each @ each.T)[rows, columns] for each in weighted])
+    losses = _losses(log_odds, labels, odds).sum(axis=1)
+    return np.column_stack([losses, errors @ design.T, hessians])
+
+
+def _hits_and_loss(log_odds: np.ndarray, design: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For each row of log odds: the number of right calls and the summed, capped loss."""
+    losses = _losses(log_odds, labels, np.exp(-np.abs(log_odds)))
+    hits = ((log_odds > 0) == (labels == 1)).sum(axis=1)
+    return np.column_stack([hits, np.minimum(losses, -np.log(PROBABILITY_FLOOR)).sum(axis=1)])
+
+
+def _losses(log_odds: np.ndarray, labels: np.ndarray, underdog_odds: np.ndarray) -> np.ndarray:
+    """The log losses, in a form that cannot overflow."""
+    return np.maximum(log_odds * (1 - 2 * labels), 0) + np.log1p(underdog_odds)

@@ -9,7 +9,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import exprs
-from hoopcast.runtime import materialize
+from hoopcast.operators.skew import ORIGIN, with_origin
+from hoopcast.runtime import materialize, shuffle_partitions
 
 VALUES_PER_SLICE = 16_384
 
@@ -21,8 +22,8 @@ def with_sort_id(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     they come from, so that even one value holding most rows is shared among tasks.
     """
     return (
-        rows.selectExpr("*", "spark_partition_id() AS origin")
-        .repartitionByRange(*order, "origin")
+        with_origin(rows)
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, ORIGIN)
         .sortWithinPartitions(*order)
         .selectExpr(*rows.columns, "monotonically_increasing_id() AS sort_id")
     )

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hoopcast.functions.expressions import exprs
+from hoopcast.functions.expressions import exprs, in_seasons
 from hoopcast.operators.skew import Lookup, attach
 from hoopcast.schemas import GAME_KEY
 
@@ -33,21 +33,25 @@ def system_summary(rankings: DataFrame, field_size: int) -> DataFrame:
     )
 
 
-def full_field_only(rankings: DataFrame, field_size: int) -> DataFrame:
-    """All rows of the systems whose highest rank over all seasons is exactly ``field_size``."""
+def full_field_only(rankings: DataFrame, field_size: int, seasons: range | None = None) -> DataFrame:
+    """The rows of the systems whose highest rank is exactly ``field_size``.
+
+    ``seasons`` narrows the rows returned; a system is always judged on all its seasons.
+    """
     systems = system_summary(rankings, field_size).where("is_full_field").select("system_name")
-    kept = attach(rankings, Lookup.of(systems, "system_name"), how="left_semi")
+    wanted = rankings.where(in_seasons(seasons)) if seasons else rankings
+    kept = attach(wanted, Lookup.of(systems, "system_name"), how="left_semi")
     return kept.select(*rankings.columns)
 
 
-def consensus(rankings: DataFrame, field_size: int) -> DataFrame:
+def consensus(rankings: DataFrame, field_size: int, seasons: range | None = None) -> DataFrame:
     """Each team's mean rank per season over the full-field rows; more rows give more weight.
 
     The mean covers the whole season. For a regular-season game it therefore holds lists published
     after the game; ``join_pregame_ranks`` does not.
     """
     return (
-        _counted_ranks(rankings, field_size)
+        _counted_ranks(rankings, field_size, seasons)
         .groupBy("season", "team_id")
         .agg(
             *exprs(
@@ -59,9 +63,9 @@ def consensus(rankings: DataFrame, field_size: int) -> DataFrame:
     )
 
 
-def consensus_ranks(rankings: DataFrame, field_size: int) -> DataFrame:
+def consensus_ranks(rankings: DataFrame, field_size: int, seasons: range | None = None) -> DataFrame:
     """Just the ``season``, ``team_id`` and ``ordinal_rank`` of the consensus."""
-    return consensus(rankings, field_size).select("season", "team_id", "ordinal_rank")
+    return consensus(rankings, field_size, seasons).select("season", "team_id", "ordinal_rank")
 
 
 def join_pregame_ranks(games: DataFrame, rankings: DataFrame, field_size: int) -> DataFrame:
@@ -152,5 +156,5 @@ def system_accuracy(games: DataFrame, rankings: DataFrame) -> DataFrame:
     )
 
 
-def _counted_ranks(rankings: DataFrame, field_size: int) -> DataFrame:
-    return full_field_only(rankings, field_size).where("ordinal_rank IS NOT NULL")
+def _counted_ranks(rankings: DataFrame, field_size: int, seasons: range | None = None) -> DataFrame:
+    return full_field_only(rankings, field_size, seasons).where("ordinal_rank IS NOT NULL")

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import exprs, row_per_name
 from hoopcast.operators.head_to_head import PAIR, meetings, pair_of
-from hoopcast.operators.history import RESULT, mirror_games, opposing, own, team_games, with_metrics
+from hoopcast.operators.history import SIDE_COLUMNS, mirror_games, own, team_games, with_metrics
 from hoopcast.operators.skew import Lookup, attach
 from hoopcast.runtime import concurrently, materialize, small_table
-from hoopcast.schemas import GAME_KEY
 
 
 def team_season_means(games: DataFrame, metrics: Sequence[str]) -> DataFrame:
@@ -95,10 +94,7 @@ def attach_long_run_means(games: DataFrame, metrics: Sequence[str]) -> DataFrame
     measured = with_metrics(games, metrics).selectExpr("*", *pair_of("w_team_id", "l_team_id"))
     sides = (teams.on(f"{side}_team_id", prefix=f"{side}_") for side in "wl")
     return mirror_games(attach(measured, pairs, *sides)).selectExpr(
-        *GAME_KEY[:3],
-        f"{own('team_id')} AS team_id",
-        f"{opposing('team_id')} AS opponent_id",
-        RESULT,
+        *SIDE_COLUMNS,
         *(f"{own(name)} AS {name}" for name in metrics),
         f"if({own('team_id')} = low_id, low_rate, high_rate) AS result_mean",
         *(f"{own(f'{name}_mean')} AS {name}_mean" for name in metrics),

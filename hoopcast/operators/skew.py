@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -26,6 +26,8 @@ MAX_HOT_KEYS = 4_096
 
 REPEATS_PER_TASK = 10_000
 
+ORIGIN = "origin_partition"
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -38,10 +40,10 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, *keys: str) -> Lookup:
         """Materialise ``table`` and check whether it is small enough to broadcast."""
-        stored = materialize(table)
-        row_bytes = " + ".join(_bytes_of(field) for field in stored.schema)
-        size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-        return cls(stored, keys, size <= _broadcast_limit(table.sparkSession))
+        size = Observation()
+        row_bytes = " + ".join(_bytes_of(field) for field in table.schema)
+        stored = materialize(table.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
+        return cls(stored, keys, size.get["bytes"] <= _broadcast_limit(table.sparkSession))
 
     def on(self, *keys: str, prefix: str = "") -> Lookup:
         """The same table with its keys renamed, in order, and its other columns prefixed."""
@@ -63,29 +65,17 @@ class Lookup:
 
 
 def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
-    """Join each lookup to ``rows``: by broadcast if it was measured small, otherwise salted."""
-    joined = rows
+    """Join each lookup to ``rows``: by broadcast if it was measured small, otherwise salted.
+
+    Filter the rows beforehand, since Spark does not move a filter below a salted join.
+    """
+    needs_salt = not all(lookup.fits_broadcast for lookup in lookups)
+    joined = with_origin(rows) if needs_salt else rows
     for lookup in lookups:
         keys = list(lookup.keys)
-        if lookup.fits_broadcast:
-            joined = joined.join(lookup.hinted(), keys, how)
-        else:
-            joined = salted_join(joined, lookup.table, keys, how, hot=hot_keys(rows, keys))
-    return joined
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the busiest keys. Any other key is small, or under 1/MAX_HOT_KEYS of the rows."""
-    busiest = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(HOT_KEY_SAMPLE, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .where(f"count >= {HOT_KEY_ROWS * HOT_KEY_SAMPLE}")
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-    )
-    return [row.key_hash for row in busiest.collect()]
+        hot = [] if lookup.fits_broadcast else hot_keys(rows, keys)
+        joined = _join_spread(joined, lookup.hinted(), keys, how, hot)
+    return joined.drop(ORIGIN) if needs_salt else joined
 
 
 def salted_join(
@@ -97,24 +87,35 @@ def salted_join(
 ) -> DataFrame:
     """``rows.join(table, keys, how)`` with the rows of each hot key spread over many tasks.
 
-    Only the table rows of hot keys are replicated. The salt is the partition that a row comes
-    from: unlike a content hash it separates identical copies, and unlike a random number it is
-    the same when a lost task runs again. Pass ``hot`` when ``rows`` is costly to compute and
-    ``hot_keys`` can be taken from something cheaper.
+    Only the table rows of hot keys are replicated. Pass ``hot`` if ``hot_keys`` is known already.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the replicated table rows")
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(table, list(keys), how)
+    return _join_spread(with_origin(rows), table, list(keys), how, hot).drop(ORIGIN)
 
-    salts = shuffle_partitions(rows.sparkSession)
-    types = dict(rows.dtypes)
-    typed_keys = ", ".join(f"try_cast({key} AS {types[key]})" for key in keys)
-    is_hot = f"xxhash64({typed_keys}) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})"
-    salted = rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS salt")
-    replicated = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) salt")
-    return salted.join(replicated, [*keys, "salt"], how).drop("salt")
+
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Note the partition that each row comes from, to be used as its salt.
+
+    Unlike a hash of the content, this tells identical copies apart. Unlike a random number, it is
+    the same when a lost task runs again, so that no row is lost or doubled.
+    """
+    return rows.selectExpr("*", f"spark_partition_id() AS {ORIGIN}")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the busiest keys. Any other key is small, or under 1/MAX_HOT_KEYS of the rows."""
+    busiest = (
+        rows.select(F.xxhash64(*keys).alias("key_hash"))
+        .sample(HOT_KEY_SAMPLE, seed=0)
+        .groupBy("key_hash")
+        .count()
+        .where(f"count >= {HOT_KEY_ROWS * HOT_KEY_SAMPLE}")
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+    )
+    return [row.key_hash for row in busiest.collect()]
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
@@ -131,6 +132,22 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     )
 
 
+def _join_spread(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: Sequence[int]
+) -> DataFrame:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return the replicated table rows")
+    if not hot:
+        return rows.join(table, keys, how)
+    salts = shuffle_partitions(rows.sparkSession)
+    types = dict(rows.dtypes)
+    typed_keys = ", ".join(f"try_cast({key} AS {types[key]})" for key in keys)
+    is_hot = f"xxhash64({typed_keys}) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})"
+    salted = rows.selectExpr("*", f"if({is_hot}, {ORIGIN} % {salts}, 0) AS salt")
+    copies = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS salt")
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     return -1 if switched_off else BROADCAST_BYTES

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopcast.operators.features import Matchups, team_feature_names
+from hoopcast.operators.features import team_feature_names
 from hoopcast.plans.training import FeaturePlan
 from hoopcast.runtime import concurrently
 from hoopcast.settings import DEFAULTS, Settings
@@ -40,12 +40,18 @@ class TrainingStore:
         History is read once for all of them, but each is committed as soon as it is written.
         """
         missing = sorted(set(seasons) - set(self.complete_seasons()))
-        if missing:
-            plan = FeaturePlan(inputs, self.settings)
-            games = plan.games.where(plan.games.season.isin(missing))
-            rows = plan.features(Matchups.from_games(games, range(missing[0], missing[-1] + 1)))
-            writes = (partial(self._table.append, rows.where(f"season = {s}"), str(s)) for s in missing)
-            concurrently(inputs.spark, writes)
+        if not missing:
+            return missing
+        plan = FeaturePlan(inputs, self.settings)
+        everything = plan.training(range(missing[0], missing[-1] + 1))
+        tables = plan.tables(everything)
+        fills = tables.fills(everything)
+
+        def write(season: int) -> None:
+            rows = tables.join(plan.training(range(season, season + 1)), fills)
+            self._table.append(rows, str(season))
+
+        concurrently(inputs.spark, [partial(write, season) for season in missing])
         return missing
 
     def read(self) -> DataFrame:

@@ -56,20 +56,19 @@ def run_forecast(inputs: Inputs, output_folder: str, settings: Settings = DEFAUL
     plan = FeaturePlan(inputs, settings)
     season = settings.predict_season
     tested = plan.tournaments(range(season, season + 1)) if settings.is_backtest else plan.requests
-    tables = plan.tables(plan.training, tested)
-    model, features, _ = concurrently(
+    model, tables = plan.fit(tested)
+    log.info("fitted the win model on %d rows with c = %g", model.train_rows, model.c)
+    features, *_ = concurrently(
         inputs.spark,
         [
-            partial(plan.fit, tables),
             partial(_stored_features, tables, tested),
+            partial(save_model, inputs.spark, model, output_folder),
             partial(_set_aside, inputs, output_folder, with_requests=not settings.is_backtest),
         ],
     )
-    save_model(inputs.spark, model, output_folder)
-    log.info("fitted the win model with c = %g", model.c)
     scored = score(model, features, settings)
     if settings.is_backtest:
-        return _backtest_outcome(model, scored, season, 2 * plan.training.rows.count())
+        return _backtest_outcome(model, scored, season)
     return _publish(model, scored, output_folder)
 
 
@@ -84,7 +83,8 @@ def run_scoring(
     model = load_model(plan.inputs.spark, model_folder)
     if model.scaler.features != plan.feature_names:
         raise ValueError(f"the saved model needs other features: {model.scaler.features}")
-    features = _stored_features(tables or plan.tables(plan.requests), plan.requests)
+    requests = plan.requests
+    features = _stored_features(tables or plan.tables(requests), requests)
     return _publish(model, score(model, features, plan.settings), output_folder)
 
 
@@ -114,10 +114,10 @@ def _publish(model: WinModel, scored: DataFrame, output_folder: str) -> Outcome:
     return Outcome(model, predictions, preview)
 
 
-def _backtest_outcome(model: WinModel, scored: DataFrame, season: int, train_rows: int) -> Outcome:
+def _backtest_outcome(model: WinModel, scored: DataFrame, season: int) -> Outcome:
     report = scored.selectExpr(
         f"{season} AS season",
-        f"{train_rows}L AS train_rows",
+        f"{model.train_rows}L AS train_rows",
         "count(*) AS test_rows",
         f"{double(model.c)} AS c",
         f"{mean_of_all(log_loss())} AS log_loss",

@@ -8,79 +8,104 @@ from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import in_seasons
 from hoopcast.operators.blocks import FeatureBlocks
-from hoopcast.operators.features import FeatureTables, Matchups, SeasonTotals, feature_names
+from hoopcast.operators.features import (
+    FeatureTables,
+    Matchups,
+    SeasonTotals,
+    feature_names,
+    seasons_of,
+)
 from hoopcast.operators.history import counted_games
-from hoopcast.operators.logistic import Problem, WinModel, fit_models, require_trainable
+from hoopcast.operators.logistic import Problem, WinModel, fit_models, require_complete
+from hoopcast.operators.rankings import consensus_ranks
 from hoopcast.operators.validation import Search, assign_folds, cross_validate
+from hoopcast.runtime import concurrently, materialize
 from hoopcast.schemas import TOURNEY
-from hoopcast.settings import Settings
+from hoopcast.settings import DEFAULTS, Settings
 from hoopcast.sources.inputs import Inputs
 
 
 class FeaturePlan:
-    """The sets of matchups that some inputs and settings define, and their features."""
+    """The sets of matchups that some inputs and settings define, their features and their model."""
 
-    def __init__(self, inputs: Inputs, settings: Settings) -> None:
+    def __init__(
+        self, inputs: Inputs, settings: Settings = DEFAULTS, stored: SeasonTotals | None = None
+    ) -> None:
+        """Pass ``stored`` totals of the same inputs and settings to spare computing them."""
         self.inputs = inputs
         self.settings = settings
         self.feature_names = feature_names(settings.metrics)
+        self.games = counted_games(inputs.games, inputs.seeds, settings)
+        if settings.as_written:
+            # Few games pass the join with the seeds, and they are read several times.
+            self.games = materialize(self.games)
+        self._stored = stored
+
+    def totals(self, seasons: range | None = None) -> SeasonTotals:
+        """The totals behind the features going into the given seasons, by default any season."""
+        if self._stored:
+            return self._stored
+        ranks = consensus_ranks(self.inputs.rankings, self.settings.field_size, seasons)
+        return SeasonTotals.of(self.games, ranks, self.inputs.seeds, self.settings)
+
+    def training(self, seasons: range | None = None) -> Matchups:
+        """All games of the given seasons, by default the training seasons."""
+        seasons = seasons or self.settings.training_seasons
+        return Matchups.from_games("training", self.games, seasons)
 
-    @cached_property
-    def games(self) -> DataFrame:
-        """The games that count as history and as training rows."""
-        return counted_games(self.inputs.games, self.inputs.seeds, self.settings)
-
-    @cached_property
-    def totals(self) -> SeasonTotals:
-        """The per-season totals behind all features."""
-        return SeasonTotals.of(self.games, self.inputs.seeds, self.inputs.rankings, self.settings)
-
-    @cached_property
-    def training(self) -> Matchups:
-        """The games of the training seasons."""
-        return Matchups.from_games(self.games, self.settings.training_seasons)
+    def tournaments(self, seasons: range) -> Matchups:
+        """The tournament games of the given seasons."""
+        return Matchups.from_games("tournaments", self.games.where(f"phase = '{TOURNEY}'"), seasons)
 
     @cached_property
     def requests(self) -> Matchups:
         """The valid requests."""
         return Matchups.from_requests(self.inputs.requests, self.settings)
 
-    def tournaments(self, seasons: range) -> Matchups:
-        """The tournament games of the given seasons."""
-        return Matchups.from_games(self.games.where(f"phase = '{TOURNEY}'"), seasons)
-
-    def tables(self, *matchups: Matchups) -> FeatureTables:
+    def tables(self, *sets: Matchups) -> FeatureTables:
         """Feature tables that serve all the given sets."""
-        return FeatureTables.covering(matchups, self.totals, self.settings)
+        return FeatureTables.covering(sets, self.totals(seasons_of(sets)), self.settings)
 
     def features(self, matchups: Matchups) -> DataFrame:
         """The filled features of one set. For several sets, share ``tables`` between them."""
         return self.tables(matchups).features(matchups)
 
-    def folds(self) -> DataFrame:
-        """The training games, each with its cross-validation ``fold``."""
-        games = self.games.where(in_seasons(self.settings.training_seasons))
-        return assign_folds(games, self.settings.folds)
-
-    def search(self, tables: FeatureTables) -> Search:
+    def search(self) -> Search:
         """Cross-validate every strength of the grid on the training set."""
-        blocks = self._blocks_by_fold(tables)
-        if blocks.segments:
-            require_trainable(blocks)
+        blocks, _ = self._training_blocks(by_fold=True)
         return cross_validate(blocks, self.settings.c_grid, self.settings.folds)
 
-    def fit(self, tables: FeatureTables) -> WinModel:
-        """Fit the win model on the training set; a grid of several strengths is searched first."""
+    def fit(self, *to_score: Matchups) -> tuple[WinModel, FeatureTables]:
+        """Fit the win model on the training set; a grid of several strengths is searched first.
+
+        The feature tables that come back with it also serve the sets ``to_score``.
+
+        Raises:
+            MissingFeatureError: Before fitting, if a training feature stays null.
+        """
         grid = self.settings.c_grid
+        blocks, tables = self._training_blocks(len(grid) > 1, *to_score)
+        if not blocks.segments:
+            raise ValueError("cannot fit: there are no games in the training seasons")
         if len(grid) > 1:
-            blocks = self._blocks_by_fold(tables)
-            require_trainable(blocks)
-            return cross_validate(blocks, grid, self.settings.folds).best_model()
-        blocks = FeatureBlocks(tables.features(self.training.widened()), self.feature_names)
-        require_trainable(blocks)
+            return cross_validate(blocks, grid, self.settings.folds).best_model(), tables
         scaler = blocks.scaler(blocks.segments, self.feature_names)
-        return fit_models(blocks, [Problem(scaler, blocks.segments, grid[0])])[0]
-
-    def _blocks_by_fold(self, tables: FeatureTables) -> FeatureBlocks:
-        folded = Matchups.from_games(self.folds(), self.settings.training_seasons, carry=["fold"])
-        return FeatureBlocks(tables.features(folded.widened()), self.feature_names, segment="fold")
+        return fit_models(blocks, [Problem(scaler, blocks.segments, grid[0])])[0], tables
+
+    def _training_blocks(
+        self, by_fold: bool, *others: Matchups
+    ) -> tuple[FeatureBlocks, FeatureTables]:
+        def rows() -> Matchups:
+            if not by_fold:
+                return self.training().widened()
+            seasons = self.settings.training_seasons
+            folded = assign_folds(self.games.where(in_seasons(seasons)), self.settings.folds)
+            return Matchups.from_games("training", folded, seasons, carry=["fold"])
+
+        tables, training = concurrently(
+            self.inputs.spark, [lambda: self.tables(self.training(), *others), rows]
+        )
+        segment = "fold" if by_fold else "0"
+        blocks = FeatureBlocks(tables.features(training), self.feature_names, segment)
+        require_complete(blocks)
+        return blocks, tables

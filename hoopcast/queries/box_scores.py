@@ -66,7 +66,7 @@ def schedule_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strong each team's regular-season opponents were, by win rate and consensus rank."""
     inputs = Inputs(spark, data_dir)
     ranks = consensus_ranks(inputs.rankings, DEFAULTS.field_size)
-    return season_stats.opponent_strength(inputs.table("regular_games"), ranks)
+    return season_stats.opponent_strength(inputs.regular_games, ranks)
 
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

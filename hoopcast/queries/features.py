@@ -1,9 +1,11 @@
 """Model features for requests and for training, and reports on them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.operators import diagnostics
-from hoopcast.operators.features import feature_names
+from hoopcast.operators.features import feature_names, gap_report, team_profiles
 from hoopcast.operators.scaling import Scaler
 from hoopcast.plans.backfill import TrainingStore
 from hoopcast.plans.training import FeaturePlan
@@ -30,19 +32,20 @@ def matchup_features_as_written(spark: SparkSession, data_dir: str) -> DataFrame
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features and result for both views of every game in the eleven training seasons."""
     plan = FeaturePlan(Inputs(spark, data_dir), DEFAULTS)
-    return plan.features(plan.training)
+    return plan.features(plan.training())
 
 
 def training_set_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set under the legacy rules."""
     plan = FeaturePlan(Inputs(spark, data_dir), AS_WRITTEN)
-    return plan.features(plan.training)
+    return plan.features(plan.training())
 
 
 def feature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per training season and team feature, how many values are missing and what fills them."""
     plan = FeaturePlan(Inputs(spark, data_dir), DEFAULTS)
-    return plan.tables(plan.training).gaps(plan.training)
+    training = plan.training()
+    return gap_report(team_profiles([training], plan.totals, DEFAULTS), training, DEFAULTS)
 
 
 def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +99,6 @@ def season_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _training_and_requests(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     plan = FeaturePlan(Inputs(spark, data_dir), DEFAULTS)
-    tables = plan.tables(plan.training, plan.requests)
-    return concurrently(
-        spark, [lambda: tables.features(plan.training), lambda: tables.features(plan.requests)]
-    )
+    sets = plan.training(), plan.requests
+    tables = plan.tables(*sets)
+    return concurrently(spark, [partial(tables.features, matchups) for matchups in sets])

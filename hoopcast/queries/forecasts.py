@@ -5,11 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.functions.box_score import ALL_METRICS, CORE_METRICS, EXTENDED_METRICS
+from hoopcast.functions.expressions import in_seasons
 from hoopcast.functions.identifiers import MATCHUP_ID
 from hoopcast.operators.bracket import bracket_slots, survival_odds
 from hoopcast.operators.features import feature_names
 from hoopcast.operators.seeds import seed_lookup
-from hoopcast.operators.validation import FOLD_SCORE_SCHEMA, baseline_losses
+from hoopcast.operators.validation import FOLD_SCORE_SCHEMA, assign_folds, baseline_losses
 from hoopcast.plans.experiments import Backtests, run_backtests
 from hoopcast.plans.forecast import Outcome, run_forecast, run_scoring
 from hoopcast.plans.training import FeaturePlan
@@ -51,20 +52,20 @@ def backtest_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the cross-validated win model, which is saved together with its scaler."""
-    plan = FeaturePlan(Inputs(spark, data_dir), DEFAULTS)
-    model = plan.fit(plan.tables(plan.training))
+    model, _ = FeaturePlan(Inputs(spark, data_dir)).fit()
     return save_model(spark, model, scratch_folder(spark, "model")).select("term", "weight", "c")
 
 
 def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training game with its fold: five equal, unshuffled runs in season order."""
-    return FeaturePlan(Inputs(spark, data_dir), DEFAULTS).folds()
+    games = Inputs(spark, data_dir).games.where(in_seasons(DEFAULTS.training_seasons))
+    return assign_folds(games, DEFAULTS.folds)
 
 
 def cv_accuracy_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy and log loss of ten strengths in five folds: why ``c`` was chosen."""
-    plan = FeaturePlan(Inputs(spark, data_dir), DEFAULTS)
-    return small_table(spark, plan.search(plan.tables(plan.training)).scores, FOLD_SCORE_SCHEMA)
+    search = FeaturePlan(Inputs(spark, data_dir)).search()
+    return small_table(spark, search.scores, FOLD_SCORE_SCHEMA)
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +147,8 @@ def _run(spark: SparkSession, data_dir: str, settings: Settings) -> Outcome:
 def _score_from_saved_model(inputs: Inputs) -> Outcome:
     folder = scratch_folder(inputs.spark, "scoring")
     plan = FeaturePlan(inputs, replace(DEFAULTS, c_grid=(1.0,)))
-    tables = plan.tables(plan.training, plan.requests)
-    save_model(inputs.spark, plan.fit(tables), folder)
+    model, tables = plan.fit(plan.requests)
+    save_model(inputs.spark, model, folder)
     return run_scoring(plan, folder, folder, tables)
 
 

@@ -8,14 +8,14 @@ from hoopcast.sources.inputs import Inputs
 
 def adjusted_net_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's net rating adjusted for its opponents, until all ratings agree."""
-    return ratings.adjusted_margins(Inputs(spark, data_dir).table("regular_games"))
+    return ratings.adjusted_margins(Inputs(spark, data_dir).regular_games)
 
 
 def paired_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """One strength per team and season from wins alone, giving odds for teams that never met."""
-    return ratings.paired_strengths(Inputs(spark, data_dir).table("regular_games"))
+    return ratings.paired_strengths(Inputs(spark, data_dir).regular_games)
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's Elo rating at the end of each regular season, which favours recent results."""
-    return ratings.elo(Inputs(spark, data_dir).table("regular_games"))
+    return ratings.elo(Inputs(spark, data_dir).regular_games)

@@ -7,10 +7,10 @@ from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopcast.operators.history import combine_phases
+from hoopcast.operators.history import combine_phases, in_phase
 from hoopcast.operators.seeds import seed_numbers
 from hoopcast.runtime import scratch_folder, small_table
-from hoopcast.schemas import TABLE_SCHEMAS
+from hoopcast.schemas import REGULAR, TABLE_SCHEMAS
 from hoopcast.sources import filesystem
 from hoopcast.sources.csv_inputs import INPUT_KINDS, parse_files
 
@@ -62,6 +62,11 @@ class Inputs:
         """The games of both phases, told apart by ``phase``."""
         return combine_phases(self.table("tourney_games"), self.table("regular_games"))
 
+    @property
+    def regular_games(self) -> DataFrame:
+        """The regular-season games alone, with their ``phase``."""
+        return in_phase(self.table("regular_games"), REGULAR)
+
     @cached_property
     def seeds(self) -> DataFrame:
         """The ``seed`` of each ``season`` and ``team_id`` that has one."""

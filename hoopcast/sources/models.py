@@ -1,19 +1,24 @@
-"""Saving and loading scalers and win models, as Parquet tables with one row per term."""
+"""Saving and loading what scoring needs, as Parquet tables: scalers, models and season totals."""
 
 from __future__ import annotations
 
+from dataclasses import fields, replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopcast.operators.features import SeasonTotals
+from hoopcast.operators.head_to_head import meetings_per_season
 from hoopcast.operators.logistic import WinModel
 from hoopcast.operators.scaling import FeatureRange, Scaler
-from hoopcast.runtime import small_table
+from hoopcast.runtime import concurrently, small_table
 
 INTERCEPT = "intercept"
 
 _RANGE_SCHEMA = "position int, feature string, min_value double, max_value double"
 _MODEL_SCHEMA = (
     "position int, term string, min_value double, max_value double, mean_value double, "
-    "weight double, c double"
+    "weight double, c double, train_rows bigint"
 )
 
 
@@ -35,10 +40,10 @@ def save_model(spark: SparkSession, model: WinModel, folder: str) -> DataFrame:
     Weights, feature order, scaling ranges, feature means and ``c`` go into one file, so that they
     cannot get out of step.
     """
-    rows = [(0, INTERCEPT, None, None, None, model.intercept, model.c)]
+    rows = [(0, INTERCEPT, None, None, None, model.intercept, model.c, model.train_rows)]
     features = zip(model.scaler.ranges, model.feature_means, model.weights)
     for position, (feature_range, mean, weight) in enumerate(features, start=1):
-        rows.append((position, *feature_range, mean, weight, model.c))
+        rows.append((position, *feature_range, mean, weight, model.c, model.train_rows))
     return _save(spark, rows, _MODEL_SCHEMA, f"{folder}/win_model")
 
 
@@ -52,7 +57,24 @@ def load_model(spark: SparkSession, folder: str) -> WinModel:
         intercept=intercept.weight,
         c=intercept.c,
         feature_means=tuple(term.mean_value for term in terms),
+        train_rows=intercept.train_rows,
+    )
+
+
+def save_totals(spark: SparkSession, totals: SeasonTotals, folder: str) -> None:
+    """Write the tables under ``<folder>/season_totals``, replacing earlier ones."""
+    compact = replace(totals, wins=meetings_per_season(totals.wins))
+    writes = (
+        partial(table.write.mode("overwrite").parquet, f"{folder}/season_totals/{name}")
+        for name, table in vars(compact).items()
     )
+    concurrently(spark, writes)
+
+
+def load_totals(spark: SparkSession, folder: str) -> SeasonTotals:
+    """Read what ``save_totals`` wrote."""
+    names = (field.name for field in fields(SeasonTotals))
+    return SeasonTotals(*(spark.read.parquet(f"{folder}/season_totals/{name}") for name in names))
 
 
 def _save(spark: SparkSession, rows: list[tuple], schema: str, path: str) -> DataFrame:

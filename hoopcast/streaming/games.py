@@ -12,15 +12,17 @@ from hoopcast.operators.seeds import fill_default_seed, join_game_seeds, seed_lo
 from hoopcast.runtime import materialize
 from hoopcast.settings import DEFAULTS, Settings
 from hoopcast.sources.stores import AppendTable, KeyedTable
-from hoopcast.streaming.job import StreamJob
+from hoopcast.streaming.job import StreamJob, sightings
 
 
 class HistoryStream(StreamJob):
     """Appends both seeded views of each arriving game, with points and impact shares, just once.
 
-    The stream carries the games of one phase. Its state holds the key of every game seen.
+    The stream carries the games of one phase. Its state holds a short row for every game seen.
     """
 
+    output_mode = "update"
+
     def __init__(
         self, spark: SparkSession, folder: str, seeds: DataFrame, settings: Settings = DEFAULTS
     ) -> None:
@@ -37,11 +39,13 @@ class HistoryStream(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         key = ["season", "day_num", "w_team_id", "l_team_id"]
         values = [f"{side}_{name}" for side in "wl" for name in CORE_METRICS]
-        return with_metrics(stream, CORE_METRICS).select(*key, *values).dropDuplicates(key)
+        return sightings(with_metrics(stream, CORE_METRICS).select(*key, *values))
 
     def store(self, batch: DataFrame, version: int) -> None:
-        # A salted join reads its rows twice, and state should be touched only once per batch.
-        games = batch if self._seeds.fits_broadcast else materialize(batch)
+        games = batch.where("is_new")
+        if not self._seeds.fits_broadcast:
+            # A salted join reads its rows again, and state should be touched once per batch.
+            games = materialize(games)
         seeded = fill_default_seed(join_game_seeds(games, self._seeds), self.settings.default_seed)
         views = mirror_games(seeded).selectExpr(
             "season", "day_num", RESULT, *oriented("team_id", "seed", *CORE_METRICS)

@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hoopcast.functions.expressions import exprs
+
 
 class StreamJob(ABC):
     """A stream that keeps the tables in its folder current, and resumes where it stopped.
@@ -50,3 +52,15 @@ class StreamJob(ABC):
         """Process all that has arrived since the last run, and return the table."""
         self.start(stream).awaitTermination()
         return self.read()
+
+
+def sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a batch, with ``is_new`` true if no earlier batch held it.
+
+    This is ``dropDuplicates`` as an aggregate, for the ``update`` output mode: copies of one row
+    are then merged before the shuffle instead of all going to one task. In a stream the current
+    time is that of the batch, also when the batch is run again.
+    """
+    is_new = exprs("min(batch_time) = max(batch_time) AS is_new")
+    stamped = stream.selectExpr("*", "current_timestamp() AS batch_time")
+    return stamped.groupBy(*stream.columns).agg(*is_new)

@@ -5,22 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.functions.identifiers import IS_VALID_MATCHUP
-from hoopcast.operators.features import FeatureTables, Matchups, SeasonTotals, team_feature_names
+from hoopcast.operators.features import FeatureTables, Matchups, team_feature_names
 from hoopcast.plans.training import FeaturePlan
 from hoopcast.runtime import concurrently
 from hoopcast.settings import DEFAULTS, Settings
 from hoopcast.sources.inputs import Inputs
-from hoopcast.sources.models import load_model, save_model
+from hoopcast.sources.models import load_model, load_totals, save_model, save_totals
 from hoopcast.sources.stores import AppendTable
 from hoopcast.streaming.job import StreamJob
 
 
 def prepare_scoring(inputs: Inputs, folder: str, settings: Settings = DEFAULTS) -> None:
     """Store in ``folder`` all that a ``ScoringStream`` reads: season totals and a fitted model."""
-    plan = FeaturePlan(inputs, settings)
-    plan.totals.save(folder)
-    stored = SeasonTotals.load(inputs.spark, folder)
-    model = plan.fit(FeatureTables.covering([plan.training], stored, settings))
+    save_totals(inputs.spark, FeaturePlan(inputs, settings).totals(), folder)
+    model, _ = FeaturePlan(inputs, settings, load_totals(inputs.spark, folder)).fit()
     save_model(inputs.spark, model, folder)
 
 
@@ -36,7 +34,7 @@ class ScoringStream(StreamJob):
         super().__init__(spark, folder)
         self.settings = settings
         self._model = load_model(spark, folder)
-        self._totals = SeasonTotals.load(spark, folder)
+        self._totals = load_totals(spark, folder)
         self._answers = AppendTable(spark, f"{folder}/answers", "matchup_id string, pred double")
         self._invalid = AppendTable(spark, f"{folder}/invalid_requests", "matchup_id string")
 
@@ -61,5 +59,5 @@ class ScoringStream(StreamJob):
         tables = FeatureTables.covering([matchups], self._totals, self.settings)
         means = dict(zip(self._model.scaler.features, self._model.feature_means))
         fills = {name: means[name] for name in team_feature_names(self.settings.metrics)}
-        features = tables.unfilled_features(matchups).fillna(fills)
+        features = tables.join(matchups).fillna(fills)
         return self._model.predict(features).select("matchup_id", "pred")

@@ -11,7 +11,7 @@ from hoopcast.operators.skew import Lookup, attach
 from hoopcast.plans.merging import GameStore
 from hoopcast.runtime import concurrently
 from hoopcast.sources.stores import KeyedTable
-from hoopcast.streaming.job import StreamJob
+from hoopcast.streaming.job import StreamJob, sightings
 
 LATE_AFTER_SECONDS = 3600
 
@@ -70,21 +70,24 @@ class UpdateDelayStream(StreamJob):
             "date(issued_at) AS issue_date",
             "double(CAST(received_at - issued_at AS decimal(20, 6))) AS delay",
         )
-        return (
-            messages.dropDuplicates(["update_id"])
-            .groupBy("issue_date")
-            .agg(
-                *exprs(
-                    "count(*) AS messages",
-                    "count_if(is_void) AS voids",
-                    f"count_if(delay > {LATE_AFTER_SECONDS}) AS late_messages",
-                    "max(delay) AS max_delay_seconds",
-                )
-            )
-        )
+        return sightings(messages)
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self._days.upsert(batch, version)
+        arrived = batch.where("is_new").selectExpr(
+            "issue_date",
+            "1L AS messages",
+            "bigint(is_void) AS voids",
+            f"bigint(delay > {LATE_AFTER_SECONDS}) AS late_messages",
+            "delay AS max_delay_seconds",
+            "is_new",
+        )
+        sums = (f"sum({name}) AS {name}" for name in ("messages", "voids", "late_messages"))
+        days = (
+            arrived.unionByName(self._days.read(before=version), allowMissingColumns=True)
+            .groupBy("issue_date")
+            .agg(*exprs(*sums, "max(max_delay_seconds) max_delay_seconds", "any(is_new) changed"))
+        )
+        self._days.upsert(days.where("changed").drop("changed"), version)
 
     def read(self) -> DataFrame:
         return self._days.read()

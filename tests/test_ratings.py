@@ -27,7 +27,7 @@ def short_dir(tmp_path_factory):
 
 
 def by_joins(rate, spark, data_dir):
-    return rate(Inputs(spark, data_dir).table("regular_games"), max_task_rows=2)
+    return rate(Inputs(spark, data_dir).regular_games, max_task_rows=2)
 
 
 def check_adjusted(rated, data_dir):
@@ -95,6 +95,6 @@ def test_elo_by_joins(spark, short_dir, as_if_large):
 @pytest.mark.parametrize("max_task_rows", [0, ratings.MAX_TASK_ROWS])
 def test_unsettled_ratings_say_so(spark, short_dir, monkeypatch, max_task_rows):
     monkeypatch.setattr("hoopcast.operators.rating_rules.MAX_NEWTON_STEPS", 1)
-    games = Inputs(spark, short_dir).table("regular_games")
+    games = Inputs(spark, short_dir).regular_games
     with pytest.warns(ratings.NotSettledWarning):
         ratings.paired_strengths(games, max_task_rows)
