@@ -20,7 +20,7 @@ from hoopcast.runtime import concurrently, materialize
 from hoopcast.settings import DEFAULTS, Settings
 from hoopcast.sources.inputs import Inputs
 from hoopcast.sources.models import load_model, save_model
-from hoopcast.sources.outputs import write_predictions, write_set_aside
+from hoopcast.sources.outputs import write_predictions, write_report
 
 log = logging.getLogger(__name__)
 
@@ -58,12 +58,13 @@ def run_forecast(inputs: Inputs, output_folder: str, settings: Settings = DEFAUL
     tested = plan.tournaments(range(season, season + 1)) if settings.is_backtest else plan.requests
     model, tables = plan.fit(tested)
     log.info("fitted the win model on %d rows with c = %g", model.train_rows, model.c)
+    unusable = unusable_input(inputs, with_requests=not settings.is_backtest)
     features, *_ = concurrently(
         inputs.spark,
         [
             partial(_stored_features, tables, tested),
             partial(save_model, inputs.spark, model, output_folder),
-            partial(_set_aside, inputs, output_folder, with_requests=not settings.is_backtest),
+            partial(write_report, unusable, output_folder, "set_aside"),
         ],
     )
     scored = score(model, features, settings)
@@ -95,15 +96,16 @@ def score(model: WinModel, features: DataFrame, settings: Settings) -> DataFrame
     return model.predict(features)
 
 
-def _stored_features(tables: FeatureTables, matchups: Matchups) -> DataFrame:
-    return materialize(tables.features(matchups))
-
-
-def _set_aside(inputs: Inputs, output_folder: str, with_requests: bool) -> None:
+def unusable_input(inputs: Inputs, with_requests: bool = True) -> DataFrame:
+    """The entries and requests with malformed codes, and the refused lines of CSV inputs."""
     unusable = [unusable_entries(inputs.table("tourney_entries"))]
     if with_requests:
         unusable.append(unusable_requests(inputs.requests))
-    write_set_aside(reduce(DataFrame.unionByName, unusable, inputs.rejected_lines()), output_folder)
+    return reduce(DataFrame.unionByName, unusable, inputs.rejected_lines())
+
+
+def _stored_features(tables: FeatureTables, matchups: Matchups) -> DataFrame:
+    return materialize(tables.features(matchups))
 
 
 def _publish(model: WinModel, scored: DataFrame, output_folder: str) -> Outcome:

@@ -45,7 +45,8 @@ def feature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per training season and team feature, how many values are missing and what fills them."""
     plan = FeaturePlan(Inputs(spark, data_dir), DEFAULTS)
     training = plan.training()
-    return gap_report(team_profiles([training], plan.totals, DEFAULTS), training, DEFAULTS)
+    profiles = team_profiles([training], plan.totals(training.seasons), DEFAULTS)
+    return gap_report(profiles, training, DEFAULTS)
 
 
 def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +67,12 @@ def scaled_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Scaler.fit(training, _FEATURES).transform(requests)
 
 
+def scaled_request_features_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests' legacy features scaled by their own range, as a legacy forecast scores them."""
+    rows = matchup_features_as_written(spark, data_dir)
+    return Scaler.fit(rows, _FEATURES).transform(rows)
+
+
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the requests' features depart from those that the model is trained on."""
     return diagnostics.feature_drift(*_training_and_requests(spark, data_dir), _FEATURES)

@@ -12,7 +12,7 @@ from hoopcast.operators.features import feature_names
 from hoopcast.operators.seeds import seed_lookup
 from hoopcast.operators.validation import FOLD_SCORE_SCHEMA, assign_folds, baseline_losses
 from hoopcast.plans.experiments import Backtests, run_backtests
-from hoopcast.plans.forecast import Outcome, run_forecast, run_scoring
+from hoopcast.plans.forecast import Outcome, run_forecast, run_scoring, unusable_input
 from hoopcast.plans.training import FeaturePlan
 from hoopcast.runtime import scratch_folder, small_table
 from hoopcast.schemas import TOURNEY
@@ -50,10 +50,19 @@ def backtest_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, _BACKTEST).preview
 
 
+def set_aside_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries and requests that a forecast sets aside because their codes are malformed."""
+    return unusable_input(Inputs(spark, data_dir))
+
+
 def win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the cross-validated win model, which is saved together with its scaler."""
-    model, _ = FeaturePlan(Inputs(spark, data_dir)).fit()
-    return save_model(spark, model, scratch_folder(spark, "model")).select("term", "weight", "c")
+    return _saved_weights(Inputs(spark, data_dir), DEFAULTS)
+
+
+def win_model_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights under the legacy rules, to see what forecasts made under them relied on."""
+    return _saved_weights(Inputs(spark, data_dir), AS_WRITTEN)
 
 
 def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +153,12 @@ def _run(spark: SparkSession, data_dir: str, settings: Settings) -> Outcome:
     return run_forecast(Inputs(spark, data_dir), scratch_folder(spark, "forecast"), settings)
 
 
+def _saved_weights(inputs: Inputs, settings: Settings) -> DataFrame:
+    model, _ = FeaturePlan(inputs, settings).fit()
+    saved = save_model(inputs.spark, model, scratch_folder(inputs.spark, "model"))
+    return saved.select("term", "weight", "c")
+
+
 def _score_from_saved_model(inputs: Inputs) -> Outcome:
     folder = scratch_folder(inputs.spark, "scoring")
     plan = FeaturePlan(inputs, replace(DEFAULTS, c_grid=(1.0,)))

@@ -7,7 +7,7 @@ from hoopcast.functions.expressions import in_seasons
 from hoopcast.operators import head_to_head as pairs
 from hoopcast.operators.history import counted_games
 from hoopcast.operators.seeds import join_matchup_seeds, seed_lookup, valid_requests
-from hoopcast.settings import AS_WRITTEN, DEFAULTS
+from hoopcast.settings import AS_WRITTEN, DEFAULTS, Settings
 from hoopcast.sources.inputs import Inputs
 
 
@@ -19,10 +19,12 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each valid request, both seeds and how often team 1 has beaten team 2."""
-    inputs = Inputs(spark, data_dir)
-    requests = valid_requests(inputs.requests)
-    seeded = join_matchup_seeds(requests, seed_lookup(inputs.seeds), DEFAULTS.default_seed)
-    return pairs.join_head_to_head(seeded, inputs.games, DEFAULTS)
+    return _requested_records(Inputs(spark, data_dir), DEFAULTS)
+
+
+def request_head_to_head_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same from the games and the first-row rule of the legacy features, to compare rates."""
+    return _requested_records(Inputs(spark, data_dir), AS_WRITTEN)
 
 
 def first_meetings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +43,10 @@ def common_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested teams compared through the opponents both have met, for pairs that never did."""
     inputs = Inputs(spark, data_dir)
     return pairs.common_opponent_rates(valid_requests(inputs.requests), inputs.games, DEFAULTS)
+
+
+def _requested_records(inputs: Inputs, settings: Settings) -> DataFrame:
+    requests = valid_requests(inputs.requests)
+    seeded = join_matchup_seeds(requests, seed_lookup(inputs.seeds), settings.default_seed)
+    games = counted_games(inputs.games, inputs.seeds, settings)
+    return pairs.join_head_to_head(seeded, games, settings)

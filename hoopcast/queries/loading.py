@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.functions.identifiers import MATCHUP_PARTS, SEED
 from hoopcast.plans.loading import DeliveryStore
-from hoopcast.plans.merging import GameStore, RankingStore
+from hoopcast.plans.merging import merge_delivered_rankings, merge_game_updates
 from hoopcast.runtime import scratch_folder
 from hoopcast.sources.csv_inputs import INPUT_KINDS
 from hoopcast.sources.inputs import Inputs
@@ -42,19 +42,12 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_ranking_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rankings after delivered lists have replaced the preliminary ones."""
-    store = RankingStore(spark, scratch_folder(spark, "rankings"))
-    store.create(Inputs(spark, data_dir).rankings)
-    store.merge(_load(spark, data_dir, "rankings").accepted("rankings"))
-    return store.read()
+    return merge_delivered_rankings(Inputs(spark, data_dir), scratch_folder(spark, "rankings"))
 
 
 def apply_game_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored games after the scorers' corrections, late reports and strikes."""
-    inputs = Inputs(spark, data_dir)
-    store = GameStore(spark, scratch_folder(spark, "games"))
-    store.create(inputs.games)
-    store.merge(inputs.table("game_updates"))
-    return store.read()
+    return merge_game_updates(Inputs(spark, data_dir), scratch_folder(spark, "games"))
 
 
 def _load(spark: SparkSession, data_dir: str, *kinds: str) -> DeliveryStore:

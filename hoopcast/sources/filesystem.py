@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
+def literal(path: str) -> str:
+    """The path with its wildcard characters escaped, for readers that take patterns."""
+    return re.sub(r"[*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
     file_system, location = _resolve(spark, path)
@@ -15,7 +22,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders in ``path`` that a Spark job wrote to the end."""
-    file_system, pattern = _resolve(spark, f"{path}/*/{SUCCESS_MARKER}")
+    file_system, pattern = _resolve(spark, f"{literal(path)}/*/{SUCCESS_MARKER}")
     markers = file_system.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 

@@ -12,6 +12,7 @@ from hoopcast.operators.head_to_head import meetings_per_season
 from hoopcast.operators.logistic import WinModel
 from hoopcast.operators.scaling import FeatureRange, Scaler
 from hoopcast.runtime import concurrently, small_table
+from hoopcast.sources.filesystem import finished_subfolders
 
 INTERCEPT = "intercept"
 
@@ -61,6 +62,11 @@ def load_model(spark: SparkSession, folder: str) -> WinModel:
     )
 
 
+def has_model(spark: SparkSession, folder: str) -> bool:
+    """Whether ``save_model`` has finished writing to the folder."""
+    return "win_model" in finished_subfolders(spark, folder)
+
+
 def save_totals(spark: SparkSession, totals: SeasonTotals, folder: str) -> None:
     """Write the tables under ``<folder>/season_totals``, replacing earlier ones."""
     compact = replace(totals, wins=meetings_per_season(totals.wins))

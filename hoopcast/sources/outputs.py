@@ -20,9 +20,9 @@ def write_requests(matchups: DataFrame, folder: str) -> str:
     return _write_csv(matchups.selectExpr("matchup_id AS ID"), f"{folder}/possible_matchups.csv")
 
 
-def write_set_aside(rows: DataFrame, folder: str) -> str:
-    """Write the input that a run could not use to ``<folder>/set_aside`` and return its path."""
-    path = f"{folder}/set_aside"
+def write_report(rows: DataFrame, folder: str, name: str) -> str:
+    """Write ``<folder>/reports/<name>.parquet`` and return its path."""
+    path = f"{folder}/reports/{name}.parquet"
     rows.write.mode("overwrite").parquet(path)
     return path
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.runtime import small_table
-from hoopcast.sources.filesystem import finished_subfolders
+from hoopcast.sources.filesystem import finished_subfolders, literal
 
 CHANGES_PER_SNAPSHOT = 16
 
@@ -52,7 +52,8 @@ class AppendTable:
         rows = small_table(self.spark, [], schema)
         if parts:
             reader = self.spark.read.schema(schema).option("basePath", self.path)
-            rows = reader.parquet(*(f"{self.path}/part={p}" for p in parts)).selectExpr(rows.columns)
+            folders = (literal(f"{self.path}/part={part}") for part in parts)
+            rows = reader.parquet(*folders).selectExpr(rows.columns)
         return rows if with_part else rows.drop("part")
 
 

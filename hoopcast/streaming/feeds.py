@@ -1,34 +1,37 @@
-"""Input tables as streams."""
+"""Input tables as streams, read with their declared schemas."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.runtime import scratch_folder
 from hoopcast.schemas import TABLE_SCHEMAS
 from hoopcast.sources.inputs import Inputs
 
+FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
 
 
-def follow(spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, read with the named table's schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def follow(inputs: Inputs, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The Parquet files that arrive in the named table's folder."""
+    return _files_in(inputs.spark, inputs.path_of(table), table, files_per_batch)
 
 
-def replay(inputs: Inputs, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of several batches, to build a new job's tables from the archive.
+def replay(inputs: Inputs, table: str) -> DataFrame:
+    """A stored table as a stream of several batches, to build a job's tables from the archive.
 
     A table of enough Parquet files is streamed where it lies. Any other is first copied, row for
     row, into enough files.
     """
     rows, folder = inputs.table(table), inputs.path_of(table)
     files = len(rows.inputFiles())
-    if files < max(batches, 2) or folder.endswith(".csv"):
+    if files < REPLAY_BATCHES or folder.endswith(".csv"):
         folder = scratch_folder(inputs.spark, f"replay-{table}")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        files = len(inputs.spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return follow(inputs.spark, table, folder, max(1, math.ceil(files / batches)))
+        files = REPLAY_BATCHES * max(1, rows.rdd.getNumPartitions())
+        rows.repartition(files).write.parquet(folder)
+    return _files_in(inputs.spark, folder, table, files // REPLAY_BATCHES)
+
+
+def _files_in(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)

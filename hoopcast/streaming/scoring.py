@@ -10,13 +10,19 @@ from hoopcast.plans.training import FeaturePlan
 from hoopcast.runtime import concurrently
 from hoopcast.settings import DEFAULTS, Settings
 from hoopcast.sources.inputs import Inputs
-from hoopcast.sources.models import load_model, load_totals, save_model, save_totals
+from hoopcast.sources.models import has_model, load_model, load_totals, save_model, save_totals
 from hoopcast.sources.stores import AppendTable
 from hoopcast.streaming.job import StreamJob
 
 
 def prepare_scoring(inputs: Inputs, folder: str, settings: Settings = DEFAULTS) -> None:
-    """Store in ``folder`` all that a ``ScoringStream`` reads: season totals and a fitted model."""
+    """Store in ``folder`` all that a ``ScoringStream`` reads: season totals and a fitted model.
+
+    The model is written last. A folder that has one is left alone, so that a stream resumes with
+    the model it started with.
+    """
+    if has_model(inputs.spark, folder):
+        return
     save_totals(inputs.spark, FeaturePlan(inputs, settings).totals(), folder)
     model, _ = FeaturePlan(inputs, settings, load_totals(inputs.spark, folder)).fit()
     save_model(inputs.spark, model, folder)

@@ -30,18 +30,28 @@ def stored_rows(name: str, data_dir: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 
 
+def seeds_of(data_dir: str) -> dict[tuple[int, int], int]:
+    codes = stated("team_seeds", data_dir).dropna(subset="seed")
+    return dict(zip(zip(codes.season, codes.team_id), codes.seed))
+
+
+def with_seeds(rows: pd.DataFrame, data_dir: str, settings: Settings) -> pd.DataFrame:
+    seeds, rows = seeds_of(data_dir), rows.copy()
+    for team in ("team1", "team2"):
+        keys = zip(rows.season, rows[f"{team}_id"])
+        rows[f"{team}_seed"] = [seeds.get(key, settings.default_seed) for key in keys]
+    return rows
+
+
 @cache
 def history(data_dir: str, settings: Settings) -> pd.DataFrame:
     """Both seeded views of every game that counts, in the order of the legacy rules."""
-    codes = stated("team_seeds", data_dir).dropna(subset="seed")
-    seeds = dict(zip(zip(codes.season, codes.team_id), codes.seed))
     rows = stated("game_metrics", data_dir)
     rows = rows[rows.phase.isin(settings.phases)].astype({"pts": float, "opp_pts": float})
     rows = rows.rename(columns={"team_id": "team1_id", "opponent_id": "team2_id"})
-    for team in ("team1", "team2"):
-        keys = zip(rows.season, rows[f"{team}_id"])
-        rows[f"{team}_seed"] = [seeds.get(key, settings.default_seed) for key in keys]
+    rows = with_seeds(rows, data_dir, settings)
     if settings.as_written:
+        seeds = seeds_of(data_dir)
         losers = rows.team2_id.where(rows.result == 1, rows.team1_id)
         rows = rows[[key in seeds for key in zip(rows.season, losers)]].copy()
         rows.loc[rows.result == 0, ["pie", "opp_pie"]] = np.nan
@@ -112,7 +122,7 @@ def tournament_examples(data_dir: str, settings: Settings) -> Examples:
 
 
 def request_examples(data_dir: str, settings: Settings) -> Examples:
-    rows = stated("parsed_requests", data_dir).query("is_valid")
+    rows = with_seeds(stated("parsed_requests", data_dir).query("is_valid"), data_dir, settings)
     groups = [(settings.predict_season, rows)] if settings.as_written else rows.groupby("season")
     return _examples(groups, data_dir, settings)
 

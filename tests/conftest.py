@@ -30,6 +30,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def league_dir() -> str:
+    """The sample data set that holds one whole league."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """A small league full of nulls, copies, malformed text and extreme values."""

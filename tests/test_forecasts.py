@@ -79,13 +79,17 @@ def test_cross_validation_grid(spark, odd_dir):
     assert_same_values(forecasts.cv_accuracy_grid(spark, odd_dir), wanted)
 
 
-def test_win_model(spark, odd_dir):
-    training = brute_force.training_examples(odd_dir, DEFAULTS)
-    c = brute_force.best_c(odd_dir, DEFAULTS)
+@pytest.mark.parametrize(
+    "query, settings",
+    [(forecasts.win_model, DEFAULTS), (forecasts.win_model_as_written, AS_WRITTEN)],
+)
+def test_win_model(spark, odd_dir, query, settings):
+    training = brute_force.training_examples(odd_dir, settings)
+    c = brute_force.best_c(odd_dir, settings)
     weights = brute_force.fit(training.scaled(), training.y, c)
     terms = ["intercept", *feature_names(CORE_METRICS)]
     wanted = [{"term": term, "weight": weight, "c": c} for term, weight in zip(terms, weights)]
-    assert_same_values(forecasts.win_model(spark, odd_dir), wanted)
+    assert_same_values(query(spark, odd_dir), wanted)
 
 
 def test_scoring_from_a_saved_model(spark, odd_dir):
