@@ -1,4 +1,4 @@
-"""Rating seasons of any size by joins and aggregates. Each step ends in a checkpoint."""
+"""Rating seasons of any size by joins and aggregates. Each step is saved in the shared folder."""
 
 from __future__ import annotations
 
@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from hoopcast.functions.expressions import double, exprs
 from hoopcast.operators import rating_rules as rules
 from hoopcast.operators.skew import hot_keys, salted_join
-from hoopcast.runtime import materialize, scratch_folder
+from hoopcast.runtime import LoopState, materialize, scratch_folder, shuffle_partitions
 
 _TEAM = ["season", "team_id"]
 _OPPONENT = ["season", "opponent_id"]
 _RECORD = [*_TEAM, "games", "score"]
 
 # Teams that played are kept beside those that did not; this often they are gathered again.
-_ELO_DAYS_PER_CHECKPOINT = 4
+_ELO_DAYS_PER_SAVE = 4
 
 
 def balance(model: rules.ScoreModel, pairings: DataFrame) -> DataFrame:
@@ -68,7 +68,8 @@ def elo(pairings: DataFrame) -> DataFrame:
     days = sorted(row.day_num for row in by_day.select("day_num").distinct().collect())
 
     start = f"{double(rules.ELO_START)} AS rating"
-    teams = materialize(_records(pairings, "collect_set(day_num) AS days", start))
+    saved = LoopState(spark, "elo")
+    teams = saved.store(_records(pairings, "collect_set(day_num) AS days", start))
     expected = f"games / (1 + pow(10, (their_rating - rating) / {rules.ELO_SCALE}))"
     for count, day in enumerate(days, start=1):
         playing = teams.where(f"array_contains(days, {day})")
@@ -79,8 +80,8 @@ def elo(pairings: DataFrame) -> DataFrame:
         )
         played = playing.join(changes, _TEAM).selectExpr(*_RECORD, "days", "rating + change rating")
         teams = teams.where(f"NOT array_contains(days, {day})").unionByName(materialize(played))
-        if count % _ELO_DAYS_PER_CHECKPOINT == 0:
-            teams = materialize(teams.hint("rebalance"))
+        if count % _ELO_DAYS_PER_SAVE == 0:
+            teams = saved.store(teams.coalesce(shuffle_partitions(spark)))
     return teams.selectExpr(*_RECORD, "rating", "0D AS unsettled")
 
 
@@ -105,6 +106,7 @@ def _solve(system: DataFrame, links: DataFrame, busy: Sequence[int], within: flo
     The next residual's energy is expanded into sums over the current one, which leaves one join,
     one checkpoint and one global aggregate per iteration.
     """
+    saved = LoopState(system.sparkSession, "newton-step")
     kept = [*_RECORD, "rating", "diagonal"]
     state = system.selectExpr(*kept, "residual", "0D AS step", "residual / diagonal AS direction")
     for _ in range(rules.MAX_INNER_STEPS):
@@ -113,7 +115,7 @@ def _solve(system: DataFrame, links: DataFrame, busy: Sequence[int], within: flo
             .groupBy(*_TEAM)
             .agg(*exprs("sum(weight * their_direction) AS pull"))
         )
-        state = materialize(
+        state = saved.store(
             state.join(pulls, _TEAM).selectExpr(*state.columns, "diagonal * direction - pull pushed")
         )
         error, energy, curvature, cross, square = state.selectExpr(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -75,6 +76,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class LoopState:
+    """Keeps the state of an iteration in two scratch tables, written in turn.
+
+    A checkpoint would not do: it inherits its plan's size estimate, which each self-join multiplies
+    until planning takes longer than the work. A table is estimated by its files.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._paths = itertools.cycle([scratch_folder(spark, label) for _ in range(2)])
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the next state and read it back. The state before the last one is gone after this."""
+        path = next(self._paths)
+        rows.write.mode("overwrite").parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

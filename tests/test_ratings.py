@@ -1,10 +1,13 @@
 """Season ratings, solved inside tasks and by joins, against direct solutions."""
 
+import re
+
 import numpy as np
 import pytest
 
 from hoopcast.operators import ratings
 from hoopcast.queries import ratings as queries
+from hoopcast.runtime import LoopState
 from hoopcast.sources.inputs import Inputs
 from tests import brute_force
 from tests.league import GUEST, HIGH, MID, game, write_tables
@@ -92,6 +95,16 @@ def test_elo_by_joins(spark, short_dir, as_if_large):
     check_elo(by_joins(ratings.elo, spark, short_dir), short_dir)
 
 
+def test_a_long_loop_keeps_its_size_estimate_small(spark, capsys):
+    saved, state = LoopState(spark, "doubling"), spark.range(3).selectExpr("id", "1 AS n")
+    for _ in range(6):
+        twice = state.join(state.withColumnRenamed("n", "m"), "id")
+        state = saved.store(twice.selectExpr("id", "n + m AS n"))
+    assert sorted(state.collect()) == [(0, 64), (1, 64), (2, 64)]
+    state.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("max_task_rows", [0, ratings.MAX_TASK_ROWS])
 def test_unsettled_ratings_say_so(spark, short_dir, monkeypatch, max_task_rows):
     monkeypatch.setattr("hoopcast.operators.rating_rules.MAX_NEWTON_STEPS", 1)
