@@ -42,6 +42,9 @@ FORMULAS = {
     "pie": "try_divide({own.impact}, {own.impact} + {opp.impact})",
 }
 
+# The formulas that count fouls.
+FOUL_METRICS = ("impact", "pie")
+
 # The metric lists that can be fed to the model.
 CORE_METRICS = ("pts", "pie")
 EXTENDED_METRICS = ("pts", "net_rtg", "astr", "tor", "tsp", "efgp", "rp", "pie")

@@ -13,7 +13,7 @@ _MISSING = "('', 'NA', 'NaN')"
 
 def without_byte_order_mark(text: str) -> str:
     """SQL for the text less a leading byte order mark."""
-    return rf"regexp_replace({text}, r'\A\x{{FEFF}}', '')"
+    return rf"if(startswith({text}, '\uFEFF'), substring({text}, 2), {text})"
 
 
 def lines(text: str) -> str:

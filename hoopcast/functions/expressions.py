@@ -23,6 +23,16 @@ def in_seasons(seasons: range) -> str:
     return f"season BETWEEN {seasons.start} AND {seasons.stop - 1}"
 
 
+def seasons_after(season: str, seasons: range) -> str:
+    """SQL for one row per season of ``seasons`` after ``season``, which must precede the last."""
+    return f"explode(sequence(greatest({season} + 1, {seasons[0]}), {seasons[-1]}, 1))"
+
+
+def sums_and_counts(columns: Iterable[str]) -> list[str]:
+    """SQL for ``<column>_sum`` and ``<column>_count``, from which means can be pooled."""
+    return [f"{total}({name}) AS {name}_{total}" for name in columns for total in ("sum", "count")]
+
+
 def row_per_name(label: str, names: Iterable[str], **columns: str) -> str:
     """SQL that turns a wide row into one row per name.
 

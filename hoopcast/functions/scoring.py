@@ -1,4 +1,4 @@
-"""Win probabilities and how to judge them."""
+"""Win probabilities and measures of their quality."""
 
 # No prediction is charged for more than this level of surprise.
 PROBABILITY_FLOOR = 1e-15

@@ -44,7 +44,8 @@ class FeatureBlocks:
 
     def __init__(self, rows: DataFrame, features: Sequence[str], segment: str = "0") -> None:
         self.features = list(features)
-        blocks = materialize(map_matrices(rows, [segment, "result", *features], _pack, _BLOCK_SCHEMA))
+        columns = [segment, "result", *features]
+        blocks = materialize(map_matrices(rows, columns, _pack, _BLOCK_SCHEMA))
         self._summary = (
             blocks.selectExpr("*", "posexplode(sums) AS (position, total)")
             .groupBy("segment", "position")
@@ -153,4 +154,4 @@ def _add_up(
                 totals[number] += vector
     for number, total in totals.items():
         slots = np.arange(len(total))
-        yield pa.record_batch({"vector": np.full_like(slots, number), "slot": slots, "value": total})
+        yield pa.record_batch({"vector": [number] * len(total), "slot": slots, "value": total})

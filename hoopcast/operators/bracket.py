@@ -112,8 +112,9 @@ def _with_league(entrants: DataFrame, teams: DataFrame) -> DataFrame:
 
 def _with_even_odds(entrants: DataFrame) -> DataFrame:
     """Add ``even_odds``: per round, the entrant's chance to get through if every game were even."""
+    key = ["league_id", "slot"]
     slots = (
-        entrants.groupBy("league_id", "slot")
+        entrants.groupBy(*key)
         .agg(*exprs("count(*) AS sharing"))
         .selectExpr("*", "collect_list(slot) OVER (PARTITION BY league_id) AS taken")
     )
@@ -121,8 +122,8 @@ def _with_even_odds(entrants: DataFrame) -> DataFrame:
         f"if(exists(taken, other -> {_meeting_round('slot', 'other')} = {round_num}), 0.5D, 1D)"
         for round_num in range(1, FINAL_ROUND + 1)
     )
-    odds = slots.selectExpr("league_id", "slot", f"array(1 / sharing, {', '.join(rounds)}) even_odds")
-    return attach(entrants, Lookup.of(odds, "league_id", "slot"))
+    odds = slots.selectExpr(*key, f"array(1 / sharing, {', '.join(rounds)}) AS even_odds")
+    return attach(entrants, Lookup.of(odds, *key))
 
 
 def _predicted_edges(entrants: Lookup, predictions: DataFrame) -> DataFrame:

@@ -19,7 +19,11 @@ _MOMENTS = ("n", "mean_a", "mean_b", "aa", "bb", "ab", "min_a", "max_a", "min_b"
 
 def feature_summary(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per group and feature: the number of rows and the mean and extremes of its values."""
-    aggregates = (f"double({f}({name})) {name}_{f}" for name in features for f in ("avg", "min", "max"))
+    aggregates = (
+        f"double({function}({name})) AS {name}_{function}"
+        for name in features
+        for function in ("avg", "min", "max")
+    )
     per_feature = row_per_name(
         "feature",
         features,

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import exprs, in_seasons
 from hoopcast.operators import form, head_to_head
+from hoopcast.operators.history import season_span
 from hoopcast.operators.seeds import valid_requests
 from hoopcast.operators.skew import Lookup, attach
 from hoopcast.runtime import concurrently, widen
@@ -74,8 +75,7 @@ class Matchups:
         as_of = str(settings.predict_season) if settings.as_written else "season"
         keys = _matchup_keys("team1_id", "team2_id", as_of)
         rows = valid_requests(requests).selectExpr(*carried, *keys)
-        first, last = rows.selectExpr("coalesce(min(as_of), 0)", "coalesce(max(as_of), 0)").first()
-        return cls("requests", rows, carried, range(first, last + 1), played=False)
+        return cls("requests", rows, carried, season_span(rows, "as_of"), played=False)
 
     def widened(self) -> Matchups:
         """The same matchups in enough partitions to keep every core busy."""
@@ -107,11 +107,24 @@ class SeasonTotals:
         """Only what the features going into the given seasons can depend on."""
         return replace(
             self,
-            wins=self.wins.where(f"season < {seasons[-1]}"),
-            form=self.form.where(f"season < {seasons[-1]}"),
+            wins=self.wins.where(f"season < {seasons.stop - 1}"),
+            form=self.form.where(f"season < {seasons.stop - 1}"),
             ranks=self.ranks.where(in_seasons(seasons)),
         )
 
+    def narrowed_to(self, matchups: Matchups) -> SeasonTotals:
+        """Only the totals of the matchups' teams, if they are few enough to filter by."""
+        named = matchups.rows.selectExpr("explode(array(first_id, second_id)) AS team_id")
+        teams = Lookup.of(named.distinct(), "team_id")
+        if not teams.fits_broadcast:
+            return self
+        return SeasonTotals(
+            wins=attach(self.wins, teams.on("low_id"), teams.on("high_id"), how="left_semi"),
+            form=attach(self.form, teams, how="left_semi"),
+            ranks=attach(self.ranks, teams, how="left_semi"),
+            seeds=attach(self.seeds, teams, how="left_semi"),
+        )
+
 
 @dataclass(frozen=True)
 class FeatureTables:
@@ -208,7 +221,7 @@ def team_profiles(sets: Sequence[Matchups], totals: SeasonTotals, settings: Sett
         .selectExpr("*", "rank_in[as_of] AS ordinal_rank", "seed_in[named_season] AS seed")
         .drop("rank_in", "seed_in")
     )
-    profiles = form.with_form(wanted, "totals", settings).withColumnRenamed("named_season", "season")
+    profiles = form.with_form(wanted, settings).withColumnRenamed("named_season", "season")
     if settings.as_written:
         profiles = profiles.withColumn("ordinal_rank", *exprs("if(games > 0, ordinal_rank, NULL)"))
     return profiles.drop("games")
@@ -242,12 +255,12 @@ def gap_report(profiles: DataFrame, matchups: Matchups, settings: Settings) -> D
 def _appearances(sets: Sequence[Matchups]) -> DataFrame:
     """Per team and season, in how many feature rows of each set it is team 1, and team 2."""
     teams = "posexplode(array(first_id, second_id)) AS (position, team_id)"
-    sides = (s.rows.selectExpr("season", "as_of", f"{n} AS source", teams) for n, s in enumerate(sets))
-    counts = (
-        f"count_if(source = {n} AND ({s.played} OR position = {role - 1})) AS {_uses(s, role)}"
-        for n, s in enumerate(sets)
-        for role in form.ROLES
-    )
+    sides, counts = [], []
+    for number, matchups in enumerate(sets):
+        sides.append(matchups.rows.selectExpr("season", "as_of", f"{number} AS source", teams))
+        for role in form.ROLES:
+            in_role = "true" if matchups.played else f"position = {role - 1}"
+            counts.append(f"count_if(source = {number} AND {in_role}) AS {_uses(matchups, role)}")
     return reduce(DataFrame.union, sides).groupBy(*_PROFILE_KEY).agg(*exprs(*counts))
 
 

@@ -12,8 +12,8 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from hoopcast.functions.expressions import exprs, in_seasons, row_per_name
-from hoopcast.operators.head_to_head import first_meeting_spans
+from hoopcast.functions.expressions import exprs, in_seasons, seasons_after, sums_and_counts
+from hoopcast.operators.first_meetings import LEGACY_ORDER, first_meeting_spans
 from hoopcast.operators.history import team_games
 from hoopcast.operators.ordering import expanding_medians
 from hoopcast.operators.skew import salted_join
@@ -23,10 +23,9 @@ from hoopcast.settings import Settings
 # How many seasons each horizon looks back; None is all of history.
 HORIZONS = {"mean": None, "last": 1, "mean2": 2, "mean3": 3}
 MODEL_HORIZONS = ("mean", "last", "mean2")
-ROLES = (1, 2)
 
-# When a row of totals counts towards the form going into the season ``as_of``.
-_SERVES = "{0}season < as_of AND ({0}last_as_of IS NULL OR as_of <= {0}last_as_of)"
+# A team is team 1 or team 2 of a matchup. As written, its form depends on which.
+ROLES = (1, 2)
 
 
 def form_columns(metrics: Sequence[str], horizons: Sequence[str] = MODEL_HORIZONS) -> list[str]:
@@ -35,7 +34,7 @@ def form_columns(metrics: Sequence[str], horizons: Sequence[str] = MODEL_HORIZON
 
 
 def role_column(column: str, role: int, settings: Settings) -> str:
-    """The column that holds a form value of a team that is team 1 or team 2 of a matchup."""
+    """The column that holds a form value of a team in the given role."""
     return f"role{role}_{column}" if settings.as_written else column
 
 
@@ -47,11 +46,13 @@ def form_totals(games: DataFrame, settings: Settings) -> DataFrame:
     """
     metrics = settings.metrics
     history = games.where(f"season >= {settings.first_season}")
+    totals = ["count(*) AS games", *sums_and_counts(metrics)]
     if not settings.as_written:
-        totals = team_games(history, metrics).groupBy("team_id", "season")
-        return totals.agg(*exprs("int(NULL) AS last_as_of", *_sums_and_counts(metrics)))
+        seasons = team_games(history, metrics).groupBy("team_id", "season")
+        return seasons.agg(*exprs("int(NULL) AS last_as_of", *totals))
 
-    roles = (
+    leading = f"min(struct({', '.join([*LEGACY_ORDER, *metrics])})) AS leading"
+    return (
         first_meeting_spans(history, metrics)
         .selectExpr("*", f"explode(array{ROLES}) AS role")
         .selectExpr(
@@ -59,20 +60,18 @@ def form_totals(games: DataFrame, settings: Settings) -> DataFrame:
             "if(role = 1, team1_id, team2_id) AS team_id",
             *(f"double(if(role = 1, team1_{name}, team2_{name})) AS {name}" for name in metrics),
         )
-    )
-    order = "preference, season, day_num, team1_id, team2_id"
-    return roles.groupBy("team_id", "role", "season", "last_as_of").agg(
-        *exprs(*_sums_and_counts(metrics), f"min(struct({order}, {', '.join(metrics)})) leading")
+        .groupBy("team_id", "role", "season", "last_as_of")
+        .agg(*exprs(*totals, leading))
     )
 
 
-def with_form(teams: DataFrame, totals: str, settings: Settings) -> DataFrame:
-    """Replace each team's array of ``form_totals`` by its ``games`` and form going into ``as_of``.
+def with_form(teams: DataFrame, settings: Settings) -> DataFrame:
+    """Replace ``totals``, a team's array of ``form_totals``, by its form going into ``as_of``.
 
-    The rows must be distinct. Those of a team without history get nulls.
+    The rows must be distinct. ``games`` and the form values are null for a team without history.
     """
-    serving = f"inline_outer(filter({totals}, t -> {_SERVES.format('t.')}))"
-    kept = teams.drop(totals).columns
+    kept = teams.drop("totals").columns
+    serving = f"inline_outer(filter(totals, total -> {_serves('total.')}))"
     values = _form_values(settings, MODEL_HORIZONS)
     return teams.selectExpr(*kept, serving).groupBy(*kept).agg(*exprs(*values))
 
@@ -84,21 +83,23 @@ def form_by_season(
 
     As written there is a row for each ``team_role``.
     """
-    seasons = settings.feature_seasons
     form = (
         form_totals(games.where(in_seasons(settings.history_seasons)), settings)
+        # Shuffling by team now spares shuffling the totals once per season that they serve.
         .repartition(shuffle_partitions(games.sparkSession), "team_id")
-        .selectExpr("*", f"explode(sequence({seasons[0]}, {seasons[-1]})) AS as_of")
-        .where(_SERVES.format(""))
+        .selectExpr("*", f"{seasons_after('season', settings.feature_seasons)} AS as_of")
+        .where(_serves())
         .groupBy(*exprs("as_of AS season"), "team_id")
         .agg(*exprs(*_form_values(settings, horizons)))
     )
     if not settings.as_written:
         return form
     columns = form_columns(settings.metrics, horizons)
-    per_role = row_per_name("role", map(str, ROLES), **{c: f"role{{0}}_{c}" for c in columns})
-    return form.selectExpr("season", "team_id", per_role).selectExpr(
-        "season", "int(role) AS team_role", "team_id", *columns
+    return form.selectExpr("*", f"explode(array{ROLES}) AS team_role").selectExpr(
+        "season",
+        "team_role",
+        "team_id",
+        *(f"if(team_role = 1, role1_{name}, role2_{name}) AS {name}" for name in columns),
     )
 
 
@@ -106,22 +107,20 @@ def median_form_by_season(games: DataFrame, settings: Settings) -> DataFrame:
     """Every team's exact median of each metric over all history, going into each feature season."""
     metrics, seasons = settings.metrics, settings.feature_seasons
     sides = team_games(games.where(in_seasons(settings.history_seasons)), metrics)
-    values = sides.selectExpr(
-        "team_id",
-        "season",
-        f"posexplode(array({', '.join(f'double({name})' for name in metrics)})) AS (metric, value)",
-    )
-    medians = expanding_medians(values, ["team_id", "metric"], seasons)
-    teams = (
+    doubles = ", ".join(f"double({name})" for name in metrics)
+    values = sides.selectExpr("*", f"posexplode(array({doubles})) AS (metric, value)")
+    with_history = (
         sides.groupBy("team_id")
         .agg(*exprs("min(season) AS debut"))
-        .selectExpr(
-            "team_id", f"explode(sequence(greatest(debut + 1, {seasons[0]}), {seasons[-1]})) as_of"
-        )
+        .selectExpr("team_id", f"{seasons_after('debut', seasons)} AS as_of")
+    )
+    columns = (
+        f"max(median) FILTER (WHERE metric = {index}) AS {name}_median"
+        for index, name in enumerate(metrics)
     )
-    columns = (f"max(if(metric = {i}, median, NULL)) {m}_median" for i, m in enumerate(metrics))
     return (
-        teams.unionByName(medians, allowMissingColumns=True)
+        expanding_medians(values, ["team_id", "metric"], seasons)
+        .unionByName(with_history, allowMissingColumns=True)
         .groupBy(*exprs("as_of AS season"), "team_id")
         .agg(*exprs(*columns))
     )
@@ -132,49 +131,56 @@ def rolling_form(games: DataFrame, metrics: Sequence[str], days: int = 30) -> Da
 
     The window slides over daily totals, so it holds one row per day however much a team plays.
     """
-    sides = team_games(games, metrics)
     day_key = ["season", "team_id", "day_num"]
-    means = {"win_rate": "result", **{name: name for name in metrics}}
-    daily = sides.groupBy(*day_key).agg(*exprs(*_sums_and_counts(list(means.values()))))
     span = (
         "OVER (PARTITION BY season, team_id ORDER BY bigint(day_num) "
         f"RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING)"
     )
-    recent = daily.selectExpr(
-        *day_key,
-        f"coalesce(sum(games) {span}, 0) AS recent_games",
-        *(
-            f"try_divide(sum({name}_sum) {span}, sum({name}_count) {span}) AS recent_{label}"
-            for label, name in means.items()
-        ),
+
+    def recent_mean(name: str) -> str:
+        return f"try_divide(sum({name}_sum) {span}, sum({name}_count) {span})"
+
+    sides = team_games(games, metrics)
+    recent = (
+        sides.groupBy(*day_key)
+        .agg(*exprs(*sums_and_counts(["result", *metrics])))
+        .selectExpr(
+            *day_key,
+            f"coalesce(sum(result_count) {span}, 0) AS recent_games",
+            f"{recent_mean('result')} AS recent_win_rate",
+            *(f"{recent_mean(name)} AS recent_{name}" for name in metrics),
+        )
     )
     rows = sides.drop(*metrics)
     return salted_join(rows, recent, day_key).select(*rows.columns, *recent.drop(*day_key).columns)
 
 
-def _sums_and_counts(metrics: Sequence[str]) -> list[str]:
-    return ["count(*) AS games"] + [
-        f"{function}({name}) AS {name}_{function}" for name in metrics for function in ("sum", "count")
-    ]
+def _serves(total: str = "") -> str:
+    """SQL that is true if a row of totals counts towards the form going into ``as_of``."""
+    return f"{total}season < as_of AND coalesce(as_of <= {total}last_as_of, true)"
 
 
 def _form_values(settings: Settings, horizons: Sequence[str]) -> list[str]:
     """SQL that aggregates the totals serving a team and season into its form values."""
     values = ["sum(games) AS games"]
     for horizon, name in product(horizons, settings.metrics):
-        look_back = HORIZONS[horizon]
+        column, look_back = f"{name}_{horizon}", HORIZONS[horizon]
         in_span = "true" if look_back is None else f"season >= as_of - {look_back}"
         if not settings.as_written:
-            values.append(f"{_mean(name, in_span)} AS {name}_{horizon}")
+            values.append(f"{_mean(name, in_span)} AS {column}")
             continue
+        summary = _mean if look_back is None else _first_value
         for role in ROLES:
-            counts = f"role = {role} AND {in_span}"
-            first = f"min(if({counts}, leading, NULL)).{name}"
-            value = _mean(name, counts) if look_back is None else first
-            values.append(f"{value} AS {role_column(f'{name}_{horizon}', role, settings)}")
+            value = summary(name, f"role = {role} AND {in_span}")
+            values.append(f"{value} AS {role_column(column, role, settings)}")
     return values
 
 
 def _mean(name: str, condition: str) -> str:
-    total, count = (f"sum(if({condition}, {name}_{part}, NULL))" for part in ("sum", "count"))
-    return f"try_divide({total}, {count})"
+    only = f"FILTER (WHERE {condition})"
+    return f"try_divide(sum({name}_sum) {only}, sum({name}_count) {only})"
+
+
+def _first_value(name: str, condition: str) -> str:
+    """SQL for the metric of the first game in the legacy order, even if it is null there."""
+    return f"(min(leading) FILTER (WHERE {condition})).{name}"

@@ -6,20 +6,10 @@ shuffled, and the two ordered records are unfolded only at the end.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from hoopcast.functions.box_score import metric
 from hoopcast.functions.expressions import double, exprs
-from hoopcast.operators.history import (
-    RESULT,
-    SIDE_COLUMNS,
-    mirror_games,
-    oriented,
-    team_games,
-    with_metrics,
-)
+from hoopcast.operators.history import SIDE_COLUMNS, mirror_games, team_games
 from hoopcast.operators.skew import Lookup, attach, repeat_rows, salted_join
 from hoopcast.schemas import GAME_KEY, TOURNEY
 from hoopcast.settings import Settings
@@ -69,14 +59,13 @@ def both_orders(pairs: DataFrame) -> DataFrame:
 
 def head_to_head_rates(games: DataFrame, last_season: int) -> DataFrame:
     """Every ordered pair's record over ``games``, and over ``last_season`` alone if it met then."""
-    pairs = meetings(games).groupBy(*PAIR).agg(
-        *exprs(
-            "sum(low_wins) AS low_wins",
-            "sum(high_wins) AS high_wins",
-            f"sum(if(season = {last_season}, low_wins, 0)) AS low_last",
-            f"sum(if(season = {last_season}, high_wins, 0)) AS high_last",
-        )
+    totals = exprs(
+        "sum(low_wins) AS low_wins",
+        "sum(high_wins) AS high_wins",
+        f"sum(if(season = {last_season}, low_wins, 0)) AS low_last",
+        f"sum(if(season = {last_season}, high_wins, 0)) AS high_last",
     )
+    pairs = meetings(games).groupBy(*PAIR).agg(*totals)
     last_rate = "try_divide(if(low_first, low_last, high_last), low_last + high_last)"
     return both_orders(pairs).selectExpr(
         "team1_id",
@@ -153,51 +142,6 @@ def join_head_to_head(matchups: DataFrame, games: DataFrame, settings: Settings)
     )
 
 
-def first_meeting_spans(games: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """The one game per ordered pair that the legacy rules see, and the seasons in which they do.
-
-    They prefer tournament games, then wins, and only then the earlier game; ``preference`` numbers
-    those four classes from 0. Just the earliest game of a class can ever come first. It does so
-    for the seasons after its own, through ``last_as_of``, the season in which a better class first
-    occurs; null means for good. So one pass serves every season.
-
-    Metrics that need the loser's fouls are null in the loser's view, where those are missing.
-    """
-    values = ", ".join(f"{side}_{name}" for side in "wl" for name in metrics)
-    earliest = (
-        with_metrics(games, metrics)
-        .groupBy("phase", "w_team_id", "l_team_id")
-        .agg(*exprs(f"min(struct(season, day_num, {values})) AS game"))
-        .select("phase", "w_team_id", "l_team_id", "game.*")
-    )
-    seen = []
-    for name in metrics:
-        for team, if_won, if_lost in (("team1", "w", "l"), ("team2", "l", "w")):
-            lost = "NULL" if "l_pf" in metric(name, if_lost, if_won) else f"{if_lost}_{name}"
-            seen.append(f"if(won, {if_won}_{name}, {lost}) AS {team}_{name}")
-    views = mirror_games(earliest).selectExpr(
-        *oriented("team_id"),
-        "phase",
-        "season",
-        "day_num",
-        RESULT,
-        *seen,
-        f"2 * int(phase != '{TOURNEY}') + int(NOT won) AS preference",
-    )
-    better = (
-        "PARTITION BY team1_id, team2_id ORDER BY preference "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
-    spans = views.selectExpr("*", f"min(season) OVER ({better}) AS last_as_of")
-    return spans.where("last_as_of IS NULL OR last_as_of > season")
-
-
-def first_row_per_pair(games: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """The one game per ordered pair that the legacy rules see once all ``games`` are history."""
-    spans = first_meeting_spans(games, metrics)
-    return spans.where("last_as_of IS NULL").drop("preference", "last_as_of")
-
-
 def join_pair_last_season(games: DataFrame) -> DataFrame:
     """Each side of each game beside each meeting of the same teams in the season before.
 
@@ -262,11 +206,10 @@ def common_opponent_rates(requests: DataFrame, games: DataFrame, settings: Setti
     )
     candidates = salted_join(rates.table, starts, ["season", "team_id"], "inner")
     others = rates.on("season", "other_id", "opponent_id", prefix="other_")
-    shared = attach(candidates, others, how="inner").groupBy(*request_key).agg(
-        *exprs(
-            "count(*) AS opponents",
-            "avg(if(team_id = team1_id, rate, other_rate)) AS team1_rate",
-            "avg(if(team_id = team1_id, other_rate, rate)) AS team2_rate",
-        )
+    comparison = exprs(
+        "count(*) AS opponents",
+        "avg(if(team_id = team1_id, rate, other_rate)) AS team1_rate",
+        "avg(if(team_id = team1_id, other_rate, rate)) AS team2_rate",
     )
+    shared = attach(candidates, others, how="inner").groupBy(*request_key).agg(*comparison)
     return wanted.join(shared, request_key, "left").fillna(0, ["opponents"])

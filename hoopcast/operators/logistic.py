@@ -59,7 +59,8 @@ class WinModel:
     @property
     def probability(self) -> str:
         """SQL for the probability that team 1 wins, from unscaled features; null if one is."""
-        terms = (f"{double(w)} * {each.scaled}" for w, each in zip(self.weights, self.scaler.ranges))
+        weighted = zip(self.weights, self.scaler.ranges)
+        terms = (f"{double(weight)} * {feature.scaled}" for weight, feature in weighted)
         return logistic(" + ".join([double(self.intercept), *terms]))
 
     def predict(self, features: DataFrame) -> DataFrame:

@@ -33,13 +33,15 @@ def system_summary(rankings: DataFrame, field_size: int) -> DataFrame:
     )
 
 
-def full_field_only(rankings: DataFrame, field_size: int, seasons: range | None = None) -> DataFrame:
+def full_field_only(
+    rankings: DataFrame, field_size: int, seasons: range | None = None
+) -> DataFrame:
     """The rows of the systems whose highest rank is exactly ``field_size``.
 
     ``seasons`` narrows the rows returned; a system is always judged on all its seasons.
     """
     systems = system_summary(rankings, field_size).where("is_full_field").select("system_name")
-    wanted = rankings.where(in_seasons(seasons)) if seasons else rankings
+    wanted = rankings if seasons is None else rankings.where(in_seasons(seasons))
     kept = attach(wanted, Lookup.of(systems, "system_name"), how="left_semi")
     return kept.select(*rankings.columns)
 
@@ -63,7 +65,9 @@ def consensus(rankings: DataFrame, field_size: int, seasons: range | None = None
     )
 
 
-def consensus_ranks(rankings: DataFrame, field_size: int, seasons: range | None = None) -> DataFrame:
+def consensus_ranks(
+    rankings: DataFrame, field_size: int, seasons: range | None = None
+) -> DataFrame:
     """Just the ``season``, ``team_id`` and ``ordinal_rank`` of the consensus."""
     return consensus(rankings, field_size, seasons).select("season", "team_id", "ordinal_rank")
 

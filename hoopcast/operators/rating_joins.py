@@ -28,6 +28,7 @@ def balance(model: rules.ScoreModel, pairings: DataFrame) -> DataFrame:
     teams = materialize(_records(pairings, "0D AS rating"))
     expected, slope = model.curve_sql("rating - their_rating")
     anchor_expected, anchor_slope = model.curve_sql("rating")
+    anchor_surplus = f"({double(model.even_score)} - {anchor_expected})"
     for steps_left in range(rules.MAX_NEWTON_STEPS, -1, -1):
         links = materialize(
             _with_both_ratings(pairings, teams, busy).selectExpr(
@@ -42,7 +43,7 @@ def balance(model: rules.ScoreModel, pairings: DataFrame) -> DataFrame:
             teams.join(totals, _TEAM).selectExpr(
                 *teams.columns,
                 f"weight + {model.anchor_games} * {anchor_slope} AS diagonal",
-                f"surplus + {model.anchor_games} * ({model.even_score} - {anchor_expected}) residual",
+                f"surplus + {model.anchor_games} * {anchor_surplus} AS residual",
             )
         )
         unsettled = system.selectExpr("max(abs(residual / diagonal))").first()[0]
@@ -115,9 +116,8 @@ def _solve(system: DataFrame, links: DataFrame, busy: Sequence[int], within: flo
             .groupBy(*_TEAM)
             .agg(*exprs("sum(weight * their_direction) AS pull"))
         )
-        state = saved.store(
-            state.join(pulls, _TEAM).selectExpr(*state.columns, "diagonal * direction - pull pushed")
-        )
+        pushed = "diagonal * direction - pull AS pushed"
+        state = saved.store(state.join(pulls, _TEAM).selectExpr(*state.columns, pushed))
         error, energy, curvature, cross, square = state.selectExpr(
             "max(abs(residual / diagonal))",
             "sum(residual * residual / diagonal)",

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hoopcast.functions.expressions import exprs, row_per_name
+from hoopcast.functions.expressions import exprs, row_per_name, sums_and_counts
 from hoopcast.operators.head_to_head import PAIR, meetings, pair_of
 from hoopcast.operators.history import SIDE_COLUMNS, mirror_games, own, team_games, with_metrics
 from hoopcast.operators.skew import Lookup, attach
@@ -29,26 +29,25 @@ def league_leaders(games: DataFrame, teams: DataFrame, name: str, places: int) -
     of any size is fine. Means are rounded for ordering, so that the order of summing cannot matter.
     """
     place = f"""row_number() OVER (
-        PARTITION BY season, league_id ORDER BY round({name}, 6) DESC, team_id)"""
+        PARTITION BY season, league_id ORDER BY round({name}, 6) DESC, team_id) AS place"""
     return (
         team_games(games, [name])
         .groupBy("season", "team_id")
         .agg(*exprs(f"count({name}) AS games", *_means([name])))
         .where("games > 0")
         .join(teams.where("league_id IS NOT NULL"), "team_id")
-        .selectExpr("season", "league_id", f"{place} AS place", "team_id", "team_name", "games", name)
+        .selectExpr("season", "league_id", place, "team_id", "team_name", "games", name)
         .where(f"place <= {places}")
     )
 
 
 def phase_means(games: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Mean metrics per season and phase, and over both phases together as the phase ``all``."""
-    totals = (f"{f}({name}) AS {name}_{f}" for name in metrics for f in ("sum", "count"))
     means = (f"try_divide(sum({name}_sum), sum({name}_count)) AS {name}" for name in metrics)
     return (
         team_games(games, metrics)
         .groupBy("season", *exprs("phase AS played_in"))
-        .agg(*exprs("count_if(result = 1) AS games", *totals))
+        .agg(*exprs("count_if(result = 1) AS games", *sums_and_counts(metrics)))
         .selectExpr("*", "explode(array(played_in, 'all')) AS phase")
         .groupBy("season", "phase")
         .agg(*exprs("sum(games) AS games", *means))
@@ -56,7 +55,7 @@ def phase_means(games: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 
 def winners_against_losers(games: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Per metric, the mean and spread of winners and losers in games where both values are known."""
+    """Per metric, the mean and spread of winners and losers over the games that know both."""
     values = (
         with_metrics(games, metrics)
         .selectExpr(row_per_name("metric", metrics, winner="double(w_{0})", loser="double(l_{0})"))
@@ -86,7 +85,8 @@ def attach_long_run_means(games: DataFrame, metrics: Sequence[str]) -> DataFrame
     low_rate = "sum(low_wins) / sum(low_wins + high_wins) AS low_rate"
     high_rate = "sum(high_wins) / sum(low_wins + high_wins) AS high_rate"
     pair_means = meetings(games).groupBy(*PAIR).agg(*exprs(low_rate, high_rate))
-    team_means = team_games(games, metrics).groupBy("team_id").agg(*exprs(*_means(metrics, "_mean")))
+    by_team = team_games(games, metrics).groupBy("team_id")
+    team_means = by_team.agg(*exprs(*_means(metrics, "_mean")))
     pairs, teams = concurrently(
         games.sparkSession,
         [lambda: Lookup.of(pair_means, *PAIR), lambda: Lookup.of(team_means, "team_id")],

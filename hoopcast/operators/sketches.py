@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hoopcast.functions.expressions import exprs, in_seasons, row_per_name
+from hoopcast.functions.expressions import double, exprs, in_seasons, row_per_name, seasons_after
 from hoopcast.operators.head_to_head import pair_of
 from hoopcast.operators.history import team_games
 from hoopcast.runtime import small_table
@@ -18,27 +18,35 @@ from hoopcast.settings import Settings
 
 PERCENTILES = (1, 25, 50, 75, 99)
 
-# A percentile's position is off by at most one part in this many.
-PERCENTILE_ACCURACY = 2_000
+# The size of a KLL quantile sketch. Its positions are off by less than 0.04% of the values.
+QUANTILE_SKETCH_SIZE = 8_000
 
-# A sketch keeps 2 to this power hashes, for a standard error of about 0.8%.
+# A theta sketch keeps 2 to this power hashes, for a standard error of about 0.8%.
 SKETCH_BITS = 14
 
 
 def metric_percentiles(games: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Per season and metric, the number of per-game values and their approximate percentiles."""
-    shares = ", ".join(str(percent / 100) for percent in PERCENTILES)
-    aggregates = [f"count({name}) AS {name}_count" for name in metrics] + [
-        f"percentile_approx(double({name}), array({shares}), {PERCENTILE_ACCURACY}) AS {name}"
+    shares = ", ".join(double(percent / 100) for percent in PERCENTILES)
+    counts = (f"count({name}) AS {name}_count" for name in metrics)
+    sketches = (
+        f"kll_sketch_agg_double(double({name}), {QUANTILE_SKETCH_SIZE}) AS {name}_sketch"
         for name in metrics
-    ]
-    columns = {f"p{percent:02d}": f"{{0}}[{index}]" for index, percent in enumerate(PERCENTILES)}
+    )
+    per_metric = row_per_name("metric", metrics, value_count="{0}_count", sketch="{0}_sketch")
     return (
         team_games(games, metrics)
         .groupBy("season")
-        .agg(*exprs(*aggregates))
-        .selectExpr("season", row_per_name("metric", metrics, value_count="{0}_count", **columns))
+        .agg(*exprs(*counts, *sketches))
+        .selectExpr("season", per_metric)
         .where("value_count > 0")
+        .selectExpr("*", f"kll_sketch_get_quantile_double(sketch, array({shares})) AS found")
+        .selectExpr(
+            "season",
+            "metric",
+            "value_count",
+            *(f"found[{index}] AS p{percent:02d}" for index, percent in enumerate(PERCENTILES)),
+        )
     )
 
 
@@ -49,19 +57,13 @@ def history_reach(games: DataFrame, settings: Settings) -> DataFrame:
     """
     seasons = settings.feature_seasons
     sketched = {"low": "low_id", "high": "high_id", "pairs": "xxhash64(low_id, high_id)"}
+    sketches = (f"theta_sketch_agg({of}, {SKETCH_BITS}) AS {name}" for name, of in sketched.items())
     per_season = (
         games.where(in_seasons(settings.history_seasons))
         .selectExpr("season AS played_in", *pair_of("w_team_id", "l_team_id"))
         .groupBy("played_in")
-        .agg(
-            *exprs(
-                "count(*) AS game_rows",
-                *(f"theta_sketch_agg({v}, {SKETCH_BITS}) AS {name}" for name, v in sketched.items()),
-            )
-        )
-        .selectExpr(
-            "*", f"explode(sequence(greatest(played_in + 1, {seasons[0]}), {seasons[-1]})) AS season"
-        )
+        .agg(*exprs("count(*) AS game_rows", *sketches))
+        .selectExpr("*", f"{seasons_after('played_in', seasons)} AS season")
     )
     every_season = small_table(games.sparkSession, zip(seasons), "season int")
     low, high, pairs = (f"theta_union_agg({name}, {SKETCH_BITS})" for name in sketched)
@@ -79,7 +81,7 @@ def history_reach(games: DataFrame, settings: Settings) -> DataFrame:
 
 
 def system_coverage(rankings: DataFrame) -> DataFrame:
-    """Per system and season: its ranks, the highest of them, and roughly how many teams it lists."""
+    """Per system and season: its number of ranks, the highest, and roughly how many teams."""
     return (
         rankings.where("system_name IS NOT NULL AND ordinal_rank IS NOT NULL")
         .groupBy("system_name", "season")

@@ -1,26 +1,18 @@
-"""Choosing the regularisation by cross-validation, and the simple rules a model has to beat."""
+"""Choosing the strength of the regularisation by cross-validation."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from hoopcast.functions.expressions import exprs, in_seasons, row_per_name
-from hoopcast.functions.scoring import log_loss
 from hoopcast.operators.blocks import FeatureBlocks
-from hoopcast.operators.head_to_head import meetings, pair_of, pair_records
 from hoopcast.operators.logistic import Problem, WinModel, fit_models, held_out_scores
 from hoopcast.operators.ordering import cut_into_runs
-from hoopcast.operators.seeds import fill_default_seed, join_game_seeds
-from hoopcast.operators.skew import Lookup, attach
-from hoopcast.runtime import concurrently, materialize
 from hoopcast.schemas import GAME_KEY, TOURNEY
-from hoopcast.settings import Settings
 
 
 class FoldScore(NamedTuple):
@@ -97,52 +89,3 @@ def cross_validate(blocks: FeatureBlocks, c_grid: Sequence[float], folds: int) -
         for fold in range(folds)
     ]
     return Search(scores, models[len(trials) :])
-
-
-def baseline_losses(games: DataFrame, seeds: Lookup, settings: Settings) -> DataFrame:
-    """The log loss of three simple rules on each past tournament that has history before it.
-
-    ``even`` always says a half. ``head_to_head`` uses the two teams' earlier games, and
-    ``seed_pair`` the earlier tournament games between their two seeds; both add one imagined win
-    and one loss. Each rule gives the two views of a game the same loss, so one view is scored.
-    """
-    past = games.where(in_seasons(settings.history_seasons)).select(*GAME_KEY)
-    seeded = join_game_seeds(past.where(f"phase = '{TOURNEY}'"), seeds)
-    tourney = materialize(fill_default_seed(seeded, settings.default_seed))
-    between_seeds = tourney.selectExpr(*GAME_KEY[:3], "w_seed AS w_team_id", "l_seed AS l_team_id")
-
-    def records_before(history: DataFrame, tested: DataFrame) -> Lookup:
-        wanted = tested.selectExpr("season AS as_of", *pair_of("w_team_id", "l_team_id"))
-        return pair_records(meetings(history), wanted, settings)
-
-    of_teams, of_seeds = concurrently(
-        games.sparkSession,
-        [partial(records_before, past, tourney), partial(records_before, *[between_seeds] * 2)],
-    )
-    tested = tourney.where(f"season > {settings.first_season}").selectExpr(
-        "*",
-        *pair_of("w_team_id", "l_team_id"),
-        "least(w_seed, l_seed) AS low_seed",
-        "greatest(w_seed, l_seed) AS high_seed",
-    )
-
-    def winner_chance(record: str, low_won: str) -> str:
-        low, high = f"{record}_low_wins", f"{record}_high_wins"
-        return f"coalesce((if({low_won}, {low}, {high}) + 1) / ({low} + {high} + 2), 0.5D)"
-
-    return (
-        attach(
-            tested,
-            of_teams.on("season", "low_id", "high_id", prefix="teams_"),
-            of_seeds.on("season", "low_seed", "high_seed", prefix="seeds_"),
-        )
-        .selectExpr(
-            "season",
-            "0.5D AS even",
-            f"{winner_chance('teams', 'w_team_id = low_id')} AS head_to_head",
-            f"{winner_chance('seeds', 'w_seed = low_seed')} AS seed_pair",
-        )
-        .selectExpr("season", row_per_name("baseline", ["even", "head_to_head", "seed_pair"], p="{0}"))
-        .groupBy("season", "baseline")
-        .agg(*exprs("2 * count(*) AS test_rows", f"avg({log_loss('p')}) AS log_loss"))
-    )

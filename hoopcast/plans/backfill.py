@@ -8,27 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.operators.features import team_feature_names
 from hoopcast.plans.training import FeaturePlan
-from hoopcast.runtime import concurrently
+from hoopcast.runtime import concurrently, small_table
 from hoopcast.settings import DEFAULTS, Settings
 from hoopcast.sources.inputs import Inputs
 from hoopcast.sources.stores import AppendTable
 
+_MATCHUP_SCHEMA = (
+    "phase string, season int, day_num int, team1_id bigint, team2_id bigint, result double, "
+    "team1_seed int, team2_seed int, result_last double, result_mean double"
+)
+
 
 class TrainingStore:
     """Features and labels under ``<folder>/training_set``, in one part per season.
 
     A season's rows depend on no later season, so they never need to be built again. A season is
     recorded as complete by the marker that ends its write; a half-written one has none and is
-    redone. One store belongs to one choice of settings.
+    redone. A store refuses to be extended under other feature rules than it began with.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
-        schema = (
-            "phase string, season int, day_num int, team1_id bigint, team2_id bigint, "
-            "result double, team1_seed int, team2_seed int, result_last double, result_mean double, "
-        ) + ", ".join(f"{name} double" for name in team_feature_names(settings.metrics))
-        self._table = AppendTable(spark, f"{folder}/training_set", schema)
+        teams = ", ".join(f"{name} double" for name in team_feature_names(settings.metrics))
+        self._table = AppendTable(spark, f"{folder}/training_set", f"{_MATCHUP_SCHEMA}, {teams}")
+        self._rules = AppendTable(spark, f"{folder}/training_set_rules", "feature_rules string")
 
     def complete_seasons(self) -> list[int]:
         """The seasons that are stored in full."""
@@ -39,6 +42,7 @@ class TrainingStore:
 
         History is read once for all of them, but each is committed as soon as it is written.
         """
+        self._claim()
         missing = sorted(set(seasons) - set(self.complete_seasons()))
         if not missing:
             return missing
@@ -57,3 +61,10 @@ class TrainingStore:
     def read(self) -> DataFrame:
         """The rows of all complete seasons."""
         return self._table.read()
+
+    def _claim(self) -> None:
+        if self._rules.parts():
+            self.settings.require_feature_rules(self._rules.read().first().feature_rules)
+        else:
+            rules = [(self.settings.feature_rules,)]
+            self._rules.append(small_table(self._rules.spark, rules, self._rules.schema), "first")

@@ -63,7 +63,7 @@ def run_forecast(inputs: Inputs, output_folder: str, settings: Settings = DEFAUL
         inputs.spark,
         [
             partial(_stored_features, tables, tested),
-            partial(save_model, inputs.spark, model, output_folder),
+            partial(save_model, inputs.spark, model, settings, output_folder),
             partial(write_report, unusable, output_folder, "set_aside"),
         ],
     )
@@ -78,14 +78,11 @@ def run_scoring(
 ) -> Outcome:
     """Score the requests with the model saved in ``model_folder`` and write ``predictions.csv``.
 
-    The plan's settings must be those that the model was trained with. Pass ``tables`` if feature
+    Settings that make other features than the model knows are refused. Pass ``tables`` if feature
     tables that cover the requests are already at hand.
     """
-    model = load_model(plan.inputs.spark, model_folder)
-    if model.scaler.features != plan.feature_names:
-        raise ValueError(f"the saved model needs other features: {model.scaler.features}")
-    requests = plan.requests
-    features = _stored_features(tables or plan.tables(requests), requests)
+    model = load_model(plan.inputs.spark, plan.settings, model_folder)
+    features = _stored_features(tables or plan.tables(plan.requests), plan.requests)
     return _publish(model, score(model, features, plan.settings), output_folder)
 
 

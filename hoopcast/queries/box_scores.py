@@ -45,7 +45,7 @@ def season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scoring, pace and shooting by season and phase, to judge how far back history compares."""
+    """Scoring, pace and shooting by season and phase, to see how far back history compares."""
     metrics = ["pts", "pos", "off_rtg", "efgp", "tor"]
     return season_stats.phase_means(Inputs(spark, data_dir).games, metrics)
 

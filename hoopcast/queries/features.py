@@ -79,7 +79,7 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlations among the training features and the result, to spot redundant or useless ones."""
+    """Correlations among the features and the result, to spot redundant or useless features."""
     return diagnostics.correlations(training_set(spark, data_dir), ["result", *_FEATURES])
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopcast.functions.box_score import ALL_METRICS, CORE_METRICS, EXTENDED_METRICS
 from hoopcast.functions.expressions import in_seasons
 from hoopcast.functions.identifiers import MATCHUP_ID
+from hoopcast.operators.baselines import baseline_losses
 from hoopcast.operators.bracket import bracket_slots, survival_odds
 from hoopcast.operators.features import feature_names
 from hoopcast.operators.seeds import seed_lookup
-from hoopcast.operators.validation import FOLD_SCORE_SCHEMA, assign_folds, baseline_losses
+from hoopcast.operators.validation import FOLD_SCORE_SCHEMA, assign_folds
 from hoopcast.plans.experiments import Backtests, run_backtests
 from hoopcast.plans.forecast import Outcome, run_forecast, run_scoring, unusable_input
 from hoopcast.plans.training import FeaturePlan
@@ -131,7 +132,8 @@ def metric_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{len(metrics)} {len(feature_names(metrics))}": replace(_BACKTEST, metrics=metrics)
         for metrics in (CORE_METRICS, EXTENDED_METRICS, ALL_METRICS)
     }
-    return run_backtests(Inputs(spark, data_dir), trials).summary().selectExpr(
+    summary = run_backtests(Inputs(spark, data_dir), trials).summary()
+    return summary.selectExpr(
         "int(split_part(trial, ' ', 1)) AS metric_count",
         "int(split_part(trial, ' ', 2)) AS feature_count",
         "* EXCEPT (trial, brier)",
@@ -155,7 +157,7 @@ def _run(spark: SparkSession, data_dir: str, settings: Settings) -> Outcome:
 
 def _saved_weights(inputs: Inputs, settings: Settings) -> DataFrame:
     model, _ = FeaturePlan(inputs, settings).fit()
-    saved = save_model(inputs.spark, model, scratch_folder(inputs.spark, "model"))
+    saved = save_model(inputs.spark, model, settings, scratch_folder(inputs.spark, "model"))
     return saved.select("term", "weight", "c")
 
 
@@ -163,7 +165,7 @@ def _score_from_saved_model(inputs: Inputs) -> Outcome:
     folder = scratch_folder(inputs.spark, "scoring")
     plan = FeaturePlan(inputs, replace(DEFAULTS, c_grid=(1.0,)))
     model, tables = plan.fit(plan.requests)
-    save_model(inputs.spark, model, folder)
+    save_model(inputs.spark, model, plan.settings, folder)
     return run_scoring(plan, folder, folder, tables)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopcast.functions.box_score import CORE_METRICS
 from hoopcast.functions.expressions import in_seasons
 from hoopcast.operators import head_to_head as pairs
+from hoopcast.operators.first_meetings import first_row_per_pair
 from hoopcast.operators.history import counted_games
 from hoopcast.operators.seeds import join_matchup_seeds, seed_lookup, valid_requests
 from hoopcast.settings import AS_WRITTEN, DEFAULTS, Settings
@@ -31,7 +32,7 @@ def first_meetings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one game per ordered pair that team form sees under the legacy rules."""
     inputs = Inputs(spark, data_dir)
     games = inputs.games.where(in_seasons(AS_WRITTEN.history_seasons))
-    return pairs.first_row_per_pair(counted_games(games, inputs.seeds, AS_WRITTEN), CORE_METRICS)
+    return first_row_per_pair(counted_games(games, inputs.seeds, AS_WRITTEN), CORE_METRICS)
 
 
 def rematch_results(spark: SparkSession, data_dir: str) -> DataFrame:

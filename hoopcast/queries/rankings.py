@@ -41,5 +41,5 @@ def ranking_system_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_system_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roughly how many teams each system lists, to expose one that is full-field by a stray rank."""
+    """Roughly how many teams each system lists, to expose one made full-field by a stray rank."""
     return system_coverage(Inputs(spark, data_dir).rankings)

@@ -87,7 +87,7 @@ class LoopState:
         self._paths = itertools.cycle([scratch_folder(spark, label) for _ in range(2)])
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Write the next state and read it back. The state before the last one is gone after this."""
+        """Write the next state over the last but one, and read it back."""
         path = next(self._paths)
         rows.write.mode("overwrite").parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -86,6 +86,23 @@ class Settings:
         """Whether the predicted tournament has already been played."""
         return self.predict_season < self.competition_season
 
+    @property
+    def feature_rules(self) -> str:
+        """The choices that shape a feature row, as text to keep with models and stored rows."""
+        return (
+            f"semantics {self.semantics.value}; metrics {' '.join(self.metrics)}; "
+            f"phases {' '.join(sorted(self.phases))}; first season {self.first_season}; "
+            f"default seed {self.default_seed}; field size {self.field_size}; "
+            f"unseen pair rate {self.unseen_pair_rate}"
+        )
+
+    def require_feature_rules(self, stored_rules: str) -> None:
+        """Refuse to go on with a model or table that was made under other ``feature_rules``."""
+        if stored_rules != self.feature_rules:
+            raise ValueError(
+                f"made with other features ({stored_rules}) than these ({self.feature_rules})"
+            )
+
     @property
     def history_seasons(self) -> range:
         """The seasons known going into the predicted one."""

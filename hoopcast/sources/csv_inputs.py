@@ -59,28 +59,28 @@ def parse_files(spark: SparkSession, path: str, input_kind: str) -> DataFrame:
     """Parse a CSV file, or a folder of them, of one kind.
 
     Files are read line by line, so a large one is shared among tasks. Besides the senders'
-    headers, such as ``WTeamID``, the table's own column names, such as ``w_team_id``, will do.
+    headers, such as ``WTeamID``, the table's own column names, such as ``w_team_id``, will do. A
+    header repeated further down, as in files joined end to end, is skipped.
     """
     kind = INPUT_KINDS[input_kind]
     lines = (
         spark.read.text(path)
         .selectExpr(
             "_metadata.file_path",
-            "_metadata.file_block_start = 0 AS in_first_block",
-            "value AS line_text",
+            "_metadata.file_block_start",
+            f"{csv_text.without_byte_order_mark('value')} AS line_text",
         )
-        .where(f"{csv_text.without_byte_order_mark('line_text')} != ''")
-        .selectExpr("*", "monotonically_increasing_id() AS line_id")
+        .where("line_text != ''")
     )
     layouts = (
-        lines.where("in_first_block")
+        lines.where("file_block_start = 0")
+        .selectExpr("*", "monotonically_increasing_id() AS line_id")
         .groupBy("file_path")
-        .agg(*exprs("min(line_id) AS header_id", "min_by(line_text, line_id) AS first_line"))
-        .selectExpr("*", f"{csv_text.without_byte_order_mark('first_line')} AS header_text")
+        .agg(*exprs("min_by(line_text, line_id) AS header_text"))
         .selectExpr("*", f"{csv_text.fields('header_text')} AS header")
-        .selectExpr("file_path", "header_id", *_layout(kind, accept_column_names=True))
+        .selectExpr("file_path", "header_text", *_layout(kind, accept_column_names=True))
     )
-    data_lines = attach(lines, Lookup.of(layouts, "file_path")).where("line_id != header_id")
+    data_lines = attach(lines, Lookup.of(layouts, "file_path")).where("line_text != header_text")
     return _parse_lines(data_lines, kind, ["file_path"])
 
 

@@ -20,8 +20,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark job wrote the folder to the end."""
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
 def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names of the folders in ``path`` that a Spark job wrote to the end."""
+    """The sorted names of the finished folders in ``path``."""
     file_system, pattern = _resolve(spark, f"{literal(path)}/*/{SUCCESS_MARKER}")
     markers = file_system.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)

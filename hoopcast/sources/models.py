@@ -12,14 +12,15 @@ from hoopcast.operators.head_to_head import meetings_per_season
 from hoopcast.operators.logistic import WinModel
 from hoopcast.operators.scaling import FeatureRange, Scaler
 from hoopcast.runtime import concurrently, small_table
-from hoopcast.sources.filesystem import finished_subfolders
+from hoopcast.settings import Settings
+from hoopcast.sources.filesystem import is_finished
 
 INTERCEPT = "intercept"
 
 _RANGE_SCHEMA = "position int, feature string, min_value double, max_value double"
 _MODEL_SCHEMA = (
     "position int, term string, min_value double, max_value double, mean_value double, "
-    "weight double, c double, train_rows bigint"
+    "weight double, c double, train_rows bigint, feature_rules string"
 )
 
 
@@ -35,23 +36,25 @@ def load_scaler(spark: SparkSession, folder: str) -> Scaler:
     return Scaler(tuple(FeatureRange(*row[1:]) for row in sorted(rows)))
 
 
-def save_model(spark: SparkSession, model: WinModel, folder: str) -> DataFrame:
+def save_model(spark: SparkSession, model: WinModel, settings: Settings, folder: str) -> DataFrame:
     """Write ``<folder>/win_model``, replacing an earlier model, and return it as read back.
 
-    Weights, feature order, scaling ranges, feature means and ``c`` go into one file, so that they
-    cannot get out of step.
+    Weights, feature order, scaling ranges, feature means, ``c`` and the rules that made the
+    features go into one file, so that they cannot get out of step.
     """
-    rows = [(0, INTERCEPT, None, None, None, model.intercept, model.c, model.train_rows)]
-    features = zip(model.scaler.ranges, model.feature_means, model.weights)
-    for position, (feature_range, mean, weight) in enumerate(features, start=1):
-        rows.append((position, *feature_range, mean, weight, model.c, model.train_rows))
+    terms = [(INTERCEPT, None, None, None, model.intercept)]
+    for feature_range, mean, weight in zip(model.scaler.ranges, model.feature_means, model.weights):
+        terms.append((*feature_range, mean, weight))
+    fit = (model.c, model.train_rows, settings.feature_rules)
+    rows = [(position, *term, *fit) for position, term in enumerate(terms)]
     return _save(spark, rows, _MODEL_SCHEMA, f"{folder}/win_model")
 
 
-def load_model(spark: SparkSession, folder: str) -> WinModel:
-    """Read what ``save_model`` wrote."""
+def load_model(spark: SparkSession, settings: Settings, folder: str) -> WinModel:
+    """Read what ``save_model`` wrote, provided that ``settings`` make the same features."""
     stored = spark.read.schema(_MODEL_SCHEMA).parquet(f"{folder}/win_model")
     intercept, *terms = sorted(stored.collect())
+    settings.require_feature_rules(intercept.feature_rules)
     return WinModel(
         scaler=Scaler(tuple(FeatureRange(t.term, t.min_value, t.max_value) for t in terms)),
         weights=tuple(term.weight for term in terms),
@@ -64,7 +67,7 @@ def load_model(spark: SparkSession, folder: str) -> WinModel:
 
 def has_model(spark: SparkSession, folder: str) -> bool:
     """Whether ``save_model`` has finished writing to the folder."""
-    return "win_model" in finished_subfolders(spark, folder)
+    return is_finished(spark, f"{folder}/win_model")
 
 
 def save_totals(spark: SparkSession, totals: SeasonTotals, folder: str) -> None:

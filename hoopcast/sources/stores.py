@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.runtime import small_table
-from hoopcast.sources.filesystem import finished_subfolders, literal
+from hoopcast.sources.filesystem import finished_subfolders, is_finished, literal
 
 CHANGES_PER_SNAPSHOT = 16
 
@@ -19,13 +19,10 @@ CHANGES_PER_SNAPSHOT = 16
 class AppendTable:
     """A table that grows by named parts. Writing a part a second time adds nothing."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.partition_by = partition_by
 
     def parts(self) -> list[str]:
         """The sorted names of the finished parts."""
@@ -33,17 +30,13 @@ class AppendTable:
 
     def append(self, rows: DataFrame, part: str) -> None:
         """Store ``rows`` as the named part, replacing what an unfinished attempt left of it."""
-        if part in self.parts():
+        folder = f"{self.path}/part={part}"
+        if is_finished(self.spark, folder):
             # A replayed micro-batch must still be computed for its stream to save its state.
             rows.write.format("noop").mode("append").save()
             return
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
-            .parquet(f"{self.path}/part={part}")
-        )
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("overwrite").parquet(folder)
 
     def read(self, parts: Sequence[str] | None = None, with_part: bool = False) -> DataFrame:
         """The rows of the given parts, or of all finished ones; ``with_part`` adds their name."""
@@ -62,7 +55,8 @@ class KeyedTable:
 
     Every version stores just its changed rows; reading lays them over the latest snapshot, and a
     new snapshot is taken now and then to keep that cheap. A key is removed by storing a row for
-    which the SQL condition ``removed`` holds.
+    which the SQL condition ``removed`` holds. Snapshot files are sorted by ``cluster_by``, so that
+    a filter on that column skips most of each file.
     """
 
     def __init__(
@@ -72,11 +66,12 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         removed: str = "false",
-        partition_by: Sequence[str] = (),
+        cluster_by: str | None = None,
     ) -> None:
         self.keys = list(keys)
         self.removed = removed
-        self._log = AppendTable(spark, path, schema, partition_by)
+        self.cluster_by = cluster_by
+        self._log = AppendTable(spark, path, schema)
 
     def exists(self) -> bool:
         """Whether any version has been stored."""
@@ -85,14 +80,14 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> None:
         """Store the first rows, one per key, as version 0. An existing table is left alone."""
         if not self.exists():
-            self._log.append(rows, _part_name(0, "snapshot"))
+            self._snapshot(rows, 0)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``rows``, one per key, as the given or else the next version."""
         version = self._next_version() if version is None else version
         self._log.append(rows, _part_name(version, "changes"))
         if len(self._current_parts(version + 1)[1]) >= CHANGES_PER_SNAPSHOT:
-            self._log.append(self._entries(version + 1), _part_name(version, "snapshot"))
+            self._snapshot(self._entries(version + 1), version)
 
     def merge(self, rows: DataFrame, precedence: Sequence[str], version: int | None = None) -> None:
         """Upsert those of ``rows``, one per key, that outrank the row stored for their key.
@@ -113,6 +108,10 @@ class KeyedTable:
         """The current rows, or the rows as they stood before the given version."""
         return self._entries(before).where(f"NOT ({self.removed})")
 
+    def _snapshot(self, rows: DataFrame, version: int) -> None:
+        clustered = rows.sortWithinPartitions(self.cluster_by) if self.cluster_by else rows
+        self._log.append(clustered, _part_name(version, "snapshot"))
+
     def _entries(self, before: int | None) -> DataFrame:
         snapshot, changes = self._current_parts(before)
         if not changes:

@@ -9,7 +9,7 @@ from hoopcast.streaming.job import StreamJob
 
 
 class DeliveryStream(StreamJob):
-    """Feeds each batch of deliveries to a ``DeliveryStore``, whose ledger makes replays harmless."""
+    """Feeds each batch to a ``DeliveryStore``, whose ledger makes replays harmless."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)

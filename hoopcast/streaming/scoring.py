@@ -25,7 +25,7 @@ def prepare_scoring(inputs: Inputs, folder: str, settings: Settings = DEFAULTS)
         return
     save_totals(inputs.spark, FeaturePlan(inputs, settings).totals(), folder)
     model, _ = FeaturePlan(inputs, settings, load_totals(inputs.spark, folder)).fit()
-    save_model(inputs.spark, model, folder)
+    save_model(inputs.spark, model, settings, folder)
 
 
 class ScoringStream(StreamJob):
@@ -39,7 +39,7 @@ class ScoringStream(StreamJob):
         """Open a folder that ``prepare_scoring`` has filled, with the same settings."""
         super().__init__(spark, folder)
         self.settings = settings
-        self._model = load_model(spark, folder)
+        self._model = load_model(spark, settings, folder)
         self._totals = load_totals(spark, folder)
         self._answers = AppendTable(spark, f"{folder}/answers", "matchup_id string, pred double")
         self._invalid = AppendTable(spark, f"{folder}/invalid_requests", "matchup_id string")
@@ -62,7 +62,8 @@ class ScoringStream(StreamJob):
 
     def _predict(self, requests: DataFrame) -> DataFrame:
         matchups = Matchups.from_requests(requests, self.settings)
-        tables = FeatureTables.covering([matchups], self._totals, self.settings)
+        totals = self._totals.narrowed_to(matchups)
+        tables = FeatureTables.covering([matchups], totals, self.settings)
         means = dict(zip(self._model.scaler.features, self._model.feature_means))
         fills = {name: means[name] for name in team_feature_names(self.settings.metrics)}
         features = tables.join(matchups).fillna(fills)

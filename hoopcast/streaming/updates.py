@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.functions.box_score import CORE_METRICS
-from hoopcast.functions.expressions import exprs
-from hoopcast.operators.history import team_games
+from hoopcast.functions.expressions import exprs, in_seasons
+from hoopcast.operators.history import season_span, team_games
 from hoopcast.operators.skew import Lookup, attach
 from hoopcast.plans.merging import GameStore
 from hoopcast.runtime import concurrently
@@ -39,9 +41,13 @@ class TeamFormStream(StreamJob):
         teams = batch.selectExpr("season", "explode(array(w_team_id, l_team_id)) AS team_id")
         named, _ = concurrently(
             self.spark,
-            [lambda: Lookup.of(teams.distinct(), *_TEAM), lambda: self._games.merge(batch, version)],
+            [
+                partial(Lookup.of, teams.distinct(), *_TEAM),
+                partial(self._games.merge, batch, version),
+            ],
         )
-        sides = attach(team_games(self._games.read(), CORE_METRICS), named, how="left_semi")
+        games = self._games.read().where(in_seasons(season_span(named.table)))
+        sides = attach(team_games(games, CORE_METRICS), named, how="left_semi")
         # A team left without games still gets a row, and that row removes it from the table.
         sides = sides.unionByName(named.table, allowMissingColumns=True)
         self._form.upsert(_season_form(sides), version)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import itertools
 import re
-from collections import defaultdict
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
@@ -262,7 +261,7 @@ def delivered_lines(data_dir: str) -> list[dict]:
     """Every data line of every delivery, with its values or the reason for refusing it."""
     parsed = []
     for delivery in stored_rows("csv_deliveries", data_dir):
-        text = (delivery.pop("file_text") or "").removeprefix("﻿")
+        text = (delivery.pop("file_text") or "").removeprefix("\ufeff")
         lines = [line for line in text.replace("\r\n", "\n").split("\n") if line]
         if delivery["input_kind"] in INPUT_KINDS:
             for line in lines[1:]:

@@ -103,11 +103,13 @@ def odd_league() -> dict[str, list[dict]]:
         for place, team in enumerate(sorted(field)):
             entries.append(entry(season, team, f"{dice.choice('WXYZ')}{place + 1:02d}"))
         for day in range(0, 132, 2):
-            for pair in (dice.sample(present, 2), [dice.choice(present), GUEST])[: 1 + day % 4 // 2]:
-                regular.append(_play(dice, season, day, *pair))
+            rivals, host = dice.sample(present, 2), dice.choice(present)
+            regular.append(_play(dice, season, day, *rivals))
+            if day % 4:
+                regular.append(_play(dice, season, day, host, GUEST))
         if season not in (2009, 2018):
             tourney += [_play(dice, season, d, *dice.sample(field, 2)) for d in range(134, 148)]
-        for system, day, team in itertools.product(("ALL", "all", "Öl, \"x\""), (40, 133), present):
+        for system, day, team in itertools.product(("ALL", "all", 'Öl, "x"'), (40, 133), present):
             place = 20 * TEAMS.index(team) + dice.randint(1, 30)
             if (team, season) != (1105, 2012):
                 rankings.append(rank(season, day, system, team, place))
@@ -128,19 +130,18 @@ def odd_league() -> dict[str, list[dict]]:
         *[game(2013, 1, 1107, 1108)] * 300,
         *[game(2014, 1, 1108, 1107)] * 2,
     ]
-    tourney += [tourney[-1], tourney[30], game(2017, 150, GUEST, 1101), game(2017, 151, 1101, GUEST)]
+    tourney += [tourney[-1], tourney[30]]
+    tourney += [game(2017, 150, GUEST, 1101), game(2017, 151, 1101, GUEST)]
+    odd_codes = [None, "", " W01", "w02", "Wxx", "W1", "😀07", "W٠١", "Z99"]
     entries += [
         entries[-1],
         entries[100],
         entry(2018, NEVER_PLAYS, "W01a"),
         entry(2018, 1196, "W01b (replaces a withdrawn team)"),
-        *(
-            entry(2018, 1180 + index, code)
-            for index, code in enumerate([None, "", " W01", "w02", "Wxx", "W1", "😀07", "W٠١", "Z99"])
-        ),
+        *(entry(2018, team, code) for team, code in enumerate(odd_codes, start=1180)),
     ]
     rankings += [
-        *(rank(2018, 1, name, NEVER_PLAYS, 351) for name in ("ALL", "Öl, \"x\"", "ALL ", None)),
+        *(rank(2018, 1, name, NEVER_PLAYS, 351) for name in ("ALL", 'Öl, "x"', "ALL ", None)),
         rank(2002, 1, "ALL ", 1101, 352),
         rank(2017, 133, "ALL", 1101, 300),
         rank(2017, 140, "ALL", 1102, None),
@@ -148,7 +149,8 @@ def odd_league() -> dict[str, list[dict]]:
         rank(2017, 133, "EMPTY", 1101, None),
         *rankings[-5:],
     ]
-    asked = [f"2018_{a}_{b}" for a, b in itertools.combinations([*TEAMS[:-1], 1196, NEVER_PLAYS], 2)]
+    pairs = itertools.combinations([*TEAMS[:-1], 1196, NEVER_PLAYS], 2)
+    asked = [f"2018_{low}_{high}" for low, high in pairs]
     asked += ["2018_1101_1102"] * 60 + ["2018_1102_1101", "2018_1101_1101", "2018_1000_1000"]
     asked += ["2018_1000_1103", "2018_1101_5000000001", "2018_7_8", "2017_1101_1102", "0_1_2"]
     asked += ["2003_1101_1102", "2021_1101_1102", "999999999_1101_1102", "2018_01103_1104"]
@@ -156,8 +158,12 @@ def odd_league() -> dict[str, list[dict]]:
     asked += [None, "", "2018_1101", "2018__1102", "2018_1101_x", "-2018_1_2", "2018_1_2\t"]
     asked += ["2018_1_" + "9" * 19, "1234567890_1_2", "2018_١_2"]
     teams = [
-        {"team_id": team, "league_id": None if team in (GUEST, 1113) else team % 2, "team_name": name}
-        for team, name in zip([GUEST, *TEAMS, *range(1180, 1200)], itertools.cycle(["Ås ", None]))
+        {
+            "team_id": team,
+            "league_id": None if team in (GUEST, 1113) else team % 2,
+            "team_name": "Ås " if team % 3 else None,
+        }
+        for team in (GUEST, *TEAMS, *range(1180, 1200))
     ]
     dice.shuffle(regular)
     return {
@@ -223,7 +229,7 @@ def _odd_deliveries(regular: list[dict], tourney: list[dict], rankings: list[dic
         "2017,133,ALL,1102",
         "2017,133,ALL,1102,3,",
         "2017,133,ALL,1102,3\r\r",
-        "2017,133,A\rB C,1102,3",
+        "2017,133,A\rB\u2028C,1102,3",
         *(f"2017,133,ALL,1102,{n}" for n in ("+3", " 3", "3.0", "1e1", "٣", "-", 2**31, -(2**31))),
         f"2017,133,ALL,{2**63},3",
         "NA,133,ALL,1102,x",
@@ -235,7 +241,7 @@ def _odd_deliveries(regular: list[dict], tourney: list[dict], rankings: list[dic
     stored = {**rankings[0], "ordinal_rank": 77}
     texts = [
         ("regular", csv_text(regular[:40], GAME_FIELDS)),
-        ("regular", "﻿" + csv_text(regular[30:50], GAME_FIELDS[::-1], "\r\n")[:-20]),
+        ("regular", "\ufeff" + csv_text(regular[30:50], GAME_FIELDS[::-1], "\r\n")[:-20]),
         ("regular", csv_text(regular[:3], GAME_FIELDS[:-1])),
         ("tourney", csv_text([tourney[0], {**tourney[1], "day_num": None}], GAME_FIELDS)),
         ("rankings", "\n".join(lines)),
@@ -246,9 +252,9 @@ def _odd_deliveries(regular: list[dict], tourney: list[dict], rankings: list[dic
         ("rankings", '"' + ranks + "\n2017,133,ALL,1101,1"),
         ("entries", 'Note,"TeamID",Seed,Season\nx,1,Y16a,2018\n,2,Wxx,2018\n,3,,2018\n,,Wxx,2018'),
         ("requests", 'ID,Pred\n2018_1_2,0.5\n 2018_1_2_x ,\n"2018_1_2_a,b",\n2018_1,0.5\nNA,1\n'),
-        ("requests", "ID\n﻿2018_1_2\n2018_1_2\n2018_1_2"),
+        ("requests", "ID\n\ufeff2018_1_2\n2018_1_2\n2018_1_2"),
         ("requests", "ID\n"),
-        ("requests", "﻿"),
+        ("requests", "\ufeff"),
         ("entries", ""),
         ("tourney", None),
         ("Rankings", ranks + "\n2017,133,ALL,1101,1"),

@@ -144,13 +144,14 @@ def test_training_window_sweep(spark, odd_dir):
 
 
 def test_metric_set_comparison(spark, odd_dir):
+    feature_counts = {CORE_METRICS: 18, EXTENDED_METRICS: 54, ALL_METRICS: 90}
     wanted = [
         {
             "metric_count": len(metrics),
             "feature_count": feature_count,
             **backtest(odd_dir, replace(BACKTEST, metrics=metrics)),
         }
-        for metrics, feature_count in ((CORE_METRICS, 18), (EXTENDED_METRICS, 54), (ALL_METRICS, 90))
+        for metrics, feature_count in feature_counts.items()
     ]
     assert_same_values(forecasts.metric_set_comparison(spark, odd_dir), wanted)
 

@@ -1,8 +1,8 @@
 """The batch jobs as a user runs them: from the command line, from CSV, and more than once."""
 
 import csv
-from dataclasses import replace
 
+import pyarrow.compute as pc
 import pytest
 
 from hoopcast import cli
@@ -12,7 +12,7 @@ from hoopcast.plans.experiments import run_backtests
 from hoopcast.plans.forecast import run_forecast
 from hoopcast.queries import features
 from hoopcast.queries.catalog import all_queries
-from hoopcast.settings import DEFAULTS, Settings
+from hoopcast.settings import Settings
 from hoopcast.sources.csv_inputs import INPUT_KINDS
 from hoopcast.sources.inputs import Inputs
 from tests import brute_force, league
@@ -84,20 +84,22 @@ def test_a_feature_missing_for_a_whole_season(spark, tmp_path):
         run_forecast(inputs, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 
-    trials = {season: replace(DEFAULTS, predict_season=int(season)) for season in ("2013", "2014", "2015")}
+    trials = {str(season): Settings(predict_season=season) for season in (2013, 2014, 2015)}
     backtests = run_backtests(inputs, trials)
     summary = {row.trial: row for row in backtests.summary().collect()}
     assert [name for name, row in summary.items() if row.log_loss is not None] == ["2013"]
-    assert sum(row.row_count for row in backtests.calibration().collect()) == summary["2013"].test_rows
+    pooled_rows = sum(row.row_count for row in backtests.calibration().collect())
+    assert pooled_rows == summary["2013"].test_rows
 
 
 def test_games_of_the_predicted_season_change_no_feature(spark, odd_dir, tmp_path):
     tables = league.odd_league()
-    tables["regular_games"] = [row for row in tables["regular_games"] if row["season"] != 2018][::-1]
+    earlier = [row for row in tables["regular_games"] if row["season"] != 2018]
+    tables["regular_games"] = earlier[::-1]
     tables["tourney_games"].append(league.game(2018, 140, 1102, 1101))
     altered = features.matchup_features(spark, league.write_tables(tmp_path, **tables))
     wanted = expected("matchup_features", odd_dir)
-    assert_same_rows(altered.where("season = 2018"), wanted.filter(wanted["season"].to_numpy() == 2018))
+    assert_same_rows(altered.where("season = 2018"), wanted.filter(pc.field("season") == 2018))
 
 
 def test_history_is_replaced_and_readable_by_season(spark, odd_dir, tmp_path):
@@ -122,18 +124,20 @@ def test_backfill_keeps_finished_seasons_and_redoes_a_broken_one(spark, odd_dir,
     with stopping_at("training_set", "2016"), pytest.raises(Stop):
         store.extend(inputs, range(2015, 2017))
     assert store.complete_seasons() == [2015]
+    with pytest.raises(ValueError, match="other features"):
+        TrainingStore(spark, str(tmp_path), Settings(field_size=5)).extend(inputs, range(0))
     finished = sorted(store.read().inputFiles())
 
     assert store.extend(inputs, range(2015, 2018)) == [2016, 2017]
     assert store.extend(inputs, range(2015, 2018)) == []
     assert sorted(name for name in store.read().inputFiles() if "=2015" in name) == finished
     wanted = expected("training_set", odd_dir)
-    assert_same_rows(store.read(), wanted.filter(wanted["season"].to_numpy() >= 2015))
+    assert_same_rows(store.read(), wanted.filter(pc.field("season") >= 2015))
 
 
 def test_a_large_csv_file_is_split_without_losing_lines(spark, tmp_path):
-    lines = [f"{team},W01,2018" for team in range(3000)]
-    (tmp_path / "tourney_entries.csv").write_text("\n".join(["team_id,Seed,season", *lines, "1,W01"]))
+    lines = ["team_id,Seed,season", *(f"{team},W01,2018" for team in range(3000)), "1,W01"]
+    (tmp_path / "tourney_entries.csv").write_text("\n".join(lines))
     inputs = Inputs(spark, str(tmp_path))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
     try:

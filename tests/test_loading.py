@@ -52,7 +52,8 @@ def merged_rankings(data_dir):
 
 
 def test_game_files(spark, odd_dir):
-    wanted = [{**row, "phase": row["input_kind"]} for row in accepted(odd_dir, "regular", "tourney")]
+    games = accepted(odd_dir, "regular", "tourney")
+    wanted = [{**row, "phase": row["input_kind"]} for row in games]
     assert_same_values(loading.load_game_files(spark, odd_dir), wanted)
 
 

@@ -9,6 +9,7 @@ from hoopcast.operators.blocks import FeatureBlocks
 from hoopcast.operators.logistic import Problem, fit_models
 from hoopcast.operators.validation import cross_validate
 from hoopcast.runtime import small_table
+from hoopcast.settings import AS_WRITTEN, DEFAULTS
 from hoopcast.sources.models import load_model, load_scaler, save_model, save_scaler
 
 FEATURES = ["a", "b", "constant"]
@@ -50,10 +51,12 @@ def test_separable_rows_reach_the_optimum(spark):
 
 def test_a_saved_model_comes_back_unchanged(spark, noisy, tmp_path):
     model = fit(noisy, c=1.0)
-    save_model(spark, model, str(tmp_path))
+    save_model(spark, model, DEFAULTS, str(tmp_path))
     save_scaler(spark, model.scaler, str(tmp_path))
-    assert load_model(spark.newSession(), str(tmp_path)) == model
+    assert load_model(spark.newSession(), DEFAULTS, str(tmp_path)) == model
     assert load_scaler(spark.newSession(), str(tmp_path)) == model.scaler
+    with pytest.raises(ValueError, match="other features"):
+        load_model(spark, AS_WRITTEN, str(tmp_path))
 
 
 def test_empty_folds_have_no_score_and_ties_go_to_the_smallest_c(spark):

@@ -107,4 +107,5 @@ def test_both_views_come_from_one_scan_without_a_shuffle(spark, sample_dir, caps
 
 
 def test_leaders_are_picked_before_the_shuffle(spark, sample_dir, capsys):
-    assert "row_number(), 10, Partial" in plan_of(box_scores.season_leaders(spark, sample_dir), capsys)
+    plan = plan_of(box_scores.season_leaders(spark, sample_dir), capsys)
+    assert "row_number(), 10, Partial" in plan

@@ -56,9 +56,8 @@ def stopped_and_resumed(open_job, stream):
 
 
 def test_history(spark, inputs, odd_dir, tmp_path):
-    history = stopped_and_resumed(
-        lambda: HistoryStream(spark, str(tmp_path), inputs.seeds), follow(inputs, "regular_games", 1)
-    )
+    games = follow(inputs, "regular_games", 1)
+    history = stopped_and_resumed(lambda: HistoryStream(spark, str(tmp_path), inputs.seeds), games)
     assert_same_rows(history, expected("stream_history", odd_dir))
 
 
