@@ -21,7 +21,7 @@ from hoopcast.operators import form, head_to_head
 from hoopcast.operators.history import season_span
 from hoopcast.operators.seeds import valid_requests
 from hoopcast.operators.skew import Lookup, attach
-from hoopcast.runtime import concurrently, widen
+from hoopcast.runtime import concurrently, shuffle_partitions, widen
 from hoopcast.settings import Settings
 
 MATCHUP_FEATURES = ("team1_seed", "team2_seed", "result_last", "result_mean")
@@ -214,6 +214,7 @@ def team_profiles(sets: Sequence[Matchups], totals: SeasonTotals, settings: Sett
     )
     wanted = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+        .repartition(shuffle_partitions(totals.form.sparkSession), "team_id")
         .groupBy("team_id")
         .agg(*exprs(*(f"collect_list({name}) AS {name}" for name in sources)))
         .selectExpr("*", "map_from_entries(ranks) AS rank_in", "map_from_entries(seeds) AS seed_in")

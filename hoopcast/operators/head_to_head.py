@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import double, exprs
 from hoopcast.operators.history import SIDE_COLUMNS, mirror_games, team_games
-from hoopcast.operators.skew import Lookup, attach, repeat_rows, salted_join
+from hoopcast.operators.skew import Lookup, attach, join_shared, repeat_rows
 from hoopcast.schemas import GAME_KEY, TOURNEY
 from hoopcast.settings import Settings
 
@@ -174,42 +174,20 @@ def join_pair_last_season(games: DataFrame) -> DataFrame:
 
 
 def common_opponent_rates(requests: DataFrame, games: DataFrame, settings: Settings) -> DataFrame:
-    """For each distinct request, both teams' mean win rate against the teams that both have met.
-
-    A request is expanded over the opponents of whichever team has fewer, and each is then looked
-    up for the other team. A team that has met everyone is thus probed and never enumerated.
-    """
+    """For each distinct request, both teams' mean win rate against the teams both have met."""
     request_key = ["season", "team1_id", "team2_id"]
     wanted = requests.select(*request_key).distinct()
     teams = requests.selectExpr("season AS as_of", "explode(array(team1_id, team2_id)) AS team_id")
     sides = team_games(games.where(f"season >= {settings.first_season}"))
-    rates = Lookup.of(
+    rates = (
         attach(sides, Lookup.of(teams.distinct(), "team_id"), how="inner")
         .where("season < as_of AND team_id != opponent_id")
         .groupBy(*exprs("as_of AS season"), "team_id", "opponent_id")
-        .agg(*exprs("avg(result) AS rate")),
-        "season",
-        "team_id",
-        "opponent_id",
-    )
-
-    reach = Lookup.of(rates.table.groupBy("season", "team_id").count(), "season", "team_id")
-    starts = attach(
-        wanted,
-        reach.on("season", "team1_id", prefix="team1_"),
-        reach.on("season", "team2_id", prefix="team2_"),
-        how="inner",
-    ).selectExpr(
-        *request_key,
-        "if(team1_count <= team2_count, team1_id, team2_id) AS team_id",
-        "if(team1_count <= team2_count, team2_id, team1_id) AS other_id",
+        .agg(*exprs("avg(result) AS rate"))
     )
-    candidates = salted_join(rates.table, starts, ["season", "team_id"], "inner")
-    others = rates.on("season", "other_id", "opponent_id", prefix="other_")
     comparison = exprs(
-        "count(*) AS opponents",
-        "avg(if(team_id = team1_id, rate, other_rate)) AS team1_rate",
-        "avg(if(team_id = team1_id, other_rate, rate)) AS team2_rate",
+        "count(*) AS opponents", "avg(team1_rate) AS team1_rate", "avg(team2_rate) AS team2_rate"
     )
-    shared = attach(candidates, others, how="inner").groupBy(*request_key).agg(*comparison)
-    return wanted.join(shared, request_key, "left").fillna(0, ["opponents"])
+    shared = join_shared(wanted, rates, item="opponent_id", value="rate")
+    compared = shared.groupBy(*request_key).agg(*comparison)
+    return wanted.join(compared, request_key, "left").fillna(0, ["opponents"])

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import exprs
-from hoopcast.operators.skew import ORIGIN, with_origin
+from hoopcast.operators.skew import ORIGIN, Lookup, attach, with_origin
 from hoopcast.runtime import materialize, shuffle_partitions
 
 VALUES_PER_SLICE = 16_384
@@ -57,6 +57,7 @@ def expanding_medians(values: DataFrame, keys: Sequence[str], seasons: range) ->
     gathers a key's values. A key and season without a non-null value gives no row.
     """
     known = values.where("value IS NOT NULL").select(*keys, "value", "season")
+    slice_key = [*keys, "slice_id"]
     slices = materialize(
         with_sort_id(known, known.columns)
         .groupBy(*keys, *exprs(f"sort_id DIV {VALUES_PER_SLICE} AS slice_id"))
@@ -64,18 +65,22 @@ def expanding_medians(values: DataFrame, keys: Sequence[str], seasons: range) ->
     )
     group = f"PARTITION BY {', '.join(keys)}, as_of"
     middles = (
-        slices.selectExpr("*", f"explode(sequence({seasons[0]}, {seasons[-1]})) AS as_of")
-        .selectExpr(*keys, "slice_id", "as_of", "size(filter(entries.season, s -> s < as_of)) size")
+        slices.selectExpr(*slice_key, "entries.season AS seasons")
+        .selectExpr("*", f"explode(sequence({seasons[0]}, {seasons[-1]})) AS as_of")
+        .selectExpr(*slice_key, "as_of", "size(filter(seasons, s -> s < as_of)) AS size")
         .selectExpr(
             "*",
             f"sum(size) OVER ({group} ORDER BY slice_id) - size AS passed",
             f"sum(size) OVER ({group}) AS total",
         )
-        .selectExpr("*", "explode(array((total - 1) DIV 2 - passed, total DIV 2 - passed)) index")
-        .where("index >= 0 AND index < size")
+        .selectExpr("*", "(total - 1) DIV 2 - passed AS lower", "total DIV 2 - passed AS upper")
+        .where("size > 0 AND upper >= 0 AND lower < size")
+        .select(*slice_key, "as_of", "lower", "upper")
     )
     return (
-        slices.join(middles, [*keys, "slice_id"])
+        attach(slices, Lookup.of(middles, *slice_key), how="inner")
+        .selectExpr("*", "filter(entries, e -> e.season < as_of) AS earlier")
+        .selectExpr("*", "get(earlier, lower).value AS below", "get(earlier, upper).value AS above")
         .groupBy(*keys, "as_of")
-        .agg(*exprs("avg(filter(entries, e -> e.season < as_of)[index].value) AS median"))
+        .agg(*exprs("(max(below) + max(above)) / 2 AS median"))
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import exprs, in_seasons
-from hoopcast.operators.skew import Lookup, attach
+from hoopcast.operators.skew import Lookup, attach, join_shared
 from hoopcast.schemas import GAME_KEY
 
 # Orders a team's ranks in one system: a later day is more recent, and within a day the lower rank.
@@ -75,30 +75,28 @@ def consensus_ranks(
 def join_pregame_ranks(games: DataFrame, rankings: DataFrame, field_size: int) -> DataFrame:
     """Each game with both teams' consensus over the season's lists from before its day.
 
-    A team's season is reduced to a total per publication day, which each game then reads.
+    A team's season is reduced to a running total per publication day, and each game picks the last
+    one before it. Games therefore never meet single ranks.
     """
+    so_far = "OVER (PARTITION BY season, team_id ORDER BY ranking_day_num)"
     timelines = Lookup.of(
         _counted_ranks(rankings, field_size)
         .groupBy("season", "team_id", "ranking_day_num")
-        .agg(*exprs("sum(ordinal_rank) AS total", "count(*) AS ranks"))
+        .agg(*exprs("sum(ordinal_rank) AS day_total", "count(*) AS day_ranks"))
+        .selectExpr("*", f"sum(day_total) {so_far} AS total", f"sum(day_ranks) {so_far} AS ranks")
         .groupBy("season", "team_id")
         .agg(*exprs("collect_list(struct(ranking_day_num, total, ranks)) AS days")),
         "season",
         "team_id",
     )
-
-    def before_game(side: str, field: str) -> str:
-        add = f"(so_far, d) -> so_far + if(d.ranking_day_num < day_num, d.{field}, 0)"
-        return f"coalesce(aggregate({side}_days, 0L, {add}), 0) AS {side}_{field}"
-
     sides = (timelines.on("season", f"{side}_team_id", prefix=f"{side}_") for side in "wl")
     return (
         attach(games.select(*GAME_KEY), *sides)
-        .selectExpr(*GAME_KEY, *(before_game(s, f) for s in "wl" for f in ("total", "ranks")))
+        .selectExpr(*GAME_KEY, *(f"{_latest_before(f'{side}_days')} AS {side}" for side in "wl"))
         .selectExpr(
             *GAME_KEY,
-            *(f"try_divide({side}_total, {side}_ranks) AS {side}_rank" for side in "wl"),
-            *(f"{side}_ranks AS {side}_rank_rows" for side in "wl"),
+            *(f"{side}.total / {side}.ranks AS {side}_rank" for side in "wl"),
+            *(f"coalesce({side}.ranks, 0) AS {side}_rank_rows" for side in "wl"),
         )
     )
 
@@ -126,27 +124,23 @@ def final_rank_spread(rankings: DataFrame, field_size: int) -> DataFrame:
 
 def system_accuracy(games: DataFrame, rankings: DataFrame) -> DataFrame:
     """How often each system's latest list before a game favoured its winner; a tie counts half."""
-    distinct = games.groupBy("season", "day_num", "w_team_id", "l_team_id").agg(
-        *exprs("count(*) AS copies")
-    )
+    winner_first = exprs("w_team_id AS team1_id", "l_team_id AS team2_id")
+    distinct = games.groupBy("season", "day_num", *winner_first).agg(*exprs("count(*) AS copies"))
     players = games.selectExpr("season", "explode(array(w_team_id, l_team_id)) AS team_id")
     ranks = rankings.where("system_name IS NOT NULL AND ordinal_rank IS NOT NULL")
     listing = f"struct({_RECENCY} AS recency, ranking_day_num, ordinal_rank)"
-    timelines = Lookup.of(
+    timelines = (
         attach(ranks, Lookup.of(players.distinct(), "season", "team_id"), how="left_semi")
         .groupBy("season", "team_id", "system_name")
-        .agg(*exprs(f"collect_set({listing}) AS lists")),
-        "season",
-        "team_id",
-        "system_name",
+        .agg(*exprs(f"collect_set({listing}) AS lists"))
     )
-    winners = timelines.on("season", "w_team_id", "system_name", prefix="w_")
-    losers = timelines.on("season", "l_team_id", "system_name", prefix="l_")
-    per_system = attach(distinct, winners.matching("season", "w_team_id"), how="inner")
-    latest = "array_max(filter({0}_lists, x -> x.ranking_day_num < day_num)).ordinal_rank {0}_rank"
     return (
-        attach(per_system, losers, how="inner")
-        .selectExpr("system_name", "copies", latest.format("w"), latest.format("l"))
+        join_shared(distinct, timelines, item="system_name", value="lists")
+        .selectExpr(
+            "*",
+            f"{_latest_before('team1_lists')}.ordinal_rank AS w_rank",
+            f"{_latest_before('team2_lists')}.ordinal_rank AS l_rank",
+        )
         .groupBy("system_name")
         .agg(
             *exprs(
@@ -160,5 +154,10 @@ def system_accuracy(games: DataFrame, rankings: DataFrame) -> DataFrame:
     )
 
 
+def _latest_before(entries: str) -> str:
+    """SQL for the greatest of an array's entries that were published before the game's day."""
+    return f"array_max(filter({entries}, each -> each.ranking_day_num < day_num))"
+
+
 def _counted_ranks(rankings: DataFrame, field_size: int, seasons: range | None = None) -> DataFrame:
     return full_field_only(rankings, field_size, seasons).where("ordinal_rank IS NOT NULL")

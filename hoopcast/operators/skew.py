@@ -8,7 +8,7 @@ back to the rows need the help given here.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,19 +49,15 @@ class Lookup:
         """The same table with its keys renamed, in order, and its other columns prefixed."""
         renamed = dict(zip(self.keys, keys, strict=True))
         names = [renamed.get(name, prefix + name) for name in self.table.columns]
-        return Lookup(self.table.toDF(*names), keys, self.fits_broadcast)
-
-    def matching(self, *keys: str) -> Lookup:
-        """The same table joined on only some of its keys, so that a row can find several."""
-        return Lookup(self.table, keys, self.fits_broadcast)
+        return replace(self, table=self.table.toDF(*names), keys=keys)
 
     def where(self, condition: str) -> Lookup:
         """The part of the table that meets the SQL condition."""
-        return Lookup(self.table.where(condition), self.keys, self.fits_broadcast)
+        return replace(self, table=self.table.where(condition))
 
     def hinted(self) -> DataFrame:
-        """The table, marked for broadcast if it was measured small."""
-        return F.broadcast(self.table) if self.fits_broadcast else self.table
+        """The table, marked for the join that suits its measured size over any estimate."""
+        return F.broadcast(self.table) if self.fits_broadcast else self.table.hint("merge")
 
 
 def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
@@ -95,6 +91,34 @@ def salted_join(
     return _join_spread(with_origin(rows), table, list(keys), how, hot).drop(ORIGIN)
 
 
+def join_shared(pairs: DataFrame, links: DataFrame, item: str, value: str) -> DataFrame:
+    """Each pair of teams once for every ``item``, such as an opponent, that both are linked to.
+
+    ``pairs`` has ``season``, ``team1_id`` and ``team2_id``. ``links`` has one row per ``season``,
+    ``team_id`` and item; its ``value`` comes back as ``team1_<value>`` and ``team2_<value>``.
+
+    A pair is expanded over the links of whichever team has fewer, and each is then looked up for
+    the other team. A team that is linked to everything is thus probed and never enumerated.
+    """
+    linked = Lookup.of(links, "season", "team_id", item)
+    reach = Lookup.of(linked.table.groupBy("season", "team_id").count(), "season", "team_id")
+    sides = (reach.on("season", f"team{role}_id", prefix=f"team{role}_") for role in (1, 2))
+    starts = attach(pairs, *sides, how="inner").selectExpr(
+        *pairs.columns,
+        "if(team1_count <= team2_count, team1_id, team2_id) AS team_id",
+        "if(team1_count <= team2_count, team2_id, team1_id) AS other_id",
+    )
+    # The links are the side that is salted, since even the lesser team of a pair may have many.
+    candidates = salted_join(linked.table, starts, ["season", "team_id"], "inner")
+    others = linked.on("season", "other_id", item, prefix="other_")
+    return attach(candidates, others, how="inner").selectExpr(
+        *pairs.columns,
+        item,
+        f"if(team_id = team1_id, {value}, other_{value}) AS team1_{value}",
+        f"if(team_id = team1_id, other_{value}, {value}) AS team2_{value}",
+    )
+
+
 def with_origin(rows: DataFrame) -> DataFrame:
     """Note the partition that each row comes from, to be used as its salt.
 
@@ -107,9 +131,8 @@ def with_origin(rows: DataFrame) -> DataFrame:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the busiest keys. Any other key is small, or under 1/MAX_HOT_KEYS of the rows."""
     busiest = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(HOT_KEY_SAMPLE, seed=0)
-        .groupBy("key_hash")
+        rows.sample(HOT_KEY_SAMPLE, seed=0)
+        .groupBy(F.xxhash64(*keys).alias("key_hash"))
         .count()
         .where(f"count >= {HOT_KEY_ROWS * HOT_KEY_SAMPLE}")
         .orderBy(F.desc("count"))

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import double
 from hoopcast.functions.scoring import log_loss, mean_of_all
-from hoopcast.operators.features import FeatureTables, Matchups
 from hoopcast.operators.logistic import WinModel
 from hoopcast.operators.previews import slice_rows
 from hoopcast.operators.quality import unusable_entries, unusable_requests
 from hoopcast.operators.scaling import Scaler
 from hoopcast.plans.training import FeaturePlan
-from hoopcast.runtime import concurrently, materialize
+from hoopcast.runtime import materialize
 from hoopcast.settings import DEFAULTS, Settings
 from hoopcast.sources.inputs import Inputs
 from hoopcast.sources.models import load_model, save_model
@@ -56,17 +55,12 @@ def run_forecast(inputs: Inputs, output_folder: str, settings: Settings = DEFAUL
     plan = FeaturePlan(inputs, settings)
     season = settings.predict_season
     tested = plan.tournaments(range(season, season + 1)) if settings.is_backtest else plan.requests
-    model, tables = plan.fit(tested)
+    model, features = plan.fit_for(tested)
     log.info("fitted the win model on %d rows with c = %g", model.train_rows, model.c)
+    save_model(inputs.spark, model, settings, output_folder)
     unusable = unusable_input(inputs, with_requests=not settings.is_backtest)
-    features, *_ = concurrently(
-        inputs.spark,
-        [
-            partial(_stored_features, tables, tested),
-            partial(save_model, inputs.spark, model, settings, output_folder),
-            partial(write_report, unusable, output_folder, "set_aside"),
-        ],
-    )
+    write_report(unusable, output_folder, "set_aside")
+
     scored = score(model, features, settings)
     if settings.is_backtest:
         return _backtest_outcome(model, scored, season)
@@ -74,15 +68,16 @@ def run_forecast(inputs: Inputs, output_folder: str, settings: Settings = DEFAUL
 
 
 def run_scoring(
-    plan: FeaturePlan, model_folder: str, output_folder: str, tables: FeatureTables | None = None
+    plan: FeaturePlan, model_folder: str, output_folder: str, features: DataFrame | None = None
 ) -> Outcome:
     """Score the requests with the model saved in ``model_folder`` and write ``predictions.csv``.
 
-    Settings that make other features than the model knows are refused. Pass ``tables`` if feature
-    tables that cover the requests are already at hand.
+    Settings that make other features than the model knows are refused. Pass the requests'
+    ``features`` if they are already at hand.
     """
     model = load_model(plan.inputs.spark, plan.settings, model_folder)
-    features = _stored_features(tables or plan.tables(plan.requests), plan.requests)
+    if features is None:
+        features = materialize(plan.features(plan.requests))
     return _publish(model, score(model, features, plan.settings), output_folder)
 
 
@@ -101,10 +96,6 @@ def unusable_input(inputs: Inputs, with_requests: bool = True) -> DataFrame:
     return reduce(DataFrame.unionByName, unusable, inputs.rejected_lines())
 
 
-def _stored_features(tables: FeatureTables, matchups: Matchups) -> DataFrame:
-    return materialize(tables.features(matchups))
-
-
 def _publish(model: WinModel, scored: DataFrame, output_folder: str) -> Outcome:
     predictions = scored.select("matchup_id", "season", "team1_id", "team2_id", "pred")
     log.info("wrote %s", write_predictions(predictions, output_folder))

@@ -19,8 +19,8 @@ from hoopcast.operators.history import counted_games
 from hoopcast.operators.logistic import Problem, WinModel, fit_models, require_complete
 from hoopcast.operators.rankings import consensus_ranks
 from hoopcast.operators.validation import Search, assign_folds, cross_validate
-from hoopcast.runtime import concurrently, materialize
-from hoopcast.schemas import TOURNEY
+from hoopcast.runtime import concurrently, materialize, widen
+from hoopcast.schemas import GAME_KEY, TOURNEY
 from hoopcast.settings import DEFAULTS, Settings
 from hoopcast.sources.inputs import Inputs
 
@@ -72,40 +72,55 @@ class FeaturePlan:
 
     def search(self) -> Search:
         """Cross-validate every strength of the grid on the training set."""
-        blocks, _ = self._training_blocks(by_fold=True)
+        blocks = self._blocks(*self._prepare(by_fold=True))
         return cross_validate(blocks, self.settings.c_grid, self.settings.folds)
 
-    def fit(self, *to_score: Matchups) -> tuple[WinModel, FeatureTables]:
+    def fit(self) -> WinModel:
         """Fit the win model on the training set; a grid of several strengths is searched first.
 
-        The feature tables that come back with it also serve the sets ``to_score``.
-
         Raises:
             MissingFeatureError: Before fitting, if a training feature stays null.
         """
-        grid = self.settings.c_grid
-        blocks, tables = self._training_blocks(len(grid) > 1, *to_score)
+        return self._fit(*self._prepare(self._searches))
+
+    def fit_for(self, matchups: Matchups) -> tuple[WinModel, DataFrame]:
+        """``fit``, and meanwhile compute the features of a set to score from the same tables."""
+        tables, training = self._prepare(self._searches, matchups)
+        model, features = concurrently(
+            self.inputs.spark,
+            [lambda: self._fit(tables, training), lambda: materialize(tables.features(matchups))],
+        )
+        return model, features
+
+    @property
+    def _searches(self) -> bool:
+        return len(self.settings.c_grid) > 1
+
+    def _prepare(self, by_fold: bool, *others: Matchups) -> tuple[FeatureTables, Matchups]:
+        """The feature tables, and the training games with a ``fold``: just one unless asked."""
+        seasons = self.settings.training_seasons
+        games = self.games.where(in_seasons(seasons)).select(*GAME_KEY)
+
+        def folded() -> DataFrame:
+            if by_fold:
+                return assign_folds(games, self.settings.folds)
+            return widen(games).selectExpr("*", "0 AS fold")
+
+        tables, rows = concurrently(
+            self.inputs.spark, [lambda: self.tables(self.training(), *others), folded]
+        )
+        return tables, Matchups.from_games("training", rows, seasons, carry=["fold"])
+
+    def _blocks(self, tables: FeatureTables, training: Matchups) -> FeatureBlocks:
+        blocks = FeatureBlocks(tables.features(training), self.feature_names, segment="fold")
+        require_complete(blocks)
+        return blocks
+
+    def _fit(self, tables: FeatureTables, training: Matchups) -> WinModel:
+        blocks, grid = self._blocks(tables, training), self.settings.c_grid
         if not blocks.segments:
             raise ValueError("cannot fit: there are no games in the training seasons")
-        if len(grid) > 1:
-            return cross_validate(blocks, grid, self.settings.folds).best_model(), tables
+        if self._searches:
+            return cross_validate(blocks, grid, self.settings.folds).best_model()
         scaler = blocks.scaler(blocks.segments, self.feature_names)
-        return fit_models(blocks, [Problem(scaler, blocks.segments, grid[0])])[0], tables
-
-    def _training_blocks(
-        self, by_fold: bool, *others: Matchups
-    ) -> tuple[FeatureBlocks, FeatureTables]:
-        def rows() -> Matchups:
-            if not by_fold:
-                return self.training().widened()
-            seasons = self.settings.training_seasons
-            folded = assign_folds(self.games.where(in_seasons(seasons)), self.settings.folds)
-            return Matchups.from_games("training", folded, seasons, carry=["fold"])
-
-        tables, training = concurrently(
-            self.inputs.spark, [lambda: self.tables(self.training(), *others), rows]
-        )
-        segment = "fold" if by_fold else "0"
-        blocks = FeatureBlocks(tables.features(training), self.feature_names, segment)
-        require_complete(blocks)
-        return blocks, tables
+        return fit_models(blocks, [Problem(scaler, blocks.segments, grid[0])])[0]

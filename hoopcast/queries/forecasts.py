@@ -156,7 +156,7 @@ def _run(spark: SparkSession, data_dir: str, settings: Settings) -> Outcome:
 
 
 def _saved_weights(inputs: Inputs, settings: Settings) -> DataFrame:
-    model, _ = FeaturePlan(inputs, settings).fit()
+    model = FeaturePlan(inputs, settings).fit()
     saved = save_model(inputs.spark, model, settings, scratch_folder(inputs.spark, "model"))
     return saved.select("term", "weight", "c")
 
@@ -164,9 +164,9 @@ def _saved_weights(inputs: Inputs, settings: Settings) -> DataFrame:
 def _score_from_saved_model(inputs: Inputs) -> Outcome:
     folder = scratch_folder(inputs.spark, "scoring")
     plan = FeaturePlan(inputs, replace(DEFAULTS, c_grid=(1.0,)))
-    model, tables = plan.fit(plan.requests)
+    model, features = plan.fit_for(plan.requests)
     save_model(inputs.spark, model, plan.settings, folder)
-    return run_scoring(plan, folder, folder, tables)
+    return run_scoring(plan, folder, folder, features)
 
 
 def _walk_forward(inputs: Inputs) -> Backtests:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.runtime import scratch_folder
@@ -10,6 +12,7 @@ from hoopcast.sources.inputs import Inputs
 
 FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
+REPLAY_FILES = 12
 
 
 def follow(inputs: Inputs, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -27,9 +30,9 @@ def replay(inputs: Inputs, table: str) -> DataFrame:
     files = len(rows.inputFiles())
     if files < REPLAY_BATCHES or folder.endswith(".csv"):
         folder = scratch_folder(inputs.spark, f"replay-{table}")
-        files = REPLAY_BATCHES * max(1, rows.rdd.getNumPartitions())
-        rows.repartition(files).write.parquet(folder)
-    return _files_in(inputs.spark, folder, table, files // REPLAY_BATCHES)
+        rows.write.option("maxRecordsPerFile", ceil(rows.count() / REPLAY_FILES)).parquet(folder)
+        files = len(inputs.spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return _files_in(inputs.spark, folder, table, ceil(files / REPLAY_BATCHES))
 
 
 def _files_in(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:

@@ -24,7 +24,7 @@ def prepare_scoring(inputs: Inputs, folder: str, settings: Settings = DEFAULTS)
     if has_model(inputs.spark, folder):
         return
     save_totals(inputs.spark, FeaturePlan(inputs, settings).totals(), folder)
-    model, _ = FeaturePlan(inputs, settings, load_totals(inputs.spark, folder)).fit()
+    model = FeaturePlan(inputs, settings, load_totals(inputs.spark, folder)).fit()
     save_model(inputs.spark, model, settings, folder)
 
 
