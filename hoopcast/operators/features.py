@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -28,10 +29,14 @@ MATCHUP_FEATURES = ("team1_seed", "team2_seed", "result_last", "result_mean")
 _PROFILE_KEY = ("season", "as_of", "team_id")
 
 
+def profile_values(metrics: Sequence[str]) -> list[str]:
+    """What is known of one team going into a season: its form and its rank."""
+    return [*form.form_columns(metrics), "ordinal_rank"]
+
+
 def team_feature_names(metrics: Sequence[str]) -> list[str]:
-    """The form and rank features of both teams: the ones that can have gaps."""
-    columns = [*form.form_columns(metrics), "ordinal_rank"]
-    return [f"team{role}_{column}" for role in form.ROLES for column in columns]
+    """The profile values of both teams: the features that can have gaps."""
+    return [f"team{role}_{value}" for role in form.ROLES for value in profile_values(metrics)]
 
 
 def feature_names(metrics: Sequence[str]) -> list[str]:
@@ -156,12 +161,11 @@ class FeatureTables:
 
     def fills(self, matchups: Matchups) -> Lookup:
         """Per season, the values that fill the gaps of one of the sets; see ``gap_report``."""
-        names = team_feature_names(self.settings.metrics)
+        in_order = "sort_array(collect_list(struct(position, fill_value))).fill_value"
         fills = (
             gap_report(self.profiles.table, matchups, self.settings)
             .groupBy(*exprs("season AS as_of"))
-            .agg(*exprs("map_from_entries(collect_list(struct(feature, fill_value))) AS fills"))
-            .selectExpr("as_of", *(f"fills['{name}'] AS fill_{name}" for name in names))
+            .agg(*exprs(f"{in_order} AS fills"))
         )
         return Lookup.of(fills, "as_of")
 
@@ -178,13 +182,20 @@ class FeatureTables:
             f"coalesce({_in_role(role, 'seed')}, {self.settings.default_seed}) AS team{role}_seed"
             for role in form.ROLES
         ]
-        team_features = [
-            f"coalesce({_in_role(role, column)}, {f'fill_{name}' if fills else 'NULL'}) AS {name}"
-            for name, role, column in _team_features(self.settings)
+        profiles = [
+            f"{_in_role(role, _profile_column(role, self.settings))} AS team{role}"
+            for role in form.ROLES
         ]
+        values = profile_values(self.settings.metrics)
+        team_features = []
+        for position, (role, value) in enumerate(product(form.ROLES, values)):
+            known = f"team{role}[{values.index(value)}]"
+            filled = f"coalesce({known}, fills[{position}])" if fills else known
+            team_features.append(f"{filled} AS team{role}_{value}")
         return (
             attach(matchups.rows, *lookups)
             .selectExpr("*", f"{views} AS as_listed")
+            .selectExpr("*", *profiles)
             .selectExpr(
                 *matchups.carried,
                 *(f"{_in_role(role, 'id')} AS team{role}_id" for role in form.ROLES),
@@ -197,10 +208,11 @@ class FeatureTables:
 
 
 def team_profiles(sets: Sequence[Matchups], totals: SeasonTotals, settings: Settings) -> DataFrame:
-    """Seed, rank and form of every team and season that the sets name, and how often each does.
+    """The seed and profile of every team and season that the sets name, and how often each does.
 
     All that is known of a team, a few entries per season, is gathered in one row. That takes a
-    single shuffle where joining the four sources would take six.
+    single shuffle where joining the four sources would take six. The ``profile_values`` come as
+    one array, which keeps the joined rows narrow however many metrics there are.
     """
     sources = {
         "wanted": _appearances(sets).withColumnRenamed("season", "named_season"),
@@ -222,10 +234,19 @@ def team_profiles(sets: Sequence[Matchups], totals: SeasonTotals, settings: Sett
         .selectExpr("*", "rank_in[as_of] AS ordinal_rank", "seed_in[named_season] AS seed")
         .drop("rank_in", "seed_in")
     )
-    profiles = form.with_form(wanted, settings).withColumnRenamed("named_season", "season")
-    if settings.as_written:
-        profiles = profiles.withColumn("ordinal_rank", *exprs("if(games > 0, ordinal_rank, NULL)"))
-    return profiles.drop("games")
+    rank = "if(games > 0, ordinal_rank, NULL)" if settings.as_written else "ordinal_rank"
+    arrays = {}
+    for role in form.ROLES:
+        values = [form.role_column(n, role, settings) for n in form.form_columns(settings.metrics)]
+        arrays[_profile_column(role, settings)] = f"array({', '.join(values)}, {rank})"
+    return form.with_form(wanted, settings).selectExpr(
+        "named_season AS season",
+        "as_of",
+        "team_id",
+        "seed",
+        *(_uses(matchups, role) for matchups in sets for role in form.ROLES),
+        *(f"{array} AS {name}" for name, array in arrays.items()),
+    )
 
 
 def gap_report(profiles: DataFrame, matchups: Matchups, settings: Settings) -> DataFrame:
@@ -234,17 +255,20 @@ def gap_report(profiles: DataFrame, matchups: Matchups, settings: Settings) -> D
     The mean is taken over the feature rows, so each profile weighs as often as it appears. It is
     held between the values' extremes, lest rounding make a constant feature vary.
     """
-    values = ", ".join(
-        f"struct('{name}' AS feature, {_uses(matchups, role)} AS weight, {column} AS value)"
-        for name, role, column in _team_features(settings)
-    )
+    metrics = settings.metrics
+    team1, team2 = (_profile_column(role, settings) for role in form.ROLES)
+    as_team1, as_team2 = (_uses(matchups, role) for role in form.ROLES)
+    weight = f"if(position < {len(profile_values(metrics))}, {as_team1}, {as_team2}) AS weight"
     mean = "try_divide(sum(weight * value), sum(if(value IS NULL, 0, weight)))"
     return (
-        profiles.selectExpr("as_of AS season", f"inline(array({values}))")
+        profiles.where(f"{as_team1} + {as_team2} > 0")
+        .selectExpr("*", f"posexplode(concat({team1}, {team2})) AS (position, value)")
+        .selectExpr("as_of AS season", "position", "value", weight)
         .where("weight > 0")
-        .groupBy("season", "feature")
+        .groupBy("season", "position")
         .agg(
             *exprs(
+                f"array{tuple(team_feature_names(metrics))}[position] AS feature",
                 "sum(weight) AS row_count",
                 "sum(if(value IS NULL, weight, 0)) AS missing_rows",
                 f"least(greatest({mean}, min(value)), max(value)) AS fill_value",
@@ -269,14 +293,8 @@ def _uses(matchups: Matchups, role: int) -> str:
     return f"{matchups.name}_as_team{role}"
 
 
-def _team_features(settings: Settings) -> list[tuple[str, int, str]]:
-    """Each team feature's name, the role it describes and its column in the profiles."""
-    features = []
-    for role in form.ROLES:
-        for name in form.form_columns(settings.metrics):
-            features.append((f"team{role}_{name}", role, form.role_column(name, role, settings)))
-        features.append((f"team{role}_ordinal_rank", role, "ordinal_rank"))
-    return features
+def _profile_column(role: int, settings: Settings) -> str:
+    return form.role_column("profile", role, settings)
 
 
 def _matchup_keys(first: str, second: str, as_of: str) -> list[str]:

@@ -168,32 +168,43 @@ def _sums_per_point(
         design = np.array([np.ones_like(block.labels), *scaled])
         coefficients = [points[index].coefficients for index in members]
         distinct, positions = np.unique(coefficients, axis=0, return_inverse=True)
-        yield from zip(members, measure(distinct @ design, design, block.labels)[positions.ravel()])
+        yield from zip(members, measure(distinct, design, block.labels)[positions.ravel()])
 
 
-def _loss_and_derivatives(log_odds: np.ndarray, design: np.ndarray, labels: np.ndarray):
-    """For each row of log odds: the summed loss, its gradient and its Hessian's upper triangle."""
-    odds = np.exp(-np.abs(log_odds))
-    favourite = 1 / (1 + odds)
-    errors = np.copysign(favourite - 0.5, log_odds) + (0.5 - labels)
-    variances = odds * favourite * favourite
+def _loss_and_derivatives(
+    coefficients: np.ndarray, design: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
+    """Per line of coefficients: the summed loss, its gradient and its Hessian's upper triangle."""
+    against_result = design * (1 - 2 * labels)
+    chances = _logistic_of_negated(coefficients @ against_result)
+    with np.errstate(divide="ignore"):
+        losses = -np.log(chances).sum(axis=1)
+    misses = 1 - chances
+    gradients = misses @ against_result.T
+    variances = np.multiply(chances, misses, out=chances)
+
     rows, columns = np.triu_indices(len(design))
-    if len(log_odds) > len(design):
-        hessians = variances @ (design[rows] * design[columns]).T
+    if len(coefficients) > len(design):
+        # With many fits it pays to multiply the features with one another just once.
+        products = np.vstack([line * design[index:] for index, line in enumerate(design)])
+        hessians = variances @ products.T
     else:
         weighted = (design * spread for spread in np.sqrt(variances))
         hessians = np.array([(each @ each.T)[rows, columns] for each in weighted])
-    losses = _losses(log_odds, labels, odds).sum(axis=1)
-    return np.column_stack([losses, errors @ design.T, hessians])
+    return np.column_stack([losses, gradients, hessians])
 
 
-def _hits_and_loss(log_odds: np.ndarray, design: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """For each row of log odds: the number of right calls and the summed, capped loss."""
-    losses = _losses(log_odds, labels, np.exp(-np.abs(log_odds)))
+def _hits_and_loss(coefficients: np.ndarray, design: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Per line of coefficients: the number of right calls and the summed, capped loss."""
+    log_odds = coefficients @ design
     hits = ((log_odds > 0) == (labels == 1)).sum(axis=1)
-    return np.column_stack([hits, np.minimum(losses, -np.log(PROBABILITY_FLOOR)).sum(axis=1)])
+    chances = _logistic_of_negated(log_odds * (1 - 2 * labels))
+    return np.column_stack([hits, -np.log(np.maximum(chances, PROBABILITY_FLOOR)).sum(axis=1)])
 
 
-def _losses(log_odds: np.ndarray, labels: np.ndarray, underdog_odds: np.ndarray) -> np.ndarray:
-    """The log losses, in a form that cannot overflow."""
-    return np.maximum(log_odds * (1 - 2 * labels), 0) + np.log1p(underdog_odds)
+def _logistic_of_negated(values: np.ndarray) -> np.ndarray:
+    """``1 / (1 + exp(values))`` in place, as these are the largest arrays of a pass."""
+    with np.errstate(over="ignore"):
+        np.exp(values, out=values)
+    values += 1
+    return np.reciprocal(values, out=values)

@@ -46,7 +46,7 @@ def feature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = FeaturePlan(Inputs(spark, data_dir), DEFAULTS)
     training = plan.training()
     profiles = team_profiles([training], plan.totals(training.seasons), DEFAULTS)
-    return gap_report(profiles, training, DEFAULTS)
+    return gap_report(profiles, training, DEFAULTS).drop("position")
 
 
 def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
