@@ -22,26 +22,26 @@ from hoopcast.operators import form, head_to_head
 from hoopcast.operators.history import season_span
 from hoopcast.operators.seeds import valid_requests
 from hoopcast.operators.skew import Lookup, attach
-from hoopcast.runtime import concurrently, shuffle_partitions, widen
+from hoopcast.runtime import concurrently, widen
 from hoopcast.settings import Settings
 
 MATCHUP_FEATURES = ("team1_seed", "team2_seed", "result_last", "result_mean")
 _PROFILE_KEY = ("season", "as_of", "team_id")
 
 
-def profile_values(metrics: Sequence[str]) -> list[str]:
+def profile_values(settings: Settings) -> list[str]:
     """What is known of one team going into a season: its form and its rank."""
-    return [*form.form_columns(metrics), "ordinal_rank"]
+    return [*form.form_columns(settings), "ordinal_rank"]
 
 
-def team_feature_names(metrics: Sequence[str]) -> list[str]:
+def team_feature_names(settings: Settings) -> list[str]:
     """The profile values of both teams: the features that can have gaps."""
-    return [f"team{role}_{value}" for role in form.ROLES for value in profile_values(metrics)]
+    return [f"team{role}_{value}" for role in form.ROLES for value in profile_values(settings)]
 
 
-def feature_names(metrics: Sequence[str]) -> list[str]:
-    """All features in the model's order; 18 with the default metrics."""
-    return [*MATCHUP_FEATURES, *team_feature_names(metrics)]
+def feature_names(settings: Settings) -> list[str]:
+    """All features in the model's order; 18 with the default settings."""
+    return [*MATCHUP_FEATURES, *team_feature_names(settings)]
 
 
 @dataclass(frozen=True)
@@ -186,7 +186,7 @@ class FeatureTables:
             f"{_in_role(role, _profile_column(role, self.settings))} AS team{role}"
             for role in form.ROLES
         ]
-        values = profile_values(self.settings.metrics)
+        values = profile_values(self.settings)
         team_features = []
         for position, (role, value) in enumerate(product(form.ROLES, values)):
             known = f"team{role}[{values.index(value)}]"
@@ -226,7 +226,7 @@ def team_profiles(sets: Sequence[Matchups], totals: SeasonTotals, settings: Sett
     )
     wanted = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
-        .repartition(shuffle_partitions(totals.form.sparkSession), "team_id")
+        .repartition("team_id")
         .groupBy("team_id")
         .agg(*exprs(*(f"collect_list({name}) AS {name}" for name in sources)))
         .selectExpr("*", "map_from_entries(ranks) AS rank_in", "map_from_entries(seeds) AS seed_in")
@@ -237,7 +237,7 @@ def team_profiles(sets: Sequence[Matchups], totals: SeasonTotals, settings: Sett
     rank = "if(games > 0, ordinal_rank, NULL)" if settings.as_written else "ordinal_rank"
     arrays = {}
     for role in form.ROLES:
-        values = [form.role_column(n, role, settings) for n in form.form_columns(settings.metrics)]
+        values = [form.role_column(n, role, settings) for n in form.form_columns(settings)]
         arrays[_profile_column(role, settings)] = f"array({', '.join(values)}, {rank})"
     return form.with_form(wanted, settings).selectExpr(
         "named_season AS season",
@@ -255,10 +255,9 @@ def gap_report(profiles: DataFrame, matchups: Matchups, settings: Settings) -> D
     The mean is taken over the feature rows, so each profile weighs as often as it appears. It is
     held between the values' extremes, lest rounding make a constant feature vary.
     """
-    metrics = settings.metrics
     team1, team2 = (_profile_column(role, settings) for role in form.ROLES)
     as_team1, as_team2 = (_uses(matchups, role) for role in form.ROLES)
-    weight = f"if(position < {len(profile_values(metrics))}, {as_team1}, {as_team2}) AS weight"
+    weight = f"if(position < {len(profile_values(settings))}, {as_team1}, {as_team2}) AS weight"
     mean = "try_divide(sum(weight * value), sum(if(value IS NULL, 0, weight)))"
     return (
         profiles.where(f"{as_team1} + {as_team2} > 0")
@@ -268,7 +267,7 @@ def gap_report(profiles: DataFrame, matchups: Matchups, settings: Settings) -> D
         .groupBy("season", "position")
         .agg(
             *exprs(
-                f"array{tuple(team_feature_names(metrics))}[position] AS feature",
+                f"array{tuple(team_feature_names(settings))}[position] AS feature",
                 "sum(weight) AS row_count",
                 "sum(if(value IS NULL, weight, 0)) AS missing_rows",
                 f"least(greatest({mean}, min(value)), max(value)) AS fill_value",

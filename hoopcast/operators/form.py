@@ -18,19 +18,15 @@ from hoopcast.operators.history import team_games
 from hoopcast.operators.ordering import expanding_medians
 from hoopcast.operators.skew import salted_join
 from hoopcast.runtime import shuffle_partitions
-from hoopcast.settings import Settings
-
-# How many seasons each horizon looks back; None is all of history.
-HORIZONS = {"mean": None, "last": 1, "mean2": 2, "mean3": 3}
-MODEL_HORIZONS = ("mean", "last", "mean2")
+from hoopcast.settings import HORIZONS, Settings
 
 # A team is team 1 or team 2 of a matchup. As written, its form depends on which.
 ROLES = (1, 2)
 
 
-def form_columns(metrics: Sequence[str], horizons: Sequence[str] = MODEL_HORIZONS) -> list[str]:
+def form_columns(settings: Settings) -> list[str]:
     """The names of a team's form values, such as ``pts_mean2``, in the model's order."""
-    return [f"{name}_{horizon}" for horizon in horizons for name in metrics]
+    return [f"{name}_{horizon}" for horizon in settings.horizons for name in settings.metrics]
 
 
 def role_column(column: str, role: int, settings: Settings) -> str:
@@ -72,13 +68,10 @@ def with_form(teams: DataFrame, settings: Settings) -> DataFrame:
     """
     kept = teams.drop("totals").columns
     serving = f"inline_outer(filter(totals, total -> {_serves('total.')}))"
-    values = _form_values(settings, MODEL_HORIZONS)
-    return teams.selectExpr(*kept, serving).groupBy(*kept).agg(*exprs(*values))
+    return teams.selectExpr(*kept, serving).groupBy(*kept).agg(*exprs(*_form_values(settings)))
 
 
-def form_by_season(
-    games: DataFrame, settings: Settings, horizons: Sequence[str] = MODEL_HORIZONS
-) -> DataFrame:
+def form_by_season(games: DataFrame, settings: Settings) -> DataFrame:
     """Every team's form going into each feature ``season``, whether or not it plays in it.
 
     As written there is a row for each ``team_role``.
@@ -90,11 +83,11 @@ def form_by_season(
         .selectExpr("*", f"{seasons_after('season', settings.feature_seasons)} AS as_of")
         .where(_serves())
         .groupBy(*exprs("as_of AS season"), "team_id")
-        .agg(*exprs(*_form_values(settings, horizons)))
+        .agg(*exprs(*_form_values(settings)))
     )
     if not settings.as_written:
         return form
-    columns = form_columns(settings.metrics, horizons)
+    columns = form_columns(settings)
     return form.selectExpr("*", f"explode(array{ROLES}) AS team_role").selectExpr(
         "season",
         "team_role",
@@ -160,10 +153,10 @@ def _serves(total: str = "") -> str:
     return f"{total}season < as_of AND coalesce(as_of <= {total}last_as_of, true)"
 
 
-def _form_values(settings: Settings, horizons: Sequence[str]) -> list[str]:
+def _form_values(settings: Settings) -> list[str]:
     """SQL that aggregates the totals serving a team and season into its form values."""
     values = ["sum(games) AS games"]
-    for horizon, name in product(horizons, settings.metrics):
+    for horizon, name in product(settings.horizons, settings.metrics):
         column, look_back = f"{name}_{horizon}", HORIZONS[horizon]
         in_span = "true" if look_back is None else f"season >= as_of - {look_back}"
         if not settings.as_written:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import double, exprs
 from hoopcast.operators import rating_rules as rules
-from hoopcast.operators.skew import hot_keys, salted_join
+from hoopcast.operators.skew import hot_keys, repeated_joins, salted_join
 from hoopcast.runtime import LoopState, materialize, scratch_folder, shuffle_partitions
 
 _TEAM = ["season", "team_id"]
@@ -49,7 +49,8 @@ def balance(model: rules.ScoreModel, pairings: DataFrame) -> DataFrame:
         unsettled = system.selectExpr("max(abs(residual / diagonal))").first()[0]
         if unsettled <= rules.TOLERANCE or not steps_left:
             break
-        solved = _solve(system, links, busy, model.inner_tolerance(unsettled))
+        with repeated_joins(links, _OPPONENT, busy) as join_links:
+            solved = _solve(system, join_links, model.inner_tolerance(unsettled))
         damping = model.damping(solved.selectExpr("max(abs(step))").first()[0])
         teams = solved.selectExpr(*_RECORD, f"rating + {double(damping)} * step AS rating")
     return system.selectExpr(*_RECORD, "rating", "abs(residual / diagonal) AS unsettled")
@@ -90,18 +91,16 @@ def _records(pairings: DataFrame, *more: str) -> DataFrame:
     return pairings.groupBy(*_TEAM).agg(*exprs("sum(games) games", "sum(score) score", *more))
 
 
-def _with_their(pairings: DataFrame, teams: DataFrame, name: str, busy: Sequence[int]) -> DataFrame:
-    opponents = teams.selectExpr("season", "team_id AS opponent_id", f"{name} AS their_{name}")
-    return salted_join(pairings, opponents, _OPPONENT, "inner", hot=busy)
-
-
 def _with_both_ratings(pairings: DataFrame, teams: DataFrame, busy: Sequence[int]) -> DataFrame:
     """Pairings come in both directions, so the busy opponents are also the busy teams."""
     own = salted_join(pairings, teams.select(*_TEAM, "rating"), _TEAM, "inner", hot=busy)
-    return _with_their(own, teams, "rating", busy)
+    theirs = teams.selectExpr("season", "team_id AS opponent_id", "rating AS their_rating")
+    return salted_join(own, theirs, _OPPONENT, "inner", hot=busy)
 
 
-def _solve(system: DataFrame, links: DataFrame, busy: Sequence[int], within: float) -> DataFrame:
+def _solve(
+    system: DataFrame, join_links: Callable[[DataFrame], DataFrame], within: float
+) -> DataFrame:
     """Add the Newton ``step``, by conjugate gradients preconditioned with the diagonal.
 
     The next residual's energy is expanded into sums over the current one, which leaves one join,
@@ -112,9 +111,9 @@ def _solve(system: DataFrame, links: DataFrame, busy: Sequence[int], within: flo
     state = system.selectExpr(*kept, "residual", "0D AS step", "residual / diagonal AS direction")
     for _ in range(rules.MAX_INNER_STEPS):
         pulls = (
-            _with_their(links, state, "direction", busy)
+            join_links(state.selectExpr("season", "team_id AS opponent_id", "direction"))
             .groupBy(*_TEAM)
-            .agg(*exprs("sum(weight * their_direction) AS pull"))
+            .agg(*exprs("sum(weight * direction) AS pull"))
         )
         pushed = "diagonal * direction - pull AS pushed"
         state = saved.store(state.join(pulls, _TEAM).selectExpr(*state.columns, pushed))

@@ -7,7 +7,8 @@ back to the rows need the help given here.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -91,6 +92,26 @@ def salted_join(
     return _join_spread(with_origin(rows), table, list(keys), how, hot).drop(ORIGIN)
 
 
+@contextmanager
+def repeated_joins(
+    rows: DataFrame, keys: Sequence[str], hot: Sequence[int]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Shuffle and cache ``rows`` once, and yield a function for salted inner joins to them.
+
+    Each join then shuffles only the table given to it, which is what an iteration needs.
+    """
+    join_keys = [*keys, "salt"]
+    salted, replicate = _salt(with_origin(rows), keys, hot)
+    spread = salted.drop(ORIGIN).repartition(shuffle_partitions(rows.sparkSession), *join_keys)
+    held = spread.sortWithinPartitions(*join_keys).persist()
+    try:
+        # Spark learns how the cache is partitioned only once it is filled.
+        held.count()
+        yield lambda table: held.join(replicate(table).hint("merge"), join_keys).drop("salt")
+    finally:
+        held.unpersist()
+
+
 def join_shared(pairs: DataFrame, links: DataFrame, item: str, value: str) -> DataFrame:
     """Each pair of teams once for every ``item``, such as an opponent, that both are linked to.
 
@@ -162,13 +183,22 @@ def _join_spread(
         raise ValueError(f"a {how} join would return the replicated table rows")
     if not hot:
         return rows.join(table, keys, how)
+    salted, replicate = _salt(rows, keys, hot)
+    return salted.join(replicate(table), [*keys, "salt"], how).drop("salt")
+
+
+def _salt(
+    rows: DataFrame, keys: Sequence[str], hot: Sequence[int]
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The rows with a ``salt``, and a function that repeats a table's rows for each salt."""
     salts = shuffle_partitions(rows.sparkSession)
+    # Both sides must hash a key alike, even if one holds it in a wider type.
     types = dict(rows.dtypes)
-    typed_keys = ", ".join(f"try_cast({key} AS {types[key]})" for key in keys)
-    is_hot = f"xxhash64({typed_keys}) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})"
+    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+    is_hot = f"{key_hash} IN ({', '.join(f'{each}L' for each in hot)})" if hot else "false"
+    every_salt = f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS salt"
     salted = rows.selectExpr("*", f"if({is_hot}, {ORIGIN} % {salts}, 0) AS salt")
-    copies = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS salt")
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    return salted, lambda table: table.selectExpr("*", every_salt)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -26,6 +26,11 @@ class FoldScore(NamedTuple):
     accuracy: float | None
     log_loss: float | None
 
+    @property
+    def is_scored(self) -> bool:
+        """Whether there were rows both to train on and to test."""
+        return self.accuracy is not None
+
 
 FOLD_SCORE_SCHEMA = (
     "c_index int, fold int, c double, train_rows bigint, test_rows bigint, accuracy double, "
@@ -40,12 +45,13 @@ class Search:
     scores: list[FoldScore]
     refits: list[WinModel]
 
-    def best_model(self) -> WinModel:
-        """The refit with the highest mean held-out accuracy; on ties, the most regularised."""
+    def best_model(self, measure: str = "accuracy") -> WinModel:
+        """The refit whose mean held-out ``measure`` is best; ties go to the smallest ``c``."""
 
         def merit(model: WinModel) -> tuple[float, float]:
-            tested = [s.accuracy for s in self.scores if s.c == model.c and s.accuracy is not None]
-            return fmean(tested or [0.0]), -model.c
+            tested = [each for each in self.scores if each.c == model.c and each.is_scored]
+            merits = [each.accuracy if measure == "accuracy" else -each.log_loss for each in tested]
+            return fmean(merits or [0.0]), -model.c
 
         return max(self.refits, key=merit)
 

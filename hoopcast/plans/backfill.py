@@ -29,7 +29,7 @@ class TrainingStore:
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
-        teams = ", ".join(f"{name} double" for name in team_feature_names(settings.metrics))
+        teams = ", ".join(f"{name} double" for name in team_feature_names(settings))
         self._table = AppendTable(spark, f"{folder}/training_set", f"{_MATCHUP_SCHEMA}, {teams}")
         self._rules = AppendTable(spark, f"{folder}/training_set_rules", "feature_rules string")
 

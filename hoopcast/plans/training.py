@@ -34,7 +34,7 @@ class FeaturePlan:
         """Pass ``stored`` totals of the same inputs and settings to spare computing them."""
         self.inputs = inputs
         self.settings = settings
-        self.feature_names = feature_names(settings.metrics)
+        self.feature_names = feature_names(settings)
         self.games = counted_games(inputs.games, inputs.seeds, settings)
         if settings.as_written:
             # Few games pass the join with the seeds, and they are read several times.
@@ -121,6 +121,7 @@ class FeaturePlan:
         if not blocks.segments:
             raise ValueError("cannot fit: there are no games in the training seasons")
         if self._searches:
-            return cross_validate(blocks, grid, self.settings.folds).best_model()
+            search = cross_validate(blocks, grid, self.settings.folds)
+            return search.best_model(self.settings.select_by)
         scaler = blocks.scaler(blocks.segments, self.feature_names)
         return fit_models(blocks, [Problem(scaler, blocks.segments, grid[0])])[0]

@@ -14,7 +14,7 @@ from hoopcast.settings import AS_WRITTEN, DEFAULTS
 from hoopcast.sources.inputs import Inputs
 from hoopcast.sources.models import save_scaler
 
-_FEATURES = feature_names(DEFAULTS.metrics)
+_FEATURES = feature_names(DEFAULTS)
 
 
 def matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:

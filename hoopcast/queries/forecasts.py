@@ -17,7 +17,7 @@ from hoopcast.plans.forecast import Outcome, run_forecast, run_scoring, unusable
 from hoopcast.plans.training import FeaturePlan
 from hoopcast.runtime import scratch_folder, small_table
 from hoopcast.schemas import TOURNEY
-from hoopcast.settings import AS_WRITTEN, DEFAULTS, Settings
+from hoopcast.settings import AS_WRITTEN, DEFAULTS, HORIZONS, Settings
 from hoopcast.sources.inputs import Inputs
 from hoopcast.sources.models import save_model
 
@@ -128,10 +128,9 @@ def training_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last tournament backtested with 2, 8 and 14 box-score metrics: do more of them help?"""
-    trials = {
-        f"{len(metrics)} {len(feature_names(metrics))}": replace(_BACKTEST, metrics=metrics)
-        for metrics in (CORE_METRICS, EXTENDED_METRICS, ALL_METRICS)
-    }
+    lists = (CORE_METRICS, EXTENDED_METRICS, ALL_METRICS)
+    variants = (replace(_BACKTEST, metrics=metrics) for metrics in lists)
+    trials = {f"{len(each.metrics)} {len(feature_names(each))}": each for each in variants}
     summary = run_backtests(Inputs(spark, data_dir), trials).summary()
     return summary.selectExpr(
         "int(split_part(trial, ' ', 1)) AS metric_count",
@@ -140,6 +139,14 @@ def metric_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def horizon_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last tournament backtested with one to four horizons of form: which of them help?"""
+    lists = (tuple(HORIZONS)[: count + 1] for count in range(len(HORIZONS)))
+    trials = {" ".join(horizons): replace(_BACKTEST, horizons=horizons) for horizons in lists}
+    summary = run_backtests(Inputs(spark, data_dir), trials).summary()
+    return summary.withColumnRenamed("trial", "horizons")
+
+
 def history_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last tournament backtested with a default seed of 17, and with tournament games only."""
     trials = {

@@ -8,7 +8,7 @@ from hoopcast.functions.box_score import ALL_METRICS, CORE_METRICS
 from hoopcast.functions.expressions import row_per_name
 from hoopcast.operators import form
 from hoopcast.operators.history import counted_games
-from hoopcast.settings import AS_WRITTEN, DEFAULTS
+from hoopcast.settings import AS_WRITTEN, DEFAULTS, HORIZONS
 from hoopcast.sources.inputs import Inputs
 
 
@@ -25,9 +25,9 @@ def team_form_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_form_all_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team form on all 14 metrics, one per row, with the last three seasons as a fourth horizon."""
-    settings = replace(DEFAULTS, metrics=ALL_METRICS)
-    wide = form.form_by_season(Inputs(spark, data_dir).games, settings, list(form.HORIZONS))
-    values = {f"value_{horizon}": f"{{0}}_{horizon}" for horizon in form.HORIZONS}
+    settings = replace(DEFAULTS, metrics=ALL_METRICS, horizons=tuple(HORIZONS))
+    wide = form.form_by_season(Inputs(spark, data_dir).games, settings)
+    values = {f"value_{horizon}": f"{{0}}_{horizon}" for horizon in HORIZONS}
     return wide.selectExpr("season", "team_id", row_per_name("metric", ALL_METRICS, **values))
 
 

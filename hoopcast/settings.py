@@ -11,6 +11,11 @@ from hoopcast.schemas import PHASES
 # Inverse regularisation strengths that cross-validation tries: ten steps from 1e-4 to 1e4.
 C_GRID = tuple(10 ** (-4 + 8 * step / 9) for step in range(10))
 
+# How many seasons each horizon of team form looks back; None is all of history.
+HORIZONS = {"mean": None, "last": 1, "mean2": 2, "mean3": 3}
+
+SELECTION_MEASURES = ("accuracy", "log_loss")
+
 
 class Semantics(str, Enum):
     """Which rules turn games into features.
@@ -44,10 +49,12 @@ class Settings:
         field_size: The highest rank of a system that ranks the full field.
         unseen_pair_rate: The head-to-head win rate of two teams that never met.
         metrics: The box-score metrics whose form is fed to the model.
+        horizons: The spans of seasons that this form is taken over.
         phases: The phases whose games serve as history and as training rows.
         semantics: The rules that turn games into features.
         folds: The number of cross-validation folds.
         c_grid: The inverse regularisation strengths to choose from. One value skips the search.
+        select_by: The held-out measure that decides among them.
     """
 
     competition_season: int = 2018
@@ -58,15 +65,20 @@ class Settings:
     field_size: int = 351
     unseen_pair_rate: float = 0.5
     metrics: tuple[str, ...] = CORE_METRICS
+    horizons: tuple[str, ...] = ("mean", "last", "mean2")
     phases: tuple[str, ...] = PHASES
     semantics: Semantics = Semantics.CORRECTED
     folds: int = 5
     c_grid: tuple[float, ...] = C_GRID
+    select_by: str = "accuracy"
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "semantics", Semantics(self.semantics))
         _require_choice("metrics", self.metrics, ALL_METRICS)
+        _require_choice("horizons", self.horizons, tuple(HORIZONS))
         _require_choice("phases", self.phases, PHASES)
+        if self.select_by not in SELECTION_MEASURES:
+            raise ValueError(f"select_by must be one of {', '.join(SELECTION_MEASURES)}")
         if self.predict_season > self.competition_season:
             raise ValueError("predict_season must not lie after competition_season")
         if not self.training_seasons:
@@ -91,9 +103,9 @@ class Settings:
         """The choices that shape a feature row, as text to keep with models and stored rows."""
         return (
             f"semantics {self.semantics.value}; metrics {' '.join(self.metrics)}; "
-            f"phases {' '.join(sorted(self.phases))}; first season {self.first_season}; "
-            f"default seed {self.default_seed}; field size {self.field_size}; "
-            f"unseen pair rate {self.unseen_pair_rate}"
+            f"horizons {' '.join(self.horizons)}; phases {' '.join(sorted(self.phases))}; "
+            f"first season {self.first_season}; default seed {self.default_seed}; "
+            f"field size {self.field_size}; unseen pair rate {self.unseen_pair_rate}"
         )
 
     def require_feature_rules(self, stored_rules: str) -> None:

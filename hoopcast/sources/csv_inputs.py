@@ -21,6 +21,8 @@ from hoopcast.functions.expressions import exprs
 from hoopcast.operators.skew import Lookup, attach
 from hoopcast.schemas import ENTRY_FIELDS, GAME_FIELDS, RANKING_FIELDS, REQUEST_FIELDS, Field
 
+LINES_PER_RUN = 1_000
+
 
 @dataclass(frozen=True)
 class InputKind:
@@ -41,7 +43,10 @@ INPUT_KINDS = {
 
 
 def parse_deliveries(deliveries: DataFrame, input_kind: str) -> DataFrame:
-    """Parse the ``file_text`` of the deliveries of one kind. Nothing is shuffled."""
+    """Parse the ``file_text`` of the deliveries of one kind.
+
+    Lines are dealt out in runs before they are parsed, so one huge file is shared among tasks.
+    """
     kind = INPUT_KINDS[input_kind]
     origin = [name for name in deliveries.columns if name != "file_text"]
     lines = (
@@ -51,6 +56,7 @@ def parse_deliveries(deliveries: DataFrame, input_kind: str) -> DataFrame:
         .selectExpr(*origin, "lines", *_layout(kind, accept_column_names=False))
         .selectExpr("*", "posexplode_outer(lines) AS (line_index, line_text)")
         .where("line_index > 0")
+        .repartition("delivery_id", *exprs(f"line_index DIV {LINES_PER_RUN}"))
     )
     return _parse_lines(lines, kind, origin)
 

@@ -65,6 +65,6 @@ class ScoringStream(StreamJob):
         totals = self._totals.narrowed_to(matchups)
         tables = FeatureTables.covering([matchups], totals, self.settings)
         means = dict(zip(self._model.scaler.features, self._model.feature_means))
-        fills = {name: means[name] for name in team_feature_names(self.settings.metrics)}
+        fills = {name: means[name] for name in team_feature_names(self.settings)}
         features = tables.join(matchups).fillna(fills)
         return self._model.predict(features).select("matchup_id", "pred")

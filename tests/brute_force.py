@@ -72,11 +72,13 @@ def features(matchups: pd.DataFrame, season: int, data_dir: str, settings: Setti
     if settings.as_written:
         past = past.drop_duplicates(PAIR)
         ranks = ranks[ranks.index.isin(past.team1_id)]
+    spans = {"mean": (0, "mean"), "last": (season - 1, recent)}
+    spans.update(mean2=(season - 2, recent), mean3=(season - 3, recent))
     for team in PAIR:
         by, prefix = (team, "opp_") if settings.as_written and team == PAIR[1] else (PAIR[0], "")
         values = [
             past[past.season >= since].groupby(by)[prefix + name].agg(how)
-            for since, how in ((0, "mean"), (season - 1, recent), (season - 2, recent))
+            for since, how in map(spans.get, settings.horizons)
             for name in settings.metrics
         ]
         for per_team in (*values, ranks.ordinal_rank):

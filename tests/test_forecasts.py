@@ -87,7 +87,7 @@ def test_win_model(spark, odd_dir, query, settings):
     training = brute_force.training_examples(odd_dir, settings)
     c = brute_force.best_c(odd_dir, settings)
     weights = brute_force.fit(training.scaled(), training.y, c)
-    terms = ["intercept", *feature_names(CORE_METRICS)]
+    terms = ["intercept", *feature_names(DEFAULTS)]
     wanted = [{"term": term, "weight": weight, "c": c} for term, weight in zip(terms, weights)]
     assert_same_values(query(spark, odd_dir), wanted)
 
@@ -156,6 +156,14 @@ def test_metric_set_comparison(spark, odd_dir):
     assert_same_values(forecasts.metric_set_comparison(spark, odd_dir), wanted)
 
 
+def test_horizon_comparison(spark, odd_dir):
+    wanted = [
+        {"horizons": names, **backtest(odd_dir, replace(BACKTEST, horizons=tuple(names.split())))}
+        for names in ("mean", "mean last", "mean last mean2", "mean last mean2 mean3")
+    ]
+    assert_same_values(forecasts.horizon_comparison(spark, odd_dir), wanted)
+
+
 def test_history_variant_comparison(spark, odd_dir):
     variants = {
         "base": BACKTEST,
@@ -169,7 +177,7 @@ def test_history_variant_comparison(spark, odd_dir):
 def test_streamed_requests_take_training_means(spark, odd_dir):
     training = brute_force.training_examples(odd_dir, DEFAULTS)
     rows = brute_force.stated("unfilled_features", odd_dir).query("phase.isna()")
-    x = rows[feature_names(CORE_METRICS)].to_numpy(float)
+    x = rows[feature_names(DEFAULTS)].to_numpy(float)
     filled = brute_force.Examples(rows, np.where(np.isnan(x), training.x.mean(axis=0), x))
     weights = brute_force.fit(training.scaled(), training.y, 1.0)
     wanted = rows.assign(pred=brute_force.predict(filled.scaled(training), weights))

@@ -10,6 +10,8 @@ from hoopcast.operators.logistic import MissingFeatureError
 from hoopcast.plans.backfill import TrainingStore
 from hoopcast.plans.experiments import run_backtests
 from hoopcast.plans.forecast import run_forecast
+from hoopcast.plans.loading import DeliveryStore
+from hoopcast.plans.merging import GameStore, RankingStore
 from hoopcast.queries import features
 from hoopcast.queries.catalog import all_queries
 from hoopcast.settings import Settings
@@ -150,6 +152,23 @@ def test_a_large_csv_file_is_split_without_losing_lines(spark, tmp_path):
         inputs.table("team_rankings")
 
 
+def test_upkeep_commands_share_an_output_folder(spark, odd_dir, tmp_path):
+    folder = str(tmp_path)
+    for command in ("merge-rankings", "load", "merge-games", "backfill"):
+        cli.main([command, odd_dir, folder, "--train-offset", "0"])
+    ledger = DeliveryStore(spark, folder).ledger().collect()
+    assert sum(row.data_lines for row in ledger) == len(brute_force.delivered_lines(odd_dir))
+    assert not RankingStore(spark, folder).read().where("delivery_id IS NOT NULL").isEmpty()
+    assert_same_rows(GameStore(spark, folder).read(), expected("apply_game_updates", odd_dir))
+    assert TrainingStore(spark, folder).complete_seasons() == [2017]
+
+
+def test_a_missing_table_is_named(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["forecast", str(tmp_path), str(tmp_path)])
+    assert "tourney_games.csv" in capsys.readouterr().err
+
+
 def test_named_queries_from_the_command_line(spark, odd_dir, tmp_path, capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

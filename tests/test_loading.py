@@ -1,12 +1,15 @@
 """Loading delivered files and merging corrections, also across stops and reruns."""
 
 from collections import Counter
+from itertools import product
 
 import pytest
 
+from hoopcast.functions.csv_text import fields
 from hoopcast.plans.loading import DeliveryStore
 from hoopcast.plans.merging import GameStore, RankingStore
 from hoopcast.queries import loading, streams
+from hoopcast.runtime import small_table
 from hoopcast.schemas import RANKING_KEY
 from hoopcast.sources.csv_inputs import INPUT_KINDS, parse_deliveries
 from hoopcast.sources.inputs import Inputs
@@ -51,6 +54,12 @@ def merged_rankings(data_dir):
     return list({tuple(row[name] for name in RANKING_KEY): row for row in candidates}.values())
 
 
+def test_every_short_line_splits_as_a_reader_of_characters_would(spark):
+    lines = ["".join(chars) for size in range(1, 8) for chars in product('a,"', repeat=size)]
+    split = small_table(spark, zip(lines), "line string").selectExpr("line", fields("line"))
+    assert dict(split.collect()) == {line: brute_force.split_line(line) for line in lines}
+
+
 def test_game_files(spark, odd_dir):
     games = accepted(odd_dir, "regular", "tourney")
     wanted = [{**row, "phase": row["input_kind"]} for row in games]

@@ -65,3 +65,4 @@ def test_empty_folds_have_no_score_and_ties_go_to_the_smallest_c(spark):
     search = cross_validate(blocks, [10.0, 0.1, 1.0], folds=3)
     assert [score[3:6] for score in search.scores[:3]] == [(2, 2, 1.0), (2, 2, 1.0), (4, 0, None)]
     assert search.best_model().c == 0.1
+    assert search.best_model("log_loss").c == 10.0

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from hoopcast.operators import skew
 from hoopcast.operators.ordering import cut_into_runs, expanding_medians
-from hoopcast.operators.skew import Lookup, attach, repeat_rows, salted_join
+from hoopcast.operators.skew import (
+    Lookup,
+    attach,
+    hot_keys,
+    repeat_rows,
+    repeated_joins,
+    salted_join,
+)
 from hoopcast.queries import box_scores, features, head_to_head
 from hoopcast.runtime import small_table
 
@@ -45,6 +52,14 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, as_if_large, how):
     assert sorted(salted.collect(), key=str) == sorted(plain.collect(), key=str)
 
 
+def test_repeated_joins_shuffle_only_the_table(spark, skewed, as_if_large, capsys):
+    with repeated_joins(skewed, ["team"], hot_keys(skewed, ["team"])) as join:
+        joined = join(spark.range(3).selectExpr("int(id) AS team"))
+        assert plan_of(joined, capsys).count("ENSURE_REQUIREMENTS") == 1
+        assert dict(joined.groupBy("team").count().collect()) == {0: ROWS / 2, 1: 1}
+        assert largest_task(joined) < ROWS / 3
+
+
 def test_only_tables_measured_small_are_broadcast(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 1_000)
     fits = {

@@ -119,6 +119,12 @@ def test_a_system_enters_and_leaves_the_consensus(spark, tmp_path):
     assert after(("drifting", 3, 10), ("steady", 1, 7)) == {1: 8}
 
 
+@pytest.mark.parametrize("name", ["history", "head-to-head", "team-form", "deliveries", "delays"])
+def test_streams_start_from_the_command_line(inputs, tmp_path, name):
+    cli.main(["stream", name, inputs.folder, str(tmp_path)])
+    assert (tmp_path / "checkpoint" / "commits" / "0").exists()
+
+
 def test_a_replay_comes_in_several_batches(spark, odd_dir, tmp_path):
     job = UpdateDelayStream(spark, str(tmp_path))
     query = job.start(replay(Inputs(spark, odd_dir), "game_updates"))
