@@ -1,13 +1,16 @@
-"""Looking at paths through Hadoop's file system layer, so that object stores work as well."""
+"""Paths, seen through Hadoop's file system layer, so that object stores work as well."""
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# All that a write of ours, finished or not, leaves in its folder.
+_OWN_ENTRIES = "{part-*,season=*,_*,.*}"
+
 
 def literal(path: str) -> str:
     """The path with its wildcard characters escaped, for readers that take patterns."""
@@ -27,11 +30,28 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the finished folders in ``path``."""
-    file_system, pattern = _resolve(spark, f"{literal(path)}/*/{SUCCESS_MARKER}")
-    markers = file_system.globStatus(pattern) or []
+    markers = _matches(spark, f"{literal(path)}/*/{SUCCESS_MARKER}")
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier result at ``path``, and nothing else."""
+    spark = rows.sparkSession
+    is_file = any(found.isFile() for found in _matches(spark, literal(path)))
+    entries, own = (len(_matches(spark, f"{literal(path)}/{name}")) for name in ("*", _OWN_ENTRIES))
+    if is_file or entries > own:
+        raise FileExistsError(f"{path} holds something other than an earlier result")
+    return rows.write.mode("overwrite").options(
+        partitionOverwriteMode="static",
+        **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"},
+    )
+
+
+def _matches(spark: SparkSession, pattern: str):
+    file_system, location = _resolve(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from hoopcast.sources.filesystem import literal, replacing
+
 
 def write_predictions(predictions: DataFrame, folder: str) -> str:
     """Write ``<folder>/predictions.csv`` with the header ``ID,Pred`` and return its path."""
@@ -23,21 +25,20 @@ def write_requests(matchups: DataFrame, folder: str) -> str:
 def write_report(rows: DataFrame, folder: str, name: str) -> str:
     """Write ``<folder>/reports/<name>.parquet`` and return its path."""
     path = f"{folder}/reports/{name}.parquet"
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return path
 
 
 def write_history(history: DataFrame, folder: str) -> DataFrame:
     """Write ``<folder>/history``, partitioned by season, and return the table as read back."""
     path = f"{folder}/history"
-    writer = history.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("season").parquet(path)
-    stored = history.sparkSession.read.schema(history.schema).parquet(path)
+    replacing(history, path).partitionBy("season").parquet(path)
+    stored = history.sparkSession.read.schema(history.schema).parquet(literal(path))
     return stored.selectExpr(history.columns)
 
 
 def _write_csv(rows: DataFrame, path: str) -> str:
-    rows.write.mode("overwrite").csv(
+    replacing(rows, path).csv(
         path,
         header=True,
         escape='"',

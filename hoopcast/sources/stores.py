@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.runtime import small_table
-from hoopcast.sources.filesystem import finished_subfolders, is_finished, literal
+from hoopcast.sources.filesystem import finished_subfolders, is_finished, literal, replacing
 
 CHANGES_PER_SNAPSHOT = 16
 
@@ -35,8 +35,7 @@ class AppendTable:
             # A replayed micro-batch must still be computed for its stream to save its state.
             rows.write.format("noop").mode("append").save()
             return
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(folder)
+        replacing(rows, folder).parquet(folder)
 
     def read(self, parts: Sequence[str] | None = None, with_part: bool = False) -> DataFrame:
         """The rows of the given parts, or of all finished ones; ``with_part`` adds their name."""

@@ -39,7 +39,7 @@ class HistoryStream(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         key = ["season", "day_num", "w_team_id", "l_team_id"]
         values = [f"{side}_{name}" for side in "wl" for name in CORE_METRICS]
-        return sightings(with_metrics(stream, CORE_METRICS).select(*key, *values))
+        return sightings(with_metrics(stream, CORE_METRICS).select(*key, *values), key)
 
     def store(self, batch: DataFrame, version: int) -> None:
         games = batch.where("is_new")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -54,13 +55,16 @@ class StreamJob(ABC):
         return self.read()
 
 
-def sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a batch, with ``is_new`` true if no earlier batch held it.
+def sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key in a batch, with ``is_new`` true if no earlier batch held that key.
 
     This is ``dropDuplicates`` as an aggregate, for the ``update`` output mode: copies of one row
     are then merged before the shuffle instead of all going to one task. In a stream the current
     time is that of the batch, also when the batch is run again.
     """
-    is_new = exprs("min(batch_time) = max(batch_time) AS is_new")
-    stamped = stream.selectExpr("*", "current_timestamp() AS batch_time")
-    return stamped.groupBy(*stream.columns).agg(*is_new)
+    values = (f"first({name}) AS {name}" for name in stream.columns if name not in keys)
+    return (
+        stream.selectExpr("*", "current_timestamp() AS batch_time")
+        .groupBy(*keys)
+        .agg(*exprs(*values, "min(batch_time) = max(batch_time) AS is_new"))
+    )

@@ -76,7 +76,7 @@ class UpdateDelayStream(StreamJob):
             "date(issued_at) AS issue_date",
             "double(CAST(received_at - issued_at AS decimal(20, 6))) AS delay",
         )
-        return sightings(messages)
+        return sightings(messages, ["update_id"])
 
     def store(self, batch: DataFrame, version: int) -> None:
         arrived = batch.where("is_new").selectExpr(

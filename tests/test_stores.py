@@ -5,6 +5,7 @@ from unittest import mock
 import pytest
 
 from hoopcast.runtime import scratch_folder, shared_folder, small_table
+from hoopcast.sources.outputs import write_predictions
 from hoopcast.sources.stores import AppendTable, KeyedTable
 from tests.support import Stop, stopping_at
 
@@ -34,6 +35,16 @@ def test_upserts_match_a_dictionary_across_snapshots(spark, tmp_path, monkeypatc
     assert len(list(tmp_path.glob("*-snapshot"))) == 2
 
 
+@pytest.mark.parametrize("name", ["predictions.csv", "predictions.csv/notes.txt"])
+def test_only_an_earlier_result_is_replaced(spark, tmp_path, name):
+    foreign = tmp_path / name
+    foreign.parent.mkdir(exist_ok=True)
+    foreign.write_text("not ours")
+    with pytest.raises(FileExistsError):
+        write_predictions(small_table(spark, [], "matchup_id string, pred double"), str(tmp_path))
+    assert foreign.read_text() == "not ours"
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert scratch_folder(spark, "x").startswith(shared_folder(spark) + "/x-")
     assert scratch_folder(spark, "x") != scratch_folder(spark, "x")
