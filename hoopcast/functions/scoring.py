@@ -6,6 +6,9 @@ PROBABILITY_FLOOR = 1e-15
 # The probability that ``pred`` gave to what happened, ``result``.
 TRUE_RESULT_PROBABILITY = "if(result = 1, pred, 1 - pred)"
 
+# 1 if ``pred`` called the result rightly, else 0. A win is called above a half.
+RIGHT_CALL = "int((pred > 0.5) = (result = 1))"
+
 
 def logistic(log_odds: str) -> str:
     """SQL for the probability that the log odds stand for."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from hoopcast.functions.expressions import exprs, in_seasons, seasons_after, sums_and_counts
 from hoopcast.operators.first_meetings import LEGACY_ORDER, first_meeting_spans
 from hoopcast.operators.history import team_games
-from hoopcast.operators.ordering import expanding_medians
+from hoopcast.operators.medians import team_medians
 from hoopcast.operators.skew import salted_join
 from hoopcast.runtime import shuffle_partitions
 from hoopcast.settings import HORIZONS, Settings
@@ -98,25 +98,8 @@ def form_by_season(games: DataFrame, settings: Settings) -> DataFrame:
 
 def median_form_by_season(games: DataFrame, settings: Settings) -> DataFrame:
     """Every team's exact median of each metric over all history, going into each feature season."""
-    metrics, seasons = settings.metrics, settings.feature_seasons
-    sides = team_games(games.where(in_seasons(settings.history_seasons)), metrics)
-    doubles = ", ".join(f"double({name})" for name in metrics)
-    values = sides.selectExpr("*", f"posexplode(array({doubles})) AS (metric, value)")
-    with_history = (
-        sides.groupBy("team_id")
-        .agg(*exprs("min(season) AS debut"))
-        .selectExpr("team_id", f"{seasons_after('debut', seasons)} AS as_of")
-    )
-    columns = (
-        f"max(median) FILTER (WHERE metric = {index}) AS {name}_median"
-        for index, name in enumerate(metrics)
-    )
-    return (
-        expanding_medians(values, ["team_id", "metric"], seasons)
-        .unionByName(with_history, allowMissingColumns=True)
-        .groupBy(*exprs("as_of AS season"), "team_id")
-        .agg(*exprs(*columns))
-    )
+    sides = team_games(games.where(in_seasons(settings.history_seasons)), settings.metrics)
+    return team_medians(sides, settings.metrics, settings.feature_seasons)
 
 
 def rolling_form(games: DataFrame, metrics: Sequence[str], days: int = 30) -> DataFrame:

@@ -6,7 +6,8 @@ The intercept is not penalised.
 Choosing ``c`` takes some fifty fits. With ``pyspark.ml`` each would make its own hundred or so
 passes over the training rows. There are few features, so Newton's method is affordable instead: it
 reaches the exact optimum in about seven steps, and tasks sum the gradients and Hessians of all
-fits in the same pass.
+fits in the same pass. Fits that are about to try nearly the same coefficients try the very same,
+which are then evaluated once. The more rows there are, the less ``c`` matters and the more fits do.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ MAX_PASSES = 200
 # taken, and Newton's method squares the remaining error with it.
 TOLERANCE = 1e-10
 
+# A step that promised a share d of the objective leaves more than this times d squared to be
+# gained, so a fit may miss its own next trial by as much without falling behind.
+STEP_ERROR = 0.001
+
 
 class MissingFeatureError(ValueError):
     """A feature has no value for some training rows, even after gaps were filled."""
@@ -91,6 +96,7 @@ def fit_models(blocks: FeatureBlocks, problems: Sequence[Problem]) -> list[WinMo
         active = [fit for fit in fits if not fit.done]
         if not active:
             return [fit.model(blocks) for fit in fits]
+        _share_trials(active)
         points = [_Point(fit.problem.scaler, fit.problem.segments, fit.trial) for fit in active]
         sums = blocks.sum_over(partial(_sums_per_point, _loss_and_derivatives, points))
         for index, fit in enumerate(active):
@@ -129,22 +135,33 @@ class _NewtonFit:
         self.penalty = np.array([0.0] + [1.0] * len(problem.scaler.ranges))
         self.best = self.trial = np.zeros_like(self.penalty)
         self.best_objective = np.inf
+        self.hessian = np.diag(self.penalty)
+        self.leeway = 0.0
         self.done = False
 
+    def may_follow(self, other: _NewtonFit) -> bool:
+        if other.problem.scaler != self.problem.scaler:
+            return False
+        detour = other.trial - self.trial
+        return detour @ self.hessian @ detour < self.leeway
+
     def advance(self, sums: np.ndarray) -> None:
         size = len(self.trial)
         loss, gradient, triangle = np.split(self.problem.c * sums, [1, 1 + size])
         objective = loss[0] + self.penalty @ self.trial**2 / 2
         if objective > self.best_objective * (1 + TOLERANCE):
-            self.trial = (self.best + self.trial) / 2
+            self.trial, self.leeway = (self.best + self.trial) / 2, 0.0
             return
         gradient = gradient + self.penalty * self.trial
         hessian = np.zeros((size, size))
         hessian[np.triu_indices(size)] = hessian.T[np.triu_indices(size)] = triangle
-        step = np.linalg.solve(hessian + np.diag(self.penalty), gradient)
+        self.hessian = hessian + np.diag(self.penalty)
+        step = np.linalg.solve(self.hessian, gradient)
+        promise = gradient @ step / objective
         self.best, self.best_objective = self.trial, objective
         self.trial = self.trial - step
-        self.done = gradient @ step <= TOLERANCE * objective
+        self.leeway = objective * max(STEP_ERROR * promise**2, TOLERANCE / 100)
+        self.done = promise <= TOLERANCE
 
     def model(self, blocks: FeatureBlocks) -> WinModel:
         scaler, segments, c = self.problem
@@ -153,6 +170,16 @@ class _NewtonFit:
         return WinModel(scaler, tuple(weights), intercept, c, means, blocks.row_count(segments))
 
 
+def _share_trials(fits: Sequence[_NewtonFit]) -> None:
+    """Move each fit's trial onto that of an earlier fit, if one lies within its leeway."""
+    leaders = []
+    for fit in fits:
+        if leader := next(filter(fit.may_follow, leaders), None):
+            fit.trial = leader.trial
+        else:
+            leaders.append(fit)
+
+
 def _sums_per_point(
     measure: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
     points: Sequence[_Point],

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import exprs, in_seasons
 from hoopcast.operators.skew import Lookup, attach, join_shared
-from hoopcast.schemas import GAME_KEY
+from hoopcast.schemas import GAME_KEY, RANKING_KEY
 
 # Orders a team's ranks in one system: a later day is more recent, and within a day the lower rank.
 # One number instead of a struct keeps the aggregates hash-based.
@@ -123,16 +123,20 @@ def final_rank_spread(rankings: DataFrame, field_size: int) -> DataFrame:
 
 
 def system_accuracy(games: DataFrame, rankings: DataFrame) -> DataFrame:
-    """How often each system's latest list before a game favoured its winner; a tie counts half."""
+    """How often each system's latest list before a game favoured its winner; a tie counts half.
+
+    A team's ranks in one system are cut to one per day before they are gathered in a timeline.
+    """
     winner_first = exprs("w_team_id AS team1_id", "l_team_id AS team2_id")
     distinct = games.groupBy("season", "day_num", *winner_first).agg(*exprs("count(*) AS copies"))
     players = games.selectExpr("season", "explode(array(w_team_id, l_team_id)) AS team_id")
     ranks = rankings.where("system_name IS NOT NULL AND ordinal_rank IS NOT NULL")
-    listing = f"struct({_RECENCY} AS recency, ranking_day_num, ordinal_rank)"
     timelines = (
         attach(ranks, Lookup.of(players.distinct(), "season", "team_id"), how="left_semi")
+        .groupBy(*RANKING_KEY)
+        .agg(*exprs("min(ordinal_rank) AS ordinal_rank"))
         .groupBy("season", "team_id", "system_name")
-        .agg(*exprs(f"collect_set({listing}) AS lists"))
+        .agg(*exprs("collect_list(struct(ranking_day_num, ordinal_rank)) AS lists"))
     )
     return (
         join_shared(distinct, timelines, item="system_name", value="lists")

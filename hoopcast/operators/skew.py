@@ -17,7 +17,9 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from hoopcast.runtime import materialize, shuffle_partitions
 
+# The most of a lookup table that is sent to every executor, and that one task holds as a hash map.
 BROADCAST_BYTES = 32 * 1024 * 1024
+HASH_MAP_BYTES = 32 * 1024 * 1024
 
 # A key is hot from this many rows on. Hot keys are spotted in a sample; the sample only decides
 # how rows are spread over tasks, never which rows are joined.
@@ -32,19 +34,24 @@ ORIGIN = "origin_partition"
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table that other rows look their keys up in, computed once and measured."""
+    """A table of a row or a few per key that other rows look up, computed once and measured."""
 
     table: DataFrame
     keys: tuple[str, ...]
-    fits_broadcast: bool
+    join_hint: str
 
     @classmethod
     def of(cls, table: DataFrame, *keys: str) -> Lookup:
-        """Materialise ``table`` and check whether it is small enough to broadcast."""
+        """Materialise ``table`` and choose the join that suits its size."""
         size = Observation()
         row_bytes = " + ".join(_bytes_of(field) for field in table.schema)
         stored = materialize(table.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
-        return cls(stored, keys, size.get["bytes"] <= _broadcast_limit(table.sparkSession))
+        return cls(stored, keys, _join_hint(table.sparkSession, size.get["bytes"]))
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the table was measured small enough to be joined without a shuffle."""
+        return self.join_hint == "broadcast"
 
     def on(self, *keys: str, prefix: str = "") -> Lookup:
         """The same table with its keys renamed, in order, and its other columns prefixed."""
@@ -58,7 +65,7 @@ class Lookup:
 
     def hinted(self) -> DataFrame:
         """The table, marked for the join that suits its measured size over any estimate."""
-        return F.broadcast(self.table) if self.fits_broadcast else self.table.hint("merge")
+        return self.table.hint(self.join_hint)
 
 
 def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
@@ -66,13 +73,13 @@ def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
 
     Filter the rows beforehand, since Spark does not move a filter below a salted join.
     """
-    needs_salt = not all(lookup.fits_broadcast for lookup in lookups)
-    joined = with_origin(rows) if needs_salt else rows
+    shuffled = [lookup.keys for lookup in lookups if not lookup.fits_broadcast]
+    hot = hot_keys(rows, *shuffled) if shuffled else []
+    joined = with_origin(rows) if hot else rows
     for lookup in lookups:
-        keys = list(lookup.keys)
-        hot = [] if lookup.fits_broadcast else hot_keys(rows, keys)
-        joined = _join_spread(joined, lookup.hinted(), keys, how, hot)
-    return joined.drop(ORIGIN) if needs_salt else joined
+        to_salt = [] if lookup.fits_broadcast else hot
+        joined = _join_spread(joined, lookup.hinted(), list(lookup.keys), how, to_salt)
+    return joined.drop(ORIGIN) if hot else joined
 
 
 def salted_join(
@@ -149,15 +156,20 @@ def with_origin(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"spark_partition_id() AS {ORIGIN}")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the busiest keys. Any other key is small, or under 1/MAX_HOT_KEYS of the rows."""
+def hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[int]:
+    """Hashes of the busiest keys, found in one pass for the key columns of one or more joins.
+
+    Any other key is small, or holds under 1/MAX_HOT_KEYS of the rows.
+    """
+    hashes = F.array(*(F.xxhash64(*keys) for keys in key_sets))
     busiest = (
         rows.sample(HOT_KEY_SAMPLE, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
+        .select(F.explode(hashes).alias("key_hash"))
+        .groupBy("key_hash")
         .count()
         .where(f"count >= {HOT_KEY_ROWS * HOT_KEY_SAMPLE}")
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS * len(key_sets))
     )
     return [row.key_hash for row in busiest.collect()]
 
@@ -201,9 +213,12 @@ def _salt(
     return salted, lambda table: table.selectExpr("*", every_salt)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return -1 if switched_off else BROADCAST_BYTES
+def _join_hint(spark: SparkSession, table_bytes: int) -> str:
+    """The cheapest join that is safe. Only a merge join can spill, but it sorts both sides."""
+    may_broadcast = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if may_broadcast and table_bytes <= BROADCAST_BYTES:
+        return "broadcast"
+    return "shuffle_hash" if table_bytes <= HASH_MAP_BYTES * shuffle_partitions(spark) else "merge"
 
 
 def _bytes_of(field: StructField) -> str:

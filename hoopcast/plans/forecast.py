@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +15,7 @@ from hoopcast.operators.previews import slice_rows
 from hoopcast.operators.quality import unusable_entries, unusable_requests
 from hoopcast.operators.scaling import Scaler
 from hoopcast.plans.training import FeaturePlan
-from hoopcast.runtime import materialize
+from hoopcast.runtime import concurrently, materialize
 from hoopcast.settings import DEFAULTS, Settings
 from hoopcast.sources.inputs import Inputs
 from hoopcast.sources.models import load_model, save_model
@@ -44,7 +44,7 @@ class Outcome:
 def run_forecast(inputs: Inputs, output_folder: str, settings: Settings = DEFAULTS) -> Outcome:
     """Train on the seasons before ``settings.predict_season``, then predict that season.
 
-    For the competition season, every valid request is scored and ``predictions.csv`` is written.
+    For the competition season, every valid request is scored and ``predictions`` is written as CSV.
     For an earlier season, both views of its tournament games are scored and the log loss is
     reported instead; no predictions are written. Either way the model is saved, and unusable input
     is set aside, in ``output_folder``. A rerun replaces all of these.
@@ -57,11 +57,15 @@ def run_forecast(inputs: Inputs, output_folder: str, settings: Settings = DEFAUL
     tested = plan.tournaments(range(season, season + 1)) if settings.is_backtest else plan.requests
     model, features = plan.fit_for(tested)
     log.info("fitted the win model on %d rows with c = %g", model.train_rows, model.c)
-    save_model(inputs.spark, model, settings, output_folder)
     unusable = unusable_input(inputs, with_requests=not settings.is_backtest)
-    write_report(unusable, output_folder, "set_aside")
-
-    scored = score(model, features, settings)
+    scored, *_ = concurrently(
+        inputs.spark,
+        [
+            partial(score, model, features, settings),
+            partial(save_model, inputs.spark, model, settings, output_folder),
+            partial(write_report, unusable, output_folder, "set_aside"),
+        ],
+    )
     if settings.is_backtest:
         return _backtest_outcome(model, scored, season)
     return _publish(model, scored, output_folder)
@@ -70,7 +74,7 @@ def run_forecast(inputs: Inputs, output_folder: str, settings: Settings = DEFAUL
 def run_scoring(
     plan: FeaturePlan, model_folder: str, output_folder: str, features: DataFrame | None = None
 ) -> Outcome:
-    """Score the requests with the model saved in ``model_folder`` and write ``predictions.csv``.
+    """Score the requests with the model saved in ``model_folder`` and write ``predictions``.
 
     Settings that make other features than the model knows are refused. Pass the requests'
     ``features`` if they are already at hand.

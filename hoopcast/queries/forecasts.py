@@ -24,6 +24,7 @@ from hoopcast.sources.models import save_model
 _LAST_PLAYED = DEFAULTS.competition_season - 1
 _BACKTEST = replace(DEFAULTS, predict_season=_LAST_PLAYED)
 _WALK_FORWARD_SEASONS = range(DEFAULTS.competition_season - 10, DEFAULTS.competition_season)
+_SIZES_AND_LOSS = ("train_rows", "test_rows", "log_loss")
 
 
 def forecast_submission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,13 @@ def baseline_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of the last ten tournaments scored by a model trained on the seasons before it."""
     summary = _walk_forward(Inputs(spark, data_dir)).summary().where("test_rows > 0")
-    return summary.selectExpr("int(trial) AS season", "* EXCEPT (trial)")
+    return summary.selectExpr("int(trial) AS season", *_SIZES_AND_LOSS, "brier")
+
+
+def walk_forward_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of results that those backtests called rightly, which is what ``c`` is tuned on."""
+    summary = _walk_forward(Inputs(spark, data_dir)).summary().where("test_rows > 0")
+    return summary.selectExpr("int(trial) AS season", "test_rows", "accuracy")
 
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +130,7 @@ def training_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     offsets = range(len(_BACKTEST.history_seasons) - 1)
     trials = {str(offset): replace(_BACKTEST, train_offset=offset) for offset in offsets}
     summary = run_backtests(Inputs(spark, data_dir), trials).summary()
-    return summary.selectExpr("int(trial) AS train_offset", "* EXCEPT (trial, brier)")
+    return summary.selectExpr("int(trial) AS train_offset", *_SIZES_AND_LOSS)
 
 
 def metric_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +142,7 @@ def metric_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.selectExpr(
         "int(split_part(trial, ' ', 1)) AS metric_count",
         "int(split_part(trial, ' ', 2)) AS feature_count",
-        "* EXCEPT (trial, brier)",
+        *_SIZES_AND_LOSS,
     )
 
 
@@ -144,7 +151,7 @@ def horizon_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = (tuple(HORIZONS)[: count + 1] for count in range(len(HORIZONS)))
     trials = {" ".join(horizons): replace(_BACKTEST, horizons=horizons) for horizons in lists}
     summary = run_backtests(Inputs(spark, data_dir), trials).summary()
-    return summary.withColumnRenamed("trial", "horizons")
+    return summary.selectExpr("trial AS horizons", *_SIZES_AND_LOSS, "brier")
 
 
 def history_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +162,7 @@ def history_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "tourney_only": replace(_BACKTEST, phases=(TOURNEY,)),
     }
     summary = run_backtests(Inputs(spark, data_dir), trials).summary()
-    return summary.selectExpr("trial AS variant_name", "* EXCEPT (trial, brier)")
+    return summary.selectExpr("trial AS variant_name", *_SIZES_AND_LOSS)
 
 
 def _run(spark: SparkSession, data_dir: str, settings: Settings) -> Outcome:

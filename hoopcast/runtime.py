@@ -32,6 +32,8 @@ SESSION_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Training rows cross to Python as packed matrices; small batches keep both sides busy.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # One forecast compiles more stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -9,6 +9,8 @@ TOURNEY = "tourney"
 REGULAR = "regular"
 PHASES = (TOURNEY, REGULAR)
 
+DELIVERIES = "csv_deliveries"
+
 # Rows that agree in these columns are copies of one game.
 GAME_KEY = ("phase", "season", "day_num", "w_team_id", "l_team_id")
 RANKING_KEY = ("season", "ranking_day_num", "system_name", "team_id")
@@ -75,7 +77,7 @@ TABLE_SCHEMAS = {
         "update_id bigint, issued_at timestamp_ntz, received_at timestamp_ntz, is_void boolean, "
         f"phase string, {ddl(GAME_FIELDS)}"
     ),
-    "csv_deliveries": (
+    DELIVERIES: (
         "delivery_id bigint, input_kind string, delivered_at timestamp_ntz, file_text string"
     ),
 }

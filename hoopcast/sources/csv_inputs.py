@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from hoopcast.functions import csv_text, identifiers
 from hoopcast.functions.expressions import exprs
@@ -42,6 +43,26 @@ INPUT_KINDS = {
 }
 
 
+def read_inbox(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The files that senders drop into ``<folder>/<input_kind>/``, one delivery per non-empty file.
+
+    A file's modification time is its ``delivered_at``. Its ``delivery_id`` is a hash of that time,
+    its kind and its name, so every run gives a file the same id.
+    """
+    files = reader.schema("value string").text(folder, wholetext=True, recursiveFileLookup=True)
+    return files.selectExpr(
+        "make_valid_utf8(value) AS file_text",
+        "split_part(_metadata.file_path, '/', -2) AS input_kind",
+        "_metadata.file_name",
+        "unix_micros(_metadata.file_modification_time) AS modified",
+    ).selectExpr(
+        "xxhash64(input_kind, file_name, modified) AS delivery_id",
+        "input_kind",
+        "timestampadd(MICROSECOND, modified, TIMESTAMP_NTZ '1970-01-01') AS delivered_at",
+        "file_text",
+    )
+
+
 def parse_deliveries(deliveries: DataFrame, input_kind: str) -> DataFrame:
     """Parse the ``file_text`` of the deliveries of one kind.
 

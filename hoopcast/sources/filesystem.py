@@ -1,16 +1,17 @@
-"""Paths, seen through Hadoop's file system layer, so that object stores work as well."""
+"""Paths, seen through Hadoop's file system layer, so that object stores work as well.
+
+Every write goes to a folder that does not exist yet, and counts once Spark has marked it as
+finished. Nothing that an earlier run left behind is ever changed or removed.
+"""
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
-# All that a write of ours, finished or not, leaves in its folder.
-_OWN_ENTRIES = "{part-*,season=*,_*,.*}"
-
 
 def literal(path: str) -> str:
     """The path with its wildcard characters escaped, for readers that take patterns."""
@@ -23,33 +24,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark job wrote the folder to the end."""
-    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+def subfolders(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """The sorted names in ``path`` that match the wildcard pattern."""
+    return sorted(each.getName() for each in _matches(spark, f"{literal(path)}/{pattern}"))
 
 
-def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names of the finished folders in ``path``."""
-    markers = _matches(spark, f"{literal(path)}/*/{SUCCESS_MARKER}")
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+def finished_subfolders(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Those of the ``subfolders`` that a Spark job wrote to the end."""
+    markers = _matches(spark, f"{literal(path)}/{pattern}/{SUCCESS_MARKER}")
+    return sorted(marker.getParent().getName() for marker in markers)
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier result at ``path``, and nothing else."""
-    spark = rows.sparkSession
-    is_file = any(found.isFile() for found in _matches(spark, literal(path)))
-    entries, own = (len(_matches(spark, f"{literal(path)}/{name}")) for name in ("*", _OWN_ENTRIES))
-    if is_file or entries > own:
-        raise FileExistsError(f"{path} holds something other than an earlier result")
-    return rows.write.mode("overwrite").options(
-        partitionOverwriteMode="static",
-        **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"},
-    )
+def write_folder(rows: DataFrame, folder: str, file_format: str = "parquet", **options) -> None:
+    """Write a new folder and mark it as finished, even if the session has markers switched off."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.save(folder, file_format, "errorifexists", **options)
 
 
-def _matches(spark: SparkSession, pattern: str):
+def _matches(spark: SparkSession, pattern: str) -> list:
     file_system, location = _resolve(spark, pattern)
-    return file_system.globStatus(location) or []
+    return [status.getPath() for status in file_system.globStatus(location) or []]
 
 
 def _resolve(spark: SparkSession, path: str):

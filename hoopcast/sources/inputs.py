@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopcast.operators.history import combine_phases, in_phase
 from hoopcast.operators.seeds import seed_numbers
 from hoopcast.runtime import scratch_folder, small_table
-from hoopcast.schemas import REGULAR, TABLE_SCHEMAS
+from hoopcast.schemas import DELIVERIES, REGULAR, TABLE_SCHEMAS
 from hoopcast.sources import filesystem
-from hoopcast.sources.csv_inputs import INPUT_KINDS, parse_files
+from hoopcast.sources.csv_inputs import INPUT_KINDS, parse_files, read_inbox
+from hoopcast.sources.versions import current_version
 
 _KIND_OF_TABLE = {kind.table: name for name, kind in INPUT_KINDS.items()}
 
@@ -21,8 +22,11 @@ class Inputs:
     """Finds and reads input tables, always by column name and with declared types.
 
     A table lies at ``<folder>/<name>.parquet``. The five inputs of the forecast may lie at
-    ``<folder>/<name>.csv`` instead. Either can be one file or a folder of files. ``paths`` names
-    tables that lie elsewhere; a path that ends in ``.csv`` is read as CSV.
+    ``<folder>/<name>.csv`` instead. Either can be one file or a folder of files. The deliveries may
+    be the delivered files themselves, in ``<folder>/csv_deliveries.csv/<input_kind>/``.
+
+    ``paths`` names tables that lie elsewhere, which may be results of other jobs. A path that ends
+    in ``.csv`` is read as CSV.
     """
 
     def __init__(
@@ -39,8 +43,9 @@ class Inputs:
     def path_of(self, name: str) -> str:
         """Where the named table lies."""
         if name in self._paths:
-            return self._paths[name]
-        formats = ("parquet", "csv") if name in _KIND_OF_TABLE else ("parquet",)
+            path = str(self._paths[name]).rstrip("/")
+            return current_version(self.spark, path) or path
+        formats = ("parquet", "csv") if name in (*_KIND_OF_TABLE, DELIVERIES) else ("parquet",)
         candidates = [f"{self.folder}/{name}.{extension}" for extension in formats]
         for path in candidates:
             if filesystem.exists(self.spark, path):
@@ -50,11 +55,7 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         """The named table of ``schemas.TABLE_SCHEMAS``."""
         if name not in self._tables:
-            path = self.path_of(name)
-            if path.endswith(".csv"):
-                self._tables[name] = self._read_csv(path, _KIND_OF_TABLE[name])
-            else:
-                self._tables[name] = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+            self._tables[name] = self._read(name, self.path_of(name))
         return self._tables[name]
 
     @cached_property
@@ -87,6 +88,15 @@ class Inputs:
         none = small_table(self.spark, [], "table_name string, line_text string, reason string")
         return reduce(DataFrame.unionByName, self._rejected, none)
 
+    def _read(self, name: str, path: str) -> DataFrame:
+        if not path.endswith(".csv"):
+            return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+        if name == DELIVERIES:
+            return read_inbox(self.spark.read, path)
+        if name not in _KIND_OF_TABLE:
+            raise ValueError(f"table {name} can only be read from Parquet")
+        return self._read_csv(path, _KIND_OF_TABLE[name])
+
     def _read_csv(self, path: str, input_kind: str) -> DataFrame:
         """Parse once into scratch Parquet, since jobs scan a table repeatedly for a few columns."""
         kind = INPUT_KINDS[input_kind]

@@ -13,7 +13,7 @@ from hoopcast.operators.logistic import WinModel
 from hoopcast.operators.scaling import FeatureRange, Scaler
 from hoopcast.runtime import concurrently, small_table
 from hoopcast.settings import Settings
-from hoopcast.sources.filesystem import is_finished, literal, replacing
+from hoopcast.sources.versions import current_version, publish, read_current
 
 INTERCEPT = "intercept"
 
@@ -32,7 +32,7 @@ def save_scaler(spark: SparkSession, scaler: Scaler, folder: str) -> DataFrame:
 
 def load_scaler(spark: SparkSession, folder: str) -> Scaler:
     """Read what ``save_scaler`` wrote."""
-    rows = _read(spark, _RANGE_SCHEMA, f"{folder}/feature_ranges").collect()
+    rows = read_current(spark, f"{folder}/feature_ranges", _RANGE_SCHEMA).collect()
     return Scaler(tuple(FeatureRange(*row[1:]) for row in sorted(rows)))
 
 
@@ -52,7 +52,7 @@ def save_model(spark: SparkSession, model: WinModel, settings: Settings, folder:
 
 def load_model(spark: SparkSession, settings: Settings, folder: str) -> WinModel:
     """Read what ``save_model`` wrote, provided that ``settings`` make the same features."""
-    stored = _read(spark, _MODEL_SCHEMA, f"{folder}/win_model")
+    stored = read_current(spark, f"{folder}/win_model", _MODEL_SCHEMA)
     intercept, *terms = sorted(stored.collect())
     settings.require_feature_rules(intercept.feature_rules)
     return WinModel(
@@ -67,14 +67,14 @@ def load_model(spark: SparkSession, settings: Settings, folder: str) -> WinModel
 
 def has_model(spark: SparkSession, folder: str) -> bool:
     """Whether ``save_model`` has finished writing to the folder."""
-    return is_finished(spark, f"{folder}/win_model")
+    return current_version(spark, f"{folder}/win_model") is not None
 
 
 def save_totals(spark: SparkSession, totals: SeasonTotals, folder: str) -> None:
     """Write the tables under ``<folder>/season_totals``, replacing earlier ones."""
     compact = replace(totals, wins=meetings_per_season(totals.wins))
     writes = (
-        partial(_write, table, f"{folder}/season_totals/{name}")
+        partial(publish, table, f"{folder}/season_totals/{name}")
         for name, table in vars(compact).items()
     )
     concurrently(spark, writes)
@@ -82,18 +82,10 @@ def save_totals(spark: SparkSession, totals: SeasonTotals, folder: str) -> None:
 
 def load_totals(spark: SparkSession, folder: str) -> SeasonTotals:
     """Read what ``save_totals`` wrote."""
-    paths = (literal(f"{folder}/season_totals/{field.name}") for field in fields(SeasonTotals))
-    return SeasonTotals(*(spark.read.parquet(path) for path in paths))
+    paths = (f"{folder}/season_totals/{field.name}" for field in fields(SeasonTotals))
+    return SeasonTotals(*concurrently(spark, (partial(read_current, spark, p) for p in paths)))
 
 
 def _save(spark: SparkSession, rows: list[tuple], schema: str, path: str) -> DataFrame:
-    _write(small_table(spark, rows, schema).coalesce(1), path)
-    return _read(spark, schema, path)
-
-
-def _write(rows: DataFrame, path: str) -> None:
-    replacing(rows, path).parquet(path)
-
-
-def _read(spark: SparkSession, schema: str, path: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(literal(path))
+    publish(small_table(spark, rows, schema).coalesce(1), path)
+    return read_current(spark, path, schema)

@@ -1,48 +1,43 @@
-"""Results that each run replaces as a whole.
+"""What the batch jobs write: predictions, request lists, reports and the history.
 
-Every function writes to a subfolder with a fixed name, so that nothing else in the given output
-folder is ever touched.
+Each is a result in the sense of ``sources.versions``, under a fixed name in the output folder: a
+rerun replaces it as a whole and never adds rows to it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hoopcast.sources.filesystem import literal, replacing
+from hoopcast.sources.versions import publish, read_current
+
+# Ids are written exactly as they came, with quotes doubled and spaces kept.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_predictions(predictions: DataFrame, folder: str) -> str:
-    """Write ``<folder>/predictions.csv`` with the header ``ID,Pred`` and return its path."""
+    """Write ``<folder>/predictions`` as CSV with the header ``ID,Pred``; return the files' path."""
     columns = predictions.selectExpr("matchup_id AS ID", "pred AS Pred")
-    return _write_csv(columns, f"{folder}/predictions.csv")
+    return publish(columns, f"{folder}/predictions", "csv", **CSV_OPTIONS)
 
 
 def write_requests(matchups: DataFrame, folder: str) -> str:
-    """Write ``<folder>/possible_matchups.csv``, a request list, and return its path."""
-    return _write_csv(matchups.selectExpr("matchup_id AS ID"), f"{folder}/possible_matchups.csv")
+    """Write ``<folder>/possible_matchups`` as a CSV request list; return the files' path."""
+    ids = matchups.selectExpr("matchup_id AS ID")
+    return publish(ids, f"{folder}/possible_matchups", "csv", **CSV_OPTIONS)
 
 
 def write_report(rows: DataFrame, folder: str, name: str) -> str:
-    """Write ``<folder>/reports/<name>.parquet`` and return its path."""
-    path = f"{folder}/reports/{name}.parquet"
-    replacing(rows, path).parquet(path)
-    return path
+    """Write ``<folder>/reports/<name>`` as Parquet; return the files' path."""
+    return publish(rows, f"{folder}/reports/{name}")
 
 
 def write_history(history: DataFrame, folder: str) -> DataFrame:
     """Write ``<folder>/history``, partitioned by season, and return the table as read back."""
     path = f"{folder}/history"
-    replacing(history, path).partitionBy("season").parquet(path)
-    stored = history.sparkSession.read.schema(history.schema).parquet(literal(path))
-    return stored.selectExpr(history.columns)
-
-
-def _write_csv(rows: DataFrame, path: str) -> str:
-    replacing(rows, path).csv(
-        path,
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-    return path
+    publish(history, path, partitionBy="season")
+    return read_current(history.sparkSession, path, history.schema).selectExpr(history.columns)

@@ -1,17 +1,18 @@
 """Parquet tables that jobs can add to and update, and that a stop at any moment leaves intact.
 
-Each write goes to a folder of its own and counts once Spark has marked it as finished. Finished
-folders are never changed or removed. A table expects one writer at a time.
+Each attempt at a write goes to a folder of its own and counts once Spark has marked it as finished.
+No folder is ever changed or removed. A table expects one writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.runtime import small_table
-from hoopcast.sources.filesystem import finished_subfolders, is_finished, literal, replacing
+from hoopcast.sources.filesystem import finished_subfolders, literal, write_folder
 
 CHANGES_PER_SNAPSHOT = 16
 
@@ -23,30 +24,43 @@ class AppendTable:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._folders: dict[str, str] = {}
 
     def parts(self) -> list[str]:
         """The sorted names of the finished parts."""
-        return [name.removeprefix("part=") for name in finished_subfolders(self.spark, self.path)]
+        return self._finished("*")
 
     def append(self, rows: DataFrame, part: str) -> None:
-        """Store ``rows`` as the named part, replacing what an unfinished attempt left of it."""
-        folder = f"{self.path}/part={part}"
-        if is_finished(self.spark, folder):
+        """Store ``rows`` as the named part. What an unfinished attempt left of it is never read."""
+        if self._finished(literal(part)):
             # A replayed micro-batch must still be computed for its stream to save its state.
             rows.write.format("noop").mode("append").save()
             return
-        replacing(rows, folder).parquet(folder)
+        write_folder(rows, f"{self.path}/part={part}.{uuid.uuid4().hex[:8]}")
 
     def read(self, parts: Sequence[str] | None = None, with_part: bool = False) -> DataFrame:
         """The rows of the given parts, or of all finished ones; ``with_part`` adds their name."""
-        parts = self.parts() if parts is None else parts
+        if parts is None:
+            parts = self.parts()
+        elif not self._folders.keys() >= set(parts):
+            self._finished("*")
         schema = f"{self.schema}, part string"
-        rows = small_table(self.spark, [], schema)
         if parts:
             reader = self.spark.read.schema(schema).option("basePath", self.path)
-            folders = (literal(f"{self.path}/part={part}") for part in parts)
-            rows = reader.parquet(*folders).selectExpr(rows.columns)
-        return rows if with_part else rows.drop("part")
+            rows = reader.parquet(*(literal(self._folders[part]) for part in parts))
+        else:
+            rows = small_table(self.spark, [], schema)
+        name = ["substring_index(part, '.', 1) AS part"] if with_part else []
+        return rows.selectExpr("* EXCEPT (part)", *name)
+
+    def _finished(self, pattern: str) -> list[str]:
+        """List the matching finished parts, and note their folders: ``part=<name>.<attempt>``."""
+        found = {
+            folder.removeprefix("part=").partition(".")[0]: f"{self.path}/{folder}"
+            for folder in finished_subfolders(self.spark, self.path, f"part={pattern}.*")
+        }
+        self._folders.update(found)
+        return sorted(found)
 
 
 class KeyedTable:

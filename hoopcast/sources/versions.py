@@ -1,0 +1,41 @@
+"""Results that each run replaces as a whole.
+
+A result is a folder of numbered versions, such as ``v000002.parquet``, and the highest finished one
+is the result. Unlike an overwrite, which begins by deleting, a run that is stopped halfway leaves
+the previous result in force, and jobs that are still reading that one are not disturbed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from hoopcast.sources.filesystem import finished_subfolders, literal, subfolders, write_folder
+
+_DIGITS = 6
+_VERSIONS = f"v{'[0-9]' * _DIGITS}.*"
+
+
+def publish(rows: DataFrame, path: str, file_format: str = "parquet", **options) -> str:
+    """Make ``rows`` the result at ``path``, and return the folder that holds their files."""
+    begun = subfolders(rows.sparkSession, path, _VERSIONS)
+    number = int(begun[-1][1 : 1 + _DIGITS]) + 1 if begun else 1
+    folder = f"{path}/v{number:0{_DIGITS}d}.{file_format}"
+    write_folder(rows, folder, file_format, **options)
+    return folder
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder with the files of the result at ``path``; None if no run has finished one."""
+    finished = finished_subfolders(spark, path, _VERSIONS)
+    return f"{path}/{finished[-1]}" if finished else None
+
+
+def read_current(
+    spark: SparkSession, path: str, schema: StructType | str | None = None
+) -> DataFrame:
+    """The Parquet result at ``path``."""
+    folder = current_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no finished result lies at {path}")
+    return spark.read.load(literal(folder), "parquet", schema)

@@ -7,7 +7,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.runtime import scratch_folder
-from hoopcast.schemas import TABLE_SCHEMAS
+from hoopcast.schemas import DELIVERIES, TABLE_SCHEMAS
+from hoopcast.sources.csv_inputs import read_inbox
 from hoopcast.sources.inputs import Inputs
 
 FILES_PER_BATCH = 1_000
@@ -16,8 +17,13 @@ REPLAY_FILES = 12
 
 
 def follow(inputs: Inputs, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that arrive in the named table's folder."""
-    return _files_in(inputs.spark, inputs.path_of(table), table, files_per_batch)
+    """The files that arrive in the named table's folder: Parquet, or CSV for the deliveries."""
+    folder = inputs.path_of(table)
+    if not folder.endswith(".csv"):
+        return _files_in(inputs.spark, folder, table, files_per_batch)
+    if table != DELIVERIES:
+        raise ValueError(f"{table} streams from Parquet only; stream CSV files as {DELIVERIES}")
+    return read_inbox(inputs.spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
 
 
 def replay(inputs: Inputs, table: str) -> DataFrame:

@@ -49,6 +49,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr("hoopcast.operators.skew.HOT_KEY_SAMPLE", 1.0)
     monkeypatch.setattr("hoopcast.operators.skew.REPEATS_PER_TASK", 7)
     monkeypatch.setattr("hoopcast.operators.ordering.VALUES_PER_SLICE", 16)
+    monkeypatch.setattr("hoopcast.operators.medians.MAX_TEAM_ROWS", 250)
     monkeypatch.setattr("hoopcast.operators.bracket.ENTRANTS_PER_TILE", 2)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

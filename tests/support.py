@@ -75,7 +75,8 @@ def stopping_at(table: str, part: str = "") -> Iterator[None]:
     def append_and_stop(self: AppendTable, rows: DataFrame, name: str) -> None:
         append(self, rows, name)
         if self.path.endswith(f"/{table}") and part in name:
-            Path(self.path, f"part={name}", SUCCESS_MARKER).unlink()
+            (marker,) = Path(self.path).glob(f"part={name}.*/{SUCCESS_MARKER}")
+            marker.unlink()
             raise Stop
 
     with mock.patch.object(AppendTable, "append", append_and_stop):

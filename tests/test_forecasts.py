@@ -26,6 +26,7 @@ def backtest(data_dir, settings, c=1.0):
         "c": c,
         "log_loss": brute_force.log_loss(tested.y, pred),
         "brier": np.mean((tested.y - pred) ** 2),
+        "accuracy": np.nan if np.isnan(pred).any() else np.mean((pred > 0.5) == tested.y),
         "rows": tested.rows.assign(pred=pred),
     }
 
@@ -123,6 +124,10 @@ def test_walk_forward_backtest(spark, odd_dir):
     assert_same_values(forecasts.walk_forward_backtest(spark, odd_dir), walk_forward(odd_dir))
 
 
+def test_walk_forward_accuracy(spark, odd_dir):
+    assert_same_values(forecasts.walk_forward_accuracy(spark, odd_dir), walk_forward(odd_dir))
+
+
 def test_calibration_table(spark, odd_dir):
     seasons = [s["rows"] for s in walk_forward(odd_dir) if not np.isnan(s["log_loss"])]
     pred, result = np.concatenate([rows[["pred", "result"]] for rows in seasons]).T

@@ -17,6 +17,7 @@ from hoopcast.queries.catalog import all_queries
 from hoopcast.settings import Settings
 from hoopcast.sources.csv_inputs import INPUT_KINDS
 from hoopcast.sources.inputs import Inputs
+from hoopcast.sources.versions import read_current
 from tests import brute_force, league
 from tests.support import Stop, assert_same_rows, expected, stopping_at
 
@@ -34,9 +35,9 @@ def csv_dir(tmp_path_factory):
     return str(folder)
 
 
-def written_rows(folder, header):
+def written_rows(result, header):
     rows = []
-    for path in folder.glob("part-*.csv"):
+    for path in max(result.glob("v*.csv")).glob("part-*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             first, *rest = csv.reader(file)
         assert first == header
@@ -48,7 +49,7 @@ def check_predictions(folder, data_dir, settings, c):
     tested = brute_force.request_examples(data_dir, settings)
     wanted = zip(tested.rows.matchup_id, brute_force.predictions(tested, data_dir, settings, c))
     wanted_ids, wanted_preds = zip(*sorted(wanted))
-    ids, preds = zip(*written_rows(folder / "predictions.csv", ["ID", "Pred"]))
+    ids, preds = zip(*written_rows(folder / "predictions", ["ID", "Pred"]))
     assert ids == wanted_ids
     assert [float(pred or "nan") for pred in preds] == pytest.approx(wanted_preds, nan_ok=True)
 
@@ -60,7 +61,7 @@ def test_forecast_from_csv_and_rescoring_replace_the_output(spark, csv_dir, odd_
 
     cli.main(["forecast", csv_dir, str(tmp_path), *options])
     check_predictions(tmp_path, odd_dir, settings, 0.5)
-    set_aside = spark.read.parquet(str(tmp_path / "reports" / "set_aside.parquet")).collect()
+    set_aside = read_current(spark, str(tmp_path / "reports" / "set_aside")).collect()
     assert ("matchup_requests", "2018_1101_x", "bad_code") in set_aside
     assert {row.table_name for row in set_aside} == {"tourney_entries", "matchup_requests"}
 
@@ -75,7 +76,7 @@ def test_backtest_shows_probabilities_and_writes_no_predictions(spark, odd_dir,
     cli.main(["forecast", odd_dir, str(tmp_path), "--predict-season", "2016", "--c-grid", "1"])
     shown = capsys.readouterr().out
     assert "win_probability" in shown and "log_loss" in shown
-    assert not (tmp_path / "predictions.csv").exists()
+    assert not (tmp_path / "predictions").exists()
 
 
 def test_a_feature_missing_for_a_whole_season(spark, tmp_path):
@@ -108,14 +109,14 @@ def test_history_is_replaced_and_readable_by_season(spark, odd_dir, tmp_path):
     for semantics in ("corrected", "as_written"):
         cli.main(["history", odd_dir, str(tmp_path), "--semantics", semantics])
     wanted = expected("build_history_as_written", odd_dir)
-    stored = spark.read.parquet(str(tmp_path / "history"))
+    stored = read_current(spark, str(tmp_path / "history"))
     assert_same_rows(stored.select(wanted.column_names), wanted)
-    assert (tmp_path / "history" / "season=2017").is_dir()
+    assert (tmp_path / "history" / "v000002.parquet" / "season=2017").is_dir()
 
 
 def test_written_requests_are_readable_as_input(spark, odd_dir, tmp_path):
     cli.main(["requests", odd_dir, str(tmp_path)])
-    path = tmp_path / "possible_matchups.csv"
+    path = tmp_path / "possible_matchups"
     wanted = brute_force.stated("possible_matchups", odd_dir).query("season == 2018").matchup_id
     read = Inputs(spark, odd_dir, {"matchup_requests": str(path)}).requests.collect()
     assert sorted(map(list, read)) == written_rows(path, ["ID"]) == [[i] for i in sorted(wanted)]
@@ -138,6 +139,7 @@ def test_backfill_keeps_finished_seasons_and_redoes_a_broken_one(spark, odd_dir,
 
 
 def test_a_large_csv_file_is_split_without_losing_lines(spark, tmp_path):
+    # The last line is made up and cut short on purpose.
     lines = ["team_id,Seed,season", *(f"{team},W01,2018" for team in range(3000)), "1,W01"]
     (tmp_path / "tourney_entries.csv").write_text("\n".join(lines))
     inputs = Inputs(spark, str(tmp_path))
@@ -173,7 +175,7 @@ def test_named_queries_from_the_command_line(spark, odd_dir, tmp_path, capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
     cli.main(["query", "team_seeds", odd_dir, str(tmp_path)])
-    stored = spark.read.parquet(str(tmp_path / "reports" / "team_seeds.parquet"))
+    stored = read_current(spark, str(tmp_path / "reports" / "team_seeds"))
     assert_same_rows(stored, expected("team_seeds", odd_dir))
 
 

@@ -11,6 +11,7 @@ from hoopcast.operators.validation import cross_validate
 from hoopcast.runtime import small_table
 from hoopcast.settings import AS_WRITTEN, DEFAULTS
 from hoopcast.sources.models import load_model, load_scaler, save_model, save_scaler
+from tests import brute_force
 
 FEATURES = ["a", "b", "constant"]
 SCHEMA = "fold int, result double, a double, b double, constant double"
@@ -40,6 +41,16 @@ def test_agrees_with_spark_ml(noisy):
     assert (model.weights[-1], model.train_rows) == (0, 400)
 
 
+def test_fits_that_share_trials_still_reach_their_own_optimum(noisy):
+    blocks = FeatureBlocks(noisy, FEATURES)
+    scaler, strengths = blocks.scaler({0}, FEATURES), (1e4, 1.0001e4, 1e3, 1.0)
+    models = fit_models(blocks, [Problem(scaler, blocks.segments, c) for c in strengths])
+    scaled = scaler.transform(noisy).toPandas()
+    for model, c in zip(models, strengths):
+        alone = brute_force.fit(scaled[FEATURES].to_numpy(), scaled.result.to_numpy(), c)
+        assert [model.intercept, *model.weights] == pytest.approx(alone, abs=1e-8)
+
+
 def test_separable_rows_reach_the_optimum(spark):
     rows = [(0, float(a > 1), float(a), float(a == 40), 3.0) for a in (0, 1, 2, 3, 40)]
     table = small_table(spark, rows, SCHEMA)

@@ -37,11 +37,33 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
-def test_copies_stay_spread_along_a_chain_of_joins(spark, skewed, as_if_large):
+@pytest.mark.parametrize("task_bytes, join", [(2**20, "ShuffledHashJoin"), (99, "SortMergeJoin")])
+def test_copies_stay_spread_along_a_chain_of_joins(
+    spark, skewed, as_if_large, monkeypatch, capsys, task_bytes, join
+):
+    monkeypatch.setattr(skew, "HASH_MAP_BYTES", task_bytes)
     teams = Lookup.of(spark.range(0, ROWS, 3).selectExpr("id AS team", "id + 1 AS next"), "team")
     joined = attach(skewed, *(teams.on("team", prefix=prefix) for prefix in "abcd"))
     assert joined.where("dnext <=> if(team % 3 = 0, team + 1, NULL)").count() == ROWS
     assert largest_task(joined) < ROWS / 3
+    assert re.findall(r"\(\d+\) (\w+Join)", plan_of(joined, capsys)) == [join] * 4
+
+
+def test_one_pass_finds_the_hot_keys_of_several_joins(skewed):
+    rows = skewed.selectExpr("team", "team + 7 AS opponent")
+    separately = hot_keys(rows, ["team"]) + hot_keys(rows, ["team", "opponent"])
+    assert len(separately) == 2
+    assert sorted(hot_keys(rows, ["team"], ["team", "opponent"])) == sorted(separately)
+
+
+def test_salted_rows_go_to_the_same_task_when_computed_again(spark, skewed, as_if_large):
+    """Otherwise the loss of an executor in mid-shuffle could lose or double rows."""
+
+    def rows_per_task():
+        joined = salted_join(skewed, spark.range(3).selectExpr("int(id) AS team"), ["team"])
+        return sorted(joined.groupBy(F.spark_partition_id()).count().collect())
+
+    assert rows_per_task() == rows_per_task()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

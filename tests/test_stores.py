@@ -3,10 +3,12 @@
 from unittest import mock
 
 import pytest
+from pyspark.errors import PySparkException
 
 from hoopcast.runtime import scratch_folder, shared_folder, small_table
 from hoopcast.sources.outputs import write_predictions
 from hoopcast.sources.stores import AppendTable, KeyedTable
+from hoopcast.sources.versions import current_version, publish, read_current
 from tests.support import Stop, stopping_at
 
 SCHEMA = "team_id bigint, wins int"
@@ -32,17 +34,32 @@ def test_upserts_match_a_dictionary_across_snapshots(spark, tmp_path, monkeypatc
         states.append({team: wins for team, wins in (states[-1] | change).items() if wins >= 0})
     assert dict(table.read().collect()) == states[-1]
     assert [dict(table.read(before=n + 1).collect()) for n in range(len(states))] == states
-    assert len(list(tmp_path.glob("*-snapshot"))) == 2
+    assert len(list(tmp_path.glob("*-snapshot.*"))) == 2
 
 
-@pytest.mark.parametrize("name", ["predictions.csv", "predictions.csv/notes.txt"])
-def test_only_an_earlier_result_is_replaced(spark, tmp_path, name):
-    foreign = tmp_path / name
-    foreign.parent.mkdir(exist_ok=True)
-    foreign.write_text("not ours")
-    with pytest.raises(FileExistsError):
-        write_predictions(small_table(spark, [], "matchup_id string, pred double"), str(tmp_path))
-    assert foreign.read_text() == "not ours"
+def test_a_rerun_replaces_a_result_and_removes_no_file(spark, tmp_path):
+    predictions = small_table(spark, [("2018_1_2", 0.5)], "matchup_id string, pred double")
+    first = write_predictions(predictions, str(tmp_path))
+    for name in ("predictions.csv", "predictions/notes.txt"):
+        (tmp_path / name).write_text("not ours")
+    before = {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+
+    second = write_predictions(predictions, str(tmp_path))
+    assert current_version(spark, str(tmp_path / "predictions")) == second != first
+    assert {path: path.read_bytes() for path in before} == before
+
+
+def test_a_failed_run_leaves_the_previous_result_in_force(spark, tmp_path):
+    path = str(tmp_path / "odd [name]")
+    with pytest.raises(FileNotFoundError):
+        read_current(spark, path)
+    publish(small_table(spark, [(1, 1)], SCHEMA), path)
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        publish(spark.range(1, numPartitions=1).selectExpr("id AS team_id", "1 / id AS wins"), path)
+    assert read_current(spark, path).collect() == [(1, 1)]
+
+    publish(small_table(spark, [(2, 2)], SCHEMA), path)
+    assert read_current(spark, path).collect() == [(2, 2)]
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):
