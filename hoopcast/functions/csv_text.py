@@ -36,6 +36,12 @@ def unless_missing(field: str) -> str:
     return f"if({field} IN {_MISSING}, NULL, {field})"
 
 
+def count_missing(cells: str, positions: str) -> str:
+    """SQL for how many of a line's fields at the given positions, from 1, spell a missing value."""
+    missing = f"filter({positions}, position -> get({cells}, int(position) - 1) IN {_MISSING})"
+    return f"if(arrays_overlap({cells}, array{_MISSING}), size({missing}), 0)"
+
+
 def integer(field: str, data_type: str) -> str:
     """SQL for the field as an integer; null unless it is plain digits that fit the type."""
     return rf"if({field} RLIKE r'\A-?[0-9]++\z', try_cast({field} AS {data_type}), NULL)"

@@ -122,27 +122,37 @@ def _layout(kind: InputKind, accept_column_names: bool) -> list[str]:
 
 
 def _parse_lines(lines: DataFrame, kind: InputKind, origin: list[str]) -> DataFrame:
-    texts, values, bad_numbers, missing_keys = [], [], ["false"], ["false"]
-    for index, (name, data_type, _, is_key) in enumerate(kind.fields):
-        text = f"{name}_text"
-        texts.append(f"{csv_text.unless_missing(f'get(cells, positions[{index}] - 1)')} AS {text}")
-        if data_type == "string":
-            values.append(f"{text} AS {name}")
+    """Type the needed fields. A line has a bad number if more numbers are null than are missing.
+
+    The missing ones are counted by a lambda in the projection that types the fields, which has
+    Spark compile it field by field. As one method it is too long for the JVM to optimise.
+    """
+    values, number_positions, null_numbers = [], [], ["0"]
+    for index, field in enumerate(kind.fields):
+        cell = f"get(cells, positions[{index}] - 1)"
+        if field.data_type == "string":
+            values.append(f"{csv_text.unless_missing(cell)} AS {field.name}")
         else:
-            values.append(f"{csv_text.integer(text, data_type)} AS {name}")
-            bad_numbers.append(f"({text} IS NOT NULL AND {name} IS NULL)")
-        if is_key:
-            missing_keys.append(f"{name} IS NULL")
+            values.append(f"{csv_text.integer(cell, field.data_type)} AS {field.name}")
+            number_positions.append(f"positions[{index}]")
+            null_numbers.append(f"int({field.name} IS NULL)")
+    missing_numbers = csv_text.count_missing("cells", f"array({', '.join(number_positions)})")
+    missing_keys = ["false", *(f"{field.name} IS NULL" for field in kind.fields if field.is_key)]
     reason = f"""CASE
-        WHEN array_contains(positions, 0) THEN 'missing_column'
-        WHEN cells IS NULL OR array_size(cells) != width THEN 'field_count'
-        WHEN {" OR ".join(bad_numbers)} THEN 'bad_number'
+        WHEN lacks_column THEN 'missing_column'
+        WHEN NOT has_all_fields THEN 'field_count'
+        WHEN {" + ".join(null_numbers)} > missing_numbers THEN 'bad_number'
         WHEN {" OR ".join(missing_keys)} THEN 'missing_key'
         WHEN NOT {kind.has_valid_code} THEN 'bad_code'
     END AS reason"""
     return (
         lines.selectExpr("*", f"{csv_text.fields('line_text')} AS cells")
-        .selectExpr("*", *texts)
-        .selectExpr("*", *values)
+        .selectExpr(
+            "*",
+            *values,
+            "array_contains(positions, 0) AS lacks_column",
+            "array_size(cells) <=> width AS has_all_fields",
+            f"{missing_numbers} AS missing_numbers",
+        )
         .selectExpr(*origin, "line_text", reason, *(field.name for field in kind.fields))
     )
