@@ -6,9 +6,9 @@ import logging
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
-from hoopcast.functions.expressions import double
+from hoopcast.functions.expressions import double, exprs
 from hoopcast.functions.scoring import log_loss, mean_of_all
 from hoopcast.operators.logistic import WinModel
 from hoopcast.operators.previews import slice_rows
@@ -57,13 +57,12 @@ def run_forecast(inputs: Inputs, output_folder: str, settings: Settings = DEFAUL
     tested = plan.tournaments(range(season, season + 1)) if settings.is_backtest else plan.requests
     model, features = plan.fit_for(tested)
     log.info("fitted the win model on %d rows with c = %g", model.train_rows, model.c)
-    unusable = unusable_input(inputs, with_requests=not settings.is_backtest)
     scored, *_ = concurrently(
         inputs.spark,
         [
             partial(score, model, features, settings),
             partial(save_model, inputs.spark, model, settings, output_folder),
-            partial(write_report, unusable, output_folder, "set_aside"),
+            partial(_set_aside, inputs, output_folder, with_requests=not settings.is_backtest),
         ],
     )
     if settings.is_backtest:
@@ -100,6 +99,13 @@ def unusable_input(inputs: Inputs, with_requests: bool = True) -> DataFrame:
     return reduce(DataFrame.unionByName, unusable, inputs.rejected_lines())
 
 
+def _set_aside(inputs: Inputs, output_folder: str, with_requests: bool) -> None:
+    written = Observation()
+    unusable = unusable_input(inputs, with_requests).observe(written, *exprs("count(*) AS rows"))
+    path = write_report(unusable, output_folder, "set_aside")
+    log.info("set aside %d unusable input rows in %s", written.get["rows"], path)
+
+
 def _publish(model: WinModel, scored: DataFrame, output_folder: str) -> Outcome:
     predictions = scored.select("matchup_id", "season", "team1_id", "team2_id", "pred")
     log.info("wrote %s", write_predictions(predictions, output_folder))

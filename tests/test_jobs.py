@@ -54,7 +54,9 @@ def check_predictions(folder, data_dir, settings, c):
     assert [float(pred or "nan") for pred in preds] == pytest.approx(wanted_preds, nan_ok=True)
 
 
-def test_forecast_from_csv_and_rescoring_replace_the_output(spark, csv_dir, odd_dir, tmp_path):
+def test_forecast_from_csv_and_rescoring_replace_the_output(
+    spark, csv_dir, odd_dir, tmp_path, caplog
+):
     (tmp_path / "notes.txt").write_text("not ours")
     options = ["--c-grid", "0.5", "--default-seed", "17", "--train-offset", "3"]
     settings = Settings(default_seed=17, train_offset=3)
@@ -64,6 +66,7 @@ def test_forecast_from_csv_and_rescoring_replace_the_output(spark, csv_dir, odd_
     set_aside = read_current(spark, str(tmp_path / "reports" / "set_aside")).collect()
     assert ("matchup_requests", "2018_1101_x", "bad_code") in set_aside
     assert {row.table_name for row in set_aside} == {"tourney_entries", "matchup_requests"}
+    assert f"set aside {len(set_aside)} unusable input rows" in caplog.text
 
     cli.main(["score", odd_dir, str(tmp_path), *options])
     check_predictions(tmp_path, odd_dir, settings, 0.5)
@@ -79,6 +82,16 @@ def test_backtest_shows_probabilities_and_writes_no_predictions(spark, odd_dir,
     assert not (tmp_path / "predictions").exists()
 
 
+def test_clean_input_sets_nothing_aside(spark, tmp_path, caplog):
+    tables = league.odd_league()
+    tables["tourney_entries"] = [row for row in tables["tourney_entries"] if row["season"] < 2018]
+    tables["matchup_requests"] = league.requests("2018_1101_1102")
+    folder = league.write_tables(tmp_path / "in", **tables)
+    cli.main(["forecast", folder, str(tmp_path), "--c-grid", "1", "--train-offset", "0"])
+    assert "set aside 0 unusable input rows" in caplog.text
+    assert read_current(spark, str(tmp_path / "reports" / "set_aside")).isEmpty()
+
+
 def test_a_feature_missing_for_a_whole_season(spark, tmp_path):
     tables = league.odd_league()
     tables["team_rankings"] = [row for row in tables["team_rankings"] if row["season"] != 2014]

@@ -5,7 +5,14 @@ from unittest import mock
 import pytest
 from pyspark.errors import PySparkException
 
-from hoopcast.runtime import scratch_folder, shared_folder, small_table
+from hoopcast.runtime import (
+    PARTITIONS_SETTING,
+    build_session,
+    scratch_folder,
+    shared_folder,
+    shuffle_partitions,
+    small_table,
+)
 from hoopcast.sources.outputs import write_predictions
 from hoopcast.sources.stores import AppendTable, KeyedTable
 from hoopcast.sources.versions import current_version, publish, read_current
@@ -62,6 +69,15 @@ def test_a_failed_run_leaves_the_previous_result_in_force(spark, tmp_path):
     assert read_current(spark, path).collect() == [(2, 2)]
 
 
+def test_a_local_session_shuffles_by_its_cores_unless_told_otherwise(spark):
+    fresh = spark.newSession()
+    fresh.conf.unset(PARTITIONS_SETTING)
+    with mock.patch("pyspark.sql.SparkSession.Builder.getOrCreate", return_value=fresh):
+        assert shuffle_partitions(build_session()) == spark.sparkContext.defaultParallelism
+        fresh.conf.set(PARTITIONS_SETTING, 200)
+        assert shuffle_partitions(build_session()) == 200
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert scratch_folder(spark, "x").startswith(shared_folder(spark) + "/x-")
     assert scratch_folder(spark, "x") != scratch_folder(spark, "x")
