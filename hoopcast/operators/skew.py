@@ -3,34 +3,44 @@
 The stand-in team for outside guests, a ranking system that covers every league, or one row sent
 over and over can each be a third of a table. Aggregates cope through partial aggregation; joins
 back to the rows need the help given here.
+
+A key is hot if it has more rows than a task's even share, and gets one salt per share. So there are
+fewer hot keys than shuffle partitions, and their salts add fewer copies than that to a lookup.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegralType, StringType, StructField, StructType
 
-from hoopcast.runtime import materialize, shuffle_partitions
+from hoopcast.functions.expressions import exprs
+from hoopcast.runtime import materialize, measured, shuffle_partitions, small_table
 
 # The most of a lookup table that is sent to every executor, and that one task holds as a hash map.
 BROADCAST_BYTES = 32 * 1024 * 1024
 HASH_MAP_BYTES = 32 * 1024 * 1024
 
-# A key is hot from this many rows on. Hot keys are spotted in a sample; the sample only decides
-# how rows are spread over tasks, never which rows are joined.
-HOT_KEY_ROWS = 5_000
+# A key is not split into parts of fewer rows than this.
+MIN_SALT_ROWS = 250
+# Where no counts are at hand, hot keys are spotted in a sample. It only decides how rows are spread
+# over tasks, never which rows are joined.
 HOT_KEY_SAMPLE = 0.01
-MAX_HOT_KEYS = 4_096
+# This many of a row's leading columns choose its salt. Spark need not read the others for it.
+SALT_COLUMNS = 6
 
 REPEATS_PER_TASK = 10_000
 
 ORIGIN = "origin_partition"
 
+# The number of salts of each hot key, by the key's hash.
+HotKeys = Mapping[int, int]
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -43,10 +53,9 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, *keys: str) -> Lookup:
         """Materialise ``table`` and choose the join that suits its size."""
-        size = Observation()
         row_bytes = " + ".join(_bytes_of(field) for field in table.schema)
-        stored = materialize(table.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
-        return cls(stored, keys, _join_hint(table.sparkSession, size.get["bytes"]))
+        stored, size = measured(table, bytes=f"coalesce(sum({row_bytes}), 0)")
+        return cls(stored, keys, _join_hint(table.sparkSession, size["bytes"]))
 
     @property
     def fits_broadcast(self) -> bool:
@@ -68,17 +77,23 @@ class Lookup:
         return self.table.hint(self.join_hint)
 
 
-def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame,
+    *lookups: Lookup,
+    how: str = "left",
+    find_hot: Callable[[], HotKeys] | None = None,
+) -> DataFrame:
     """Join each lookup to ``rows``: by broadcast if it was measured small, otherwise salted.
 
+    Pass ``find_hot`` if the hot keys follow from counts at hand; otherwise the rows are sampled.
     Filter the rows beforehand, since Spark does not move a filter below a salted join.
     """
     shuffled = [lookup.keys for lookup in lookups if not lookup.fits_broadcast]
-    hot = hot_keys(rows, *shuffled) if shuffled else []
+    hot = {} if not shuffled else find_hot() if find_hot else hot_keys(rows, *shuffled)
     joined = with_origin(rows) if hot else rows
     for lookup in lookups:
-        to_salt = [] if lookup.fits_broadcast else hot
-        joined = _join_spread(joined, lookup.hinted(), list(lookup.keys), how, to_salt)
+        to_salt = {} if lookup.fits_broadcast else hot
+        joined = _join_spread(joined, lookup.table, lookup.keys, how, to_salt, lookup.join_hint)
     return joined.drop(ORIGIN) if hot else joined
 
 
@@ -87,34 +102,38 @@ def salted_join(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """``rows.join(table, keys, how)`` with the rows of each hot key spread over many tasks.
 
-    Only the table rows of hot keys are replicated. Pass ``hot`` if ``hot_keys`` is known already.
+    Only the table rows of hot keys are replicated. Without ``hot``, the rows are sampled for it.
     """
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(table, list(keys), how)
-    return _join_spread(with_origin(rows), table, list(keys), how, hot).drop(ORIGIN)
+    return _join_spread(with_origin(rows), table, keys, how, hot).drop(ORIGIN)
 
 
 @contextmanager
 def repeated_joins(
-    rows: DataFrame, keys: Sequence[str], hot: Sequence[int]
+    rows: DataFrame, keys: Sequence[str], hot: HotKeys
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Shuffle and cache ``rows`` once, and yield a function for salted inner joins to them.
 
     Each join then shuffles only the table given to it, which is what an iteration needs.
     """
     join_keys = [*keys, "salt"]
-    salted, replicate = _salt(with_origin(rows), keys, hot)
-    spread = salted.drop(ORIGIN).repartition(shuffle_partitions(rows.sparkSession), *join_keys)
+    salted = with_salt(with_origin(rows), keys, hot).drop(ORIGIN)
+    spread = salted.repartition(shuffle_partitions(rows.sparkSession), *join_keys)
     held = spread.sortWithinPartitions(*join_keys).persist()
+
+    def join(table: DataFrame) -> DataFrame:
+        return held.join(for_every_salt(table, keys, hot).hint("merge"), join_keys).drop("salt")
+
     try:
         # Spark learns how the cache is partitioned only once it is filled.
         held.count()
-        yield lambda table: held.join(replicate(table).hint("merge"), join_keys).drop("salt")
+        yield join
     finally:
         held.unpersist()
 
@@ -128,50 +147,91 @@ def join_shared(pairs: DataFrame, links: DataFrame, item: str, value: str) -> Da
     A pair is expanded over the links of whichever team has fewer, and each is then looked up for
     the other team. A team that is linked to everything is thus probed and never enumerated.
     """
-    linked = Lookup.of(links, "season", "team_id", item)
-    reach = Lookup.of(linked.table.groupBy("season", "team_id").count(), "season", "team_id")
+    team, other = ["season", "team_id"], ["season", "other_id"]
+    linked = Lookup.of(links, *team, item)
+    reach = Lookup.of(linked.table.groupBy(*team).count(), *team)
     sides = (reach.on("season", f"team{role}_id", prefix=f"team{role}_") for role in (1, 2))
-    starts = attach(pairs, *sides, how="inner").selectExpr(
-        *pairs.columns,
-        "if(team1_count <= team2_count, team1_id, team2_id) AS team_id",
-        "if(team1_count <= team2_count, team2_id, team1_id) AS other_id",
+    starts, totals = measured(
+        attach(pairs, *sides, how="inner").selectExpr(
+            *pairs.columns,
+            "if(team1_count <= team2_count, team1_id, team2_id) AS team_id",
+            "if(team1_count <= team2_count, team2_id, team1_id) AS other_id",
+            "least(team1_count, team2_count) AS n_links",
+        ),
+        candidates="coalesce(sum(n_links), 0)",
     )
-    # The links are the side that is salted, since even the lesser team of a pair may have many.
-    candidates = salted_join(linked.table, starts, ["season", "team_id"], "inner")
-    others = linked.on("season", "other_id", item, prefix="other_")
-    return attach(candidates, others, how="inner").selectExpr(
-        *pairs.columns,
-        item,
-        f"if(team_id = team1_id, {value}, other_{value}) AS team1_{value}",
-        f"if(team_id = team1_id, other_{value}, {value}) AS team2_{value}",
+    candidates = _expand(starts, linked.table, team, totals["candidates"])
+    others = linked.on(*other, item, prefix="other_")
+    # A team's link is probed at most once for each pair that it is the other team of.
+    probes = starts.groupBy(*other).count()
+    hot = {} if others.fits_broadcast else counted_hot_keys(probes, other, totals["candidates"])
+    replicated = for_every_salt(others.table, other, hot).hint(others.join_hint)
+    return (
+        with_salt(candidates, other, hot)
+        .join(replicated, [*others.keys, "salt"])
+        .selectExpr(
+            *pairs.columns,
+            item,
+            f"if(team_id = team1_id, {value}, other_{value}) AS team1_{value}",
+            f"if(team_id = team1_id, other_{value}, {value}) AS team2_{value}",
+        )
     )
 
 
 def with_origin(rows: DataFrame) -> DataFrame:
-    """Note the partition that each row comes from, to be used as its salt.
+    """Note the partition that each row comes from, which tells identical copies apart.
 
-    Unlike a hash of the content, this tells identical copies apart. Unlike a random number, it is
-    the same when a lost task runs again, so that no row is lost or doubled.
+    Unlike a random number, it is the same when a lost task runs again.
     """
     return rows.selectExpr("*", f"spark_partition_id() AS {ORIGIN}")
 
 
-def hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[int]:
-    """Hashes of the busiest keys, found in one pass for the key columns of one or more joins.
+def hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> HotKeys:
+    """The hot keys of one or more joins, estimated from one sample of the rows."""
+    hashes = F.array(*(_key_hash(rows, keys) for keys in key_sets))
+    sampled = rows.sample(HOT_KEY_SAMPLE, seed=0).select(F.explode(hashes).alias("key_hash"))
+    counts, totals = measured(
+        sampled.groupBy("key_hash").agg(*exprs(f"count(*) / {HOT_KEY_SAMPLE}D AS count")),
+        rows=f"coalesce(sum(count), 0) / {len(key_sets)}",
+    )
+    return _salts(counts, totals["rows"])
+
+
+def counted_hot_keys(
+    counts: DataFrame, keys: Sequence[str], total: float | None = None, count: str = "count"
+) -> HotKeys:
+    """The hot keys of ``total`` rows, given one row per key with the SQL expression ``count``.
 
-    Any other key is small, or holds under 1/MAX_HOT_KEYS of the rows.
+    By default the total is the sum of the counts, which are then read twice.
     """
-    hashes = F.array(*(F.xxhash64(*keys) for keys in key_sets))
-    busiest = (
-        rows.sample(HOT_KEY_SAMPLE, seed=0)
-        .select(F.explode(hashes).alias("key_hash"))
-        .groupBy("key_hash")
-        .count()
-        .where(f"count >= {HOT_KEY_ROWS * HOT_KEY_SAMPLE}")
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS * len(key_sets))
-    )
-    return [row.key_hash for row in busiest.collect()]
+    per_hash = counts.select(_key_hash(counts, keys), F.expr(count)).toDF("key_hash", "count")
+    total = per_hash.agg(F.sum("count")).first()[0] if total is None else total
+    return _salts(per_hash, total or 0)
+
+
+def with_salt(rows: DataFrame, keys: Sequence[str], hot: HotKeys, name: str = "salt") -> DataFrame:
+    """Give each row one of its key's salts.
+
+    The salt is a hash of the row's leading integers and strings, and of its origin if that is
+    noted. Floating-point values and row order are left out because they can differ on a retry,
+    and a salt that changed then would lose or double rows.
+    """
+    if not hot:
+        return rows.withColumn(name, F.lit(0))
+    exact = [f.name for f in rows.schema if isinstance(f.dataType, IntegralType | StringType)]
+    sources = dict.fromkeys(exact[:SALT_COLUMNS] + [ORIGIN] * (ORIGIN in exact))
+    salt = F.pmod(F.xxhash64(*sources), F.col("n_salts")).cast("int")
+    return _with_salt_count(rows, keys, hot).select(*rows.columns, salt.alias(name))
+
+
+def for_every_salt(
+    table: DataFrame, keys: Sequence[str], hot: HotKeys, name: str = "salt"
+) -> DataFrame:
+    """Repeat each row once for every salt of its key."""
+    if not hot:
+        return table.withColumn(name, F.lit(0))
+    every_salt = F.expr("explode(sequence(0, n_salts - 1))").alias(name)
+    return _with_salt_count(table, keys, hot).select(*table.columns, every_salt)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
@@ -188,29 +248,50 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     )
 
 
+def _expand(starts: DataFrame, links: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """A many-to-many join of ``total`` rows, in which a hot key's larger side is the one split."""
+    sizes = materialize(starts.groupBy(*keys, "n_links").count())
+    many_starts, many_links = (
+        counted_hot_keys(sizes.where(larger), keys, total, "count * n_links")
+        for larger in ("count >= n_links", "count < n_links")
+    )
+    left = with_salt(starts, keys, many_starts, "start_salt")
+    right = with_salt(links, keys, many_links, "link_salt")
+    left = for_every_salt(left, keys, many_links, "link_salt")
+    right = for_every_salt(right, keys, many_starts, "start_salt")
+    salts = ["start_salt", "link_salt"]
+    # A fixed count keeps Spark from merging partitions that are small only before they fan out.
+    spread = left.repartition(shuffle_partitions(starts.sparkSession), *keys, *salts)
+    return spread.join(right.hint("merge"), [*keys, *salts]).drop(*salts)
+
+
 def _join_spread(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: Sequence[int]
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: HotKeys, hint: str = ""
 ) -> DataFrame:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the replicated table rows")
-    if not hot:
-        return rows.join(table, keys, how)
-    salted, replicate = _salt(rows, keys, hot)
-    return salted.join(replicate(table), [*keys, "salt"], how).drop("salt")
-
-
-def _salt(
-    rows: DataFrame, keys: Sequence[str], hot: Sequence[int]
-) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """The rows with a ``salt``, and a function that repeats a table's rows for each salt."""
-    salts = shuffle_partitions(rows.sparkSession)
-    # Both sides must hash a key alike, even if one holds it in a wider type.
-    types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-    is_hot = f"{key_hash} IN ({', '.join(f'{each}L' for each in hot)})" if hot else "false"
-    every_salt = f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS salt"
-    salted = rows.selectExpr("*", f"if({is_hot}, {ORIGIN} % {salts}, 0) AS salt")
-    return salted, lambda table: table.selectExpr("*", every_salt)
+    salt = ["salt"] if hot else []
+    if hot:
+        rows, table = with_salt(rows, keys, hot), for_every_salt(table, keys, hot)
+    return rows.join(table.hint(hint) if hint else table, [*keys, *salt], how).drop(*salt)
+
+
+def _salts(counts: DataFrame, total: float) -> HotKeys:
+    share = max(total / shuffle_partitions(counts.sparkSession), MIN_SALT_ROWS)
+    hot = counts.where(F.col("count") > share).collect() if total > share else []
+    return {key_hash: math.ceil(count / share) for key_hash, count in hot}
+
+
+def _with_salt_count(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    listed = small_table(rows.sparkSession, hot.items(), "hot_hash bigint, n_salts int")
+    is_listed = _key_hash(rows, keys) == F.col("hot_hash")
+    return rows.join(F.broadcast(listed), is_listed, "left").fillna(1, ["n_salts"])
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Both sides of a join hash a key alike, even if one holds it in a wider type."""
+    narrow = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
+    return F.xxhash64(*(F.col(key).cast("bigint") if key in narrow else key for key in keys))
 
 
 def _join_hint(spark: SparkSession, table_bytes: int) -> str:

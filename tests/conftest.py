@@ -45,7 +45,7 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Take the paths meant for large data: nothing is broadcast, and small groups count as hot."""
-    monkeypatch.setattr("hoopcast.operators.skew.HOT_KEY_ROWS", 10)
+    monkeypatch.setattr("hoopcast.operators.skew.MIN_SALT_ROWS", 2)
     monkeypatch.setattr("hoopcast.operators.skew.HOT_KEY_SAMPLE", 1.0)
     monkeypatch.setattr("hoopcast.operators.skew.REPEATS_PER_TASK", 7)
     monkeypatch.setattr("hoopcast.operators.ordering.VALUES_PER_SLICE", 16)

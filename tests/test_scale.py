@@ -11,7 +11,10 @@ from hoopcast.operators.ordering import cut_into_runs, expanding_medians
 from hoopcast.operators.skew import (
     Lookup,
     attach,
+    counted_hot_keys,
+    for_every_salt,
     hot_keys,
+    join_shared,
     repeat_rows,
     repeated_joins,
     salted_join,
@@ -46,14 +49,47 @@ def test_copies_stay_spread_along_a_chain_of_joins(
     joined = attach(skewed, *(teams.on("team", prefix=prefix) for prefix in "abcd"))
     assert joined.where("dnext <=> if(team % 3 = 0, team + 1, NULL)").count() == ROWS
     assert largest_task(joined) < ROWS / 3
-    assert re.findall(r"\(\d+\) (\w+Join)", plan_of(joined, capsys)) == [join] * 4
+    assert re.findall(r"\(\d+\) (S\w+Join)", plan_of(joined, capsys)) == [join] * 4
 
 
 def test_one_pass_finds_the_hot_keys_of_several_joins(skewed):
     rows = skewed.selectExpr("team", "team + 7 AS opponent")
-    separately = hot_keys(rows, ["team"]) + hot_keys(rows, ["team", "opponent"])
+    separately = hot_keys(rows, ["team"]) | hot_keys(rows, ["team", "opponent"])
     assert len(separately) == 2
-    assert sorted(hot_keys(rows, ["team"], ["team", "opponent"])) == sorted(separately)
+    assert hot_keys(rows, ["team"], ["team", "opponent"]) == separately
+
+
+def test_a_hot_key_that_arrives_in_one_partition_is_split(spark, as_if_large):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("7 AS team", "id AS game")
+    joined = salted_join(rows, spark.range(9).selectExpr("id AS team"), ["team"], "inner")
+    assert joined.count() == 20_000
+    assert largest_task(joined) < 20_000 / 2
+
+
+def test_salts_follow_a_keys_size_and_not_the_number_of_partitions(spark, monkeypatch):
+    monkeypatch.setattr(skew, "shuffle_partitions", lambda _: 20_000)
+    sizes = [(1, 5_000), (2, 50_001), (3, 250_000), (4, 400_000_000)]
+    counts = small_table(spark, sizes, "team int, count long")
+    hot = counted_hot_keys(counts, ["team"], total=10**9)
+    copies = for_every_salt(spark.range(5).selectExpr("id AS team"), ["team"], hot)
+    assert dict(copies.groupBy("team").count().collect()) == {0: 1, 1: 1, 2: 2, 3: 5, 4: 8_000}
+
+
+@pytest.mark.parametrize("n_pairs, n_items", [(2_000, 4), (2, 4_000)])
+def test_a_team_with_very_many_requests_or_links_fans_out_in_many_tasks(
+    spark, monkeypatch, n_pairs, n_items
+):
+    monkeypatch.setattr(skew, "shuffle_partitions", lambda _: 32)
+    pairs = spark.range(1, n_pairs + 1, numPartitions=1).selectExpr(
+        "2018 AS season", "0L AS team1_id", "id AS team2_id"
+    )
+    links = spark.range((n_pairs + 1) * n_items, numPartitions=1).selectExpr(
+        "2018 AS season", f"id DIV {n_items} AS team_id", f"id % {n_items} AS item", "id AS n"
+    )
+    shared = join_shared(pairs, links, "item", "n")
+    right = f"team1_n = item AND team2_n = team2_id * {n_items} + item"
+    assert shared.where(right).distinct().count() == shared.count() == 8_000
+    assert largest_task(shared) < 8_000 / 4
 
 
 def test_salted_rows_go_to_the_same_task_when_computed_again(spark, skewed, as_if_large):
