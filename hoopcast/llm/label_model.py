@@ -15,8 +15,8 @@ import numpy as np
 
 from hoopcast.llm.arrays import sigmoid
 
-MAX_ITERATIONS = 50
-_TOLERANCE = 1e-4
+MAX_ITERATIONS = 1_000
+_TOLERANCE = 1e-5
 _SMOOTHING = 0.5
 
 
