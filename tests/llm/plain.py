@@ -35,7 +35,7 @@ CLASHING_COLUMNS = (
 def made_up_text(rng: random.Random, n_words: int, vocabulary: int = 5_000) -> str:
     """Invented words, of which a few are far commoner than the rest."""
     numbers = (int(vocabulary ** rng.random()) for _ in range(n_words))
-    return " ".join("".join("etaoinshrd"[int(digit)] for digit in str(7 * n)) for n in numbers)
+    return " ".join("".join("eqaoinzurv"[int(digit)] for digit in str(7 * n)) for n in numbers)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
