@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.operators.ordering import with_sort_id
-from hoopcast.runtime import materialize, measured, session_settings, small_table
+from hoopcast.runtime import measured, session_settings, small_table
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_MIN_ROWS_PER_TASK = 20_000
 _LOTS = 2**40
 # Spark's increasing ids keep the partition above this many bits and the row number below.
 _ROW_BITS = 33
@@ -33,16 +34,18 @@ def stored(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder, and free the shuffles that led to them at once.
 
     A job of several corpus-sized steps then needs the disk of its largest step, not of their sum.
+    A small result of a wide shuffle is read back by few tasks, as small files would be.
     """
-    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
-        return materialize(rows)
+    return stored_and_counted(rows)[0]
 
 
 def stored_and_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """The ``stored`` rows, and how many of them meet the SQL condition, from the same pass."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
-        table, totals = measured(rows, n=f"count_if({condition})")
-    return table, totals["n"]
+    spark = rows.sparkSession
+    with session_settings(spark, _FREE_SHUFFLES):
+        table, counts = measured(rows, total="count(*)", meeting=f"count_if({condition})")
+    tasks = max(spark.sparkContext.defaultParallelism, counts["total"] // _MIN_ROWS_PER_TASK)
+    return table.coalesce(tasks), counts["meeting"]
 
 
 def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
