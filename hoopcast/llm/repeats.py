@@ -41,7 +41,7 @@ from hoopcast.llm.tables import stored, stored_and_counted
 from hoopcast.operators.skew import counted_hot_keys, salted_join
 
 WINDOW_BYTES = 200
-MAX_BUCKET_BYTES = 256 << 10
+MAX_BUCKET_BYTES = 64 << 10
 
 # The hash of the text keeps different texts apart that share an id.
 _TEXT = ["doc_id", "text_hash"]
@@ -104,7 +104,8 @@ def _repeated_spans(contents: DataFrame, window: int, max_bucket_bytes: int) ->
     """Spans from ``origin`` up to ``end``, which may overlap, that cover the repeated windows."""
     if window < 1 or max_bucket_bytes < 8 * window:
         raise ValueError("a window needs at least one byte, and a bucket room for eight windows")
-    fragments = _with_bytes(contents).selectExpr(*_TEXT, "0 AS origin", "bytes")
+    # As a constant, the origin would drop out of the join keys and cost a further shuffle.
+    fragments = _with_bytes(contents).selectExpr(*_TEXT, "explode(array(0)) AS origin", "bytes")
     found = []
     # Once the anchor is the whole window, each part passes on a single suffix, so the rounds end.
     for anchor_bytes in chain([window // 4 + 1, window - window // 8], repeat(window)):
@@ -149,12 +150,13 @@ def _shared_stretches(
     )
     hot = counted_hot_keys(buckets, ["anchor"], total)
     part = "int(pmod(xxhash64(doc_id, origin + start), n_parts)) AS part"
-    wanted = (
-        salted_join(stretches, buckets, ["anchor"], "inner", hot)
-        .selectExpr("*", part, "n_parts > 1 AS crowded")
-        .groupBy(*_FRAGMENT)
-        .agg(*exprs("collect_set(struct(start, n_windows, anchor, part, crowded)) AS wanted"))
+    shared = stored(
+        salted_join(stretches, buckets, ["anchor"], "inner", hot).selectExpr(
+            *_FRAGMENT, "start", "n_windows", "anchor", part, "n_parts > 1 AS crowded"
+        )
     )
+    listed = exprs("collect_set(struct(start, n_windows, anchor, part, crowded)) AS wanted")
+    wanted = shared.repartition(*_FRAGMENT).groupBy(*_FRAGMENT).agg(*listed)
     schema = f"{_PLACE}, bytes binary, anchor bigint, part int, crowded boolean"
     return map_chunks(fragments.join(wanted, _FRAGMENT), fetch, schema, "bytes")
 
