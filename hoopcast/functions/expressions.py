@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 def exprs(*texts: str) -> list[Column]:
     """Columns from SQL text, for ``agg`` and ``groupBy``."""
-    return [F.expr(text) for text in texts]
+    return [_column(text) for text in texts]
 
 
 def double(value: float | None) -> str:
@@ -44,3 +45,9 @@ def row_per_name(label: str, names: Iterable[str], **columns: str) -> str:
         values = ", ".join(f"{text.format(name)} AS {column}" for column, text in columns.items())
         rows.append(f"struct('{name}' AS {label}, {values})")
     return f"inline(array({', '.join(rows)}))"
+
+
+@lru_cache(maxsize=2_048)
+def _column(text: str) -> Column:
+    """Building a column takes several calls into the JVM, and loops use the same ones again."""
+    return F.expr(text)

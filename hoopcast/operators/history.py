@@ -14,6 +14,9 @@ from hoopcast.settings import Settings
 
 RESULT = "double(won) AS result"
 
+# Season and day as one number that orders games. Unlike a struct, it keeps aggregates hash-based.
+GAME_TIME = "shiftleft(bigint(season), 32) + (day_num + 2147483648L)"
+
 # What identifies one team's side of a mirrored game.
 SIDE_COLUMNS = (
     "phase",
@@ -67,9 +70,10 @@ def oriented(*columns: str) -> list[str]:
 
 
 def with_metrics(games: DataFrame, metrics: Iterable[str]) -> DataFrame:
-    """Add ``w_<metric>`` and ``l_<metric>`` for each named box-score metric."""
+    """Add ``w_<metric>`` and ``l_<metric>`` for each named metric that the games lack."""
+    lacking = [name for name in metrics if f"w_{name}" not in games.columns]
     return games.selectExpr(
-        "*", *(f"{metric(name, a, b)} AS {a}_{name}" for name in metrics for a, b in ("wl", "lw"))
+        "*", *(f"{metric(name, a, b)} AS {a}_{name}" for name in lacking for a, b in ("wl", "lw"))
     )
 
 
@@ -112,3 +116,13 @@ def labelled_history(games: DataFrame, seeds: Lookup, settings: Settings) -> Dat
         "num_ot",
         *counts,
     )
+
+
+def games_of_history(history: DataFrame) -> DataFrame:
+    """The games that a ``labelled_history`` was made from, read off the winners' views."""
+    sides = (("w", "team1"), ("l", "team2"))
+    return history.where("result = 1").selectExpr(
+        *("phase", "season", "day_num", "num_ot", "team1_loc AS w_loc"),
+        *(f"{team}_id AS {side}_team_id" for side, team in sides),
+        *(f"{team}_{name} AS {side}_{name}" for side, team in sides for name in ("score", *COUNTS)),
+    )

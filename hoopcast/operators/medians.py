@@ -1,25 +1,17 @@
 """Exact medians of each team's games before each season.
 
-A median cannot be pooled from partial results, so the teams are counted first. Those of bounded
-size are dealt into buckets, and a task finds all medians of a bucket. The games of a busier team
-are sorted across the cluster instead. The results are the same.
+A median cannot be pooled from partial results. So all values are sorted once across the cluster,
+which spreads a busy team over many tasks, and the middle ones are found from counts per slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import exprs, seasons_after
 from hoopcast.operators.ordering import expanding_medians
-from hoopcast.operators.skew import Lookup, attach
-from hoopcast.runtime import materialize
-
-# The most games of a team that go into a bucket, and the mean number of games in one.
-MAX_TEAM_ROWS = 100_000
-ROWS_PER_BUCKET = 20_000
 
 
 def team_medians(sides: DataFrame, metrics: Sequence[str], seasons: range) -> DataFrame:
@@ -27,36 +19,8 @@ def team_medians(sides: DataFrame, metrics: Sequence[str], seasons: range) -> Da
 
     ``sides`` has a row per team and game, all from before the last of the seasons.
     """
-    sides = sides.selectExpr("team_id", "season", *(f"double({m}) AS {m}" for m in metrics))
-    sizes = sides.groupBy("team_id").count()
-    total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-    buckets = 1 + total // ROWS_PER_BUCKET
-    if largest <= MAX_TEAM_ROWS:
-        return _by_buckets(sides, metrics, seasons, buckets)
-
-    busy = Lookup.of(sizes.where(f"count > {MAX_TEAM_ROWS}").select("team_id"), "team_id")
-    of_busy = _by_sorting(materialize(attach(sides, busy, how="left_semi")), metrics, seasons)
-    of_others = _by_buckets(attach(sides, busy, how="left_anti"), metrics, seasons, buckets)
-    return of_others.unionByName(of_busy)
-
-
-def _by_buckets(
-    sides: DataFrame, metrics: Sequence[str], seasons: range, buckets: int
-) -> DataFrame:
-    def medians_of(games: pd.DataFrame) -> pd.DataFrame:
-        going_into = {
-            as_of: games[games.season < as_of].groupby("team_id")[list(metrics)].median()
-            for as_of in seasons
-        }
-        return pd.concat(going_into, names=["season"]).add_suffix("_median").reset_index()
-
-    schema = ", ".join(["season int", "team_id bigint", *(f"{m}_median double" for m in metrics)])
-    dealt = sides.selectExpr("*", f"pmod(xxhash64(team_id), {buckets}) AS bucket")
-    return dealt.groupBy("bucket").applyInPandas(medians_of, schema)
-
-
-def _by_sorting(sides: DataFrame, metrics: Sequence[str], seasons: range) -> DataFrame:
-    values = sides.selectExpr("*", f"posexplode(array({', '.join(metrics)})) AS (metric, value)")
+    as_doubles = ", ".join(f"double({name})" for name in metrics)
+    values = sides.selectExpr("*", f"posexplode(array({as_doubles})) AS (metric, value)")
     with_history = (
         sides.groupBy("team_id")
         .agg(*exprs("min(season) AS debut"))

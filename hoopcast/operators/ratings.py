@@ -1,98 +1,185 @@
-"""Season ratings that allow for whom a team played: adjusted margins, strengths and Elo.
+"""Season ratings that allow for whom a team played: adjusted margins and strengths.
 
 Every rating depends on the opponents' ratings, so these jobs iterate. Games are first reduced to
-pairings: a team, an opponent, their number of ``games`` and the team's total ``score`` in them.
-Seasons are independent, and each is measured before it is solved. One with at most
-``max_task_rows`` pairings iterates in NumPy inside a task, side by side with the other seasons. A
-larger one iterates by joins across the cluster, with busy teams salted. The results are the same.
+pairings: a team, an opponent, their number of ``games`` and the team's total ``score`` in them. All
+seasons are then solved as one sparse system, by Newton's method with conjugate gradients inside.
+
+The pairings are shuffled once and stay put. An iteration is a single job that moves one number per
+team to them, checkpoints one row per team, and takes the sums for the next step on the way.
 """
 
 from __future__ import annotations
 
 import warnings
 from collections.abc import Callable
-from functools import partial
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hoopcast.functions.expressions import exprs
-from hoopcast.operators import rating_joins, rating_tasks
+from hoopcast.functions.expressions import double, exprs
 from hoopcast.operators.history import team_games
-from hoopcast.operators.rating_rules import MARGINS, TOLERANCE, WINS, ScoreModel
-from hoopcast.runtime import materialize
+from hoopcast.operators.skew import HotKeys, counted_hot_keys, repeated_joins, salted_join
+from hoopcast.runtime import LoopState, fixed_plans, materialize, measured
 
-# About 100 MB of pairings.
-MAX_TASK_ROWS = 2_000_000
+# Ratings have settled when no team's own equation would move its rating by more than this.
+TOLERANCE = 1e-10
+MAX_NEWTON_STEPS = 50
+MAX_INNER_STEPS = 1_000
 
 _TEAM = ["season", "team_id"]
-_RATING_SCHEMA = (
-    "season int, team_id bigint, games bigint, score double, rating double, unsettled double"
-)
+_OPPONENT = ["season", "opponent_id"]
+_RECORD = [*_TEAM, "games", "score"]
+_LARGEST_MOVE = "coalesce(max(abs(residual / diagonal)), 0)"
 
 
 class NotSettledWarning(RuntimeWarning):
     """An iteration ran out of steps; its ratings are the best found so far."""
 
 
-def adjusted_margins(games: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
+@dataclass(frozen=True)
+class ScoreModel:
+    """How a lead in rating turns into an expected score per game.
+
+    The ratings sought make each team's expected total equal its real one, counting in
+    ``anchor_games`` imagined even games against a team rated 0, which make the solution unique.
+    """
+
+    is_logistic: bool
+    anchor_games: int
+
+    def curve(self, lead: str) -> tuple[str, str]:
+        """SQL for the expected score and its slope."""
+        if not self.is_logistic:
+            return f"({lead})", "1D"
+        chance = f"(1 / (1 + exp(-({lead}))))"
+        return chance, f"({chance} * (1 - {chance}))"
+
+    def inner_tolerance(self, error: float) -> float:
+        """How exactly to solve for a Newton step: roughly, while the curve is still far off."""
+        return max(TOLERANCE / 2, error * min(error, 0.1) if self.is_logistic else 0)
+
+    def damping(self, longest_step: float) -> float:
+        """The share of a Newton step to take. The logistic curve bends within a few units."""
+        return 2 / max(longest_step, 2) if self.is_logistic else 1.0
+
+
+MARGINS = ScoreModel(is_logistic=False, anchor_games=1)
+WINS = ScoreModel(is_logistic=True, anchor_games=2)
+
+
+def adjusted_margins(games: DataFrame) -> DataFrame:
     """Each team's net rating per season, adjusted for its opponents; 100 is an average team.
 
     With r the rating less 100: r = (sum over the team's games of its net rating plus the
     opponent's r) / (games + 1). Games without a net rating are left out.
     """
     sides = team_games(games, ["net_rtg"]).where("net_rtg IS NOT NULL")
-    rated = _balance(_pairings(sides, "net_rtg"), MARGINS, max_task_rows)
+    rated = _balance(sides, "net_rtg", MARGINS)
     return rated.selectExpr(*_TEAM, "games", "100 + rating AS adjusted_rating")
 
 
-def paired_strengths(games: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
+def paired_strengths(games: DataFrame) -> DataFrame:
     """Each team's Bradley-Terry strength per season: a beats b with the chance a / (a + b).
 
     Every team is given one win and one loss against a team of strength 1, so that unbeaten teams
     stay finite.
     """
-    rated = _balance(_pairings(team_games(games), "result"), WINS, max_task_rows)
+    rated = _balance(team_games(games), "result", WINS)
     return rated.selectExpr(*_TEAM, "games", "bigint(score) AS wins", "exp(rating) AS strength")
 
 
-def elo(games: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
-    """Each team's Elo rating after a season's last day. A day's games use the ratings before it."""
-    pairings = _pairings(team_games(games), "result", "day_num")
-    rated = _by_season_size(pairings, max_task_rows, rating_tasks.elo, rating_joins.elo)
-    return rated.select(*_TEAM, "games", "rating")
-
-
-def _pairings(sides: DataFrame, score: str, *finer: str) -> DataFrame:
+def _balance(sides: DataFrame, score: str, model: ScoreModel) -> DataFrame:
+    """Each team's ``games``, ``score`` and the ``rating`` at which it is expected to score that."""
     totals = exprs("count(*) AS games", f"sum({score}) AS score")
-    return materialize(sides.groupBy(*_TEAM, "opponent_id", *finer).agg(*totals))
-
-
-def _by_season_size(
-    pairings: DataFrame,
-    max_task_rows: int,
-    in_task: Callable[[pa.Table], pa.Table],
-    by_joins: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Rate each season by whichever way suits its size; the result has ``_RATING_SCHEMA``."""
-    too_large = pairings.groupBy("season").count().where(f"count > {max_task_rows}")
-    large_seasons = [row.season for row in too_large.collect()]
-    is_large = pairings.season.isin(large_seasons)
-
-    def rate_season(rows: pa.Table) -> pa.Table:
-        return in_task(rows)
-
-    rated = pairings.where(~is_large).groupBy("season").applyInArrow(rate_season, _RATING_SCHEMA)
-    if large_seasons:
-        rated = rated.union(by_joins(pairings.where(is_large)).select(*rated.columns))
-    return rated
-
-
-def _balance(pairings: DataFrame, model: ScoreModel, max_task_rows: int) -> DataFrame:
-    ways = partial(rating_tasks.balance, model), partial(rating_joins.balance, model)
-    rated = materialize(_by_season_size(pairings, max_task_rows, *ways))
-    worst = rated.selectExpr("coalesce(max(unsettled), 0D)").first()[0]
-    if not worst <= TOLERANCE:
-        message = f"the ratings have not settled: one would still move by {worst:.3g}"
+    pairings, size = measured(sides.groupBy(*_TEAM, "opponent_id").agg(*totals), rows="count(*)")
+    saved = LoopState(sides.sparkSession, "ratings")
+    with fixed_plans(sides.sparkSession, size["rows"]):
+        record = exprs("sum(games) games", "sum(score) score", "count(*) count", "0D rating")
+        teams = materialize(pairings.groupBy(*_TEAM).agg(*record))
+        # Pairings come in both directions, so the busy teams are also the busy opponents.
+        busy = counted_hot_keys(teams, _TEAM, size["rows"])
+        rated = pairings.selectExpr("*", "0D AS rating", "0D AS their_rating")
+        for steps_left in range(MAX_NEWTON_STEPS, -1, -1):
+            links = materialize(_links(rated, model))
+            system, found = measured(_system(teams, links, model), move=_LARGEST_MOVE)
+            if found["move"] <= TOLERANCE or not steps_left:
+                break
+            with repeated_joins(links.drop("surplus"), _OPPONENT, busy) as join_links:
+                solved, longest = _solve(system, join_links, model.inner_tolerance(found["move"]))
+            step = f"{double(model.damping(longest))} * step"
+            teams = saved.store(solved.selectExpr(*_RECORD, f"rating + {step} AS rating"))
+            rated = _with_both_ratings(pairings, teams, busy)
+    if not found["move"] <= TOLERANCE:
+        message = f"the ratings have not settled: one would still move by {found['move']:.3g}"
         warnings.warn(message, NotSettledWarning, stacklevel=3)
-    return rated
+    return system
+
+
+def _links(rated: DataFrame, model: ScoreModel) -> DataFrame:
+    """Per pairing: the score beyond what is expected, and how fast that falls with the rating."""
+    expected, slope = model.curve("rating - their_rating")
+    return rated.selectExpr(
+        *_TEAM, "opponent_id", f"games * {slope} weight", f"score - games * {expected} surplus"
+    )
+
+
+def _system(teams: DataFrame, links: DataFrame, model: ScoreModel) -> DataFrame:
+    """Each team's row of the linear system for a Newton step, less its entries for opponents."""
+    (expected, slope), (even, _) = model.curve("rating"), model.curve("0D")
+    totals = links.select(*_TEAM, "weight", "surplus")
+    return _with_sums(teams.select(*_RECORD, "rating"), totals).selectExpr(
+        *_RECORD,
+        "rating",
+        f"weight + {model.anchor_games} * {slope} AS diagonal",
+        f"surplus + {model.anchor_games} * ({even} - {expected}) AS residual",
+    )
+
+
+def _with_both_ratings(pairings: DataFrame, teams: DataFrame, busy: HotKeys) -> DataFrame:
+    own = salted_join(pairings, teams.select(*_TEAM, "rating"), _TEAM, "inner", busy)
+    theirs = teams.selectExpr("season", "team_id AS opponent_id", "rating AS their_rating")
+    return salted_join(own, theirs, _OPPONENT, "inner", busy)
+
+
+def _with_sums(teams: DataFrame, values: DataFrame) -> DataFrame:
+    """Add each team's sums of the other columns of ``values``, in one shuffle and with no join."""
+    kept = (f"max({name}) AS {name}" for name in teams.columns if name not in _TEAM)
+    sums = (f"sum({name}) AS {name}" for name in values.columns if name not in _TEAM)
+    both = teams.unionByName(values, allowMissingColumns=True)
+    return both.groupBy(*_TEAM).agg(*exprs(*kept, *sums))
+
+
+def _solve(
+    system: DataFrame, join_links: Callable[[DataFrame], DataFrame], within: float
+) -> tuple[DataFrame, float]:
+    """Add the Newton ``step``, by conjugate gradients preconditioned with the diagonal.
+
+    The longest step is returned too. The next residual's energy is expanded into sums over the
+    current one, so that an iteration needs only one set of sums.
+    """
+    kept = [*_RECORD, "rating", "diagonal"]
+    state = system.selectExpr(*kept, "0D AS step", "residual / diagonal AS direction", "residual")
+    for steps_left in range(MAX_INNER_STEPS, -1, -1):
+        directions = state.selectExpr("season", "team_id AS opponent_id", "direction")
+        pulls = join_links(directions).selectExpr(*_TEAM, "weight * direction AS pull")
+        state, sums = measured(
+            _with_sums(state, pulls).selectExpr("*", "diagonal * direction - pull AS pushed"),
+            move=_LARGEST_MOVE,
+            longest="max(abs(step))",
+            energy="sum(residual * residual / diagonal)",
+            curvature="sum(direction * pushed)",
+            mixed="sum(residual * pushed / diagonal)",
+            square="sum(pushed * pushed / diagonal)",
+        )
+        if sums["move"] <= within or not steps_left:
+            break
+        length = sums["energy"] / sums["curvature"]
+        change = length * (length * sums["square"] - 2 * sums["mixed"]) / sums["energy"]
+        residual = f"(residual - {double(length)} * pushed)"
+        state = state.selectExpr(
+            *kept,
+            f"step + {double(length)} * direction AS step",
+            f"{residual} / diagonal + {double(max(0.0, 1 + change))} * direction AS direction",
+            f"{residual} AS residual",
+        )
+    return state, sums["longest"]

@@ -221,7 +221,7 @@ def with_salt(rows: DataFrame, keys: Sequence[str], hot: HotKeys, name: str = "s
     exact = [f.name for f in rows.schema if isinstance(f.dataType, IntegralType | StringType)]
     sources = dict.fromkeys(exact[:SALT_COLUMNS] + [ORIGIN] * (ORIGIN in exact))
     salt = F.pmod(F.xxhash64(*sources), F.col("n_salts")).cast("int")
-    return _with_salt_count(rows, keys, hot).select(*rows.columns, salt.alias(name))
+    return with_salt_count(rows, keys, hot).select(*rows.columns, salt.alias(name))
 
 
 def for_every_salt(
@@ -231,7 +231,16 @@ def for_every_salt(
     if not hot:
         return table.withColumn(name, F.lit(0))
     every_salt = F.expr("explode(sequence(0, n_salts - 1))").alias(name)
-    return _with_salt_count(table, keys, hot).select(*table.columns, every_salt)
+    return with_salt_count(table, keys, hot).select(*table.columns, every_salt)
+
+
+def with_salt_count(
+    rows: DataFrame, keys: Sequence[str], hot: HotKeys, name: str = "n_salts"
+) -> DataFrame:
+    """Add the number of salts of each row's key, which is 1 unless the key is hot."""
+    listed = small_table(rows.sparkSession, hot.items(), "hot_hash bigint, hot_salts int")
+    joined = rows.join(F.broadcast(listed), _key_hash(rows, keys) == F.col("hot_hash"), "left")
+    return joined.selectExpr(*rows.columns, f"coalesce(hot_salts, 1) AS {name}")
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
@@ -255,14 +264,18 @@ def _expand(starts: DataFrame, links: DataFrame, keys: list[str], total: int) ->
         counted_hot_keys(sizes.where(larger), keys, total, "count * n_links")
         for larger in ("count >= n_links", "count < n_links")
     )
-    left = with_salt(starts, keys, many_starts, "start_salt")
-    right = with_salt(links, keys, many_links, "link_salt")
-    left = for_every_salt(left, keys, many_links, "link_salt")
-    right = for_every_salt(right, keys, many_starts, "start_salt")
-    salts = ["start_salt", "link_salt"]
+    salts = []
+    if many_starts:
+        starts = with_salt(starts, keys, many_starts, "start_salt")
+        links = for_every_salt(links, keys, many_starts, "start_salt")
+        salts.append("start_salt")
+    if many_links:
+        links = with_salt(links, keys, many_links, "link_salt")
+        starts = for_every_salt(starts, keys, many_links, "link_salt")
+        salts.append("link_salt")
     # A fixed count keeps Spark from merging partitions that are small only before they fan out.
-    spread = left.repartition(shuffle_partitions(starts.sparkSession), *keys, *salts)
-    return spread.join(right.hint("merge"), [*keys, *salts]).drop(*salts)
+    spread = starts.repartition(shuffle_partitions(starts.sparkSession), *keys, *salts)
+    return spread.join(links.hint("merge"), [*keys, *salts]).drop(*salts)
 
 
 def _join_spread(
@@ -282,12 +295,6 @@ def _salts(counts: DataFrame, total: float) -> HotKeys:
     return {key_hash: math.ceil(count / share) for key_hash, count in hot}
 
 
-def _with_salt_count(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
-    listed = small_table(rows.sparkSession, hot.items(), "hot_hash bigint, n_salts int")
-    is_listed = _key_hash(rows, keys) == F.col("hot_hash")
-    return rows.join(F.broadcast(listed), is_listed, "left").fillna(1, ["n_salts"])
-
-
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Both sides of a join hash a key alike, even if one holds it in a wider type."""
     narrow = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}

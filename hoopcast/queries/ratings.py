@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.operators import ratings
+from hoopcast.operators.elo import elo
 from hoopcast.sources.inputs import Inputs
 
 
@@ -18,4 +19,4 @@ def paired_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's Elo rating at the end of each regular season, which favours recent results."""
-    return ratings.elo(Inputs(spark, data_dir).regular_games)
+    return elo(Inputs(spark, data_dir).regular_games)

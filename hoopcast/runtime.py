@@ -7,21 +7,23 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hoopcast.functions.expressions import exprs
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
+LOOP_ROWS_PER_TASK = 100_000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -77,6 +79,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def fixed_plans(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Settings for a loop of many short jobs that each shuffle about so many rows.
+
+    The size is known beforehand, so the partitions are chosen once instead of after every stage.
+    """
+    partitions = min(rows // LOOP_ROWS_PER_TASK + 1, shuffle_partitions(spark))
+    settings = {
+        PARTITIONS_SETTING: str(partitions),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+    }
+    return session_settings(spark, settings)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable by every executor, that holds checkpoints and intermediate tables.
 
@@ -106,10 +122,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize`` the rows, and take the named SQL aggregates of them in the same pass."""
     seen = Observation()
-    columns = (F.expr(text).alias(name) for name, text in aggregates.items())
+    columns = exprs(*(f"{text} AS {name}" for name, text in aggregates.items()))
     return materialize(rows.observe(seen, *columns)), seen.get
 
 

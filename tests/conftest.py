@@ -27,13 +27,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the sample data sets."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def league_dir() -> str:
     """The sample data set that holds one whole league."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -49,7 +49,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr("hoopcast.operators.skew.HOT_KEY_SAMPLE", 1.0)
     monkeypatch.setattr("hoopcast.operators.skew.REPEATS_PER_TASK", 7)
     monkeypatch.setattr("hoopcast.operators.ordering.VALUES_PER_SLICE", 16)
-    monkeypatch.setattr("hoopcast.operators.medians.MAX_TEAM_ROWS", 250)
+    monkeypatch.setattr("hoopcast.runtime.LOOP_ROWS_PER_TASK", 2)
     monkeypatch.setattr("hoopcast.operators.bracket.ENTRANTS_PER_TILE", 2)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -60,3 +60,9 @@ def as_if_large(spark, monkeypatch):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))

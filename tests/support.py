@@ -12,12 +12,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from hoopcast.queries.catalog import expected_sql
+from hoopcast.queries.catalog import Query, expected_sql
 from hoopcast.schemas import TABLE_SCHEMAS
 from hoopcast.sources.filesystem import SUCCESS_MARKER
 from hoopcast.sources.stores import AppendTable
+from tests.columns import COLUMNS
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -52,8 +53,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: pa.Table, within: flo
             assert ours.equals(theirs), f"values differ in {field.name}"
 
 
-def assert_same_values(actual: DataFrame, wanted: list[dict] | pd.DataFrame) -> None:
+def assert_columns(actual: DataFrame, columns: str) -> None:
+    """The names, order and types must be those of a schema such as ``"season int, c double"``."""
+    assert ", ".join(map(" ".join, actual.dtypes)) == columns
+
+
+def assert_query(
+    query: Query, spark: SparkSession, data_dir: str, wanted: list[dict] | pd.DataFrame
+) -> None:
+    """The query must return its stated ``COLUMNS``, with the wanted values."""
+    assert_same_values(query(spark, data_dir), wanted, COLUMNS[query.__name__])
+
+
+def assert_same_values(actual: DataFrame, wanted: list[dict] | pd.DataFrame, schema: str) -> None:
     """Like ``assert_same_rows`` for rows worked out in Python. NaN or no entry stands for null."""
+    assert_columns(actual, schema)
     actual = actual.toArrow()
     rows = wanted.to_dict("records") if isinstance(wanted, pd.DataFrame) else wanted
     columns = {
@@ -72,8 +86,8 @@ def stopping_at(table: str, part: str = "") -> Iterator[None]:
     """Stop a job while it writes a matching part: its files are there, but not marked finished."""
     append = AppendTable.append
 
-    def append_and_stop(self: AppendTable, rows: DataFrame, name: str) -> None:
-        append(self, rows, name)
+    def append_and_stop(self: AppendTable, rows: DataFrame, name: str, *options) -> None:
+        append(self, rows, name, *options)
         if self.path.endswith(f"/{table}") and part in name:
             (marker,) = Path(self.path).glob(f"part={name}.*/{SUCCESS_MARKER}")
             marker.unlink()

@@ -1,4 +1,4 @@
-"""Season ratings, solved inside tasks and by joins, against direct solutions."""
+"""Season ratings against direct solutions."""
 
 import re
 
@@ -8,10 +8,10 @@ import pytest
 from hoopcast.operators import ratings
 from hoopcast.queries import ratings as queries
 from hoopcast.runtime import LoopState
-from hoopcast.sources.inputs import Inputs
 from tests import brute_force
+from tests.columns import COLUMNS
 from tests.league import GUEST, HIGH, MID, game, write_tables
-from tests.support import assert_same_values
+from tests.support import assert_columns, assert_same_values
 
 
 @pytest.fixture(scope="module")
@@ -29,10 +29,6 @@ def short_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("short"), regular_games=games)
 
 
-def by_joins(rate, spark, data_dir):
-    return rate(Inputs(spark, data_dir).regular_games, max_task_rows=2)
-
-
 def check_adjusted(rated, data_dir):
     wanted = [
         {
@@ -44,7 +40,7 @@ def check_adjusted(rated, data_dir):
         for season, sides in brute_force.regular_seasons(data_dir)
         for team, rating in brute_force.adjusted_ratings(sides).items()
     ]
-    assert_same_values(rated, wanted)
+    assert_same_values(rated, wanted, COLUMNS["adjusted_net_rating"])
 
 
 def check_elo(rated, data_dir):
@@ -53,11 +49,12 @@ def check_elo(rated, data_dir):
         for season, sides in brute_force.regular_seasons(data_dir)
         for team, rating in brute_force.elo_ratings(sides).items()
     ]
-    assert_same_values(rated, wanted)
+    assert_same_values(rated, wanted, COLUMNS["elo_ratings"])
 
 
 def check_strengths(rated, data_dir):
     """At the one optimum, expected wins equal real wins, the two imagined games included."""
+    assert_columns(rated, COLUMNS["paired_strength"])
     rated = rated.toPandas().set_index(["season", "team_id"]).sort_index()
     seasons = brute_force.regular_seasons(data_dir)
     assert len(rated) == seasons.team_id.nunique().sum()
@@ -83,16 +80,17 @@ def test_elo(spark, odd_dir):
     check_elo(queries.elo_ratings(spark, odd_dir), odd_dir)
 
 
-def test_adjusted_net_rating_by_joins(spark, short_dir, as_if_large):
-    check_adjusted(by_joins(ratings.adjusted_margins, spark, short_dir), short_dir)
-
-
-def test_paired_strength_by_joins(spark, short_dir):
-    check_strengths(by_joins(ratings.paired_strengths, spark, short_dir), short_dir)
-
-
-def test_elo_by_joins(spark, short_dir, as_if_large):
-    check_elo(by_joins(ratings.elo, spark, short_dir), short_dir)
+@pytest.mark.parametrize(
+    "query, check",
+    [
+        (queries.adjusted_net_rating, check_adjusted),
+        (queries.paired_strength, check_strengths),
+        (queries.elo_ratings, check_elo),
+    ],
+)
+def test_a_busy_team_spread_over_tasks(spark, short_dir, as_if_large, query, check):
+    check(query(spark, short_dir), short_dir)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
 def test_a_long_loop_keeps_its_size_estimate_small(spark, capsys):
@@ -105,9 +103,7 @@ def test_a_long_loop_keeps_its_size_estimate_small(spark, capsys):
     assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out)
 
 
-@pytest.mark.parametrize("max_task_rows", [0, ratings.MAX_TASK_ROWS])
-def test_unsettled_ratings_say_so(spark, short_dir, monkeypatch, max_task_rows):
-    monkeypatch.setattr("hoopcast.operators.rating_rules.MAX_NEWTON_STEPS", 1)
-    games = Inputs(spark, short_dir).regular_games
+def test_unsettled_ratings_say_so(spark, short_dir, monkeypatch):
+    monkeypatch.setattr(ratings, "MAX_NEWTON_STEPS", 1)
     with pytest.warns(ratings.NotSettledWarning):
-        ratings.paired_strengths(games, max_task_rows)
+        queries.paired_strength(spark, short_dir)
