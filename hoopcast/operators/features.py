@@ -21,7 +21,7 @@ from hoopcast.functions.expressions import exprs, in_seasons
 from hoopcast.operators import form, head_to_head
 from hoopcast.operators.history import season_span
 from hoopcast.operators.seeds import valid_requests
-from hoopcast.operators.skew import Lookup, attach
+from hoopcast.operators.skew import HotKeys, Lookup, attach, counted_hot_keys
 from hoopcast.runtime import concurrently, widen
 from hoopcast.settings import Settings
 
@@ -77,8 +77,7 @@ class Matchups:
     def from_requests(cls, requests: DataFrame, settings: Settings) -> Matchups:
         """The requests with a valid id."""
         carried = ("matchup_id", "season")
-        as_of = str(settings.predict_season) if settings.as_written else "season"
-        keys = _matchup_keys("team1_id", "team2_id", as_of)
+        keys = _matchup_keys("team1_id", "team2_id", head_to_head.requested_as_of(settings))
         rows = valid_requests(requests).selectExpr(*carried, *keys)
         return cls("requests", rows, carried, season_span(rows, "as_of"), played=False)
 
@@ -117,19 +116,6 @@ class SeasonTotals:
             ranks=self.ranks.where(in_seasons(seasons)),
         )
 
-    def narrowed_to(self, matchups: Matchups) -> SeasonTotals:
-        """Only the totals of the matchups' teams, if they are few enough to filter by."""
-        named = matchups.rows.selectExpr("explode(array(first_id, second_id)) AS team_id")
-        teams = Lookup.of(named.distinct(), "team_id")
-        if not teams.fits_broadcast:
-            return self
-        return SeasonTotals(
-            wins=attach(self.wins, teams.on("low_id"), teams.on("high_id"), how="left_semi"),
-            form=attach(self.form, teams, how="left_semi"),
-            ranks=attach(self.ranks, teams, how="left_semi"),
-            seeds=attach(self.seeds, teams, how="left_semi"),
-        )
-
 
 @dataclass(frozen=True)
 class FeatureTables:
@@ -177,34 +163,56 @@ class FeatureTables:
             self.profiles.on("season", "as_of", "second_id", prefix="second_"),
             *([fills] if fills else []),
         ]
-        views = "explode(array(true, false))" if matchups.played else "true"
-        seeds = [
-            f"coalesce({_in_role(role, 'seed')}, {self.settings.default_seed}) AS team{role}_seed"
-            for role in form.ROLES
-        ]
-        profiles = [
-            f"{_in_role(role, _profile_column(role, self.settings))} AS team{role}"
-            for role in form.ROLES
-        ]
-        values = profile_values(self.settings)
-        team_features = []
-        for position, (role, value) in enumerate(product(form.ROLES, values)):
-            known = f"team{role}[{values.index(value)}]"
-            filled = f"coalesce({known}, fills[{position}])" if fills else known
-            team_features.append(f"{filled} AS team{role}_{value}")
-        return (
-            attach(matchups.rows, *lookups)
-            .selectExpr("*", f"{views} AS as_listed")
-            .selectExpr("*", *profiles)
-            .selectExpr(
-                *matchups.carried,
-                *(f"{_in_role(role, 'id')} AS team{role}_id" for role in form.ROLES),
-                *(["double(as_listed) AS result"] if matchups.played else []),
-                *seeds,
-                *head_to_head.pair_rates(f"{_in_role(1, 'id')} = low_id", self.settings),
-                *team_features,
-            )
+        known = attach(matchups.rows, *lookups, find_hot=partial(self._hot_keys, matchups))
+        return feature_rows(known, matchups, self.settings, filled=fills is not None)
+
+    def _hot_keys(self, matchups: Matchups) -> HotKeys:
+        """The hot keys of all four joins, from the counts that the tables hold anyway."""
+        uses = " + ".join(_uses(matchups, role) for role in form.ROLES)
+        views = 2 if matchups.played else 1
+        teams = self.profiles.table.selectExpr(*_PROFILE_KEY, f"({uses}) / {views} AS count")
+        seasons = teams.groupBy("as_of").agg(*exprs("sum(count) / 2 AS count"))
+        total = seasons.selectExpr("coalesce(sum(count), 0)").first()[0]
+        return {
+            **counted_hot_keys(self.pairs.table, self.pairs.keys, total, "n_matchups"),
+            **counted_hot_keys(teams, _PROFILE_KEY, total),
+            **counted_hot_keys(seasons, ["as_of"], total),
+        }
+
+
+def feature_rows(
+    known: DataFrame, matchups: Matchups, settings: Settings, filled: bool = False
+) -> DataFrame:
+    """Spell out the features of matchups that have their pair's record and both teams' profiles.
+
+    If they are to be ``filled``, the rows must have the season's ``fills`` too.
+    """
+    views = "explode(array(true, false))" if matchups.played else "true"
+    seeds = [
+        f"coalesce({_in_role(role, 'seed')}, {settings.default_seed}) AS team{role}_seed"
+        for role in form.ROLES
+    ]
+    profiles = [
+        f"{_in_role(role, _profile_column(role, settings))} AS team{role}" for role in form.ROLES
+    ]
+    values = profile_values(settings)
+    team_features = []
+    for position, (role, value) in enumerate(product(form.ROLES, values)):
+        own = f"team{role}[{values.index(value)}]"
+        feature = f"coalesce({own}, fills[{position}])" if filled else own
+        team_features.append(f"{feature} AS team{role}_{value}")
+    return (
+        known.selectExpr("*", f"{views} AS as_listed")
+        .selectExpr("*", *profiles)
+        .selectExpr(
+            *matchups.carried,
+            *(f"{_in_role(role, 'id')} AS team{role}_id" for role in form.ROLES),
+            *(["double(as_listed) AS result"] if matchups.played else []),
+            *seeds,
+            *head_to_head.pair_rates(f"{_in_role(1, 'id')} = low_id", settings),
+            *team_features,
         )
+    )
 
 
 def team_profiles(sets: Sequence[Matchups], totals: SeasonTotals, settings: Settings) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from hoopcast.functions.box_score import FOUL_METRICS
 from hoopcast.functions.expressions import exprs
-from hoopcast.operators.history import RESULT, mirror_games, oriented, with_metrics
+from hoopcast.operators.history import GAME_TIME, RESULT, mirror_games, oriented, with_metrics
 from hoopcast.schemas import TOURNEY
 
 # The legacy order of the rows that ``first_meeting_spans`` returns.
@@ -28,12 +28,12 @@ def first_meeting_spans(games: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
     Metrics that count fouls are null in the loser's view, which lacks the loser's fouls.
     """
-    values = ", ".join(f"{side}_{name}" for side in "wl" for name in metrics)
+    values = ["season", "day_num", *(f"{side}_{name}" for side in "wl" for name in metrics)]
+    # Games that tie are copies, so each column can be picked by itself in a hash aggregate.
     earliest = (
         with_metrics(games, metrics)
         .groupBy("phase", "w_team_id", "l_team_id")
-        .agg(*exprs(f"min(struct(season, day_num, {values})) AS game"))
-        .select("phase", "w_team_id", "l_team_id", "game.*")
+        .agg(*exprs(*(f"min_by({name}, {GAME_TIME}) AS {name}" for name in values)))
     )
     views = mirror_games(earliest).selectExpr(
         *oriented("team_id"),

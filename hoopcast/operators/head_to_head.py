@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import double, exprs
-from hoopcast.operators.history import SIDE_COLUMNS, mirror_games, team_games
-from hoopcast.operators.skew import Lookup, attach, join_shared, repeat_rows
+from hoopcast.operators.history import SIDE_COLUMNS, mirror_games
+from hoopcast.operators.skew import MIN_SALT_ROWS, Lookup, attach, join_shared, repeat_rows
+from hoopcast.runtime import materialize
 from hoopcast.schemas import GAME_KEY, TOURNEY
 from hoopcast.settings import Settings
 
@@ -79,25 +80,27 @@ def head_to_head_rates(games: DataFrame, last_season: int) -> DataFrame:
 
 
 def pair_records(wins: DataFrame, matchups: DataFrame, settings: Settings) -> Lookup:
-    """The record of each matchup's pair going into its season ``as_of``; none if they never met.
+    """The record of each matchup's pair going into its season ``as_of``, if they have met.
 
     The wanted seasons are slipped in among the pair's seasons as rows without wins, and a running
     sum does the rest. A window holds one row per season, however often the pair met.
 
     ``low_last`` and ``high_last`` are the win rates of the season before. As written they tell
     whether the team won at all, counting only tournament games if there were any.
+    ``n_matchups`` counts the matchups that want the record. A pair that never met is listed, with
+    nulls, only if they are so many that joining them needs care.
     """
-    wanted = matchups.selectExpr("as_of AS season", *PAIR, "true AS wanted")
+    wanted = matchups.selectExpr("as_of AS season", *PAIR, "1 AS wanted")
     known = wins.where(f"season >= {settings.first_season}")
     seasons = meetings_per_season(
-        known.unionByName(wanted, allowMissingColumns=True), "bool_or(wanted) AS wanted"
+        known.unionByName(wanted, allowMissingColumns=True), "count(wanted) AS n_matchups"
     )
     by_season = "PARTITION BY low_id, high_id ORDER BY season"
     earlier = f"({by_season} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     running = seasons.selectExpr(
         "season AS as_of",
         *PAIR,
-        "wanted",
+        "n_matchups",
         f"sum(low_wins) OVER {earlier} AS low_wins",
         f"sum(high_wins) OVER {earlier} AS high_wins",
         f"lag(struct(season, {', '.join(_WIN_COUNTS)})) OVER ({by_season}) AS last",
@@ -109,11 +112,13 @@ def pair_records(wins: DataFrame, matchups: DataFrame, settings: Settings) -> Lo
         END"""
     else:
         last_rate = "try_divide(last.{0}_wins, last.low_wins + last.high_wins)"
-    records = running.where("wanted AND low_wins + high_wins > 0").selectExpr(
+    have_met = "low_wins + high_wins > 0"
+    records = running.where(f"n_matchups > if({have_met}, 0, {MIN_SALT_ROWS})").selectExpr(
         "as_of",
         *PAIR,
-        "low_wins",
-        "high_wins",
+        "n_matchups",
+        f"if({have_met}, low_wins, NULL) AS low_wins",
+        f"if({have_met}, high_wins, NULL) AS high_wins",
         f"if(last.season = as_of - 1, {last_rate.format('low')}, NULL) AS low_last",
         f"if(last.season = as_of - 1, {last_rate.format('high')}, NULL) AS high_last",
     )
@@ -133,9 +138,15 @@ def pair_rates(low_first: str, settings: Settings) -> list[str]:
     ]
 
 
+def requested_as_of(settings: Settings) -> str:
+    """SQL for the season going into which a request is answered: as written, the predicted one."""
+    return str(settings.predict_season) if settings.as_written else "season"
+
+
 def join_head_to_head(matchups: DataFrame, games: DataFrame, settings: Settings) -> DataFrame:
     """Add each matchup's number of earlier meetings, and team 1's win rates in them."""
-    keyed = matchups.selectExpr("*", "season AS as_of", *pair_of("team1_id", "team2_id"))
+    as_of = f"{requested_as_of(settings)} AS as_of"
+    keyed = matchups.selectExpr("*", as_of, *pair_of("team1_id", "team2_id"))
     result_last, result_mean = pair_rates("team1_id = low_id", settings)
     return attach(keyed, pair_records(meetings(games), keyed, settings)).selectExpr(
         *matchups.columns, "coalesce(low_wins + high_wins, 0) AS games", result_mean, result_last
@@ -178,12 +189,16 @@ def common_opponent_rates(requests: DataFrame, games: DataFrame, settings: Setti
     request_key = ["season", "team1_id", "team2_id"]
     wanted = requests.select(*request_key).distinct()
     teams = requests.selectExpr("season AS as_of", "explode(array(team1_id, team2_id)) AS team_id")
-    sides = team_games(games.where(f"season >= {settings.first_season}"))
+    history = games.where(f"season >= {settings.first_season} AND w_team_id != l_team_id")
+    # Games are reduced to a row per pair and season before they meet the requested seasons.
+    records = both_orders(materialize(meetings_per_season(meetings(history)))).selectExpr(
+        "team1_id AS team_id", "team2_id AS opponent_id", "season", "games", "wins"
+    )
     rates = (
-        attach(sides, Lookup.of(teams.distinct(), "team_id"), how="inner")
-        .where("season < as_of AND team_id != opponent_id")
+        attach(records, Lookup.of(teams.distinct(), "team_id"), how="inner")
+        .where("season < as_of")
         .groupBy(*exprs("as_of AS season"), "team_id", "opponent_id")
-        .agg(*exprs("avg(result) AS rate"))
+        .agg(*exprs("sum(wins) / sum(games) AS rate"))
     )
     comparison = exprs(
         "count(*) AS opponents", "avg(team1_rate) AS team1_rate", "avg(team2_rate) AS team2_rate"

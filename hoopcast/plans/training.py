@@ -15,7 +15,7 @@ from hoopcast.operators.features import (
     feature_names,
     seasons_of,
 )
-from hoopcast.operators.history import counted_games
+from hoopcast.operators.history import counted_games, with_metrics
 from hoopcast.operators.logistic import Problem, WinModel, fit_models, require_complete
 from hoopcast.operators.rankings import consensus_ranks
 from hoopcast.operators.validation import Search, assign_folds, cross_validate
@@ -28,23 +28,20 @@ from hoopcast.sources.inputs import Inputs
 class FeaturePlan:
     """The sets of matchups that some inputs and settings define, their features and their model."""
 
-    def __init__(
-        self, inputs: Inputs, settings: Settings = DEFAULTS, stored: SeasonTotals | None = None
-    ) -> None:
-        """Pass ``stored`` totals of the same inputs and settings to spare computing them."""
+    def __init__(self, inputs: Inputs, settings: Settings = DEFAULTS) -> None:
         self.inputs = inputs
         self.settings = settings
         self.feature_names = feature_names(settings)
-        self.games = counted_games(inputs.games, inputs.seeds, settings)
+        history = inputs.games.where(f"season >= {settings.first_season}")
+        self.games = counted_games(history, inputs.seeds, settings)
         if settings.as_written:
             # Few games pass the join with the seeds, and they are read several times.
-            self.games = materialize(self.games)
-        self._stored = stored
+            values = (f"{side}_{name}" for side in "wl" for name in settings.metrics)
+            measures = with_metrics(self.games, settings.metrics).select(*GAME_KEY, *values)
+            self.games = materialize(measures)
 
     def totals(self, seasons: range | None = None) -> SeasonTotals:
         """The totals behind the features going into the given seasons, by default any season."""
-        if self._stored:
-            return self._stored
         ranks = consensus_ranks(self.inputs.rankings, self.settings.field_size, seasons)
         return SeasonTotals.of(self.games, ranks, self.inputs.seeds, self.settings)
 
