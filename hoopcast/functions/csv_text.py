@@ -42,6 +42,16 @@ def count_missing(cells: str, positions: str) -> str:
     return f"if(arrays_overlap({cells}, array{_MISSING}), size({missing}), 0)"
 
 
-def integer(field: str, data_type: str) -> str:
-    """SQL for the field as an integer; null unless it is plain digits that fit the type."""
-    return rf"if({field} RLIKE r'\A-?[0-9]++\z', try_cast({field} AS {data_type}), NULL)"
+def integer(field: str, data_type: str, zero_decimals: bool = False) -> str:
+    """SQL for the field as an integer; null unless it is plain digits that fit the type.
+
+    With ``zero_decimals`` it may end like 24.0, as spreadsheets and pandas write whole numbers.
+    """
+    ending = r"(?:\.0++)?" if zero_decimals else ""
+    digits = f"substring_index({field}, '.', 1)" if zero_decimals else field
+    return rf"if({field} RLIKE r'\A-?[0-9]++{ending}\z', try_cast({digits} AS {data_type}), NULL)"
+
+
+def has_odd_quotes(line: str) -> str:
+    """SQL for 1 if the line opens a quoted field without closing it, or the reverse; else 0."""
+    return f"""(octet_length({line}) - octet_length(replace({line}, '"'))) % 2"""

@@ -32,24 +32,30 @@ class Outcome:
 
     Attributes:
         model: The model that was used.
+        scored: The rows that were scored, with their unscaled features and ``pred``.
         result: The predictions, or for a backtest one row with its log loss.
         preview: A few predictions in a stable order, numbered by ``place``.
     """
 
     model: WinModel
+    scored: DataFrame
     result: DataFrame
     preview: DataFrame
 
 
-def run_forecast(inputs: Inputs, output_folder: str, settings: Settings = DEFAULTS) -> Outcome:
+def run_forecast(
+    inputs: Inputs, output_folder: str, settings: Settings = DEFAULTS, single_file: bool = False
+) -> Outcome:
     """Train on the seasons before ``settings.predict_season``, then predict that season.
 
     For the competition season, every valid request is scored and ``predictions`` is written as CSV.
     For an earlier season, both views of its tournament games are scored and the log loss is
     reported instead; no predictions are written. Either way the model is saved, and unusable input
-    is set aside, in ``output_folder``. A rerun replaces all of these.
+    is set aside, in ``output_folder``. A rerun replaces all of these. With ``single_file``, the
+    predictions are the one file ``predict.csv``.
 
     Raises:
+        UnreadableInputError: If a CSV input lacks a header or has a line that cannot be read.
         MissingFeatureError: Before fitting, if a training feature stays null.
     """
     plan = FeaturePlan(inputs, settings)
@@ -67,11 +73,15 @@ def run_forecast(inputs: Inputs, output_folder: str, settings: Settings = DEFAUL
     )
     if settings.is_backtest:
         return _backtest_outcome(model, scored, season)
-    return _publish(model, scored, output_folder)
+    return _publish(model, scored, output_folder, single_file)
 
 
 def run_scoring(
-    plan: FeaturePlan, model_folder: str, output_folder: str, features: DataFrame | None = None
+    plan: FeaturePlan,
+    model_folder: str,
+    output_folder: str,
+    features: DataFrame | None = None,
+    single_file: bool = False,
 ) -> Outcome:
     """Score the requests with the model saved in ``model_folder`` and write ``predictions``.
 
@@ -81,7 +91,7 @@ def run_scoring(
     model = load_model(plan.inputs.spark, plan.settings, model_folder)
     if features is None:
         features = materialize(plan.features(plan.requests))
-    return _publish(model, score(model, features, plan.settings), output_folder)
+    return _publish(model, score(model, features, plan.settings), output_folder, single_file)
 
 
 def score(model: WinModel, features: DataFrame, settings: Settings) -> DataFrame:
@@ -106,12 +116,12 @@ def _set_aside(inputs: Inputs, output_folder: str, with_requests: bool) -> None:
     log.info("set aside %d unusable input rows in %s", written.get["rows"], path)
 
 
-def _publish(model: WinModel, scored: DataFrame, output_folder: str) -> Outcome:
+def _publish(model: WinModel, scored: DataFrame, output_folder: str, single_file: bool) -> Outcome:
     predictions = scored.select("matchup_id", "season", "team1_id", "team2_id", "pred")
-    log.info("wrote %s", write_predictions(predictions, output_folder))
+    log.info("wrote %s", write_predictions(predictions, output_folder, single_file))
     order = ["-season", "team1_id", "team2_id", "matchup_id"]
     preview = slice_rows(predictions, order, 1, PREVIEW_ROWS).select("place", "matchup_id", "pred")
-    return Outcome(model, predictions, preview)
+    return Outcome(model, scored, predictions, preview)
 
 
 def _backtest_outcome(model: WinModel, scored: DataFrame, season: int) -> Outcome:
@@ -126,4 +136,4 @@ def _backtest_outcome(model: WinModel, scored: DataFrame, season: int) -> Outcom
     preview = slice_rows(scored.select(*order, "pred"), order, 2, PREVIEW_ROWS).selectExpr(
         "place", *order, "1 - pred AS loss_probability", "pred AS win_probability"
     )
-    return Outcome(model, report, preview)
+    return Outcome(model, scored, report, preview)

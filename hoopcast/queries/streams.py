@@ -44,7 +44,7 @@ def stream_consensus_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answers to arriving requests, from stored season totals and a saved model with ``c`` = 1."""
+    """Answers to arriving requests, from stored features and a saved model with ``c`` = 1."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "scoring-stream")
     prepare_scoring(inputs, folder, replace(DEFAULTS, c_grid=(1.0,)))
     return ScoringStream(spark, folder).catch_up(replay(inputs, "matchup_requests"))

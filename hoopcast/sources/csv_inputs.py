@@ -13,16 +13,21 @@ Columns are found by header name, file by file. Every data line gives exactly on
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.functions import csv_text, identifiers
 from hoopcast.functions.expressions import exprs
 from hoopcast.operators.skew import Lookup, attach
+from hoopcast.runtime import materialize, measured
 from hoopcast.schemas import ENTRY_FIELDS, GAME_FIELDS, RANKING_FIELDS, REQUEST_FIELDS, Field
 
 LINES_PER_RUN = 1_000
+MAX_RECORD_LINES = 10_000
+
+# The part of a file that one task reads.
+BLOCK = ("file_path", "block_start")
 
 
 @dataclass(frozen=True)
@@ -43,24 +48,8 @@ INPUT_KINDS = {
 }
 
 
-def read_inbox(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The files that senders drop into ``<folder>/<input_kind>/``, one delivery per non-empty file.
-
-    A file's modification time is its ``delivered_at``. Its ``delivery_id`` is a hash of that time,
-    its kind and its name, so every run gives a file the same id.
-    """
-    files = reader.schema("value string").text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr(
-        "make_valid_utf8(value) AS file_text",
-        "split_part(_metadata.file_path, '/', -2) AS input_kind",
-        "_metadata.file_name",
-        "unix_micros(_metadata.file_modification_time) AS modified",
-    ).selectExpr(
-        "xxhash64(input_kind, file_name, modified) AS delivery_id",
-        "input_kind",
-        "timestampadd(MICROSECOND, modified, TIMESTAMP_NTZ '1970-01-01') AS delivered_at",
-        "file_text",
-    )
+class UnreadableInputError(ValueError):
+    """An input file lacks a header or holds a line that cannot be read."""
 
 
 def parse_deliveries(deliveries: DataFrame, input_kind: str) -> DataFrame:
@@ -79,36 +68,97 @@ def parse_deliveries(deliveries: DataFrame, input_kind: str) -> DataFrame:
         .where("line_index > 0")
         .repartition("delivery_id", *exprs(f"line_index DIV {LINES_PER_RUN}"))
     )
-    return _parse_lines(lines, kind, origin)
+    return _parse_lines(lines, kind, [*origin, "bigint(line_index) AS line_index"])
+
+
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every ``line_text`` of the files, with its ``BLOCK`` and a ``line_id`` that rises in that."""
+    return spark.read.text(paths).selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start AS block_start",
+        "monotonically_increasing_id() AS line_id",
+        f"make_valid_utf8({csv_text.without_byte_order_mark('value')}) AS line_text",
+    )
 
 
 def parse_files(spark: SparkSession, path: str, input_kind: str) -> DataFrame:
-    """Parse a CSV file, or a folder of them, of one kind.
+    """Parse an exported CSV file, or a folder of them, of one kind.
+
+    Files are read line by line, so a large one is shared among tasks. The rules are wider than for
+    deliveries. Besides the senders' headers, such as ``WTeamID``, the table's own column names,
+    such as ``w_team_id``, will do. Whole numbers may be written like 24.0, and a quoted field may
+    span lines. A header repeated further down, as in files joined end to end, is skipped.
 
-    Files are read line by line, so a large one is shared among tasks. Besides the senders'
-    headers, such as ``WTeamID``, the table's own column names, such as ``w_team_id``, will do. A
-    header repeated further down, as in files joined end to end, is skipped.
+    Raises:
+        UnreadableInputError: If there is no header at all, or one lacks a needed column.
     """
+    lines = read_lines(spark, path).selectExpr("*", f"{csv_text.has_odd_quotes('line_text')} odd")
+    first_text = "min_by(line_text, line_id) FILTER (WHERE line_text != '') AS first_text"
+    blocks, found = measured(
+        lines.where("block_start = 0 OR odd = 1")
+        .groupBy(*BLOCK)
+        .agg(*exprs(first_text, "sum(odd) AS odd_lines")),
+        headers="count(first_text)",
+        odd_lines="sum(odd_lines)",
+    )
+    if not found["headers"]:
+        raise UnreadableInputError(f"{path}: missing_column: there is no header")
+    headers = blocks.groupBy("file_path").agg(*exprs("min_by(first_text, block_start) header_text"))
+    _require_columns(headers.where("header_text IS NOT NULL"), INPUT_KINDS[input_kind])
+    records = _join_quoted_lines(lines) if found["odd_lines"] else lines
+    filled = records.where("line_text != ''").select("file_path", "line_text")
+    return parse_under_headers(filled, headers, input_kind, ["file_path"], exported=True)
+
+
+def parse_under_headers(
+    lines: DataFrame, headers: DataFrame, input_kind: str, origin: list[str], exported: bool = False
+) -> DataFrame:
+    """Parse each line by the ``header_text`` of its ``file_path``, and keep the ``origin``."""
     kind = INPUT_KINDS[input_kind]
-    lines = (
-        spark.read.text(path)
-        .selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            f"{csv_text.without_byte_order_mark('value')} AS line_text",
-        )
-        .where("line_text != ''")
+    layouts = headers.selectExpr("*", f"{csv_text.fields('header_text')} AS header").selectExpr(
+        *headers.columns, *_layout(kind, accept_column_names=exported)
+    )
+    placed = attach(lines, Lookup.of(layouts, "file_path"))
+    data_lines = placed.where("line_text IS DISTINCT FROM header_text") if exported else placed
+    return _parse_lines(data_lines, kind, origin, zero_decimals=exported)
+
+
+def _require_columns(headers: DataFrame, kind: InputKind) -> None:
+    layouts = headers.selectExpr("*", f"{csv_text.fields('header_text')} AS header").selectExpr(
+        "file_path", *_layout(kind, accept_column_names=True)
+    )
+    if faulty := layouts.where("array_contains(positions, 0)").orderBy("file_path").first():
+        missing = (field.header for field, found in zip(kind.fields, faulty.positions) if not found)
+        raise UnreadableInputError(f"{faulty.file_path}: missing_column: {', '.join(missing)}")
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Join, with line feeds, the lines from one with an odd number of quotes to the next such.
+
+    Lines that a stray quote would join beyond all reason stay apart, and are then refused.
+    """
+    in_file = "OVER (PARTITION BY file_path ORDER BY block_start)"
+    blocks = (
+        lines.groupBy(*BLOCK)
+        .agg(*exprs("sum(odd) AS odd_lines"))
+        .selectExpr(*BLOCK, f"sum(odd_lines) {in_file} - odd_lines AS odd_before_block")
+    )
+    in_block = "OVER (PARTITION BY file_path, block_start ORDER BY line_id)"
+    counted = materialize(
+        attach(lines, Lookup.of(blocks, *BLOCK))
+        .selectExpr("*", f"odd_before_block + sum(odd) {in_block} - odd AS odd_before")
+        .selectExpr("*", "odd = 1 OR odd_before % 2 = 1 AS is_part", "odd_before DIV 2 AS record")
     )
-    layouts = (
-        lines.where("file_block_start = 0")
-        .selectExpr("*", "monotonically_increasing_id() AS line_id")
-        .groupBy("file_path")
-        .agg(*exprs("min_by(line_text, line_id) AS header_text"))
-        .selectExpr("*", f"{csv_text.fields('header_text')} AS header")
-        .selectExpr("file_path", "header_text", *_layout(kind, accept_column_names=True))
+    n_lines = "count(*) OVER (PARTITION BY file_path, record)"
+    parts = counted.where("is_part").selectExpr("*", f"{n_lines} <= {MAX_RECORD_LINES} AS is_short")
+    in_order = "sort_array(collect_list(struct(block_start, line_id, line_text))).line_text"
+    joined = (
+        parts.where("is_short")
+        .groupBy("file_path", "record")
+        .agg(*exprs(rf"array_join({in_order}, '\n') AS line_text"))
     )
-    data_lines = attach(lines, Lookup.of(layouts, "file_path")).where("line_text != header_text")
-    return _parse_lines(data_lines, kind, ["file_path"])
+    sources = (counted.where("NOT is_part"), parts.where("NOT is_short"), joined)
+    return reduce(DataFrame.union, (rows.select("file_path", "line_text") for rows in sources))
 
 
 def _layout(kind: InputKind, accept_column_names: bool) -> list[str]:
@@ -121,7 +171,9 @@ def _layout(kind: InputKind, accept_column_names: bool) -> list[str]:
     return ["array_size(header) AS width", f"array({', '.join(positions)}) AS positions"]
 
 
-def _parse_lines(lines: DataFrame, kind: InputKind, origin: list[str]) -> DataFrame:
+def _parse_lines(
+    lines: DataFrame, kind: InputKind, origin: list[str], zero_decimals: bool = False
+) -> DataFrame:
     """Type the needed fields. A line has a bad number if more numbers are null than are missing.
 
     The missing ones are counted by a lambda in the projection that types the fields, which has
@@ -133,7 +185,8 @@ def _parse_lines(lines: DataFrame, kind: InputKind, origin: list[str]) -> DataFr
         if field.data_type == "string":
             values.append(f"{csv_text.unless_missing(cell)} AS {field.name}")
         else:
-            values.append(f"{csv_text.integer(cell, field.data_type)} AS {field.name}")
+            number = csv_text.integer(cell, field.data_type, zero_decimals)
+            values.append(f"{number} AS {field.name}")
             number_positions.append(f"positions[{index}]")
             null_numbers.append(f"int({field.name} IS NULL)")
     missing_numbers = csv_text.count_missing("cells", f"array({', '.join(number_positions)})")

@@ -1,7 +1,7 @@
 """Paths, seen through Hadoop's file system layer, so that object stores work as well.
 
 Every write goes to a folder that does not exist yet, and counts once Spark has marked it as
-finished. Nothing that an earlier run left behind is ever changed or removed.
+finished. Nothing that an earlier run left behind is ever removed.
 """
 
 from __future__ import annotations
@@ -24,13 +24,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def subfolders(spark: SparkSession, path: str, pattern: str) -> list[str]:
-    """The sorted names in ``path`` that match the wildcard pattern."""
+def names_in(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """The sorted names of the files and folders in ``path`` that match the wildcard pattern."""
     return sorted(each.getName() for each in _matches(spark, f"{literal(path)}/{pattern}"))
 
 
 def finished_subfolders(spark: SparkSession, path: str, pattern: str) -> list[str]:
-    """Those of the ``subfolders`` that a Spark job wrote to the end."""
+    """Those of the ``names_in`` the path that are folders which a Spark job wrote to the end."""
     markers = _matches(spark, f"{literal(path)}/{pattern}/{SUCCESS_MARKER}")
     return sorted(marker.getParent().getName() for marker in markers)
 
@@ -41,6 +41,20 @@ def write_folder(rows: DataFrame, folder: str, file_format: str = "parquet", **o
     writer.save(folder, file_format, "errorifexists", **options)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path at which nothing lies."""
+    (file_system, origin), (_, destination) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def uri_path(spark: SparkSession, path: str) -> str:
+    """The absolute path as Spark spells it in the addresses of files, with escapes."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().getRawPath()
+
+
 def _matches(spark: SparkSession, pattern: str) -> list:
     file_system, location = _resolve(spark, pattern)
     return [status.getPath() for status in file_system.globStatus(location) or []]

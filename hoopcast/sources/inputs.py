@@ -6,14 +6,15 @@ from collections.abc import Mapping
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hoopcast.operators.history import combine_phases, in_phase
 from hoopcast.operators.seeds import seed_numbers
 from hoopcast.runtime import scratch_folder, small_table
 from hoopcast.schemas import DELIVERIES, REGULAR, TABLE_SCHEMAS
 from hoopcast.sources import filesystem
-from hoopcast.sources.csv_inputs import INPUT_KINDS, parse_files, read_inbox
-from hoopcast.sources.versions import current_version
+from hoopcast.sources.csv_inputs import INPUT_KINDS, UnreadableInputError, parse_files
+from hoopcast.sources.inbox import Inbox
 
 _KIND_OF_TABLE = {kind.table: name for name, kind in INPUT_KINDS.items()}
 
@@ -26,7 +27,10 @@ class Inputs:
     be the delivered files themselves, in ``<folder>/csv_deliveries.csv/<input_kind>/``.
 
     ``paths`` names tables that lie elsewhere, which may be results of other jobs. A path that ends
-    in ``.csv`` is read as CSV.
+    in ``.csv``, or holds such files, is read as CSV.
+
+    No job runs on part of a CSV table. Only lines with a malformed bracket code or matchup id are
+    set aside; any other bad line, or a missing header, raises ``UnreadableInputError``.
     """
 
     def __init__(
@@ -44,7 +48,9 @@ class Inputs:
         """Where the named table lies."""
         if name in self._paths:
             path = str(self._paths[name]).rstrip("/")
-            return current_version(self.spark, path) or path
+            if filesystem.names_in(self.spark, path, "part=*"):
+                raise UnreadableInputError(f"{path} is a store, with outdated rows: use --stored")
+            return path
         formats = ("parquet", "csv") if name in (*_KIND_OF_TABLE, DELIVERIES) else ("parquet",)
         candidates = [f"{self.folder}/{name}.{extension}" for extension in formats]
         for path in candidates:
@@ -52,12 +58,27 @@ class Inputs:
                 return path
         raise FileNotFoundError(f"table {name} is missing: expected {' or '.join(candidates)}")
 
+    def is_csv(self, name: str) -> bool:
+        """Whether the named table is read from CSV files."""
+        path = self.path_of(name)
+        return path.endswith(".csv") or bool(filesystem.names_in(self.spark, path, "*.csv"))
+
     def table(self, name: str) -> DataFrame:
         """The named table of ``schemas.TABLE_SCHEMAS``."""
         if name not in self._tables:
             self._tables[name] = self._read(name, self.path_of(name))
         return self._tables[name]
 
+    def replacing(self, tables: Mapping[str, DataFrame]) -> Inputs:
+        """The same inputs with the given rows, less any further columns, for some tables."""
+        other = Inputs(self.spark, self.folder, self._paths)
+        other._rejected = list(self._rejected)
+        other._tables = self._tables | {
+            name: rows.select(StructType.fromDDL(TABLE_SCHEMAS[name]).names)
+            for name, rows in tables.items()
+        }
+        return other
+
     @cached_property
     def games(self) -> DataFrame:
         """The games of both phases, told apart by ``phase``."""
@@ -89,10 +110,10 @@ class Inputs:
         return reduce(DataFrame.unionByName, self._rejected, none)
 
     def _read(self, name: str, path: str) -> DataFrame:
-        if not path.endswith(".csv"):
+        if not self.is_csv(name):
             return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
         if name == DELIVERIES:
-            return read_inbox(self.spark.read, path)
+            return Inbox(self.spark, path).files()
         if name not in _KIND_OF_TABLE:
             raise ValueError(f"table {name} can only be read from Parquet")
         return self._read_csv(path, _KIND_OF_TABLE[name])
@@ -102,15 +123,16 @@ class Inputs:
         kind = INPUT_KINDS[input_kind]
         parsed = (
             parse_files(self.spark, path, input_kind)
-            .selectExpr("*", "if(reason IS NULL, NULL, line_text) AS rejected_text")
+            .selectExpr("*", "if(reason IS NULL, NULL, struct(file_path, line_text)) AS rejected")
             .drop("line_text", "file_path")
         )
         staging = scratch_folder(self.spark, kind.table)
         parsed.write.parquet(staging)
         staged = self.spark.read.schema(parsed.schema).parquet(staging)
+        refused = staged.where("reason IS NOT NULL").select("rejected.*", "reason")
+        if bad := refused.where("reason != 'bad_code'").orderBy("file_path", "line_text").first():
+            raise UnreadableInputError(f"{bad.file_path}: {bad.reason}: {bad.line_text[:200]}")
         self._rejected.append(
-            staged.where("reason IS NOT NULL").selectExpr(
-                f"'{kind.table}' AS table_name", "rejected_text AS line_text", "reason"
-            )
+            refused.selectExpr(f"'{kind.table}' AS table_name", "line_text", "reason")
         )
-        return staged.where("reason IS NULL").drop("reason", "rejected_text")
+        return staged.where("reason IS NULL").drop("reason", "rejected")

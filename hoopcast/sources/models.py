@@ -1,19 +1,19 @@
-"""Saving and loading what scoring needs, as Parquet tables: scalers, models and season totals."""
+"""Saving and loading what scoring needs, as Parquet tables: scalers, models and features."""
 
 from __future__ import annotations
 
-from dataclasses import fields, replace
+from dataclasses import fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopcast.operators.features import SeasonTotals
-from hoopcast.operators.head_to_head import meetings_per_season
 from hoopcast.operators.logistic import WinModel
 from hoopcast.operators.scaling import FeatureRange, Scaler
+from hoopcast.operators.timelines import FeatureTimelines
 from hoopcast.runtime import concurrently, small_table
 from hoopcast.settings import Settings
-from hoopcast.sources.versions import current_version, publish, read_current
+from hoopcast.sources.filesystem import exists
+from hoopcast.sources.results import publish, read_result
 
 INTERCEPT = "intercept"
 
@@ -32,7 +32,7 @@ def save_scaler(spark: SparkSession, scaler: Scaler, folder: str) -> DataFrame:
 
 def load_scaler(spark: SparkSession, folder: str) -> Scaler:
     """Read what ``save_scaler`` wrote."""
-    rows = read_current(spark, f"{folder}/feature_ranges", _RANGE_SCHEMA).collect()
+    rows = read_result(spark, f"{folder}/feature_ranges", _RANGE_SCHEMA).collect()
     return Scaler(tuple(FeatureRange(*row[1:]) for row in sorted(rows)))
 
 
@@ -52,7 +52,7 @@ def save_model(spark: SparkSession, model: WinModel, settings: Settings, folder:
 
 def load_model(spark: SparkSession, settings: Settings, folder: str) -> WinModel:
     """Read what ``save_model`` wrote, provided that ``settings`` make the same features."""
-    stored = read_current(spark, f"{folder}/win_model", _MODEL_SCHEMA)
+    stored = read_result(spark, f"{folder}/win_model", _MODEL_SCHEMA)
     intercept, *terms = sorted(stored.collect())
     settings.require_feature_rules(intercept.feature_rules)
     return WinModel(
@@ -67,25 +67,21 @@ def load_model(spark: SparkSession, settings: Settings, folder: str) -> WinModel
 
 def has_model(spark: SparkSession, folder: str) -> bool:
     """Whether ``save_model`` has finished writing to the folder."""
-    return current_version(spark, f"{folder}/win_model") is not None
+    return exists(spark, f"{folder}/win_model")
 
 
-def save_totals(spark: SparkSession, totals: SeasonTotals, folder: str) -> None:
-    """Write the tables under ``<folder>/season_totals``, replacing earlier ones."""
-    compact = replace(totals, wins=meetings_per_season(totals.wins))
-    writes = (
-        partial(publish, table, f"{folder}/season_totals/{name}")
-        for name, table in vars(compact).items()
-    )
-    concurrently(spark, writes)
+def save_features(spark: SparkSession, features: FeatureTimelines, folder: str) -> None:
+    """Write the tables under ``<folder>/features``, replacing earlier ones."""
+    tables = vars(features).items()
+    concurrently(spark, (partial(publish, rows, f"{folder}/features/{n}") for n, rows in tables))
 
 
-def load_totals(spark: SparkSession, folder: str) -> SeasonTotals:
-    """Read what ``save_totals`` wrote."""
-    paths = (f"{folder}/season_totals/{field.name}" for field in fields(SeasonTotals))
-    return SeasonTotals(*concurrently(spark, (partial(read_current, spark, p) for p in paths)))
+def load_features(spark: SparkSession, folder: str) -> FeatureTimelines:
+    """Read what ``save_features`` wrote."""
+    paths = (f"{folder}/features/{field.name}" for field in fields(FeatureTimelines))
+    return FeatureTimelines(*(read_result(spark, path) for path in paths))
 
 
 def _save(spark: SparkSession, rows: list[tuple], schema: str, path: str) -> DataFrame:
     publish(small_table(spark, rows, schema).coalesce(1), path)
-    return read_current(spark, path, schema)
+    return read_result(spark, path, schema)

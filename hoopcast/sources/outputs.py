@@ -1,6 +1,6 @@
 """What the batch jobs write: predictions, request lists, reports and the history.
 
-Each is a result in the sense of ``sources.versions``, under a fixed name in the output folder: a
+Each is a result in the sense of ``sources.results``, under a fixed name in the output folder: a
 rerun replaces it as a whole and never adds rows to it.
 """
 
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hoopcast.sources.versions import publish, read_current
+from hoopcast.sources.results import publish, publish_file, read_result
 
 # Ids are written exactly as they came, with quotes doubled and spaces kept.
 CSV_OPTIONS = {
@@ -19,9 +19,14 @@ CSV_OPTIONS = {
 }
 
 
-def write_predictions(predictions: DataFrame, folder: str) -> str:
-    """Write ``<folder>/predictions`` as CSV with the header ``ID,Pred``; return the files' path."""
+def write_predictions(predictions: DataFrame, folder: str, single_file: bool = False) -> str:
+    """Write CSV with the header ``ID,Pred``, and return its path.
+
+    That is ``<folder>/predictions``, or on request the one file ``<folder>/predict.csv``.
+    """
     columns = predictions.selectExpr("matchup_id AS ID", "pred AS Pred")
+    if single_file:
+        return publish_file(columns, f"{folder}/predict.csv", "csv", **CSV_OPTIONS)
     return publish(columns, f"{folder}/predictions", "csv", **CSV_OPTIONS)
 
 
@@ -40,4 +45,4 @@ def write_history(history: DataFrame, folder: str) -> DataFrame:
     """Write ``<folder>/history``, partitioned by season, and return the table as read back."""
     path = f"{folder}/history"
     publish(history, path, partitionBy="season")
-    return read_current(history.sparkSession, path, history.schema).selectExpr(history.columns)
+    return read_result(history.sparkSession, path, history.schema).selectExpr(history.columns)

@@ -10,12 +10,16 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from hoopcast.operators.skew import Lookup
 from hoopcast.runtime import small_table
-from hoopcast.sources.filesystem import finished_subfolders, literal, write_folder
+from hoopcast.sources.filesystem import finished_subfolders, literal, names_in, write_folder
 
 CHANGES_PER_SNAPSHOT = 16
 
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+
 
 class AppendTable:
     """A table that grows by named parts. Writing a part a second time adds nothing."""
@@ -30,24 +34,38 @@ class AppendTable:
         """The sorted names of the finished parts."""
         return self._finished("*")
 
-    def append(self, rows: DataFrame, part: str) -> None:
+    def append(self, rows: DataFrame, part: str, partition_by: str | None = None) -> None:
         """Store ``rows`` as the named part. What an unfinished attempt left of it is never read."""
         if self._finished(literal(part)):
             # A replayed micro-batch must still be computed for its stream to save its state.
             rows.write.format("noop").mode("append").save()
             return
-        write_folder(rows, f"{self.path}/part={part}.{uuid.uuid4().hex[:8]}")
+        attempt = uuid.uuid4().hex[:8]
+        write_folder(rows, f"{self.path}/part={part}.{attempt}", partitionBy=partition_by)
 
     def read(self, parts: Sequence[str] | None = None, with_part: bool = False) -> DataFrame:
         """The rows of the given parts, or of all finished ones; ``with_part`` adds their name."""
-        if parts is None:
-            parts = self.parts()
-        elif not self._folders.keys() >= set(parts):
+        return self._read(self._folders_of(self.parts() if parts is None else parts), with_part)
+
+    def read_latest_partitions(self, parts: Sequence[str], column: str) -> DataFrame:
+        """For each value of the column, its rows in the last of these parts that has any."""
+        latest = {
+            name: f"{folder}/{name}"
+            for folder in self._folders_of(parts)
+            for name in names_in(self.spark, folder, f"{column}=*")
+        }
+        return self._read(list(latest.values()))
+
+    def _folders_of(self, parts: Sequence[str]) -> list[str]:
+        if not self._folders.keys() >= set(parts):
             self._finished("*")
+        return [self._folders[part] for part in parts]
+
+    def _read(self, folders: Sequence[str], with_part: bool = False) -> DataFrame:
         schema = f"{self.schema}, part string"
-        if parts:
+        if folders:
             reader = self.spark.read.schema(schema).option("basePath", self.path)
-            rows = reader.parquet(*(literal(self._folders[part]) for part in parts))
+            rows = reader.parquet(*map(literal, folders))
         else:
             rows = small_table(self.spark, [], schema)
         name = ["substring_index(part, '.', 1) AS part"] if with_part else []
@@ -68,8 +86,13 @@ class KeyedTable:
 
     Every version stores just its changed rows; reading lays them over the latest snapshot, and a
     new snapshot is taken now and then to keep that cheap. A key is removed by storing a row for
-    which the SQL condition ``removed`` holds. Snapshot files are sorted by ``cluster_by``, so that
-    a filter on that column skips most of each file.
+    which the SQL condition ``removed`` holds.
+
+    The table numbers its versions itself, so batch jobs and streams can take turns in writing it. A
+    write that may be offered twice names its ``batch``, and is then stored only once.
+
+    ``partition_by`` names an integer key column. Snapshots then have a folder for each of its
+    values, and a new snapshot rewrites only the folders in which something changed.
     """
 
     def __init__(
@@ -79,86 +102,134 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         removed: str = "false",
-        cluster_by: str | None = None,
+        partition_by: str | None = None,
     ) -> None:
         self.keys = list(keys)
         self.removed = removed
-        self.cluster_by = cluster_by
+        self.partition_by = partition_by
         self._log = AppendTable(spark, path, schema)
+        self._columns = StructType.fromDDL(schema).names
 
     def exists(self) -> bool:
         """Whether any version has been stored."""
         return bool(self._log.parts())
 
-    def create(self, rows: DataFrame) -> None:
-        """Store the first rows, one per key, as version 0. An existing table is left alone."""
-        if not self.exists():
-            self._snapshot(rows, 0)
-
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace ``rows``, one per key, as the given or else the next version."""
-        version = self._next_version() if version is None else version
-        self._log.append(rows, _part_name(version, "changes"))
-        if len(self._current_parts(version + 1)[1]) >= CHANGES_PER_SNAPSHOT:
-            self._snapshot(self._entries(version + 1), version)
+    def version(self) -> int:
+        """The number of the latest version."""
+        return max(map(_version_of, self._log.parts()), default=0)
 
-    def merge(self, rows: DataFrame, precedence: Sequence[str], version: int | None = None) -> None:
-        """Upsert those of ``rows``, one per key, that outrank the row stored for their key.
+    def last_batch(self) -> str | None:
+        """The name of the latest write that had one."""
+        return next(filter(None, map(_batch_of, reversed(self._log.parts()))), None)
 
-        ``precedence`` lists SQL expressions, compared in turn; a stored row with null in the first
-        always gives way. Removed keys keep their rank, so an outdated row cannot revive them.
+    def create(self, rows: DataFrame, batch: str = "") -> None:
+        """Store the first rows, one per key, as version 0. An existing table is left alone."""
+        if not self.exists():
+            self._log.append(rows, _part_name(0, _SNAPSHOT, batch), self.partition_by)
+
+    def upsert(self, rows: DataFrame, batch: str = "") -> None:
+        """Insert or replace ``rows``, one per key, unless the named batch is stored already."""
+        version = self._version_for(batch)
+        self._log.append(rows, _part_name(version, _CHANGES, batch))
+        _, changes = self._current_parts(None)
+        if len(changes) >= CHANGES_PER_SNAPSHOT:
+            touched = self._entries().where(self._near(self._log.read(changes)))
+            name = _part_name(_version_of(changes[-1]), _SNAPSHOT)
+            self._log.append(touched, name, self.partition_by)
+
+    def merge(self, rows: DataFrame, precedence: Sequence[str], batch: str = "") -> None:
+        """Upsert, for each key, the highest of ``rows`` if it outranks the row that is stored.
+
+        ``precedence`` lists SQL expressions, compared in turn with null lowest. Removed keys keep
+        their rank, so an outdated row cannot revive them. Columns that ``rows`` lack are null.
+        Spark cuts each partition to one row per key before the shuffle, so a flood is no burden.
         """
-        rank = f"struct({', '.join(precedence)})"
+        rank = f"struct({', '.join(f'{each} AS rank{n}' for n, each in enumerate(precedence))})"
+        highest_first = ", ".join(f"{each} DESC" for each in precedence)
+        place = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {highest_first})"
+        offered = self._log.read([]).unionByName(rows, allowMissingColumns=True)
+        best = offered.selectExpr(*self._columns, f"{place} AS place").where("place = 1")
         stored = (
-            self._entries(version)
-            .where(f"{precedence[0]} IS NOT NULL")
+            self._entries(self._version_for(batch))
+            .where(" OR ".join(f"{each} IS NOT NULL" for each in precedence))
             .selectExpr(*self.keys, f"{rank} AS stored_rank")
         )
-        newer = rows.join(stored, self.keys, "left").where(f"coalesce({rank} > stored_rank, true)")
-        self.upsert(newer.drop("stored_rank"), version)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before the given version."""
-        return self._entries(before).where(f"NOT ({self.removed})")
-
-    def _snapshot(self, rows: DataFrame, version: int) -> None:
-        clustered = rows.sortWithinPartitions(self.cluster_by) if self.cluster_by else rows
-        self._log.append(clustered, _part_name(version, "snapshot"))
-
-    def _entries(self, before: int | None) -> DataFrame:
-        snapshot, changes = self._current_parts(before)
+        newer = best.join(stored, self.keys, "left").where(f"coalesce({rank} > stored_rank, true)")
+        self.upsert(newer.select(self._columns), batch)
+
+    def read(self, before: str = "") -> DataFrame:
+        """The current rows, or the rows as they stood before the named batch if that is stored."""
+        return self._standing(self._entries(self._version_for(before)))
+
+    def changed_rows(self, since: int) -> tuple[DataFrame, DataFrame]:
+        """The keys written after the given version: their rows in that version, and now."""
+        parts = [p for p in self._log.parts() if _version_of(p) > since and _is_change(p)]
+        written = self._log.read(parts)
+        earlier = self._entries(since + 1).where(self._near(written))
+        keys = Lookup.of(written.select(self.keys), *self.keys)
+        old = earlier.join(keys.hinted(), self.keys, "left_semi")
+        return self._standing(old), self._standing(self._latest(parts))
+
+    def _standing(self, entries: DataFrame) -> DataFrame:
+        return entries.where(f"NOT ({self.removed})").select(self._columns)
+
+    def _near(self, rows: DataFrame) -> str:
+        """SQL for the partitions that the rows lie in."""
+        if not self.partition_by:
+            return "true"
+        values = [str(value) for (value,) in rows.select(self.partition_by).distinct().collect()]
+        return f"{self.partition_by} IN ({', '.join(values)})" if values else "false"
+
+    def _entries(self, before: int | None = None) -> DataFrame:
+        snapshots, changes = self._current_parts(before)
+        if self.partition_by:
+            base = self._log.read_latest_partitions(snapshots, self.partition_by)
+        else:
+            base = self._log.read(snapshots[-1:])
         if not changes:
-            return self._log.read(snapshot)
-        latest = self._log.read(changes, with_part=True)
+            return base
+        if not snapshots:
+            return self._latest(changes)
+        changed_keys = self._log.read(changes).select(*self.keys)
+        return self._latest(changes).unionByName(base.join(changed_keys, self.keys, "left_anti"))
+
+    def _latest(self, changes: Sequence[str]) -> DataFrame:
+        rows = self._log.read(changes, with_part=True)
         if len(changes) > 1:
             age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY part DESC)"
-            latest = latest.selectExpr("*", f"{age} AS age").where("age = 1")
-        latest = latest.drop("part", "age")
-        if not snapshot:
-            return latest
-        changed_keys = self._log.read(changes).select(*self.keys)
-        unchanged = self._log.read(snapshot).join(changed_keys, self.keys, "left_anti")
-        return latest.unionByName(unchanged)
+            rows = rows.selectExpr("*", f"{age} AS age").where("age = 1")
+        return rows.drop("part", "age")
 
     def _current_parts(self, before: int | None) -> tuple[list[str], list[str]]:
-        """The latest snapshot, if there is one, and the changes made since."""
-        snapshot, changes = [], []
+        """All snapshots before the version, and the changes made since the last of them."""
+        snapshots, changes = [], []
         for part in self._log.parts():
             if before is not None and _version_of(part) >= before:
                 break
-            if part.endswith("snapshot"):
-                snapshot, changes = [part], []
-            else:
+            if _is_change(part):
                 changes.append(part)
-        return snapshot, changes
+            else:
+                snapshots, changes = [*snapshots, part], []
+        return snapshots, changes
 
-    def _next_version(self) -> int:
-        return max(map(_version_of, self._log.parts()), default=0) + 1
+    def _version_for(self, batch: str) -> int:
+        """The version under which the batch is stored, or else the next one."""
+        parts = self._log.parts()
+        stored = [_version_of(part) for part in parts if batch and _batch_of(part) == batch]
+        return stored[0] if stored else max(map(_version_of, parts), default=0) + 1
 
 
-def _part_name(version: int, content: str) -> str:
-    return f"{version:012d}-{content}"
+def _part_name(version: int, content: str, batch: str = "") -> str:
+    return "-".join(filter(None, [f"{version:012d}", content, batch]))
 
 
 def _version_of(part: str) -> int:
     return int(part.partition("-")[0])
+
+
+def _is_change(part: str) -> bool:
+    return part.split("-")[1] == _CHANGES
+
+
+def _batch_of(part: str) -> str:
+    return "".join(part.split("-", 2)[2:])

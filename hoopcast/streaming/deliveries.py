@@ -5,18 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.plans.loading import DeliveryStore
+from hoopcast.sources.inbox import Inbox
 from hoopcast.streaming.job import StreamJob
 
 
 class DeliveryStream(StreamJob):
-    """Feeds each batch to a ``DeliveryStore``, whose ledger makes replays harmless."""
+    """Feeds each batch to a ``DeliveryStore``, whose ledger makes replays harmless.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    Spark's streams pass over empty files. Name the ``inbox`` that is followed, and those are
+    entered in the ledger when the job opens and with every batch.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, inbox: Inbox | None = None) -> None:
         super().__init__(spark, folder)
         self.deliveries = DeliveryStore(spark, folder)
+        self._inbox = inbox
+        if inbox:
+            self.deliveries.load(inbox.empty_files())
 
-    def store(self, batch: DataFrame, version: int) -> None:
-        self.deliveries.load(batch)
+    def store(self, batch: DataFrame, name: str) -> None:
+        self.deliveries.load(self._inbox.empty_files().union(batch) if self._inbox else batch)
 
     def read(self) -> DataFrame:
         return self.deliveries.ledger()

@@ -8,37 +8,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.runtime import scratch_folder
 from hoopcast.schemas import DELIVERIES, TABLE_SCHEMAS
-from hoopcast.sources.csv_inputs import read_inbox
+from hoopcast.sources.inbox import Inbox
 from hoopcast.sources.inputs import Inputs
 
 FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
 REPLAY_FILES = 12
+MAX_FILE_ROWS = 5_000_000
 
 
 def follow(inputs: Inputs, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The files that arrive in the named table's folder: Parquet, or CSV for the deliveries."""
     folder = inputs.path_of(table)
-    if not folder.endswith(".csv"):
+    if not inputs.is_csv(table):
         return _files_in(inputs.spark, folder, table, files_per_batch)
     if table != DELIVERIES:
         raise ValueError(f"{table} streams from Parquet only; stream CSV files as {DELIVERIES}")
-    return read_inbox(inputs.spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+    reader = inputs.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return Inbox(inputs.spark, folder).filled_files(reader)
 
 
 def replay(inputs: Inputs, table: str) -> DataFrame:
     """A stored table as a stream of several batches, to build a job's tables from the archive.
 
     A table of enough Parquet files is streamed where it lies. Any other is first copied, row for
-    row, into enough files.
+    row, into enough files. No batch has more than ``FILES_PER_BATCH``, however large the archive.
     """
     rows, folder = inputs.table(table), inputs.path_of(table)
     files = len(rows.inputFiles())
-    if files < REPLAY_BATCHES or folder.endswith(".csv"):
+    if files < REPLAY_BATCHES or inputs.is_csv(table):
         folder = scratch_folder(inputs.spark, f"replay-{table}")
-        rows.write.option("maxRecordsPerFile", ceil(rows.count() / REPLAY_FILES)).parquet(folder)
+        rows_per_file = min(ceil(rows.count() / REPLAY_FILES), MAX_FILE_ROWS)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         files = len(inputs.spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return _files_in(inputs.spark, folder, table, ceil(files / REPLAY_BATCHES))
+    files_per_batch = min(ceil(files / REPLAY_BATCHES), FILES_PER_BATCH)
+    return _files_in(inputs.spark, folder, table, files_per_batch)
 
 
 def _files_in(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:

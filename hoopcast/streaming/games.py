@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopcast.functions.box_score import CORE_METRICS
 from hoopcast.functions.expressions import exprs
 from hoopcast.operators.head_to_head import PAIR, both_orders, meetings
-from hoopcast.operators.history import RESULT, mirror_games, oriented, with_metrics
+from hoopcast.operators.history import GAME_TIME, RESULT, mirror_games, oriented, with_metrics
 from hoopcast.operators.seeds import fill_default_seed, join_game_seeds, seed_lookup
 from hoopcast.runtime import materialize
 from hoopcast.settings import DEFAULTS, Settings
@@ -41,7 +41,7 @@ class HistoryStream(StreamJob):
         values = [f"{side}_{name}" for side in "wl" for name in CORE_METRICS]
         return sightings(with_metrics(stream, CORE_METRICS).select(*key, *values), key)
 
-    def store(self, batch: DataFrame, version: int) -> None:
+    def store(self, batch: DataFrame, name: str) -> None:
         games = batch.where("is_new")
         if not self._seeds.fits_broadcast:
             # A salted join reads its rows again, and state should be touched once per batch.
@@ -50,7 +50,7 @@ class HistoryStream(StreamJob):
         views = mirror_games(seeded).selectExpr(
             "season", "day_num", RESULT, *oriented("team_id", "seed", *CORE_METRICS)
         )
-        self._history.append(views, str(version))
+        self._history.append(views, name)
 
     def read(self) -> DataFrame:
         return self._history.read()
@@ -67,10 +67,7 @@ class HeadToHeadStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder)
         self.settings = settings
-        schema = (
-            "low_id bigint, high_id bigint, low_wins bigint, high_wins bigint, "
-            "latest struct<season: int, day_num: int>"
-        )
+        schema = "low_id bigint, high_id bigint, low_wins bigint, high_wins bigint, latest bigint"
         self._pairs = KeyedTable(spark, f"{folder}/head_to_head", schema, PAIR)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -81,13 +78,13 @@ class HeadToHeadStream(StreamJob):
                 *exprs(
                     "sum(low_wins) AS low_wins",
                     "sum(high_wins) AS high_wins",
-                    "max(struct(season, day_num)) AS latest",
+                    f"max({GAME_TIME}) AS latest",
                 )
             )
         )
 
-    def store(self, batch: DataFrame, version: int) -> None:
-        self._pairs.upsert(batch, version)
+    def store(self, batch: DataFrame, name: str) -> None:
+        self._pairs.upsert(batch, name)
 
     def read(self) -> DataFrame:
         return both_orders(self._pairs.read()).selectExpr(
@@ -96,6 +93,6 @@ class HeadToHeadStream(StreamJob):
             "games",
             "wins",
             "result_mean",
-            "latest.season AS last_season",
-            "latest.day_num AS last_day_num",
+            "int(shiftright(latest, 32)) AS last_season",
+            f"int((latest & {2**32 - 1}) - {2**31}) AS last_day_num",
         )

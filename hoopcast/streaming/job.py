@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from uuid import UUID
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,8 +16,9 @@ class StreamJob(ABC):
     """A stream that keeps the tables in its folder current, and resumes where it stopped.
 
     Spark offers a batch again if it stopped before recording it. ``store`` therefore files its
-    writes under the batch's version, and storing a version twice changes nothing. No job sets a
-    watermark: however late a row comes, it counts.
+    writes under the batch's name, which holds the stream's id and the batch's number, and storing a
+    name twice changes nothing. Each kind of job has its own checkpoint, so that streams and batch
+    jobs can share a folder. No job sets a watermark: however late a row comes, it counts.
     """
 
     output_mode = "append"
@@ -30,8 +32,8 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def store(self, batch: DataFrame, version: int) -> None:
-        """Write one transformed batch. Versions count from 1."""
+    def store(self, batch: DataFrame, name: str) -> None:
+        """Write one transformed batch. The names of a stream's batches sort in their order."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -43,8 +45,8 @@ class StreamJob(ABC):
         return (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, batch_id: self.store(batch, batch_id + 1))
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(self._store_numbered)
+            .option("checkpointLocation", f"{self.folder}/checkpoint/{type(self).__name__}")
             .trigger(**trigger)
             .start()
         )
@@ -54,6 +56,10 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
+    def _store_numbered(self, batch: DataFrame, batch_id: int) -> None:
+        stream_id = UUID(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
+        self.store(batch, f"{stream_id.hex}_{batch_id:010d}")
+
 
 def sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key in a batch, with ``is_new`` true if no earlier batch held that key.

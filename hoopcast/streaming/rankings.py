@@ -40,31 +40,32 @@ class ConsensusStream(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where("system_name IS NOT NULL AND ordinal_rank IS NOT NULL")
 
-    def store(self, batch: DataFrame, version: int) -> None:
+    def store(self, batch: DataFrame, name: str) -> None:
         tally = ("sum(ordinal_rank) rank_sum", "count(*) rank_rows", "max(ordinal_rank) max_rank")
-        self._tallies.append(batch.groupBy("system_name", *_TEAM).agg(*exprs(*tally)), str(version))
-        arrived = self._tallies.read([str(version)])
+        self._tallies.append(batch.groupBy("system_name", *_TEAM).agg(*exprs(*tally)), name)
+        arrived = self._tallies.read([name])
 
-        standings = self._standings(arrived, version)
+        standings = self._standings(arrived, name)
         changes = attach(arrived, standings).withColumnRenamed("counts", "factor")
-        if version > 1 and not standings.table.where("turn != 0").isEmpty():
-            earlier = self._tallies.read([str(number) for number in range(1, version)])
+        earlier_parts = [part for part in self._tallies.parts() if part != name]
+        if earlier_parts and not standings.table.where("turn != 0").isEmpty():
+            earlier = self._tallies.read(earlier_parts)
             turned = attach(earlier, standings.where("turn != 0"), how="inner")
             turned = turned.withColumnRenamed("turn", "factor")
             changes = changes.unionByName(turned, allowMissingColumns=True)
 
         changes = materialize(_totals(changes.where("factor != 0"), "factor"))
-        stored = self._consensus.read(before=version).join(changes, _TEAM, "left_semi")
-        self._consensus.upsert(_totals(changes.unionByName(stored)), version)
-        self._systems.upsert(standings.table.select("system_name", "highest"), version)
+        stored = self._consensus.read(before=name).join(changes, _TEAM, "left_semi")
+        self._consensus.upsert(_totals(changes.unionByName(stored)), name)
+        self._systems.upsert(standings.table.select("system_name", "highest"), name)
 
     def read(self) -> DataFrame:
         mean = "rank_sum / rank_rows AS ordinal_rank"
         return self._consensus.read().selectExpr(*_TEAM, mean, "rank_rows")
 
-    def _standings(self, arrived: DataFrame, version: int) -> Lookup:
+    def _standings(self, arrived: DataFrame, name: str) -> Lookup:
         """For each system of the batch: whether it ``counts`` now, and the ``turn`` in that, ±1."""
-        known = self._systems.read(before=version)
+        known = self._systems.read(before=name)
         highest = "greatest(max_rank, highest)"
         counts = f"int({highest} <=> {self.settings.field_size})"
         counted = f"int(highest <=> {self.settings.field_size})"

@@ -5,26 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.functions.identifiers import IS_VALID_MATCHUP
-from hoopcast.operators.features import FeatureTables, Matchups, team_feature_names
+from hoopcast.operators.features import Matchups, team_feature_names
+from hoopcast.operators.timelines import FeatureTimelines
 from hoopcast.plans.training import FeaturePlan
 from hoopcast.runtime import concurrently
 from hoopcast.settings import DEFAULTS, Settings
 from hoopcast.sources.inputs import Inputs
-from hoopcast.sources.models import has_model, load_model, load_totals, save_model, save_totals
+from hoopcast.sources.models import has_model, load_features, load_model, save_features, save_model
 from hoopcast.sources.stores import AppendTable
 from hoopcast.streaming.job import StreamJob
 
 
 def prepare_scoring(inputs: Inputs, folder: str, settings: Settings = DEFAULTS) -> None:
-    """Store in ``folder`` all that a ``ScoringStream`` reads: season totals and a fitted model.
+    """Store in ``folder`` all that a ``ScoringStream`` reads: finished features and a model.
 
     The model is written last. A folder that has one is left alone, so that a stream resumes with
     the model it started with.
     """
     if has_model(inputs.spark, folder):
         return
-    save_totals(inputs.spark, FeaturePlan(inputs, settings).totals(), folder)
-    model = FeaturePlan(inputs, settings, load_totals(inputs.spark, folder)).fit()
+    plan = FeaturePlan(inputs, settings)
+
+    def store_features() -> None:
+        save_features(inputs.spark, FeatureTimelines.of(plan.totals(), settings), folder)
+
+    model, _ = concurrently(inputs.spark, [plan.fit, store_features])
     save_model(inputs.spark, model, settings, folder)
 
 
@@ -40,16 +45,16 @@ class ScoringStream(StreamJob):
         super().__init__(spark, folder)
         self.settings = settings
         self._model = load_model(spark, settings, folder)
-        self._totals = load_totals(spark, folder)
+        self._features = load_features(spark, folder)
         self._answers = AppendTable(spark, f"{folder}/answers", "matchup_id string, pred double")
         self._invalid = AppendTable(spark, f"{folder}/invalid_requests", "matchup_id string")
 
-    def store(self, batch: DataFrame, version: int) -> None:
+    def store(self, batch: DataFrame, name: str) -> None:
         concurrently(
             self.spark,
             [
-                lambda: self._answers.append(self._predict(batch), str(version)),
-                lambda: self._invalid.append(batch.where(f"NOT {IS_VALID_MATCHUP}"), str(version)),
+                lambda: self._answers.append(self._predict(batch), name),
+                lambda: self._invalid.append(batch.where(f"NOT {IS_VALID_MATCHUP}"), name),
             ],
         )
 
@@ -62,9 +67,7 @@ class ScoringStream(StreamJob):
 
     def _predict(self, requests: DataFrame) -> DataFrame:
         matchups = Matchups.from_requests(requests, self.settings)
-        totals = self._totals.narrowed_to(matchups)
-        tables = FeatureTables.covering([matchups], totals, self.settings)
         means = dict(zip(self._model.scaler.features, self._model.feature_means))
         fills = {name: means[name] for name in team_feature_names(self.settings)}
-        features = tables.join(matchups).fillna(fills)
+        features = self._features.features(matchups, self.settings).fillna(fills)
         return self._model.predict(features).select("matchup_id", "pred")

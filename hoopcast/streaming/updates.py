@@ -2,58 +2,66 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.functions.box_score import CORE_METRICS
-from hoopcast.functions.expressions import exprs, in_seasons
-from hoopcast.operators.history import season_span, team_games
-from hoopcast.operators.skew import Lookup, attach
+from hoopcast.functions.expressions import exprs
+from hoopcast.operators.history import team_games
+from hoopcast.operators.skew import Lookup
 from hoopcast.plans.merging import GameStore
-from hoopcast.runtime import concurrently
 from hoopcast.sources.stores import KeyedTable
 from hoopcast.streaming.job import StreamJob, sightings
 
 LATE_AFTER_SECONDS = 3600
 
 _TEAM = ["season", "team_id"]
+_TOTALS = {
+    "games": "bigint",
+    "wins": "bigint",
+    "pts_sum": "bigint",
+    "pts_count": "bigint",
+    "pie_sum": "decimal(38, 15)",
+    "pie_count": "bigint",
+}
 
 
 class TeamFormStream(StreamJob):
     """Keeps each team's season record and form in line with reports, corrections and strikes.
 
-    A batch is merged into the stored games, and the teams it names are then summed up anew from
-    those. Nothing is ever subtracted, so no rounding builds up and a replay does no harm.
+    A batch is merged into the stored games. The teams' sums then follow every change to those since
+    the version they last followed, whichever job made it: a changed game's old values are taken
+    back and its new ones added. The sums are integers and decimals, so no rounding builds up.
     """
 
     def __init__(self, spark: SparkSession, folder: str, games: DataFrame) -> None:
         """Open the job's tables, starting them from ``games`` if they do not exist yet."""
         super().__init__(spark, folder)
-        schema = "season int, team_id bigint, games bigint, wins bigint, "
-        schema += ", ".join(f"{name}_mean double" for name in CORE_METRICS)
-        self._form = KeyedTable(spark, f"{folder}/team_form", schema, _TEAM, removed="games = 0")
+        schema = ", ".join(["season int, team_id bigint", *map(" ".join, _TOTALS.items())])
+        self._form = KeyedTable(
+            spark, f"{folder}/team_form", schema, _TEAM, "games = 0", partition_by="season"
+        )
         self._games = GameStore(spark, folder)
         self._games.create(games)
-        self._form.create(_season_form(team_games(self._games.read(), CORE_METRICS)))
-
-    def store(self, batch: DataFrame, version: int) -> None:
-        teams = batch.selectExpr("season", "explode(array(w_team_id, l_team_id)) AS team_id")
-        named, _ = concurrently(
-            self.spark,
-            [
-                partial(Lookup.of, teams.distinct(), *_TEAM),
-                partial(self._games.merge, batch, version),
-            ],
-        )
-        games = self._games.read().where(in_seasons(season_span(named.table)))
-        sides = attach(team_games(games, CORE_METRICS), named, how="left_semi")
-        # A team left without games still gets a row, and that row removes it from the table.
-        sides = sides.unionByName(named.table, allowMissingColumns=True)
-        self._form.upsert(_season_form(sides), version)
+        totals = _sum_up(_contributions(self._games.read(), 1))
+        self._form.create(totals, batch=str(self._games.table.version()))
+        self._follow_games()
+
+    def store(self, batch: DataFrame, name: str) -> None:
+        self._games.merge(batch, name)
+        self._follow_games()
 
     def read(self) -> DataFrame:
-        return self._form.read()
+        means = (f"try_divide(double({m}_sum), {m}_count) AS {m}_mean" for m in CORE_METRICS)
+        return self._form.read().selectExpr(*_TEAM, "games", "wins", *means)
+
+    def _follow_games(self) -> None:
+        followed, latest = int(self._form.last_batch()), self._games.table.version()
+        if followed == latest:
+            return
+        old, new = self._games.table.changed_rows(since=followed)
+        changes = Lookup.of(_sum_up(_contributions(old, -1).union(_contributions(new, 1))), *_TEAM)
+        stored = self._form.read().join(changes.hinted(), _TEAM, "left_semi")
+        self._form.upsert(_sum_up(stored.unionByName(changes.table)), batch=str(latest))
 
 
 class UpdateDelayStream(StreamJob):
@@ -78,7 +86,7 @@ class UpdateDelayStream(StreamJob):
         )
         return sightings(messages, ["update_id"])
 
-    def store(self, batch: DataFrame, version: int) -> None:
+    def store(self, batch: DataFrame, name: str) -> None:
         arrived = batch.where("is_new").selectExpr(
             "issue_date",
             "1L AS messages",
@@ -87,19 +95,29 @@ class UpdateDelayStream(StreamJob):
             "delay AS max_delay_seconds",
             "is_new",
         )
-        sums = (f"sum({name}) AS {name}" for name in ("messages", "voids", "late_messages"))
+        sums = (f"sum({each}) AS {each}" for each in ("messages", "voids", "late_messages"))
         days = (
-            arrived.unionByName(self._days.read(before=version), allowMissingColumns=True)
+            arrived.unionByName(self._days.read(before=name), allowMissingColumns=True)
             .groupBy("issue_date")
             .agg(*exprs(*sums, "max(max_delay_seconds) max_delay_seconds", "any(is_new) changed"))
         )
-        self._days.upsert(days.where("changed").drop("changed"), version)
+        self._days.upsert(days.where("changed").drop("changed"), name)
 
     def read(self) -> DataFrame:
         return self._days.read()
 
 
-def _season_form(sides: DataFrame) -> DataFrame:
-    means = (f"avg({name}) AS {name}_mean" for name in CORE_METRICS)
-    record = ("count(result) AS games", "count_if(result = 1) AS wins")
-    return sides.groupBy(*_TEAM).agg(*exprs(*record, *means))
+def _contributions(games: DataFrame, sign: int) -> DataFrame:
+    """What each side of each game adds to its team's totals, or with ``sign`` -1 takes back."""
+    return team_games(games, CORE_METRICS).selectExpr(
+        *_TEAM,
+        f"{sign} AS games",
+        f"{sign} * int(result) AS wins",
+        *(f"CAST({sign} * {m} AS {_TOTALS[f'{m}_sum']}) AS {m}_sum" for m in CORE_METRICS),
+        *(f"if({m} IS NULL, 0, {sign}) AS {m}_count" for m in CORE_METRICS),
+    )
+
+
+def _sum_up(rows: DataFrame) -> DataFrame:
+    sums = (f"CAST(sum({name}) AS {data_type}) AS {name}" for name, data_type in _TOTALS.items())
+    return rows.groupBy(*_TEAM).agg(*exprs(*sums))

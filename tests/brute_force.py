@@ -12,11 +12,13 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 
+from hoopcast.schemas import RANKING_KEY
 from hoopcast.settings import Settings
 from hoopcast.sources.csv_inputs import INPUT_KINDS
 from tests.support import expected
 
 PAIR = ["team1_id", "team2_id"]
+SEED_ORDER = (1, 16, 8, 9, 5, 12, 4, 13, 6, 11, 3, 14, 7, 10, 2, 15)
 
 
 @cache
@@ -224,7 +226,7 @@ def bracket_survival(codes: dict[int, str], preds: dict[str, float]) -> dict[tup
 
     blocks = []
     for region in "WXYZ":
-        for seed in (1, 16, 8, 9, 5, 12, 4, 13, 6, 11, 3, 14, 7, 10, 2, 15):
+        for seed in SEED_ORDER:
             teams = [team for team, code in codes.items() if code.startswith(f"{region}{seed:02d}")]
             if len(teams) == 2:
                 blocks.append({teams[0]: beats(*teams), teams[1]: beats(*teams[::-1])})
@@ -237,6 +239,20 @@ def bracket_survival(codes: dict[int, str], preds: dict[str, float]) -> dict[tup
     return survival
 
 
+def all_brackets(codes: dict[int, str], round_num: int = 6, block: int = 0) -> list[list[tuple]]:
+    """Every consistent list of (round, block, team) picks for a block, with its winner first."""
+    if round_num == 0:
+        slot = f"{'WXYZ'[block // 16]}{SEED_ORDER[block % 16]:02d}"
+        return [[(0, block, team)] for team, code in codes.items() if code.startswith(slot)]
+    halves = (all_brackets(codes, round_num - 1, 2 * block + half) or [[]] for half in (0, 1))
+    return [
+        [(round_num, block, half[0][2]), *upper, *lower]
+        for upper, lower in itertools.product(*halves)
+        for half in (upper, lower)
+        if half
+    ]
+
+
 def split_line(line: str) -> list[str] | None:
     """A line's fields, read character by character; None if its quoting is broken."""
     fields, state = [""], "start"
@@ -266,12 +282,31 @@ def delivered_lines(data_dir: str) -> list[dict]:
         text = (delivery.pop("file_text") or "").removeprefix("\ufeff")
         lines = [line for line in text.replace("\r\n", "\n").split("\n") if line]
         if delivery["input_kind"] in INPUT_KINDS:
-            for line in lines[1:]:
+            for index, line in enumerate(lines[1:], start=1):
                 values = _read_line(delivery["input_kind"], split_line(lines[0]) or [], line)
-                parsed.append({**delivery, "line_text": line, "reason": None, **values})
+                place = {"line_index": index, "line_text": line}
+                parsed.append({**delivery, **place, "reason": None, **values})
     return parsed
 
 
+def accepted(data_dir: str, *kinds: str) -> list[dict]:
+    lines = delivered_lines(data_dir)
+    return [line for line in lines if line["input_kind"] in kinds and line["reason"] is None]
+
+
+def merged_rankings(data_dir: str, with_deliveries: bool = True) -> list[dict]:
+    """Apply the candidates from the weakest to the strongest, so that the strongest stays."""
+
+    def usable(rows):
+        known = (r for r in rows if r["system_name"] is not None and r["ordinal_rank"] is not None)
+        return sorted(known, key=lambda row: -row["ordinal_rank"])
+
+    delivered = usable(accepted(data_dir, "rankings")) if with_deliveries else []
+    delivered.sort(key=lambda row: (row["delivered_at"], row["delivery_id"]))
+    candidates = usable(stored_rows("team_rankings", data_dir)) + delivered
+    return list({tuple(row[name] for name in RANKING_KEY): row for row in candidates}.values())
+
+
 def _read_line(kind: str, header: list[str], line: str) -> dict:
     fields, cells = INPUT_KINDS[kind].fields, split_line(line)
     if any(field.header not in header for field in fields):

@@ -7,6 +7,7 @@ import pytest
 
 from hoopcast import cli
 from hoopcast.plans.loading import DeliveryStore
+from hoopcast.runtime import session_settings
 from hoopcast.sources.inputs import Inputs
 from hoopcast.streaming.feeds import follow
 from tests.league import NOON
@@ -22,21 +23,39 @@ def drop(folder, name, content, hours):
 
 @pytest.mark.parametrize("command", [["load"], ["stream", "deliveries"]])
 def test_dropped_files_are_loaded_once(spark, tmp_path, command):
-    inbox, tables = tmp_path / "in", str(tmp_path / "out")
+    inbox, tables = tmp_path / "in [1]", str(tmp_path / "out")
     # The files are made up, with a bad code, a byte that is not UTF-8 and a stray note.
-    drop(inbox, "entries/a b.csv", b"\xef\xbb\xbfSeason,TeamID,Seed\r\n2018,1,W01\r\n2018,2,Wx", 0)
+    first = b"\xef\xbb\xbfSeason,TeamID,Seed\r\n2018,1,W01\r\n2018,2,Wx"
+    drop(inbox, "entries/a b.csv", first, 0)
+    drop(inbox, "requests/empty.csv", b"", 0)
     drop(inbox, "notes/a.txt", b"Season\n2018", 0)
     cli.main([*command, str(inbox), tables])
-    drop(inbox, "entries/later.csv", b"Seed,TeamID,Season\nX02\xff,3,2018\n", 14.5)
+    drop(inbox, "entries/a b.csv", first, 3)
+    drop(inbox, "requests/empty.csv", b"", 3)
+    drop(inbox, "entries/2018/é%*.csv", b"Seed,TeamID,Season\nX02\xff,3,2018\n", 14.5)
     cli.main([*command, str(inbox), tables])
 
     store = DeliveryStore(spark, tables)
-    assert sorted(store.accepted("entries").drop("delivery_id").collect()) == [
+    assert sorted(store.accepted("entries").drop("delivery_id", "line_index").collect()) == [
         ("entries", NOON, 2018, 1, "W01"),
         ("entries", NOON + timedelta(hours=14.5), 2018, 3, "X02\N{REPLACEMENT CHARACTER}"),
     ]
     assert store.quarantine().select("line_text", "reason").collect() == [("2018,2,Wx", "bad_code")]
-    assert sorted(row.data_lines for row in store.ledger().collect()) == [1, 2]
+    assert sorted(row.data_lines for row in store.ledger().collect()) == [0, 1, 2]
+
+
+def test_a_large_file_is_read_in_blocks_and_known_again_when_read_whole(spark, tmp_path):
+    # Made up, with a header repeated at the end, which is a data line.
+    header = "Season,TeamID,Seed"
+    lines = ["", header, *(f"2018,{team},W01" for team in range(900)), header]
+    store = DeliveryStore(spark, str(tmp_path / "out"))
+    for hours, block_bytes in enumerate(["2000", "1m"]):
+        drop(tmp_path, "entries/large.csv", "\n".join(lines).encode(), hours)
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+            store.load(Inputs(spark, str(tmp_path)).table("csv_deliveries"))
+    in_order = store.accepted("entries").orderBy("line_index").collect()
+    assert [row.team_id for row in in_order] == list(range(900))
+    assert [row[1:] for row in store.ledger().collect()] == [("entries", 901, 900, 1)]
 
 
 def test_other_tables_do_not_stream_from_csv(spark, tmp_path):

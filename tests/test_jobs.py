@@ -2,6 +2,7 @@
 
 import csv
 
+import pandas as pd
 import pyarrow.compute as pc
 import pytest
 
@@ -17,27 +18,29 @@ from hoopcast.queries.catalog import all_queries
 from hoopcast.settings import Settings
 from hoopcast.sources.csv_inputs import INPUT_KINDS
 from hoopcast.sources.inputs import Inputs
-from hoopcast.sources.versions import read_current
+from hoopcast.sources.results import read_result
 from tests import brute_force, league
 from tests.support import Stop, assert_same_rows, expected, stopping_at
 
 
 @pytest.fixture(scope="module")
 def csv_dir(tmp_path_factory):
-    """The odd league as CSV: two files per table, with their columns in opposite orders."""
+    """The odd league as CSV: two files per table, the second reordered and written by pandas."""
     folder, tables = tmp_path_factory.mktemp("csv"), league.odd_league()
     for kind in INPUT_KINDS.values():
         rows, files = tables[kind.table], folder / f"{kind.table}.csv"
         files.mkdir()
         (files / "a.csv").write_bytes(league.csv_text(rows[::2], kind.fields).encode())
-        reordered = league.csv_text(rows[1::2], kind.fields[::-1], "\r\n")
-        (files / "b c.csv").write_bytes(reordered.encode("utf-8-sig"))
+        headers = {field.name: field.header for field in kind.fields[::-1]}
+        frame = pd.DataFrame(rows, columns=list(headers)).rename(columns=headers)[1::2]
+        frame.to_csv(files / "b c.csv", index=False, lineterminator="\r\n", encoding="utf-8-sig")
+    assert b".0," in (folder / "regular_games.csv" / "b c.csv").read_bytes()
     return str(folder)
 
 
 def written_rows(result, header):
     rows = []
-    for path in max(result.glob("v*.csv")).glob("part-*.csv"):
+    for path in result.glob("part-*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             first, *rest = csv.reader(file)
         assert first == header
@@ -63,7 +66,7 @@ def test_forecast_from_csv_and_rescoring_replace_the_output(
 
     cli.main(["forecast", csv_dir, str(tmp_path), *options])
     check_predictions(tmp_path, odd_dir, settings, 0.5)
-    set_aside = read_current(spark, str(tmp_path / "reports" / "set_aside")).collect()
+    set_aside = read_result(spark, str(tmp_path / "reports" / "set_aside")).collect()
     assert ("matchup_requests", "2018_1101_x", "bad_code") in set_aside
     assert {row.table_name for row in set_aside} == {"tourney_entries", "matchup_requests"}
     assert f"set aside {len(set_aside)} unusable input rows" in caplog.text
@@ -89,7 +92,7 @@ def test_clean_input_sets_nothing_aside(spark, tmp_path, caplog):
     folder = league.write_tables(tmp_path / "in", **tables)
     cli.main(["forecast", folder, str(tmp_path), "--c-grid", "1", "--train-offset", "0"])
     assert "set aside 0 unusable input rows" in caplog.text
-    assert read_current(spark, str(tmp_path / "reports" / "set_aside")).isEmpty()
+    assert read_result(spark, str(tmp_path / "reports" / "set_aside")).isEmpty()
 
 
 def test_a_feature_missing_for_a_whole_season(spark, tmp_path):
@@ -122,9 +125,9 @@ def test_history_is_replaced_and_readable_by_season(spark, odd_dir, tmp_path):
     for semantics in ("corrected", "as_written"):
         cli.main(["history", odd_dir, str(tmp_path), "--semantics", semantics])
     wanted = expected("build_history_as_written", odd_dir)
-    stored = read_current(spark, str(tmp_path / "history"))
+    stored = spark.read.parquet(str(tmp_path / "history"))
     assert_same_rows(stored.select(wanted.column_names), wanted)
-    assert (tmp_path / "history" / "v000002.parquet" / "season=2017").is_dir()
+    assert (tmp_path / "history" / "season=2017").is_dir()
 
 
 def test_written_requests_are_readable_as_input(spark, odd_dir, tmp_path):
@@ -152,8 +155,8 @@ def test_backfill_keeps_finished_seasons_and_redoes_a_broken_one(spark, odd_dir,
 
 
 def test_a_large_csv_file_is_split_without_losing_lines(spark, tmp_path):
-    # The last line is made up and cut short on purpose.
-    lines = ["team_id,Seed,season", *(f"{team},W01,2018" for team in range(3000)), "1,W01"]
+    # The last line is made up and has a bad code on purpose.
+    lines = ["team_id,Seed,season", *(f"{team},W01,2018" for team in range(3000)), "1,Wxx,2018"]
     (tmp_path / "tourney_entries.csv").write_text("\n".join(lines))
     inputs = Inputs(spark, str(tmp_path))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
@@ -162,7 +165,7 @@ def test_a_large_csv_file_is_split_without_losing_lines(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert teams == list(range(3000))
-    assert inputs.rejected_lines().collect() == [("tourney_entries", "1,W01", "field_count")]
+    assert inputs.rejected_lines().collect() == [("tourney_entries", "1,Wxx,2018", "bad_code")]
     with pytest.raises(FileNotFoundError, match="team_rankings"):
         inputs.table("team_rankings")
 
@@ -188,7 +191,7 @@ def test_named_queries_from_the_command_line(spark, odd_dir, tmp_path, capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
     cli.main(["query", "team_seeds", odd_dir, str(tmp_path)])
-    stored = read_current(spark, str(tmp_path / "reports" / "team_seeds"))
+    stored = read_result(spark, str(tmp_path / "reports" / "team_seeds"))
     assert_same_rows(stored, expected("team_seeds", odd_dir))
 
 

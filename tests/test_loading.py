@@ -10,16 +10,20 @@ from hoopcast.plans.loading import DeliveryStore
 from hoopcast.plans.merging import GameStore, RankingStore
 from hoopcast.queries import loading, streams
 from hoopcast.runtime import small_table
-from hoopcast.schemas import RANKING_KEY
+from hoopcast.schemas import RANKING_FIELDS, ddl
 from hoopcast.sources.csv_inputs import INPUT_KINDS, parse_deliveries
 from hoopcast.sources.inputs import Inputs
 from tests import brute_force
-from tests.support import Stop, assert_same_rows, assert_same_values, expected, stopping_at
-
-
-def accepted(data_dir, *kinds):
-    lines = brute_force.delivered_lines(data_dir)
-    return [line for line in lines if line["input_kind"] in kinds and line["reason"] is None]
+from tests.brute_force import accepted, merged_rankings
+from tests.columns import COLUMNS
+from tests.support import (
+    Stop,
+    assert_query,
+    assert_same_rows,
+    assert_same_values,
+    expected,
+    stopping_at,
+)
 
 
 def refused(data_dir):
@@ -41,19 +45,6 @@ def ledger(data_dir):
     ]
 
 
-def merged_rankings(data_dir):
-    """Apply the candidates from the weakest to the strongest, so that the strongest stays."""
-
-    def usable(rows):
-        known = (r for r in rows if r["system_name"] is not None and r["ordinal_rank"] is not None)
-        return sorted(known, key=lambda row: -row["ordinal_rank"])
-
-    delivered = usable(accepted(data_dir, "rankings"))
-    delivered.sort(key=lambda row: (row["delivered_at"], row["delivery_id"]))
-    candidates = usable(brute_force.stored_rows("team_rankings", data_dir)) + delivered
-    return list({tuple(row[name] for name in RANKING_KEY): row for row in candidates}.values())
-
-
 def test_every_short_line_splits_as_a_reader_of_characters_would(spark):
     lines = ["".join(chars) for size in range(1, 8) for chars in product('a,"', repeat=size)]
     split = small_table(spark, zip(lines), "line string").selectExpr("line", fields("line"))
@@ -63,7 +54,7 @@ def test_every_short_line_splits_as_a_reader_of_characters_would(spark):
 def test_game_files(spark, odd_dir):
     games = accepted(odd_dir, "regular", "tourney")
     wanted = [{**row, "phase": row["input_kind"]} for row in games]
-    assert_same_values(loading.load_game_files(spark, odd_dir), wanted)
+    assert_query(loading.load_game_files, spark, odd_dir, wanted)
 
 
 @pytest.mark.parametrize(
@@ -75,20 +66,20 @@ def test_game_files(spark, odd_dir):
     ],
 )
 def test_other_files(spark, odd_dir, query, kind):
-    assert_same_values(query(spark, odd_dir), accepted(odd_dir, kind))
+    assert_query(query, spark, odd_dir, accepted(odd_dir, kind))
 
 
 def test_rejected_lines(spark, odd_dir):
     assert len({line["reason"] for line in refused(odd_dir)}) == 5
-    assert_same_values(loading.rejected_lines(spark, odd_dir), refused(odd_dir))
+    assert_query(loading.rejected_lines, spark, odd_dir, refused(odd_dir))
 
 
 def test_streamed_ledger(spark, odd_dir):
-    assert_same_values(streams.stream_delivery_ledger(spark, odd_dir), ledger(odd_dir))
+    assert_query(streams.stream_delivery_ledger, spark, odd_dir, ledger(odd_dir))
 
 
 def test_merged_rankings(spark, odd_dir):
-    assert_same_values(loading.merge_ranking_deliveries(spark, odd_dir), merged_rankings(odd_dir))
+    assert_query(loading.merge_ranking_deliveries, spark, odd_dir, merged_rankings(odd_dir))
 
 
 def test_no_delivery_is_loaded_twice_or_by_half(spark, odd_dir, tmp_path):
@@ -100,9 +91,11 @@ def test_no_delivery_is_loaded_twice_or_by_half(spark, odd_dir, tmp_path):
 
     store.load(deliveries.where("delivery_id <= 5"), ["rankings"])
     store.load(deliveries)
-    assert_same_values(store.accepted("rankings"), accepted(odd_dir, "rankings"))
-    assert_same_values(store.quarantine(), refused(odd_dir))
-    assert_same_values(store.ledger(), ledger(odd_dir))
+    ranks = store.accepted("rankings")
+    origin = "delivery_id bigint, input_kind string, delivered_at timestamp_ntz, line_index bigint"
+    assert_same_values(ranks, accepted(odd_dir, "rankings"), f"{origin}, {ddl(RANKING_FIELDS)}")
+    assert_same_values(store.quarantine(), refused(odd_dir), COLUMNS["rejected_lines"])
+    assert_same_values(store.ledger(), ledger(odd_dir), COLUMNS["stream_delivery_ledger"])
 
 
 def test_rankings_merge_in_any_order_and_twice(spark, odd_dir, tmp_path):
@@ -113,7 +106,7 @@ def test_rankings_merge_in_any_order_and_twice(spark, odd_dir, tmp_path):
     store.create(inputs.rankings)
     for condition in ("delivery_id % 3 = 2", "delivery_id % 3 != 2", "delivery_id % 3 = 1"):
         store.merge(delivered.where(condition))
-    assert_same_values(store.read(), merged_rankings(odd_dir))
+    assert_same_values(store.read(), merged_rankings(odd_dir), COLUMNS["merge_ranking_deliveries"])
 
 
 def test_messages_merge_newest_first_and_across_a_stop(spark, odd_dir, tmp_path):

@@ -14,8 +14,8 @@ from hoopcast.runtime import (
     small_table,
 )
 from hoopcast.sources.outputs import write_predictions
+from hoopcast.sources.results import publish, read_result
 from hoopcast.sources.stores import AppendTable, KeyedTable
-from hoopcast.sources.versions import current_version, publish, read_current
 from tests.support import Stop, stopping_at
 
 SCHEMA = "team_id bigint, wins int"
@@ -36,37 +36,58 @@ def test_upserts_match_a_dictionary_across_snapshots(spark, tmp_path, monkeypatc
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["team_id"], removed="wins < 0")
     states = [{1: 0, 2: 0}]
     table.create(small_table(spark, states[0].items(), SCHEMA))
-    for change in ({1: 1}, {2: -1, 3: 1}, {}, {3: 2, 4: -1}, {2: 5}):
-        table.upsert(small_table(spark, change.items(), SCHEMA))
+    for n, change in enumerate(({1: 1}, {2: -1, 3: 1}, {}, {3: 2, 4: -1}, {2: 5})):
+        table.upsert(small_table(spark, change.items(), SCHEMA), f"batch{n}")
         states.append({team: wins for team, wins in (states[-1] | change).items() if wins >= 0})
+    table.upsert(small_table(spark, [(2, 99)], SCHEMA), "batch1")
     assert dict(table.read().collect()) == states[-1]
-    assert [dict(table.read(before=n + 1).collect()) for n in range(len(states))] == states
+    assert [dict(table.read(before=f"batch{n}").collect()) for n in range(len(states))] == states
     assert len(list(tmp_path.glob("*-snapshot.*"))) == 2
+    old, new = table.changed_rows(since=1)
+    assert (dict(old.collect()), dict(new.collect())) == ({2: 0}, {2: 5, 3: 2})
 
 
-def test_a_rerun_replaces_a_result_and_removes_no_file(spark, tmp_path):
-    predictions = small_table(spark, [("2018_1_2", 0.5)], "matchup_id string, pred double")
-    first = write_predictions(predictions, str(tmp_path))
-    for name in ("predictions.csv", "predictions/notes.txt"):
-        (tmp_path / name).write_text("not ours")
-    before = {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+def test_a_snapshot_rewrites_only_the_partitions_that_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hoopcast.sources.stores.CHANGES_PER_SNAPSHOT", 1)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["team_id"], "wins < 0", "team_id")
+    table.create(small_table(spark, [(1, 0), (2, 0), (3, 0)], SCHEMA))
+    for change in ([(2, 1), (4, 1)], [(3, -1)], []):
+        table.upsert(small_table(spark, change, SCHEMA))
+    assert sorted(table.read().collect()) == [(1, 0), (2, 1), (4, 1)]
+    written = [path.name[-1] for path in sorted(tmp_path.glob("*-snapshot.*/team_id=*"))]
+    assert "".join(written) == "123" + "24" + "3"
 
-    second = write_predictions(predictions, str(tmp_path))
-    assert current_version(spark, str(tmp_path / "predictions")) == second != first
-    assert {path: path.read_bytes() for path in before} == before
+
+@pytest.mark.parametrize("single_file, name", [(False, "predictions"), (True, "predict.csv")])
+def test_a_rerun_replaces_a_result_and_removes_no_file(spark, tmp_path, single_file, name):
+    def write(pred):
+        rows = spark.range(9).selectExpr("string(id) AS matchup_id", f"{pred}D AS pred")
+        return write_predictions(rows, str(tmp_path), single_file)
+
+    def contents():
+        return {path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+
+    write(0.25)
+    before = contents()
+    assert write(0.5) == str(tmp_path / name) and (tmp_path / name).is_file() == single_file
+    for path in (tmp_path / name, tmp_path):
+        rows = spark.read.csv(str(path), header=True, recursiveFileLookup=True)
+        assert rows.columns == ["ID", "Pred"]
+        assert sorted(rows.collect()) == [(str(n), "0.5") for n in range(9)]
+    assert before <= contents()
 
 
 def test_a_failed_run_leaves_the_previous_result_in_force(spark, tmp_path):
     path = str(tmp_path / "odd [name]")
     with pytest.raises(FileNotFoundError):
-        read_current(spark, path)
+        read_result(spark, path)
     publish(small_table(spark, [(1, 1)], SCHEMA), path)
     with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
         publish(spark.range(1, numPartitions=1).selectExpr("id AS team_id", "1 / id AS wins"), path)
-    assert read_current(spark, path).collect() == [(1, 1)]
+    assert read_result(spark, path).collect() == [(1, 1)]
 
     publish(small_table(spark, [(2, 2)], SCHEMA), path)
-    assert read_current(spark, path).collect() == [(2, 2)]
+    assert read_result(spark, path).collect() == [(2, 2)]
 
 
 def test_a_local_session_shuffles_by_its_cores_unless_told_otherwise(spark):

@@ -9,8 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from hoopcast import cli
 from hoopcast.operators.history import combine_phases
+from hoopcast.operators.timelines import FeatureTimelines
+from hoopcast.plans.merging import GameStore
+from hoopcast.plans.training import FeaturePlan
 from hoopcast.schemas import TABLE_SCHEMAS
-from hoopcast.settings import DEFAULTS
+from hoopcast.settings import AS_WRITTEN, DEFAULTS
 from hoopcast.sources.inputs import Inputs
 from hoopcast.streaming.deliveries import DeliveryStream
 from hoopcast.streaming.feeds import follow, replay
@@ -44,9 +47,9 @@ def stopped_and_resumed(open_job, stream):
     job = open_job()
     store = job.store
 
-    def store_and_stop(batch, version):
-        store(batch, version)
-        if version == 2:
+    def store_and_stop(batch, name):
+        store(batch, name)
+        if name.endswith("01"):
             raise Stop
 
     with mock.patch.object(job, "store", store_and_stop):
@@ -83,6 +86,25 @@ def test_team_form_stopped_between_its_two_tables(spark, inputs, odd_dir, tmp_pa
     assert_same_rows(form, expected("stream_team_form", odd_dir))
 
 
+@pytest.mark.parametrize("steps", [["merge", "stream"], ["stream", "merge", "stream"]])
+def test_batch_merges_and_the_form_stream_take_turns_in_one_folder(spark, odd_dir, tmp_path, steps):
+    messages, folder = league.odd_league()["game_updates"], str(tmp_path / "out")
+    for number, step in enumerate(steps):
+        deliver(tmp_path / step, "game_updates", messages[number :: len(steps)])
+        command = ["merge-games"] if step == "merge" else ["stream", "team-form"]
+        own = ["--table", "game_updates", str(tmp_path / step / "game_updates.parquet")]
+        cli.main([*command, odd_dir, folder, *own])
+    assert_same_rows(GameStore(spark, folder).read(), expected("apply_game_updates", odd_dir))
+    form = TeamFormStream(spark, folder, Inputs(spark, odd_dir).games).read()
+    assert_same_rows(form, expected("stream_team_form", odd_dir))
+
+
+def test_stored_legacy_features_are_those_of_the_batch_job(spark, odd_dir):
+    plan = FeaturePlan(Inputs(spark, odd_dir), AS_WRITTEN)
+    looked_up = FeatureTimelines.of(plan.totals(), AS_WRITTEN).features(plan.requests, AS_WRITTEN)
+    assert_same_rows(looked_up, plan.tables(plan.requests).join(plan.requests).toArrow())
+
+
 def test_consensus(spark, inputs, odd_dir, tmp_path):
     ranks = follow(inputs, "team_rankings", 1)
     consensus = stopped_and_resumed(lambda: ConsensusStream(spark, str(tmp_path)), ranks)
@@ -122,12 +144,15 @@ def test_a_system_enters_and_leaves_the_consensus(spark, tmp_path):
 @pytest.mark.parametrize("name", ["history", "head-to-head", "team-form", "deliveries", "delays"])
 def test_streams_start_from_the_command_line(inputs, tmp_path, name):
     cli.main(["stream", name, inputs.folder, str(tmp_path)])
-    assert (tmp_path / "checkpoint" / "commits" / "0").exists()
+    assert len(list(tmp_path.glob("checkpoint/*/commits/0"))) == 1
 
 
-def test_a_replay_comes_in_several_batches(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("bound, batches", [(1_000, 3), (3, 4)])
+def test_a_replay_comes_in_bounded_batches(spark, odd_dir, tmp_path, monkeypatch, bound, batches):
+    monkeypatch.setattr("hoopcast.streaming.feeds.FILES_PER_BATCH", bound)
     job = UpdateDelayStream(spark, str(tmp_path))
     query = job.start(replay(Inputs(spark, odd_dir), "game_updates"))
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
-    assert len(sizes) == 3 and sum(sizes) == len(brute_force.stored_rows("game_updates", odd_dir))
+    assert len(sizes) == batches
+    assert sum(sizes) == len(brute_force.stored_rows("game_updates", odd_dir))
