@@ -1,7 +1,9 @@
-"""Tournament fields: possible pairings, how seeds have fared, and the odds of advancing."""
+"""Tournament fields: possible pairings, how seeds have fared, odds of advancing and best picks."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import exprs
@@ -105,6 +107,52 @@ def survival_odds(entrants: DataFrame, predictions: DataFrame) -> DataFrame:
     return state.selectExpr("league_id", "team_id", per_round)
 
 
+def best_picks(entrants: DataFrame, odds: DataFrame) -> DataFrame:
+    """The consistent bracket of each league with the most right picks to be expected.
+
+    ``odds`` are the entrants' ``survival_odds``. Of the teams in one slot, only the one worth most
+    up to a round can be picked to go out after it. That leaves at most seven candidates per slot,
+    however large the field, and each league's search is a small one in a task.
+    """
+    runs = odds.groupBy("team_id").agg(
+        *exprs("sort_array(collect_list(struct(round_num, survival))).survival AS survival")
+    )
+    worth = "reduce(slice(survival, 1, last_round + 1), 0D, (total, each) -> total + each)"
+    candidates = (
+        entrants.join(runs, "team_id")
+        .selectExpr("*", f"explode(sequence(0, {FINAL_ROUND})) AS last_round")
+        .groupBy("league_id", "slot", "last_round")
+        .agg(*exprs(f"min(struct(-{worth}, team_id, survival)) AS best"))
+        .select("league_id", "slot", "best.team_id", "best.survival")
+    )
+    schema = "league_id bigint, round_num int, block_num int, team_id bigint, survival double"
+    return candidates.groupBy("league_id").applyInPandas(_fill_bracket, schema)
+
+
+def _fill_bracket(candidates: pd.DataFrame) -> pd.DataFrame:
+    """Find each block's best winner from the first round up, then fix the picks from the top."""
+    teams = candidates.drop_duplicates("team_id").sort_values("team_id").reset_index(drop=True)
+    survival = np.stack(teams.survival)
+    # What the best picks within a team's block are worth if the team wins that block.
+    worth = pd.Series(0.0, teams.index)
+    favourites = []
+    for round_num in range(FINAL_ROUND + 1):
+        block = teams.slot // 2**round_num
+        worth += survival[:, round_num]
+        favourites.append(worth.groupby(block).idxmax().to_dict())
+        worth += (block ^ 1).map(worth.groupby(block).max()).fillna(0)
+
+    rows, picks = [], {}
+    for round_num in reversed(range(FINAL_ROUND + 1)):
+        advancing = {teams.slot[pick] >> round_num: pick for pick in picks.values()}
+        picks = favourites[round_num] | advancing
+        rows += [
+            (teams.league_id[0], round_num, block, teams.team_id[pick], survival[pick, round_num])
+            for block, pick in picks.items()
+        ]
+    return pd.DataFrame(rows)
+
+
 def _with_league(entrants: DataFrame, teams: DataFrame) -> DataFrame:
     leagues = teams.where("league_id IS NOT NULL").select("team_id", "league_id")
     return entrants.join(leagues, "team_id")

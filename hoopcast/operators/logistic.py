@@ -72,6 +72,15 @@ class WinModel:
         """Add ``pred``, the probability that team 1 wins."""
         return features.selectExpr("*", f"{self.probability} AS pred")
 
+    def contributions(self, features: DataFrame, *kept: str) -> DataFrame:
+        """Per row and feature, what its value adds to the log odds of the mean training row."""
+        parts = (
+            f"struct('{each.feature}' AS feature, double({each.feature}) AS feature_value, "
+            f"({each.feature} - {double(mean)}) * {double(weight / each.width)} AS contribution)"
+            for each, weight, mean in zip(self.scaler.ranges, self.weights, self.feature_means)
+        )
+        return features.selectExpr(*kept, f"inline(array({', '.join(parts)}))")
+
 
 class Problem(NamedTuple):
     """One fit: which scaled features, the segments to train on, and how strongly to penalise."""

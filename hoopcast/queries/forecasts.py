@@ -5,13 +5,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.functions.box_score import ALL_METRICS, CORE_METRICS, EXTENDED_METRICS
-from hoopcast.functions.expressions import in_seasons
+from hoopcast.functions.expressions import double, in_seasons
 from hoopcast.functions.identifiers import MATCHUP_ID
 from hoopcast.operators.baselines import baseline_losses
-from hoopcast.operators.bracket import bracket_slots, survival_odds
+from hoopcast.operators.bracket import best_picks, bracket_slots, survival_odds
 from hoopcast.operators.features import feature_names
 from hoopcast.operators.seeds import seed_lookup
 from hoopcast.operators.validation import FOLD_SCORE_SCHEMA, assign_folds
+from hoopcast.plans import refreshing
 from hoopcast.plans.experiments import Backtests, run_backtests
 from hoopcast.plans.forecast import Outcome, run_forecast, run_scoring, unusable_input
 from hoopcast.plans.training import FeaturePlan
@@ -23,6 +24,7 @@ from hoopcast.sources.models import save_model
 
 _LAST_PLAYED = DEFAULTS.competition_season - 1
 _BACKTEST = replace(DEFAULTS, predict_season=_LAST_PLAYED)
+_ONE_FIT = replace(DEFAULTS, c_grid=(1.0,))
 _WALK_FORWARD_SEASONS = range(DEFAULTS.competition_season - 10, DEFAULTS.competition_season)
 _SIZES_AND_LOSS = ("train_rows", "test_rows", "log_loss")
 
@@ -37,6 +39,12 @@ def forecast_submission_as_written(spark: SparkSession, data_dir: str) -> DataFr
     return _run(spark, data_dir, AS_WRITTEN).result.select("matchup_id", "pred")
 
 
+def refresh_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast from all corrected and delivered data, with the features and ``c`` behind it."""
+    outcome = refreshing.refresh_forecast(Inputs(spark, data_dir), scratch_folder(spark, "refresh"))
+    return outcome.scored.selectExpr("* EXCEPT (pred)", f"{double(outcome.model.c)} AS c", "pred")
+
+
 def backtest_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log loss on the last tournament played, of a model trained on the seasons before it."""
     return _run(spark, data_dir, _BACKTEST).result
@@ -89,17 +97,22 @@ def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_from_saved_model(Inputs(spark, data_dir)).preview
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the model favours a team: each request's log odds, split among its 18 features."""
+    plan = FeaturePlan(Inputs(spark, data_dir), _ONE_FIT)
+    model, features = plan.fit_for(plan.requests)
+    return model.contributions(features.dropDuplicates(["matchup_id"]), "matchup_id")
+
+
 def bracket_advancement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entrant's chance of surviving every round of its league's coming tournament."""
-    inputs, season = Inputs(spark, data_dir), DEFAULTS.predict_season
-    predictions = (
-        _score_from_saved_model(inputs)
-        .result.where(f"season = {season} AND team1_id < team2_id AND matchup_id = {MATCHUP_ID}")
-        .select("team1_id", "team2_id", "pred")
-        .dropDuplicates(["team1_id", "team2_id"])
-    )
-    entrants = bracket_slots(inputs.table("tourney_entries"), inputs.table("teams"), season)
-    return survival_odds(entrants, predictions)
+    return survival_odds(*_field_and_predictions(Inputs(spark, data_dir)))
+
+
+def bracket_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each league's bracket filled in up to its champion, for the most right picks on average."""
+    entrants, predictions = _field_and_predictions(Inputs(spark, data_dir))
+    return best_picks(entrants, survival_odds(entrants, predictions))
 
 
 def baseline_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,12 +190,24 @@ def _saved_weights(inputs: Inputs, settings: Settings) -> DataFrame:
 
 def _score_from_saved_model(inputs: Inputs) -> Outcome:
     folder = scratch_folder(inputs.spark, "scoring")
-    plan = FeaturePlan(inputs, replace(DEFAULTS, c_grid=(1.0,)))
+    plan = FeaturePlan(inputs, _ONE_FIT)
     model, features = plan.fit_for(plan.requests)
     save_model(inputs.spark, model, plan.settings, folder)
     return run_scoring(plan, folder, folder, features)
 
 
+def _field_and_predictions(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    season = DEFAULTS.predict_season
+    predictions = (
+        _score_from_saved_model(inputs)
+        .result.where(f"season = {season} AND team1_id < team2_id AND matchup_id = {MATCHUP_ID}")
+        .select("team1_id", "team2_id", "pred")
+        .dropDuplicates(["team1_id", "team2_id"])
+    )
+    entrants = bracket_slots(inputs.table("tourney_entries"), inputs.table("teams"), season)
+    return entrants, predictions
+
+
 def _walk_forward(inputs: Inputs) -> Backtests:
     trials = {str(s): replace(DEFAULTS, predict_season=s) for s in _WALK_FORWARD_SEASONS}
     return run_backtests(inputs, trials)

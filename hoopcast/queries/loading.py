@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopcast.functions.identifiers import MATCHUP_PARTS, SEED
 from hoopcast.plans.loading import DeliveryStore
 from hoopcast.plans.merging import merge_delivered_rankings, merge_game_updates
+from hoopcast.plans.refreshing import change_log, consolidate
 from hoopcast.runtime import scratch_folder
 from hoopcast.sources.csv_inputs import INPUT_KINDS
 from hoopcast.sources.inputs import Inputs
@@ -12,9 +13,8 @@ from hoopcast.sources.inputs import Inputs
 
 def load_game_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted lines of all delivered box-score files, typed and marked with their phase."""
-    store = _load(spark, data_dir, "regular", "tourney")
-    games = store.accepted("regular").union(store.accepted("tourney"))
-    return games.withColumnRenamed("input_kind", "phase").drop("delivered_at")
+    games = _load(spark, data_dir, "regular", "tourney").accepted_games()
+    return games.drop("delivered_at", "line_index")
 
 
 def load_seed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def load_seed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_ranking_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted lines of all delivered ranking files, typed."""
     ranks = _load(spark, data_dir, "rankings").accepted("rankings")
-    return ranks.drop("input_kind", "delivered_at")
+    return ranks.drop("input_kind", "delivered_at", "line_index")
 
 
 def load_request_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +50,13 @@ def apply_game_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_game_updates(Inputs(spark, data_dir), scratch_folder(spark, "games"))
 
 
+def consolidate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that deliveries and messages change in the stored games, entries and rankings."""
+    folder = scratch_folder(spark, "consolidated")
+    consolidate(Inputs(spark, data_dir), folder)
+    return change_log(spark, folder)
+
+
 def _load(spark: SparkSession, data_dir: str, *kinds: str) -> DeliveryStore:
     store = DeliveryStore(spark, scratch_folder(spark, "deliveries"))
     store.load(Inputs(spark, data_dir).table("csv_deliveries"), kinds)

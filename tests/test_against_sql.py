@@ -3,6 +3,7 @@
 import pytest
 
 from hoopcast.queries.catalog import all_queries, has_sql
+from tests.columns import COLUMNS
 from tests.support import assert_same_rows, expected
 
 QUERIES = {name: query for name, query in all_queries().items() if has_sql(name)}
@@ -30,6 +31,10 @@ SIZE_SENSITIVE = [
 ]
 
 
+def test_every_other_query_has_its_columns_stated():
+    assert all_queries().keys() - QUERIES.keys() == COLUMNS.keys()
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(QUERIES[name](spark, odd_dir), expected(name, odd_dir))

@@ -9,6 +9,8 @@ ROW_COUNTS = {
     "build_history": 0,
     "matchup_features_as_written": 0,
     "adjusted_net_rating": 0,
+    "elo_ratings": 0,
+    "consolidate_inputs": 0,
     "merge_ranking_deliveries": 0,
     "stream_history": 0,
     "approx_history_reach": 12,

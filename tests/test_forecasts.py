@@ -7,11 +7,14 @@ import numpy as np
 import pytest
 
 from hoopcast.functions.box_score import ALL_METRICS, CORE_METRICS, EXTENDED_METRICS
+from hoopcast.operators.bracket import best_picks
 from hoopcast.operators.features import feature_names
 from hoopcast.queries import forecasts, streams
+from hoopcast.runtime import small_table
 from hoopcast.settings import AS_WRITTEN, DEFAULTS
 from tests import brute_force
-from tests.support import assert_same_values
+from tests.columns import COLUMNS
+from tests.support import assert_columns, assert_query, assert_same_values
 
 BACKTEST = replace(DEFAULTS, predict_season=2017)
 
@@ -51,7 +54,7 @@ def scored_requests(data_dir, settings=DEFAULTS, c=1.0):
 )
 def test_forecast(spark, odd_dir, query, settings):
     wanted = scored_requests(odd_dir, settings, brute_force.best_c(odd_dir, settings))
-    assert_same_values(query(spark, odd_dir), wanted)
+    assert_query(query, spark, odd_dir, wanted)
 
 
 @pytest.mark.parametrize(
@@ -63,7 +66,7 @@ def test_forecast(spark, odd_dir, query, settings):
 )
 def test_backtest(spark, odd_dir, query, settings):
     wanted = backtest(odd_dir, settings, brute_force.best_c(odd_dir, settings))
-    assert_same_values(query(spark, odd_dir), [wanted])
+    assert_query(query, spark, odd_dir, [wanted])
 
 
 def test_backtest_preview_skips_the_first_row(spark, odd_dir):
@@ -72,12 +75,12 @@ def test_backtest_preview_skips_the_first_row(spark, odd_dir):
     wanted = shown.assign(
         place=range(2, len(shown) + 2), loss_probability=1 - shown.pred, win_probability=shown.pred
     )
-    assert_same_values(forecasts.backtest_preview(spark, odd_dir), wanted)
+    assert_query(forecasts.backtest_preview, spark, odd_dir, wanted)
 
 
 def test_cross_validation_grid(spark, odd_dir):
     wanted = brute_force.grid_scores(odd_dir, DEFAULTS)
-    assert_same_values(forecasts.cv_accuracy_grid(spark, odd_dir), wanted)
+    assert_query(forecasts.cv_accuracy_grid, spark, odd_dir, wanted)
 
 
 @pytest.mark.parametrize(
@@ -90,21 +93,40 @@ def test_win_model(spark, odd_dir, query, settings):
     weights = brute_force.fit(training.scaled(), training.y, c)
     terms = ["intercept", *feature_names(DEFAULTS)]
     wanted = [{"term": term, "weight": weight, "c": c} for term, weight in zip(terms, weights)]
-    assert_same_values(query(spark, odd_dir), wanted)
+    assert_query(query, spark, odd_dir, wanted)
 
 
 def test_scoring_from_a_saved_model(spark, odd_dir):
-    assert_same_values(forecasts.score_requests(spark, odd_dir), scored_requests(odd_dir))
+    assert_query(forecasts.score_requests, spark, odd_dir, scored_requests(odd_dir))
 
 
 def test_prediction_preview(spark, odd_dir):
     order = ["season", "team1_id", "team2_id", "matchup_id"]
     first = scored_requests(odd_dir).sort_values(order, ascending=[False, True, True, True])[:20]
     wanted = first.assign(place=range(1, 21))
-    assert_same_values(forecasts.prediction_preview(spark, odd_dir), wanted)
+    assert_query(forecasts.prediction_preview, spark, odd_dir, wanted)
 
 
-def test_bracket_advancement(spark, odd_dir):
+def test_explanations_split_the_log_odds(spark, odd_dir):
+    training = brute_force.training_examples(odd_dir, DEFAULTS)
+    requests = brute_force.request_examples(odd_dir, DEFAULTS)
+    weights = brute_force.fit(training.scaled(), training.y, 1.0)
+    parts = weights[1:] * (requests.scaled(training) - training.scaled().mean(axis=0))
+    names = ("matchup_id", "feature", "feature_value", "contribution")
+    wanted = {
+        (matchup_id, row[0]): dict(zip(names, (matchup_id, *row)))
+        for matchup_id, values, shares in zip(requests.rows.matchup_id, requests.x, parts)
+        for row in zip(feature_names(DEFAULTS), values, shares)
+    }
+    assert_query(forecasts.explain_predictions, spark, odd_dir, list(wanted.values()))
+
+
+def test_a_result_that_lacks_a_column_does_not_pass(spark):
+    with pytest.raises(AssertionError):
+        assert_same_values(spark.range(1), [{"id": 0, "loss": 0.5}], "id bigint, loss double")
+
+
+def fields_and_predictions(odd_dir):
     scored = scored_requests(odd_dir).dropna(subset="pred")
     preds = dict(zip(scored.matchup_id, scored.pred))
     league_of = {t["team_id"]: t["league_id"] for t in brute_force.stored_rows("teams", odd_dir)}
@@ -112,20 +134,49 @@ def test_bracket_advancement(spark, odd_dir):
     for row in brute_force.stored_rows("tourney_entries", odd_dir):
         if row["season"] == 2018 and league_of.get(row["team_id"]) is not None:
             fields[league_of[row["team_id"]]][row["team_id"]] = row["bracket_code"] or ""
+    return fields, preds
+
+
+def test_no_consistent_bracket_is_worth_more_than_the_picks(spark, odd_dir):
+    result = forecasts.bracket_picks(spark, odd_dir)
+    assert_columns(result, COLUMNS["bracket_picks"])
+    rows = result.collect()
+    fields, preds = fields_and_predictions(odd_dir)
+    assert {row.league_id for row in rows} == fields.keys()
+    for league, codes in fields.items():
+        survival = brute_force.bracket_survival(codes, preds)
+        brackets = brute_force.all_brackets(codes)
+        own = [row for row in rows if row.league_id == league]
+        assert sorted(row[1:4] for row in own) in map(sorted, brackets)
+        assert [row.survival for row in own] == pytest.approx([survival[r[3], r[1]] for r in own])
+        best = max(sum(survival[team, r] for r, _, team in bracket) for bracket in brackets)
+        assert sum(row.survival for row in own) == pytest.approx(best)
+
+
+def test_the_likelier_champion_is_picked_over_the_likelier_first_round_winner(spark):
+    entrants = small_table(spark, [(1, 0, 9), (2, 1, 9)], "team_id long, slot int, league_id long")
+    runs = {1: [1, 0.55, 0.1, 0.1, 0.1, 0.1, 0.1], 2: [1, 0.45, 0.4, 0.3, 0.2, 0.1, 0.05]}
+    odds = [(team, r, float(p)) for team, run in runs.items() for r, p in enumerate(run)]
+    odds = small_table(spark, odds, "team_id long, round_num int, survival double")
+    assert {row.team_id for row in best_picks(entrants, odds).collect() if row.round_num} == {2}
+
+
+def test_bracket_advancement(spark, odd_dir):
+    fields, preds = fields_and_predictions(odd_dir)
     wanted = [
         {"league_id": league, "team_id": team, "round_num": round_num, "survival": survival}
         for league, codes in fields.items()
         for (team, round_num), survival in brute_force.bracket_survival(codes, preds).items()
     ]
-    assert_same_values(forecasts.bracket_advancement(spark, odd_dir), wanted)
+    assert_query(forecasts.bracket_advancement, spark, odd_dir, wanted)
 
 
 def test_walk_forward_backtest(spark, odd_dir):
-    assert_same_values(forecasts.walk_forward_backtest(spark, odd_dir), walk_forward(odd_dir))
+    assert_query(forecasts.walk_forward_backtest, spark, odd_dir, walk_forward(odd_dir))
 
 
 def test_walk_forward_accuracy(spark, odd_dir):
-    assert_same_values(forecasts.walk_forward_accuracy(spark, odd_dir), walk_forward(odd_dir))
+    assert_query(forecasts.walk_forward_accuracy, spark, odd_dir, walk_forward(odd_dir))
 
 
 def test_calibration_table(spark, odd_dir):
@@ -137,7 +188,7 @@ def test_calibration_table(spark, odd_dir):
         wanted.append({"bin": number, "row_count": inside.sum(), "wins": int(result[inside].sum())})
         if inside.any():
             wanted[-1].update(mean_pred=pred[inside].mean(), win_rate=result[inside].mean())
-    assert_same_values(forecasts.calibration_table(spark, odd_dir), wanted)
+    assert_query(forecasts.calibration_table, spark, odd_dir, wanted)
 
 
 def test_training_window_sweep(spark, odd_dir):
@@ -145,7 +196,7 @@ def test_training_window_sweep(spark, odd_dir):
         {"train_offset": offset, **backtest(odd_dir, replace(BACKTEST, train_offset=offset))}
         for offset in range(13)
     ]
-    assert_same_values(forecasts.training_window_sweep(spark, odd_dir), wanted)
+    assert_query(forecasts.training_window_sweep, spark, odd_dir, wanted)
 
 
 def test_metric_set_comparison(spark, odd_dir):
@@ -158,7 +209,7 @@ def test_metric_set_comparison(spark, odd_dir):
         }
         for metrics, feature_count in feature_counts.items()
     ]
-    assert_same_values(forecasts.metric_set_comparison(spark, odd_dir), wanted)
+    assert_query(forecasts.metric_set_comparison, spark, odd_dir, wanted)
 
 
 def test_horizon_comparison(spark, odd_dir):
@@ -166,7 +217,7 @@ def test_horizon_comparison(spark, odd_dir):
         {"horizons": names, **backtest(odd_dir, replace(BACKTEST, horizons=tuple(names.split())))}
         for names in ("mean", "mean last", "mean last mean2", "mean last mean2 mean3")
     ]
-    assert_same_values(forecasts.horizon_comparison(spark, odd_dir), wanted)
+    assert_query(forecasts.horizon_comparison, spark, odd_dir, wanted)
 
 
 def test_history_variant_comparison(spark, odd_dir):
@@ -176,7 +227,7 @@ def test_history_variant_comparison(spark, odd_dir):
         "tourney_only": replace(BACKTEST, phases=("tourney",)),
     }
     wanted = [{"variant_name": name, **backtest(odd_dir, each)} for name, each in variants.items()]
-    assert_same_values(forecasts.history_variant_comparison(spark, odd_dir), wanted)
+    assert_query(forecasts.history_variant_comparison, spark, odd_dir, wanted)
 
 
 def test_streamed_requests_take_training_means(spark, odd_dir):
@@ -187,4 +238,4 @@ def test_streamed_requests_take_training_means(spark, odd_dir):
     weights = brute_force.fit(training.scaled(), training.y, 1.0)
     wanted = rows.assign(pred=brute_force.predict(filled.scaled(training), weights))
     assert wanted.pred.notna().all()
-    assert_same_values(streams.stream_score_requests(spark, odd_dir), wanted)
+    assert_query(streams.stream_score_requests, spark, odd_dir, wanted)

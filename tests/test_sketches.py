@@ -8,13 +8,16 @@ from hoopcast.operators.sketches import PERCENTILES, history_reach, system_cover
 from hoopcast.queries import box_scores, games, rankings
 from hoopcast.settings import DEFAULTS
 from tests import brute_force
-from tests.support import assert_same_values, connect
+from tests.columns import COLUMNS
+from tests.support import assert_columns, assert_query, connect
 
 
 def test_percentiles(spark, league_dir):
     values = brute_force.stated("metric_values", league_dir).dropna(subset="value")
     exact = {key: sorted(group) for key, group in values.groupby(["season", "metric"]).value}
-    rows = box_scores.approx_metric_quantiles(spark, league_dir).collect()
+    result = box_scores.approx_metric_quantiles(spark, league_dir)
+    assert_columns(result, COLUMNS["approx_metric_quantiles"])
+    rows = result.collect()
     assert len(rows) == len(exact)
     for season, metric, count, *estimates in rows:
         ordered = exact[season, metric]
@@ -33,15 +36,14 @@ def test_small_sets_are_counted_exactly(spark, odd_dir):
         pairs = set(map(frozenset, zip(known.w_team_id, known.l_team_id)))
         counts = {"approx_teams": len(set().union(*pairs)), "approx_pairs": len(pairs)}
         reach.append({"season": season, "game_rows": len(known), **counts})
-    assert_same_values(games.approx_history_reach(spark, odd_dir), reach)
+    assert_query(games.approx_history_reach, spark, odd_dir, reach)
 
     coverage = connect(odd_dir).sql(
         """SELECT system_name, season, count(*) AS rank_rows, max(ordinal_rank) AS max_rank,
                   count(DISTINCT team_id) AS approx_teams
            FROM team_rankings WHERE system_name NOT NULL AND ordinal_rank NOT NULL GROUP BY ALL"""
     )
-    wanted = sorted(coverage.fetchall())
-    assert sorted(rankings.approx_system_coverage(spark, odd_dir).collect()) == wanted
+    assert_query(rankings.approx_system_coverage, spark, odd_dir, coverage.df())
 
 
 def test_large_sets_are_close_and_repeats_change_nothing(spark):
