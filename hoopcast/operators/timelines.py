@@ -55,10 +55,11 @@ class FeatureTimelines:
         pairs = attach(self.pairs, *map(wanted.on, PAIR), how="left_semi")
 
         hot = hot_keys(matchups.rows, PAIR, ["first_id"], ["second_id"])
-        rows = salted_join(matchups.rows, pairs.toDF(*PAIR, "pair_timeline"), PAIR, hot=hot)
+        timelines = pairs.selectExpr(*PAIR, "timeline AS pair_timeline")
+        rows = salted_join(matchups.rows, timelines, PAIR, hot=hot)
         current = [f"{_in_force('pair_timeline', 'as_of')} AS record"]
         for side in ("first", "second"):
-            timelines = teams.toDF(f"{side}_id", f"{side}_timeline")
+            timelines = teams.selectExpr(f"team_id AS {side}_id", f"timeline AS {side}_timeline")
             rows = salted_join(rows, timelines, [f"{side}_id"], hot=hot)
             for name in self.teams.schema["timeline"].dataType.elementType.names[1:]:
                 entry = _in_force(f"{side}_timeline", "season" if name == "seed" else "as_of")
