@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -17,16 +18,18 @@ from hoopcast.llm.words import split_at_spaces
 
 ID_BYTES = 4
 MAX_CACHED_WORDS = 500_000
-_TEXTS_PER_CALL = 1_024
+
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_MARKS = "!#$%&)*,.:;?"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's definition, which travels with the tasks, and the id that ends a document.
 
-    Set ``by_word`` if the tokenizer drops white space, lets no token span it, and never joins a
-    letter to a period or comma behind it. Each task then encodes every distinct word only once,
-    which gives the same ids several times faster.
+    Set ``by_word`` if the tokenizer splits at white space and drops it, keeps a run of letters as
+    one word, and parts it from the punctuation behind it. Each task then encodes every distinct
+    word only once, which gives the same ids several times faster.
     """
 
     definition: str = field(repr=False)
@@ -52,35 +55,59 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._word_ids = _WordIds(self._tokenizer) if vocabulary.by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets of the texts."""
         if self._vocabulary.by_word:
-            spaced = pc.replace_substring_regex(texts, "([a-z])([.,])", r"\1 \2")
+            spaced = pc.replace_substring_regex(texts, f"([{_LETTERS}])([{_MARKS}])", r"\1 \2")
             words, row = split_at_spaces(spaced)
             coded = pc.dictionary_encode(words)
-            data, offsets = joined_bytes(self._of_words(coded.dictionary).take(coded.indices))
+            data, offsets = joined_bytes(self._word_ids.of(coded.dictionary).take(coded.indices))
             offsets = offsets[np.searchsorted(row, np.arange(len(texts) + 1))]
         else:
-            data, offsets = joined_bytes(pa.array(self._packed(texts.to_pylist()), pa.binary()))
+            packed = [_packed_ids(self._tokenizer, text) for text in texts.to_pylist()]
+            data, offsets = joined_bytes(pa.array(packed, pa.large_binary()))
         offsets = offsets // ID_BYTES
         ids = np.insert(data.view(np.uint32), offsets[1:], self._vocabulary.end_id)
         return ids, offsets + np.arange(len(offsets))
 
-    def _of_words(self, distinct_words: pa.Array) -> pa.Array:
-        if len(self._known) > MAX_CACHED_WORDS:
-            self._known.clear()
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._packed(new), strict=True))
-        return pa.array([self._known[word] for word in words], pa.large_binary())
-
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for low in range(0, len(texts), _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[low : low + _TEXTS_PER_CALL], add_special_tokens=False
-            )
-        ]
+
+class _WordIds(dict):
+    """The packed ids of the words met so far.
+
+    Normalising and splitting a word costs more than finding its tokens. So the tokenizer is asked
+    once how it spells each Latin letter, and words of only those go straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        self._tokenize = tokenizer.model.tokenize
+        self._is_plain = re.compile(f"[{_LETTERS}]+").fullmatch
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self._spelling = {
+            code: tokenizer.pre_tokenizer.pre_tokenize_str(normalize(chr(code)))[0][0]
+            for code in range(256)
+            if self._is_plain(chr(code))
+        }
+
+    def of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word."""
+        if len(self) > MAX_CACHED_WORDS:
+            self.clear()
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        return pa.array(list(map(self.__getitem__, listed)), pa.large_binary())
+
+    def __missing__(self, word: str) -> bytes:
+        if self._is_plain(word):
+            tokens = self._tokenize(word.translate(self._spelling))
+            packed = array("I", [token.id for token in tokens]).tobytes()
+        else:
+            packed = _packed_ids(self._tokenizer, word)
+        self[word] = packed
+        return packed
+
+
+def _packed_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return array("I", encoding.ids).tobytes()
