@@ -160,8 +160,8 @@ def _train(
         }
 
     schema = "doc_id bigint, target double, columns array<int>, values array<float>"
-    described = map_chunks(sample, describe, schema).toArrow()
-    table = described.sort_by("doc_id").slice(0, bounds.training_rows)
+    described = map_chunks(sample, describe, schema)
+    table = described.orderBy("doc_id").limit(bounds.training_rows).toArrow()
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
     row, _ = expand(columns.value_lengths().to_numpy())
     column = columns.flatten().to_numpy().astype(np.intp)
