@@ -5,6 +5,9 @@
 The data folder holds the Parquet tables ``documents``, ``labels`` and ``benchmark``. Each stage
 takes all documents that the one before it kept. Its result is written to the shared folder and read
 back, so that a lost executor costs a part of one stage at most.
+
+Every stage skips rows without a ``doc_id``, takes a null text as empty, and but for the last keeps
+all other columns as they are. Ties and repeated rows fare as the stage's operator describes.
 """
 
 from __future__ import annotations
@@ -14,8 +17,9 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.llm.decontamination import drop_contaminated, find_matches
+from hoopcast.llm.packing import assemble_sequences, pack_pieces
 from hoopcast.llm.quality import fit_quality_model, keep_good_documents
-from hoopcast.llm.queries import read_table, sequence_layout
+from hoopcast.llm.queries import read_table, standard_pieces
 from hoopcast.llm.repeats import trim_documents
 from hoopcast.llm.simhash import keep_one_per_group, near_duplicate_groups
 from hoopcast.runtime import build_session, scratch_folder
@@ -43,8 +47,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the tokenised documents out in sequences of 2048 ids, with one row per piece."""
-    return sequence_layout(docs)
+    """Lay the tokenised documents out in sequences of 2048, as one row of ``ids`` per piece."""
+    return pack_pieces(standard_pieces(docs)).selectExpr("* EXCEPT (ids)", "ids")
 
 
 STAGES = [
@@ -57,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. An empty table gives an empty layout."""
+    """Apply all stages to the folder's documents. An empty table gives no pieces."""
     folder = scratch_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
@@ -69,6 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir")
-    parser.add_argument("output_dir", help="where the layout is written; must not exist yet")
+    parser.add_argument("output_dir", help="where the sequences go; must not exist yet")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
+    pieces = run(build_session(), arguments.data_dir)
+    assemble_sequences(pieces).write.parquet(arguments.output_dir)

@@ -66,16 +66,14 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every tokenised document lies in the training sequences."""
-    return sequence_layout(read_table(spark, data_dir, "documents"))
+    return pack_pieces(standard_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """Pack the documents with the standard vocabulary; a checksum stands for each piece's ids."""
+def standard_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' pieces under the standard vocabulary, with a checksum of their ``ids``."""
     vocabulary = Vocabulary.load(TOKENIZER_FILE, END_OF_DOCUMENT_ID, by_word=True)
-    return pack_pieces(
-        cut_pieces(docs, vocabulary).selectExpr(
-            "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"
-        )
+    return cut_pieces(docs, vocabulary).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids"
     )
 
 

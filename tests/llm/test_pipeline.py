@@ -27,7 +27,7 @@ SCHEMAS = {
     queries.quality_verdicts: "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, "
     "n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, kept boolean, score double",
 }
-SCHEMAS[corpus_pipeline.run] = SCHEMAS[queries.packed_pieces]
+SCHEMAS[corpus_pipeline.run] = SCHEMAS[queries.packed_pieces] + ", ids binary"
 
 
 def data_folder(spark, folder, docs=(), labels=(), items=()):
@@ -65,8 +65,9 @@ def test_each_stage_removes_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     texts |= dict(zip((51, 52), kept_parts))
     assert all((r.text, r.n_chars) == (texts[r.doc_id], len(r.text)) for r in docs.collect())
 
-    layout = corpus_pipeline.run(spark, folder)
-    assert sorted(layout.collect()) == sorted(queries.sequence_layout(docs).collect())
+    pieces = queries.standard_pieces(docs)
+    packed = corpus_pipeline.run(spark, folder)
+    assert sorted(packed.select(pieces.columns).collect()) == sorted(pieces.collect())
 
 
 @pytest.fixture(scope="module")
