@@ -69,6 +69,9 @@ def find_matches(
     The row describes the passage, from ``first_word`` on, with the highest overlaps, then score,
     then the earliest. Values exactly at a threshold pass it. Repeated items count once; repeated
     documents each get their rows, and empty ones none.
+
+    Long texts and items are searched whole. Rows without an id are skipped, other columns are
+    ignored, and an empty table gives no rows.
     """
     parsed = stored(_parse_items(items, question, answer, leak))
     totals = parsed.agg(*exprs("sum(size(entries))", "sum(size(flatten(entries)))"))

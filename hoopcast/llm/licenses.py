@@ -55,6 +55,9 @@ def scan_licenses(
       ``min_containment`` matches.
 
     An empty or null text has no words and empty labels. Repeated rows are each reported.
+
+    Long texts are scanned whole. Rows without an id are skipped, other columns are ignored, and an
+    empty table gives no rows.
     """
     join = _TemplateJoin(docs, templates, min_containment)
     found = (

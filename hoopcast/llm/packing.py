@@ -41,6 +41,9 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY
     ``start`` counts the document's ids before the piece and ``doc_tokens`` all of them, the end id
     included. ``ids`` holds little-endian unsigned 32-bit numbers. An empty or null text is one
     piece with only the end id. Repeated rows each give their pieces.
+
+    Long texts are never truncated. Rows without an id are skipped, other columns are ignored, and
+    an empty table gives no rows.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

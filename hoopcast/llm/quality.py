@@ -110,6 +110,9 @@ def judge_quality(docs: DataFrame, model: Forest, min_score: float = MIN_SCORE)
     * ``kept``: not ``base_failed``, and a score of ``min_score`` or more; a tie keeps.
 
     An empty or null text counts zero throughout and fails. Repeated rows are each judged.
+
+    Long texts are counted whole. Rows without an id are skipped, other columns are ignored, and an
+    empty table gives no rows.
     """
     judged = texts(docs).select("doc_id", _verdict(F.col("text"), model, min_score).alias("v"))
     return judged.select("doc_id", "v.*")

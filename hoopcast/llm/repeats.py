@@ -61,6 +61,9 @@ def remove_repeats(
     the same document, but never crosses documents. Texts shorter than a window, among them empty
     and null ones, stay whole. A repeated row is a second occurrence of its text, and is reported
     again. ``max_bucket_bytes`` only bounds the work in a task, and never changes the result.
+
+    Long texts are searched whole. Rows without an id are skipped, other columns are ignored, and an
+    empty table gives no rows.
     """
     contents = _contents(docs.select("doc_id", "text"))
     cut = _cut_out(contents, _repeated_spans(contents, window, max_bucket_bytes), False)
@@ -136,8 +139,11 @@ def _shared_stretches(
         wanted = pa.RecordBatch.from_struct_array(chunk["wanted"].flatten())
         row, _ = expand(chunk["wanted"].value_lengths().to_numpy())
         start, n_windows = numbers(wanted, "start", "n_windows")
-        pieces = _pieces(chunk, row, start, start + n_windows + window - 1, with_bytes=True)
-        return pieces | {name: wanted[name] for name in (*_BUCKET, "crowded")}
+        end = start + n_windows + window - 1
+        # Fragments of a repeated row can share an origin, and then get each other's stretches.
+        own = end <= pc.binary_length(chunk["bytes"]).to_numpy()[row]
+        pieces = _pieces(chunk, row[own], start[own], end[own], with_bytes=True)
+        return pieces | {name: wanted[name].filter(own) for name in (*_BUCKET, "crowded")}
 
     schema = f"{_PLACE}, start int, n_windows int, anchor bigint, recurs boolean"
     stretches, total = stored_and_counted(map_batches(fragments, cut, schema))

@@ -54,7 +54,11 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) ->
 
 
 def importance_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    """Each document's ``n_ngrams`` and ``log_weight``. An empty or null text has zero for both."""
+    """Each document's ``n_ngrams`` and ``log_weight``. An empty or null text has zero for both.
+
+    Long texts are weighed whole, and repeated rows each time. Rows without an id are skipped, other
+    columns are ignored, and an empty table gives no rows.
+    """
 
     def weigh(chunk: pa.RecordBatch) -> Columns:
         bucket, row = hashed_ngrams(chunk["text"], len(log_ratios))

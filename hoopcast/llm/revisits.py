@@ -71,6 +71,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     Errors, redirects, truncated responses and those without id, URL or time are not full responses.
     Repeated revisits are each resolved, and responses that share an id count as one.
+
+    Payloads of any length pass unchanged, null headers count as none, other columns are ignored,
+    and an empty table gives no rows.
     """
     matched, total = stored_and_counted(_latest_earlier_responses(records))
     key = ["response_id"]

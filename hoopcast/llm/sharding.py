@@ -69,6 +69,8 @@ def build_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> Direct
     A bucket of exactly that size stays whole. A null text counts no bytes, and repeated rows each
     count. Rows that share an id cannot be parted: if they, or one very long text, exceed the limit,
     they get a shard of their own, marked ``oversized``. An empty table has one empty shard.
+
+    Rows without an id are skipped, and other columns are ignored.
     """
     if max_bytes < 1:
         raise ValueError("a shard must be allowed at least one byte")

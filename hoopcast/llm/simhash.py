@@ -40,6 +40,9 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in ``max_distance`` bits or fewer. A text
     without words, or null, has fingerprint zero and is linked like any other. Repeated rows are
     each reported. ``max_bucket`` only bounds the work in a task, and never changes the result.
+
+    Every shingle of a long text counts. Rows without an id are skipped, other columns are ignored,
+    and an empty table gives no rows.
     """
 
     def sign(chunk: pa.RecordBatch) -> Columns:

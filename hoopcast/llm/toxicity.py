@@ -115,6 +115,9 @@ def score_toxicity(
     """Each document's ``score`` from 0 to 1, and ``predicted``: 1 from ``toxic_from`` on, else 0.
 
     An empty or null text gets the score of a text without evidence. Repeated rows are each scored.
+
+    Long texts are scored whole. Rows without an id are skipped, other columns are ignored, and an
+    empty table gives no rows.
     """
 
     def score(chunk: pa.RecordBatch) -> Columns:

@@ -75,6 +75,23 @@ def empty_dir(spark, tmp_path_factory):
     return data_folder(spark, tmp_path_factory.mktemp("empty-corpus"))
 
 
+@pytest.mark.parametrize(
+    "name, wanted",
+    [
+        ("quality_rules", [9, 9]),
+        ("simhash_near_dedup", [0, 3, 4, 5, 6, 7, 9]),
+        ("suffix_array_dedup", [0, 1, 2, 3, 4, 5, 6]),
+        ("benchmark_decontamination", [*range(8), 9, 9]),
+        ("packing", [*range(8), 9, 9]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, empty_dir, name, wanted):
+    repeated = (9, plain.made_up_text(random.Random(24), 80))
+    docs = plain.documents(spark, [*enumerate(plain.ODD_TEXTS), repeated, repeated, (None, "x")])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, empty_dir)
+    assert sorted(row.doc_id for row in result.collect()) == wanted
+
+
 @pytest.mark.parametrize("query", SCHEMAS, ids=lambda query: query.__name__)
 def test_empty_tables_give_empty_results_with_all_columns(spark, empty_dir, query):
     result = query(spark, empty_dir)

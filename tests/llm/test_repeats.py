@@ -70,7 +70,7 @@ def test_passages_that_most_documents_share(spark, as_if_large):
 
     texts = [f"{noise()}{line}{noise()}{passage}{noise()}" for _ in range(150)] + [passage] * 100
     texts += ["a" * n for n in range(190, 230)]
-    check(spark, list(enumerate(texts)), 200, max_bucket_bytes=8_000)
+    check(spark, [*enumerate(texts), *enumerate(texts[:100])], 200, max_bucket_bytes=8_000)
 
 
 def test_trimmed_documents_keep_whole_characters_and_their_columns(spark):
