@@ -6,8 +6,8 @@ The data folder holds the Parquet tables ``documents``, ``labels`` and ``benchma
 takes all documents that the one before it kept. Its result is written to the shared folder and read
 back, so that a lost executor costs a part of one stage at most.
 
-Every stage skips rows without a ``doc_id``, takes a null text as empty, and but for the last keeps
-all other columns as they are. Ties and repeated rows fare as the stage's operator describes.
+Every stage skips rows without a ``doc_id``, reads long texts whole, and turns an empty table into
+an empty one. All but the last keep any further columns as they are.
 """
 
 from __future__ import annotations
@@ -26,28 +26,43 @@ from hoopcast.runtime import build_session, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, among it all empty and null texts and rows without id."""
+    """Drop what the quality rules reject, among it all empty and null texts and rows without id.
+
+    The trees learn from the labelled documents of the folder. Repeated rows stay or go together.
+    """
     labelled = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return keep_good_documents(docs, fit_quality_model(*labelled))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of copies and near copies."""
+    """Keep one row, with the smallest id, of each group of copies and near copies.
+
+    Texts without words form one group, and of a repeated row one stays.
+    """
     return keep_one_per_group(docs, near_duplicate_groups(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes that occurs twice, and drop documents left empty."""
+    """Cut out every passage of 200 bytes that occurs twice, and drop documents left empty.
+
+    Shorter texts, empty and null ones too, pass unchanged. A repeated row is a second occurrence.
+    """
     return trim_documents(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that leak an item of the benchmark."""
+    """Drop the documents that leak an item of the benchmark.
+
+    Empty and null texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, find_matches(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the tokenised documents out in sequences of 2048, as one row of ``ids`` per piece."""
+    """Lay the tokenised documents out in sequences of 2048, as one row of ``ids`` per piece.
+
+    An empty or null text is just the end id, and repeated rows are each packed.
+    """
     return pack_pieces(standard_pieces(docs)).selectExpr("* EXCEPT (ids)", "ids")
 
 
