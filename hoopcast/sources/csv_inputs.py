@@ -71,13 +71,19 @@ def parse_deliveries(deliveries: DataFrame, input_kind: str) -> DataFrame:
     return _parse_lines(lines, kind, [*origin, "bigint(line_index) AS line_index"])
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Every ``line_text`` of the files, with its ``BLOCK`` and a ``line_id`` that rises in that."""
-    return spark.read.text(paths).selectExpr(
+def read_lines(spark: SparkSession, paths: str | list[str], exported: bool = False) -> DataFrame:
+    """Every ``line_text`` of the files, with its ``BLOCK`` and a ``line_id`` that rises in that.
+
+    Lines end in LF or CRLF. In ``exported`` files, which may have been joined end to end, a lone CR
+    ends a line too and any line may start with a byte order mark.
+    """
+    without_return = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    text = csv_text.without_byte_order_mark("value") if exported else without_return
+    return spark.read.text(paths, lineSep=None if exported else "\n").selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start AS block_start",
         "monotonically_increasing_id() AS line_id",
-        f"make_valid_utf8({csv_text.without_byte_order_mark('value')}) AS line_text",
+        f"make_valid_utf8({text}) AS line_text",
     )
 
 
@@ -92,7 +98,8 @@ def parse_files(spark: SparkSession, path: str, input_kind: str) -> DataFrame:
     Raises:
         UnreadableInputError: If there is no header at all, or one lacks a needed column.
     """
-    lines = read_lines(spark, path).selectExpr("*", f"{csv_text.has_odd_quotes('line_text')} odd")
+    odd = f"{csv_text.has_odd_quotes('line_text')} AS odd"
+    lines = read_lines(spark, path, exported=True).selectExpr("*", odd)
     first_text = "min_by(line_text, line_id) FILTER (WHERE line_text != '') AS first_text"
     blocks, found = measured(
         lines.where("block_start = 0 OR odd = 1")
