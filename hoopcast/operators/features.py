@@ -22,7 +22,7 @@ from hoopcast.operators import form, head_to_head
 from hoopcast.operators.history import season_span
 from hoopcast.operators.seeds import valid_requests
 from hoopcast.operators.skew import HotKeys, Lookup, attach, counted_hot_keys
-from hoopcast.runtime import concurrently, widen
+from hoopcast.runtime import concurrently, shuffle_partitions, widen
 from hoopcast.settings import Settings
 
 MATCHUP_FEATURES = ("team1_seed", "team2_seed", "result_last", "result_mean")
@@ -218,27 +218,28 @@ def feature_rows(
 def team_profiles(sets: Sequence[Matchups], totals: SeasonTotals, settings: Settings) -> DataFrame:
     """The seed and profile of every team and season that the sets name, and how often each does.
 
-    All that is known of a team, a few entries per season, is gathered in one row. That takes a
-    single shuffle where joining the four sources would take six. The ``profile_values`` come as
-    one array, which keeps the joined rows narrow however many metrics there are.
+    All that is known of a team, a few entries per season played, is gathered in one row by a
+    single shuffle. The wanted seasons are only joined to it, as requests may name any number. The
+    ``profile_values`` come as one array, which keeps rows narrow however many metrics there are.
     """
-    sources = {
-        "wanted": _appearances(sets).withColumnRenamed("season", "named_season"),
-        "totals": totals.form,
-        "ranks": totals.ranks,
-        "seeds": totals.seeds,
-    }
+    sources = {"totals": totals.form, "ranks": totals.ranks, "seeds": totals.seeds}
     entries = (
         rows.selectExpr("team_id", f"struct(* EXCEPT (team_id)) AS {name}")
         for name, rows in sources.items()
     )
-    wanted = (
+    known = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
-        .repartition("team_id")
+        # A fixed count, since these partitions are small only until they fan out by season.
+        .repartition(shuffle_partitions(totals.form.sparkSession), "team_id")
         .groupBy("team_id")
         .agg(*exprs(*(f"collect_list({name}) AS {name}" for name in sources)))
         .selectExpr("*", "map_from_entries(ranks) AS rank_in", "map_from_entries(seeds) AS seed_in")
-        .selectExpr("team_id", "totals", "rank_in", "seed_in", "inline(wanted)")
+        .drop("ranks", "seeds")
+    )
+    wanted = (
+        _appearances(sets)
+        .withColumnRenamed("season", "named_season")
+        .join(known.hint("merge"), "team_id", "left")
         .selectExpr("*", "rank_in[as_of] AS ordinal_rank", "seed_in[named_season] AS seed")
         .drop("rank_in", "seed_in")
     )

@@ -153,9 +153,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def widen(rows: DataFrame) -> DataFrame:
-    """Spread an input of just a few partitions over all cores. A larger one is not shuffled."""
+    """Spread an input of fewer partitions than cores over all. A larger one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
