@@ -1,7 +1,7 @@
 """Elo ratings, played through day by day with all seasons side by side.
 
-The games are stored by day, so a day reads only its own. The ratings pass through the days as one
-chain of aggregates without joins, which Spark runs many days at a time between checkpoints.
+The games are stored by day, so a day reads only its own. A job plays a few days as one chain of
+aggregates without joins. Only the teams that play in them are shuffled; the others stay in place.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from hoopcast.functions.expressions import double, exprs
 from hoopcast.operators.head_to_head import PAIR, meetings
 from hoopcast.operators.skew import counted_hot_keys, with_salt_count
-from hoopcast.runtime import fixed_plans, materialize, measured, scratch_folder
+from hoopcast.runtime import fixed_plans, materialize, measured, scratch_folder, shuffle_partitions
 
 # The rating at the start of a season, the most that one game can move it, and the lead that makes a
 # win ten times as likely as a loss.
@@ -19,7 +19,7 @@ START = 1500.0
 K = 20.0
 SCALE = 400.0
 
-DAYS_PER_CHECKPOINT = 6
+DAYS_PER_JOB = 3
 
 _TEAM = ["season", "team_id"]
 
@@ -33,9 +33,9 @@ def elo(games: DataFrame) -> DataFrame:
         .agg(*exprs("count(*) AS meetings", "sum(low_wins) AS low_wins"))
     )
     teams, size = measured(
-        played.selectExpr("season", "meetings", "explode(array(low_id, high_id)) AS team_id")
+        played.selectExpr("*", "explode(array(low_id, high_id)) AS team_id")
         .groupBy(*_TEAM)
-        .agg(*exprs("sum(meetings) AS games", "count(*) AS count")),
+        .agg(*exprs("sum(meetings) AS games", "collect_set(day_num) AS days", "count(*) count")),
         rows="count(*)",
     )
     busy = counted_hot_keys(teams, _TEAM)
@@ -49,13 +49,17 @@ def elo(games: DataFrame) -> DataFrame:
     sizes = dict(fixtures.groupBy("day_num").count().collect())
 
     rated = with_salt_count(teams, _TEAM, busy).selectExpr(
-        *_TEAM, "games", "n_salts", f"{double(START)} AS rating"
+        *_TEAM, "games", "days", "n_salts", f"{double(START)} AS rating"
     )
     with fixed_plans(spark, size["rows"] + max(sizes.values(), default=0)):
-        for count, day in enumerate(sorted(sizes), start=1):
-            rated = _play(rated, by_day.where(f"day_num = {day}").drop("day_num"))
-            if count % DAYS_PER_CHECKPOINT == 0 or count == len(sizes):
-                rated = materialize(_standings(rated))
+        for first in range(0, len(sizes), DAYS_PER_JOB):
+            span = sorted(sizes)[first : first + DAYS_PER_JOB]
+            plays = f"arrays_overlap(days, array({', '.join(map(str, span))}))"
+            moved = rated.where(plays)
+            for day in span:
+                moved = _play(moved, by_day.where(f"day_num = {day}"))
+            together = rated.where(f"NOT {plays}").union(_standings(moved))
+            rated = materialize(together.coalesce(shuffle_partitions(spark)))
     return rated.select(*_TEAM, "games", "rating")
 
 
@@ -76,8 +80,8 @@ def _as_fixtures(played: DataFrame) -> DataFrame:
 
 def _standings(rows: DataFrame, *more: str) -> DataFrame:
     """One row per team, out of rows whose ratings add up to the team's."""
-    totals = ("max(games) AS games", "max(n_salts) AS n_salts", "sum(rating) AS rating")
-    return rows.groupBy(*_TEAM).agg(*exprs(*totals, *more))
+    fixed = (f"max({name}) AS {name}" for name in ("games", "days", "n_salts"))
+    return rows.groupBy(*_TEAM).agg(*exprs(*fixed, "sum(rating) AS rating", *more))
 
 
 def _play(rated: DataFrame, fixtures: DataFrame) -> DataFrame:
@@ -101,8 +105,8 @@ def _play(rated: DataFrame, fixtures: DataFrame) -> DataFrame:
         .selectExpr(
             "season",
             """stack(2,
-                team_id, games, n_salts, if(meetings = 0 AND salt = 0, rating, change),
-                opponent_id, 0L, 0, -change
-            ) AS (team_id, games, n_salts, rating)""",
+                team_id, games, days, n_salts, if(meetings = 0 AND salt = 0, rating, change),
+                opponent_id, NULL, NULL, NULL, -change
+            ) AS (team_id, games, days, n_salts, rating)""",
         )
     )

@@ -23,7 +23,7 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
-LOOP_ROWS_PER_TASK = 100_000
+LOOP_ROWS_PER_TASK = 20_000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
