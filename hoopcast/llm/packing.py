@@ -75,23 +75,26 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     order = ["length", "doc_id", "start"]
     carried = pieces.drop("sequence_id", "offset")
-    held = stored(carried.select(*order, F.struct("*").alias("piece")))
+    held = stored(carried.selectExpr("monotonically_increasing_id() piece_id", "struct(*) piece"))
+    # Only these few numbers are sorted; the rest of a piece is shuffled once, to its place.
+    sizes = stored(held.select("piece_id", *(f"piece.{name}" for name in order)))
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(held.groupBy(length).count().collect())
+    histogram = dict(sizes.groupBy(length).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
     slots = small_table(pieces.sparkSession, _slots(histogram, capacity), _SLOTS)
     in_slot = "length = slot_length AND position >= first_position AND position < end_position"
-    return (
-        with_position(held, order)
+    places = (
+        with_position(sizes, order)
         .join(F.broadcast(slots), F.expr(in_slot))
         .selectExpr(
-            "piece.*",
+            "piece_id",
             "first_sequence + (position - first_position) DIV per_sequence AS sequence_id",
             "first_offset + (position - first_position) % per_sequence * length AS offset",
         )
     )
+    return held.join(places, "piece_id").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
