@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -97,6 +99,33 @@ def stopping_at(table: str, part: str = "") -> Iterator[None]:
         yield
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Lose all shuffle output once during every job, as if the machine that held it had gone.
+
+    Spark must then compute earlier stages again. The block fails if no task was hit.
+    """
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    host = context.env().blockManager().blockManagerId().host()
+    finished, struck = threading.Event(), set()
+
+    def strike() -> None:
+        while not finished.wait(0.02):
+            if new_jobs := set(tracker.getActiveJobsIds()) - struck:
+                struck.update(new_jobs)
+                context.dagScheduler().workerRemoved("worker", host, "lost for a test")
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield
+        finally:
+            finished.set()
+        striking.result()
+    stages = (stage for job in struck for stage in tracker.getJobInfo(job).stageIds)
+    assert any(info and info.currentAttemptId for info in map(tracker.getStageInfo, stages))
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact = {f.name: table[f.name] for f in table.schema if not pa.types.is_floating(f.type)}
     # The shift keeps short decimals away from the edges between two rounded values.
