@@ -5,7 +5,8 @@ is split, on one more bit. So when the corpus grows, only the shards that overfl
 id alone tells which shard to open.
 
 A bucket's number is its prefix behind a leading 1: the whole corpus is 1, and ``n`` splits into
-``2n`` and ``2n + 1``. The directory is a table and never leaves the cluster.
+``2n`` and ``2n + 1``. The directory is a table, indexed by the leading bits of the hash. Documents
+are shuffled by those bits, so one shuffle serves both to look their shards up and to write them.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hoopcast.functions.expressions import exprs
 from hoopcast.llm.tables import stored, stored_and_counted
-from hoopcast.operators.skew import Lookup
+from hoopcast.operators.skew import Lookup, counted_hot_keys, for_every_salt, with_origin, with_salt
 from hoopcast.sources.filesystem import literal, write_folder
 
 MAX_SHARD_BYTES = 16 << 20
@@ -40,27 +41,22 @@ _TOTALS = (
 class Directory:
     """The shards of a corpus, and the number of hash bits that index them.
 
-    ``shards`` has ``shard_id``, ``depth``, ``n_docs``, ``n_bytes`` and ``oversized``. A shard
-    without documents is listed too, so that every possible id has its shard.
+    ``shards`` has ``shard_id``, ``depth``, ``n_docs``, ``n_bytes``, ``oversized`` and, for an
+    oversized shard, the one ``address`` of its rows. A shard without documents is listed too, so
+    that every possible id has its shard. No shard has fewer than ``index_bits`` bits.
     """
 
     shards: DataFrame
     index_bits: int
 
     def slots(self) -> DataFrame:
-        """For every ``slot``, a prefix of ``index_bits`` bits, the shard that it points to.
+        """The shards, each with the ``slot`` that lists it: its prefix of ``index_bits`` bits.
 
-        A shallower shard has several slots. The rare deeper ones share a slot, so that one unlucky
-        pair of ids does not double the directory again and again.
+        Shards that were split further share a slot, so that one unlucky pair of ids does not double
+        the directory again and again.
         """
-        up = f"greatest(depth - {self.index_bits}, 0)"
-        down = f"greatest({self.index_bits} - depth, 0)"
-        first = f"shiftleft(shiftright(shard_id, {up}), {down})"
-        return self.shards.selectExpr(
-            f"explode(sequence({first}, {first} + shiftleft(1L, {down}) - 1)) AS slot",
-            "shard_id",
-            "depth",
-        )
+        slot = f"shiftright(shard_id, depth - {self.index_bits}) AS slot"
+        return self.shards.selectExpr(slot, "*")
 
 
 def build_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> Directory:
@@ -80,30 +76,43 @@ def build_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> Direct
         )
     )
     total_bytes = pending.agg(F.sum("n_bytes")).first()[0] or 0
-    index_bits = min((total_bytes // max_bytes).bit_length() + _SPARE_BITS, HASH_BITS)
 
     settled = []
-    top, bottom = 0, index_bits
+    top, bottom = 0, min((total_bytes // max_bytes).bit_length() + _SPARE_BITS, HASH_BITS)
     while True:
         still_open = f"splits AND depth = {bottom}"
         buckets, n_open = stored_and_counted(_buckets(pending, top, bottom, max_bytes), still_open)
         settled.append(buckets.where("NOT splits").drop("splits"))
         if not n_open:
-            return Directory(reduce(DataFrame.union, settled), index_bits)
+            shards = reduce(DataFrame.union, settled)
+            return Directory(shards, shards.agg(F.min("depth")).first()[0])
         in_open_bucket = F.expr(f"shiftright(address, {HASH_BITS - bottom}) = shard_id")
-        pending = stored(pending.join(buckets.where(still_open), in_open_bucket, "left_semi"))
+        open_buckets = buckets.where(still_open).select("shard_id")
+        pending = stored(pending.join(open_buckets, in_open_bucket, "left_semi"))
         top, bottom = bottom, min(bottom + 4 * _SPARE_BITS, HASH_BITS)
 
 
-def assign_shards(docs: DataFrame, directory: Directory) -> DataFrame:
-    """The rows that have a ``doc_id``, with its ``shard_id`` in place of any earlier one."""
-    slots = Lookup.of(directory.slots(), "slot").hinted()
-    return (
+def assign_shards(docs: DataFrame, directory: Directory, gather: bool = False) -> DataFrame:
+    """The rows that have a ``doc_id``, with its ``shard_id`` in place of any earlier one.
+
+    With ``gather``, each shard's rows come out in one partition. Only an oversized shard with more
+    rows than a task's even share, as under an id that a third of all rows have, is spread.
+    """
+    n_docs = directory.shards.agg(F.sum("n_docs")).first()[0]
+    hot = counted_hot_keys(directory.shards.where("oversized"), ["address"], n_docs, "n_docs")
+    # A constant salt would drop out of the join keys and cost a further shuffle.
+    keys = ["slot", "salt"] if hot else ["slot"]
+    slots = for_every_salt(directory.slots(), ["address"], hot).select(*keys, "shard_id", "depth")
+    addressed = (
         docs.where("doc_id IS NOT NULL")
         .drop("shard_id")
-        .selectExpr("struct(*) AS document", f"{_ADDRESS} AS address")
+        .selectExpr("struct(*) AS document", f"{_ADDRESS} AS address", "hash(text) AS text_hash")
         .selectExpr("*", f"shiftright(address, {HASH_BITS - directory.index_bits}) AS slot")
-        .join(slots, "slot")
+    )
+    salted = with_salt(with_origin(addressed), ["address"], hot)
+    return (
+        (salted.repartition(*keys) if gather else salted)
+        .join(Lookup.of(slots, *keys).hinted(), keys)
         .where(f"shiftright(address, {HASH_BITS} - depth) = shard_id")
         .select("document.*", "shard_id")
     )
@@ -113,11 +122,11 @@ def write_shards(docs: DataFrame, directory: Directory, folder: str) -> DataFram
     """Write one Parquet file per filled shard, ordered by id, and return the rows as read back.
 
     The files go to ``<folder>/shards/shard_id=<n>`` and the list of shards to
-    ``<folder>/directory``. Neither may exist yet.
+    ``<folder>/directory``. Neither may exist yet. An oversized shard may get several files.
     """
-    assigned = assign_shards(docs, directory)
-    grouped = assigned.repartition("shard_id").sortWithinPartitions("shard_id", "doc_id")
-    write_folder(grouped, f"{folder}/shards", partitionBy="shard_id", compression="zstd")
+    assigned = assign_shards(docs, directory, gather=True)
+    ordered = assigned.sortWithinPartitions("shard_id", "doc_id")
+    write_folder(ordered, f"{folder}/shards", partitionBy="shard_id", compression="zstd")
     write_folder(directory.shards, f"{folder}/directory")
     return docs.sparkSession.read.schema(assigned.schema).parquet(literal(f"{folder}/shards"))
 
@@ -150,6 +159,9 @@ def _buckets(sizes: DataFrame, top: int, bottom: int, max_bytes: int) -> DataFra
         .selectExpr("*", f"{must_split('OVER (PARTITION BY shard_id DIV 2)')} AS parent_splits")
         .where(f"parent_splits OR depth = {top}")
         .fillna(0, ["n_docs", "n_bytes"])
-        .selectExpr("shard_id", "depth", "n_docs", "n_bytes", "splits")
-        .selectExpr("*", f"n_bytes > {max_bytes} AS oversized")
+        .selectExpr(
+            *("shard_id", "depth", "n_docs", "n_bytes", "splits"),
+            f"n_bytes > {max_bytes} AS oversized",
+            "if(oversized, lowest, NULL) AS address",
+        )
     )

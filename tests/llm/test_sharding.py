@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from hoopcast.llm.sharding import assign_shards, build_directory, write_shards
@@ -37,7 +38,9 @@ def test_only_oversized_buckets_split_and_files_give_the_rows_back(spark, rows,
     assert sorted(row[:3] for row in shards) == [
         (shard, shard.bit_length() - 1, len(ids)) for shard, ids in sorted(wanted.items())
     ]
-    assert max(row.depth for row in shards) > directory.index_bits
+    even_depth = (sum(row.n_bytes for row in shards) // LIMIT).bit_length()
+    assert max(row.depth for row in shards) > even_depth + 3
+    assert min(row.depth for row in shards) == directory.index_bits
     assert sorted(row.n_bytes for row in shards if row.oversized) == [2_500, 5_000]
 
     written = write_shards(docs, directory, str(tmp_path))
@@ -59,5 +62,22 @@ def test_a_growing_corpus_moves_rows_only_into_halves_of_their_shard(spark, rows
     assert 0 < sum(before[n] == after[n] for n in before) < len(before)
 
 
+@pytest.mark.parametrize("doc_id, hot_rows", [("id", 0), ("if(id % 3 = 0, 0, id)", 1_000)])
+def test_one_shuffle_gathers_each_shard_and_spreads_a_hot_id(
+    spark, as_if_large, capsys, doc_id, hot_rows
+):
+    docs = spark.range(3_000, numPartitions=16).selectExpr(f"{doc_id} AS doc_id", "'same' AS text")
+    assigned = assign_shards(docs, build_directory(docs, LIMIT), gather=True)
+    assigned.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    assert sum(") Exchange" in step and "document#" in step for step in steps) == 1
+
+    parts = assigned.groupBy("shard_id", F.spark_partition_id()).count()
+    shards = parts.groupBy("shard_id").agg(F.count("*"), F.sum("count")).collect()
+    assert sum(n_rows for *_, n_rows in shards) == 3_000
+    assert sum(n_rows for _, n_tasks, n_rows in shards if n_tasks > 1) == hot_rows
+
+
 def test_an_empty_table_has_one_empty_shard(spark):
-    assert build_directory(plain.documents(spark, [])).shards.collect() == [(1, 0, 0, 0, False)]
+    shards = build_directory(plain.documents(spark, [])).shards
+    assert shards.collect() == [(1, 0, 0, 0, False, None)]
