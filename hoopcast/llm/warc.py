@@ -18,7 +18,8 @@ def parse_records(raw: DataFrame, column: str = "record") -> DataFrame:
 
     Returns ``record_id``, ``record_type``, ``target_uri``, ``captured_at``, ``profile``,
     ``truncated``, the HTTP ``status``, the ``headers`` in order as (name, value) and the
-    ``payload``. Whatever is missing or malformed is null, so no record stops a job.
+    ``payload``. Whatever is missing or malformed is null, so no record stops a job. A record is
+    ``truncated`` if it says so, or if it ends before its stated length.
     """
     as_text = F.col("record").cast("string")
     head_end = F.octet_length(F.substring_index(as_text, _BLANK_LINE, 2))
@@ -40,6 +41,7 @@ def parse_records(raw: DataFrame, column: str = "record") -> DataFrame:
     )
     block_end = block_start + _field("Content-Length").try_cast("int").cast("bigint")
     payload = F.substring("record", payload_start, (block_end - payload_start).try_cast("int"))
+    ends_early = F.coalesce(F.length("record") < block_end - 1, F.lit(False))
     names, values = (F.regexp_extract_all("http_head", F.lit(_HEADER), group) for group in (1, 2))
     return parts.select(
         _field("WARC-Record-ID").alias("record_id"),
@@ -47,7 +49,7 @@ def parse_records(raw: DataFrame, column: str = "record") -> DataFrame:
         _field("WARC-Target-URI").alias("target_uri"),
         _field("WARC-Date").try_cast("timestamp").alias("captured_at"),
         _field("WARC-Profile").alias("profile"),
-        _field("WARC-Truncated").isNotNull().alias("truncated"),
+        (_field("WARC-Truncated").isNotNull() | ends_early).alias("truncated"),
         "status",
         F.arrays_zip(names.alias("name"), values.alias("value")).alias("headers"),
         payload.alias("payload"),

@@ -71,6 +71,9 @@ def test_validators_and_odd_records(spark):
         *records[-2:],
         record("error", "a.org/8", 3, 404),
         record("cut", "a.org/8", 3, 200, more=["WARC-Truncated: length"]),
+        record("a byte short", "a.org/8", 3, 200, payload=b"body").removesuffix(b"y\r\n\r\n"),
+        record("unclosed", "b.org", 3, 200, payload=b"body").removesuffix(b"\r\n\r\n"),
+        record("after", "b.org", 4, 304),
         record(None, "a.org/8", 3, 200),
         record("nowhere", None, 1, 200),
         record("same", "a.org/8", 4, 200, kind="revisit", more=[PROFILE + "identical-payload"]),
@@ -82,6 +85,7 @@ def test_validators_and_odd_records(spark):
     ]
     wanted += [(name, "resolved", "none", "full8") for name in ("again8", "bare", "plain")]
     wanted += [(n, "no_earlier_response", None, None) for n in ("early", "timeless", "urlless")]
+    wanted += [("after", "resolved", "none", "unclosed")]
     rows = resolved(spark, records)
     verdicts = [(row.record_id, row.outcome, row.validator, row.response_id) for row in rows]
     assert sorted(verdicts) == sorted(wanted)
