@@ -28,11 +28,16 @@ class SparseRows:
         return np.bincount(self.row, self.value * weights[self.column], self.n_rows)
 
 
-def fit_logistic(rows: SparseRows, targets: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """The weights with the least cross-entropy plus per-column L2 penalty, found by L-BFGS."""
+def fit_logistic(
+    rows: SparseRows, targets: np.ndarray, penalties: np.ndarray, offsets: np.ndarray | float = 0.0
+) -> np.ndarray:
+    """The weights with the least cross-entropy plus per-column L2 penalty, found by L-BFGS.
+
+    ``offsets`` are log odds that the rows have already, and that the weights only correct.
+    """
 
     def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        margin = rows.times(weights)
+        margin = offsets + rows.times(weights)
         loss = (np.logaddexp(0, margin) - targets * margin).sum() + penalties @ weights**2 / 2
         errors = rows.value * (sigmoid(margin) - targets)[rows.row]
         return loss, np.bincount(rows.column, errors, len(weights)) + penalties * weights
@@ -52,6 +57,17 @@ def fit_logistic(rows: SparseRows, targets: np.ndarray, penalties: np.ndarray) -
     return weights
 
 
+def fit_calibration(log_odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The factor and the shift that bring log odds in line with known labels (Platt, 1999).
+
+    Both are drawn towards leaving the odds alone: few labels change little, and none nothing.
+    """
+    terms = np.column_stack([log_odds, np.ones(len(log_odds))])
+    rows = SparseRows(*np.indices(terms.shape).reshape(2, -1), terms.ravel(), len(terms))
+    stretch, shift = fit_logistic(rows, labels, np.ones(2), offsets=log_odds)
+    return 1 + stretch, shift
+
+
 def _inverse_curvature_times(
     gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]
 ) -> np.ndarray:

@@ -6,14 +6,14 @@
 3. A linear classifier is trained on those posteriors. It sees all words of a text, and so can pick
    up abuse that no voter knows.
 
-Hand labels are optional. They supply mined lexicons and anchor the label model; the classifier
-never sees them. A score depends on the text alone.
+Hand labels are optional. They supply mined lexicons, anchor the label model, and set the scale of
+the finished classifier's scores, but it is not trained on them. A score depends on the text alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from hoopcast.functions.expressions import exprs
 from hoopcast.llm.arrays import expand, offsets_of, sigmoid
 from hoopcast.llm.batches import Columns, map_chunks, numbers, text_function
 from hoopcast.llm.label_model import LabelModel, fit_label_model
-from hoopcast.llm.linear import SparseRows, fit_logistic
+from hoopcast.llm.linear import SparseRows, fit_calibration, fit_logistic
 from hoopcast.llm.tables import drawn, labelled_sample, stored, texts
 from hoopcast.llm.voters import (
     HEAVY_DENSITY,
@@ -65,8 +65,12 @@ class ToxicityModel:
 
     def scores(self, chunk: pa.Array) -> np.ndarray:
         """The chance that each text is toxic."""
+        return sigmoid(self.log_odds(chunk))
+
+    def log_odds(self, chunk: pa.Array) -> np.ndarray:
+        """The classifier's weighted sum for each text."""
         bag = Bag.of(chunk)
-        return sigmoid(_features(bag, self.panel.evidence(bag)).times(self.weights))
+        return _features(bag, self.panel.evidence(bag)).times(self.weights)
 
     def voter_accuracies(self) -> dict[str, float]:
         """How often each voter is estimated to be right when it fires."""
@@ -106,7 +110,8 @@ def fit_toxicity_model(
         bounds.training_words / max(n_words[label < 0].sum(), 1),
     )
     sample = texts(docs).where(drawn(float(share)))
-    return ToxicityModel(panel, label_model, _train(sample, panel, label_model, bounds))
+    model = ToxicityModel(panel, label_model, _train(sample, panel, label_model, bounds))
+    return model if labels is None else _calibrate(model, examples)
 
 
 def score_toxicity(
@@ -174,6 +179,26 @@ def _train(
     return fit_logistic(rows, table["target"].to_numpy(), penalties)
 
 
+def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
+    """Rescale the weights so that scores match how often the labelled examples are toxic.
+
+    Posteriors rank texts well, but doubt those on which only a voter or two fire.
+    """
+    weigh = text_function(lambda chunk: {"log_odds": model.log_odds(chunk)}, "log_odds double")
+    weighed = (
+        examples.select("doc_id", "label", weigh("text").alias("weighed"))
+        .groupBy("doc_id", "label")
+        .agg(F.max("weighed.log_odds").alias("log_odds"))
+        .toArrow()
+        .sort_by("doc_id")
+    )
+    factor, shift = fit_calibration(*numbers(weighed, "log_odds", "label"))
+    weights = factor * model.weights
+    # The last feature is the constant.
+    weights[-1] += shift
+    return replace(model, weights=weights)
+
+
 def _features(bag: Bag, evidence: Evidence) -> SparseRows:
     """Hashed words scaled to unit length, three saturating measures per lexicon, and a constant."""
     size = len(evidence.variety)

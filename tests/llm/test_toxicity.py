@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from hoopcast.llm.label_model import fit_label_model
-from hoopcast.llm.linear import SparseRows, fit_logistic
+from hoopcast.llm.linear import SparseRows, fit_calibration, fit_logistic
 from hoopcast.llm.queries import HELD_OUT, read_table, toxicity_scores
 from hoopcast.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm import plain
@@ -39,6 +39,14 @@ def test_the_classifier_recovers_the_weights_behind_soft_targets():
     assert fit_logistic(rows, targets, np.full(3, 1e-6)) == pytest.approx([2, -1, 0], abs=0.01)
 
 
+def test_calibration_undoes_a_distortion_and_needs_labels_to_move():
+    rng = np.random.default_rng(25)
+    log_odds = rng.normal(size=20_000)
+    labels = rng.random(len(log_odds)) < 1 / (1 + np.exp(-2 * log_odds - 1))
+    assert fit_calibration(log_odds, labels) == pytest.approx((2, 1), abs=0.1)
+    assert fit_calibration(log_odds[:0], labels[:0]) == (1, 0)
+
+
 def test_without_any_label_it_catches_abuse_and_learns_new_words(spark):
     rng = random.Random(8)
     # The abusive texts are made up for the test, and so is the insult that no list knows.
