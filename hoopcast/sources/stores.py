@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopcast.operators.skew import Lookup
@@ -92,7 +93,9 @@ class KeyedTable:
     write that may be offered twice names its ``batch``, and is then stored only once.
 
     ``partition_by`` names an integer key column. Snapshots then have a folder for each of its
-    values, and a new snapshot rewrites only the folders in which something changed.
+    values, and a new snapshot rewrites only the folders in which something changed. ``sort_by``
+    names another one with few values. The files are ordered by it, so that a search for the old
+    rows of changed keys can skip the Parquet pages of all other values.
     """
 
     def __init__(
@@ -103,10 +106,12 @@ class KeyedTable:
         keys: Sequence[str],
         removed: str = "false",
         partition_by: str | None = None,
+        sort_by: str | None = None,
     ) -> None:
         self.keys = list(keys)
         self.removed = removed
         self.partition_by = partition_by
+        self._layout = [column for column in (partition_by, sort_by) if column]
         self._log = AppendTable(spark, path, schema)
         self._columns = StructType.fromDDL(schema).names
 
@@ -125,7 +130,7 @@ class KeyedTable:
     def create(self, rows: DataFrame, batch: str = "") -> None:
         """Store the first rows, one per key, as version 0. An existing table is left alone."""
         if not self.exists():
-            self._log.append(rows, _part_name(0, _SNAPSHOT, batch), self.partition_by)
+            self._take_snapshot(rows, 0, batch)
 
     def upsert(self, rows: DataFrame, batch: str = "") -> None:
         """Insert or replace ``rows``, one per key, unless the named batch is stored already."""
@@ -133,9 +138,9 @@ class KeyedTable:
         self._log.append(rows, _part_name(version, _CHANGES, batch))
         _, changes = self._current_parts(None)
         if len(changes) >= CHANGES_PER_SNAPSHOT:
-            touched = self._entries().where(self._near(self._log.read(changes)))
-            name = _part_name(_version_of(changes[-1]), _SNAPSHOT)
-            self._log.append(touched, name, self.partition_by)
+            folders = [self.partition_by] if self.partition_by else []
+            touched = _near(self._entries(), self._log.read(changes), folders)
+            self._take_snapshot(touched, _version_of(changes[-1]))
 
     def merge(self, rows: DataFrame, precedence: Sequence[str], batch: str = "") -> None:
         """Upsert, for each key, the highest of ``rows`` if it outranks the row that is stored.
@@ -165,7 +170,7 @@ class KeyedTable:
         """The keys written after the given version: their rows in that version, and now."""
         parts = [p for p in self._log.parts() if _version_of(p) > since and _is_change(p)]
         written = self._log.read(parts)
-        earlier = self._entries(since + 1).where(self._near(written))
+        earlier = _near(self._entries(since + 1), written, self._layout)
         keys = Lookup.of(written.select(self.keys), *self.keys)
         old = earlier.join(keys.hinted(), self.keys, "left_semi")
         return self._standing(old), self._standing(self._latest(parts))
@@ -173,12 +178,9 @@ class KeyedTable:
     def _standing(self, entries: DataFrame) -> DataFrame:
         return entries.where(f"NOT ({self.removed})").select(self._columns)
 
-    def _near(self, rows: DataFrame) -> str:
-        """SQL for the partitions that the rows lie in."""
-        if not self.partition_by:
-            return "true"
-        values = [str(value) for (value,) in rows.select(self.partition_by).distinct().collect()]
-        return f"{self.partition_by} IN ({', '.join(values)})" if values else "false"
+    def _take_snapshot(self, rows: DataFrame, version: int, batch: str = "") -> None:
+        ordered = rows.sortWithinPartitions(*self._layout) if self._layout else rows
+        self._log.append(ordered, _part_name(version, _SNAPSHOT, batch), self.partition_by)
 
     def _entries(self, before: int | None = None) -> DataFrame:
         snapshots, changes = self._current_parts(before)
@@ -219,6 +221,14 @@ class KeyedTable:
         return stored[0] if stored else max(map(_version_of, parts), default=0) + 1
 
 
+def _near(entries: DataFrame, changed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The entries with values that changed rows have in these columns. The filters reach a scan."""
+    if columns:
+        for column, values in zip(columns, changed.agg(*map(F.collect_set, columns)).first()):
+            entries = entries.where(F.col(column).isin(values))
+    return entries
+
+
 def _part_name(version: int, content: str, batch: str = "") -> str:
     return "-".join(filter(None, [f"{version:012d}", content, batch]))
 

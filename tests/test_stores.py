@@ -1,7 +1,9 @@
 """The stored tables, and the shared folder that jobs work in."""
 
+import re
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -58,6 +60,22 @@ def test_a_snapshot_rewrites_only_the_partitions_that_changed(spark, tmp_path, m
     assert "".join(written) == "123" + "24" + "3"
 
 
+def test_old_rows_are_sought_only_in_the_changed_seasons_and_days(spark, tmp_path, capsys):
+    schema, key = "season int, day int, wins int", ["season", "day"]
+    table = KeyedTable(spark, str(tmp_path), schema, key, partition_by="season", sort_by="day")
+    rows = [(season, day, day) for day in (3, 1, 4, 2) for season in (2017, 2018)]
+    table.create(small_table(spark, rows, schema).coalesce(1))
+    files = tmp_path.glob("*/season=*/*.parquet")
+    assert [pq.read_table(path)["day"].to_pylist() for path in files] == [[1, 2, 3, 4]] * 2
+
+    table.upsert(small_table(spark, [(2018, 4, 0), (2018, 9, 0)], schema))
+    old, _ = table.changed_rows(since=0)
+    old.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*2018.*\nPushedFilters: .*In\(day", plan)
+    assert old.collect() == [(2018, 4, 4)]
+
+
 @pytest.mark.parametrize("single_file, name", [(False, "predictions"), (True, "predict.csv")])
 def test_a_rerun_replaces_a_result_and_removes_no_file(spark, tmp_path, single_file, name):
     def write(pred):
