@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, StringType, StructType
 
 from hoopcast.functions.expressions import exprs
 from hoopcast.runtime import materialize, measured, shuffle_partitions, small_table
@@ -53,7 +53,7 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, *keys: str) -> Lookup:
         """Materialise ``table`` and choose the join that suits its size."""
-        row_bytes = " + ".join(_bytes_of(field) for field in table.schema)
+        row_bytes = " + ".join(_bytes_of(field.name, field.dataType) for field in table.schema)
         stored, size = measured(table, bytes=f"coalesce(sum({row_bytes}), 0)")
         return cls(stored, keys, _join_hint(table.sparkSession, size["bytes"]))
 
@@ -309,12 +309,15 @@ def _join_hint(spark: SparkSession, table_bytes: int) -> str:
     return "shuffle_hash" if table_bytes <= HASH_MAP_BYTES * shuffle_partitions(spark) else "merge"
 
 
-def _bytes_of(field: StructField) -> str:
-    """SQL for the size in memory of a number, a string, or an array of numeric elements."""
-    if isinstance(field.dataType, StringType):
-        return f"16L + coalesce(octet_length({field.name}), 0)"
-    if isinstance(field.dataType, ArrayType):
-        element = field.dataType.elementType
-        element_bytes = 16 + 8 * len(element) if isinstance(element, StructType) else 8
-        return f"24L + {element_bytes}L * coalesce(array_size({field.name}), 0)"
-    return "8L"
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the size in memory of a value, with all that is nested in it."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_bytes_of(f"{value}.{f.name}", f.dataType) for f in kind)])
+    if not isinstance(kind, ArrayType):
+        return "8L"
+    element = _bytes_of("element", kind.elementType)
+    if "element" not in element:
+        return f"24L + ({element}) * coalesce(array_size({value}), 0)"
+    return f"24L + coalesce(reduce({value}, 0L, (total, element) -> total + {element}), 0)"
