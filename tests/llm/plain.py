@@ -7,6 +7,7 @@ import re
 import string
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from hashlib import sha256
 from itertools import combinations, groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,3 +116,65 @@ def without_repeats(texts: Sequence[str | None], window: int) -> list[tuple[list
         kept = bytes(byte for byte, gone in zip(content, removed) if not gone)
         results.append(([(run[0], run[-1] + 1) for run in runs], kept))
     return results
+
+
+def periodic_runs(words: Sequence, min_words: int = 24, min_repeats: int = 3) -> list[tuple]:
+    """The (start, length, period) of every run, found by trying each period at each word."""
+    smallest = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        start = 0
+        for equal, stretch in groupby(a == b for a, b in zip(words, words[period:])):
+            overlap = len(list(stretch))
+            if equal and overlap + period >= max(min_words, min_repeats * period):
+                smallest.setdefault((start, overlap + period), period)
+            start += overlap
+    return sorted((*extent, period) for extent, period in smallest.items())
+
+
+def collapsed(words: Sequence[str], runs: Iterable[tuple]) -> list[str]:
+    dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
+    return [word for i, word in enumerate(words) if i not in dropped]
+
+
+def hex_digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
+
+
+def leaf_hash(row: Sequence) -> str:
+    return hex_digest("".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in row))
+
+
+def merkle_tree(level: list[str], fan_out: int) -> tuple[str, list[list[tuple[int, str]]]]:
+    """The top of a tree, and each leaf's (place, siblings) on every level."""
+    if len(level) == 1:
+        return level[0], [[]]
+    runs = [level[first : first + fan_out] for first in range(0, len(level), fan_out)]
+    top, above = merkle_tree([hex_digest("".join(run)) for run in runs], fan_out)
+    return top, [
+        [(place, "".join(run[:place] + run[place + 1 :])), *rest]
+        for run, rest in zip(runs, above)
+        for place in range(len(run))
+    ]
+
+
+def merkle_proofs(rows: Sequence[tuple], fan_out: int = 16) -> list[tuple]:
+    """Each (id, source, ...) row with its subroot, the root and its proof."""
+
+    def order(row: tuple) -> tuple:
+        source = (row[1] is not None, (row[1] or "").encode())
+        return source, row[0] is not None, row[0] or 0, leaf_hash(row)
+
+    groups = [list(own) for _, own in groupby(sorted(rows, key=order), lambda row: row[1])]
+    trees = [merkle_tree(list(map(leaf_hash, group)), fan_out) for group in groups]
+    root, above = merkle_tree([top for top, _ in trees], fan_out) if rows else (None, [])
+    return [
+        (row, subroot, root, proof + rest)
+        for group, (subroot, proofs), rest in zip(groups, trees, above)
+        for row, proof in zip(group, proofs)
+    ]
+
+
+def folded_root(leaf: str, proof: Iterable[tuple[int, str]]) -> str:
+    for place, siblings in proof:
+        leaf = hex_digest(siblings[: 64 * place] + leaf + siblings[64 * place :])
+    return leaf
