@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.llm.decontamination import find_matches, flag_documents
+from hoopcast.llm.identifiers import IDENTIFIER_KINDS
 from hoopcast.llm.licenses import scan_licenses
 from hoopcast.llm.packing import cut_pieces, pack_pieces
 from hoopcast.llm.quality import fit_quality_model, judge_quality
 from hoopcast.llm.repeats import remove_repeats
 from hoopcast.llm.resampling import fit_log_ratios, gumbel_top_k, importance_weights
+from hoopcast.llm.sanitising import TERM, revealing_terms, sanitise
 from hoopcast.llm.sharding import build_directory, write_shards
 from hoopcast.llm.simhash import near_duplicate_groups
 from hoopcast.llm.tables import agreed_labels
@@ -110,3 +112,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the quality rules keep it."""
     docs = read_table(spark, data_dir, "documents")
     return judge_quality(docs, fit_quality_model(docs, read_table(spark, data_dir, "labels")))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers and revealing terms, and a digest of its sanitised text."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    def count(kind: str) -> str:
+        return f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}"
+
+    docs = read_table(spark, data_dir, "documents")
+    identifiers = f"filter(spans, s -> s.kind != '{TERM}')"
+    return sanitise(docs, revealing_terms(docs)).selectExpr(
+        "doc_id",
+        *(count(kind.name) for kind in IDENTIFIER_KINDS),
+        f"sha2({listed(identifiers)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+        count(TERM),
+        "sha2(sanitised, 256) AS sanitised_sha256",
+    )
