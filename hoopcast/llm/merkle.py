@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.functions.expressions import exprs
-from hoopcast.llm.tables import stored, stored_and_counted, with_position
+from hoopcast.llm.tables import narrowed, stored, stored_and_counted, with_position
 from hoopcast.operators.skew import Lookup, attach, counted_hot_keys, salted_join
 from hoopcast.runtime import shuffle_partitions
 
@@ -31,7 +31,7 @@ FAN_OUT = 16
 _HASH_BYTES = 32
 _MIN_SLICE_LEAVES = 256
 _SLICES_PER_TASK = 8
-_NODE = ("node", "hash", "children", "first_leaf", "last_leaf", "doc_id")
+_NODE = ("node", "hash", "height", "children", "first_leaf", "last_leaf", "doc_id")
 
 
 def leaf_hash(fields: Sequence[str] = FIELDS) -> Column:
@@ -46,10 +46,10 @@ def build_manifest(
 ) -> DataFrame:
     """All nodes of the corpus's tree, to be stored beside it.
 
-    A ``node`` has its ``hash``, its ``parent`` and its ``place`` from 0 under that, the hashes of
-    its ``children`` end to end, the numbers of its ``first_leaf`` and ``last_leaf``, and whether it
-    ``is_subroot``. A leaf has a ``doc_id`` and no children, and the root has no parent. A last run
-    is hashed even if it has one member, but a level of a single node is the top of its tree.
+    A ``node`` has its ``hash`` and ``height``, its ``parent`` and its ``place`` from 0 under that,
+    the hashes of its ``children`` end to end, the numbers of its ``first_leaf`` and ``last_leaf``,
+    and whether it ``is_subroot``. A leaf has height 0 and a ``doc_id``, and the root has no parent.
+    A last run is hashed even if it has one member, but a level of one node is the top of its tree.
 
     Every row is a leaf, also one without an id: null ids and the null source come first, and
     sources are ordered by their bytes. A null field differs from an empty one, and long texts are
@@ -61,23 +61,22 @@ def build_manifest(
     # As a key, the null source is the empty text, which joins and sorts first.
     source_key = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
     hashed, n_leaves = stored_and_counted(_hashed(docs, fields, source_key.alias("source")))
-    ordered = with_position(hashed, ["source", "doc_id", "hash"])
+    ordered = with_position(hashed, ["source", "doc_id", "hash"], n_leaves)
     extents = ordered.groupBy("source").agg(*exprs("min(position) AS tree", "count(*) AS width"))
-    sources = Lookup.of(extents, "source")
+    sources = Lookup.of(narrowed(extents, n_leaves), "source")
     large_sources = partial(counted_hot_keys, sources.table, ["source"], n_leaves, "width")
     leaves = attach(ordered, sources, find_hot=large_sources).selectExpr(
         *("tree", "width", "position - tree AS index", "concat_ws('/', tree, 0, index) AS node"),
-        *("hash", "binary(NULL) AS children", "position AS first_leaf", "position AS last_leaf"),
-        "doc_id",
+        *("hash", "0 AS height", "binary(NULL) AS children"),
+        *("position AS first_leaf", "position AS last_leaf", "doc_id"),
     )
-    widest = sources.table.agg(F.max("width")).first()[0] or 0
-    below, subroots = _grow(stored(leaves), widest, fan_out)
+    below, subroots = _grow(leaves, fan_out)
 
-    subroots, n_sources = stored_and_counted(subroots.select(*_NODE))
-    top_tree = with_position(subroots, ["first_leaf"]).selectExpr(
+    subroots, n_sources = stored_and_counted(narrowed(subroots.select(*_NODE), n_leaves))
+    top_tree = with_position(subroots, ["first_leaf"], n_sources).selectExpr(
         "-1L AS tree", f"{n_sources}L AS width", "position AS index", *_NODE, "true AS is_subroot"
     )
-    above, root = _grow(top_tree, n_sources, fan_out)
+    above, root = _grow(top_tree, fan_out)
     root = root.selectExpr("*", "string(NULL) AS parent", "int(NULL) AS place")
     return _stacked([*below, *above, root]).selectExpr(
         *_NODE, "parent", "place", "coalesce(is_subroot, false) AS is_subroot"
@@ -106,7 +105,8 @@ def verify_documents(
     added under new ids are not reported; they show in the root of a new manifest. Null fields, long
     texts and other columns are treated as in ``build_manifest``. An empty manifest gives no rows.
     """
-    leaves = _with_presented_hash(manifest.where("children IS NULL"), _hashed(docs, fields))
+    n_leaves = manifest.agg(F.expr("coalesce(max(last_leaf) + 1, 0)")).first()[0]
+    leaves = _with_presented_hash(manifest.where("height = 0"), _hashed(docs, fields), n_leaves)
     # The leaves of a run have the same siblings from their parent on, so they climb in one row.
     parties = leaves.groupBy("parent", *exprs("if(is_subroot, hash, NULL) AS subroot")).agg(
         *exprs(
@@ -117,7 +117,7 @@ def verify_documents(
     own_step = f"struct(leaf.place, {_hex(_without('first_run', 'leaf.place'))} AS siblings)"
     own_hash = f"substring(first_run, {_offset('leaf.place')}, {_HASH_BYTES})"
     return (
-        _climb(parties, manifest)
+        _climb(parties, manifest, n_leaves)
         .selectExpr(
             *("leaves", "first_run", f"{_hex('subroot')} AS subroot", f"{_hex('reached')} AS root"),
             f"transform(path, s -> struct(s.place, {_hex('s.siblings')} AS siblings)) AS path",
@@ -139,87 +139,96 @@ def _hashed(docs: DataFrame, fields: Sequence[str], *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), leaf_hash(fields).alias("hash"), *more)
 
 
-def _grow(nodes: DataFrame, widest: int, fan_out: int) -> tuple[list[DataFrame], DataFrame]:
+def _grow(level: DataFrame, fan_out: int) -> tuple[list[DataFrame], DataFrame]:
     """Build all trees up from a level: the nodes that got a parent, and the top of each tree.
 
     A node has the ``index`` from 0 on its level of its ``tree``, and that level's ``width``.
     """
-    linked, tops = [], [nodes.where("width = 1")]
+    linked, tops = [], []
     in_order = "sort_array(collect_list(struct(place, hash))).hash"
-    while widest > 1:
+    while True:
+        nodes, n_children = stored_and_counted(level, "width > 1")
+        tops.append(nodes.where("width = 1"))
+        if not n_children:
+            return linked, _stacked(tops)
         parent = f"concat_ws('/', tree, {len(tops)}, index DIV {fan_out}) AS parent"
         children = nodes.where("width > 1").selectExpr("*", parent, f"int(index % {fan_out}) place")
+        linked.append(children)
         runs = children.groupBy(*exprs("tree", "parent AS node")).agg(
             *exprs(
                 f"(min(width) - 1) DIV {fan_out} + 1 AS width",
                 f"min(index) DIV {fan_out} AS index",
+                "max(height) + 1 AS height",
                 f"reduce({in_order}, X'', (run, hash) -> concat(run, hash)) AS children",
                 "min(first_leaf) AS first_leaf",
                 "max(last_leaf) AS last_leaf",
             )
         )
-        nodes = stored(runs.selectExpr("*", f"{_run_hash('children')} AS hash"))
-        linked.append(children)
-        tops.append(nodes.where("width = 1"))
-        widest = -(-widest // fan_out)
-    return linked, _stacked(tops)
+        level = narrowed(runs, n_children).selectExpr("*", f"{_run_hash('children')} AS hash")
 
 
-def _with_presented_hash(leaves: DataFrame, rows: DataFrame) -> DataFrame:
+def _with_presented_hash(leaves: DataFrame, rows: DataFrame, n_leaves: int) -> DataFrame:
     """Add the hash ``presented`` for each leaf. Only what differs between the two is joined."""
     versions = _stacked(
         side.selectExpr("coalesce(string(doc_id), '') AS id", "hash", f"{listed} AS listed")
         for side, listed in ((leaves, True), (rows, False))
     )
-    unmatched = stored(
-        versions.groupBy("id", "hash")
-        .agg(*exprs("any(listed) AS listed", "any(NOT listed) AS present"))
-        .where("listed != present")
-    )
+    tally = exprs("count_if(listed) AS count", "any(NOT listed) AS present")
+    unmatched = versions.groupBy("id", "hash").agg(*tally).where("count = 0 OR NOT present")
+    unmatched = stored(narrowed(unmatched, n_leaves + rows.count()))
+    lost = unmatched.where("NOT present")
     unknown = unmatched.where("present").groupBy("id").agg(F.min("hash").alias("substitute"))
-    lost = salted_join(unmatched.where("listed"), unknown, ["id"])
+    shared_ids = counted_hot_keys(lost.groupBy("id").count(), ["id"], n_leaves)
+    substitutes = salted_join(lost, unknown, ["id"], hot=shared_ids).drop("id", "count")
     needed = leaves.select("first_leaf", "doc_id", "hash", "parent", "place", "is_subroot")
-    joined = salted_join(needed, lost.selectExpr("hash", "listed AS lost", "substitute"), ["hash"])
-    return joined.selectExpr("*", "if(lost, substitute, hash) AS presented")
+    copies = counted_hot_keys(lost, ["hash"], n_leaves)
+    joined = salted_join(needed, substitutes, ["hash"], hot=copies)
+    return joined.selectExpr("*", "if(NOT present, substitute, hash) AS presented")
 
 
-def _climb(parties: DataFrame, manifest: DataFrame) -> DataFrame:
+def _climb(parties: DataFrame, manifest: DataFrame, n_leaves: int) -> DataFrame:
     """Follow the parent links to the root, and return each party of leaves as it arrives there.
 
     In their ``first_run`` the leaves each have a place of their own, and above it a common one.
     """
+
+    def folded_in(place: str) -> str:
+        run = f"overlay(children PLACING leaf.folded FROM {_offset(place)})"
+        folded = f"if(children IS NULL, leaf.folded, {_run_hash(run)}) AS folded"
+        return f"transform(leaves, leaf -> struct(leaf.place, leaf.doc_id, {folded}))"
+
     spark = manifest.sparkSession
-    last_leaf = manifest.agg(F.max("last_leaf")).first()[0] or 0
-    per_slice = max(last_leaf // (_SLICES_PER_TASK * shuffle_partitions(spark)), _MIN_SLICE_LEAVES)
+    per_slice = max(n_leaves // (_SLICES_PER_TASK * shuffle_partitions(spark)), _MIN_SLICE_LEAVES)
     slices = f"explode(sequence(first_leaf DIV {per_slice}, last_leaf DIV {per_slice})) AS slice"
-    inner = manifest.where("children IS NOT NULL").selectExpr(
-        "node", slices, "hash", "children", "parent", "place", "is_subroot"
-    )
-    at_place = _offset("coalesce(climb.place, leaf.place)")
-    folded = _run_hash(f"overlay(children PLACING leaf.folded FROM {at_place})")
+    links = ("node", "hash", "children", "parent", "place", "is_subroot")
+    upper = narrowed(manifest.where("height > 1"), n_leaves).selectExpr(*links, slices)
     step = f"struct(climb.place, {_without('children', 'climb.place')} AS siblings)"
     # No two trees over 64-bit counts are deeper than this. LIMIT ALL lifts Spark's cap on rows.
     return spark.sql(
         f"""
         WITH RECURSIVE climb(next_node, slice, place, leaves, first_run, path, subroot, reached)
         MAX RECURSION LEVEL 130 AS (
-            SELECT parent, first_leaf DIV {per_slice}, int(NULL), leaves, binary(NULL),
+            SELECT above.parent, first_leaf DIV {per_slice}, above.place,
+                   {folded_in("leaf.place")},
+                   children,
                    CAST(array() AS array<struct<place: int, siblings: binary>>),
-                   subroot, subroot AS reached
-            FROM {{parties}}
+                   if(above.is_subroot, above.hash, subroot),
+                   coalesce(above.hash, subroot)
+            FROM {{parties}} party LEFT JOIN {{inner}} above ON above.node = party.parent
             UNION ALL
             SELECT above.parent, climb.slice, above.place,
-                   transform(leaves, leaf -> struct(leaf.place, leaf.doc_id, {folded} AS folded)),
-                   coalesce(first_run, children),
-                   if(first_run IS NULL, path, array_append(path, {step})),
+                   {folded_in("climb.place")},
+                   first_run,
+                   array_append(path, {step}),
                    if(above.is_subroot, above.hash, subroot),
                    above.hash
-            FROM climb JOIN {{nodes}} above ON above.node = next_node AND above.slice = climb.slice
+            FROM climb JOIN {{upper}} above ON above.node = next_node AND above.slice = climb.slice
         )
         SELECT * FROM climb WHERE next_node IS NULL LIMIT ALL
         """,
         parties=parties,
-        nodes=Lookup.of(inner, "node", "slice").hinted(),
+        inner=manifest.where("height > 0").select(*links).hint("merge"),
+        upper=Lookup.of(upper, "node", "slice").hinted(),
     )
 
 

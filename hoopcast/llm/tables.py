@@ -48,12 +48,19 @@ def stored_and_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFr
     return table.coalesce(tasks), counts["meeting"]
 
 
-def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def narrowed(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Let no more tasks finish a shuffle than its ``n_rows`` small rows are worth."""
+    return rows.coalesce(n_rows // _MIN_ROWS_PER_TASK + 1)
+
+
+def with_position(rows: DataFrame, order: Sequence[str], n_rows: int | None = None) -> DataFrame:
     """Add each row's ``position``, from 0, in the given order; the sort is spread over all tasks.
 
-    The rows are read twice, so they should be stored. One count per partition is fetched.
+    The rows are read twice, so they should be stored. One count per partition is fetched. If
+    ``n_rows`` is known, the sort is ``narrowed``.
     """
-    ordered = stored(with_sort_id(rows, order)).selectExpr(
+    ordered = with_sort_id(rows, order)
+    ordered = stored(ordered if n_rows is None else narrowed(ordered, n_rows)).selectExpr(
         "*", f"shiftright(sort_id, {_ROW_BITS}) AS sort_part"
     )
     sizes = sorted(ordered.groupBy("sort_part").count().collect())
