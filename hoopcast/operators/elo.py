@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from hoopcast.functions.expressions import double, exprs
 from hoopcast.operators.head_to_head import PAIR, meetings
 from hoopcast.operators.skew import counted_hot_keys, with_salt_count
-from hoopcast.runtime import fixed_plans, materialize, measured, scratch_folder, shuffle_partitions
+from hoopcast.runtime import (
+    in_session,
+    loop_session,
+    materialize,
+    measured,
+    scratch_folder,
+    shuffle_partitions,
+)
 
 # The rating at the start of a season, the most that one game can move it, and the lead that makes a
 # win ten times as likely as a loss.
@@ -45,22 +52,22 @@ def elo(games: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "fixtures")
     fixtures = _as_fixtures(played.where("low_id != high_id"))
     fixtures.hint("rebalance", "day_num").write.partitionBy("day_num").parquet(folder)
-    by_day = spark.read.schema(fixtures.schema).parquet(folder)
     sizes = dict(fixtures.groupBy("day_num").count().collect())
 
-    rated = with_salt_count(teams, _TEAM, busy).selectExpr(
+    loop = loop_session(spark, size["rows"] + max(sizes.values(), default=0))
+    by_day = loop.read.schema(fixtures.schema).parquet(folder)
+    rated = with_salt_count(in_session(teams, loop), _TEAM, busy).selectExpr(
         *_TEAM, "games", "days", "n_salts", f"{double(START)} AS rating"
     )
-    with fixed_plans(spark, size["rows"] + max(sizes.values(), default=0)):
-        for first in range(0, len(sizes), DAYS_PER_JOB):
-            span = sorted(sizes)[first : first + DAYS_PER_JOB]
-            plays = f"arrays_overlap(days, array({', '.join(map(str, span))}))"
-            moved = rated.where(plays)
-            for day in span:
-                moved = _play(moved, by_day.where(f"day_num = {day}"))
-            together = rated.where(f"NOT {plays}").union(_standings(moved))
-            rated = materialize(together.coalesce(shuffle_partitions(spark)))
-    return rated.select(*_TEAM, "games", "rating")
+    for first in range(0, len(sizes), DAYS_PER_JOB):
+        span = sorted(sizes)[first : first + DAYS_PER_JOB]
+        plays = f"arrays_overlap(days, array({', '.join(map(str, span))}))"
+        moved = rated.where(plays)
+        for day in span:
+            moved = _play(moved, by_day.where(f"day_num = {day}"))
+        together = rated.where(f"NOT {plays}").union(_standings(moved))
+        rated = materialize(together.coalesce(shuffle_partitions(loop)))
+    return in_session(rated.select(*_TEAM, "games", "rating"), spark)
 
 
 def _as_fixtures(played: DataFrame) -> DataFrame:

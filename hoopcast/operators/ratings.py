@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from hoopcast.functions.expressions import double, exprs
 from hoopcast.operators.history import team_games
 from hoopcast.operators.skew import HotKeys, counted_hot_keys, repeated_joins, salted_join
-from hoopcast.runtime import LoopState, fixed_plans, materialize, measured
+from hoopcast.runtime import LoopState, in_session, loop_session, materialize, measured
 
 # Ratings have settled when no team's own equation would move its rating by more than this.
 TOLERANCE = 1e-10
@@ -93,26 +93,26 @@ def _balance(sides: DataFrame, score: str, model: ScoreModel) -> DataFrame:
     totals = exprs("count(*) AS games", f"sum({score}) AS score")
     pairings, size = measured(sides.groupBy(*_TEAM, "opponent_id").agg(*totals), rows="count(*)")
     saved = LoopState(sides.sparkSession, "ratings")
-    with fixed_plans(sides.sparkSession, size["rows"]):
-        record = exprs("sum(games) games", "sum(score) score", "count(*) count", "0D rating")
-        teams = materialize(pairings.groupBy(*_TEAM).agg(*record))
-        # Pairings come in both directions, so the busy teams are also the busy opponents.
-        busy = counted_hot_keys(teams, _TEAM, size["rows"])
-        rated = pairings.selectExpr("*", "0D AS rating", "0D AS their_rating")
-        for steps_left in range(MAX_NEWTON_STEPS, -1, -1):
-            links = materialize(_links(rated, model))
-            system, found = measured(_system(teams, links, model), move=_LARGEST_MOVE)
-            if found["move"] <= TOLERANCE or not steps_left:
-                break
-            with repeated_joins(links.drop("surplus"), _OPPONENT, busy) as join_links:
-                solved, longest = _solve(system, join_links, model.inner_tolerance(found["move"]))
-            step = f"{double(model.damping(longest))} * step"
-            teams = saved.store(solved.selectExpr(*_RECORD, f"rating + {step} AS rating"))
-            rated = _with_both_ratings(pairings, teams, busy)
+    pairings = in_session(pairings, loop_session(sides.sparkSession, size["rows"]))
+    record = exprs("sum(games) games", "sum(score) score", "count(*) count", "0D rating")
+    teams = materialize(pairings.groupBy(*_TEAM).agg(*record))
+    # Pairings come in both directions, so the busy teams are also the busy opponents.
+    busy = counted_hot_keys(teams, _TEAM, size["rows"])
+    rated = pairings.selectExpr("*", "0D AS rating", "0D AS their_rating")
+    for steps_left in range(MAX_NEWTON_STEPS, -1, -1):
+        links = materialize(_links(rated, model))
+        system, found = measured(_system(teams, links, model), move=_LARGEST_MOVE)
+        if found["move"] <= TOLERANCE or not steps_left:
+            break
+        with repeated_joins(links.drop("surplus"), _OPPONENT, busy) as join_links:
+            solved, longest = _solve(system, join_links, model.inner_tolerance(found["move"]))
+        step = f"{double(model.damping(longest))} * step"
+        teams = saved.store(solved.selectExpr(*_RECORD, f"rating + {step} AS rating"))
+        rated = _with_both_ratings(pairings, teams, busy)
     if not found["move"] <= TOLERANCE:
         message = f"the ratings have not settled: one would still move by {found['move']:.3g}"
         warnings.warn(message, NotSettledWarning, stacklevel=3)
-    return system
+    return in_session(system, sides.sparkSession)
 
 
 def _links(rated: DataFrame, model: ScoreModel) -> DataFrame:

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -79,18 +79,31 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def fixed_plans(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
-    """Settings for a loop of many short jobs that each shuffle about so many rows.
+def loop_session(spark: SparkSession, rows: int) -> SparkSession:
+    """A copy of the session for a loop of many short jobs that each shuffle about so many rows.
 
     The size is known beforehand, so the partitions are chosen once instead of after every stage.
+    Queries that run beside the loop keep the settings that they had.
     """
-    partitions = min(rows // LOOP_ROWS_PER_TASK + 1, shuffle_partitions(spark))
-    settings = {
-        PARTITIONS_SETTING: str(partitions),
+    settings = spark.conf.getAll | {
+        PARTITIONS_SETTING: str(min(rows // LOOP_ROWS_PER_TASK + 1, shuffle_partitions(spark))),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.constraintPropagation.enabled": "false",
     }
-    return session_settings(spark, settings)
+    copy = spark.newSession()
+    for name, value in settings.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    return copy
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows, to be worked on under the settings of another session."""
+    view = f"hoopcast_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -5,9 +5,10 @@ import re
 import numpy as np
 import pytest
 
-from hoopcast.operators import ratings
+from hoopcast.operators import elo, ratings
 from hoopcast.queries import ratings as queries
 from hoopcast.runtime import LoopState
+from hoopcast.sources.inputs import Inputs
 from tests import brute_force
 from tests.columns import COLUMNS
 from tests.league import GUEST, HIGH, MID, game, write_tables
@@ -107,3 +108,15 @@ def test_unsettled_ratings_say_so(spark, short_dir, monkeypatch):
     monkeypatch.setattr(ratings, "MAX_NEWTON_STEPS", 1)
     with pytest.warns(ratings.NotSettledWarning):
         queries.paired_strength(spark, short_dir)
+
+
+@pytest.mark.parametrize("module, rate", [(elo, elo.elo), (ratings, ratings.paired_strengths)])
+def test_a_loop_leaves_the_callers_session_alone(spark, tmp_path, monkeypatch, module, rate):
+    inputs = Inputs(spark, write_tables(tmp_path, regular_games=[game(2018, 1, 1, 2)]))
+    before, during, materialize = spark.conf.getAll, [], module.materialize
+    monkeypatch.setattr(
+        module, "materialize", lambda rows: during.append(spark.conf.getAll) or materialize(rows)
+    )
+    rated = rate(inputs.regular_games)
+    assert rated.sparkSession is spark and rated.count() == 2
+    assert len(during) > 1 and all(settings == before for settings in during)
