@@ -19,13 +19,17 @@ from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import exprs, in_seasons
 from hoopcast.operators import form, head_to_head
-from hoopcast.operators.history import season_span
 from hoopcast.operators.seeds import valid_requests
 from hoopcast.operators.skew import HotKeys, Lookup, attach, counted_hot_keys
-from hoopcast.runtime import concurrently, shuffle_partitions, widen
-from hoopcast.settings import Settings
+from hoopcast.runtime import concurrently, materialize, shuffle_partitions, widen
+from hoopcast.settings import HORIZONS, Settings
 
 MATCHUP_FEATURES = ("team1_seed", "team2_seed", "result_last", "result_mean")
+
+# Requests that name more seasons than about this are first cut to spans of equal history. That only
+# spreads the work, and never changes a feature.
+MAX_GATHERED_SEASONS = 128
+
 _PROFILE_KEY = ("season", "as_of", "team_id")
 
 
@@ -55,6 +59,7 @@ class Matchups:
         carried: The columns of ``rows`` that are kept beside the features.
         seasons: A range that holds every ``as_of``, so that other seasons need not be read.
         played: Whether the first team has won, in which case both views come with a ``result``.
+        far_flung: Whether they may name more seasons than can be gathered for one team.
     """
 
     name: str
@@ -62,6 +67,7 @@ class Matchups:
     carried: tuple[str, ...]
     seasons: range
     played: bool
+    far_flung: bool = False
 
     @classmethod
     def from_games(
@@ -79,7 +85,11 @@ class Matchups:
         carried = ("matchup_id", "season")
         keys = _matchup_keys("team1_id", "team2_id", head_to_head.requested_as_of(settings))
         rows = valid_requests(requests).selectExpr(*carried, *keys)
-        return cls("requests", rows, carried, season_span(rows, "as_of"), played=False)
+        extent = exprs("min(as_of)", "max(as_of)", "approx_count_distinct(season, 0.2D)")
+        first, last, n_seasons = rows.agg(*extent).first()
+        seasons = range(0) if first is None else range(first, last + 1)
+        far_flung = n_seasons > MAX_GATHERED_SEASONS
+        return cls("requests", rows, carried, seasons, played=False, far_flung=far_flung)
 
     def widened(self) -> Matchups:
         """The same matchups in enough partitions to keep every core busy."""
@@ -116,6 +126,24 @@ class SeasonTotals:
             ranks=self.ranks.where(in_seasons(seasons)),
         )
 
+    def turns(self, settings: Settings) -> DataFrame:
+        """Per ``team_id``, the seasons ``as_of`` in which its seed or profile can change.
+
+        From one of them up to the next, the team's history is the same. Rows may repeat.
+        """
+        look_back = max(HORIZONS[name] or 0 for name in settings.horizons)
+        return (
+            following_seasons(self.form, ["team_id"], 1, look_back + 1)
+            .union(following_seasons(self.ranks, ["team_id"], 0, 1))
+            .union(following_seasons(self.seeds, ["team_id"], 0, 1))
+        )
+
+
+def following_seasons(rows: DataFrame, keys: Sequence[str], first: int, last: int) -> DataFrame:
+    """The keys with each season ``as_of`` that comes ``first`` to ``last`` seasons after theirs."""
+    steps = rows.selectExpr(*keys, "season", f"explode(sequence({first}, {last})) AS step")
+    return steps.selectExpr(*keys, "try_add(season, step) AS as_of").where("as_of IS NOT NULL")
+
 
 @dataclass(frozen=True)
 class FeatureTables:
@@ -218,44 +246,26 @@ def feature_rows(
 def team_profiles(sets: Sequence[Matchups], totals: SeasonTotals, settings: Settings) -> DataFrame:
     """The seed and profile of every team and season that the sets name, and how often each does.
 
-    All that is known of a team, a few entries per season played, is gathered in one row by a
-    single shuffle. The wanted seasons are only joined to it, as requests may name any number. The
-    ``profile_values`` come as one array, which keeps rows narrow however many metrics there are.
+    The ``profile_values`` come as one array, which keeps rows narrow however many metrics there
+    are. Requests may name any number of seasons for a team. If they do, each season is first cut
+    back to the start of its span of equal history. A profile is worked out once per span, and the
+    seasons look it up in a join that is spread over all tasks.
     """
-    sources = {"totals": totals.form, "ranks": totals.ranks, "seeds": totals.seeds}
-    entries = (
-        rows.selectExpr("team_id", f"struct(* EXCEPT (team_id)) AS {name}")
-        for name, rows in sources.items()
-    )
-    known = (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
-        # A fixed count, since these partitions are small only until they fan out by season.
-        .repartition(shuffle_partitions(totals.form.sparkSession), "team_id")
-        .groupBy("team_id")
-        .agg(*exprs(*(f"collect_list({name}) AS {name}" for name in sources)))
-        .selectExpr("*", "map_from_entries(ranks) AS rank_in", "map_from_entries(seeds) AS seed_in")
-        .drop("ranks", "seeds")
-    )
-    wanted = (
-        _appearances(sets)
-        .withColumnRenamed("season", "named_season")
-        .join(known.hint("merge"), "team_id", "left")
-        .selectExpr("*", "rank_in[as_of] AS ordinal_rank", "seed_in[named_season] AS seed")
-        .drop("rank_in", "seed_in")
-    )
-    rank = "if(games > 0, ordinal_rank, NULL)" if settings.as_written else "ordinal_rank"
-    arrays = {}
-    for role in form.ROLES:
-        values = [form.role_column(n, role, settings) for n in form.form_columns(settings)]
-        arrays[_profile_column(role, settings)] = f"array({', '.join(values)}, {rank})"
-    return form.with_form(wanted, settings).selectExpr(
-        "named_season AS season",
-        "as_of",
-        "team_id",
-        "seed",
-        *(_uses(matchups, role) for matchups in sets for role in form.ROLES),
-        *(f"{array} AS {name}" for name, array in arrays.items()),
+    wanted = _appearances(sets)
+    if not any(matchups.far_flung for matchups in sets):
+        return _profiles(wanted, totals, settings)
+
+    wanted = materialize(wanted)
+    turns = totals.turns(settings).groupBy("team_id").agg(*exprs("collect_set(as_of) AS turns"))
+    cut = materialize(
+        _attach_counted(wanted, Lookup.of(turns, "team_id")).selectExpr(
+            *wanted.columns, *(f"{_span_start(s)} AS {s}_span" for s in ("season", "as_of"))
+        )
     )
+    span_key = ("season_span", "as_of_span", "team_id")
+    spans = cut.select(*span_key).distinct().toDF(*_PROFILE_KEY)
+    by_span = Lookup.of(_profiles(spans, totals, settings), *_PROFILE_KEY).on(*span_key)
+    return _attach_counted(cut, by_span).drop("season_span", "as_of_span")
 
 
 def gap_report(profiles: DataFrame, matchups: Matchups, settings: Settings) -> DataFrame:
@@ -285,6 +295,54 @@ def gap_report(profiles: DataFrame, matchups: Matchups, settings: Settings) -> D
     )
 
 
+def _profiles(wanted: DataFrame, totals: SeasonTotals, settings: Settings) -> DataFrame:
+    """Add seed and profile to rows that are distinct in ``_PROFILE_KEY``, and few for each team.
+
+    They are gathered with all that is known of their team, a few entries per season played, by a
+    single shuffle.
+    """
+    sources = dict(wanted=wanted, totals=totals.form, ranks=totals.ranks, seeds=totals.seeds)
+    entries = (
+        rows.selectExpr("team_id", f"struct(* EXCEPT (team_id)) AS {name}")
+        for name, rows in sources.items()
+    )
+    known = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+        # A fixed count, since these partitions are small only until they fan out by season.
+        .repartition(shuffle_partitions(wanted.sparkSession), "team_id")
+        .groupBy("team_id")
+        .agg(*exprs(*(f"collect_list({name}) AS {name}" for name in sources)))
+        .selectExpr("*", "map_from_entries(ranks) AS rank_in", "map_from_entries(seeds) AS seed_in")
+        .selectExpr("team_id", "totals", "rank_in", "seed_in", "inline(wanted)")
+        .selectExpr("*", "rank_in[as_of] AS ordinal_rank", "seed_in[season] AS seed")
+        .drop("rank_in", "seed_in")
+        .withColumnRenamed("season", "named_season")
+    )
+    rank = "if(games > 0, ordinal_rank, NULL)" if settings.as_written else "ordinal_rank"
+    arrays = {}
+    for role in form.ROLES:
+        values = [form.role_column(n, role, settings) for n in form.form_columns(settings)]
+        arrays[_profile_column(role, settings)] = f"array({', '.join(values)}, {rank})"
+    return form.with_form(known, settings).selectExpr(
+        "named_season AS season",
+        *wanted.drop("season").columns,
+        "seed",
+        *(f"{array} AS {name}" for name, array in arrays.items()),
+    )
+
+
+def _span_start(season: str) -> str:
+    """SQL for the last of a team's ``turns`` up to the season, or else a season before them all."""
+    latest = f"array_max(filter(turns, turn -> turn <= {season}))"
+    return f"coalesce({latest}, try_subtract(array_min(turns), 1), 0)"
+
+
+def _attach_counted(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    """``attach`` for stored rows, whose hot keys are cheap to count exactly."""
+    counts = rows.groupBy(*lookup.keys).count()
+    return attach(rows, lookup, find_hot=partial(counted_hot_keys, counts, lookup.keys))
+
+
 def _appearances(sets: Sequence[Matchups]) -> DataFrame:
     """Per team and season, in how many feature rows of each set it is team 1, and team 2."""
     teams = "posexplode(array(first_id, second_id)) AS (position, team_id)"

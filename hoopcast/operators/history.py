@@ -38,12 +38,6 @@ def combine_phases(tourney: DataFrame, regular: DataFrame) -> DataFrame:
     return in_phase(tourney, TOURNEY).unionByName(in_phase(regular, REGULAR))
 
 
-def season_span(rows: DataFrame, season: str = "season") -> range:
-    """The seasons from the first to the last that the rows name, for skipping all others."""
-    first, last = rows.selectExpr(f"min({season})", f"max({season})").first()
-    return range(0) if first is None else range(first, last + 1)
-
-
 def mirror_games(games: DataFrame) -> DataFrame:
     """Each row twice, with ``won`` true for the winner's view and false for the loser's.
 

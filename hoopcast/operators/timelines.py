@@ -13,10 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import exprs
-from hoopcast.operators.features import Matchups, SeasonTotals, feature_rows, team_profiles
+from hoopcast.operators.features import (
+    Matchups,
+    SeasonTotals,
+    feature_rows,
+    following_seasons,
+    team_profiles,
+)
 from hoopcast.operators.head_to_head import PAIR, pair_records
 from hoopcast.operators.skew import Lookup, attach, hot_keys, salted_join
-from hoopcast.settings import HORIZONS, Settings
+from hoopcast.settings import Settings
 
 
 @dataclass(frozen=True)
@@ -29,16 +35,13 @@ class FeatureTimelines:
     @classmethod
     def of(cls, totals: SeasonTotals, settings: Settings) -> FeatureTimelines:
         """Work the features out for all seasons in which they can change."""
-        look_back = max(HORIZONS[name] or 0 for name in settings.horizons)
-        turns = (
-            _following(totals.form, ["team_id"], 1, look_back + 1)
-            .union(_following(totals.ranks, ["team_id"], 0, 1))
-            .union(_following(totals.seeds, ["team_id"], 0, 1))
-            .selectExpr("as_of", "as_of AS season", "team_id AS first_id", "team_id AS second_id")
+        turns = totals.turns(settings).selectExpr(
+            "as_of", "as_of AS season", "team_id AS first_id", "team_id AS second_id"
         )
         profiles = team_profiles([Matchups("turns", turns, (), range(0), False)], totals, settings)
         values = [name for name in profiles.columns if name == "seed" or name.endswith("profile")]
-        records = pair_records(totals.wins, _following(totals.wins, PAIR, 1, 2), settings).table
+        after_meetings = following_seasons(totals.wins, PAIR, 1, 2)
+        records = pair_records(totals.wins, after_meetings, settings).table
         return cls(
             _timelines(profiles.select("team_id", "as_of", *values), ["team_id"]),
             _timelines(records.drop("n_matchups"), PAIR),
@@ -69,12 +72,6 @@ class FeatureTimelines:
         return feature_rows(known, matchups, settings)
 
 
-def _following(rows: DataFrame, keys: Sequence[str], first: int, last: int) -> DataFrame:
-    """The keys with each season ``as_of`` that comes ``first`` to ``last`` seasons after theirs."""
-    steps = rows.selectExpr(*keys, "season", f"explode(sequence({first}, {last})) AS step")
-    return steps.selectExpr(*keys, "try_add(season, step) AS as_of").where("as_of IS NOT NULL")
-
-
 def _timelines(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     entry = ", ".join(rows.drop(*keys).columns)
     newest_first = f"sort_array(collect_list(struct({entry})), false) AS timeline"
