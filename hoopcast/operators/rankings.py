@@ -101,15 +101,22 @@ def join_pregame_ranks(games: DataFrame, rankings: DataFrame, field_size: int) -
     )
 
 
+def final_ranks(rankings: DataFrame) -> DataFrame:
+    """Each system's ``final_rank`` of a team in a season: that of its last day, and the lowest."""
+    return (
+        rankings.where("system_name IS NOT NULL AND ordinal_rank IS NOT NULL")
+        .groupBy("season", "team_id", "system_name")
+        .agg(*exprs(f"max_by(ordinal_rank, {_RECENCY}) AS final_rank"))
+    )
+
+
 def final_rank_spread(rankings: DataFrame, field_size: int) -> DataFrame:
     """The best, worst and median of the full-field systems' latest ranks of each team and season.
 
     The median is taken from counts per rank, so its memory is bounded by the size of the field.
     """
     return (
-        _counted_ranks(rankings, field_size)
-        .groupBy("season", "team_id", "system_name")
-        .agg(*exprs(f"max_by(ordinal_rank, {_RECENCY}) AS final_rank"))
+        final_ranks(full_field_only(rankings, field_size))
         .groupBy("season", "team_id")
         .agg(
             *exprs(

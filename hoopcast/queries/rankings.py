@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.operators import rankings
+from hoopcast.operators.overlap import system_overlap
 from hoopcast.operators.sketches import system_coverage
 from hoopcast.settings import DEFAULTS
 from hoopcast.sources.inputs import Inputs
@@ -40,6 +41,12 @@ def ranking_system_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.system_accuracy(inputs.table("tourney_games"), inputs.rankings)
 
 
+def ranking_system_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely every two systems agree, to find near copies that count double in a consensus."""
+    inputs = Inputs(spark, data_dir)
+    return system_overlap(inputs.rankings, inputs.table("teams"))
+
+
 def approx_system_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many teams each system lists, to expose one made full-field by a stray rank."""
     return system_coverage(Inputs(spark, data_dir).rankings)

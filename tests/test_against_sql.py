@@ -18,6 +18,7 @@ SIZE_SENSITIVE = [
     "full_field_rankings",
     "pregame_consensus_rank",
     "ranking_system_accuracy",
+    "ranking_system_overlap",
     "games_against_averages",
     "schedule_strength",
     "rematch_results",

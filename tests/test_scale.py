@@ -6,7 +6,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from hoopcast.operators import skew
+from hoopcast.operators import overlap, skew
 from hoopcast.operators.ordering import cut_into_runs, expanding_medians
 from hoopcast.operators.skew import (
     Lookup,
@@ -125,6 +125,8 @@ def test_only_tables_measured_small_are_broadcast(spark, monkeypatch):
         "repeat('x', 100)": False,
         "array_repeat(id, 20)": False,
         "array_repeat(struct(id), 5)": False,
+        "binary(repeat('x', 100))": False,
+        "array(struct(repeat('x', 100)))": False,
     }
     for value, wanted in fits.items():
         table = spark.range(10).selectExpr("id", f"{value} AS value")
@@ -182,3 +184,22 @@ def test_both_views_come_from_one_scan_without_a_shuffle(spark, sample_dir, caps
 def test_leaders_are_picked_before_the_shuffle(spark, sample_dir, capsys):
     plan = plan_of(box_scores.season_leaders(spark, sample_dir), capsys)
     assert "row_number(), 10, Partial" in plan
+
+
+@pytest.mark.parametrize("n_teams, n_systems", [(400, 3), (2, 60)])
+def test_a_huge_league_and_countless_systems_are_paired_in_many_tasks(
+    spark, as_if_large, n_teams, n_systems
+):
+    rankings = spark.range(n_teams * n_systems, numPartitions=1).selectExpr(
+        *("2018 AS season", "1 AS ranking_day_num", f"string(id % {n_systems}) AS system_name"),
+        *(f"id DIV {n_systems} AS team_id", "int(id) AS ordinal_rank"),
+    )
+    teams = spark.range(n_teams).selectExpr("id AS team_id", "7L AS league_id")
+    pairs = overlap.system_overlap(rankings, teams).collect()
+    assert len({row[2:4] for row in pairs}) == len(pairs) == n_systems * (n_systems - 1) // 2
+    for row in pairs:
+        gap = abs(int(row.system_a) - int(row.system_b))
+        assert row[4:] == (n_teams, 0, gap, pytest.approx(1))
+
+    cells = overlap._in_cells(rankings.selectExpr("*", "7L AS league_id"))
+    assert largest_task(cells) < cells.count() / 4
