@@ -1,11 +1,18 @@
-"""Strict splitting of CSV text.
+"""Splitting CSV text: strictly for deliveries, and as spreadsheets do for files typed by hand.
 
 Spark's CSV reader applies one header to all files and repairs broken quoting silently. Senders
 order their columns freely and must be told what was wrong, so lines are split with these
 expressions instead. The patterns are possessive, which keeps them linear on very long lines.
 """
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# What may stand between a field's quotes.
+_INSIDE = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE}"|[^",]*+)'
+
+# By the lenient rules only a field's first character can open a quote, and after the closing quote
+# the field runs on as plain text. The second pattern also takes a field that is never closed.
+_CLOSED_FIELD = rf'(?:"{_INSIDE}"|(?!"))[^,\r\n]*+'
+_ANY_FIELD = rf'(?:"{_INSIDE}"?+)?+[^,\r\n]*+'
 
 # The spellings of a missing value.
 _MISSING = "('', 'NA', 'NaN')"
@@ -31,6 +38,37 @@ def fields(line: str) -> str:
     END"""
 
 
+def lenient_fields(record: str) -> str:
+    """SQL for the array of a whole record's unquoted fields, with stray quotes kept as text."""
+    inside, after = (f"""regexp_extract(f, r'(?s)"({_INSIDE})"(.*)', {n})""" for n in (1, 2))
+    return f"""if(NOT contains({record}, '"'), split({record}, ','), transform(
+        regexp_extract_all(concat({record}, ','), r'({_ANY_FIELD}),', 1),
+        f -> if(startswith(f, '"'), replace({inside}, '""', '"') || {after}, f)))"""
+
+
+def records(text: str) -> str:
+    """SQL for the array of a text's non-empty records; the last may end inside a quote."""
+    cut = f"regexp_extract_all({text}, r'{_ANY_FIELD}(?:,{_ANY_FIELD})*+', 0)"
+    has_line_end = rf"contains({text}, '\r') OR contains({text}, '\n')"
+    return f"array_remove(if({has_line_end}, {cut}, array({text})), '')"
+
+
+def ends_inside_quote(text: str) -> str:
+    """SQL that is true if a text which starts a record ends inside a quoted field."""
+    closed = rf"r'\A{_CLOSED_FIELD}(?:[,\r\n]{_CLOSED_FIELD})*+\z'"
+    return f"""(contains({text}, '"') AND NOT regexp_like({text}, {closed}))"""
+
+
+def completes_record(text: str) -> str:
+    """SQL that is true if a text which starts a record holds all of that record."""
+    return rf"regexp_like({text}, r'\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+(?!,)')"
+
+
+def has_lone_quote(text: str) -> str:
+    """SQL that is true if the text could not stand inside a quoted field as it is."""
+    return f"""contains(replace({text}, '""'), '"')"""
+
+
 def unless_missing(field: str) -> str:
     """SQL for the field's text, or null if it spells a missing value."""
     return f"if({field} IN {_MISSING}, NULL, {field})"
@@ -50,8 +88,3 @@ def integer(field: str, data_type: str, zero_decimals: bool = False) -> str:
     ending = r"(?:\.0++)?" if zero_decimals else ""
     digits = f"substring_index({field}, '.', 1)" if zero_decimals else field
     return rf"if({field} RLIKE r'\A-?[0-9]++{ending}\z', try_cast({digits} AS {data_type}), NULL)"
-
-
-def has_odd_quotes(line: str) -> str:
-    """SQL for 1 if the line opens a quoted field without closing it, or the reverse; else 0."""
-    return f"""(octet_length({line}) - octet_length(replace({line}, '"'))) % 2"""

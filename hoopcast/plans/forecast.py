@@ -19,11 +19,13 @@ from hoopcast.runtime import concurrently, materialize
 from hoopcast.settings import DEFAULTS, Settings
 from hoopcast.sources.inputs import Inputs
 from hoopcast.sources.models import load_model, save_model
-from hoopcast.sources.outputs import write_predictions, write_report
+from hoopcast.sources.outputs import PREDICTIONS, write_predictions, write_report
+from hoopcast.sources.results import Destination, Outputs, committing
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 20
+SET_ASIDE = "set_aside"
 
 
 @dataclass(frozen=True)
@@ -44,36 +46,39 @@ class Outcome:
 
 
 def run_forecast(
-    inputs: Inputs, output_folder: str, settings: Settings = DEFAULTS, single_file: bool = False
+    inputs: Inputs, output: Destination, settings: Settings = DEFAULTS, single_file: bool = False
 ) -> Outcome:
     """Train on the seasons before ``settings.predict_season``, then predict that season.
 
-    For the competition season, every valid request is scored and ``predictions`` is written as CSV.
-    For an earlier season, both views of its tournament games are scored and the log loss is
-    reported instead; no predictions are written. Either way the model is saved, and unusable input
-    is set aside, in ``output_folder``. A rerun replaces all of these. With ``single_file``, the
-    predictions are the one file ``predict.csv``.
+    For the competition season, every valid request is scored and ``predictions`` is written as CSV,
+    or with ``single_file`` the one file ``predict.csv``. For an earlier season, both views of its
+    tournament games are scored and the log loss is reported instead. Either way the model is saved,
+    and unusable input is set aside, in ``output``.
+
+    A rerun replaces all of these in one commit, so they are always of the same run. For that reason
+    a backtest also takes earlier predictions away.
 
     Raises:
         UnreadableInputError: If a CSV input lacks a header or has a line that cannot be read.
         MissingFeatureError: Before fitting, if a training feature stays null.
     """
-    plan = FeaturePlan(inputs, settings)
-    season = settings.predict_season
-    tested = plan.tournaments(range(season, season + 1)) if settings.is_backtest else plan.requests
-    model, features = plan.fit_for(tested)
-    log.info("fitted the win model on %d rows with c = %g", model.train_rows, model.c)
-    scored, *_ = concurrently(
-        inputs.spark,
-        [
-            partial(score, model, features, settings),
-            partial(save_model, inputs.spark, model, settings, output_folder),
-            partial(_set_aside, inputs, output_folder, with_requests=not settings.is_backtest),
-        ],
-    )
-    if settings.is_backtest:
-        return _backtest_outcome(model, scored, season)
-    return _publish(model, scored, output_folder, single_file)
+    spark, season, is_backtest = inputs.spark, settings.predict_season, settings.is_backtest
+    with committing(spark, output) as outputs:
+        plan = FeaturePlan(inputs, settings)
+        tested = plan.tournaments(range(season, season + 1)) if is_backtest else plan.requests
+        model, features = plan.fit_for(tested)
+        log.info("fitted the win model on %d rows with c = %g", model.train_rows, model.c)
+
+        def predict() -> Outcome:
+            scored = score(model, features, settings)
+            if is_backtest:
+                outputs.withdraw(*PREDICTIONS)
+                return _backtest_outcome(model, scored, season)
+            return _publish(model, scored, outputs, single_file)
+
+        keep_model = partial(save_model, spark, model, settings, outputs)
+        set_aside = partial(_set_aside, inputs, outputs, with_requests=not is_backtest)
+        return concurrently(spark, [predict, keep_model, set_aside])[0]
 
 
 def run_scoring(
@@ -109,16 +114,16 @@ def unusable_input(inputs: Inputs, with_requests: bool = True) -> DataFrame:
     return reduce(DataFrame.unionByName, unusable, inputs.rejected_lines())
 
 
-def _set_aside(inputs: Inputs, output_folder: str, with_requests: bool) -> None:
+def _set_aside(inputs: Inputs, outputs: Outputs, with_requests: bool) -> None:
     written = Observation()
     unusable = unusable_input(inputs, with_requests).observe(written, *exprs("count(*) AS rows"))
-    path = write_report(unusable, output_folder, "set_aside")
+    path = write_report(unusable, outputs, SET_ASIDE)
     log.info("set aside %d unusable input rows in %s", written.get["rows"], path)
 
 
-def _publish(model: WinModel, scored: DataFrame, output_folder: str, single_file: bool) -> Outcome:
+def _publish(model: WinModel, scored: DataFrame, output: Destination, single_file: bool) -> Outcome:
     predictions = scored.select("matchup_id", "season", "team1_id", "team2_id", "pred")
-    log.info("wrote %s", write_predictions(predictions, output_folder, single_file))
+    log.info("wrote %s", write_predictions(predictions, output, single_file))
     order = ["-season", "team1_id", "team2_id", "matchup_id"]
     preview = slice_rows(predictions, order, 1, PREVIEW_ROWS).select("place", "matchup_id", "pred")
     return Outcome(model, scored, predictions, preview)

@@ -13,6 +13,7 @@ from hoopcast.runtime import concurrently, scratch_folder
 from hoopcast.settings import AS_WRITTEN, DEFAULTS
 from hoopcast.sources.inputs import Inputs
 from hoopcast.sources.models import save_scaler
+from hoopcast.sources.results import read_result
 
 _FEATURES = feature_names(DEFAULTS)
 
@@ -52,7 +53,8 @@ def feature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's range over the training set, saved so that scoring can scale alike."""
     scaler = Scaler.fit(training_set(spark, data_dir), _FEATURES)
-    return save_scaler(spark, scaler, scratch_folder(spark, "scaler")).drop("position")
+    path = save_scaler(spark, scaler, scratch_folder(spark, "scaler"))
+    return read_result(spark, path).drop("position")
 
 
 def scaled_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

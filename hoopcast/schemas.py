@@ -23,12 +23,13 @@ COUNTS = tuple(header.lower() for header in COUNT_HEADERS)
 
 
 class Field(NamedTuple):
-    """A column of an input table. A key field is never null."""
+    """A column of an input table. A key is never null, and a file may lack an optional column."""
 
     name: str
     data_type: str
     header: str
     is_key: bool = False
+    is_optional: bool = False
 
 
 GAME_FIELDS = (

@@ -12,22 +12,18 @@ Columns are found by header name, file by file. Every data line gives exactly on
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.functions import csv_text, identifiers
-from hoopcast.functions.expressions import exprs
+from hoopcast.functions.expressions import exprs, quoted
 from hoopcast.operators.skew import Lookup, attach
-from hoopcast.runtime import materialize, measured
+from hoopcast.runtime import scratch_folder
 from hoopcast.schemas import ENTRY_FIELDS, GAME_FIELDS, RANKING_FIELDS, REQUEST_FIELDS, Field
-
-LINES_PER_RUN = 1_000
-MAX_RECORD_LINES = 10_000
-
-# The part of a file that one task reads.
-BLOCK = ("file_path", "block_start")
+from hoopcast.sources.csv_records import LINES_PER_RUN, UnreadableInputError, read_records
 
 
 @dataclass(frozen=True)
@@ -48,10 +44,6 @@ INPUT_KINDS = {
 }
 
 
-class UnreadableInputError(ValueError):
-    """An input file lacks a header or holds a line that cannot be read."""
-
-
 def parse_deliveries(deliveries: DataFrame, input_kind: str) -> DataFrame:
     """Parse the ``file_text`` of the deliveries of one kind.
 
@@ -71,115 +63,97 @@ def parse_deliveries(deliveries: DataFrame, input_kind: str) -> DataFrame:
     return _parse_lines(lines, kind, [*origin, "bigint(line_index) AS line_index"])
 
 
-def read_lines(spark: SparkSession, paths: str | list[str], exported: bool = False) -> DataFrame:
-    """Every ``line_text`` of the files, with its ``BLOCK`` and a ``line_id`` that rises in that.
+def read_files(spark: SparkSession, path: str, kind: InputKind) -> DataFrame:
+    """The typed rows of an exported CSV file, or a folder of them, of one kind.
+
+    A row with a malformed code is kept, and has its text as ``bad_code_line``. The files are parsed
+    once, into scratch Parquet, since jobs scan a table repeatedly for a few columns.
 
-    Lines end in LF or CRLF. In ``exported`` files, which may have been joined end to end, a lone CR
-    ends a line too and any line may start with a byte order mark.
+    The rules are wider than for deliveries. Besides the senders' headers, such as ``WTeamID``, the
+    table's own column names, such as ``w_team_id``, will do. Whole numbers may be written like
+    24.0. A quoted field may span lines, and a quote that does not start its field is plain text
+    (``csv_records``). A header repeated further down, as in files joined end to end, is skipped.
+
+    Raises:
+        UnreadableInputError: If a header or a needed column is missing, a quote is never closed, or
+            a line is bad in any other way than by its code.
     """
-    without_return = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
-    text = csv_text.without_byte_order_mark("value") if exported else without_return
-    return spark.read.text(paths, lineSep=None if exported else "\n").selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS line_id",
-        f"make_valid_utf8({text}) AS line_text",
+    records, headers = read_records(spark, path)
+    header = csv_text.without_byte_order_mark("header_text")
+    headers = headers.selectExpr("file_path", f"{header} AS header_text")
+    _require_columns(headers, kind)
+    parsed = (
+        parse_under_headers(records, headers, kind, ["file_path"], exported=True)
+        .selectExpr("*", "if(reason IS NULL, NULL, struct(file_path, line_text)) AS rejected")
+        .drop("line_text", "file_path")
     )
+    staging = scratch_folder(spark, kind.table)
+    parsed.write.parquet(staging)
+    staged = spark.read.schema(parsed.schema).parquet(staging)
+    refused = staged.where("reason != 'bad_code'").select("rejected.*", "reason")
+    if bad := refused.orderBy("file_path", "line_text").first():
+        raise UnreadableInputError(f"{bad.file_path}: {bad.reason}: {bad.line_text[:200]}")
+    return staged.selectExpr("* EXCEPT (reason, rejected)", "rejected.line_text AS bad_code_line")
 
 
-def parse_files(spark: SparkSession, path: str, input_kind: str) -> DataFrame:
-    """Parse an exported CSV file, or a folder of them, of one kind.
-
-    Files are read line by line, so a large one is shared among tasks. The rules are wider than for
-    deliveries. Besides the senders' headers, such as ``WTeamID``, the table's own column names,
-    such as ``w_team_id``, will do. Whole numbers may be written like 24.0, and a quoted field may
-    span lines. A header repeated further down, as in files joined end to end, is skipped.
+def read_annotated_files(
+    spark: SparkSession, path: str, kind: InputKind, annotations: Sequence[str]
+) -> DataFrame:
+    """All rows of ``read_files``, followed by the text under each of the further headers.
 
-    Raises:
-        UnreadableInputError: If there is no header at all, or one lacks a needed column.
+    The column of ``Scout Note`` is named ``scout_note``, and is null where a file lacks it.
     """
-    odd = f"{csv_text.has_odd_quotes('line_text')} AS odd"
-    lines = read_lines(spark, path, exported=True).selectExpr("*", odd)
-    first_text = "min_by(line_text, line_id) FILTER (WHERE line_text != '') AS first_text"
-    blocks, found = measured(
-        lines.where("block_start = 0 OR odd = 1")
-        .groupBy(*BLOCK)
-        .agg(*exprs(first_text, "sum(odd) AS odd_lines")),
-        headers="count(first_text)",
-        odd_lines="sum(odd_lines)",
+    names = [field.name for field in kind.fields]
+    names += [re.sub(r"\W+", "_", header.lower()) for header in annotations]
+    if len(set(names)) < len(names):
+        raise ValueError(f"annotations need names of their own in {kind.table}: {annotations}")
+    further = (
+        Field(f"annotation_{number}", "string", header, is_optional=True)
+        for number, header in enumerate(annotations)
     )
-    if not found["headers"]:
-        raise UnreadableInputError(f"{path}: missing_column: there is no header")
-    headers = blocks.groupBy("file_path").agg(*exprs("min_by(first_text, block_start) header_text"))
-    _require_columns(headers.where("header_text IS NOT NULL"), INPUT_KINDS[input_kind])
-    records = _join_quoted_lines(lines) if found["odd_lines"] else lines
-    filled = records.where("line_text != ''").select("file_path", "line_text")
-    return parse_under_headers(filled, headers, input_kind, ["file_path"], exported=True)
+    rows = read_files(spark, path, replace(kind, fields=(*kind.fields, *further)))
+    return rows.drop("bad_code_line").toDF(*names)
 
 
 def parse_under_headers(
-    lines: DataFrame, headers: DataFrame, input_kind: str, origin: list[str], exported: bool = False
+    lines: DataFrame, headers: DataFrame, kind: InputKind, origin: list[str], exported: bool = False
 ) -> DataFrame:
     """Parse each line by the ``header_text`` of its ``file_path``, and keep the ``origin``."""
-    kind = INPUT_KINDS[input_kind]
-    layouts = headers.selectExpr("*", f"{csv_text.fields('header_text')} AS header").selectExpr(
+    layouts = headers.selectExpr("*", f"{_fields('header_text', exported)} AS header").selectExpr(
         *headers.columns, *_layout(kind, accept_column_names=exported)
     )
     placed = attach(lines, Lookup.of(layouts, "file_path"))
-    data_lines = placed.where("line_text IS DISTINCT FROM header_text") if exported else placed
-    return _parse_lines(data_lines, kind, origin, zero_decimals=exported)
+    is_data = f"{csv_text.without_byte_order_mark('line_text')} IS DISTINCT FROM header_text"
+    return _parse_lines(placed.where(is_data) if exported else placed, kind, origin, exported)
 
 
 def _require_columns(headers: DataFrame, kind: InputKind) -> None:
-    layouts = headers.selectExpr("*", f"{csv_text.fields('header_text')} AS header").selectExpr(
-        "file_path", *_layout(kind, accept_column_names=True)
-    )
+    split = headers.selectExpr("*", f"{csv_text.lenient_fields('header_text')} AS header")
+    layouts = split.selectExpr("file_path", *_layout(kind, accept_column_names=True))
     if faulty := layouts.where("array_contains(positions, 0)").orderBy("file_path").first():
         missing = (field.header for field, found in zip(kind.fields, faulty.positions) if not found)
         raise UnreadableInputError(f"{faulty.file_path}: missing_column: {', '.join(missing)}")
 
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Join, with line feeds, the lines from one with an odd number of quotes to the next such.
-
-    Lines that a stray quote would join beyond all reason stay apart, and are then refused.
-    """
-    in_file = "OVER (PARTITION BY file_path ORDER BY block_start)"
-    blocks = (
-        lines.groupBy(*BLOCK)
-        .agg(*exprs("sum(odd) AS odd_lines"))
-        .selectExpr(*BLOCK, f"sum(odd_lines) {in_file} - odd_lines AS odd_before_block")
-    )
-    in_block = "OVER (PARTITION BY file_path, block_start ORDER BY line_id)"
-    counted = materialize(
-        attach(lines, Lookup.of(blocks, *BLOCK))
-        .selectExpr("*", f"odd_before_block + sum(odd) {in_block} - odd AS odd_before")
-        .selectExpr("*", "odd = 1 OR odd_before % 2 = 1 AS is_part", "odd_before DIV 2 AS record")
-    )
-    n_lines = "count(*) OVER (PARTITION BY file_path, record)"
-    parts = counted.where("is_part").selectExpr("*", f"{n_lines} <= {MAX_RECORD_LINES} AS is_short")
-    in_order = "sort_array(collect_list(struct(block_start, line_id, line_text))).line_text"
-    joined = (
-        parts.where("is_short")
-        .groupBy("file_path", "record")
-        .agg(*exprs(rf"array_join({in_order}, '\n') AS line_text"))
-    )
-    sources = (counted.where("NOT is_part"), parts.where("NOT is_short"), joined)
-    return reduce(DataFrame.union, (rows.select("file_path", "line_text") for rows in sources))
+def _fields(line: str, exported: bool) -> str:
+    return csv_text.lenient_fields(line) if exported else csv_text.fields(line)
 
 
 def _layout(kind: InputKind, accept_column_names: bool) -> list[str]:
-    """SQL for a header's ``width`` and the ``positions``, from 1, of the needed columns in it."""
+    """SQL for a header's ``width`` and the ``positions``, from 1, of the kind's columns in it.
+
+    A column that it lacks has the position 0 if it is needed, and -1 if it is optional.
+    """
     positions = []
     for field in kind.fields:
         names = (field.header, field.name) if accept_column_names else (field.header,)
-        found = ", ".join(f"nullif(array_position(header, '{name}'), 0)" for name in names)
-        positions.append(f"int(coalesce({found}, 0))")
+        found = ", ".join(f"nullif(array_position(header, {quoted(name)}), 0)" for name in names)
+        positions.append(f"int(coalesce({found}, {-1 if field.is_optional else 0}))")
     return ["array_size(header) AS width", f"array({', '.join(positions)}) AS positions"]
 
 
 def _parse_lines(
-    lines: DataFrame, kind: InputKind, origin: list[str], zero_decimals: bool = False
+    lines: DataFrame, kind: InputKind, origin: list[str], exported: bool = False
 ) -> DataFrame:
     """Type the needed fields. A line has a bad number if more numbers are null than are missing.
 
@@ -192,7 +166,7 @@ def _parse_lines(
         if field.data_type == "string":
             values.append(f"{csv_text.unless_missing(cell)} AS {field.name}")
         else:
-            number = csv_text.integer(cell, field.data_type, zero_decimals)
+            number = csv_text.integer(cell, field.data_type, zero_decimals=exported)
             values.append(f"{number} AS {field.name}")
             number_positions.append(f"positions[{index}]")
             null_numbers.append(f"int({field.name} IS NULL)")
@@ -206,7 +180,7 @@ def _parse_lines(
         WHEN NOT {kind.has_valid_code} THEN 'bad_code'
     END AS reason"""
     return (
-        lines.selectExpr("*", f"{csv_text.fields('line_text')} AS cells")
+        lines.selectExpr("*", f"{_fields('line_text', exported)} AS cells")
         .selectExpr(
             "*",
             *values,

@@ -7,6 +7,7 @@ finished. Nothing that an earlier run left behind is ever removed.
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,20 @@ def write_folder(rows: DataFrame, folder: str, file_format: str = "parquet", **o
     writer.save(folder, file_format, "errorifexists", **options)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
+    """The content of a small file, or at most ``limit`` bytes from the start of any."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path at which nothing lies."""
     (file_system, origin), (_, destination) = _resolve(spark, source), _resolve(spark, target)
@@ -49,6 +64,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def enclosing_folders(spark: SparkSession, path: str, levels: int) -> list[str]:
+    """The folder that holds ``path`` and those above it, so many levels up or to the root."""
+    file_system, location = _resolve(spark, path)
+    location, folders = file_system.makeQualified(location), []
+    while len(folders) < levels and (location := location.getParent()) is not None:
+        folders.append(location.toString().rstrip("/"))
+    return folders
+
+
 def uri_path(spark: SparkSession, path: str) -> str:
     """The absolute path as Spark spells it in the addresses of files, with escapes."""
     file_system, location = _resolve(spark, path)

@@ -15,7 +15,8 @@ from hoopcast.functions.expressions import exprs
 from hoopcast.operators.skew import Lookup, attach
 from hoopcast.runtime import materialize, small_table
 from hoopcast.sources import filesystem
-from hoopcast.sources.csv_inputs import BLOCK, parse_under_headers, read_lines
+from hoopcast.sources.csv_inputs import INPUT_KINDS, parse_under_headers
+from hoopcast.sources.csv_records import BLOCK, read_lines
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -78,8 +79,9 @@ class OpenedFiles:
 
     def __init__(self, files: DataFrame) -> None:
         paths = [filesystem.literal(unquote(uri)) for (uri,) in files.select("file_path").collect()]
-        lines = read_lines(files.sparkSession, paths).where("line_text != ''")
-        self._lines = materialize(lines)
+        text = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+        lines = read_lines(files.sparkSession, paths).withColumn("line_text", *exprs(text))
+        self._lines = materialize(lines.where("line_text != ''"))
         # A sum of hashes does not depend on where Spark happens to split a file.
         blocks = self._lines.groupBy(*BLOCK).agg(
             *exprs(
@@ -114,4 +116,4 @@ class OpenedFiles:
         )
         origin = ["delivery_id", "input_kind", "delivered_at"]
         headers = files.select("file_path", "header_text", *origin)
-        return parse_under_headers(lines, headers, input_kind, [*origin, "line_index"])
+        return parse_under_headers(lines, headers, INPUT_KINDS[input_kind], [*origin, "line_index"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,15 @@ from pyspark.sql.types import StructType
 
 from hoopcast.operators.history import combine_phases, in_phase
 from hoopcast.operators.seeds import seed_numbers
-from hoopcast.runtime import scratch_folder, small_table
+from hoopcast.runtime import small_table
 from hoopcast.schemas import DELIVERIES, REGULAR, TABLE_SCHEMAS
 from hoopcast.sources import filesystem
-from hoopcast.sources.csv_inputs import INPUT_KINDS, UnreadableInputError, parse_files
+from hoopcast.sources.csv_inputs import INPUT_KINDS, read_annotated_files, read_files
+from hoopcast.sources.csv_records import UnreadableInputError
 from hoopcast.sources.inbox import Inbox
+from hoopcast.sources.results import finish_commit, finish_commits_at
 
-_KIND_OF_TABLE = {kind.table: name for name, kind in INPUT_KINDS.items()}
+_KIND_OF_TABLE = {kind.table: kind for kind in INPUT_KINDS.values()}
 
 
 class Inputs:
@@ -30,7 +32,8 @@ class Inputs:
     in ``.csv``, or holds such files, is read as CSV.
 
     No job runs on part of a CSV table. Only lines with a malformed bracket code or matchup id are
-    set aside; any other bad line, or a missing header, raises ``UnreadableInputError``.
+    set aside; any other bad line, or a missing header, raises ``UnreadableInputError``. Nor does a
+    job run on part of an import: one that was stopped in mid-commit is finished first.
     """
 
     def __init__(
@@ -43,6 +46,9 @@ class Inputs:
         self._rejected: list[DataFrame] = []
         if unknown := set(self._paths) - set(TABLE_SCHEMAS):
             raise ValueError(f"no such input table: {', '.join(sorted(unknown))}")
+        finish_commit(spark, self.folder)
+        for path in self._paths.values():
+            finish_commits_at(spark, str(path))
 
     def path_of(self, name: str) -> str:
         """Where the named table lies."""
@@ -69,6 +75,16 @@ class Inputs:
             self._tables[name] = self._read(name, self.path_of(name))
         return self._tables[name]
 
+    def whole_table(self, name: str, annotations: Sequence[str] = ()) -> DataFrame:
+        """One of the five inputs with no row set aside, and with the CSV files' annotations.
+
+        ``annotations`` are the headers of columns of free text. A Parquet table has none.
+        """
+        if not self.is_csv(name):
+            return self.table(name)
+        kind = _KIND_OF_TABLE[name]
+        return read_annotated_files(self.spark, self.path_of(name), kind, annotations)
+
     def replacing(self, tables: Mapping[str, DataFrame]) -> Inputs:
         """The same inputs with the given rows, less any further columns, for some tables."""
         other = Inputs(self.spark, self.folder, self._paths)
@@ -116,23 +132,10 @@ class Inputs:
             return Inbox(self.spark, path).files()
         if name not in _KIND_OF_TABLE:
             raise ValueError(f"table {name} can only be read from Parquet")
-        return self._read_csv(path, _KIND_OF_TABLE[name])
-
-    def _read_csv(self, path: str, input_kind: str) -> DataFrame:
-        """Parse once into scratch Parquet, since jobs scan a table repeatedly for a few columns."""
-        kind = INPUT_KINDS[input_kind]
-        parsed = (
-            parse_files(self.spark, path, input_kind)
-            .selectExpr("*", "if(reason IS NULL, NULL, struct(file_path, line_text)) AS rejected")
-            .drop("line_text", "file_path")
-        )
-        staging = scratch_folder(self.spark, kind.table)
-        parsed.write.parquet(staging)
-        staged = self.spark.read.schema(parsed.schema).parquet(staging)
-        refused = staged.where("reason IS NOT NULL").select("rejected.*", "reason")
-        if bad := refused.where("reason != 'bad_code'").orderBy("file_path", "line_text").first():
-            raise UnreadableInputError(f"{bad.file_path}: {bad.reason}: {bad.line_text[:200]}")
+        rows = read_files(self.spark, path, _KIND_OF_TABLE[name])
         self._rejected.append(
-            refused.selectExpr(f"'{kind.table}' AS table_name", "line_text", "reason")
+            rows.where("bad_code_line IS NOT NULL").selectExpr(
+                f"'{name}' AS table_name", "bad_code_line AS line_text", "'bad_code' AS reason"
+            )
         )
-        return staged.where("reason IS NULL").drop("reason", "rejected")
+        return rows.where("bad_code_line IS NULL").drop("bad_code_line")

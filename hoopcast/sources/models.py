@@ -5,15 +5,14 @@ from __future__ import annotations
 from dataclasses import fields
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from hoopcast.operators.logistic import WinModel
 from hoopcast.operators.scaling import FeatureRange, Scaler
 from hoopcast.operators.timelines import FeatureTimelines
 from hoopcast.runtime import concurrently, small_table
 from hoopcast.settings import Settings
-from hoopcast.sources.filesystem import exists
-from hoopcast.sources.results import publish, read_result
+from hoopcast.sources.results import Destination, committing, has_result, publish, read_result
 
 INTERCEPT = "intercept"
 
@@ -24,10 +23,11 @@ _MODEL_SCHEMA = (
 )
 
 
-def save_scaler(spark: SparkSession, scaler: Scaler, folder: str) -> DataFrame:
-    """Write ``<folder>/feature_ranges``, replacing earlier ranges, and return it as read back."""
+def save_scaler(spark: SparkSession, scaler: Scaler, destination: Destination) -> str:
+    """Write ``feature_ranges``, replacing earlier ranges, and return its path."""
     rows = [(position, *each) for position, each in enumerate(scaler.ranges)]
-    return _save(spark, rows, _RANGE_SCHEMA, f"{folder}/feature_ranges")
+    table = small_table(spark, rows, _RANGE_SCHEMA)
+    return publish(table.coalesce(1), destination, "feature_ranges")
 
 
 def load_scaler(spark: SparkSession, folder: str) -> Scaler:
@@ -36,8 +36,10 @@ def load_scaler(spark: SparkSession, folder: str) -> Scaler:
     return Scaler(tuple(FeatureRange(*row[1:]) for row in sorted(rows)))
 
 
-def save_model(spark: SparkSession, model: WinModel, settings: Settings, folder: str) -> DataFrame:
-    """Write ``<folder>/win_model``, replacing an earlier model, and return it as read back.
+def save_model(
+    spark: SparkSession, model: WinModel, settings: Settings, destination: Destination
+) -> str:
+    """Write ``win_model``, replacing an earlier model, and return its path.
 
     Weights, feature order, scaling ranges, feature means, ``c`` and the rules that made the
     features go into one file, so that they cannot get out of step.
@@ -47,7 +49,7 @@ def save_model(spark: SparkSession, model: WinModel, settings: Settings, folder:
         terms.append((*feature_range, mean, weight))
     fit = (model.c, model.train_rows, settings.feature_rules)
     rows = [(position, *term, *fit) for position, term in enumerate(terms)]
-    return _save(spark, rows, _MODEL_SCHEMA, f"{folder}/win_model")
+    return publish(small_table(spark, rows, _MODEL_SCHEMA).coalesce(1), destination, "win_model")
 
 
 def load_model(spark: SparkSession, settings: Settings, folder: str) -> WinModel:
@@ -67,21 +69,19 @@ def load_model(spark: SparkSession, settings: Settings, folder: str) -> WinModel
 
 def has_model(spark: SparkSession, folder: str) -> bool:
     """Whether ``save_model`` has finished writing to the folder."""
-    return exists(spark, f"{folder}/win_model")
+    return has_result(spark, f"{folder}/win_model")
 
 
-def save_features(spark: SparkSession, features: FeatureTimelines, folder: str) -> None:
-    """Write the tables under ``<folder>/features``, replacing earlier ones."""
+def save_features(
+    spark: SparkSession, features: FeatureTimelines, destination: Destination
+) -> None:
+    """Write the tables under ``features``, replacing earlier ones."""
     tables = vars(features).items()
-    concurrently(spark, (partial(publish, rows, f"{folder}/features/{n}") for n, rows in tables))
+    with committing(spark, destination) as outputs:
+        concurrently(spark, (partial(outputs.write, rows, f"features/{n}") for n, rows in tables))
 
 
 def load_features(spark: SparkSession, folder: str) -> FeatureTimelines:
     """Read what ``save_features`` wrote."""
     paths = (f"{folder}/features/{field.name}" for field in fields(FeatureTimelines))
     return FeatureTimelines(*(read_result(spark, path) for path in paths))
-
-
-def _save(spark: SparkSession, rows: list[tuple], schema: str, path: str) -> DataFrame:
-    publish(small_table(spark, rows, schema).coalesce(1), path)
-    return read_result(spark, path, schema)

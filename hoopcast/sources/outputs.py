@@ -6,9 +6,16 @@ rerun replaces it as a whole and never adds rows to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from hoopcast.sources.results import publish, publish_file, read_result
+from hoopcast.schemas import REQUEST_FIELDS, Field
+from hoopcast.sources import filesystem
+from hoopcast.sources.csv_inputs import InputKind, read_files
+from hoopcast.sources.results import Destination, committing, has_result, publish, read_result
+
+PREDICTION_FOLDER = "predictions"
+PREDICTION_FILE = "predict.csv"
+PREDICTIONS = (PREDICTION_FILE, PREDICTION_FOLDER)
 
 # Ids are written exactly as they came, with quotes doubled and spaces kept.
 CSV_OPTIONS = {
@@ -18,31 +25,51 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_ANSWERS = InputKind("predictions", (*REQUEST_FIELDS, Field("pred", "string", "Pred")))
+
 
-def write_predictions(predictions: DataFrame, folder: str, single_file: bool = False) -> str:
+def write_predictions(
+    predictions: DataFrame, destination: Destination, single_file: bool = False
+) -> str:
     """Write CSV with the header ``ID,Pred``, and return its path.
 
-    That is ``<folder>/predictions``, or on request the one file ``<folder>/predict.csv``.
+    That is the folder ``predictions``, or on request the one file ``predict.csv``. Either replaces
+    the other too.
     """
     columns = predictions.selectExpr("matchup_id AS ID", "pred AS Pred")
-    if single_file:
-        return publish_file(columns, f"{folder}/predict.csv", "csv", **CSV_OPTIONS)
-    return publish(columns, f"{folder}/predictions", "csv", **CSV_OPTIONS)
+    with committing(predictions.sparkSession, destination) as outputs:
+        outputs.withdraw(*PREDICTIONS)
+        if single_file:
+            return outputs.write_file(columns, PREDICTION_FILE, "csv", **CSV_OPTIONS)
+        return outputs.write(columns, PREDICTION_FOLDER, "csv", **CSV_OPTIONS)
+
 
+def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``matchup_id`` and ``pred`` that ``write_predictions`` wrote, in either form."""
+    for path in (f"{folder}/{name}" for name in PREDICTIONS):
+        if has_result(spark, path):
+            rows = read_files(spark, filesystem.literal(path), _ANSWERS)
+            return rows.selectExpr("matchup_id", "double(pred) AS pred")
+    raise FileNotFoundError(f"no finished predictions lie in {folder}")
 
-def write_requests(matchups: DataFrame, folder: str) -> str:
-    """Write ``<folder>/possible_matchups`` as a CSV request list; return the files' path."""
+
+def write_requests(matchups: DataFrame, destination: Destination) -> str:
+    """Write ``possible_matchups`` as a CSV request list; return the files' path."""
     ids = matchups.selectExpr("matchup_id AS ID")
-    return publish(ids, f"{folder}/possible_matchups", "csv", **CSV_OPTIONS)
+    return publish(ids, destination, "possible_matchups", "csv", **CSV_OPTIONS)
+
+
+def write_report(rows: DataFrame, destination: Destination, name: str) -> str:
+    """Write ``reports/<name>`` as Parquet; return the files' path."""
+    return publish(rows, destination, f"reports/{name}")
 
 
-def write_report(rows: DataFrame, folder: str, name: str) -> str:
-    """Write ``<folder>/reports/<name>`` as Parquet; return the files' path."""
-    return publish(rows, f"{folder}/reports/{name}")
+def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """What ``write_report`` wrote."""
+    return read_result(spark, f"{folder}/reports/{name}")
 
 
 def write_history(history: DataFrame, folder: str) -> DataFrame:
     """Write ``<folder>/history``, partitioned by season, and return the table as read back."""
-    path = f"{folder}/history"
-    publish(history, path, partitionBy="season")
+    path = publish(history, folder, "history", partitionBy="season")
     return read_result(history.sparkSession, path, history.schema).selectExpr(history.columns)

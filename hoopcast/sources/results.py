@@ -1,54 +1,174 @@
-"""Results at fixed paths, which each run replaces as a whole and any Spark reader can open.
+"""Results at fixed paths, which a run replaces all together or not at all.
 
-An overwrite begins by deleting, so a run that fails would leave nothing. Here the new result is
-written to ``_staging`` beside its path and renamed into place once it is complete. What lay there
-before is kept in ``_replaced``, since no job deletes what another made. Spark's readers skip both.
+An overwrite begins by deleting, and results replaced one by one can end up from different runs. So
+a run commits its results in three steps:
+
+1. It writes them all to ``_staging``, where nobody reads. A run that stops here changes nothing.
+2. It puts a record of the renames that are due into the output folder, by a single rename. From
+   that moment the run counts.
+3. It moves the old results to ``_replaced``, since no job deletes what another made, and only then
+   the new ones into place. Last it files the record away.
+
+If it stops within the third step, the next read or run in that folder carries out the rest of the
+record. Until then other programs may find a result missing, but never an old one beside a new one.
+Spark's readers skip all that starts with an underscore. Renames must be atomic, as they are on HDFS
+and local disks, and one job at a time may write to a folder.
 """
 
 from __future__ import annotations
 
+import json
+import logging
+import threading
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hoopcast.sources import filesystem
 
+log = logging.getLogger(__name__)
+
+COMMIT_RECORD = "_commit.json"
+
+# The threads of one job must not carry out the same record at once.
+_COMMITTING = threading.RLock()
+
+
+class Outputs:
+    """The results of a run that is not committed yet. Several threads may write to it.
+
+    A result is named by its path within ``folder``, of one or two parts.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, staging: str, scratch: str) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.written: set[str] = set()
+        self.superseded: set[str] = set()
+        self._staging = staging
+        self._scratch = scratch
+
+    def write(self, rows: DataFrame, name: str, file_format: str = "parquet", **options) -> str:
+        """Make ``rows`` the only content of the named folder, and return the path it will have."""
+        filesystem.write_folder(rows, f"{self._staging}/{name}", file_format, **options)
+        return self._replacing(name)
+
+    def write_file(self, rows: DataFrame, name: str, file_format: str, **options) -> str:
+        """Like ``write``, for a single file. All tasks compute the rows, but one writes them."""
+        parts = f"{self._scratch}/{uuid.uuid4().hex}"
+        gathered = rows.repartition(1)
+        filesystem.write_folder(gathered, parts, file_format, maxRecordsPerFile=0, **options)
+        (part,) = filesystem.names_in(self.spark, parts, "part-*")
+        filesystem.move(self.spark, f"{parts}/{part}", f"{self._staging}/{name}")
+        return self._replacing(name)
+
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """A Parquet result of this run as read back. The rows are good until the commit only."""
+        path = filesystem.literal(f"{self._staging}/{name}")
+        return self.spark.read.load(path, "parquet", schema)
+
+    def withdraw(self, *names: str) -> None:
+        """Have the commit take these earlier results away, whether or not it brings new ones."""
+        self.superseded.update(names)
+
+    def new_folder(self, name: str) -> Outputs:
+        """The outputs of a subfolder that appears as a whole, and that must not exist yet."""
+        self.written.add(name)
+        staging = f"{self._staging}/{name}"
+        return Outputs(self.spark, f"{self.folder}/{name}", staging, self._scratch)
+
+    def _replacing(self, name: str) -> str:
+        self.written.add(name)
+        self.superseded.add(name)
+        return f"{self.folder}/{name}"
+
+
+# Where a job writes: to a folder, by a commit of its own, or into the commit of a larger job.
+Destination = str | Outputs
+
+
+@contextmanager
+def committing(spark: SparkSession, destination: Destination) -> Iterator[Outputs]:
+    """Yield the outputs of a run, and commit them if the block ends without an error.
+
+    Outputs that are open already are passed through, and committed by whoever opened them.
+    """
+    if isinstance(destination, Outputs):
+        yield destination
+        return
+    folder = destination.rstrip("/")
+    finish_commit(spark, folder)
+    run = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    staging = f"{folder}/_staging/{run}"
+    outputs = Outputs(spark, folder, staging, f"{staging}/_parts")
+    yield outputs
+
+    with _COMMITTING:
+        names = outputs.written | outputs.superseded
+        old = {name for name in names if filesystem.exists(spark, f"{folder}/{name}")}
+        if taken := old - outputs.superseded:
+            raise FileExistsError(f"{folder}/{min(taken)} exists already")
+        record = {"run": run, "old": sorted(old), "new": sorted(outputs.written)}
+        filesystem.write_text(spark, f"{staging}/{COMMIT_RECORD}", json.dumps(record))
+        filesystem.move(spark, f"{staging}/{COMMIT_RECORD}", f"{folder}/{COMMIT_RECORD}")
+        _carry_out(spark, folder, **record)
+
+
+def finish_commit(spark: SparkSession, folder: str) -> bool:
+    """Complete the commit of a run that was stopped in ``folder``, and say if there was one."""
+    path = f"{folder}/{COMMIT_RECORD}"
+    with _COMMITTING:
+        if not filesystem.exists(spark, path):
+            return False
+        record = json.loads(filesystem.read_bytes(spark, path))
+        if any(".." in name.split("/") for name in (record["run"], *record["old"], *record["new"])):
+            raise ValueError(f"{path} names a path outside its folder")
+        log.warning("finishing the interrupted commit of run %s in %s", record["run"], folder)
+        _carry_out(spark, folder, **record)
+    return True
+
 
-def publish(rows: DataFrame, path: str, file_format: str = "parquet", **options) -> str:
-    """Make ``rows`` the only content of the folder ``path``, and return that."""
-    staged = _beside(path, "_staging")
-    filesystem.write_folder(rows, staged, file_format, **options)
-    return _put_in_place(rows.sparkSession, staged, path)
+def finish_commits_at(spark: SparkSession, path: str) -> None:
+    """``finish_commit`` in each folder that ``path`` can be a result of."""
+    for folder in filesystem.enclosing_folders(spark, path, levels=2):
+        finish_commit(spark, folder)
 
 
-def publish_file(rows: DataFrame, path: str, file_format: str, **options) -> str:
-    """Make ``rows`` the single file ``path``. All tasks compute them, but one writes them."""
-    spark, staged = rows.sparkSession, _beside(path, "_staging")
-    gathered = rows.repartition(1)
-    filesystem.write_folder(gathered, staged, file_format, maxRecordsPerFile=0, **options)
-    (part,) = filesystem.names_in(spark, staged, "part-*")
-    return _put_in_place(spark, f"{staged}/{part}", path)
+def has_result(spark: SparkSession, path: str) -> bool:
+    """Whether a committed run has left a result at ``path``."""
+    finish_commits_at(spark, path)
+    return filesystem.exists(spark, path)
 
 
 def read_result(
     spark: SparkSession, path: str, schema: StructType | str | None = None
 ) -> DataFrame:
-    """The Parquet result at ``path``."""
-    if not filesystem.exists(spark, path):
+    """The Parquet result at ``path``, of the last run that was committed."""
+    if not has_result(spark, path):
         raise FileNotFoundError(f"no finished result lies at {path}")
     return spark.read.load(filesystem.literal(path), "parquet", schema)
 
 
-def _put_in_place(spark: SparkSession, staged: str, path: str) -> str:
-    if filesystem.exists(spark, path):
-        filesystem.move(spark, path, _beside(path, "_replaced"))
-    filesystem.move(spark, staged, path)
-    return path
+def publish(
+    rows: DataFrame, destination: Destination, name: str, file_format: str = "parquet", **options
+) -> str:
+    """Write one result, and return its path."""
+    with committing(rows.sparkSession, destination) as outputs:
+        return outputs.write(rows, name, file_format, **options)
 
 
-def _beside(path: str, hidden_folder: str) -> str:
-    parent, slash, name = path.rpartition("/")
-    stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
-    return f"{parent}{slash}{hidden_folder}/{stamp}-{uuid.uuid4().hex[:8]}-{name}"
+def _carry_out(spark: SparkSession, folder: str, run: str, old: list[str], new: list[str]) -> None:
+    """Make those renames of a record that are still due. Each leaves a lasting sign of itself."""
+    staging, replaced = f"{folder}/_staging/{run}", f"{folder}/_replaced/{run}"
+    for name in old:
+        is_pending = name not in new or filesystem.exists(spark, f"{staging}/{name}")
+        if is_pending and filesystem.exists(spark, f"{folder}/{name}"):
+            filesystem.move(spark, f"{folder}/{name}", f"{replaced}/{name}")
+    for name in new:
+        if filesystem.exists(spark, f"{staging}/{name}"):
+            filesystem.move(spark, f"{staging}/{name}", f"{folder}/{name}")
+    filesystem.move(spark, f"{folder}/{COMMIT_RECORD}", f"{replaced}/{COMMIT_RECORD}")

@@ -12,6 +12,7 @@ from hoopcast.runtime import concurrently
 from hoopcast.settings import DEFAULTS, Settings
 from hoopcast.sources.inputs import Inputs
 from hoopcast.sources.models import has_model, load_features, load_model, save_features, save_model
+from hoopcast.sources.results import committing
 from hoopcast.sources.stores import AppendTable
 from hoopcast.streaming.job import StreamJob
 
@@ -19,18 +20,20 @@ from hoopcast.streaming.job import StreamJob
 def prepare_scoring(inputs: Inputs, folder: str, settings: Settings = DEFAULTS) -> None:
     """Store in ``folder`` all that a ``ScoringStream`` reads: finished features and a model.
 
-    The model is written last. A folder that has one is left alone, so that a stream resumes with
-    the model it started with.
+    Both are committed together. A folder that has a model is left alone, so that a stream resumes
+    with the model it started with.
     """
-    if has_model(inputs.spark, folder):
+    spark = inputs.spark
+    if has_model(spark, folder):
         return
     plan = FeaturePlan(inputs, settings)
+    with committing(spark, folder) as outputs:
 
-    def store_features() -> None:
-        save_features(inputs.spark, FeatureTimelines.of(plan.totals(), settings), folder)
+        def store_features() -> None:
+            save_features(spark, FeatureTimelines.of(plan.totals(), settings), outputs)
 
-    model, _ = concurrently(inputs.spark, [plan.fit, store_features])
-    save_model(inputs.spark, model, settings, folder)
+        model, _ = concurrently(spark, [plan.fit, store_features])
+        save_model(spark, model, settings, outputs)
 
 
 class ScoringStream(StreamJob):

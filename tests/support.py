@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import threading
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.queries.catalog import Query, expected_sql
 from hoopcast.schemas import TABLE_SCHEMAS
+from hoopcast.sources import filesystem
 from hoopcast.sources.filesystem import SUCCESS_MARKER
 from hoopcast.sources.stores import AppendTable
 from tests.columns import COLUMNS
@@ -99,6 +101,25 @@ def stopping_at(table: str, part: str = "") -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stopping_after(n_steps: int) -> Iterator[None]:
+    """Let a job make so many writes and renames, and stop it at the next, as if it were killed."""
+    steps = itertools.count()
+
+    def guarded(action):
+        def act(*arguments, **options):
+            if next(steps) >= n_steps:
+                raise Stop
+            return action(*arguments, **options)
+
+        return act
+
+    with ExitStack() as patches:
+        for action in (filesystem.write_folder, filesystem.write_text, filesystem.move):
+            patches.enter_context(mock.patch.object(filesystem, action.__name__, guarded(action)))
+        yield
+
+
 @contextmanager
 def losing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Lose all shuffle output once during every job, as if the machine that held it had gone.

@@ -3,10 +3,10 @@
 import pytest
 
 from hoopcast import cli
-from hoopcast.plans.importing import import_files
+from hoopcast.plans.importing import import_files, imported_annotations
 from hoopcast.runtime import session_settings
 from hoopcast.schemas import GAME_FIELDS
-from hoopcast.sources.csv_inputs import UnreadableInputError
+from hoopcast.sources.csv_records import UnreadableInputError
 from hoopcast.sources.inputs import Inputs
 from tests import league
 
@@ -48,6 +48,34 @@ def test_quoted_fields_may_span_lines_and_blocks(spark, tmp_path):
     assert sorted(ranks.select("team_id", "system_name").collect()) == list(enumerate(names))
 
 
+def test_annotations_are_kept_as_typed_beside_rows_that_a_forecast_can_read(spark, tmp_path):
+    (tmp_path / "tourney_entries.csv").mkdir()
+    files = {
+        "tourney_entries.csv/a.csv": "Coach's Height,Reason,Season,TeamID,Seed\r\n"
+        '5\'11","a\r,""\r\n\nb",2018,1,W01\r\n NA ,"NA",2018,2,Wxx\r\n',
+        "tourney_entries.csv/b.csv": "Seed,TeamID,Season\nX02,3,2018",
+        "matchup_requests.csv": 'ID,Reason\n,no id\n2018_1_3,say "yes"',
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    stored, kinds = str(tmp_path / "out"), ["entries", "requests"]
+    kept = ["--annotations", "Coach's Height", "Reason"]
+    cli.main(["import", str(tmp_path), stored, "--kinds", *kinds, *kept])
+
+    notes = imported_annotations(spark, stored, kinds)
+    assert notes.columns[-2:] == ["coach_s_height", "reason"]
+    assert set(notes.collect()) == {
+        ("entries", 2018, 1, "W01", "5'11\"", 'a\r,"\r\n\nb'),
+        ("entries", 2018, 2, "Wxx", " NA ", None),
+        ("entries", 2018, 3, "X02", None, None),
+        ("requests", None, None, None, None, "no id"),
+        ("requests", None, None, "2018_1_3", None, 'say "yes"'),
+    }
+    assert sorted(Inputs(spark, stored).seeds.collect()) == [(2018, 1, 1), (2018, 3, 2)]
+    with pytest.raises(ValueError, match="names of their own"):
+        import_files(Inputs(spark, str(tmp_path)), stored, kinds, annotations=["SEASON"])
+
+
 @pytest.mark.parametrize(
     "text, complaint",
     [
@@ -55,7 +83,7 @@ def test_quoted_fields_may_span_lines_and_blocks(spark, tmp_path):
         (GAMES.splitlines()[0].replace("WFGM,", ""), "missing_column: WFGM"),
         ("", "missing_column"),
         (GAMES + "2018,2,1", "field_count: 2018,2,1"),
-        (GAMES.replace(",N,", ',"N,') + GAMES, "field_count"),
+        (GAMES.replace(",N,", ',"N,') + GAMES, "open_quote: the quote that opens on line 2 "),
         (GAMES.replace("2018", "NA"), "missing_key"),
     ],
     ids=["header", "header only", "empty", "cut line", "stray quote", "no season"],

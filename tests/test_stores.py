@@ -96,15 +96,17 @@ def test_a_rerun_replaces_a_result_and_removes_no_file(spark, tmp_path, single_f
 
 
 def test_a_failed_run_leaves_the_previous_result_in_force(spark, tmp_path):
-    path = str(tmp_path / "odd [name]")
+    place = str(tmp_path), "odd [name]"
+    path = "/".join(place)
     with pytest.raises(FileNotFoundError):
         read_result(spark, path)
-    publish(small_table(spark, [(1, 1)], SCHEMA), path)
+    publish(small_table(spark, [(1, 1)], SCHEMA), *place)
+    failing = spark.range(1, numPartitions=1).selectExpr("id AS team_id", "1 / id AS wins")
     with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
-        publish(spark.range(1, numPartitions=1).selectExpr("id AS team_id", "1 / id AS wins"), path)
+        publish(failing, *place)
     assert read_result(spark, path).collect() == [(1, 1)]
 
-    publish(small_table(spark, [(2, 2)], SCHEMA), path)
+    publish(small_table(spark, [(2, 2)], SCHEMA), *place)
     assert read_result(spark, path).collect() == [(2, 2)]
 
 
