@@ -1,6 +1,7 @@
 """The win model: forecasts, backtests and experiments."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +16,14 @@ from hoopcast.operators.validation import FOLD_SCORE_SCHEMA, assign_folds
 from hoopcast.plans import refreshing
 from hoopcast.plans.experiments import Backtests, run_backtests
 from hoopcast.plans.forecast import Outcome, run_forecast, run_scoring, unusable_input
+from hoopcast.plans.releases import ReleaseStore, compare_releases
 from hoopcast.plans.training import FeaturePlan
-from hoopcast.runtime import scratch_folder, small_table
+from hoopcast.runtime import concurrently, scratch_folder, small_table
 from hoopcast.schemas import TOURNEY
 from hoopcast.settings import AS_WRITTEN, DEFAULTS, HORIZONS, Settings
 from hoopcast.sources.inputs import Inputs
 from hoopcast.sources.models import save_model
+from hoopcast.sources.results import read_result
 
 _LAST_PLAYED = DEFAULTS.competition_season - 1
 _BACKTEST = replace(DEFAULTS, predict_season=_LAST_PLAYED)
@@ -45,6 +48,14 @@ def refresh_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.scored.selectExpr("* EXCEPT (pred)", f"{double(outcome.model.c)} AS c", "pred")
 
 
+def forecast_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast and its refresh as two releases: how far new data and retraining moved each."""
+    inputs, store = Inputs(spark, data_dir), ReleaseStore(spark, scratch_folder(spark, "releases"))
+    refresh = partial(refreshing.refreshed_inputs, inputs, scratch_folder(spark, "refresh"))
+    first, refreshed = concurrently(spark, [partial(store.publish, inputs), refresh])
+    return compare_releases(first, store.publish(refreshed))
+
+
 def backtest_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log loss on the last tournament played, of a model trained on the seasons before it."""
     return _run(spark, data_dir, _BACKTEST).result
@@ -184,8 +195,8 @@ def _run(spark: SparkSession, data_dir: str, settings: Settings) -> Outcome:
 
 def _saved_weights(inputs: Inputs, settings: Settings) -> DataFrame:
     model = FeaturePlan(inputs, settings).fit()
-    saved = save_model(inputs.spark, model, settings, scratch_folder(inputs.spark, "model"))
-    return saved.select("term", "weight", "c")
+    path = save_model(inputs.spark, model, settings, scratch_folder(inputs.spark, "model"))
+    return read_result(inputs.spark, path).select("term", "weight", "c")
 
 
 def _score_from_saved_model(inputs: Inputs) -> Outcome:

@@ -12,6 +12,10 @@ COLUMNS = {
         "team2_pie_last double, team2_pts_mean2 double, team2_pie_mean2 double, "
         "team2_ordinal_rank double, c double, pred double"
     ),
+    "forecast_releases": (
+        "matchup_id string, is_new boolean, changed_features int, old_pred double, "
+        "carried_pred double, new_pred double, old_c double, new_c double"
+    ),
     "backtest_tournament": (
         "season int, train_rows bigint, test_rows bigint, c double, log_loss double"
     ),

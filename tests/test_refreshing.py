@@ -1,5 +1,6 @@
 """Consolidated inputs, and the forecast made from them, against applying every change in turn."""
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -10,7 +11,8 @@ from hoopcast.plans.training import FeaturePlan
 from hoopcast.queries import forecasts, loading
 from hoopcast.schemas import ENTRY_FIELDS, GAME_FIELDS, PHASES, RANKING_KEY
 from hoopcast.settings import DEFAULTS
-from hoopcast.sources.csv_inputs import INPUT_KINDS, UnreadableInputError
+from hoopcast.sources.csv_inputs import INPUT_KINDS
+from hoopcast.sources.csv_records import UnreadableInputError
 from hoopcast.sources.inputs import Inputs
 from tests import brute_force, league
 from tests.brute_force import accepted, merged_rankings, stored_rows
@@ -50,6 +52,7 @@ def corrected_dir(tmp_path_factory):
         league.delivery(-1, "regular", league.csv_text(games, GAME_FIELDS), hours=1),
         league.delivery(-2, "entries", league.csv_text(entries, ENTRY_FIELDS)),
         league.delivery(-3, "entries", league.csv_text(entries[:1], ENTRY_FIELDS)),
+        league.delivery(-4, "requests", "ID\n2018_1104_1101\n"),
     ]
     return league.write_tables(tmp_path_factory.mktemp("corrected"), **tables)
 
@@ -71,15 +74,20 @@ def test_every_changed_value_is_logged(spark, corrected_dir):
     assert_query(loading.consolidate_inputs, spark, corrected_dir, wanted)
 
 
-def test_the_refreshed_forecast_is_that_of_the_merged_tables(spark, corrected_dir, tmp_path):
+@pytest.fixture(scope="module")
+def merged_dir(corrected_dir, tmp_path_factory):
+    """The tables that applying every change in turn leads to."""
     tables = {
         INPUT_KINDS[kind].table: list(before_and_after(corrected_dir, kind)[1].values())
         for kind in KEYS
     }
     asked = stored_rows("matchup_requests", corrected_dir) + accepted(corrected_dir, "requests")
     requests = league.requests(*{row["matchup_id"] for row in asked})
-    merged_dir = league.write_tables(tmp_path, matchup_requests=requests, **tables)
+    folder = tmp_path_factory.mktemp("merged")
+    return league.write_tables(folder, matchup_requests=requests, **tables)
+
 
+def test_the_refreshed_forecast_is_that_of_the_merged_tables(spark, corrected_dir, merged_dir):
     tested = brute_force.request_examples(merged_dir, DEFAULTS)
     c = brute_force.best_c(merged_dir, DEFAULTS)
     pred = brute_force.predictions(tested, merged_dir, DEFAULTS, c)
@@ -88,6 +96,24 @@ def test_the_refreshed_forecast_is_that_of_the_merged_tables(spark, corrected_di
     assert_query(forecasts.refresh_forecast, spark, corrected_dir, wanted)
 
 
+def test_releases_tell_new_data_from_retraining(spark, corrected_dir, merged_dir):
+    old, new = (brute_force.request_examples(d, DEFAULTS) for d in (corrected_dir, merged_dir))
+    old_c, new_c = (brute_force.best_c(d, DEFAULTS) for d in (corrected_dir, merged_dir))
+    old_preds = brute_force.predictions(old, corrected_dir, DEFAULTS, old_c)
+    before = dict(zip(old.rows.matchup_id, zip(old.x, old_preds)))
+    carried = brute_force.predictions(new, corrected_dir, DEFAULTS, old_c)
+    new_preds = brute_force.predictions(new, merged_dir, DEFAULTS, new_c)
+    wanted = []
+    for asked, x, carried_pred, new_pred in zip(new.rows.matchup_id, new.x, carried, new_preds):
+        row = {"matchup_id": asked, "is_new": asked not in before, "old_c": old_c, "new_c": new_c}
+        if asked in before:
+            old_x, row["old_pred"] = before[asked]
+            row["changed_features"] = sum(~np.isclose(x, old_x, 0, 1e-9, equal_nan=True))
+        wanted.append(row | {"carried_pred": carried_pred, "new_pred": new_pred})
+    assert {None, 0} < {row.get("changed_features") for row in wanted}
+    assert_query(forecasts.forecast_releases, spark, corrected_dir, wanted)
+
+
 def test_a_correction_reaches_the_features_and_a_rerun_changes_nothing(spark, tmp_path):
     played = league.game(2017, 5, 1, 2)
     source = league.write_tables(
