@@ -24,6 +24,12 @@ def expand(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - offsets_of(sizes)[run]
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indices in all the ranges of these starts and sizes, end to end."""
+    offsets = offsets_of(sizes)
+    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+
+
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before it. The first row does."""
     changed = np.zeros(len(columns[0]), bool)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.functions.expressions import exprs
-from hoopcast.operators.skew import BROADCAST_BYTES, Lookup, attach
+from hoopcast.operators.skew import BROADCAST_BYTES, HotKeys, Lookup, attach
 
 # At this density, about one absent key in two hundred is admitted.
 KEYS_PER_WORD = 4
@@ -52,7 +52,12 @@ class BloomFilter:
         )
 
 
-def attach_to_few(rows: DataFrame, lookup: Lookup, how: str = "left") -> DataFrame:
+def attach_to_few(
+    rows: DataFrame,
+    lookup: Lookup,
+    how: str = "left",
+    find_hot: Callable[[], HotKeys] | None = None,
+) -> DataFrame:
     """A ``left`` or ``left_anti`` join of wide rows, most of which have no match in the lookup.
 
     A lookup that was measured small is broadcast. Otherwise the rows are read twice: those that a
@@ -61,7 +66,7 @@ def attach_to_few(rows: DataFrame, lookup: Lookup, how: str = "left") -> DataFra
     if lookup.fits_broadcast:
         return attach(rows, lookup, how=how)
     known = BloomFilter.of(lookup.table, lookup.keys, lookup.table.count())
-    joined = attach(known.admitted(rows), lookup, how=how)
+    joined = attach(known.admitted(rows), lookup, how=how, find_hot=find_hot)
     return joined.unionByName(known.refused(rows), allowMissingColumns=True)
 
 

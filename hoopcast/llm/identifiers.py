@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from hoopcast.llm.spans import let, located_matches, quoted
+from hoopcast.functions.expressions import quoted
+from hoopcast.llm.spans import let, located_matches
 
 
 @dataclass(frozen=True)

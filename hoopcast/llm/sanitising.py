@@ -27,15 +27,12 @@ from hoopcast.functions.expressions import double, exprs
 from hoopcast.llm.bloom import BloomFilter, attach_to_few
 from hoopcast.llm.identifiers import IDENTIFIER_KINDS, IdentifierKind, identifiers_in
 from hoopcast.llm.spans import excerpt, let, replaced, running, widened
-from hoopcast.llm.tables import stored, stored_and_counted, texts
+from hoopcast.llm.tables import TEXT_KEY, keyed_texts, stored, stored_and_counted, texts
 from hoopcast.operators.skew import Lookup, counted_hot_keys, salted_join
 
 # The kind of the spans that cover revealing terms.
 TERM = "term"
 
-# The hash of the text keeps different texts apart that share an id.
-_TEXT = ("doc_id", "text_hash")
-
 
 @dataclass(frozen=True)
 class Policy:
@@ -107,7 +104,7 @@ def sanitise(docs: DataFrame, terms: DataFrame, policy: Policy = Policy()) -> Da
     repeated rows are each reported. Rows without an id are skipped, other columns are ignored, and
     an empty table gives no rows.
     """
-    corpus = texts(docs).selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
+    corpus = keyed_texts(docs)
     masked = "struct(id.start, id.rank, id.end, id.kind, '[' || id.kind || ']' AS replacement)"
     generalised = (
         f"struct(coalesce(get(next, use.number - 1), 0) AS start, {len(policy.kinds)} AS rank, "
@@ -167,10 +164,11 @@ def _co_occurrences(corpus: DataFrame, policy: Policy) -> DataFrame:
 def _uses(corpus: DataFrame, terms: DataFrame) -> Lookup:
     """Per text with any of the terms, its ``uses``: their ``number`` in it and ``replacement``."""
     terms, n_terms = stored_and_counted(terms.select("term", "replacement"))
-    words = corpus.selectExpr(*_TEXT, f"posexplode({_terms('text')}) AS (number, term)")
+    words = corpus.selectExpr(*TEXT_KEY, f"posexplode({_terms('text')}) AS (number, term)")
     suspects = stored(BloomFilter.of(terms, ["term"], n_terms).admitted(words.where("term != ''")))
-    uses = salted_join(suspects, terms, ["term"], "inner").groupBy(*_TEXT)
-    return Lookup.of(uses.agg(*exprs("collect_set(struct(number, replacement)) AS uses")), *_TEXT)
+    listed = exprs("collect_set(struct(number, replacement)) AS uses")
+    uses = salted_join(suspects, terms, ["term"], "inner").groupBy(*TEXT_KEY).agg(*listed)
+    return Lookup.of(uses, *TEXT_KEY)
 
 
 def _blanked(text: str) -> str:

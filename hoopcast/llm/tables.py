@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopcast.llm.bloom import attach_to_few
 from hoopcast.operators.ordering import with_sort_id
+from hoopcast.operators.skew import HotKeys, Lookup
 from hoopcast.runtime import measured, session_settings, small_table
 
+# What tells rows apart even if different texts share an id.
+TEXT_KEY = ("doc_id", "text_hash")
+
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _MIN_ROWS_PER_TASK = 20_000
 _LOTS = 2**40
@@ -18,11 +23,28 @@ _LOTS = 2**40
 _ROW_BITS = 33
 
 
-def texts(docs: DataFrame) -> DataFrame:
+def texts(docs: DataFrame, *more: Column) -> DataFrame:
     """``doc_id`` and ``text`` of the rows that have an id; the text is valid UTF-8, never null."""
-    return docs.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), valid_text(F.col("text")).alias("text")
-    )
+    doc_id, text = F.col("doc_id").cast("bigint"), valid_text(F.col("text"))
+    named = docs.where("doc_id IS NOT NULL")
+    return named.select(doc_id.alias("doc_id"), text.alias("text"), *more)
+
+
+def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """The ``texts`` with their ``TEXT_KEY``."""
+    return texts(docs, *more).withColumn("text_hash", F.xxhash64("text"))
+
+
+def keyed_documents(docs: DataFrame) -> DataFrame:
+    """The ``TEXT_KEY`` of each row that has an id, and all its columns as one ``document``."""
+    return keyed_texts(docs, F.struct("*").alias("document")).drop("text")
+
+
+def without_texts(
+    docs: DataFrame, keys: Lookup, find_hot: Callable[[], HotKeys] | None = None
+) -> DataFrame:
+    """The rows that have an id and whose ``TEXT_KEY`` is not listed. They are not shuffled."""
+    return attach_to_few(keyed_documents(docs), keys, "left_anti", find_hot).select("document.*")
 
 
 def valid_text(text: Column) -> Column:
@@ -74,7 +96,7 @@ def with_position(rows: DataFrame, order: Sequence[str], n_rows: int | None = No
 
 def drawn(share: float) -> Column:
     """Holds for about this share of all ``doc_id`` values, and for the same ones in every run."""
-    return _lot() < min(share, 1.0) * _LOTS
+    return lot() < min(share, 1.0) * _LOTS
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
@@ -85,7 +107,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
     known = labels.where(F.col(column).isNotNull())
     # Thinning first keeps the final top-k from gathering ``max_rows`` out of every partition.
     thinned = known.where(drawn(2 * max_rows / max(known.count(), 1)))
-    sample = agreed_labels(thinned, column).orderBy(_lot(), "doc_id").limit(max_rows)
+    sample = agreed_labels(thinned, column).orderBy(lot(), "doc_id").limit(max_rows)
     return texts(docs).join(F.broadcast(sample), "doc_id")
 
 
@@ -100,5 +122,6 @@ def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _lot() -> Column:
+def lot() -> Column:
+    """A number that orders the ``doc_id`` values at random, and alike in every run."""
     return F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS))
