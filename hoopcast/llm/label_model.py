@@ -9,6 +9,7 @@ learns the tree and the probabilities from the counts of the distinct vote patte
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,6 +48,9 @@ def fit_label_model(
 
     The fit starts from a majority vote. ``known[label, pattern]`` may count some of the rows whose
     label is known; they keep that label, which ties the hidden class to the intended one.
+
+    Warns:
+        RuntimeWarning: If the posteriors still move after ``MAX_ITERATIONS`` steps.
     """
     known = np.zeros((2, len(counts))) if known is None else known
     unknown = np.maximum(counts - known.sum(axis=0), 0)
@@ -56,8 +60,10 @@ def fit_label_model(
     for _ in range(MAX_ITERATIONS):
         model = _estimate(fired, known + unknown * np.stack([1 - belief, belief]), says)
         belief, before = model.posteriors(fired), belief
-        if np.abs(belief - before).max(initial=0) < _TOLERANCE:
-            break
+        if (move := np.abs(belief - before).max(initial=0)) < _TOLERANCE:
+            return model
+    message = f"the label model has not settled: a posterior still moves by {move:.3g}"
+    warnings.warn(message, RuntimeWarning, stacklevel=2)
     return model
 
 

@@ -9,7 +9,6 @@ import numpy as np
 
 from hoopcast.llm.arrays import sigmoid
 
-MAX_ITERATIONS = 60
 _HISTORY = 8
 _TOLERANCE = 1e-5
 
@@ -33,7 +32,8 @@ def fit_logistic(
 ) -> np.ndarray:
     """The weights with the least cross-entropy plus per-column L2 penalty, found by L-BFGS.
 
-    ``offsets`` are log odds that the rows have already, and that the weights only correct.
+    ``offsets`` are log odds that the rows have already, and that the weights only correct. The fit
+    runs until a step gains no more than the tolerance, which must happen as the loss is positive.
     """
 
     def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
@@ -45,16 +45,15 @@ def fit_logistic(
     weights = np.zeros(len(penalties))
     loss, gradient = evaluate(weights)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_HISTORY)
-    for _ in range(MAX_ITERATIONS):
+    while True:
         step = -_inverse_curvature_times(gradient, history)
         while (tried := evaluate(weights + step))[0] > loss + 1e-4 * gradient @ step + 1e-12:
             step /= 2
         weights += step
-        if loss - tried[0] <= _TOLERANCE * max(loss, 1):
-            break
+        if not loss - tried[0] > _TOLERANCE * max(loss, 1):
+            return weights
         history.append((step, tried[1] - gradient))
         loss, gradient = tried
-    return weights
 
 
 def fit_calibration(log_odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

@@ -25,7 +25,7 @@ from hoopcast.llm.arrays import expand, offsets_of, sigmoid
 from hoopcast.llm.batches import Columns, map_chunks, numbers, text_function
 from hoopcast.llm.label_model import LabelModel, fit_label_model
 from hoopcast.llm.linear import SparseRows, fit_calibration, fit_logistic
-from hoopcast.llm.tables import drawn, labelled_sample, stored, texts
+from hoopcast.llm.tables import drawn, labelled_sample, lot, stored, texts
 from hoopcast.llm.voters import (
     HEAVY_DENSITY,
     PATTERNS,
@@ -169,7 +169,7 @@ def _train(
 
     schema = "doc_id bigint, target double, columns array<int>, values array<float>"
     described = map_chunks(sample, describe, schema)
-    table = described.orderBy("doc_id").limit(bounds.training_rows).toArrow()
+    table = described.orderBy(lot(), "doc_id").limit(bounds.training_rows).toArrow()
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
     row, _ = expand(columns.value_lengths().to_numpy())
     column = columns.flatten().to_numpy().astype(np.intp)

@@ -38,7 +38,6 @@ PATTERNS = {
 
 # Mined terms are whole words, shown as 0, and word beginnings of so many bytes.
 TERM_LENGTHS = (0, 5, 6, 7, 8)
-MAX_MINED_TERMS = 20_000
 # A mined term is at least this many times as frequent in toxic text as in clean text.
 MIN_LIFT = 12.0
 # A list fires from this share of a text's words on, given two different words, and "heavily" at
@@ -146,7 +145,7 @@ def mine_lexicons(examples: DataFrame) -> list[Lexicon]:
 
     This carries the panel into languages and jargon that no list covers. A term counts once per
     different word and document, and of near copies only one counts, so that neither a word said
-    over and over nor a much-copied page makes a term look typical.
+    over and over nor a much-copied page makes a term look typical. Every such term is kept.
     """
 
     def list_terms(chunk: pa.RecordBatch) -> Columns:
@@ -182,8 +181,6 @@ def mine_lexicons(examples: DataFrame) -> list[Lexicon]:
         .selectExpr("kind", "term", f"{surprise} AS surprise")
         # Among so many words, chance alone would rarely give a term that is this surprising.
         .where(f"surprise >= ln({sum(sizes.values()) + 1}) - 2")
-        .orderBy(F.desc("surprise"), "term")
-        .limit(MAX_MINED_TERMS)
     )
     kind, term = numbers(mined.toArrow(), "kind", "term")
     return [
