@@ -9,12 +9,16 @@ from dataclasses import dataclass
 class Template:
     """Wording, of two words or more, that earns a document the label.
 
-    A ``phrase`` must stand word for word. Any other template matches by containment.
+    A ``verbatim`` template must stand word for word. So must a ``phrase``, whose places are counted
+    too. Any other template matches by containment. Those of one ``family`` differ in a few words
+    only, so that a notice matches them all, and compete for it.
     """
 
     label: str
     text: str
     phrase: bool = False
+    verbatim: bool = False
+    family: str | None = None
 
 
 # License names, whose places in a text are counted.
@@ -25,11 +29,37 @@ PHRASES = (
     Template("mit", "MIT License", phrase=True),
 )
 
-# Sentences from the notices that these licenses publish for attaching to a work.
+# Names and marks that are too short to be told from their words in another order.
+NAMES = tuple(
+    Template(label, text, verbatim=True)
+    for label, text in (
+        ("agpl", "GNU Affero General Public License"),
+        ("all-rights-reserved", "All rights reserved."),
+        ("apache-2.0", "Apache License, Version 2.0"),
+        ("cc-by-4.0", "Creative Commons Attribution 4.0"),
+        ("cc-by-nc", "CC BY-NC"),
+        ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+        ("cc-by-nd", "CC BY-ND"),
+        ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
+        ("cc-by-sa", "CC BY-SA"),
+        ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
+        ("cc0", "CC0 1.0 Universal"),
+        ("gpl-2.0", "GNU General Public License, version 2"),
+        ("gpl-3.0", "GNU General Public License, version 3"),
+        ("lgpl", "GNU Lesser General Public License"),
+    )
+)
+
+# The grant that all GNU licenses ask a work to carry.
+_GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the GNU {} Public License as published by the Free Software Foundation, either version {} of "
+    "the License, or (at your option) any later version."
+)
+
+# The notices that these licenses publish for attaching to a work.
 NOTICES = (
-    Template("agpl", "under the terms of the GNU Affero General Public License"),
-    Template("all-rights-reserved", "All rights reserved."),
-    Template("apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    Template("agpl-3.0", _GNU_NOTICE.format("Affero General", "3"), family="gnu"),
     Template(
         "apache-2.0",
         "Unless required by applicable law or agreed to in writing, software distributed under the "
@@ -41,29 +71,17 @@ NOTICES = (
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
     ),
-    Template("cc-by-4.0", "Creative Commons Attribution 4.0"),
-    Template("cc-by-nc", "CC BY-NC"),
-    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    Template("cc-by-nd", "CC BY-ND"),
-    Template("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
-    Template("cc-by-sa", "CC BY-SA"),
-    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    Template("cc0", "CC0 1.0 Universal"),
     Template("cc0", "has waived all copyright and related or neighboring rights to"),
-    Template(
-        "gpl",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation",
-    ),
-    Template("gpl-2.0", "General Public License, version 2"),
-    Template("gpl-3.0", "General Public License, version 3"),
+    Template("gpl-2.0", _GNU_NOTICE.format("General", "2"), family="gnu"),
+    Template("gpl-3.0", _GNU_NOTICE.format("General", "3"), family="gnu"),
     Template(
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies.",
     ),
-    Template("lgpl", "under the terms of the GNU Lesser General Public License"),
+    Template("lgpl-2.1", _GNU_NOTICE.format("Lesser General", "2.1"), family="gnu"),
+    Template("lgpl-3.0", _GNU_NOTICE.format("Lesser General", "3"), family="gnu"),
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -79,4 +97,4 @@ NOTICES = (
     ),
 )
 
-TEMPLATES = PHRASES + NOTICES
+TEMPLATES = PHRASES + NAMES + NOTICES

@@ -50,7 +50,9 @@ def scan_licenses(
 
     * ``n_base``: the places at which a phrase template stands word for word. ``first_word`` and
       ``last_word``: the first and last of their starts, from 0, or null. ``base_labels``: theirs.
-    * ``labels``: those of all matched templates. Labels are distinct, sorted and comma-joined.
+    * ``labels``: those of all matched templates. Labels are distinct, sorted and comma-joined. A
+      template that is not matched in full does not count where a rival of its family matches as
+      well or better, in the same or an overlapping block.
     * ``score``: the highest containment of a matched template, or 0. A containment of exactly
       ``min_containment`` matches.
 
@@ -61,7 +63,7 @@ def scan_licenses(
     """
     join = _TemplateJoin(docs, templates, min_containment)
     found = (
-        join.matches()
+        _unbeaten(join.matches())
         .groupBy(*_TEXT)
         .agg(
             *exprs(
@@ -146,9 +148,10 @@ class _TemplateJoin:
                 f"(block + 2) * {stride} AS block_end",
                 "template",
                 "label",
+                "family",
                 "overlap / size(tokens) AS containment",
                 # A start in the second half belongs to the next block.
-                f"sort_array(filter(starts, start -> start DIV {stride} = block)) AS phrase_starts",
+                f"sort_array(filter(starts, s -> phrase AND s DIV {stride} = block)) phrase_starts",
             )
         )
 
@@ -183,12 +186,16 @@ class _TemplateJoin:
         rows = []
         for number, (template, pairs) in enumerate(self._templates):
             tokens = sorted({ranks[pair] for pair in pairs})
-            share = 1 if template.phrase else self._threshold
+            word_for_word = template.phrase or template.verbatim
+            share = 1 if word_for_word else self._threshold
             needed = max(1, math.ceil(round(share * len(tokens), 9)))
             places = [position * len(ranks) + ranks[pair] for position, pair in enumerate(pairs)]
-            spelling = places if template.phrase else None
-            rows.append((number, template.label, tokens, needed, spelling))
-        schema = "template int, label string, tokens array<int>, needed int, spelling array<bigint>"
+            about = (template.label, template.phrase, template.family)
+            rows.append((number, *about, tokens, needed, places if word_for_word else None))
+        schema = (
+            "template int, label string, phrase boolean, family string, "
+            "tokens array<int>, needed int, spelling array<bigint>"
+        )
         return _literal_table(self._spark, schema, rows)
 
     def _blocks(self, ranks: dict[Pair, int]) -> DataFrame:
@@ -235,6 +242,18 @@ class _TemplateJoin:
         )
 
 
+def _unbeaten(matches: DataFrame) -> DataFrame:
+    """The matches that are full, or better than those of all rivals at the same place."""
+    by_block = f"PARTITION BY {', '.join(_TEXT)} ORDER BY block"
+    nearby = f"{by_block} RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING"
+    beats = "other.family = family AND other.label != label AND other.containment >= containment"
+    return (
+        matches.selectExpr("*", "2 * block_start DIV (block_end - block_start) AS block")
+        .selectExpr("*", f"collect_list(struct(family, label, containment)) OVER ({nearby}) others")
+        .where(f"containment = 1 OR exists(others, other -> {beats}) IS NOT TRUE")
+    )
+
+
 def _pairs(text: str) -> list[Pair]:
     return list(pairwise(re.findall(_WORD, text.translate(str.maketrans(*_LOWER_CASE)))))
 

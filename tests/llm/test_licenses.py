@@ -43,7 +43,7 @@ def test_phrases_are_counted_at_every_place(spark):
         *plain.ODD_TEXTS,
         "gnu general x general public x public license",
         "CC-BY_cc\nby; accc by cc bye",
-        *("x " * gap + "GNU General\nPublic License" for gap in range(25, 75)),
+        *("x " * gap + "GNU General\nPublic License" for gap in range(35, 100)),
         "y " * 200_000 + "mit license",
         *(" ".join(rng.choices(pieces, k=400)) for _ in range(10)),
     ]
@@ -84,6 +84,21 @@ def test_a_rewrapped_and_edited_notice_is_found_without_python(spark, capsys):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
+def test_a_notice_gets_only_the_best_of_the_competing_labels(spark):
+    notice = {each.label: each.text for each in NOTICES}
+    cases = {
+        notice["lgpl-2.1"].replace("program", "library"): "lgpl,lgpl-2.1",
+        notice["agpl-3.0"]: "agpl,agpl-3.0",
+        notice["gpl-2.0"].replace("This program", "Foo"): "gpl,gpl-2.0",
+        notice["gpl-2.0"].replace("2", "1"): "gpl",
+        f"{notice['gpl-2.0']} {notice['lgpl-2.1']}": "gpl,gpl-2.0,lgpl,lgpl-2.1",
+        "GNU General Public License, version 3. Needs libfoo version 2": "gpl,gpl-3.0",
+        **{"x " * gap + notice["gpl-3.0"]: "gpl,gpl-3.0" for gap in range(100)},
+    }
+    scanned = scan_licenses(plain.documents(spark, enumerate(cases))).collect()
+    assert [row.labels for row in sorted(scanned)] == list(cases.values())
+
+
 @pytest.mark.parametrize("templates", [[], [Template("short", "GPL")]])
 def test_unusable_templates_are_refused(spark, templates):
     with pytest.raises(ValueError, match="2 words"):
