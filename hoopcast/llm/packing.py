@@ -1,16 +1,22 @@
 """Packing tokenised documents into training sequences by minimum bin slack.
 
-A document is cut only where it exceeds a sequence. The plan is made from the histogram of piece
-lengths, which has at most ``capacity`` entries however large the corpus is, so one plan covers all
-pieces. Each piece then finds its place from its rank among the pieces of its length.
+The plan is made from the histogram of piece lengths, which has at most ``capacity`` entries however
+large the corpus is, so one plan covers all pieces. Each piece then finds its place from its rank
+among the pieces of its length.
+
+Subset sums fill the windows with whole pieces. Where the lengths do not add up, as when all are
+just over half a window, the emptiest windows are then given up, and their pieces are cut to fill
+the slack of the others. So a document is cut only where it exceeds a sequence or where that saves
+one, and padding stays within ``MAX_PADDING`` and one sequence of the least possible.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,27 +26,55 @@ from pyspark.sql import functions as F
 from hoopcast.functions.expressions import exprs
 from hoopcast.llm.arrays import expand, offsets_of
 from hoopcast.llm.batches import Columns, chunks, map_batches
-from hoopcast.llm.tables import stored, texts, with_position
+from hoopcast.llm.bloom import BloomFilter
+from hoopcast.llm.tables import stored, stored_and_counted, texts, with_position
 from hoopcast.llm.tokenizing import ID_BYTES, Encoder, Vocabulary
 from hoopcast.runtime import small_table
 
 CAPACITY = 2048
+# Slack of up to this share of a sequence is left as padding, rather than filled with a scrap.
+MAX_PADDING = 0.005
 # Larger chunks than usual repeat more of their words.
 _ENCODED_CHUNK_BYTES = 4 << 20
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-_SLOTS = (
-    "slot_length bigint, first_position bigint, end_position bigint, "
-    "first_sequence bigint, per_sequence bigint, first_offset bigint"
-)
+
+Plan = Sequence[tuple[Counter, int]]
+
+
+class _Slot(NamedTuple):
+    """A range of the pieces, in order of length, that stay whole in consecutive sequences."""
+
+    slot_length: int
+    first_position: int
+    end_position: int
+    first_sequence: int
+    per_sequence: int
+    first_offset: int
+
+
+class _Spill(NamedTuple):
+    """A range of pieces, laid end to end, and equal gaps of consecutive sequences that it meets.
+
+    The gaps lie end to end too, ``n_gap_ids`` long, and the pieces begin at ``shift`` along them.
+    """
+
+    slot_length: int
+    first_position: int
+    end_position: int
+    first_sequence: int
+    gap: int
+    n_gap_ids: int
+    shift: int
 
 
 def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY) -> DataFrame:
     """Tokenise the documents and cut each into full pieces of ``capacity`` ids and a rest.
 
     ``start`` counts the document's ids before the piece and ``doc_tokens`` all of them, the end id
-    included. ``ids`` holds little-endian unsigned 32-bit numbers. An empty or null text is one
-    piece with only the end id. Repeated rows each give their pieces.
+    included. ``ids`` holds little-endian unsigned 32-bit numbers, and ``ids_crc32`` is their
+    checksum. An empty or null text is one piece with only the end id. Repeated rows each give their
+    pieces.
 
     Long texts are never truncated. Rows without an id are skipped, other columns are ignored, and
     an empty table gives no rows.
@@ -63,15 +97,20 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY
                 "ids": pa.Array.from_buffers(pa.large_binary(), len(row), [None, *buffers]),
             }
 
-    return map_batches(texts(docs), cut, _PIECES)
+    return map_batches(texts(docs), cut, _PIECES).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids"
+    )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = CAPACITY, max_padding: float = MAX_PADDING
+) -> DataFrame:
     """Give each piece a ``sequence_id`` and an ``offset``; both are gapless from 0.
 
-    Pieces need a ``doc_id``, a ``start`` and a ``length`` from 1 to ``capacity``. Their other
-    columns travel along, so drop ``ids`` beforehand if only the layout is wanted. Equally long
-    pieces take their places in the order of document and start; repeated pieces each get a place.
+    Pieces need a ``doc_id``, a ``start`` and a ``length`` from 1 to ``capacity``, and their other
+    columns travel along. Each part of a piece that is cut gets its own ``start`` and ``length``,
+    and ``ids`` and ``ids_crc32`` if there are any. With a ``max_padding`` of 1, none is cut. Pieces
+    of one length take their places in order of document and start; repeated pieces each get one.
     """
     order = ["length", "doc_id", "start"]
     carried = pieces.drop("sequence_id", "offset")
@@ -83,18 +122,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
-    slots = small_table(pieces.sparkSession, _slots(histogram, capacity), _SLOTS)
-    in_slot = "length = slot_length AND position >= first_position AND position < end_position"
-    places = (
-        with_position(sizes, order)
-        .join(F.broadcast(slots), F.expr(in_slot))
-        .selectExpr(
-            "piece_id",
-            "first_sequence + (position - first_position) DIV per_sequence AS sequence_id",
-            "first_offset + (position - first_position) % per_sequence * length AS offset",
-        )
+    slots, spills = _lay_out(histogram, capacity, max_padding)
+    ranked = with_position(sizes, order)
+    places = _in_ranges(ranked, slots, _Slot).selectExpr(
+        "piece_id",
+        "first_sequence + rank DIV per_sequence AS sequence_id",
+        "first_offset + rank % per_sequence * length AS offset",
     )
-    return held.join(places, "piece_id").select("piece.*", "sequence_id", "offset")
+    whole = held.join(places, "piece_id").select("piece.*", "sequence_id", "offset")
+    if not spills:
+        return whole
+    return whole.union(_cut_to_gaps(held, _in_ranges(ranked, spills, _Spill), capacity))
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
@@ -117,7 +155,7 @@ def assemble_sequences(packed: DataFrame, capacity: int = CAPACITY, pad_id: int
     )
 
 
-def plan_windows(histogram: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
+def plan_windows(histogram: Mapping[int, int], capacity: int) -> Plan:
     """Multisets of lengths that each fill a window, with the number of windows filled that way.
 
     Every window starts with the longest remaining piece, since long pieces are the hardest to
@@ -170,16 +208,91 @@ def fullest_subset(supply: Iterable[tuple[int, int]], room: int) -> Counter:
     return chosen
 
 
-def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
-    """The plan as rows of ``_SLOTS``, which hand out the pieces in order of length."""
+def _windows_kept(plan: Plan, fills: Sequence[int], gaps: Sequence[int]) -> list[int]:
+    """How many windows of each multiset stay, once all are given up that fit the others' gaps."""
+    kept = [repeats for _, repeats in plan]
+    room = sum(gap * repeats for gap, repeats in zip(gaps, kept))
+    for number in sorted(range(len(plan)), key=fills.__getitem__):
+        # A window that goes needs room for its ids, and takes its own gap with it.
+        cost = fills[number] + gaps[number]
+        given_up = min(kept[number], room // cost)
+        kept[number] -= given_up
+        room -= given_up * cost
+    return kept
+
+
+def _lay_out(
+    histogram: Mapping[int, int], capacity: int, max_padding: float
+) -> tuple[list[_Slot], list[_Spill]]:
+    """Hand out the pieces, in order of length, to the windows that stay and to their gaps."""
+    plan = plan_windows(histogram, capacity)
+    fills = [sum(length * copies for length, copies in window.items()) for window, _ in plan]
+    gaps = [capacity - fill if capacity - fill > max_padding * capacity else 0 for fill in fills]
     lengths = sorted(histogram)
     position = dict(zip(lengths, accumulate((histogram[n] for n in lengths), initial=0)))
-    sequence = 0
-    for window, repeats in plan_windows(histogram, capacity):
+    ends = {length: position[length] + histogram[length] for length in lengths}
+
+    slots, open_windows, sequence = [], [], 0
+    for (window, _), gap, kept in zip(plan, gaps, _windows_kept(plan, fills, gaps), strict=True):
         offset = 0
         for length, copies in sorted(window.items(), reverse=True):
             first = position[length]
-            position[length] += repeats * copies
-            yield length, first, position[length], sequence, copies, offset
+            position[length] += kept * copies
+            slots.append(_Slot(length, first, position[length], sequence, copies, offset))
             offset += copies * length
-        sequence += repeats
+        if gap and kept:
+            open_windows.append((gap, sequence, gap * kept))
+        sequence += kept
+
+    # The widest gaps are filled first, which takes the fewest cuts.
+    open_windows.sort()
+    spills, shift = [], 0
+    for length in (n for n in reversed(lengths) if position[n] < ends[n]):
+        n_ids = (ends[length] - position[length]) * length
+        while True:
+            gap, first, n_gap_ids = open_windows[-1]
+            left_over = (length, position[length], ends[length])
+            spills.append(_Spill(*left_over, first, gap, n_gap_ids, shift))
+            if shift + n_ids <= n_gap_ids:
+                break
+            open_windows.pop()
+            shift -= n_gap_ids
+        shift += n_ids
+    return slots, spills
+
+
+def _in_ranges(ranked: DataFrame, rows: Sequence[tuple], kind: type[_Slot | _Spill]) -> DataFrame:
+    """The pieces with each row of the plan whose range holds them, and their ``rank`` in that."""
+    table = small_table(ranked.sparkSession, rows, ", ".join(f"{n} bigint" for n in kind._fields))
+    in_range = "length = slot_length AND position >= first_position AND position < end_position"
+    joined = ranked.join(F.broadcast(table), F.expr(in_range))
+    return joined.selectExpr("*", "position - first_position AS rank")
+
+
+def _cut_to_gaps(held: DataFrame, spilled: DataFrame, capacity: int) -> DataFrame:
+    """The parts of the spilled pieces, one for every gap that a piece reaches into."""
+    parts, n_parts = stored_and_counted(
+        spilled.selectExpr("*", "shift + rank * length AS low")
+        .where("low + length > 0 AND low < n_gap_ids")
+        .selectExpr("*", "least(low + length, n_gap_ids) AS high")
+        .selectExpr("*", "explode(sequence(greatest(low, 0) DIV gap, (high - 1) DIV gap)) AS nth")
+        .selectExpr("*", "greatest(low, nth * gap) AS part_low")
+        .selectExpr(
+            "piece_id",
+            "part_low - low AS skipped",
+            "least(high, (nth + 1) * gap) - part_low AS taken",
+            "first_sequence + nth AS sequence_id",
+            f"{capacity} - gap + part_low % gap AS offset",
+        )
+    )
+    ids = f"substring(piece.ids, int({ID_BYTES} * skipped + 1), int({ID_BYTES} * taken))"
+    changed = {
+        "start": "piece.start + skipped",
+        "length": "taken",
+        "ids": ids,
+        "ids_crc32": f"crc32({ids})",
+    }
+    names = held.schema["piece"].dataType.names
+    columns = ((F.expr(changed[n]) if n in changed else F.col("piece")[n]).alias(n) for n in names)
+    to_cut = BloomFilter.of(parts, ["piece_id"], n_parts).admitted(held)
+    return to_cut.join(parts, "piece_id").select(*columns, "sequence_id", "offset")

@@ -1,6 +1,7 @@
 """The whole pipeline on planted cases, and every query on empty tables."""
 
 import random
+from collections import defaultdict
 
 import pytest
 
@@ -26,6 +27,8 @@ SCHEMAS = {
     "text_crc32 bigint",
     queries.quality_verdicts: "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, "
     "n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, kept boolean, score double",
+    queries.personal_data: "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, "
+    "n_phone bigint, base_sha256 string, spans string, n_term bigint, sanitised_sha256 string",
 }
 SCHEMAS[corpus_pipeline.run] = SCHEMAS[queries.packed_pieces] + ", ids binary"
 
@@ -65,9 +68,13 @@ def test_each_stage_removes_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     texts |= dict(zip((51, 52), kept_parts))
     assert all((r.text, r.n_chars) == (texts[r.doc_id], len(r.text)) for r in docs.collect())
 
-    pieces = queries.standard_pieces(docs)
-    packed = corpus_pipeline.run(spark, folder)
-    assert sorted(packed.select(pieces.columns).collect()) == sorted(pieces.collect())
+    def ids_of(pieces):
+        by_document = defaultdict(bytes)
+        for piece in sorted(pieces.collect()):
+            by_document[piece.doc_id] += piece.ids
+        return by_document
+
+    assert ids_of(corpus_pipeline.run(spark, folder)) == ids_of(queries.standard_pieces(docs))
 
 
 @pytest.fixture(scope="module")
