@@ -11,19 +11,24 @@ are shuffled by those bits, so one shuffle serves both to look their shards up a
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from hoopcast.functions.expressions import exprs
 from hoopcast.llm.tables import stored, stored_and_counted
 from hoopcast.operators.skew import Lookup, counted_hot_keys, for_every_salt, with_origin, with_salt
+from hoopcast.runtime import shuffle_partitions, small_table
 from hoopcast.sources.filesystem import literal, write_folder
 
 MAX_SHARD_BYTES = 16 << 20
 HASH_BITS = 62
+# About the most that one task is given to write, unless a single shard is larger.
+_TASK_BYTES = 64 << 20
 # How many bits beyond those that an even split would need one pass over the sizes looks at.
 _SPARE_BITS = 3
 
@@ -60,21 +65,19 @@ class Directory:
 
 
 def build_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> Directory:
-    """Split buckets until the UTF-8 bytes of each shard's texts are ``max_bytes`` at most.
+    """Split buckets until the rows of each shard take ``max_bytes`` at most, uncompressed.
 
-    A bucket of exactly that size stays whole. A null text counts no bytes, and repeated rows each
-    count. Rows that share an id cannot be parted: if they, or one very long text, exceed the limit,
-    they get a shard of their own, marked ``oversized``. An empty table has one empty shard.
-
-    Rows without an id are skipped, and other columns are ignored.
+    All columns count, but for an earlier ``shard_id``: a text or binary value with its bytes, a
+    null with none, any other value with eight, and a nested one with all that it holds. A bucket of
+    exactly the limit stays whole, and repeated rows each count. Rows that share an id cannot be
+    parted: if they, or one very long text, exceed the limit, they get a shard of their own, marked
+    ``oversized``. Rows without an id are skipped, and an empty table has one empty shard.
     """
     if max_bytes < 1:
         raise ValueError("a shard must be allowed at least one byte")
-    pending = stored(
-        docs.where("doc_id IS NOT NULL").selectExpr(
-            f"{_ADDRESS} AS address", "bigint(coalesce(octet_length(text), 0)) AS n_bytes"
-        )
-    )
+    addressed = _addressed(docs)
+    n_bytes = _size(F.col("document"), addressed.schema["document"].dataType)
+    pending = stored(addressed.select("address", n_bytes.alias("n_bytes")))
     total_bytes = pending.agg(F.sum("n_bytes")).first()[0] or 0
 
     settled = []
@@ -98,37 +101,89 @@ def assign_shards(docs: DataFrame, directory: Directory, gather: bool = False) -
     With ``gather``, each shard's rows come out in one partition. Only an oversized shard with more
     rows than a task's even share, as under an id that a third of all rows have, is spread.
     """
-    n_docs = directory.shards.agg(F.sum("n_docs")).first()[0]
+    n_docs, n_bytes = directory.shards.agg(F.sum("n_docs"), F.sum("n_bytes")).first()
+    n_tasks = max(n_bytes // _TASK_BYTES, shuffle_partitions(docs.sparkSession))
     hot = counted_hot_keys(directory.shards.where("oversized"), ["address"], n_docs, "n_docs")
     # A constant salt would drop out of the join keys and cost a further shuffle.
     keys = ["slot", "salt"] if hot else ["slot"]
     slots = for_every_salt(directory.slots(), ["address"], hot).select(*keys, "shard_id", "depth")
-    addressed = (
-        docs.where("doc_id IS NOT NULL")
-        .drop("shard_id")
-        .selectExpr("struct(*) AS document", f"{_ADDRESS} AS address", "hash(text) AS text_hash")
-        .selectExpr("*", f"shiftright(address, {HASH_BITS - directory.index_bits}) AS slot")
+    addressed = _addressed(docs).selectExpr(
+        "*",
+        "hash(document.text) AS text_hash",
+        f"shiftright(address, {HASH_BITS - directory.index_bits}) AS slot",
     )
     salted = with_salt(with_origin(addressed), ["address"], hot)
     return (
-        (salted.repartition(*keys) if gather else salted)
+        (salted.repartition(n_tasks, *keys) if gather else salted)
         .join(Lookup.of(slots, *keys).hinted(), keys)
         .where(f"shiftright(address, {HASH_BITS} - depth) = shard_id")
         .select("document.*", "shard_id")
     )
 
 
-def write_shards(docs: DataFrame, directory: Directory, folder: str) -> DataFrame:
-    """Write one Parquet file per filled shard, ordered by id, and return the rows as read back.
+def write_shards(docs: DataFrame, directory: Directory, folder: str) -> None:
+    """Write one Parquet file per filled shard, ordered by id.
 
-    The files go to ``<folder>/shards/shard_id=<n>`` and the list of shards to
-    ``<folder>/directory``. Neither may exist yet. An oversized shard may get several files.
+    The files go to ``<folder>/shards/shard_id=<n>``, the list of shards to ``<folder>/directory``
+    and the columns to ``<folder>/schema``. None may exist yet. An oversized shard may get several
+    files.
     """
     assigned = assign_shards(docs, directory, gather=True)
     ordered = assigned.sortWithinPartitions("shard_id", "doc_id")
     write_folder(ordered, f"{folder}/shards", partitionBy="shard_id", compression="zstd")
+    write_folder(assigned.limit(0), f"{folder}/schema")
     write_folder(directory.shards, f"{folder}/directory")
-    return docs.sparkSession.read.schema(assigned.schema).parquet(literal(f"{folder}/shards"))
+
+
+def read_directory(spark: SparkSession, folder: str) -> Directory:
+    """The directory that ``write_shards`` stored."""
+    shards = spark.read.parquet(literal(f"{folder}/directory"))
+    return Directory(shards, shards.agg(F.min("depth")).first()[0])
+
+
+def read_shards(spark: SparkSession, folder: str, which: Column | str = "true") -> DataFrame:
+    """The rows of the stored shards whose row in the directory meets the condition.
+
+    Only the folders of those shards are opened. The many others are not even listed.
+    """
+    wanted = read_directory(spark, folder).shards.where("n_docs > 0").where(which)
+    numbers = wanted.select("shard_id").toArrow()["shard_id"].to_pylist()
+    no_rows = spark.read.parquet(literal(f"{folder}/schema"))
+    if not numbers:
+        return no_rows
+    paths = [literal(f"{folder}/shards/shard_id={number}") for number in numbers]
+    return spark.read.load(paths, "parquet", no_rows.schema, basePath=f"{folder}/shards")
+
+
+def find_documents(spark: SparkSession, folder: str, doc_ids: Iterable[int]) -> DataFrame:
+    """The stored rows with some given ids, read from just the shards that can hold them."""
+    ids = list(doc_ids)
+    asked = small_table(spark, zip(ids), "doc_id bigint").selectExpr("doc_id", "'' AS text")
+    holding = assign_shards(asked, read_directory(spark, folder)).select("shard_id").collect()
+    shards = read_shards(spark, folder, F.col("shard_id").isin([n for (n,) in holding]))
+    return shards.where(F.col("doc_id").isin(ids))
+
+
+def _addressed(docs: DataFrame) -> DataFrame:
+    named = docs.where("doc_id IS NOT NULL").drop("shard_id")
+    return named.selectExpr("struct(*) AS document", f"{_ADDRESS} AS address")
+
+
+def _size(value: Column, kind: DataType) -> Column:
+    none = F.lit(0).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            size = F.octet_length(value)
+        case StructType():
+            size = sum((_size(value[field.name], field.dataType) for field in kind), none)
+        case ArrayType():
+            size = F.reduce(value, none, lambda total, each: total + _size(each, kind.elementType))
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            size = _size(F.map_entries(value), ArrayType(entry))
+        case _:
+            size = F.when(value.isNotNull(), 8)
+    return F.coalesce(size, none)
 
 
 def _buckets(sizes: DataFrame, top: int, bottom: int, max_bytes: int) -> DataFrame:

@@ -6,15 +6,23 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hoopcast.llm.sharding import assign_shards, build_directory, write_shards
+from hoopcast.llm.sharding import (
+    assign_shards,
+    build_directory,
+    find_documents,
+    read_shards,
+    write_shards,
+)
 from tests.llm import plain
 
 LIMIT = 2_000
+# What a row takes beside its text: the id and the further columns.
+ROW_BYTES = 8 + sum(map(len, plain.CLASHING_COLUMNS))
 
 
 def plain_shards(rows, shard=1):
     """The ids in each shard, found by splitting every oversized bucket on its next bit."""
-    size = sum(len((text or "").encode()) for _, text in rows)
+    size = sum(ROW_BYTES + len((text or "").encode()) for _, text in rows)
     if size <= LIMIT or len({doc_id for doc_id, _ in rows}) == 1:
         return {shard: sorted(doc_id for doc_id, _ in rows)}
     halves = ([], [])
@@ -27,7 +35,8 @@ def plain_shards(rows, shard=1):
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(21)
-    texts = [*plain.ODD_TEXTS, "é" * (LIMIT // 2), *("x" * rng.randrange(120) for _ in range(600))]
+    exactly_full = "é" * 500 + "x" * (LIMIT - ROW_BYTES - 1_000)
+    texts = [*plain.ODD_TEXTS, exactly_full, *("x" * rng.randrange(120) for _ in range(600))]
     return [*enumerate(texts, start=-3), *[(900, "again" * 100)] * 5]
 
 
@@ -41,14 +50,30 @@ def test_only_oversized_buckets_split_and_files_give_the_rows_back(spark, rows,
     even_depth = (sum(row.n_bytes for row in shards) // LIMIT).bit_length()
     assert max(row.depth for row in shards) > even_depth + 3
     assert min(row.depth for row in shards) == directory.index_bits
-    assert sorted(row.n_bytes for row in shards if row.oversized) == [2_500, 5_000]
+    oversized = sorted(row.n_bytes for row in shards if row.oversized)
+    assert oversized == [2_500 + 5 * ROW_BYTES, 5_000 + ROW_BYTES]
 
-    written = write_shards(docs, directory, str(tmp_path))
+    write_shards(docs, directory, str(tmp_path))
+    written = read_shards(spark, str(tmp_path))
     placed = sorted(written.select("shard_id", "doc_id").collect())
     assert placed == [(shard, doc_id) for shard, ids in sorted(wanted.items()) for doc_id in ids]
     assert docs.drop("shard_id").exceptAll(written.drop("shard_id")).count() == 1
     assert len(written.inputFiles()) == sum(map(bool, wanted.values()))
 
+    found = find_documents(spark, str(tmp_path), [0, 900])
+    assert sorted(row.text for row in found.collect()) == ["again" * 100] * 5 + ["one"]
+    assert len(found.inputFiles()) == 2
+
+
+def test_every_column_counts_towards_the_limit(spark):
+    docs = spark.range(40).selectExpr(
+        *("id AS doc_id", "'x' AS text", "repeat('é', 450) AS html", "int(NULL) AS nothing"),
+        "array(struct(X'0102', 1), NULL) AS nested",
+        "map('key', array('a', 'bc')) AS labels",
+    )
+    sizes = [row.n_bytes for row in build_directory(docs, LIMIT).shards.collect()]
+    assert sum(sizes) == 40 * (8 + 1 + 900 + 10 + 6) and max(sizes) <= LIMIT
+
 
 def test_a_growing_corpus_moves_rows_only_into_halves_of_their_shard(spark, rows):
     def shard_of(known):
