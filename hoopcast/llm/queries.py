@@ -12,12 +12,14 @@ from hoopcast.llm.packing import cut_pieces, pack_pieces
 from hoopcast.llm.quality import fit_quality_model, judge_quality
 from hoopcast.llm.repeats import remove_repeats
 from hoopcast.llm.resampling import fit_log_ratios, gumbel_top_k, importance_weights
+from hoopcast.llm.revisits import resolve_revisits
 from hoopcast.llm.sanitising import TERM, revealing_terms, sanitise
-from hoopcast.llm.sharding import build_directory, write_shards
+from hoopcast.llm.sharding import build_directory, read_shards, write_shards
 from hoopcast.llm.simhash import near_duplicate_groups
 from hoopcast.llm.tables import agreed_labels
 from hoopcast.llm.tokenizing import Vocabulary
 from hoopcast.llm.toxicity import fit_toxicity_model, score_toxicity
+from hoopcast.llm.warc import parse_records
 from hoopcast.operators.skew import Lookup
 from hoopcast.runtime import scratch_folder
 from hoopcast.sources.filesystem import literal
@@ -34,6 +36,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal(f"{data_dir}/{name}.parquet"))
 
 
+def revisit_report(raw_records: DataFrame) -> DataFrame:
+    """Every not-modified revisit among some WARC records, with a digest of the content it gets."""
+    return resolve_revisits(parse_records(raw_records)).selectExpr(
+        *("record_id", "url", "captured_at", "outcome", "validator"),
+        *("response_id", "response_at", "status"),
+        r"array_join(transform(headers, h -> h.name || ': ' || h.value), '\n') AS headers",
+        "bigint(length(payload)) AS payload_bytes",
+        "sha2(payload, 256) AS payload_sha256",
+    )
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names, or whose notices it contains."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
@@ -68,20 +81,19 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every tokenised document lies in the training sequences."""
-    return pack_pieces(standard_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
+    return pack_pieces(standard_pieces(read_table(spark, data_dir, "documents"))).drop("ids")
 
 
 def standard_pieces(docs: DataFrame) -> DataFrame:
     """The documents' pieces under the standard vocabulary, with a checksum of their ``ids``."""
     vocabulary = Vocabulary.load(TOKENIZER_FILE, END_OF_DOCUMENT_ID, by_word=True)
-    return cut_pieces(docs, vocabulary).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids"
-    )
+    return cut_pieces(docs, vocabulary)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near duplicates."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "fingerprint", "component_id")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +110,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shards to the shared folder, and list what each file holds."""
     docs = read_table(spark, data_dir, "documents")
-    written = write_shards(docs, build_directory(docs), scratch_folder(spark, "corpus"))
-    return written.selectExpr(
+    folder = scratch_folder(spark, "corpus")
+    write_shards(docs, build_directory(docs), folder)
+    return read_shards(spark, folder).selectExpr(
         "doc_id",
         "shard_id",
         "substring(bin(shard_id), 2) AS hash_prefix",

@@ -10,6 +10,8 @@ _BLANK_LINE = "\r\n\r\n"
 _TRACKING = r"(?i)^(utm_\w+|gclid|fbclid|msclkid)(=|$)"
 # Scheme, host, path and query. Some archives put the URL in angle brackets.
 _URL = r"^<?(?:([A-Za-z][\w+.-]*)://)?(?:[^/?#@]*@)?([^/?#>]*)([^?#>]*)(?:\?([^#>]*))?"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+_UNRESERVED = "[A-Za-z0-9._~-]"
 _HEADER = r"\n([^:\s]+):[ \t]*([^\r]*\S|)"
 
 
@@ -61,17 +63,42 @@ def canonical_url(url: Column) -> Column:
 
     HTTP and HTTPS count as one. The host is lower-cased and loses user, ``www.`` and default port.
     The fragment and tracking parameters go, the other parameters are sorted, and the path keeps
-    its case; an empty one is ``/``.
+    its case; an empty one is ``/``. Escapes and dot segments are normalised as in RFC 3986.
     """
     scheme, host, path, query = (F.regexp_extract(F.trim(url), _URL, n) for n in (1, 2, 3, 4))
     scheme = F.regexp_replace(F.concat(F.lower(scheme), F.lit("://")), "^(https?)?://", "")
     host = F.regexp_replace(F.lower(host), r"^www\.|\.?(:80|:443|:)?$", "")
-    kept = F.filter(F.split(query, "&"), lambda each: (each != "") & ~each.rlike(_TRACKING))
+    parameters = F.split(_plain_escapes(query), "&")
+    kept = F.filter(parameters, lambda each: (each != "") & ~each.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.sort_array(kept), "&"), F.lit(""))
-    resource = F.concat_ws("?", F.regexp_replace(path, "^$", "/"), query)
+    resource = F.concat_ws("?", _without_dot_segments(_plain_escapes(path)), query)
     return F.concat(scheme, F.nullif(host, F.lit("")), resource)
 
 
+def _plain_escapes(text: Column) -> Column:
+    """Decode the escapes of unreserved characters, and write all others in upper case."""
+
+    def normalised(piece: Column) -> Column:
+        digits = F.upper(F.substring(piece, 2, 2))
+        character = F.char(F.conv(digits, 16, 10).cast("int"))
+        escape = F.when(character.rlike(_UNRESERVED), character)
+        plain = F.concat(escape.otherwise(F.concat(F.lit("%"), digits)), F.substr(piece, F.lit(4)))
+        return F.when(piece.rlike(f"^{_ESCAPE}"), plain).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(text, f"(?={_ESCAPE})"), normalised), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """Resolve ``.`` and ``..``. A path that ends in either names a folder, and so ends in ``/``."""
+
+    def step(resolved: Column, segment: Column) -> Column:
+        up = F.when(segment == "..", F.regexp_replace(resolved, r"/[^/]*+\z", ""))
+        return up.when(segment == ".", resolved).otherwise(F.concat_ws("/", resolved, segment))
+
+    segments = F.split(F.substr(F.regexp_replace(path, r"(/\.\.?)\z", "$1/"), F.lit(2)), "/")
+    return F.reduce(segments, F.lit(""), step)
+
+
 def _field(name: str) -> Column:
     value = F.regexp_extract("warc_head", rf"(?i)\n{name}:[ \t]*([^\r]*)", 1)
     return F.nullif(F.rtrim(value), F.lit(""))

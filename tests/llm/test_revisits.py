@@ -1,9 +1,11 @@
 """Revisit resolution on hand-worked records, and its as-of join against a plain search."""
 
 import random
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
+from hoopcast.llm.queries import revisit_report
 from hoopcast.llm.revisits import resolve_revisits
 from hoopcast.llm.warc import canonical_url, parse_records
 from hoopcast.runtime import small_table
@@ -40,6 +42,11 @@ def test_canonical_urls(spark):
         "http://example.org:8080/?ref=a@b": "example.org:8080/?ref=a@b",
         "ftp://example.org/f": "ftp://example.org/f",
         "example.org/x": "example.org/x",
+        **dict.fromkeys(("a.org/%7Eme?%41=1", "a.org/%7eme?A=%31"), "a.org/~me?A=1"),
+        "a.org/%2f%c3%a9%257e%zz%": "a.org/%2F%C3%A9%257e%zz%",
+        **dict.fromkeys(("a.org/x/../y", "a.org/../a/./b/%2E%2E/../y"), "a.org/y"),
+        **dict.fromkeys(("a.org/x//..", "a.org/x/.", "a.org/x/y/.."), "a.org/x/"),
+        "a.org//..x/...": "a.org//..x/...",
         "/no/host": None,
         "": None,
         None: None,
@@ -127,3 +134,14 @@ def test_a_hot_url_is_looked_up_across_slices(spark, as_if_large, monkeypatch):
     rows = resolved(spark, records)
     assert len(rows) == len(wanted)
     assert {row.record_id: row.payload and row.payload.decode() for row in rows} == wanted
+
+
+def test_the_report_gives_merged_headers_and_a_digest_of_the_payload(spark):
+    records = [
+        record("full", "a.org/%7Ex/../y", 1, 200, ['ETag: "a"', "Age: 1"], b"body"),
+        record("again", "a.org/y", 2, 304, ['ETag: "a"', "Age: 2"]),
+    ]
+    (row,) = revisit_report(small_table(spark, zip(records), "record binary")).collect()
+    assert (row.record_id, row.outcome, row.response_id) == ("again", "resolved", "full")
+    assert sorted(row.headers.splitlines()) == ["Age: 2", 'ETag: "a"']
+    assert row[-2:] == (4, sha256(b"body").hexdigest())
