@@ -37,7 +37,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of copies and near copies.
 
-    Texts without words form one group, and of a repeated row one stays.
+    Texts without words, empty and null ones too, form one group, and of a repeated row one stays.
+    Different texts under one id are judged apart; if they tie in a group, the lower hash stays.
     """
     return keep_one_per_group(docs, near_duplicate_groups(docs))
 
@@ -53,7 +54,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that leak an item of the benchmark.
 
-    Empty and null texts stay, and repeated rows stay or go together.
+    Empty and null texts stay, repeated rows stay or go together, and different texts under one id
+    are judged apart.
     """
     return drop_contaminated(docs, find_matches(docs, read_table(spark, sf_dir, "benchmark")))
 
