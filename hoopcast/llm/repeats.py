@@ -11,11 +11,14 @@ exactly the repeated windows. The sort is most-significant-digit first, across t
    suffixes, so no collision can change the result.
 4. A crowded bucket, as under a line that a third of all documents share, is sorted in parts. Each
    part passes one suffix of each of its groups on to another round with longer anchors.
+
+Texts are known by their SHA-256. Of identical texts only one enters the sort, and a text is
+shuffled only if a Bloom filter says that something is to be fetched or cut from it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import chain, repeat
 
@@ -36,18 +39,20 @@ from hoopcast.llm.batches import (
     numbers,
     text_function,
 )
+from hoopcast.llm.bloom import BloomFilter, attach_to_few
 from hoopcast.llm.suffixes import cut_stretches, sort_suffixes
 from hoopcast.llm.tables import stored, stored_and_counted
-from hoopcast.operators.skew import counted_hot_keys, salted_join
+from hoopcast.operators.skew import HotKeys, Lookup, counted_hot_keys, salted_join
 
 WINDOW_BYTES = 200
 MAX_BUCKET_BYTES = 64 << 10
 
-# The hash of the text keeps different texts apart that share an id.
-_TEXT = ["doc_id", "text_hash"]
+# The first 128 bits of a text's SHA-256.
+_TEXT = ["digest_high", "digest_low"]
 # A fragment is the ``bytes`` of a text from ``origin`` on: at first the whole text.
 _FRAGMENT = [*_TEXT, "origin"]
-_PLACE = "doc_id bigint, text_hash int, origin int"
+_PLACE = "digest_high bigint, digest_low bigint, origin int"
+_SPANS = "array<struct<start: bigint, end: bigint>>"
 _BUCKET = ["anchor", "part"]
 
 
@@ -66,7 +71,7 @@ def remove_repeats(
     empty table gives no rows.
     """
     contents = _contents(docs.select("doc_id", "text"))
-    cut = _cut_out(contents, _repeated_spans(contents, window, max_bucket_bytes), False)
+    cut = _cut_out(contents, *_repeated_spans(contents, window, max_bucket_bytes), False)
     return cut.selectExpr("doc_id", "bigint(length(bytes)) AS n_bytes", "cut.spans", "cut.kept")
 
 
@@ -83,7 +88,7 @@ def trim_documents(
     is returned as it came.
     """
     contents = _contents(docs)
-    cut = _cut_out(contents, _repeated_spans(contents, window, max_bucket_bytes), True)
+    cut = _cut_out(contents, *_repeated_spans(contents, window, max_bucket_bytes), True)
     text = F.col("cut.kept").cast("string")
     trimmed = F.col("document").withField("text", text)
     if length_column:
@@ -94,8 +99,12 @@ def trim_documents(
 
 
 def _contents(docs: DataFrame) -> DataFrame:
-    return docs.where("doc_id IS NOT NULL").selectExpr(
-        "bigint(doc_id) AS doc_id", "hash(text) AS text_hash", "struct(*) AS document"
+    halves = (f"bigint(conv(substring(digest, {first}, 16), 16, -10))" for first in (1, 17))
+    return (
+        docs.where("doc_id IS NOT NULL")
+        .selectExpr("sha2(coalesce(text, ''), 256) AS digest", "struct(*) AS document")
+        .selectExpr(*halves, "bigint(document.doc_id)", "document")
+        .toDF(*_TEXT, "doc_id", "document")
     )
 
 
@@ -103,50 +112,66 @@ def _with_bytes(contents: DataFrame) -> DataFrame:
     return contents.selectExpr("*", "binary(coalesce(document.text, '')) AS bytes")
 
 
-def _repeated_spans(contents: DataFrame, window: int, max_bucket_bytes: int) -> DataFrame:
-    """Spans from ``origin`` up to ``end``, which may overlap, that cover the repeated windows."""
+def _repeated_spans(
+    contents: DataFrame, window: int, max_bucket_bytes: int
+) -> tuple[DataFrame, HotKeys]:
+    """Spans from ``origin`` up to ``end``, which may overlap, that cover the repeated windows.
+
+    The texts that have very many copies are returned too.
+    """
     if window < 1 or max_bucket_bytes < 8 * window:
         raise ValueError("a window needs at least one byte, and a bucket room for eight windows")
-    # As a constant, the origin would drop out of the join keys and cost a further shuffle.
-    fragments = _with_bytes(contents).selectExpr(*_TEXT, "explode(array(0)) AS origin", "bytes")
-    found = []
+    fragments, keys = _with_bytes(contents).selectExpr(*_TEXT, "0 AS origin", "bytes"), _TEXT
+    stretches, total = _stretches(fragments, window, window // 4 + 1)
+    copied = Lookup.of(
+        stretches.groupBy(*_TEXT)
+        .agg(
+            *exprs(
+                "count_if(start = 0) AS count",
+                "min(row_id) AS first_row_id",
+                f"max(start + n_windows) + {window - 1} AS end",
+            )
+        )
+        .where("count > 1"),
+        *_TEXT,
+    )
+    found = [copied.table.selectExpr(*_TEXT, "0 AS origin", "end")]
+    stretches = attach_to_few(stretches, copied).where("row_id = coalesce(first_row_id, row_id)")
+
     # Once the anchor is the whole window, each part passes on a single suffix, so the rounds end.
-    for anchor_bytes in chain([window // 4 + 1, window - window // 8], repeat(window)):
-        stretches = _shared_stretches(fragments, window, anchor_bytes, max_bucket_bytes)
+    for next_anchor_bytes in chain([window - window // 8], repeat(window)):
+        shared, n_shared = _in_shared_buckets(stretches, total, window, max_bucket_bytes)
+        fetched = _fetched(fragments, shared, n_shared, keys, window)
         schema = f"{_PLACE}, end int, bytes binary"
-        results = map_groups(stretches, _BUCKET, partial(_sort_buckets, window=window), schema)
+        results = map_groups(fetched, _BUCKET, partial(_sort_buckets, window=window), schema)
         results, n_passed_on = stored_and_counted(results, "bytes IS NOT NULL")
         found.append(results.where("bytes IS NULL").drop("bytes"))
         if not n_passed_on:
             break
-        fragments = results.where("bytes IS NOT NULL").drop("end")
-    return reduce(DataFrame.union, found)
+        fragments, keys = results.where("bytes IS NOT NULL").drop("end"), _FRAGMENT
+        stretches, total = _stretches(fragments, window, next_anchor_bytes)
+    return reduce(DataFrame.union, found), counted_hot_keys(copied.table, _TEXT)
 
 
-def _shared_stretches(
-    fragments: DataFrame, window: int, anchor_bytes: int, max_bucket_bytes: int
-) -> DataFrame:
-    """The stretches that may hold a repeat, as fragments with their bucket."""
+def _stretches(fragments: DataFrame, window: int, anchor_bytes: int) -> tuple[DataFrame, int]:
+    """All stretches of the fragments, without their bytes, and their number."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks(batches, "bytes"):
             blocks = list(cut_stretches(*joined_bytes(chunk["bytes"]), window, anchor_bytes))
             if blocks:
                 found = {name: np.concatenate([b[name] for b in blocks]) for name in blocks[0]}
-                yield found | {name: chunk[name].take(found["row"]) for name in _FRAGMENT}
+                yield found | {n: chunk[n].take(found["row"]) for n in (*_FRAGMENT, "row_id")}
 
-    def fetch(chunk: pa.RecordBatch) -> Columns:
-        wanted = pa.RecordBatch.from_struct_array(chunk["wanted"].flatten())
-        row, _ = expand(chunk["wanted"].value_lengths().to_numpy())
-        start, n_windows = numbers(wanted, "start", "n_windows")
-        end = start + n_windows + window - 1
-        # Fragments of a repeated row can share an origin, and then get each other's stretches.
-        own = end <= pc.binary_length(chunk["bytes"]).to_numpy()[row]
-        pieces = _pieces(chunk, row[own], start[own], end[own], with_bytes=True)
-        return pieces | {name: wanted[name].filter(own) for name in (*_BUCKET, "crowded")}
-
-    schema = f"{_PLACE}, start int, n_windows int, anchor bigint, recurs boolean"
-    stretches, total = stored_and_counted(map_batches(fragments, cut, schema))
+    numbered = fragments.selectExpr("*", "monotonically_increasing_id() AS row_id")
+    schema = f"{_PLACE}, row_id bigint, start int, n_windows int, anchor bigint, recurs boolean"
+    return stored_and_counted(map_batches(numbered, cut, schema))
+
+
+def _in_shared_buckets(
+    stretches: DataFrame, total: int, window: int, max_bucket_bytes: int
+) -> tuple[DataFrame, int]:
+    """Each fragment that may hold a repeat, with those stretches as ``wanted``; and how many."""
     n_parts = f"int(ceil(sum(n_windows + {window - 1}) / {max_bucket_bytes})) AS n_parts"
     buckets = stored(
         stretches.groupBy("anchor")
@@ -155,16 +180,28 @@ def _shared_stretches(
         .selectExpr("anchor", "count", "int(least(n_parts, ceil(count / 4))) AS n_parts")
     )
     hot = counted_hot_keys(buckets, ["anchor"], total)
-    part = "int(pmod(xxhash64(doc_id, origin + start), n_parts)) AS part"
-    shared = stored(
-        salted_join(stretches, buckets, ["anchor"], "inner", hot).selectExpr(
-            *_FRAGMENT, "start", "n_windows", "anchor", part, "n_parts > 1 AS crowded"
-        )
-    )
-    listed = exprs("collect_set(struct(start, n_windows, anchor, part, crowded)) AS wanted")
-    wanted = shared.repartition(*_FRAGMENT).groupBy(*_FRAGMENT).agg(*listed)
+    placed = stretches.select(*_FRAGMENT, "start", "n_windows", "anchor")
+    part = "int(pmod(xxhash64(digest_low, origin + start), n_parts)) AS part"
+    wanted = f"collect_list(struct(start, n_windows, anchor, {part}, n_parts > 1 AS crowded))"
+    shared = salted_join(placed, buckets, ["anchor"], "inner", hot).repartition(*_FRAGMENT)
+    return stored_and_counted(shared.groupBy(*_FRAGMENT).agg(*exprs(f"{wanted} AS wanted")))
+
+
+def _fetched(
+    fragments: DataFrame, shared: DataFrame, n_shared: int, keys: Sequence[str], window: int
+) -> DataFrame:
+    """The ``wanted`` stretches as fragments with their bucket. Copies of a text give them once."""
+
+    def fetch(chunk: pa.RecordBatch) -> Columns:
+        wanted = pa.RecordBatch.from_struct_array(chunk["wanted"].flatten())
+        row, _ = expand(chunk["wanted"].value_lengths().to_numpy())
+        start, n_windows = numbers(wanted, "start", "n_windows")
+        pieces = _pieces(chunk, row, start, start + n_windows + window - 1, with_bytes=True)
+        return pieces | {name: wanted[name] for name in (*_BUCKET, "crowded")}
+
+    needed = BloomFilter.of(shared, keys, n_shared).admitted(fragments).dropDuplicates(keys)
     schema = f"{_PLACE}, bytes binary, anchor bigint, part int, crowded boolean"
-    return map_chunks(fragments.join(wanted, _FRAGMENT), fetch, schema, "bytes")
+    return map_chunks(needed.join(shared.select(*keys, "wanted"), keys), fetch, schema, "bytes")
 
 
 def _sort_buckets(stretches: pa.RecordBatch, window: int) -> Columns:
@@ -216,7 +253,9 @@ def _pieces(
     return placed | {name: fragments[name].take(row) for name in _TEXT}
 
 
-def _cut_out(contents: DataFrame, spans: DataFrame, whole_characters: bool) -> DataFrame:
+def _cut_out(
+    contents: DataFrame, spans: DataFrame, hot: HotKeys, whole_characters: bool
+) -> DataFrame:
     """Add to each text its ``bytes`` and the ``cut``: merged spans, kept bytes, whether emptied."""
 
     def cut(chunk: pa.Array, found: pa.Array) -> Columns:
@@ -241,10 +280,14 @@ def _cut_out(contents: DataFrame, spans: DataFrame, whole_characters: bool) -> D
         by_text = pa.ListArray.from_arrays(first_span, merged.to_struct_array())
         return {"spans": by_text, "kept": kept, "emptied": emptied}
 
-    schema = "spans array<struct<start: bigint, end: bigint>>, kept binary, emptied boolean"
-    found = spans.groupBy(*_TEXT).agg(*exprs("sort_array(collect_set(struct(origin, end))) found"))
-    joined = _with_bytes(contents.join(found, _TEXT, "left"))
-    return joined.withColumn("cut", text_function(cut, schema)("bytes", "found"))
+    listed = exprs("sort_array(collect_set(struct(origin, end))) AS found")
+    found, n_found = stored_and_counted(spans.groupBy(*_TEXT).agg(*listed))
+    has_spans = BloomFilter.of(found, _TEXT, n_found)
+    joined = _with_bytes(salted_join(has_spans.admitted(contents), found, _TEXT, hot=hot))
+    cutting = text_function(cut, f"spans {_SPANS}, kept binary, emptied boolean")
+    nothing = f"struct(CAST(array() AS {_SPANS}) AS spans, bytes AS kept, false AS emptied) AS cut"
+    whole = _with_bytes(has_spans.refused(contents)).selectExpr("*", nothing)
+    return joined.withColumn("cut", cutting("bytes", "found")).drop("found").unionByName(whole)
 
 
 def _widen(

@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from hoopcast.llm import repeats
 from hoopcast.llm.repeats import remove_repeats, trim_documents
 from hoopcast.llm.suffixes import sort_suffixes
 from tests.llm import plain
@@ -73,6 +75,17 @@ def test_passages_that_most_documents_share(spark, as_if_large):
     check(spark, [*enumerate(texts), *enumerate(texts[:100])], 200, max_bucket_bytes=8_000)
 
 
+def test_very_many_copies_of_a_row_enter_the_sort_once(spark, monkeypatch):
+    sorted_rows, sort = [], repeats.map_groups
+    monkeypatch.setattr(repeats, "map_groups", lambda *a: sorted_rows.append(a[0]) or sort(*a))
+    text = random.Random(26).randbytes(150).hex()
+    copies = spark.range(100_000).select(F.lit(1).alias("doc_id"), F.lit(text).alias("text"))
+    quoting = spark.range(2, 3).select("id", F.lit(f"<{text[50:]}>"))
+    results = remove_repeats(copies.union(quoting)).groupBy("doc_id", "kept").count()
+    assert sorted(results.collect()) == [(1, b"", 100_000), (2, b"<>", 1)]
+    assert sum(len(row.bytes) for rows in sorted_rows for row in rows.collect()) < 4_000
+
+
 def test_trimmed_documents_keep_whole_characters_and_their_columns(spark):
     shared = "0123456789"
     # é and è share their first byte, and é and ũ their last.
