@@ -43,8 +43,8 @@ class Policy:
         reach: A term occurs with an identifier if it lies within so many characters of it.
         threshold: The disclosure from which a term must go. At 1, only terms go that never occur
             without their entity; lower values also touch documents that hold no identifier.
-        min_contexts: In how many different surroundings of an entity a term must stand. From one
-            alone, every rare word would seem to reveal its neighbour.
+        min_contexts: A term seen in fewer different surroundings of an entity may stand there by
+            chance, and goes only at a disclosure of 1.
         prefix_lengths: The lengths of the beginnings that a term may be generalised to.
     """
 
@@ -76,11 +76,13 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     having = BloomFilter.of(pairs, ["form"], n_pairs).admitted(forms).groupBy("form").count()
     doubt = "ln((count - joint_docs + joint_contexts) / joint_contexts)"
     information = f"ln(({corpus.count()} - entity_docs + entity_contexts) / entity_contexts)"
+    threshold = f"if(joint_contexts < {policy.min_contexts}, 1, {double(policy.threshold)})"
     revealing = stored(
         salted_join(pairs, having, ["form"], "inner")
+        .selectExpr("*", f"1 - try_divide({doubt}, {information}) AS disclosure")
+        .where(f"disclosure >= {threshold}")
         .groupBy("form")
-        .agg(*exprs(f"max(1 - try_divide({doubt}, {information})) AS disclosure"))
-        .where(f"disclosure >= {double(policy.threshold)}")
+        .agg(*exprs("max(disclosure) AS disclosure"))
     )
     shorter = f"filter({_lengths(policy)}, n -> n < length(form))"
     options = f"explode(array_append(transform({shorter}, n -> left(form, n) || '*'), ''))"
@@ -127,7 +129,10 @@ def sanitise(docs: DataFrame, terms: DataFrame, policy: Policy = Policy()) -> Da
 
 
 def _co_occurrences(corpus: DataFrame, policy: Policy) -> DataFrame:
-    """Per entity and ``form`` of a term near it: the documents and contexts of it, and of both."""
+    """Per ``form`` of a term and entity near it: the documents and contexts of that, and of both.
+
+    The entities are not named, so that the many with the same counts give one row.
+    """
     # The text is padded with a space, and each side is cut one character too wide. The outermost
     # pieces, which are either empty or only part of a term, can then always be dropped.
     sides = (
@@ -146,18 +151,16 @@ def _co_occurrences(corpus: DataFrame, policy: Policy) -> DataFrame:
         .groupBy("entity", "terms")
         .agg(*exprs("count(*) AS copies"))
     )
-    entities = stored(
-        contexts.groupBy("entity")
-        .agg(*exprs("count(*) AS entity_contexts", "sum(copies) AS entity_docs"))
-        .where(f"entity_contexts >= {policy.min_contexts}")
-    )
+    mentions = exprs("count(*) AS entity_contexts", "sum(copies) AS entity_docs")
+    entities = stored(contexts.groupBy("entity").agg(*mentions))
     hot = counted_hot_keys(entities, ["entity"], n_contexts, "entity_contexts")
     return (
         salted_join(contexts, entities, ["entity"], "inner", hot)
         .selectExpr(*entities.columns, "copies", f"explode({_forms('terms', policy)}) AS form")
         .groupBy(*entities.columns, "form")
         .agg(*exprs("count(*) AS joint_contexts", "sum(copies) AS joint_docs"))
-        .where(f"joint_contexts >= {policy.min_contexts}")
+        .drop("entity")
+        .distinct()
     )
 
 

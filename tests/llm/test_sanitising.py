@@ -74,10 +74,10 @@ def plain_revealing(texts, policy):
         with_copies = Counter(form for context in all_seen for form in forms(context))
         for form, joint in Counter(f for context in distinct for f in forms(context)).items():
             posterior = joint / (having[form] - with_copies[form] + joint)
-            if joint >= policy.min_contexts:
-                share = math.log(posterior / prior) / math.log(1 / prior)
+            share = math.log(posterior / prior) / math.log(1 / prior)
+            if share >= (policy.threshold if joint >= policy.min_contexts else 1):
                 disclosure[form] = max(disclosure[form], share)
-    risky = {form for form, share in disclosure.items() if share >= policy.threshold}
+    risky = set(disclosure)
 
     def replacement(term):
         options = [term[:n] + "*" for n in policy.prefix_lengths if n < len(term)]
@@ -128,14 +128,15 @@ def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(spark):
         "🙂 IQ@Example.org is where QUIBBLE of Zyxford reads",
         "Quibble, of Zyxford, has iq@example.org",
         "Quibble alone, of all people",
-        *["A hapax stands by 192.0.2.1 in copies"] * 30,
-        *(f"a quiet day of number {n}" for n in range(200)),
+        *["A hapax is by 192.0.2.1 in copies"] * 30,
+        "Mere copies are weak evidence",
+        *(f"ask where in a quiet day of number {n} one is by reads" for n in range(1_500)),
         *plain.ODD_TEXTS,
     ]
     sanitised = check(spark, [*enumerate(texts), (0, texts[0]), (50, "Zyxfordian")], Policy())
-    assert sanitised[0] == "Ask İda qu* of : [email]"
+    assert sanitised[0] == f"Ask {'İ'.lower()}* qu* of : [email]"
     assert sanitised[3] == "qu* alone, of all people"
-    assert sanitised[4] == "A hapax stands by [ip] in copies"
+    assert sanitised[4] == "A  is by [ip] in copies"
     assert sanitised[40] == texts[40]
 
 
@@ -193,4 +194,4 @@ def test_sample_documents(spark, league_dir):
         digests = [sha256(each.encode()).hexdigest() for each in (base, sanitised)]
         by_kind = [counts[kind] for kind in PATTERNS]
         wanted.append((doc_id, *by_kind, digests[0], ",".join(listed), counts["term"], digests[1]))
-    assert sorted(personal_data(spark, league_dir).collect()) == wanted
+    assert sorted(personal_data(spark, league_dir).collect()) == wanted and revealing
