@@ -3,9 +3,18 @@
 import pytest
 
 from hoopcast.llm import queries
+from hoopcast.llm.merkle import build_manifest, verify_documents
 from tests.support import assert_same_rows, losing_shuffles
 
+
+def manifest_proofs(spark, data_dir):
+    docs = queries.read_table(spark, data_dir, "documents")
+    return verify_documents(build_manifest(docs), docs.where("doc_id % 7 > 0")).drop("proof")
+
+
 QUERIES = (
+    manifest_proofs,
+    queries.personal_data,
     queries.importance_sample,
     queries.packed_pieces,
     queries.repeated_passages,

@@ -4,11 +4,14 @@ import math
 import random
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from hoopcast.llm.queries import importance_sample, read_table
+from hoopcast.llm.queries import HELD_OUT, importance_sample, read_table
 from hoopcast.llm.resampling import fit_log_ratios, gumbel_top_k, hashed_ngrams, importance_weights
 from hoopcast.llm.words import Words
 from tests.llm import plain
@@ -57,6 +60,19 @@ def test_draws_follow_the_weights_and_not_the_partitioning(spark):
     assert selected(weights.repartition(5), 0) == set(chosen) != selected(weights, 1)
 
 
+def test_the_drawn_set_is_that_of_a_plain_gumbel_top_k(spark):
+    def key(row):
+        hashed = 42
+        for number in (7, row.doc_id):
+            hashed = xxh64_intdigest(number.to_bytes(8, "little", signed=True), hashed)
+        return row.log_weight - math.log(-math.log(((hashed >> 12) + 0.5) / 2**52))
+
+    weights = spark.range(-500, 500).selectExpr("id doc_id", "1 n_ngrams", "sin(id) log_weight")
+    wanted = sorted(weights.collect(), key=key, reverse=True)[:100]
+    drawn = gumbel_top_k(weights, k=100, seed=7).where("selected").orderBy("draw").collect()
+    assert [row.doc_id for row in drawn] == [row.doc_id for row in wanted]
+
+
 def test_odd_rows_and_an_empty_target(spark):
     rows = [*enumerate(plain.ODD_TEXTS), (3, "one"), (None, "no id"), (8, "long " * 400_000)]
     docs = plain.documents(spark, rows)
@@ -71,3 +87,13 @@ def test_the_sample_prefers_good_documents(spark, league_dir):
     drawn = importance_sample(spark, league_dir).join(labels, "doc_id").toPandas()
     assert drawn.selected[drawn.quality == 1].mean() > 0.95
     assert drawn.selected[drawn.quality == 0].mean() < 0.25
+
+
+def test_it_prefers_good_documents_whose_labels_it_has_not_seen(spark, league_dir, tmp_path):
+    source = Path(league_dir).with_name("sf0.1")
+    labels = read_table(spark, str(source), "labels")
+    labels.where(f"NOT {HELD_OUT}").write.parquet(str(tmp_path / "labels.parquet"))
+    (tmp_path / "documents.parquet").symlink_to(source / "documents.parquet")
+    drawn = importance_sample(spark, str(tmp_path)).join(labels.where(HELD_OUT), "doc_id")
+    shares = dict(drawn.groupBy("quality").agg(F.expr("avg(int(selected))")).collect())
+    assert shares[1] > 0.9 and shares[0] < 0.25
