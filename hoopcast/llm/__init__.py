@@ -7,5 +7,6 @@ The operators take documents as a DataFrame with a ``doc_id`` and a ``text``, an
 * Other columns are never read, whatever their names. Functions that return documents keep them.
 * An empty table gives an empty result with the usual columns.
 
-Each operator says what it makes of ties and of repeated rows.
+Shards and the manifest are about whole rows, and say how they differ. Each operator says what it
+makes of ties and of repeated rows.
 """
