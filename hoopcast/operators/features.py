@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import exprs, in_seasons
 from hoopcast.operators import form, head_to_head
+from hoopcast.operators.season_spans import following_seasons, once_per_span
 from hoopcast.operators.seeds import valid_requests
 from hoopcast.operators.skew import HotKeys, Lookup, attach, counted_hot_keys
-from hoopcast.runtime import concurrently, materialize, shuffle_partitions, widen
+from hoopcast.runtime import concurrently, shuffle_partitions, widen
 from hoopcast.settings import HORIZONS, Settings
 
 MATCHUP_FEATURES = ("team1_seed", "team2_seed", "result_last", "result_mean")
@@ -126,11 +127,8 @@ class SeasonTotals:
             ranks=self.ranks.where(in_seasons(seasons)),
         )
 
-    def turns(self, settings: Settings) -> DataFrame:
-        """Per ``team_id``, the seasons ``as_of`` in which its seed or profile can change.
-
-        From one of them up to the next, the team's history is the same. Rows may repeat.
-        """
+    def team_turns(self, settings: Settings) -> DataFrame:
+        """Per ``team_id``, the seasons ``as_of`` in which its seed or profile can change."""
         look_back = max(HORIZONS[name] or 0 for name in settings.horizons)
         return (
             following_seasons(self.form, ["team_id"], 1, look_back + 1)
@@ -138,11 +136,9 @@ class SeasonTotals:
             .union(following_seasons(self.seeds, ["team_id"], 0, 1))
         )
 
-
-def following_seasons(rows: DataFrame, keys: Sequence[str], first: int, last: int) -> DataFrame:
-    """The keys with each season ``as_of`` that comes ``first`` to ``last`` seasons after theirs."""
-    steps = rows.selectExpr(*keys, "season", f"explode(sequence({first}, {last})) AS step")
-    return steps.selectExpr(*keys, "try_add(season, step) AS as_of").where("as_of IS NOT NULL")
+    def pair_turns(self) -> DataFrame:
+        """Per pair, the seasons ``as_of`` in which its record can change."""
+        return following_seasons(self.wins, head_to_head.PAIR, 1, 2)
 
 
 @dataclass(frozen=True)
@@ -159,11 +155,10 @@ class FeatureTables:
     ) -> FeatureTables:
         """Build the tables for all the sets together, reading history only once."""
         totals = totals.serving(seasons_of(sets))
-        pairs = reduce(DataFrame.union, (s.rows.select("as_of", *head_to_head.PAIR) for s in sets))
         records, profiles = concurrently(
-            pairs.sparkSession,
+            totals.wins.sparkSession,
             [
-                partial(head_to_head.pair_records, totals.wins, pairs, settings),
+                partial(_pair_records, sets, totals, settings),
                 lambda: Lookup.of(team_profiles(sets, totals, settings), *_PROFILE_KEY),
             ],
         )
@@ -247,25 +242,12 @@ def team_profiles(sets: Sequence[Matchups], totals: SeasonTotals, settings: Sett
     """The seed and profile of every team and season that the sets name, and how often each does.
 
     The ``profile_values`` come as one array, which keeps rows narrow however many metrics there
-    are. Requests may name any number of seasons for a team. If they do, each season is first cut
-    back to the start of its span of equal history. A profile is worked out once per span, and the
-    seasons look it up in a join that is spread over all tasks.
+    are.
     """
-    wanted = _appearances(sets)
-    if not any(matchups.far_flung for matchups in sets):
-        return _profiles(wanted, totals, settings)
-
-    wanted = materialize(wanted)
-    turns = totals.turns(settings).groupBy("team_id").agg(*exprs("collect_set(as_of) AS turns"))
-    cut = materialize(
-        _attach_counted(wanted, Lookup.of(turns, "team_id")).selectExpr(
-            *wanted.columns, *(f"{_span_start(s)} AS {s}_span" for s in ("season", "as_of"))
-        )
-    )
-    span_key = ("season_span", "as_of_span", "team_id")
-    spans = cut.select(*span_key).distinct().toDF(*_PROFILE_KEY)
-    by_span = Lookup.of(_profiles(spans, totals, settings), *_PROFILE_KEY).on(*span_key)
-    return _attach_counted(cut, by_span).drop("season_span", "as_of_span")
+    wanted, profiles = _appearances(sets), partial(_profiles, totals=totals, settings=settings)
+    if any(matchups.far_flung for matchups in sets):
+        return once_per_span(wanted, ["season", "as_of"], totals.team_turns(settings), profiles)
+    return profiles(wanted)
 
 
 def gap_report(profiles: DataFrame, matchups: Matchups, settings: Settings) -> DataFrame:
@@ -331,16 +313,21 @@ def _profiles(wanted: DataFrame, totals: SeasonTotals, settings: Settings) -> Da
     )
 
 
-def _span_start(season: str) -> str:
-    """SQL for the last of a team's ``turns`` up to the season, or else a season before them all."""
-    latest = f"array_max(filter(turns, turn -> turn <= {season}))"
-    return f"coalesce({latest}, try_subtract(array_min(turns), 1), 0)"
+def _pair_records(sets: Sequence[Matchups], totals: SeasonTotals, settings: Settings) -> Lookup:
+    """The ``head_to_head.pair_records`` that the sets need."""
 
+    def records(wanted: DataFrame) -> Lookup:
+        return head_to_head.pair_records(totals.wins, wanted, settings)
 
-def _attach_counted(rows: DataFrame, lookup: Lookup) -> DataFrame:
-    """``attach`` for stored rows, whose hot keys are cheap to count exactly."""
-    counts = rows.groupBy(*lookup.keys).count()
-    return attach(rows, lookup, find_hot=partial(counted_hot_keys, counts, lookup.keys))
+    key = ("as_of", *head_to_head.PAIR)
+    pairs = reduce(DataFrame.union, (matchups.rows.select(*key) for matchups in sets))
+    if not any(matchups.far_flung for matchups in sets):
+        return records(pairs)
+    counted = pairs.groupBy(*key).agg(*exprs("count(*) AS n_matchups"))
+    served = once_per_span(
+        counted, ["as_of"], totals.pair_turns(), lambda s: records(s).table.drop("n_matchups")
+    )
+    return Lookup.of(served, *key)
 
 
 def _appearances(sets: Sequence[Matchups]) -> DataFrame:

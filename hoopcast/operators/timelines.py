@@ -13,13 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import exprs
-from hoopcast.operators.features import (
-    Matchups,
-    SeasonTotals,
-    feature_rows,
-    following_seasons,
-    team_profiles,
-)
+from hoopcast.operators.features import Matchups, SeasonTotals, feature_rows, team_profiles
 from hoopcast.operators.head_to_head import PAIR, pair_records
 from hoopcast.operators.skew import Lookup, attach, hot_keys, salted_join
 from hoopcast.settings import Settings
@@ -35,13 +29,12 @@ class FeatureTimelines:
     @classmethod
     def of(cls, totals: SeasonTotals, settings: Settings) -> FeatureTimelines:
         """Work the features out for all seasons in which they can change."""
-        turns = totals.turns(settings).selectExpr(
+        turns = totals.team_turns(settings).selectExpr(
             "as_of", "as_of AS season", "team_id AS first_id", "team_id AS second_id"
         )
         profiles = team_profiles([Matchups("turns", turns, (), range(0), False)], totals, settings)
         values = [name for name in profiles.columns if name == "seed" or name.endswith("profile")]
-        after_meetings = following_seasons(totals.wins, PAIR, 1, 2)
-        records = pair_records(totals.wins, after_meetings, settings).table
+        records = pair_records(totals.wins, totals.pair_turns(), settings).table
         return cls(
             _timelines(profiles.select("team_id", "as_of", *values), ["team_id"]),
             _timelines(records.drop("n_matchups"), PAIR),

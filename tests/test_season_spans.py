@@ -1,11 +1,12 @@
-"""Requests may name any number of seasons for one team."""
+"""Requests may name any number of seasons for one team or pair."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from hoopcast.operators import features
+from hoopcast.operators import features, head_to_head
 from hoopcast.plans.training import FeaturePlan
-from hoopcast.settings import AS_WRITTEN, DEFAULTS, HORIZONS, Settings
+from hoopcast.runtime import PARTITIONS_SETTING, session_settings
+from hoopcast.settings import AS_WRITTEN, HORIZONS, Settings
 from hoopcast.sources.inputs import Inputs
 from tests import league
 from tests.support import assert_same_rows
@@ -28,18 +29,26 @@ def test_cutting_seasons_to_spans_changes_no_feature(spark, odd_dir, monkeypatch
     assert_same_rows(*results)
 
 
-def test_a_million_seasons_of_one_team_do_not_meet_in_one_task(
+def test_a_million_seasons_of_one_pair_do_not_meet_in_one_task(
     spark, odd_dir, as_if_large, monkeypatch
 ):
-    gathered, gather = [], features._profiles
-    monkeypatch.setattr(features, "_profiles", lambda *a: gathered.append(a[0]) or gather(*a))
+    gathered, by_team, by_pair = [], features._profiles, head_to_head.pair_records
+    monkeypatch.setattr(
+        features, "_profiles", lambda rows, **rest: gathered.append(rows) or by_team(rows, **rest)
+    )
+    monkeypatch.setattr(
+        head_to_head, "pair_records", lambda *a: gathered.append(a[1]) or by_pair(*a)
+    )
     ids = spark.range(1_000_000).selectExpr("id || '_1101_1101'")
     plan = FeaturePlan(asking(spark, odd_dir, ids))
-    profiles = features.team_profiles([plan.requests], plan.totals(), DEFAULTS)
-
-    with_history = F.count(F.col("profile")[0])
-    tasks = profiles.groupBy(F.spark_partition_id()).agg(F.count("*"), with_history).collect()
-    _, sizes, known = zip(*tasks)
-    assert (sum(sizes), sum(known)) == (1_000_000, 1_000_000 - 2004)
-    assert max(sizes) < 400_000
-    assert [rows.count() < 30 for rows in gathered] == [True]
+    with session_settings(spark, {PARTITIONS_SETTING: "40"}):
+        tables = plan.tables(plan.requests)
+    assert [rows.count() < 30 for rows in gathered] == [True, True]
+
+    # The team has a history from 2004 on, and first played itself in 2010.
+    expectations = ((tables.profiles, "profile[0]", 2004), (tables.pairs, "low_wins", 2011))
+    for lookup, value, known_from in expectations:
+        counts = F.count("*"), F.count(F.expr(value))
+        _, sizes, known = zip(*lookup.table.groupBy(F.spark_partition_id()).agg(*counts).collect())
+        assert (sum(sizes), sum(known)) == (1_000_000, 1_000_000 - known_from)
+        assert max(sizes) < 150_000
