@@ -50,9 +50,11 @@ def refresh_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast and its refresh as two releases: how far new data and retraining moved each."""
-    inputs, store = Inputs(spark, data_dir), ReleaseStore(spark, scratch_folder(spark, "releases"))
-    refresh = partial(refreshing.refreshed_inputs, inputs, scratch_folder(spark, "refresh"))
-    first, refreshed = concurrently(spark, [partial(store.publish, inputs), refresh])
+    folder = scratch_folder(spark, "releases")
+    store = ReleaseStore(spark, folder)
+    publish = partial(store.publish, Inputs(spark, data_dir))
+    refresh = partial(refreshing.refreshed_inputs, Inputs(spark, data_dir), f"{folder}/stores")
+    first, refreshed = concurrently(spark, [publish, refresh])
     return compare_releases(first, store.publish(refreshed))
 
 

@@ -12,7 +12,7 @@ a run commits its results in three steps:
 If it stops within the third step, the next read or run in that folder carries out the rest of the
 record. Until then other programs may find a result missing, but never an old one beside a new one.
 Spark's readers skip all that starts with an underscore. Renames must be atomic, as they are on HDFS
-and local disks, and one job at a time may write to a folder.
+and local disks, and one job at a time may write to a folder. Any number may read it meanwhile.
 """
 
 from __future__ import annotations
@@ -22,9 +22,12 @@ import logging
 import threading
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
+from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -32,6 +35,8 @@ from hoopcast.sources import filesystem
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 COMMIT_RECORD = "_commit.json"
 
 # The threads of one job must not carry out the same record at once.
@@ -122,9 +127,12 @@ def finish_commit(spark: SparkSession, folder: str) -> bool:
     """Complete the commit of a run that was stopped in ``folder``, and say if there was one."""
     path = f"{folder}/{COMMIT_RECORD}"
     with _COMMITTING:
-        if not filesystem.exists(spark, path):
+        text = _unless_done(
+            partial(filesystem.read_bytes, spark, path), lambda: not filesystem.exists(spark, path)
+        )
+        if text is None:
             return False
-        record = json.loads(filesystem.read_bytes(spark, path))
+        record = json.loads(text)
         if any(".." in name.split("/") for name in (record["run"], *record["old"], *record["new"])):
             raise ValueError(f"{path} names a path outside its folder")
         log.warning("finishing the interrupted commit of run %s in %s", record["run"], folder)
@@ -163,12 +171,31 @@ def publish(
 
 def _carry_out(spark: SparkSession, folder: str, run: str, old: list[str], new: list[str]) -> None:
     """Make those renames of a record that are still due. Each leaves a lasting sign of itself."""
-    staging, replaced = f"{folder}/_staging/{run}", f"{folder}/_replaced/{run}"
+
+    def retire(name: str) -> None:
+        kept = f"{folder}/_replaced/{run}/{name}"
+        move = partial(filesystem.move, spark, f"{folder}/{name}", kept)
+        _unless_done(move, lambda: exists(kept) or not exists(f"{folder}/{name}"))
+
+    def install(name: str) -> None:
+        staged = f"{folder}/_staging/{run}/{name}"
+        move = partial(filesystem.move, spark, staged, f"{folder}/{name}")
+        _unless_done(move, lambda: not exists(staged))
+
+    exists = partial(filesystem.exists, spark)
     for name in old:
-        is_pending = name not in new or filesystem.exists(spark, f"{staging}/{name}")
-        if is_pending and filesystem.exists(spark, f"{folder}/{name}"):
-            filesystem.move(spark, f"{folder}/{name}", f"{replaced}/{name}")
+        if name not in new or exists(f"{folder}/_staging/{run}/{name}"):
+            retire(name)
     for name in new:
-        if filesystem.exists(spark, f"{staging}/{name}"):
-            filesystem.move(spark, f"{staging}/{name}", f"{folder}/{name}")
-    filesystem.move(spark, f"{folder}/{COMMIT_RECORD}", f"{replaced}/{COMMIT_RECORD}")
+        install(name)
+    retire(COMMIT_RECORD)
+
+
+def _unless_done(step: Callable[[], T], is_done: Callable[[], bool]) -> T | None:
+    """Take a step that a reader in another process may take first, even at the last moment."""
+    try:
+        return None if is_done() else step()
+    except (OSError, Py4JJavaError):
+        if not is_done():
+            raise
+        return None

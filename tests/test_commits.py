@@ -18,6 +18,7 @@ from hoopcast.plans.releases import ReleaseStore
 from hoopcast.plans.training import FeaturePlan
 from hoopcast.runtime import small_table
 from hoopcast.settings import Settings
+from hoopcast.sources import filesystem
 from hoopcast.sources.inputs import Inputs
 from hoopcast.sources.models import load_model
 from hoopcast.sources.outputs import read_predictions, read_report, write_predictions
@@ -188,6 +189,27 @@ def test_a_forecast_that_cannot_be_fitted_releases_nothing(spark, tmp_path):
     assert store.numbers() == []
 
 
+@pytest.mark.parametrize("overtaken_at", range(1, 6))
+def test_a_reader_may_finish_a_commit_under_its_writers_hands(
+    spark, tmp_path, monkeypatch, overtaken_at
+):
+    def write(value):
+        with committing(spark, str(tmp_path)) as outputs:
+            for name in "ab":
+                outputs.write(spark.range(value, value + 1, numPartitions=1), name)
+
+    def overtaken_move(*arguments):
+        if next(moves) == overtaken_at:
+            assert finish_commit(spark, str(tmp_path))
+        move(*arguments)
+
+    write(1)
+    moves, move = itertools.count(), filesystem.move
+    monkeypatch.setattr(filesystem, "move", overtaken_move)
+    write(2)
+    assert [pq.read_table(tmp_path / name)["id"].to_pylist() for name in "ab"] == [[2], [2]]
+
+
 def test_a_new_folder_never_replaces_one(spark, tmp_path):
     def add(value):
         with committing(spark, str(tmp_path)) as outputs:
