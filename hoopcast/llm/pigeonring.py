@@ -77,8 +77,13 @@ def ring_chains(free: int, max_distance: int) -> list[list[int]]:
 def _into_buckets(members: DataFrame, chains: Sequence[Sequence[int]]) -> DataFrame:
     """Each member once per chain of its ring, with its ``key`` and the bits that stay ``free``."""
     rows = [(n, each[-1], each[-1] & ~each[_KEY_SEGMENTS - 1]) for n, each in enumerate(chains)]
-    table = small_table(members.sparkSession, rows, "chain int, free bigint, still_free bigint")
-    return members.join(F.broadcast(table), "free").selectExpr(
+    if len({free for _, free, _ in rows}) == 1:
+        ring = ", ".join(f"struct({n} AS chain, {left}L AS still_free)" for n, _, left in rows)
+        placed = members.selectExpr("*", f"inline(array({ring}))")
+    else:
+        table = small_table(members.sparkSession, rows, "chain int, free bigint, still_free bigint")
+        placed = members.join(F.broadcast(table), "free")
+    return placed.selectExpr(
         "node", "fingerprint", "chain", "fingerprint & ~still_free AS key", "still_free AS free"
     )
 

@@ -6,6 +6,8 @@ pigeonring search (``pigeonring``), and documents are grouped by what those link
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,11 +17,19 @@ from xxhash import xxh64_intdigest
 from hoopcast.functions.expressions import exprs
 from hoopcast.llm.arrays import expand, offsets_of
 from hoopcast.llm.batches import Columns, map_chunks
+from hoopcast.llm.bloom import BloomFilter
 from hoopcast.llm.components import connected_components
 from hoopcast.llm.pigeonring import MAX_BUCKET, close_links
-from hoopcast.llm.tables import stored, stored_and_counted, texts
+from hoopcast.llm.tables import (
+    TEXT_KEY,
+    keyed_documents,
+    keyed_texts,
+    stored,
+    stored_and_counted,
+    without_texts,
+)
 from hoopcast.llm.words import split_at_spaces
-from hoopcast.operators.skew import counted_hot_keys, salted_join
+from hoopcast.operators.skew import Lookup, attach, counted_hot_keys, salted_join
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -41,34 +51,60 @@ def near_duplicate_groups(
     without words, or null, has fingerprint zero and is linked like any other. Repeated rows are
     each reported. ``max_bucket`` only bounds the work in a task, and never changes the result.
 
+    A group's text with the smallest id, and on a tie the smallest ``text_hash``, ``is_first``. An
+    id links nothing, so different texts under one id may each be the first of their own group.
+
     Every shingle of a long text counts. Rows without an id are skipped, other columns are ignored,
     and an empty table gives no rows.
     """
 
     def sign(chunk: pa.RecordBatch) -> Columns:
         signed = fingerprints(chunk["text"], shingle_words).view(np.int64)
-        return {"doc_id": chunk["doc_id"], "fingerprint": signed}
+        return {"fingerprint": signed} | {name: chunk[name] for name in TEXT_KEY}
 
     prints, total = stored_and_counted(
-        map_chunks(texts(docs), sign, "doc_id bigint, fingerprint bigint")
-    )
-    classes = stored(
-        prints.groupBy("fingerprint").agg(*exprs("min(doc_id) AS node", "count(*) AS count"))
+        map_chunks(keyed_texts(docs), sign, "doc_id bigint, text_hash bigint, fingerprint bigint")
     )
+    members = exprs("min(struct(doc_id, text_hash)) AS first", "count(*) AS count")
+    classes = stored(prints.groupBy("fingerprint").agg(*members, *exprs("fingerprint AS node")))
     components = connected_components(close_links(classes, max_distance, max_bucket))
-    labels = classes.join(components, "node", "left").selectExpr(
-        "fingerprint", "coalesce(parent, node) AS component_id"
-    )
     hot = counted_hot_keys(classes, ["fingerprint"], total)
-    return salted_join(prints, labels, ["fingerprint"], "inner", hot).selectExpr(
-        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
+    labelled = salted_join(prints, _firsts(classes, components), ["fingerprint"], "inner", hot)
+    return labelled.selectExpr(
+        "doc_id",
+        "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint",
+        "first.doc_id AS component_id",
+        "text_hash",
+        "struct(doc_id, text_hash) = first AS is_first",
     )
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Of each of the ``near_duplicate_groups``, one whole row with the smallest id."""
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Of each of the ``near_duplicate_groups``, one whole row of the text that ``is_first``.
+
+    If several rows have that id and text, the one whose columns come first as JSON is kept. Rows
+    that stay as they are, which most do, are not shuffled.
+    """
+    rows = groups.groupBy(*TEXT_KEY, "is_first").count()
+    surplus = Lookup.of(rows.where("count > 1 OR NOT is_first"), *TEXT_KEY)
+    single = without_texts(docs, surplus, partial(counted_hot_keys, surplus.table, TEXT_KEY))
+    repeated = surplus.where("is_first")
+    if not (n_repeated := repeated.table.count()):
+        return single
+    copies = BloomFilter.of(repeated.table, TEXT_KEY, n_repeated).admitted(keyed_documents(docs))
+    chosen = copies.groupBy(*TEXT_KEY).agg(*exprs("min_by(document, to_json(document)) document"))
+    return single.union(attach(stored(chosen), repeated, how="left_semi").select("document.*"))
+
+
+def _firsts(classes: DataFrame, components: DataFrame) -> DataFrame:
+    """Each distinct ``fingerprint`` with the ``first`` text of its whole component."""
+    rooted = classes.join(components, "node", "left").selectExpr(
+        "fingerprint", "first", "coalesce(parent, node) AS root"
+    )
+    totals = rooted.groupBy("root").agg(*exprs("min(first) AS earliest", "count(*) AS count"))
+    linked = stored(totals.where("count > 1"))
+    joined = salted_join(rooted, linked, ["root"], hot=counted_hot_keys(linked, ["root"]))
+    return joined.selectExpr("fingerprint", "coalesce(earliest, first) AS first")
 
 
 def fingerprints(chunk: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
 from hoopcast.llm.components import LINKS, connected_components
 from hoopcast.llm.pigeonring import close_links, ring_chains
@@ -80,7 +81,18 @@ def test_groups_of_odd_rows_copies_and_near_copies(spark, as_if_large):
 
     groups = near_duplicate_groups(docs)
     wanted = [(n, f"{prints[n]:016x}", component[n]) for n in sorted([*prints, 3])]
-    assert sorted(groups.collect()) == wanted
+    assert sorted(row[:3] for row in groups.collect()) == wanted
     kept = keep_one_per_group(docs, groups)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == sorted(set(component.values()))
+
+
+@pytest.mark.parametrize("order, n_partitions", [(1, 1), (-1, 5)])
+def test_different_texts_under_one_id_are_each_kept_once(spark, order, n_partitions):
+    rows = [(1, "a", 0), (1, "b", 0), (2, "b", 0), (3, "c", 2), (3, "c", 1)]
+    rows += [(4, "d", 0), (4, "D", 0)]
+    docs = small_table(spark, rows[::order], "doc_id bigint, text string, copy int")
+    docs = docs.repartition(n_partitions)
+    kept = keep_one_per_group(docs, near_duplicate_groups(docs)).collect()
+    lower_hash = min("dD", key=lambda text: xxh64_intdigest(text.encode(), 42) ^ 1 << 63)
+    assert sorted(kept) == [(1, "a", 0), (1, "b", 0), (3, "c", 1), (4, lower_hash, 0)]
