@@ -3,24 +3,37 @@
 Each entry's scores are divided by the score that it gets from its own words, so that one threshold
 between 0 and 1 suits short and long entries. The posting lists are cut into blocks at common entry
 numbers (Dimopoulos et al., "Optimizing Top-k Document Retrieval Strategies for Block-Max Indexes",
-2013). That lets the block maxima rule out nearly all blocks for thousands of queries at once,
-before WAND's cursors walk the rest. Every bound is safe: the hits are those of full scoring.
+2013), each with its highest weight. A search has two steps, each for thousands of queries at once:
+
+1. Only the postings of an entry's rarer words are probed, without which it cannot reach the
+   threshold. That rules out nearly all blocks, and never reads the long lists of common words.
+2. In every block that is left, WAND's cursors walk the query's lists. The block maxima pick the
+   pivots, and only an entry at which a pivot comes to rest is scored.
+
+Every bound is safe: the hits are those of full scoring.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 
-from hoopcast.llm.arrays import bounded_runs, distinct, expand, find, offsets_of, run_starts
+from hoopcast.llm.arrays import bounded_runs, distinct, expand, find, offsets_of, ranges, run_starts
 
-_MAX_BOUNDS_AT_ONCE = 1 << 20
+_MAX_POSTINGS_AT_ONCE = 1 << 17
 # Sums of the same weights in another order may differ by this much.
 _ROUNDING = 1e-9
+# The share of the threshold that an entry's unprobed words may make up. More means fewer postings
+# to read, but more blocks left to walk.
+_UNPROBED_SHARE = 0.7
+# Probed weights are rounded up to so many bits, to be sorted in one number with their entries.
+_WEIGHT_BITS = 16
+_FULL_WEIGHT = 1 << _WEIGHT_BITS - 1
+
+# Queries, entries and scores, side by side.
+Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -42,14 +55,6 @@ class Collection:
     entries_with: Callable[[np.ndarray], np.ndarray]
 
 
-@dataclass
-class _Cursor:
-    entry: int
-    place: int
-    end: int
-    block_max: float
-
-
 class BlockMaxIndex:
     """Posting lists of term hashes, with the highest weight of each list in each block."""
 
@@ -58,106 +63,103 @@ class BlockMaxIndex:
     ) -> None:
         """Index entries of these ``lengths``, none of them 0, whose word hashes lie end to end."""
         self._threshold = retrieval.threshold - _ROUNDING
-        self._n_blocks = len(lengths) // retrieval.entries_per_block + 1
+        self._per_block = per_block = retrieval.entries_per_block
         self._terms, term = np.unique(words, return_inverse=True)
-        entry, _ = expand(lengths)
-        postings, frequency = np.unique(term * len(lengths) + entry, return_counts=True)
-        term, self._entry = np.divmod(postings, len(lengths))
+        # A cell is the part of one term's list in one block. A block's cells lie together.
+        block, slot = np.divmod(expand(lengths)[0], per_block)
+        postings, frequency = np.unique_counts((block * len(self._terms) + term) * per_block + slot)
+        cell, self._slot = np.divmod(postings, per_block)
+        block, term = np.divmod(cell, len(self._terms))
+        entry = block * per_block + self._slot
 
         having = collection.entries_with(self._terms)[term]
         rarity = np.log1p((collection.n_entries - having + 0.5) / (having + 0.5))
-        length_norm = 1 - retrieval.b + retrieval.b * lengths[self._entry] / collection.mean_length
+        length_norm = 1 - retrieval.b + retrieval.b * lengths[entry] / collection.mean_length
         weight = rarity * frequency * (retrieval.k1 + 1) / (frequency + retrieval.k1 * length_norm)
-        self._weight = weight / np.bincount(self._entry, weight)[self._entry]
+        self._weight = weight / np.bincount(entry, weight)[entry]
 
-        # A cell is the part of one term's list that lies in one block.
-        block = self._entry // retrieval.entries_per_block
-        first = run_starts(term, block)
-        self._cells = (term * self._n_blocks + block)[first]
-        self._cell_offsets = np.append(first, len(term))
+        first = run_starts(cell)
+        self._cells = cell[first]
+        self._cell_offsets = np.append(first, len(cell))
         self._block_max = np.maximum.reduceat(self._weight, first)
 
-        # An entry's commonest words cannot bring it near the threshold. The first test takes them
-        # as present in every query, and so never has to read their long lists.
-        common = self._commonest(having, retrieval.threshold / 4)
-        common_weight = np.bincount(self._entry, self._weight * common)
-        self._head_start = np.zeros(self._n_blocks)
-        np.maximum.at(self._head_start, block, common_weight[self._entry])
-        rare_max = np.maximum.reduceat(self._weight * ~common, first)
-        rare = first[rare_max > 0]
-        self._rare_max, self._rare_block = rare_max[rare_max > 0], block[rare]
-        self._rare_offsets = offsets_of(np.bincount(term[rare], minlength=len(self._terms)))
+        unprobed = _commonest(entry, having, self._weight, _UNPROBED_SHARE * retrieval.threshold)
+        head_start = np.bincount(entry, self._weight * unprobed)
+        self._needed = (self._threshold - head_start) * _FULL_WEIGHT
+        probed = np.flatnonzero(~unprobed)[np.argsort(term[~unprobed], kind="stable")]
+        rounded = np.ceil(self._weight[probed] * _FULL_WEIGHT).astype(np.int64)
+        self._probes = entry[probed] << _WEIGHT_BITS | rounded
+        self._probe_offsets = offsets_of(np.bincount(term[probed], minlength=len(self._terms)))
 
     def known_terms(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The indices of those word hashes that some entry has, and their term numbers."""
         return find(self._terms, words)
 
-    def search(self, query: np.ndarray, term: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """Every (query, entry, score) at or above the threshold, for (query, term number) pairs.
+    def search(self, query: np.ndarray, term: np.ndarray) -> Iterator[Hits]:
+        """All hits at or above the threshold, in batches, for (query, term number) pairs.
 
         A term counts once per query.
         """
         query, term = np.divmod(distinct(query * len(self._terms) + term), len(self._terms))
         edges = np.append(run_starts(query), len(query))
-        n_cells = self._rare_offsets[term + 1] - self._rare_offsets[term]
-        for low, high in bounded_runs(np.diff(offsets_of(n_cells)[edges]), _MAX_BOUNDS_AT_ONCE):
+        n_probes = self._probe_offsets[term + 1] - self._probe_offsets[term]
+        live = [np.zeros((2, 0), np.int64)]
+        for low, high in bounded_runs(np.diff(offsets_of(n_probes)[edges]), _MAX_POSTINGS_AT_ONCE):
             some = slice(edges[low], edges[high])
-            for number, block in self._live_blocks(query[some], term[some], n_cells[some]):
-                terms = term[slice(*np.searchsorted(query, [number, number + 1]))]
-                for entry, score in self._wand(terms, block):
-                    yield number, entry, score
-
-    def _live_blocks(
-        self, query: np.ndarray, term: np.ndarray, n_cells: np.ndarray
-    ) -> Iterator[tuple[int, int]]:
-        """The (query, block) pairs whose block maxima add up to the threshold."""
-        pair, place = expand(n_cells)
-        cell = self._rare_offsets[term[pair]] + place
-        key = query[pair] * self._n_blocks + self._rare_block[cell]
-        # Sorting keys with their index in the low bits is several times faster than an argsort.
-        index_bits = len(key).bit_length()
-        packed = np.sort(key << index_bits | np.arange(len(key)))
-        key, cell = packed >> index_bits, cell[packed & (1 << index_bits) - 1]
-        first = run_starts(key)
-        query, block = np.divmod(key[first], self._n_blocks)
-        bound = self._head_start[block] + np.add.reduceat(self._rare_max[cell], first)
-        live = bound >= self._threshold
-        return zip(query[live].tolist(), block[live].tolist())
-
-    def _wand(self, terms: np.ndarray, block: int) -> Iterator[tuple[int, float]]:
-        """Walk the terms' lists through one block, scoring only entries at which a pivot rests."""
-        _, cells = find(self._cells, terms * self._n_blocks + block)
-        places, ends = self._cell_offsets[cells], self._cell_offsets[cells + 1]
-        columns = (self._entry[places], places, ends, self._block_max[cells])
-        cursors = [_Cursor(*values) for values in zip(*(each.tolist() for each in columns))]
-        while True:
-            cursors.sort(key=lambda cursor: cursor.entry)
-            reach = list(accumulate(cursor.block_max for cursor in cursors))
-            if not reach or reach[-1] < self._threshold:
-                return
+            live.append(self._live_blocks(query[some], term[some], n_probes[some]))
+
+        asking, block = np.concatenate(live, axis=1)
+        first, end = query.searchsorted(asking), query.searchsorted(asking, "right")
+        for low, high in bounded_runs(end - first, _MAX_POSTINGS_AT_ONCE):
+            walk, place = expand(end[low:high] - first[low:high])
+            wanted = block[low + walk] * len(self._terms) + term[first[low + walk] + place]
+            found, cells = find(self._cells, wanted)
+            for hit, slot, score in self._wand(walk[found], cells, high - low):
+                yield asking[low + hit], block[low + hit] * self._per_block + slot, score
+
+    def _live_blocks(self, query: np.ndarray, term: np.ndarray, n_probes: np.ndarray) -> np.ndarray:
+        """The queries and blocks in which an entry has all it needs from its probed words."""
+        n_entries = len(self._needed)
+        packed = self._probes[ranges(self._probe_offsets[term], n_probes)]
+        packed += np.repeat(query * n_entries << _WEIGHT_BITS, n_probes)
+        packed.sort()
+        first = run_starts(packed >> _WEIGHT_BITS)
+        query, entry = np.divmod(packed[first] >> _WEIGHT_BITS, n_entries)
+        reaches = np.add.reduceat(packed & (1 << _WEIGHT_BITS) - 1, first) >= self._needed[entry]
+        live = np.stack([query[reaches], entry[reaches] // self._per_block])
+        return live[:, run_starts(*live)]
+
+    def _wand(self, walk: np.ndarray, cells: np.ndarray, n_walks: int) -> Iterator[Hits]:
+        """Take many walks, each of one query through one block, in step; a cell is a cursor.
+
+        Yields the walks that have a hit, with its slot in their block and its score.
+        """
+        place, end = self._cell_offsets[cells], self._cell_offsets[cells + 1]
+        block_max, per_block = self._block_max[cells], self._per_block
+        while len(walk):
+            slot = self._slot[place]
+            at_slot = np.bincount(walk * per_block + slot, block_max, n_walks * per_block)
+            reach = at_slot.reshape(n_walks, per_block).cumsum(axis=1)
             # No entry before the pivot is in enough lists to reach the threshold.
-            target = pivot = cursors[bisect_left(reach, self._threshold)].entry
-            if cursors[0].entry == pivot:
-                score = self._weight[[each.place for each in cursors if each.entry == pivot]].sum()
-                if score >= self._threshold:
-                    yield pivot, min(float(score), 1.0)
-                target += 1
-            cursors = [cursor for cursor in cursors if self._advance(cursor, target)]
-
-    def _advance(self, cursor: _Cursor, target: int) -> bool:
-        """Move the cursor to its first entry from ``target`` on, if the block has one."""
-        while cursor.entry < target:
-            cursor.place += 1
-            if cursor.place == cursor.end:
-                return False
-            cursor.entry = self._entry.item(cursor.place)
-        return True
-
-    def _commonest(self, having: np.ndarray, budget: float) -> np.ndarray:
-        """Mark each entry's postings from its commonest term on, up to ``budget`` of weight."""
-        order = np.lexsort((-having, self._entry))
-        # The weights of every entry sum to one, so its number is the sum over all earlier ones.
-        spent = np.cumsum(self._weight[order]) - self._entry[order]
-        common = np.zeros(len(order), bool)
-        common[order] = spent <= budget
-        return common
+            pivot = (reach < self._threshold).sum(axis=1)
+            rests = (reach == 0).sum(axis=1) == pivot
+            scored = rests[walk] & (slot == pivot[walk])
+            score = np.bincount(walk[scored], self._weight[place[scored]], n_walks)
+            hit = np.flatnonzero(score >= self._threshold)
+            yield hit, pivot[hit], np.minimum(score[hit], 1)
+
+            place = place + (scored | (slot < pivot[walk]))
+            going = (place < end) & (pivot[walk] < per_block)
+            walk, place, end, block_max = walk[going], place[going], end[going], block_max[going]
+
+
+def _commonest(
+    entry: np.ndarray, having: np.ndarray, weight: np.ndarray, budget: float
+) -> np.ndarray:
+    """Mark each entry's postings from its commonest term on, up to ``budget`` of weight."""
+    order = np.lexsort((-having, entry))
+    # The weights of every entry sum to one, so its number is the sum over all earlier ones.
+    spent = np.cumsum(weight[order]) - entry[order]
+    common = np.zeros(len(order), bool)
+    common[order] = spent <= budget
+    return common

@@ -1,58 +1,43 @@
 """Finding the training documents that leak benchmark items.
 
 The items are indexed for BM25, and every passage of every document is a query. Passages overlap by
-half and are twice as long as an index entry, so a quoted entry always lies whole in one of them;
-longer items are indexed as several entries. BM25 ignores word order, so each retrieved item is then
-verified by the runs of words that its question and its answer share with the document there.
+half and are twice as long as an index entry, so a quoted entry always lies whole in one of them.
+BM25 ignores word order, so each retrieved item is then verified by the runs of words that its
+question and its answer share with the document (``leaks``).
 
-The index travels to the documents, which are not shuffled. A benchmark too large for that is cut
-into parts of bounded size, each with a scan of its own and with the statistics of the whole.
+The index travels to the documents, which are read and split once and are not shuffled. A large
+benchmark travels in parts of bounded size, which share the statistics of the whole. Neither Spark's
+driver nor a task has more than one part in Python's memory at a time.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopcast.functions.expressions import exprs
-from hoopcast.llm.arrays import distinct, expand, find, offsets_of
-from hoopcast.llm.batches import Columns, map_chunks, numbers
-from hoopcast.llm.bm25 import BlockMaxIndex, Collection, Retrieval
-from hoopcast.llm.tables import stored, texts, valid_text
-from hoopcast.llm.words import Words, gram_hashes
-from hoopcast.runtime import small_table
+from hoopcast.llm.batches import Columns, chunks, map_batches, map_chunks, numbers
+from hoopcast.llm.bm25 import Collection
+from hoopcast.llm.leaks import ITEMS, Leak, Searcher, parse_items
+from hoopcast.llm.tables import TEXT_KEY, keyed_texts, stored, valid_text, without_texts
+from hoopcast.llm.words import Words
+from hoopcast.operators.skew import Lookup, attach
+from hoopcast.runtime import measured, small_table
 
 MAX_INDEX_WORDS = 1_000_000
 
 _MATCHES = (
-    "doc_id bigint, item_id bigint, first_word bigint, score double, "
+    "doc_id bigint, text_hash bigint, item_id bigint, first_word bigint, score double, "
     "question_overlap double, answer_overlap double, leaked boolean"
 )
 
 
-@dataclass(frozen=True)
-class Leak:
-    """What counts as a leak.
-
-    The overlap of a question or an answer is the share of its words that lie in a run of
-    ``run_words`` words which the document has too. An item is leaked if both overlaps reach
-    ``min_overlap``, or if that of the question reaches ``min_question_alone``.
-    """
-
-    retrieval: Retrieval = Retrieval()
-    entry_words: int = 48
-    run_words: int = 4
-    min_overlap: float = 0.5
-    min_question_alone: float = 0.7
-
-
 def find_matches(
     docs: DataFrame,
     items: DataFrame,
@@ -64,175 +49,97 @@ def find_matches(
     """One row per document and retrieved item, with the overlaps and whether it is ``leaked``.
 
     ``items`` has an ``item_id`` and the named columns. Where an item has no answer, the last
-    quarter of its words is taken for one, as in a completion task. Items of fewer than
-    ``run_words`` words, such as empty and null ones, cannot be told from chance and never match.
-    The row describes the passage, from ``first_word`` on, with the highest overlaps, then score,
-    then the earliest. Values exactly at a threshold pass it. Repeated items count once; repeated
-    documents each get their rows, and empty ones none.
+    quarter of its words is taken for one, as in a completion task. Every item with a word is
+    indexed, however short; in a script written without spaces, each character is a word.
+
+    ``score`` is that of the best passage, which starts at ``first_word``; on a tie, the earliest.
+    Values exactly at a threshold pass it. Repeated items count once; repeated documents each get
+    their rows, and empty or null ones none. ``max_index_words`` only bounds the size of a part of
+    the index, and never changes the result.
 
-    Long texts and items are searched whole. Rows without an id are skipped, other columns are
+    Long texts and items are searched whole. Documents without an id are skipped, other columns are
     ignored, and an empty table gives no rows.
     """
-    parsed = stored(_parse_items(items, question, answer, leak))
-    totals = parsed.agg(*exprs("sum(size(entries))", "sum(size(flatten(entries)))"))
-    n_entries, n_words = totals.first()
-    matches = [small_table(docs.sparkSession, [], _MATCHES)]
-    if n_entries:
-        terms = parsed.selectExpr("explode(entries) AS entry").selectExpr(
-            "explode(array_distinct(entry)) AS term"
-        )
-        frequencies = stored(terms.groupBy("term").count())
-        for part in _parts(parsed, n_words, max_index_words):
-            searcher = _Searcher(part, frequencies, n_entries, n_words / n_entries, leak)
-            matches.append(stored(map_chunks(texts(docs), searcher.search, _MATCHES)))
-    return reduce(DataFrame.union, matches)
+    spark = docs.sparkSession
+    parsed = _parsed_items(items, question, answer, leak)
+    parts = [spark.sparkContext.broadcast(s) for s in _searchers(parsed, leak, max_index_words)]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in chunks(batches):
+            words = Words.of(chunk["text"], by_character=True)
+            hashes = words.hashes()
+            for part in parts:
+                found = (part.value if len(parts) == 1 else _uncached(part)).search(words, hashes)
+                yield found | {name: chunk[name].take(found["row"]) for name in TEXT_KEY}
+
+    if not parts:
+        return small_table(spark, [], _MATCHES)
+    return stored(map_batches(keyed_texts(docs), search, _MATCHES))
 
 
 def flag_documents(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """One row per document: whether it is ``contaminated``, by which ``item_ids``, and how far.
 
-    Score and overlaps are the highest among its leaked items, and 0 for a clean document.
+    Score and overlaps are the highest among its leaked items, and 0 for a clean document. Different
+    texts under one id are judged apart.
     """
     measures = ("score", "question_overlap", "answer_overlap")
     leaks = (
         matches.where("leaked")
-        .groupBy("doc_id")
+        .groupBy(*TEXT_KEY)
         .agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
             *(F.max(name).alias(name) for name in measures),
         )
     )
-    return (
-        texts(docs)
-        .join(leaks, "doc_id", "left")
-        .selectExpr(
-            "doc_id",
-            "item_ids IS NOT NULL AS contaminated",
-            "coalesce(item_ids, array()) AS item_ids",
-            *(f"coalesce({name}, 0d) AS {name}" for name in measures),
-        )
+    return attach(keyed_texts(docs).drop("text"), Lookup.of(leaks, *TEXT_KEY)).selectExpr(
+        "doc_id",
+        "item_ids IS NOT NULL AS contaminated",
+        "coalesce(item_ids, array()) AS item_ids",
+        *(f"coalesce({name}, 0d) AS {name}" for name in measures),
     )
 
 
 def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that leak no item."""
-    leaking = matches.where("leaked").select("doc_id")
-    return docs.where("doc_id IS NOT NULL").join(leaking, "doc_id", "left_anti")
-
-
-class _Searcher:
-    """The index of some items, and their words for verifying what it retrieves."""
-
-    def __init__(
-        self, part: DataFrame, frequencies: DataFrame, n_entries: int, mean_words: float, leak: Leak
-    ) -> None:
-        items = part.toArrow().sort_by("digest")
-        entries = items["entries"].combine_chunks()
-        lengths = entries.flatten().value_lengths().to_numpy()
-        entries_per_item = entries.value_lengths().to_numpy()
-
-        self._leak = leak
-        self._item_ids = items["item_id"].to_pylist()
-        self._question_words = items["question_words"].to_numpy()
-        self._words = entries.flatten().flatten().to_numpy().view(np.uint64)
-        self._word_offsets = offsets_of(lengths)[offsets_of(entries_per_item)]
-        self._item_of_entry, _ = expand(entries_per_item)
-
-        own_terms = part.selectExpr("explode(flatten(entries)) AS term").distinct()
-        known = frequencies.join(own_terms, "term", "left_semi").toArrow().sort_by("term")
-        terms, counts = numbers(known, "term", "count")
-        collection = Collection(
-            n_entries, mean_words, lambda hashes: counts[terms.searchsorted(hashes.view(np.int64))]
-        )
-        self._index = BlockMaxIndex(self._words, lengths, collection, leak.retrieval)
-
-    def search(self, chunk: pa.RecordBatch) -> Columns:
-        """The rows of ``_MATCHES`` for a chunk of documents."""
-        words, leak = Words.of(chunk["text"]), self._leak
-        hashes = words.hashes()
-        best: dict[tuple[int, int], tuple] = {}
-        for row, first_word, entry, score in self._retrieve(words, hashes):
-            item = self._item_of_entry.item(entry)
-            document = hashes[words.offsets[row] : words.offsets[row + 1]]
-            asked, answered = self._overlaps(item, document, first_word)
-            leaked = min(asked, answered) >= leak.min_overlap or asked >= leak.min_question_alone
-            match = (leaked, asked, answered, score, -first_word)
-            best[row, item] = max(match, best.get((row, item), match))
-        leaked, asked, answered, score, earliness = zip(*best.values()) if best else [()] * 5
-        return {
-            "doc_id": chunk["doc_id"].take(np.array([row for row, _ in best], np.int64)),
-            "item_id": [self._item_ids[item] for _, item in best],
-            "first_word": [-each for each in earliness],
-            "score": score,
-            "question_overlap": asked,
-            "answer_overlap": answered,
-            "leaked": leaked,
-        }
-
-    def _retrieve(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """The row, the passage's first word, the entry and the score of every hit."""
-        stride = self._leak.entry_words
-        n_passages = np.maximum((words.counts - 1) // stride, 1)
-        first_passage = offsets_of(n_passages)
-        known, term = self._index.known_terms(hashes)
-        row = words.rows()[known]
-        half = (known - words.offsets[row]) // stride
-        # A word lies in the passage that its half begins and in the one that it ends.
-        passages = first_passage[row] + np.clip([half, half - 1], 0, n_passages[row] - 1)
-        passage_row, passage_number = expand(n_passages)
-        for passage, entry, score in self._index.search(passages.ravel(), np.tile(term, 2)):
-            yield passage_row.item(passage), stride * passage_number.item(passage), entry, score
-
-    def _overlaps(self, item: int, document: np.ndarray, first_word: int) -> tuple[float, float]:
-        """The overlaps of question and answer with the passage and an item's length around it."""
-        words = self._words[self._word_offsets[item] : self._word_offsets[item + 1]]
-        end = first_word + 2 * self._leak.entry_words + len(words)
-        nearby = document[max(first_word - len(words), 0) : end]
-        question, answer = np.split(words, [self._question_words[item]])
-        run = self._leak.run_words
-        return _covered_share(question, nearby, run), _covered_share(answer, nearby, run)
-
-
-def _covered_share(words: np.ndarray, other: np.ndarray, run_words: int) -> float:
-    """The share of the words in runs that ``other`` has too. Fewer words than a run are one run."""
-    if not len(words):
-        return 0.0
-    run_words = min(run_words, len(words))
-    shared, _ = find(distinct(gram_hashes(other, run_words)), gram_hashes(words, run_words))
-    return float(np.minimum(np.diff(shared, append=len(words)), run_words).sum() / len(words))
-
-
-def _parse_items(items: DataFrame, question: str, answer: str | None, leak: Leak) -> DataFrame:
-    """Each item's word hashes cut evenly into ``entries``, and how many are ``question_words``."""
-
-    def parse(chunk: pa.RecordBatch) -> Columns:
-        words = Words.of(chunk["text"])
-        total, asked = words.counts, Words.of(chunk["question"]).counts
-        n_entries = -(-total // leak.entry_words)
-        item, entry = expand(n_entries)
-        starts = words.offsets[item] + entry * total[item] // n_entries[item]
-        entries = pa.LargeListArray.from_arrays(
-            np.append(starts, words.offsets[-1]), words.hashes().view(np.int64)
-        )
-        has_both = (0 < asked) & (asked < total)
-        return {
-            "item_id": chunk["item_id"],
-            "question_words": np.where(has_both, asked, 3 * total // 4),
-            "entries": pa.LargeListArray.from_arrays(offsets_of(n_entries), entries),
-        }
+    """The rows of ``docs``, with all their columns, whose own text leaks no item."""
+    leaking = matches.where("leaked").select(*TEXT_KEY).distinct()
+    return without_texts(docs, Lookup.of(leaking, *TEXT_KEY))
+
 
+def _parsed_items(items: DataFrame, question: str, answer: str | None, leak: Leak) -> DataFrame:
+    """The distinct ``ITEMS`` that have words, each with a ``digest``."""
     asked = valid_text(F.col(question))
     whole = F.concat_ws(" ", asked, valid_text(F.col(answer))) if answer else asked
     item_id = F.col("item_id").cast("bigint").alias("item_id")
     unique = items.select(item_id, asked.alias("question"), whole.alias("text")).distinct()
-    schema = "item_id bigint, question_words int, entries array<array<bigint>>"
     return (
-        map_chunks(unique, parse, schema)
-        .where(f"size(flatten(entries)) >= {leak.run_words}")
-        .withColumn("digest", F.expr("shiftrightunsigned(xxhash64(item_id, entries), 1)"))
+        map_chunks(unique, partial(parse_items, leak=leak), ITEMS)
+        .where("size(words) > 0")
+        .withColumn("digest", F.expr("shiftrightunsigned(xxhash64(item_id, words), 1)"))
     )
 
 
+def _searchers(items: DataFrame, leak: Leak, max_words: int) -> Iterator[Searcher]:
+    """One searcher per part of the items. Equal entries count once in the statistics."""
+    items, size = measured(items, words="sum(size(words))")
+    if not size["words"]:
+        return
+    entries = items.selectExpr("explode(entries) AS entry").distinct()
+    n_entries, mean_words = entries.selectExpr("count(*)", "avg(size(entry))").first()
+    terms = entries.selectExpr("explode(array_distinct(entry)) AS term")
+    frequencies = stored(terms.groupBy("term").count())
+    for part in _parts(items, size["words"], max_words):
+        own_terms = part.selectExpr("explode(words) AS term").distinct()
+        known = frequencies.join(own_terms, "term", "left_semi").toArrow().sort_by("term")
+        collection = Collection(n_entries, mean_words, partial(_frequencies, known))
+        yield Searcher(part.toArrow().sort_by("digest"), collection, leak)
+
+
+def _frequencies(known: pa.Table, hashes: np.ndarray) -> np.ndarray:
+    terms, counts = numbers(known, "term", "count")
+    return counts[terms.searchsorted(hashes.view(np.int64))]
+
+
 def _parts(parsed: DataFrame, n_words: int, max_words: int, scale: int = 1) -> Iterator[DataFrame]:
     """Split the items by the digits of their digest until each part is measured small enough."""
     if n_words <= max_words:
@@ -240,9 +147,15 @@ def _parts(parsed: DataFrame, n_words: int, max_words: int, scale: int = 1) -> I
         return
     ways = math.ceil(1.1 * n_words / max_words)
     digit = f"digest DIV {scale} % {ways}"
-    sizes = parsed.groupBy(*exprs(digit)).agg(
-        *exprs("sum(size(flatten(entries)))", "min(digest) = max(digest)")
+    sizes = parsed.groupBy(F.expr(digit)).agg(
+        F.expr("sum(size(words))"), F.expr("min(digest) = max(digest)")
     )
     for value, part_words, is_one_item in sorted(sizes.collect()):
         part = parsed.where(f"{digit} = {value}")
         yield from [part] if is_one_item else _parts(part, part_words, max_words, scale * ways)
+
+
+def _uncached(part: Broadcast) -> Searcher:
+    """Read a part from the executor's disk. ``value`` would keep it for the life of the worker."""
+    path = getattr(part, "_path", None)
+    return part.load_from_path(path) if path else part.value

@@ -18,6 +18,9 @@ _KIND_OF_BYTE[list((string.ascii_letters + string.digits).encode())] = _LETTER
 _KIND_OF_BYTE[128:] = _LETTER
 
 _NON_ASCII_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]+"
+# The characters of scripts that are written without spaces. All take three bytes or more.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_FIRST_OF_THREE_BYTES = 0xE0
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -41,10 +44,17 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, punctuation: bool = False) -> Words:
-        """Split the texts. With ``punctuation``, runs of ASCII marks count as words too."""
+    def of(cls, texts: pa.Array, punctuation: bool = False, by_character: bool = False) -> Words:
+        """Split the texts.
+
+        With ``punctuation``, runs of ASCII marks count as words too. With ``by_character``, so does
+        each single character of a script without spaces.
+        """
         lowered = pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_SEPARATORS, " ")
         data, text_offsets = joined_bytes(lowered)
+        if by_character and data.max(initial=0) >= _FIRST_OF_THREE_BYTES:
+            spaced = pc.replace_substring_regex(lowered, _UNSPACED, r" \0 ")
+            data, text_offsets = joined_bytes(spaced)
         kind = _KIND_OF_BYTE.take(data)
         is_edge = np.append(changes(kind), True)
         is_edge[text_offsets] = True

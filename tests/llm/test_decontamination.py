@@ -2,11 +2,13 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from hoopcast.llm import decontamination
 from hoopcast.llm.bm25 import BlockMaxIndex, Collection, Retrieval
 from hoopcast.llm.decontamination import drop_contaminated, find_matches, flag_documents
 from hoopcast.llm.queries import benchmark_contamination, read_table
@@ -16,9 +18,58 @@ from tests.llm import plain
 ITEMS = "item_id bigint, question string, answer string"
 
 
+def plain_bm25(entries):
+    """A function for the share of an entry's own score that a query gives it."""
+    having = Counter(term for entry in entries for term in set(entry))
+    rarity = {t: math.log(1 + (len(entries) + 0.5 - n) / (n + 0.5)) for t, n in having.items()}
+    mean_length = np.mean([len(entry) for entry in entries])
+
+    def score(query, entry):
+        norm = 1.2 * (0.25 + 0.75 * len(entry) / mean_length)
+        weights = {t: rarity[t] * n * 2.2 / (n + norm) for t, n in Counter(entry).items()}
+        return sum(weights[term] for term in weights if term in query) / sum(weights.values())
+
+    return score
+
+
+def plain_matches(texts, items):
+    """Score every passage against every entry, and verify what reaches the threshold."""
+
+    def split(text):
+        return re.findall(r"[一-鿿]|[a-z]+", (text or "").lower())
+
+    def cut(words):
+        n = -(-len(words) // 48)
+        return [tuple(words[i * len(words) // n : (i + 1) * len(words) // n]) for i in range(n)]
+
+    def overlap(part, words):
+        n = min(len(part), 4)
+        runs = {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
+        shared = [i for i in range(len(part)) if tuple(part[i : i + n]) in runs]
+        return len({i + step for i in shared for step in range(n)}) / len(part)
+
+    parsed = {}
+    for item_id, question, answer in items:
+        whole = split(question) + split(answer)
+        n_asked = len(split(question)) if question and answer else 3 * len(whole) // 4
+        asked, answered = (whole[:n_asked], whole[n_asked:]) if n_asked >= 4 else (whole, whole)
+        parsed[item_id] = asked, answered, cut(asked) + cut(answered) * (len(answered) >= 16)
+    score_of = plain_bm25({entry for *_, entries in parsed.values() for entry in entries})
+
+    for doc_id, words in enumerate(map(split, texts)):
+        passages = {i: set(words[i : i + 96]) for i in range(0, max(len(words) - 48, 1), 48)}
+        for item_id, (asked, answered, entries) in parsed.items():
+            scores = [(round(score_of(p, e), 9), -i) for i, p in passages.items() for e in entries]
+            score, earliness = max(scores, default=(0, 0))
+            if score >= 0.5:
+                overlaps = overlap(asked, words), overlap(answered, words)
+                leaked = min(overlaps) >= 0.5 or overlaps[0] >= 0.7
+                yield doc_id, item_id, -earliness, pytest.approx(score), *overlaps, leaked
+
+
 @pytest.mark.parametrize("threshold, block", [(0.2, 1), (0.5, 4), (0.5, 64), (1.0, 7)])
 def test_wand_finds_what_scoring_every_entry_finds(threshold, block, monkeypatch):
-    monkeypatch.setattr("hoopcast.llm.bm25._MAX_BOUNDS_AT_ONCE", 500)
+    monkeypatch.setattr("hoopcast.llm.bm25._MAX_POSTINGS_AT_ONCE", 500)
     rng = random.Random(4)
 
     def draw(count):
@@ -27,18 +78,9 @@ def test_wand_finds_what_scoring_every_entry_finds(threshold, block, monkeypatch
     entries = [draw(rng.randint(1, 20)) for _ in range(150)]
     queries = [draw(40) + rng.choice(entries)[: rng.randrange(25)] for _ in range(100)]
     having = Counter(term for entry in entries for term in set(entry))
-    mean_length = np.mean([len(entry) for entry in entries])
-
-    def bm25(query, entry):
-        norm = 1.2 * (0.25 + 0.75 * len(entry) / mean_length)
-        return sum(
-            math.log(1 + (150.5 - having[term]) / (having[term] + 0.5)) * n * 2.2 / (n + norm)
-            for term, n in Counter(entry).items()
-            if term in query
-        )
-
+    mean_length, score_of = np.mean([len(entry) for entry in entries]), plain_bm25(entries)
     scores = {
-        (q, e): bm25(query, entry) / bm25(entry, entry)
+        (q, e): score_of(query, entry)
         for q, query in enumerate(queries)
         for e, entry in enumerate(entries)
     }
@@ -51,7 +93,36 @@ def test_wand_finds_what_scoring_every_entry_finds(threshold, block, monkeypatch
     known, term = index.known_terms(np.concatenate(queries))
     query = np.repeat(np.arange(100), [len(each) for each in queries])[known]
     assert len(wanted) > 50
-    assert {(q, e): score for q, e, score in index.search(query, term)} == pytest.approx(wanted)
+    hits = [hit for batch in index.search(query, term) for hit in zip(*batch)]
+    assert {(q, e): score for q, e, score in hits} == pytest.approx(wanted)
+    assert len(hits) == len(wanted)
+
+
+def test_matches_are_those_of_scoring_every_passage_against_every_item(spark):
+    rng = random.Random(27)
+
+    def text(count):
+        return plain.made_up_text(rng, count, 2_000)
+
+    def unspaced(count):
+        return "".join(chr(0x4E00 + rng.randrange(900)) for _ in range(count))
+
+    sizes = [(1, 0), (2, 0), (2, 1), (3, 20), (5, 0), (4, 1), (15, 30), (40, 0), (130, 60), (0, 9)]
+    quotes = [(text(asked), text(answered)) for asked, answered in sizes * 2]
+    quotes += [(unspaced(44), ""), (unspaced(2), ""), (quotes[6][0], text(3)), ("", "")]
+    items = [(n, *quote) for n, quote in enumerate(quotes)]
+    texts = [text(rng.randrange(300)) for _ in range(10)]
+    for question, answer in quotes:
+        for quote in (f"{question} {answer}", question, answer, f"{question[9:]} {answer[:-9]}"):
+            texts.append(f"{text(rng.randrange(120))} 文{quote}文 {text(rng.randrange(60))}")
+
+    docs, table = plain.documents(spark, enumerate(texts)), small_table(spark, items, ITEMS)
+    found = find_matches(docs, table, question="question", answer="answer").drop("text_hash")
+    found = sorted(map(tuple, found.collect()))
+    assert found == list(plain_matches(texts, items))
+    leaks = {match[:2] for match in found if match[-1]}
+    assert {(10 + 4 * n, n) for n in range(len(quotes) - 1)} <= leaks
+    assert (10 + 4 * 6 + 1, 6) in leaks and (10 + 4 * 6 + 2, 6) not in leaks
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +134,7 @@ def planted(spark):
         return plain.made_up_text(rng, count, 10**7)
 
     items = [(n, text(24), text(8)) for n in range(12)]
-    items += [(12, text(400), text(30)), (13, text(40), None), (14, None, None), (15, "a", "b")]
+    items += [(12, text(400), text(30)), (13, text(40), None), (14, None, None), (15, "xx", "yy")]
     whole = [f"{question} {answer or ''}" for _, question, answer in items]
     edited = whole[2].split()
     edited[9] = "changed"
@@ -74,13 +145,15 @@ def planted(spark):
         (items[3][1], [3]),
         (f"{text(150_000)} {whole[12]}", [12]),
         (whole[13], [13]),
+        (f"{text(60)} XX: yy", [15]),
+        ("yy xx and yy", []),
         (f"{text(50)} {items[4][2]}", []),
         (" ".join(sorted(whole[6].split())), []),
         *((odd, []) for odd in (*plain.ODD_TEXTS, text(900))),
     ]
     rows = [(n, case) for n, (case, _) in enumerate(cases)]
-    docs = plain.documents(spark, [*rows, rows[0], (None, whole[0])])
-    leaks = [(0, [0]), *((n, ids) for n, (_, ids) in enumerate(cases))]
+    docs = plain.documents(spark, [*rows, rows[0], (0, "clean"), (None, whole[0])])
+    leaks = [(0, []), (0, [0]), *((n, ids) for n, (_, ids) in enumerate(cases))]
     return docs, small_table(spark, [*items, items[0], (None, text(9), None)], ITEMS), leaks
 
 
@@ -100,14 +173,16 @@ def test_planted_leaks_are_caught_and_nothing_else(planted):
     assert sorted(row.doc_id for row in clean.collect()) == [n for n, ids in leaks if not ids]
 
 
-def test_an_index_in_parts_scores_like_a_whole_one(planted):
+def test_an_index_in_parts_scores_like_a_whole_one_in_a_single_scan(planted, monkeypatch):
     docs, items, _ = planted
 
     def matches(**options):
         found = find_matches(docs, items, question="question", answer="answer", **options)
         return sorted(found.selectExpr("doc_id", "item_id", "round(score, 9)", "leaked").collect())
 
-    assert matches(max_index_words=420) == matches()
+    whole, scans, scan = matches(), [], decontamination.keyed_texts
+    monkeypatch.setattr(decontamination, "keyed_texts", lambda d: scans.append(d) or scan(d))
+    assert matches(max_index_words=420) == whole and len(scans) == 1
 
 
 def test_an_empty_benchmark_flags_nothing(spark, planted):
