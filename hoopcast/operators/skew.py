@@ -189,7 +189,9 @@ def with_origin(rows: DataFrame) -> DataFrame:
 def hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> HotKeys:
     """The hot keys of one or more joins, estimated from one sample of the rows."""
     hashes = F.array(*(_key_hash(rows, keys) for keys in key_sets))
-    sampled = rows.sample(HOT_KEY_SAMPLE, seed=0).select(F.explode(hashes).alias("key_hash"))
+    # PySpark ignores a seed given by name unless the fraction is named too.
+    sample = rows.sample(fraction=HOT_KEY_SAMPLE, seed=0)
+    sampled = sample.select(F.explode(hashes).alias("key_hash"))
     counts, totals = measured(
         sampled.groupBy("key_hash").agg(*exprs(f"count(*) / {HOT_KEY_SAMPLE}D AS count")),
         rows=f"coalesce(sum(count), 0) / {len(key_sets)}",
