@@ -136,7 +136,7 @@ def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(spark):
     sanitised = check(spark, [*enumerate(texts), (0, texts[0]), (50, "Zyxfordian")], Policy())
     assert sanitised[0] == f"Ask {'İ'.lower()}* qu* of : [email]"
     assert sanitised[3] == "qu* alone, of all people"
-    assert sanitised[4] == "A  is by [ip] in copies"
+    assert sanitised[4] == "A ha* is by [ip] in copies"
     assert sanitised[40] == texts[40]
 
 
