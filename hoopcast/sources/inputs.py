@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping, Sequence
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +18,7 @@ from hoopcast.sources.csv_inputs import INPUT_KINDS, read_annotated_files, read_
 from hoopcast.sources.csv_records import UnreadableInputError
 from hoopcast.sources.inbox import Inbox
 from hoopcast.sources.results import finish_commit, finish_commits_at
+from hoopcast.sources.snapshots import Snapshot
 
 _KIND_OF_TABLE = {kind.table: kind for kind in INPUT_KINDS.values()}
 
@@ -33,7 +35,8 @@ class Inputs:
 
     No job runs on part of a CSV table. Only lines with a malformed bracket code or matchup id are
     set aside; any other bad line, or a missing header, raises ``UnreadableInputError``. Nor does a
-    job run on part of an import: one that was stopped in mid-commit is finished first.
+    job run on part of an import: one that was stopped in mid-commit is finished first, and one that
+    comes between the opening of two of its tables raises ``ConflictError``.
     """
 
     def __init__(
@@ -44,6 +47,7 @@ class Inputs:
         self._paths = dict(paths or {})
         self._tables: dict[str, DataFrame] = {}
         self._rejected: list[DataFrame] = []
+        self._snapshot = Snapshot(spark)
         if unknown := set(self._paths) - set(TABLE_SCHEMAS):
             raise ValueError(f"no such input table: {', '.join(sorted(unknown))}")
         finish_commit(spark, self.folder)
@@ -89,6 +93,7 @@ class Inputs:
         """The same inputs with the given rows, less any further columns, for some tables."""
         other = Inputs(self.spark, self.folder, self._paths)
         other._rejected = list(self._rejected)
+        other._snapshot = self._snapshot
         other._tables = self._tables | {
             name: rows.select(StructType.fromDDL(TABLE_SCHEMAS[name]).names)
             for name, rows in tables.items()
@@ -127,7 +132,9 @@ class Inputs:
 
     def _read(self, name: str, path: str) -> DataFrame:
         if not self.is_csv(name):
-            return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+            folder, result = posixpath.split(path)
+            read = partial(self.spark.read.schema(TABLE_SCHEMAS[name]).parquet, path)
+            return self._snapshot.open(folder or ".", result, read)
         if name == DELIVERIES:
             return Inbox(self.spark, path).files()
         if name not in _KIND_OF_TABLE:

@@ -13,6 +13,7 @@ from hoopcast.operators.timelines import FeatureTimelines
 from hoopcast.runtime import concurrently, small_table
 from hoopcast.settings import Settings
 from hoopcast.sources.results import Destination, committing, has_result, publish, read_result
+from hoopcast.sources.snapshots import Snapshot
 
 INTERCEPT = "intercept"
 
@@ -82,6 +83,6 @@ def save_features(
 
 
 def load_features(spark: SparkSession, folder: str) -> FeatureTimelines:
-    """Read what ``save_features`` wrote."""
-    paths = (f"{folder}/features/{field.name}" for field in fields(FeatureTimelines))
-    return FeatureTimelines(*(read_result(spark, path) for path in paths))
+    """Read what one call of ``save_features`` wrote."""
+    read = partial(Snapshot(spark).read, folder)
+    return FeatureTimelines(*(read(f"features/{field.name}") for field in fields(FeatureTimelines)))

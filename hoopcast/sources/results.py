@@ -13,6 +13,9 @@ If it stops within the third step, the next read or run in that folder carries o
 record. Until then other programs may find a result missing, but never an old one beside a new one.
 Spark's readers skip all that starts with an underscore. Renames must be atomic, as they are on HDFS
 and local disks, and one job at a time may write to a folder. Any number may read it meanwhile.
+
+The filed records are the folder's history. A commit is undone by another, which takes its results
+from ``_replaced`` instead of ``_staging``.
 """
 
 from __future__ import annotations
@@ -22,10 +25,10 @@ import logging
 import threading
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +46,38 @@ COMMIT_RECORD = "_commit.json"
 _COMMITTING = threading.RLock()
 
 
+class ConflictError(RuntimeError):
+    """A commit stands in the way of what was asked."""
+
+
+class Commit(NamedTuple):
+    """The record of a run.
+
+    Attributes:
+        run: The commit's number in its folder, the time at which the run began, and a random tag.
+        old: The results that it took away.
+        new: The results that it brought.
+        undoes: The run whose ``old`` results those are, if it wrote none itself.
+        is_permanent: Whether it brought a folder that must never change.
+    """
+
+    run: str
+    old: list[str]
+    new: list[str]
+    undoes: str = ""
+    is_permanent: bool = False
+
+    @property
+    def number(self) -> int:
+        """The commit's place, from 1, in the history of its folder."""
+        return _number(self.run)
+
+    @property
+    def names(self) -> set[str]:
+        """All results that the commit changed."""
+        return {*self.old, *self.new}
+
+
 class Outputs:
     """The results of a run that is not committed yet. Several threads may write to it.
 
@@ -107,20 +142,64 @@ def committing(spark: SparkSession, destination: Destination) -> Iterator[Output
         return
     folder = destination.rstrip("/")
     finish_commit(spark, folder)
-    run = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    run = _next_run(spark, folder)
     staging = f"{folder}/_staging/{run}"
     outputs = Outputs(spark, folder, staging, f"{staging}/_parts")
     yield outputs
 
     with _COMMITTING:
-        names = outputs.written | outputs.superseded
-        old = {name for name in names if filesystem.exists(spark, f"{folder}/{name}")}
-        if taken := old - outputs.superseded:
+        old = _present(spark, folder, outputs.written | outputs.superseded)
+        permanent = outputs.written - outputs.superseded
+        if taken := permanent.intersection(old):
             raise FileExistsError(f"{folder}/{min(taken)} exists already")
-        record = {"run": run, "old": sorted(old), "new": sorted(outputs.written)}
-        filesystem.write_text(spark, f"{staging}/{COMMIT_RECORD}", json.dumps(record))
-        filesystem.move(spark, f"{staging}/{COMMIT_RECORD}", f"{folder}/{COMMIT_RECORD}")
-        _carry_out(spark, folder, **record)
+        new = sorted(outputs.written)
+        _commit(spark, folder, Commit(run, old, new, is_permanent=bool(permanent)))
+
+
+def commits(spark: SparkSession, folder: str, after: int = 0) -> list[Commit]:
+    """The folder's commits with a number above ``after``, oldest first."""
+    runs = [run for run in _runs(spark, folder) if _number(run) > after]
+    finish_commit(spark, folder)
+    paths = (f"{folder}/_replaced/{run}/{COMMIT_RECORD}" for run in runs)
+    return [_parsed(filesystem.read_bytes(spark, path), path) for path in paths]
+
+
+def last_commit_number(spark: SparkSession, folder: str) -> int:
+    """The number of the last commit that is finished or has moved a result away, or else 0."""
+    return max(map(_number, _runs(spark, folder)), default=0)
+
+
+def undo(spark: SparkSession, folder: str, number: int) -> bool:
+    """Put back all that a commit replaced, and say if that was still to do.
+
+    This only renames, however large the results are. It is a commit itself, so it happens wholly or
+    not at all, and what it takes away is kept.
+
+    Raises:
+        FileNotFoundError: If there is no such commit, or what it replaced has been removed.
+        ConflictError: If it is a release or an undo, or a later commit of its results still stands.
+    """
+    folder = folder.rstrip("/")
+    with _COMMITTING:
+        finish_commit(spark, folder)
+        history = commits(spark, folder, after=number - 1)
+        if not history or history[0].number != number:
+            raise FileNotFoundError(f"there is no commit {number} in {folder}")
+        commit, *later = history
+        undone = {each.undoes for each in later}
+        if commit.run in undone:
+            return False
+        if commit.is_permanent or commit.undoes:
+            raise ConflictError(f"commit {number} is a release or an undo, and those are final")
+        for each in reversed(later):
+            if each.names & commit.names and not each.undoes and each.run not in undone:
+                raise ConflictError(f"undo commit {each.number} first: it changed the same results")
+        kept = f"{folder}/_replaced/{commit.run}"
+        if gone := set(commit.old).difference(_present(spark, kept, commit.old)):
+            raise FileNotFoundError(f"{kept}/{min(gone)} has been removed")
+        current = _present(spark, folder, commit.names)
+        _commit(spark, folder, Commit(_next_run(spark, folder), current, commit.old, commit.run))
+    return True
 
 
 def finish_commit(spark: SparkSession, folder: str) -> bool:
@@ -132,11 +211,9 @@ def finish_commit(spark: SparkSession, folder: str) -> bool:
         )
         if text is None:
             return False
-        record = json.loads(text)
-        if any(".." in name.split("/") for name in (record["run"], *record["old"], *record["new"])):
-            raise ValueError(f"{path} names a path outside its folder")
-        log.warning("finishing the interrupted commit of run %s in %s", record["run"], folder)
-        _carry_out(spark, folder, **record)
+        commit = _parsed(text, path)
+        log.warning("finishing the interrupted commit of run %s in %s", commit.run, folder)
+        _carry_out(spark, folder, commit)
     return True
 
 
@@ -169,24 +246,57 @@ def publish(
         return outputs.write(rows, name, file_format, **options)
 
 
-def _carry_out(spark: SparkSession, folder: str, run: str, old: list[str], new: list[str]) -> None:
+def _runs(spark: SparkSession, folder: str) -> list[str]:
+    return sorted(filesystem.names_in(spark, f"{folder}/_replaced", "[0-9]*_*"), key=_number)
+
+
+def _next_run(spark: SparkSession, folder: str) -> str:
+    began = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
+    return f"{last_commit_number(spark, folder) + 1:06}_{began}-{uuid.uuid4().hex[:8]}"
+
+
+def _number(run: str) -> int:
+    return int(run.partition("_")[0])
+
+
+def _present(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    return sorted(name for name in names if filesystem.exists(spark, f"{folder}/{name}"))
+
+
+def _parsed(record: bytes, path: str) -> Commit:
+    commit = Commit(**json.loads(record))
+    if any(".." in name.split("/") for name in (commit.run, commit.undoes, *commit.names)):
+        raise ValueError(f"{path} names a path outside its folder")
+    return commit
+
+
+def _commit(spark: SparkSession, folder: str, commit: Commit) -> None:
+    draft = f"{folder}/_staging/{commit.run}/{COMMIT_RECORD}"
+    filesystem.write_text(spark, draft, json.dumps(commit._asdict()))
+    filesystem.move(spark, draft, f"{folder}/{COMMIT_RECORD}")
+    _carry_out(spark, folder, commit)
+
+
+def _carry_out(spark: SparkSession, folder: str, commit: Commit) -> None:
     """Make those renames of a record that are still due. Each leaves a lasting sign of itself."""
+    source = f"_replaced/{commit.undoes}" if commit.undoes else f"_staging/{commit.run}"
+    staged, kept = f"{folder}/{source}", f"{folder}/_replaced/{commit.run}"
 
     def retire(name: str) -> None:
-        kept = f"{folder}/_replaced/{run}/{name}"
-        move = partial(filesystem.move, spark, f"{folder}/{name}", kept)
-        _unless_done(move, lambda: exists(kept) or not exists(f"{folder}/{name}"))
+        # An undo takes a kept result back, but never the filed record.
+        signs = (f"{kept}/{name}", f"{kept}/{COMMIT_RECORD}")
+        move = partial(filesystem.move, spark, f"{folder}/{name}", f"{kept}/{name}")
+        _unless_done(move, lambda: any(map(exists, signs)) or not exists(f"{folder}/{name}"))
 
     def install(name: str) -> None:
-        staged = f"{folder}/_staging/{run}/{name}"
-        move = partial(filesystem.move, spark, staged, f"{folder}/{name}")
-        _unless_done(move, lambda: not exists(staged))
+        move = partial(filesystem.move, spark, f"{staged}/{name}", f"{folder}/{name}")
+        _unless_done(move, lambda: not exists(f"{staged}/{name}"))
 
     exists = partial(filesystem.exists, spark)
-    for name in old:
-        if name not in new or exists(f"{folder}/_staging/{run}/{name}"):
+    for name in commit.old:
+        if name not in commit.new or exists(f"{staged}/{name}"):
             retire(name)
-    for name in new:
+    for name in commit.new:
         install(name)
     retire(COMMIT_RECORD)
 
