@@ -13,6 +13,7 @@ _FIELD = rf'(?:"{_INSIDE}"|[^",]*+)'
 # the field runs on as plain text. The second pattern also takes a field that is never closed.
 _CLOSED_FIELD = rf'(?:"{_INSIDE}"|(?!"))[^,\r\n]*+'
 _ANY_FIELD = rf'(?:"{_INSIDE}"?+)?+[^,\r\n]*+'
+_LINE_END = r"(?:\r\n?+|\n)"
 
 # The spellings of a missing value.
 _MISSING = "('', 'NA', 'NaN')"
@@ -53,6 +54,17 @@ def records(text: str) -> str:
     return f"array_remove(if({has_line_end}, {cut}, array({text})), '')"
 
 
+def ended_records(text: str) -> str:
+    """Like ``records``, but each keeps its line end, so that empty lines stay too."""
+    record = f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+{_LINE_END}?+"
+    return f"array_remove(regexp_extract_all({text}, r'{record}', 0), '')"
+
+
+def count_line_ends(text: str) -> str:
+    """SQL for how many lines end in the text, whether by LF, CRLF or CR."""
+    return f"regexp_count({text}, r'{_LINE_END}')"
+
+
 def ends_inside_quote(text: str) -> str:
     """SQL that is true if a text which starts a record ends inside a quoted field."""
     closed = rf"r'\A{_CLOSED_FIELD}(?:[,\r\n]{_CLOSED_FIELD})*+\z'"

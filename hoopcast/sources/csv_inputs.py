@@ -118,7 +118,10 @@ def read_annotated_files(
 def parse_under_headers(
     lines: DataFrame, headers: DataFrame, kind: InputKind, origin: list[str], exported: bool = False
 ) -> DataFrame:
-    """Parse each line by the ``header_text`` of its ``file_path``, and keep the ``origin``."""
+    """Parse each line by the ``header_text`` of its ``file_path``, and keep the ``origin``.
+
+    That may also name the line's ``cells``, and the ``positions`` of the kind's columns in them.
+    """
     layouts = headers.selectExpr("*", f"{_fields('header_text', exported)} AS header").selectExpr(
         *headers.columns, *_layout(kind, accept_column_names=exported)
     )
@@ -127,9 +130,14 @@ def parse_under_headers(
     return _parse_lines(placed.where(is_data) if exported else placed, kind, origin, exported)
 
 
-def _require_columns(headers: DataFrame, kind: InputKind) -> None:
+def exported_layouts(headers: DataFrame, kind: InputKind) -> DataFrame:
+    """Add to each ``header_text`` the ``positions`` of the kind's columns; 0 is a missing one."""
     split = headers.selectExpr("*", f"{csv_text.lenient_fields('header_text')} AS header")
-    layouts = split.selectExpr("file_path", *_layout(kind, accept_column_names=True))
+    return split.selectExpr(*headers.columns, *_layout(kind, accept_column_names=True))
+
+
+def _require_columns(headers: DataFrame, kind: InputKind) -> None:
+    layouts = exported_layouts(headers, kind)
     if faulty := layouts.where("array_contains(positions, 0)").orderBy("file_path").first():
         missing = (field.header for field, found in zip(kind.fields, faulty.positions) if not found)
         raise UnreadableInputError(f"{faulty.file_path}: missing_column: {', '.join(missing)}")

@@ -33,6 +33,8 @@ BLOCK = ("file_path", "block_start")
 _RUN = (*BLOCK, "run")
 _ALONG_FILE = "OVER (PARTITION BY file_path ORDER BY block_start, run)"
 _SAMPLED_BYTES = 64 * 1024
+# A run's text as it reads if it starts inside a quote.
+_RESUMED = """'"' || text"""
 
 
 class UnreadableInputError(ValueError):
@@ -76,6 +78,43 @@ def read_records(spark: SparkSession, path: str) -> Records:
     return Records(*map(DataFrame.union, *parts))
 
 
+def read_numbered_records(spark: SparkSession, path: str) -> Records:
+    """Like ``read_records``, with the line that each record starts on, as an editor counts lines.
+
+    That is the rows' ``line_number`` and the headers' ``header_line``. Nothing is refused. A record
+    whose quote is never closed would be all the rest of its file, so it has a null text instead,
+    and the number of the line on which that quote opens.
+    """
+    line_end = _line_end(spark, path)
+    runs = _runs(read_lines(spark, path, line_end), line_end)
+    runs = runs.withColumn("text", F.concat("text", F.lit(line_end)))
+    places = Lookup.of(_places(runs, line_end), *_RUN)
+    pieces = csv_text.ended_records(f"if(starts_inside, {_RESUMED}, text)")
+    cut = (
+        runs.join(places.hinted(), list(_RUN))
+        .selectExpr("*", f"{pieces} AS pieces")
+        .selectExpr(
+            "*",
+            "element_at(pieces, -1) AS last_piece",
+            f"first_line + n_ends - {csv_text.count_line_ends('last_piece')} AS tail_line",
+        )
+    )
+    # With an empty piece for each further line of a record, a piece's index is its line in the run.
+    padded = f"array_prepend(array_repeat('', {csv_text.count_line_ends('piece')} - 1), piece)"
+    by_line = f"if(size(pieces) = n_ends, pieces, flatten(transform(pieces, piece -> {padded})))"
+    record = f"struct(first_line + index AS line_number, {_unended('piece')} AS line_text)"
+    whole = f"""filter(transform({by_line}, (piece, index) -> {record}), each ->
+        each.line_text != '' AND each.line_number
+            BETWEEN first_line + int(starts_inside) AND tail_line - int(ends_inside))"""
+    crossing = materialize(_numbered_crossings(cut))
+    leading = cut.selectExpr("file_path", f"inline(slice({whole}, 1, 1))")
+    header = exprs("min(line_number) AS header_line", "min_by(line_text, line_number) header_text")
+    return Records(
+        crossing.union(cut.selectExpr("file_path", f"inline({whole})")),
+        materialize(crossing.union(leading).groupBy("file_path").agg(*header)),
+    )
+
+
 def read_lines(spark: SparkSession, paths: str | list[str], line_end: str = "\n") -> DataFrame:
     """Every ``line_text`` of the files, with its ``BLOCK`` and a ``line_id`` that rises in that.
 
@@ -129,24 +168,14 @@ def _line_by_line(lines: DataFrame, files: DataFrame) -> Records:
 
 def _across_lines(lines: DataFrame, line_end: str) -> Records:
     """The records of any files."""
-    resumed = """'"' || text"""
-    runs = materialize(
-        lines.groupBy(*BLOCK, *exprs(f"line_id DIV {LINES_PER_RUN} AS run"))
-        .agg(*exprs(f"{_joined('line_text', 'line_id', line_end)} AS text", "count(*) AS n_lines"))
-        .selectExpr(
-            "*",
-            f"{csv_text.ends_inside_quote('text')} AS opens",
-            f"{csv_text.ends_inside_quote(resumed)} AS stays_open",
-            f"{csv_text.completes_record(resumed)} AS completes_record",
-        )
-    )
+    runs = _runs(lines, line_end)
     states = Lookup.of(_states(runs).where("starts_inside OR ends_inside"), *_RUN)
     if unclosed := states.table.where("ends_inside AND is_last").orderBy("file_path").first():
         line = _opening_line(runs.where(F.col("file_path") == unclosed.file_path), line_end)
         reason = f"open_quote: the quote that opens on line {line} is never closed"
         raise UnreadableInputError(f"{unclosed.file_path}: {reason}")
 
-    pieces = csv_text.records(f"if(starts_inside, {resumed}, text)")
+    pieces = csv_text.records(f"if(starts_inside, {_RESUMED}, text)")
     n_whole = "greatest(size(pieces) - int(starts_inside) - int(ends_inside), 0)"
     whole = f"slice(pieces, 1 + int(starts_inside), {n_whole})"
     cut = (
@@ -183,6 +212,68 @@ def _across_lines(lines: DataFrame, line_end: str) -> Records:
     )
 
 
+def _runs(lines: DataFrame, line_end: str) -> DataFrame:
+    """The ``text`` of each run of lines, and what it does to either state of the reader."""
+    return materialize(
+        lines.groupBy(*BLOCK, *exprs(f"line_id DIV {LINES_PER_RUN} AS run"))
+        .agg(*exprs(f"{_joined('line_text', 'line_id', line_end)} AS text", "count(*) AS n_lines"))
+        .selectExpr(
+            "*",
+            f"{csv_text.ends_inside_quote('text')} AS opens",
+            f"{csv_text.ends_inside_quote(_RESUMED)} AS stays_open",
+            f"{csv_text.completes_record(_RESUMED)} AS completes_record",
+        )
+    )
+
+
+def _places(runs: DataFrame, line_end: str) -> DataFrame:
+    """The ``_states`` of runs that have their last line end, and their lines in the file.
+
+    ``unclosed`` is the number of the record in which the file ends, if that is inside a quote.
+    """
+    # Split at CR, a run can start with the second half of a CRLF, which ends no further line.
+    may_be_half = r"startswith(text, '\n')" if line_end == "\r" else "false"
+    sizes = (f"{csv_text.count_line_ends('text')} AS n_ends", f"{may_be_half} AS may_be_half")
+    lines = (
+        runs.selectExpr(*_RUN, *sizes)
+        .selectExpr("*", f"int(may_be_half AND row_number() {_ALONG_FILE} > 1) AS half")
+        .selectExpr(*_RUN, "n_ends", f"1 + sum(n_ends - half) {_ALONG_FILE} - n_ends AS first_line")
+    )
+    unclosed = "max(if(is_last AND ends_inside, leaving, NULL)) OVER (PARTITION BY file_path)"
+    return _states(runs).selectExpr("*", f"{unclosed} AS unclosed").join(lines, list(_RUN))
+
+
+def _numbered_crossings(cut: DataFrame) -> DataFrame:
+    """The numbered records that do not end in the run in which they start."""
+    head = "entering, first_line, if(starts_inside, substring(pieces[0], 2), NULL)"
+    tail = "leaving, tail_line, if(ends_inside AND leaving > entering, last_piece, NULL)"
+    # The quote that stays open is the file's last that is not doubled.
+    before_quote = r"""regexp_substr(replace(fragment, '""', ' '), r'(?s)\A.*"')"""
+    quote_line = f"line_number + {csv_text.count_line_ends(before_quote)}"
+    return (
+        cut.where("starts_inside OR ends_inside")
+        .selectExpr("*", f"stack(2, {head}, {tail}) AS (record, line_number, fragment)")
+        .where("fragment IS NOT NULL")
+        .selectExpr(
+            *(*_RUN, "record", "line_number"),
+            f"if(record = unclosed, {quote_line}, NULL) AS quote_line",
+            "if(record = unclosed, NULL, fragment) AS closed",
+        )
+        .groupBy("file_path", "record")
+        .agg(
+            *exprs(
+                "coalesce(max(quote_line), min(line_number)) AS line_number",
+                f"{_unended(_joined('closed', 'block_start, run', ''))} AS line_text",
+            )
+        )
+        .selectExpr("file_path", "line_number", "nullif(line_text, '') AS line_text")
+    )
+
+
+def _unended(record: str) -> str:
+    return rf"trim(TRAILING '\r\n' FROM {record})"
+
+
 def _states(runs: DataFrame) -> DataFrame:
     """Whether each run starts and ends inside a quote, from what the runs before it do.
 
