@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from hoopcast.runtime import build_session
+from hoopcast.runtime import build_session, session_settings
 from tests import league
 
 
@@ -64,6 +64,15 @@ def as_if_large(spark, monkeypatch):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def small_blocks(spark, monkeypatch):
+    """Have tasks start every few lines, and so in every state that the CSV reader can be in."""
+    monkeypatch.setattr("hoopcast.sources.csv_records.LINES_PER_RUN", 3)
+    settings = {"spark.sql.files.maxPartitionBytes": "61", "spark.sql.files.maxPartitionNum": "16"}
+    with session_settings(spark, settings):
+        yield
+
+
 def _sample(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
