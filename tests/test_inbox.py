@@ -8,9 +8,11 @@ import pytest
 from hoopcast import cli
 from hoopcast.plans.loading import DeliveryStore
 from hoopcast.runtime import session_settings
+from hoopcast.sources.inbox import OpenedFiles
 from hoopcast.sources.inputs import Inputs
 from hoopcast.streaming.feeds import follow
 from tests.league import NOON
+from tests.support import Stop
 
 
 def drop(folder, name, content, hours):
@@ -58,6 +60,29 @@ def test_a_large_file_is_read_in_blocks_and_known_again_when_read_whole(spark, t
     assert [row[1:] for row in store.ledger().collect()] == [("entries", 901, 900, 1)]
 
 
+def test_a_backlog_is_taken_in_several_loads_and_resumed_after_a_stop(spark, tmp_path, monkeypatch):
+    def open_and_stop_once(files):
+        sizes.append(files.count())
+        if len(sizes) == 2:
+            raise Stop
+        return OpenedFiles(files)
+
+    def load():
+        store.load(Inputs(spark, str(tmp_path)).table("csv_deliveries"), ["entries"])
+
+    for team in range(8):
+        drop(tmp_path, f"entries/{team}.csv", b"Season,TeamID,Seed\n2018,%d,W01" % team, 0)
+    sizes, store = [], DeliveryStore(spark, str(tmp_path / "out"))
+    monkeypatch.setattr("hoopcast.plans.loading.FILES_PER_LOAD", 6)
+    monkeypatch.setattr("hoopcast.plans.loading.OpenedFiles", open_and_stop_once)
+    with pytest.raises(Stop):
+        load()
+    assert store.ledger().count() == sizes[0] < 8
+    load()
+    assert sizes[0] + sum(sizes[2:]) == 8
+    assert sorted(row.team_id for row in store.accepted("entries").collect()) == list(range(8))
+
+
 def test_other_tables_do_not_stream_from_csv(spark, tmp_path):
     (tmp_path / "team_rankings.csv").mkdir()
     with pytest.raises(ValueError, match="csv_deliveries"):
