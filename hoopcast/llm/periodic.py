@@ -17,6 +17,7 @@ Documents are searched where they are read. Nothing is shuffled.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,10 +25,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hoopcast.llm.arrays import changes
-from hoopcast.llm.batches import Columns, map_chunks
-from hoopcast.llm.tables import texts
+from hoopcast.llm.arrays import changes, joined_bytes, offsets_of
+from hoopcast.llm.batches import Columns, map_chunks, text_function
+from hoopcast.llm.tables import rewritten, texts
 from hoopcast.llm.words import split_at_spaces
 
 _RESULT = (
@@ -35,6 +37,7 @@ _RESULT = (
     "runs array<struct<start: bigint, length: bigint, period: bigint>>, "
     "n_dropped bigint, collapsed string"
 )
+_IS_WORD_BYTE = ~np.isin(np.arange(256), list(string.whitespace.encode()))
 
 # SQL for the one of ``runs`` with the most repeats, or null. Of equals, the first listed is taken.
 MOST_REPEATED_RUN = """reduce(runs, get(runs, 0),
@@ -73,9 +76,7 @@ def find_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     def search(chunk: pa.RecordBatch) -> Columns:
         words, row = split_at_spaces(chunk["text"])
         offsets = np.searchsorted(row, np.arange(len(chunk) + 1))
-        symbols = pc.dictionary_encode(words).indices.to_numpy()
-        found = sorted(periodic_runs(symbols, row, rule))
-        start, length, period = np.array(found, np.int64).reshape(-1, 3).T
+        start, length, period = _runs_of_words(words, row, rule)
         runs = {"start": start - offsets[row[start]], "length": length, "period": period}
 
         kept = _uncovered(start + period, start + length, len(row))
@@ -94,6 +95,29 @@ def find_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     return map_chunks(texts(docs), search, _RESULT)
 
 
+def cut_loops(
+    docs: DataFrame, rule: RunRule = RunRule(), length_column: str | None = None
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, less the words that ``find_runs`` drops.
+
+    A word goes with the white space before it, so the lines and indents of the rest stay as they
+    are. ``length_column`` is set to the characters that remain. A document without a run, or with
+    a null or empty text, is returned as it came. Other odd rows are treated as in ``find_runs``.
+    """
+
+    def cut(chunk: pa.Array) -> Columns:
+        words, row = split_at_spaces(chunk)
+        start, length, period = _runs_of_words(words, row, rule)
+        is_dropped = np.ones(len(row), bool)
+        is_dropped[_uncovered(start + period, start + length, len(row))] = False
+        has_run = np.bincount(row[start], minlength=len(chunk)) > 0
+        return {"text": pc.if_else(has_run, _without_words(chunk, is_dropped), None)}
+
+    corpus = texts(docs, F.struct("*").alias("document"))
+    shortened = corpus.withColumn("cut", text_function(cut, "text string")("text"))
+    return rewritten(shortened, F.col("cut.text"), length_column)
+
+
 def periodic_runs(
     symbols: np.ndarray, row: np.ndarray, rule: RunRule
 ) -> Iterator[tuple[int, int, int]]:
@@ -115,6 +139,12 @@ def periodic_runs(
                 yield start, overlap + lag, lag
 
 
+def _runs_of_words(words: pa.Array, row: np.ndarray, rule: RunRule) -> np.ndarray:
+    """The starts, lengths and periods of the ``periodic_runs``, in order."""
+    found = sorted(periodic_runs(pc.dictionary_encode(words).indices.to_numpy(), row, rule))
+    return np.array(found, np.int64).reshape(-1, 3).T
+
+
 def _seeds(
     symbols: np.ndarray, row: np.ndarray, rule: RunRule
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -153,3 +183,16 @@ def _uncovered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """The indices below ``size`` that lie in none of the ranges."""
     steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
     return np.flatnonzero(np.cumsum(steps[:size]) == 0)
+
+
+def _without_words(chunk: pa.Array, is_dropped: np.ndarray) -> pa.Array:
+    """The texts less the marked words and the space before each. No text loses its first word."""
+    data, offsets = joined_bytes(chunk)
+    in_word = _IS_WORD_BYTE[data]
+    goes_on = np.append(in_word, False)
+    goes_on[offsets] = False
+    word_ends = np.flatnonzero(in_word & ~goes_on[1:]) + 1
+    sizes = np.diff(word_ends, prepend=0, append=len(data))
+    kept = data[np.repeat(np.append(~is_dropped, True), sizes)]
+    lost = offsets_of(sizes[:-1] * is_dropped)[word_ends.searchsorted(offsets, "right")]
+    return pa.LargeStringArray.from_buffers(len(chunk), *map(pa.py_buffer, (offsets - lost, kept)))

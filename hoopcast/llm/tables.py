@@ -47,6 +47,16 @@ def without_texts(
     return attach_to_few(keyed_documents(docs), keys, "left_anti", find_hot).select("document.*")
 
 
+def rewritten(rows: DataFrame, text: Column, length_column: str | None = None) -> DataFrame:
+    """The columns of each row's ``document``, with the new text, if not null, and its length."""
+    changed = F.col("document").withField("text", text)
+    if length_column:
+        length_type = rows.schema["document"].dataType[length_column].dataType
+        changed = changed.withField(length_column, F.length(text).cast(length_type))
+    document = F.when(text.isNull(), F.col("document")).otherwise(changed)
+    return rows.select(document.alias("document")).select("document.*")
+
+
 def valid_text(text: Column) -> Column:
     """The text with null as empty, and with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))

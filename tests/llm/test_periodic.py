@@ -1,12 +1,14 @@
 """Seeded and extended runs against trying every period at every word. All texts are made up."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from hoopcast.llm import periodic
-from hoopcast.llm.periodic import MOST_REPEATED_RUN, RunRule, find_runs, periodic_runs
+from hoopcast.llm.periodic import MOST_REPEATED_RUN, RunRule, cut_loops, find_runs, periodic_runs
 from tests.llm import plain
 
 
@@ -78,6 +80,32 @@ def test_the_most_repeated_run_is_the_earliest_of_equals(spark):
     assert dict(best.collect()) == {1: (24, 39, 3), 2: None}
 
 
+def test_cutting_loops_keeps_other_columns_and_the_layout_of_the_rest(spark):
+    def plain_cut(text):
+        words = plain.spaced_words(text)
+        pieces = re.findall(r"\s*\S+|\s+", text or "", re.ASCII)
+        return text and "".join(plain.collapsed(pieces, plain.periodic_runs(words)))
+
+    rng, gaps = random.Random(36), [" ", "\n", "\r\n\t", "\x0b\x0c"]
+    loops = (nested_loops(rng, 3) for _ in range(30))
+    texts = ["".join(rng.choice(gaps) + word + "é" for word in words) for words in loops]
+    texts += [*plain.ODD_TEXTS, "ha " * 30, "Title\n\n" + "  buy it now\n" * 9 + "\nEnd\n"]
+    assert plain_cut(texts[-1]) == "Title\n\n  buy it now\n\nEnd\n"
+    rows = [*enumerate(texts), (3, texts[3]), (3, texts[4])]
+    wanted = Counter()
+    for doc_id, text in rows:
+        kept = plain_cut(text)
+        wanted[(doc_id, kept, *plain.CLASHING_COLUMNS, -1 if kept == text else len(kept))] += 1
+    wanted[(99, "so on\n", *plain.CLASHING_COLUMNS, 6)] += 1
+
+    docs = plain.documents(spark, [*rows, (99, "so on\n" * 400_000), (None, "no id " * 30)])
+    docs = docs.selectExpr("*", "-1L AS n_chars")
+    found = cut_loops(docs, length_column="n_chars")
+    assert found.dtypes == docs.dtypes and Counter(map(tuple, found.collect())) == wanted
+    assert cut_loops(plain.documents(spark, [])).collect() == []
+    assert cut_loops(plain.documents(spark, [(1, None)])).first().text is None
+
+
 def test_two_repeats_are_refused():
     with pytest.raises(ValueError):
         RunRule(min_repeats=2)
