@@ -7,8 +7,9 @@ Batet, "C-sanitized: a privacy model for document redaction and sanitization", 2
     disclosure = PMI(c; t) / IC(c) = log(p(c | t) / p(c)) / log(1 / p(c))
 
 That is 0 for a term which says nothing of the entity, and 1 for one which only ever stands near it.
-A term that reaches the threshold is generalised to its longest beginning that discloses too little
-of any entity, as ``90210`` might be to ``90*``, or else removed.
+A term that reaches the threshold is generalised to the first of these that discloses too little of
+any entity: a category that holds it, such as ``[town]``, or its longest beginning, as ``90210``
+might be to ``90*``. If none is safe, it is removed.
 
 Probabilities are shares of all documents. But documents that mention an entity amid the very same
 terms, as copies do, are one piece of evidence about it and count once.
@@ -19,21 +20,34 @@ filter admits are counted or looked up.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hoopcast.functions.expressions import double, exprs
+from hoopcast.functions.expressions import double, exprs, quoted
 from hoopcast.llm.bloom import BloomFilter, attach_to_few
 from hoopcast.llm.identifiers import IDENTIFIER_KINDS, IdentifierKind, identifiers_in
 from hoopcast.llm.spans import excerpt, let, replaced, running, widened
-from hoopcast.llm.tables import TEXT_KEY, keyed_texts, stored, stored_and_counted, texts
+from hoopcast.llm.tables import TEXT_KEY, keyed_texts, rewritten, stored, stored_and_counted, texts
 from hoopcast.operators.skew import Lookup, counted_hot_keys, salted_join
 
 # The kind of the spans that cover revealing terms.
 TERM = "term"
 
 
+@dataclass(frozen=True)
+class Category:
+    """A concept that occurs wherever any of its terms does, and may stand for them as ``[name]``.
+
+    Its terms are those that the Java regular expression matches as a whole, in lower case.
+    """
+
+    name: str
+    pattern: str
+
+
 @dataclass(frozen=True)
 class Policy:
     """What is protected, and how strictly.
@@ -46,6 +60,8 @@ class Policy:
         min_contexts: A term seen in fewer different surroundings of an entity may stand there by
             chance, and goes only at a disclosure of 1.
         prefix_lengths: The lengths of the beginnings that a term may be generalised to.
+        categories: A taxonomy, from the narrowest concepts to the broadest. They are tried in this
+            order, and before any beginning.
     """
 
     kinds: tuple[IdentifierKind, ...] = IDENTIFIER_KINDS
@@ -53,6 +69,7 @@ class Policy:
     threshold: float = 0.9
     min_contexts: int = 2
     prefix_lengths: tuple[int, ...] = (4, 2)
+    categories: tuple[Category, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.kinds or not 0 < self.threshold <= 1:
@@ -84,14 +101,14 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .groupBy("form")
         .agg(*exprs("max(disclosure) AS disclosure"))
     )
-    shorter = f"filter({_lengths(policy)}, n -> n < length(form))"
-    options = f"explode(array_append(transform({shorter}, n -> left(form, n) || '*'), ''))"
-    candidates = revealing.where("NOT endswith(form, '*')").selectExpr(
-        "form AS term", "disclosure", f"{options} AS option"
+    shorter = f"filter(sort_array({_lengths(policy)}, false), n -> n < length(form))"
+    beginnings = f"transform({shorter}, n -> left(form, n) || '*')"
+    options = ", ".join([*_categories("array(form)", policy), beginnings, "array('')"])
+    candidates = revealing.where("right(form, 1) NOT IN ('*', ']')").selectExpr(
+        "form AS term", "disclosure", f"posexplode(concat({options})) AS (rank, option)"
     )
     safe = salted_join(candidates, revealing.selectExpr("form AS option"), ["option"], "left_anti")
-    longest = "max_by(option, length(option)) AS replacement"
-    return safe.groupBy("term", "disclosure").agg(*exprs(longest))
+    return safe.groupBy("term", "disclosure").agg(*exprs("min_by(option, rank) AS replacement"))
 
 
 def sanitise(docs: DataFrame, terms: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -106,7 +123,25 @@ def sanitise(docs: DataFrame, terms: DataFrame, policy: Policy = Policy()) -> Da
     repeated rows are each reported. Rows without an id are skipped, other columns are ignored, and
     an empty table gives no rows.
     """
-    corpus = keyed_texts(docs)
+    marked = _with_spans(keyed_texts(docs), terms, policy)
+    return marked.selectExpr("doc_id", "spans", f"{replaced('text', 'spans')} AS sanitised")
+
+
+def sanitise_documents(
+    docs: DataFrame, terms: DataFrame, policy: Policy = Policy(), length_column: str | None = None
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, and the ``text`` that ``sanitise`` makes.
+
+    ``length_column`` is set to its characters; no other column is searched or changed. A document
+    without a span, or with a null or empty text, is returned as it came. Other odd rows are treated
+    as in ``sanitise``.
+    """
+    marked = _with_spans(keyed_texts(docs, F.struct("*").alias("document")), terms, policy)
+    text = f"if(size(spans) = 0, NULL, {replaced('text', 'spans')}) AS text"
+    return rewritten(marked.selectExpr("document", text), F.col("text"), length_column)
+
+
+def _with_spans(corpus: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
     masked = "struct(id.start, id.rank, id.end, id.kind, '[' || id.kind || ']' AS replacement)"
     generalised = (
         f"struct(coalesce(get(next, use.number - 1), 0) AS start, {len(policy.kinds)} AS rank, "
@@ -117,14 +152,9 @@ def sanitise(docs: DataFrame, terms: DataFrame, policy: Policy = Policy()) -> Da
     spans = f"""sort_array(concat(
         transform({identifiers_in("text", policy.kinds)}, id -> {masked}),
         if(uses IS NULL, array(), {term_spans})))"""
-    return (
-        attach_to_few(corpus, _uses(corpus, terms))
-        .selectExpr(
-            "doc_id",
-            "text",
-            f"transform({spans}, s -> struct(s.kind, s.start, s.end, s.replacement)) AS spans",
-        )
-        .selectExpr("doc_id", "spans", f"{replaced('text', 'spans')} AS sanitised")
+    return attach_to_few(corpus, _uses(corpus, terms)).selectExpr(
+        *corpus.columns,
+        f"transform({spans}, s -> struct(s.kind, s.start, s.end, s.replacement)) AS spans",
     )
 
 
@@ -185,10 +215,18 @@ def _terms(text: str) -> str:
 
 
 def _forms(terms: str, policy: Policy) -> str:
-    """SQL for the distinct terms and all their beginnings, which end in an asterisk."""
+    """SQL for the distinct terms, their beginnings, which end in an asterisk, and categories."""
     beginnings = "array_distinct(transform(whole, term -> left(term, n) || '*'))"
-    forms = f"concat(whole, flatten(transform({_lengths(policy)}, n -> {beginnings})))"
-    return let(forms, whole=f"array_except({terms}, array(''))")
+    of_all_lengths = f"flatten(transform({_lengths(policy)}, n -> {beginnings}))"
+    forms = ", ".join(["whole", of_all_lengths, *_categories("whole", policy)])
+    return let(f"concat({forms})", whole=f"array_except({terms}, array(''))")
+
+
+def _categories(terms: str, policy: Policy) -> Iterator[str]:
+    """Per category, SQL for an array of its form if it holds any of the terms, or an empty one."""
+    for category in policy.categories:
+        pattern, form = quoted(rf"\A(?:{category.pattern})\z"), quoted(f"[{category.name}]")
+        yield f"if(exists({terms}, member -> member RLIKE {pattern}), array({form}), array())"
 
 
 def _lengths(policy: Policy) -> str:
