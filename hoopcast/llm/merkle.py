@@ -102,7 +102,7 @@ def verify_documents(
     A leaf is checked against a row with its very hash if there is one. Otherwise it gets the
     unknown row with its id, on a tie that of the lowest hash, or if there is none a null
     ``folded_root``. So repeated rows pass or fail together, and null ids match each other. Rows
-    added under new ids are not reported; they show in the root of a new manifest. Null fields, long
+    added under new ids are not reported; ``audits.changed_documents`` finds them. Null fields, long
     texts and other columns are treated as in ``build_manifest``. An empty manifest gives no rows.
     """
     n_leaves = manifest.agg(F.expr("coalesce(max(last_leaf) + 1, 0)")).first()[0]
