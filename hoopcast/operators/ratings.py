@@ -1,11 +1,13 @@
 """Season ratings that allow for whom a team played: adjusted margins and strengths.
 
-Every rating depends on the opponents' ratings, so these jobs iterate. Games are first reduced to
-pairings: a team, an opponent, their number of ``games`` and the team's total ``score`` in them. All
-seasons are then solved as one sparse system, by Newton's method with conjugate gradients inside.
-
-The pairings are shuffled once and stay put. An iteration is a single job that moves one number per
-team to them, checkpoints one row per team, and takes the sums for the next step on the way.
+Every rating depends on the opponents' ratings, so a season is one sparse system of equations. It is
+solved by Newton's method with conjugate gradients inside, in memory if it fits a task
+(``schedules``).
+
+Larger seasons are solved together by a loop of jobs. Their games are first reduced to pairings: a
+team, an opponent, their number of ``games`` and the team's total ``score`` in them. These are
+shuffled once and stay put. An iteration is a single job that moves one number per team to them,
+stores one row per team over an earlier state, and takes the sums for the next step on the way.
 """
 
 from __future__ import annotations
@@ -13,11 +15,14 @@ from __future__ import annotations
 import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import double, exprs
-from hoopcast.operators.history import team_games
+from hoopcast.operators.history import team_games, with_metrics
+from hoopcast.operators.schedules import Schedule, rate_seasons, season_sizes, split_seasons
 from hoopcast.operators.skew import HotKeys, counted_hot_keys, repeated_joins, salted_join
 from hoopcast.runtime import LoopState, in_session, loop_session, materialize, measured
 
@@ -54,6 +59,14 @@ class ScoreModel:
         chance = f"(1 / (1 + exp(-({lead}))))"
         return chance, f"({chance} * (1 - {chance}))"
 
+    def expected(self, leads: np.ndarray | float) -> np.ndarray | float:
+        """The expected scores of ``curve``, for arrays."""
+        return 1 / (1 + np.exp(-leads)) if self.is_logistic else leads
+
+    def slopes(self, leads: np.ndarray) -> np.ndarray | float:
+        """The slopes of ``curve``, for arrays."""
+        return self.expected(leads) * self.expected(-leads) if self.is_logistic else 1.0
+
     def inner_tolerance(self, error: float) -> float:
         """How exactly to solve for a Newton step: roughly, while the curve is still far off."""
         return max(TOLERANCE / 2, error * min(error, 0.1) if self.is_logistic else 0)
@@ -73,8 +86,8 @@ def adjusted_margins(games: DataFrame) -> DataFrame:
     With r the rating less 100: r = (sum over the team's games of its net rating plus the
     opponent's r) / (games + 1). Games without a net rating are left out.
     """
-    sides = team_games(games, ["net_rtg"]).where("net_rtg IS NOT NULL")
-    rated = _balance(sides, "net_rtg", MARGINS)
+    counted = with_metrics(games, ["net_rtg"]).where("w_net_rtg IS NOT NULL")
+    rated = _balance(counted, "net_rtg", MARGINS)
     return rated.selectExpr(*_TEAM, "games", "100 + rating AS adjusted_rating")
 
 
@@ -84,15 +97,88 @@ def paired_strengths(games: DataFrame) -> DataFrame:
     Every team is given one win and one loss against a team of strength 1, so that unbeaten teams
     stay finite.
     """
-    rated = _balance(team_games(games), "result", WINS)
+    rated = _balance(games.selectExpr("*", "1D AS w_wins", "0D AS l_wins"), "wins", WINS)
     return rated.selectExpr(*_TEAM, "games", "bigint(score) AS wins", "exp(rating) AS strength")
 
 
-def _balance(sides: DataFrame, score: str, model: ScoreModel) -> DataFrame:
+def _balance(games: DataFrame, score: str, model: ScoreModel) -> DataFrame:
     """Each team's ``games``, ``score`` and the ``rating`` at which it is expected to score that."""
+    fitting, larger = split_seasons(games, materialize(season_sizes(games, f"w_{score}")))
+    solve = partial(_balance_in_task, model, MAX_NEWTON_STEPS, MAX_INNER_STEPS)
+    schema = "score double, rating double, move double"
+    rated = materialize(rate_seasons(fitting, f"w_{score}", solve, schema))
+    if larger is not None:
+        rated = rated.unionByName(_balance_in_jobs(team_games(larger, [score]), score, model))
+    (move,) = rated.selectExpr("coalesce(max(move), 0)").first()
+    if not move <= TOLERANCE:
+        message = f"the ratings have not settled: one would still move by {move:.3g}"
+        warnings.warn(message, NotSettledWarning, stacklevel=3)
+    return rated
+
+
+def _balance_in_task(
+    model: ScoreModel, newton_steps: int, inner_steps: int, season: Schedule
+) -> dict[str, np.ndarray]:
+    """Each team's ``score`` and ``rating``, and how far its own equation would ``move`` that."""
+
+    def surplus(games: slice) -> np.ndarray:
+        return season.values[games] - model.expected(season.leads(rating, games))
+
+    def weigh(games: slice) -> np.ndarray:
+        weights[games] = model.slopes(season.leads(rating, games))
+        return weights[games]
+
+    def push(direction: np.ndarray) -> np.ndarray:
+        pulls = season.totals(lambda games: weights[games] * season.leads(direction, games), -1)
+        return pulls + anchor * direction
+
+    rating, weights = np.zeros(len(season.teams)), np.empty_like(season.values)
+    even = model.expected(0.0)
+    for steps_left in range(newton_steps, -1, -1):
+        anchor = model.anchor_games * model.slopes(rating)
+        diagonal = season.totals(weigh, 1) + anchor
+        residual = season.totals(surplus, -1) + model.anchor_games * (even - model.expected(rating))
+        move = np.abs(residual / diagonal)
+        if move.max() <= TOLERANCE or not steps_left:
+            break
+        within = model.inner_tolerance(move.max())
+        step = _solve_in_task(push, diagonal, residual, within, inner_steps)
+        rating += model.damping(np.abs(step).max()) * step
+    # The loser scores as far below an even game as the winner does above it.
+    beyond_even = season.totals(lambda games: season.values[games] - even, -1)
+    return {"score": beyond_even + season.totals(lambda _: even, 1), "rating": rating, "move": move}
+
+
+def _solve_in_task(
+    push: Callable[[np.ndarray], np.ndarray],
+    diagonal: np.ndarray,
+    residual: np.ndarray,
+    within: float,
+    max_steps: int,
+) -> np.ndarray:
+    """The step that ``push`` turns into the residual, by the same method as ``_solve``."""
+    step, direction = np.zeros_like(residual), residual / diagonal
+    energy = np.sum(residual * direction)
+    for _ in range(max_steps):
+        pushed = push(direction)
+        length = energy / np.sum(direction * pushed)
+        step += length * direction
+        residual = residual - length * pushed
+        scaled = residual / diagonal
+        if np.abs(scaled).max() <= within:
+            break
+        energy, earlier = np.sum(residual * scaled), energy
+        direction = scaled + energy / earlier * direction
+    return step
+
+
+def _balance_in_jobs(sides: DataFrame, score: str, model: ScoreModel) -> DataFrame:
+    """What ``_balance_in_task`` gives, for seasons of any size."""
     totals = exprs("count(*) AS games", f"sum({score}) AS score")
     pairings, size = measured(sides.groupBy(*_TEAM, "opponent_id").agg(*totals), rows="count(*)")
-    saved = LoopState(sides.sparkSession, "ratings")
+    saved, saved_links, saved_system, saved_steps = (
+        LoopState(sides.sparkSession, label) for label in ("ratings", "links", "system", "steps")
+    )
     pairings = in_session(pairings, loop_session(sides.sparkSession, size["rows"]))
     record = exprs("sum(games) games", "sum(score) score", "count(*) count", "0D rating")
     teams = materialize(pairings.groupBy(*_TEAM).agg(*record))
@@ -100,19 +186,18 @@ def _balance(sides: DataFrame, score: str, model: ScoreModel) -> DataFrame:
     busy = counted_hot_keys(teams, _TEAM, size["rows"])
     rated = pairings.selectExpr("*", "0D AS rating", "0D AS their_rating")
     for steps_left in range(MAX_NEWTON_STEPS, -1, -1):
-        links = materialize(_links(rated, model))
-        system, found = measured(_system(teams, links, model), move=_LARGEST_MOVE)
+        links = saved_links.store(_links(rated, model))
+        system, found = saved_system.measured(_system(teams, links, model), move=_LARGEST_MOVE)
         if found["move"] <= TOLERANCE or not steps_left:
             break
         with repeated_joins(links.drop("surplus"), _OPPONENT, busy) as join_links:
-            solved, longest = _solve(system, join_links, model.inner_tolerance(found["move"]))
+            within = model.inner_tolerance(found["move"])
+            solved, longest = _solve(system, join_links, within, saved_steps)
         step = f"{double(model.damping(longest))} * step"
         teams = saved.store(solved.selectExpr(*_RECORD, f"rating + {step} AS rating"))
         rated = _with_both_ratings(pairings, teams, busy)
-    if not found["move"] <= TOLERANCE:
-        message = f"the ratings have not settled: one would still move by {found['move']:.3g}"
-        warnings.warn(message, NotSettledWarning, stacklevel=3)
-    return in_session(system, sides.sparkSession)
+    settled = system.selectExpr(*_RECORD, "rating", "abs(residual / diagonal) AS move")
+    return in_session(settled, sides.sparkSession)
 
 
 def _links(rated: DataFrame, model: ScoreModel) -> DataFrame:
@@ -150,7 +235,7 @@ def _with_sums(teams: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def _solve(
-    system: DataFrame, join_links: Callable[[DataFrame], DataFrame], within: float
+    system: DataFrame, join_links: Callable[[DataFrame], DataFrame], within: float, saved: LoopState
 ) -> tuple[DataFrame, float]:
     """Add the Newton ``step``, by conjugate gradients preconditioned with the diagonal.
 
@@ -162,7 +247,7 @@ def _solve(
     for steps_left in range(MAX_INNER_STEPS, -1, -1):
         directions = state.selectExpr("season", "team_id AS opponent_id", "direction")
         pulls = join_links(directions).selectExpr(*_TEAM, "weight * direction AS pull")
-        state, sums = measured(
+        state, sums = saved.measured(
             _with_sums(state, pulls).selectExpr("*", "diagonal * direction - pull AS pushed"),
             move=_LARGEST_MOVE,
             longest="max(abs(step))",

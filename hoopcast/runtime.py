@@ -83,15 +83,22 @@ def loop_session(spark: SparkSession, rows: int) -> SparkSession:
     """A copy of the session for a loop of many short jobs that each shuffle about so many rows.
 
     The size is known beforehand, so the partitions are chosen once instead of after every stage.
-    Queries that run beside the loop keep the settings that they had.
+    A job's shuffle files are dropped when it ends. Queries that run beside the loop keep the
+    settings that they had.
     """
-    settings = spark.conf.getAll | {
+    settings = {
         PARTITIONS_SETTING: str(min(rows // LOOP_ROWS_PER_TASK + 1, shuffle_partitions(spark))),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.constraintPropagation.enabled": "false",
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     }
+    return session_copy(spark, settings)
+
+
+def session_copy(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session that differs from the given one in these SQL settings only."""
     copy = spark.newSession()
-    for name, value in settings.items() - copy.conf.getAll.items():
+    for name, value in {**spark.conf.getAll, **settings}.items() - copy.conf.getAll.items():
         copy.conf.set(name, value)
     return copy
 
@@ -137,9 +144,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize`` the rows, and take the named SQL aggregates of them in the same pass."""
-    seen = Observation()
-    columns = exprs(*(f"{text} AS {name}" for name, text in aggregates.items()))
-    return materialize(rows.observe(seen, *columns)), seen.get
+    watched, seen = _observed(rows, aggregates)
+    return materialize(watched), seen.get
 
 
 class LoopState:
@@ -158,6 +164,11 @@ class LoopState:
         rows.write.mode("overwrite").parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def measured(self, rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+        """``store`` the rows, and take the named SQL aggregates of them in the same pass."""
+        watched, seen = _observed(rows, aggregates)
+        return self.store(watched), seen.get
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
@@ -185,5 +196,11 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
         return [step.result() for step in running]
 
 
+def _observed(rows: DataFrame, aggregates: Mapping[str, str]) -> tuple[DataFrame, Observation]:
+    seen = Observation()
+    columns = exprs(*(f"{text} AS {name}" for name, text in aggregates.items()))
+    return rows.observe(seen, *columns), seen
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

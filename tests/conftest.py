@@ -50,6 +50,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr("hoopcast.operators.skew.REPEATS_PER_TASK", 7)
     monkeypatch.setattr("hoopcast.operators.ordering.VALUES_PER_SLICE", 16)
     monkeypatch.setattr("hoopcast.runtime.LOOP_ROWS_PER_TASK", 2)
+    monkeypatch.setattr("hoopcast.operators.schedules.GAMES_PER_TASK", 0)
     monkeypatch.setattr("hoopcast.operators.bracket.ENTRANTS_PER_TILE", 2)
     monkeypatch.setattr("hoopcast.operators.overlap.SYSTEMS_PER_TILE", 2)
     monkeypatch.setattr("hoopcast.operators.overlap.TEAMS_PER_CELL", 3)
