@@ -5,7 +5,7 @@ import pytest
 from hoopcast.queries import ratings as queries
 from tests.costs import costing
 from tests.league import GUEST, HIGH, MID, game, write_tables
-from tests.test_ratings import check_adjusted
+from tests.test_ratings import check_adjusted, check_strengths
 
 MOST_JOBS = 10
 
@@ -35,3 +35,10 @@ def test_margins_store_no_state_for_each_step(spark, chain_dir):
 
 def test_margins_of_small_and_large_seasons_together(spark, mixed_dir):
     check_adjusted(queries.adjusted_net_rating(spark, mixed_dir), mixed_dir)
+
+
+def test_strengths_store_no_state_for_each_step(spark, chain_dir):
+    with costing(spark) as cost:
+        rated = queries.paired_strength(spark, chain_dir)
+    check_strengths(rated, chain_dir)
+    assert cost.jobs <= MOST_JOBS and cost.stored_bytes < 10_000
