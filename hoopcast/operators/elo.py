@@ -1,15 +1,20 @@
 """Elo ratings, played through day by day with all seasons side by side.
 
-The games are stored by day, so a day reads only its own. A job plays a few days as one chain of
-aggregates without joins. Only the teams that play in them are shuffled; the others stay in place.
+A season that fits a task is played there, in memory (``schedules``).
+
+The games of larger ones are stored by day, so a day reads only its own. A job plays a few days as
+one chain of aggregates without joins. Only the teams that play in them are shuffled; the others
+stay in place.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import double, exprs
 from hoopcast.operators.head_to_head import PAIR, meetings
+from hoopcast.operators.schedules import Schedule, rate_seasons, season_sizes, split_seasons
 from hoopcast.operators.skew import counted_hot_keys, with_salt_count
 from hoopcast.runtime import (
     in_session,
@@ -33,6 +38,24 @@ _TEAM = ["season", "team_id"]
 
 def elo(games: DataFrame) -> DataFrame:
     """Each team's Elo rating after a season's last day. A day's games use the ratings before it."""
+    fitting, larger = split_seasons(games, materialize(season_sizes(games, "day_num")))
+    rated = materialize(rate_seasons(fitting, "day_num", _play_in_task, "rating double"))
+    return rated if larger is None else rated.unionByName(_play_in_jobs(larger))
+
+
+def _play_in_task(season: Schedule) -> dict[str, np.ndarray]:
+    """Each team's last ``rating``, given the games with their days as values."""
+    rating = np.full(len(season.teams), START)
+    _, per_day = np.unique(season.values, return_counts=True)
+    for today in np.split(np.argsort(season.values), np.cumsum(per_day)[:-1]):
+        change = K * (1 - 1 / (1 + 10 ** (-season.leads(rating, today) / SCALE)))
+        np.add.at(rating, season.winners[today], change)
+        np.add.at(rating, season.losers[today], -change)
+    return {"rating": rating}
+
+
+def _play_in_jobs(games: DataFrame) -> DataFrame:
+    """The same ratings for seasons of any size."""
     spark = games.sparkSession
     played = materialize(
         meetings(games)

@@ -5,7 +5,7 @@ import pytest
 from hoopcast.queries import ratings as queries
 from tests.costs import costing
 from tests.league import GUEST, HIGH, MID, game, write_tables
-from tests.test_ratings import check_adjusted, check_strengths
+from tests.test_ratings import check_adjusted, check_elo, check_strengths
 
 MOST_JOBS = 10
 
@@ -42,3 +42,14 @@ def test_strengths_store_no_state_for_each_step(spark, chain_dir):
         rated = queries.paired_strength(spark, chain_dir)
     check_strengths(rated, chain_dir)
     assert cost.jobs <= MOST_JOBS and cost.stored_bytes < 10_000
+
+
+def test_elo_takes_no_job_for_each_day(spark, chain_dir):
+    with costing(spark) as cost:
+        rated = queries.elo_ratings(spark, chain_dir)
+    check_elo(rated, chain_dir)
+    assert cost.jobs <= MOST_JOBS
+
+
+def test_elo_of_small_and_large_seasons_together(spark, mixed_dir):
+    check_elo(queries.elo_ratings(spark, mixed_dir), mixed_dir)
