@@ -1,4 +1,4 @@
-"""What a piece of work costs: its Spark jobs, and the bytes that it stores and shuffles."""
+"""What a piece of work costs: its Spark jobs and tasks, and the bytes that it stores and shuffles."""
 
 import uuid
 from collections.abc import Iterator
@@ -15,6 +15,7 @@ from hoopcast.runtime import shared_folder
 @dataclass
 class Cost:
     jobs: int = 0
+    widest_stage: int = 0
     stored_bytes: int = 0
     shuffled_bytes: int = 0
 
@@ -33,7 +34,11 @@ def costing(spark: SparkSession) -> Iterator[Cost]:
         yield cost
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    cost.jobs = len(context.statusTracker().getJobIdsForGroup(group))
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+    stages = (tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds)
+    cost.jobs = len(jobs)
+    cost.widest_stage = max((stage.numTasks for stage in stages if stage), default=0)
     cost.stored_bytes = sum(size for file, size in stored().items() if file not in before)
     cost.shuffled_bytes = sum(size for file, size in shuffled().items() if file not in before)
 
