@@ -30,6 +30,12 @@ def names_in(spark: SparkSession, path: str, pattern: str) -> list[str]:
     return sorted(each.getName() for each in _matches(spark, f"{literal(path)}/{pattern}"))
 
 
+def size_of(spark: SparkSession, pattern: str) -> int:
+    """The bytes in all files and folders whose path matches the wildcard pattern."""
+    file_system, _ = _resolve(spark, pattern)
+    return sum(file_system.getContentSummary(each).getLength() for each in _matches(spark, pattern))
+
+
 def finished_subfolders(spark: SparkSession, path: str, pattern: str) -> list[str]:
     """Those of the ``names_in`` the path that are folders which a Spark job wrote to the end."""
     markers = _matches(spark, f"{literal(path)}/{pattern}/{SUCCESS_MARKER}")

@@ -13,11 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hoopcast.llm.bloom import BloomFilter
 from hoopcast.operators.skew import Lookup
 from hoopcast.runtime import small_table
-from hoopcast.sources.filesystem import finished_subfolders, literal, names_in, write_folder
+from hoopcast.sources.filesystem import (
+    finished_subfolders,
+    literal,
+    names_in,
+    size_of,
+    write_folder,
+)
 
 CHANGES_PER_SNAPSHOT = 16
+# In a table larger than this, only rows that may have changed are joined with the changes.
+SMALL_TABLE_BYTES = 4 * 1024 * 1024
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
@@ -172,6 +181,8 @@ class KeyedTable:
         written = self._log.read(parts)
         earlier = _near(self._entries(since + 1), written, self._layout)
         keys = Lookup.of(written.select(self.keys), *self.keys)
+        if not keys.fits_broadcast and self._is_large():
+            earlier = self._filter_of(keys.table).admitted(earlier)
         old = earlier.join(keys.hinted(), self.keys, "left_semi")
         return self._standing(old), self._standing(self._latest(parts))
 
@@ -193,7 +204,17 @@ class KeyedTable:
         if not snapshots:
             return self._latest(changes)
         changed_keys = self._log.read(changes).select(*self.keys)
-        return self._latest(changes).unionByName(base.join(changed_keys, self.keys, "left_anti"))
+        current = self._latest(changes)
+        if self._is_large():
+            changed = self._filter_of(changed_keys)
+            current, base = current.unionByName(changed.refused(base)), changed.admitted(base)
+        return current.unionByName(base.join(changed_keys, self.keys, "left_anti"))
+
+    def _is_large(self) -> bool:
+        return size_of(self._log.spark, literal(self._log.path)) > SMALL_TABLE_BYTES
+
+    def _filter_of(self, keys: DataFrame) -> BloomFilter:
+        return BloomFilter.of(keys, self.keys, keys.count())
 
     def _latest(self, changes: Sequence[str]) -> DataFrame:
         rows = self._log.read(changes, with_part=True)
