@@ -1,5 +1,7 @@
 """What large stored tables cost to write and read."""
 
+from hoopcast.plans.merging import RankingStore
+from hoopcast.sources.inputs import Inputs
 from hoopcast.sources.stores import KeyedTable
 from tests.costs import costing
 
@@ -15,3 +17,18 @@ def test_unchanged_rows_are_not_shuffled_to_meet_the_changes(spark, tmp_path, as
         assert sorted(old.collect()) == rows.where("id >= 599990").collect()
         assert new.count() == 15
     assert cost.shuffled_bytes < 100_000
+
+
+def test_rankings_are_read_and_stored_in_parts_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hoopcast.sources.inputs.SPLIT_BYTES", 2_000)
+    monkeypatch.setattr("hoopcast.runtime.TASK_BYTES", 36_000)
+    spark.range(6_000, numPartitions=1).selectExpr(
+        *("2018 AS season", "1 AS ranking_day_num", "'A' AS system_name"),
+        *("id % 5000 AS team_id", "int(id) AS ordinal_rank"),
+    ).write.parquet(str(tmp_path / "team_rankings.parquet"))
+    rankings, store = Inputs(spark, tmp_path).rankings, RankingStore(spark, str(tmp_path))
+    assert rankings.sparkSession is spark and rankings.rdd.getNumPartitions() > 10
+    store.create(rankings)
+    per_file = store.read().where("ordinal_rank = team_id").selectExpr("input_file_name() AS file")
+    sizes = [size for _, size in per_file.groupBy("file").count().collect()]
+    assert sum(sizes) == store.read().count() == 5_000 and max(sizes) <= 500
