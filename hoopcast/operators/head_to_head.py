@@ -6,16 +6,23 @@ shuffled, and the two ordered records are unfolded only at the end.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import double, exprs
+from hoopcast.operators.cells import in_cells
 from hoopcast.operators.history import SIDE_COLUMNS, mirror_games
 from hoopcast.operators.skew import MIN_SALT_ROWS, Lookup, attach, join_shared, repeat_rows
 from hoopcast.runtime import materialize
 from hoopcast.schemas import GAME_KEY, TOURNEY
 from hoopcast.settings import Settings
 
+# So many requests are compared in one piece, unless a team of theirs has more opponents than this.
+REQUESTS_PER_CELL = 2_000
+MAX_CELL_OPPONENTS = 1_000
+
 PAIR = ("low_id", "high_id")
+_REQUEST = ["season", "team1_id", "team2_id"]
 _WIN_COUNTS = ("low_wins", "high_wins", "low_tourney_wins", "high_tourney_wins")
 
 
@@ -191,23 +198,60 @@ def join_pair_last_season(games: DataFrame) -> DataFrame:
 
 def common_opponent_rates(requests: DataFrame, games: DataFrame, settings: Settings) -> DataFrame:
     """For each distinct request, both teams' mean win rate against the teams both have met."""
-    request_key = ["season", "team1_id", "team2_id"]
-    wanted = requests.select(*request_key).distinct()
+    wanted = requests.select(*_REQUEST).distinct()
     teams = requests.selectExpr("season AS as_of", "explode(array(team1_id, team2_id)) AS team_id")
     history = games.where(f"season >= {settings.first_season} AND w_team_id != l_team_id")
     # Games are reduced to a row per pair and season before they meet the requested seasons.
     records = both_orders(materialize(meetings_per_season(meetings(history)))).selectExpr(
         "team1_id AS team_id", "team2_id AS opponent_id", "season", "games", "wins"
     )
-    rates = (
+    rates = materialize(
         attach(records, Lookup.of(teams.distinct(), "team_id"), how="inner")
         .where("season < as_of")
         .groupBy(*exprs("as_of AS season"), "team_id", "opponent_id")
         .agg(*exprs("sum(wins) / sum(games) AS rate"))
     )
-    comparison = exprs(
-        "count(*) AS opponents", "avg(team1_rate) AS team1_rate", "avg(team2_rate) AS team2_rate"
+    reach = rates.groupBy("season", "team_id").count().where(f"count > {MAX_CELL_OPPONENTS}")
+    busy = Lookup.of(reach, "season", "team_id")
+    sides = (busy.on("season", f"{side}_id", prefix=f"{side}_") for side in ("team1", "team2"))
+    wanted = materialize(
+        attach(wanted, *sides).selectExpr(
+            *_REQUEST, "team1_count IS NULL AND team2_count IS NULL AS fits_cell"
+        )
+    )
+    compared = _compare_in_cells(wanted.where("fits_cell").select(*_REQUEST), rates)
+    others = wanted.where("NOT fits_cell").select(*_REQUEST)
+    if not others.isEmpty():
+        shared = join_shared(others, rates, item="opponent_id", value="rate").groupBy(*_REQUEST)
+        comparison = exprs("count(*)", "avg(team1_rate)", "avg(team2_rate)")
+        compared = compared.union(shared.agg(*comparison))
+    return wanted.select(*_REQUEST).join(compared, _REQUEST, "left").fillna(0, ["opponents"])
+
+
+def _compare_in_cells(requests: DataFrame, rates: DataFrame) -> DataFrame:
+    """Compare requests cell by cell, so that no row per request and opponent is ever shuffled."""
+    cells = in_cells(requests, _REQUEST, REQUESTS_PER_CELL)
+    teams = cells.selectExpr("cell", "season", "explode(array(team1_id, team2_id)) AS team_id")
+    met = (
+        teams.distinct()
+        .join(rates, ["season", "team_id"])
+        .selectExpr("cell AS its_cell", "season AS its_season", "team_id", "opponent_id", "rate")
+    )
+    both = cells.groupBy("cell", "season").cogroup(met.groupBy("its_cell", "its_season"))
+    key = ", ".join(map(" ".join, requests.dtypes))
+    schema = f"{key}, opponents bigint, team1_rate double, team2_rate double"
+    return both.applyInPandas(_compare_cell, schema)
+
+
+def _compare_cell(requests: pd.DataFrame, met: pd.DataFrame) -> pd.DataFrame:
+    rates = met[["team_id", "opponent_id", "rate"]]
+    first, second = (
+        rates.set_axis([f"{side}_id", "opponent_id", f"{side}_rate"], axis=1)
+        for side in ("team1", "team2")
+    )
+    shared = requests.merge(first, on="team1_id").merge(second, on=["team2_id", "opponent_id"])
+    return shared.groupby(_REQUEST, as_index=False).agg(
+        opponents=("opponent_id", "size"),
+        team1_rate=("team1_rate", "mean"),
+        team2_rate=("team2_rate", "mean"),
     )
-    shared = join_shared(wanted, rates, item="opponent_id", value="rate")
-    compared = shared.groupBy(*request_key).agg(*comparison)
-    return wanted.join(compared, request_key, "left").fillna(0, ["opponents"])
