@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from hoopcast.functions.box_score import metric
-from hoopcast.operators.seeds import fill_default_seed, join_game_seeds
+from hoopcast.operators.seeds import fill_default_seed, join_box_score_seeds
 from hoopcast.operators.skew import Lookup, attach
 from hoopcast.schemas import COUNTS, REGULAR, TOURNEY
 from hoopcast.settings import Settings
@@ -92,7 +92,7 @@ def labelled_history(games: DataFrame, seeds: Lookup, settings: Settings) -> Dat
     The venue is recorded for the winner only. As written, games lost by an unseeded team are
     dropped and the loser's view lacks its own fouls.
     """
-    seeded = join_game_seeds(games.where(games.phase.isin(*settings.phases)), seeds)
+    seeded = join_box_score_seeds(games.where(games.phase.isin(*settings.phases)), seeds)
     counts = oriented(*COUNTS)
     if settings.as_written:
         seeded = seeded.where("l_seed IS NOT NULL")

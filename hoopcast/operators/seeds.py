@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import exprs
 from hoopcast.functions.identifiers import IS_VALID_CODE, IS_VALID_MATCHUP, MATCHUP_PARTS, SEED
+from hoopcast.llm.bloom import attach_to_few
 from hoopcast.operators.skew import Lookup, attach
 
 
@@ -35,8 +38,12 @@ def seed_lookup(seeds: DataFrame) -> Lookup:
 
 def join_game_seeds(games: DataFrame, seeds: Lookup, how: str = "left") -> DataFrame:
     """Add ``w_seed`` and ``l_seed``. An inner join keeps only games between seeded teams."""
-    sides = (seeds.on("season", f"{side}_team_id", prefix=f"{side}_") for side in "wl")
-    return attach(games, *sides, how=how)
+    return attach(games, *_by_side(seeds), how=how)
+
+
+def join_box_score_seeds(games: DataFrame, seeds: Lookup) -> DataFrame:
+    """``join_game_seeds`` for wide rows: a game is shuffled only for a team that may be seeded."""
+    return reduce(attach_to_few, _by_side(seeds), games)
 
 
 def fill_default_seed(rows: DataFrame, default_seed: int) -> DataFrame:
@@ -62,3 +69,7 @@ def join_matchup_seeds(matchups: DataFrame, seeds: Lookup, default_seed: int) ->
         *matchups.columns,
         *(f"if(season IS NULL, NULL, coalesce({s}_seed, {default_seed})) {s}_seed" for s in sides),
     )
+
+
+def _by_side(seeds: Lookup) -> list[Lookup]:
+    return [seeds.on("season", f"{side}_team_id", prefix=f"{side}_") for side in "wl"]

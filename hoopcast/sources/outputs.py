@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopcast.runtime import in_session, session_copy
 from hoopcast.schemas import REQUEST_FIELDS, Field
 from hoopcast.sources import filesystem
 from hoopcast.sources.csv_inputs import InputKind, read_files
@@ -25,6 +26,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A task keeps a file open for each of so many seasons, and only sorts the rows of further ones.
+_OPEN_SEASONS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+_SMALL_BUFFERS = {"parquet.block.size": 16 * 1024 * 1024}
+
 _ANSWERS = InputKind("predictions", (*REQUEST_FIELDS, Field("pred", "string", "Pred")))
 
 
@@ -71,5 +76,6 @@ def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def write_history(history: DataFrame, folder: str) -> DataFrame:
     """Write ``<folder>/history``, partitioned by season, and return the table as read back."""
-    path = publish(history, folder, "history", partitionBy="season")
+    unsorted = in_session(history, session_copy(history.sparkSession, _OPEN_SEASONS))
+    path = publish(unsorted, folder, "history", partitionBy="season", **_SMALL_BUFFERS)
     return read_result(history.sparkSession, path, history.schema).selectExpr(history.columns)

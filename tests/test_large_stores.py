@@ -1,7 +1,10 @@
 """What large stored tables cost to write and read."""
 
+import pyarrow as pa
+
 from hoopcast.plans.merging import RankingStore
 from hoopcast.sources.inputs import Inputs
+from hoopcast.sources.outputs import write_history
 from hoopcast.sources.stores import KeyedTable
 from tests.costs import costing
 
@@ -32,3 +35,17 @@ def test_rankings_are_read_and_stored_in_parts_of_bounded_size(spark, tmp_path,
     per_file = store.read().where("ordinal_rank = team_id").selectExpr("input_file_name() AS file")
     sizes = [size for _, size in per_file.groupBy("file").count().collect()]
     assert sum(sizes) == store.read().count() == 5_000 and max(sizes) <= 500
+
+
+def test_history_is_written_as_it_comes_and_not_held_back_for_a_sort(spark, tmp_path):
+    def noting_files(batches):
+        for batch in batches:
+            saw_files = any(tmp_path.rglob("season=*"))
+            yield batch.append_column("saw_files", pa.repeat(saw_files, len(batch)))
+
+    # More rows than the buffers between Python and the writer can hold.
+    rows = spark.range(2_000_000, numPartitions=1).selectExpr("int(id % 3) AS season", "id")
+    history = rows.mapInArrow(noting_files, "season int, id bigint, saw_files boolean")
+    stored = write_history(history, str(tmp_path))
+    totals = ("count(*)", "count_if(season = id % 3)", "any(saw_files)")
+    assert stored.selectExpr(*totals).first() == (2_000_000, 2_000_000, True)
