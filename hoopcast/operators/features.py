@@ -21,6 +21,7 @@ from hoopcast.functions.expressions import exprs, in_seasons
 from hoopcast.operators import form, head_to_head
 from hoopcast.operators.blocks import FeatureBlocks, GameBlocks
 from hoopcast.operators.cells import in_cells
+from hoopcast.operators.scaling import Scaler
 from hoopcast.operators.season_spans import following_seasons, once_per_span
 from hoopcast.operators.seeds import valid_requests
 from hoopcast.operators.skew import HotKeys, Lookup, attach, counted_hot_keys
@@ -216,6 +217,29 @@ class FeatureTables:
         )
         return GameBlocks(cells.drop("high_id"), teams, feature_names(self.settings))
 
+    def scaled(self, games: Matchups) -> DataFrame:
+        """The ``features`` of a set of played games, each scaled by its range in that set.
+
+        Every team appears in both roles, so the ranges of its features are read off the profiles,
+        and the games are joined to those only once.
+        """
+        settings, fills = self.settings, self.fills(games)
+        values = {n: sql for role in form.ROLES for n, sql in _team_values(role, settings).items()}
+        teams = (
+            self.profiles.table.where(f"{_uses(games, 1)} > 0")
+            .join(fills.table.hint("broadcast"), "as_of", "left")
+            .selectExpr(*(f"{sql} AS {name}" for name, sql in values.items()))
+        )
+        pairs = (
+            self._with_records(games)
+            .selectExpr("*", "explode(array(first_id, second_id)) AS team1_id")
+            .selectExpr(*head_to_head.pair_rates("team1_id = low_id", settings))
+        )
+        fits = (partial(Scaler.fit, rows, rows.columns) for rows in (teams, pairs))
+        ranges = {r.feature: r for s in concurrently(teams.sparkSession, fits) for r in s.ranges}
+        scaler = Scaler(tuple(ranges[name] for name in feature_names(settings)))
+        return scaler.transform(self.join(games, fills))
+
     def _with_records(self, matchups: Matchups) -> DataFrame:
         pairs = self.pairs
         find_hot = partial(counted_hot_keys, pairs.table, pairs.keys, count="n_matchups")

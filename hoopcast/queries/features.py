@@ -59,8 +59,9 @@ def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set with every feature scaled to the unit range."""
-    rows = training_set(spark, data_dir)
-    return Scaler.fit(rows, _FEATURES).transform(rows)
+    plan = FeaturePlan(Inputs(spark, data_dir), DEFAULTS)
+    training = plan.training()
+    return plan.tables(training).scaled(training)
 
 
 def scaled_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
