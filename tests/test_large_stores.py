@@ -1,8 +1,9 @@
 """What large stored tables cost to write and read."""
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from hoopcast.plans.merging import RankingStore
+from hoopcast.plans.merging import GameStore, RankingStore
 from hoopcast.sources.inputs import Inputs
 from hoopcast.sources.outputs import write_history
 from hoopcast.sources.stores import KeyedTable
@@ -49,3 +50,12 @@ def test_history_is_written_as_it_comes_and_not_held_back_for_a_sort(spark, tmp_
     stored = write_history(history, str(tmp_path))
     totals = ("count(*)", "count_if(season = id % 3)", "any(saw_files)")
     assert stored.selectExpr(*totals).first() == (2_000_000, 2_000_000, True)
+
+
+def test_games_are_stored_by_tasks_of_bounded_size(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("hoopcast.runtime.TASK_BYTES", 150_000)
+    copies = Inputs(spark, odd_dir).games.limit(1).crossJoin(spark.range(6_000))
+    store = GameStore(spark, str(tmp_path))
+    store.create(copies.withColumn("w_team_id", copies.id % 5_000))
+    sizes = [size for _, size in store.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 5_000 and max(sizes) <= 500
