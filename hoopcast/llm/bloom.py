@@ -22,22 +22,29 @@ _MASK = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {6 * n}) & 63))" for
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """A blocked Bloom filter, as a table of 64-bit words that is always fit to broadcast."""
+    """A blocked Bloom filter, as a table of 64-bit words that is always fit to broadcast.
+
+    ``scope`` is a SQL condition that all its keys meet. Other rows are refused without a hash.
+    """
 
     words: DataFrame
     n_words: int
     keys: tuple[str, ...]
+    scope: str = "true"
 
     @classmethod
-    def of(cls, table: DataFrame, keys: Sequence[str], n_keys: int) -> BloomFilter:
+    def of(
+        cls, table: DataFrame, keys: Sequence[str], n_keys: int, scope: str = "true"
+    ) -> BloomFilter:
         """The filter of a stored table's keys, of which there are ``n_keys`` at most."""
         n_words = min(n_keys // KEYS_PER_WORD + 1, MAX_WORDS)
         placed = _placed(table, keys, n_words).groupBy("bloom_word")
-        return cls(placed.agg(*exprs(f"bit_or({_MASK}) AS bloom_bits")), n_words, tuple(keys))
+        words = placed.agg(*exprs(f"bit_or({_MASK}) AS bloom_bits"))
+        return cls(words, n_words, tuple(keys), scope)
 
     def admitted(self, rows: DataFrame) -> DataFrame:
         """The rows whose key may be in the table. Their key columns must have the same types."""
-        return self._tested(rows, True)
+        return self._tested(rows.where(self.scope), True)
 
     def refused(self, rows: DataFrame) -> DataFrame:
         """All other rows, whose key is surely not in the table."""
@@ -45,7 +52,7 @@ class BloomFilter:
 
     def _tested(self, rows: DataFrame, outcome: bool) -> DataFrame:
         return (
-            _placed(rows, self.keys, self.n_words)
+            _placed(rows, self.keys, self.n_words, self.scope)
             .join(F.broadcast(self.words), "bloom_word", "left")
             .where(f"coalesce(({_MASK}) & ~bloom_bits = 0, false) = {outcome}")
             .select(*rows.columns)
@@ -70,6 +77,6 @@ def attach_to_few(
     return joined.unionByName(known.refused(rows), allowMissingColumns=True)
 
 
-def _placed(rows: DataFrame, keys: Sequence[str], n_words: int) -> DataFrame:
-    hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
+def _placed(rows: DataFrame, keys: Sequence[str], n_words: int, scope: str = "true") -> DataFrame:
+    hashed = rows.withColumn("key_hash", F.when(F.expr(scope), F.xxhash64(*keys)))
     return hashed.selectExpr("*", f"pmod(shiftright(key_hash, 24), {n_words}) AS bloom_word")

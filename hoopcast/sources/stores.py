@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from hoopcast.llm.bloom import BloomFilter
 from hoopcast.operators.skew import Lookup
@@ -214,7 +214,16 @@ class KeyedTable:
         return size_of(self._log.spark, literal(self._log.path)) > SMALL_TABLE_BYTES
 
     def _filter_of(self, keys: DataFrame) -> BloomFilter:
-        return BloomFilter.of(keys, self.keys, keys.count())
+        """A filter of the keys, scoped to the ranges of their integers, which reach a scan."""
+        numbers = [field.name for field in keys.schema if isinstance(field.dataType, IntegralType)]
+        extremes = (f"array(min({name}), max({name}))" for name in numbers)
+        n_keys, *ranges = keys.selectExpr("count(*)", *extremes).first()
+        scope = " AND ".join(
+            f"{name} >= {low} AND {name} <= {high}"
+            for name, (low, high) in zip(numbers, ranges)
+            if low is not None
+        )
+        return BloomFilter.of(keys, self.keys, n_keys, scope or "true")
 
     def _latest(self, changes: Sequence[str]) -> DataFrame:
         rows = self._log.read(changes, with_part=True)
