@@ -3,7 +3,7 @@
 import pytest
 
 from hoopcast import cli
-from hoopcast.plans.importing import import_files, imported_annotations
+from hoopcast.plans.importing import control_totals, import_files, imported_annotations
 from hoopcast.runtime import session_settings
 from hoopcast.schemas import GAME_FIELDS
 from hoopcast.sources.csv_records import UnreadableInputError
@@ -39,6 +39,18 @@ def test_whole_numbers_may_have_zero_decimals_and_a_failed_import_changes_nothin
     assert sorted((tmp_path / "out").rglob("*")) == before
 
 
+def test_control_totals_unfold_the_seasons_and_not_the_rows(spark, tmp_path, capsys):
+    games = [league.game(2018, day, 1, 2, l_pf=pf) for day, pf in enumerate([2**31 - 1, 5, None])]
+    inputs = Inputs(spark, league.write_tables(tmp_path, regular_games=games))
+    totals = control_totals(inputs, "regular")
+    totals.explain()
+    above_scans = capsys.readouterr().out.split("FileScan")[:-1]
+    assert above_scans and not any("Generate" in each.split("Exchange")[-1] for each in above_scans)
+    by_column = {row.column_name: row[3:] for row in totals.collect()}
+    assert len(by_column) == 32 and by_column["l_team_id"] == (3, 0, 2, 2, None)
+    assert by_column["l_pf"] == (3, 1, 5, 2**31 - 1, 2**31 + 4)
+
+
 def test_quoted_fields_may_span_lines_and_blocks(spark, tmp_path):
     names = ["plain", "two\nlines", '"\n\n"",\n', "long\n" * 200] * 8
     quoted = (name.replace('"', '""') for name in names)
