@@ -23,6 +23,7 @@ MAX_CELL_OPPONENTS = 1_000
 
 PAIR = ("low_id", "high_id")
 _REQUEST = ["season", "team1_id", "team2_id"]
+_LAST_SEASON = 2**31 - 1
 _WIN_COUNTS = ("low_wins", "high_wins", "low_tourney_wins", "high_tourney_wins")
 
 
@@ -112,13 +113,7 @@ def pair_records(wins: DataFrame, matchups: DataFrame, settings: Settings) -> Lo
         f"sum(high_wins) OVER {earlier} AS high_wins",
         f"lag(struct(season, {', '.join(_WIN_COUNTS)})) OVER ({by_season}) AS last",
     )
-    if settings.as_written:
-        last_rate = """CASE
-            WHEN last.low_tourney_wins + last.high_tourney_wins > 0 THEN sign(last.{0}_tourney_wins)
-            WHEN last.low_wins + last.high_wins > 0 THEN sign(last.{0}_wins)
-        END"""
-    else:
-        last_rate = "try_divide(last.{0}_wins, last.low_wins + last.high_wins)"
+    last_rate = _last_rate(settings)
     have_met = "low_wins + high_wins > 0"
     records = running.where(f"n_matchups > if({have_met}, 0, {MIN_SALT_ROWS})").selectExpr(
         "as_of",
@@ -132,6 +127,41 @@ def pair_records(wins: DataFrame, matchups: DataFrame, settings: Settings) -> Lo
     return Lookup.of(records, "as_of", *PAIR)
 
 
+def record_changes(wins: DataFrame, settings: Settings) -> DataFrame:
+    """Per pair and season in which it met, the ``pair_records`` that follow, as ``entries``.
+
+    One holds going into the next season. Unless they meet in that too, another holds from then on.
+    """
+    seasons = meetings_per_season(wins.where(f"season >= {settings.first_season}"))
+    by_season = "PARTITION BY low_id, high_id ORDER BY season"
+    so_far = f"({by_season} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    running = seasons.selectExpr(
+        "season",
+        *PAIR,
+        f"struct({', '.join(_WIN_COUNTS)}) AS last",
+        f"sum(low_wins) OVER {so_far} AS low_wins",
+        f"sum(high_wins) OVER {so_far} AS high_wins",
+        f"lead(season, 1, {_LAST_SEASON}) OVER ({by_season}) - bigint(season) AS seasons_served",
+    )
+
+    def entry(step: int, rate: str) -> str:
+        rates = ", ".join(f"{rate.format(side)} AS {side}_last" for side in ("low", "high"))
+        return f"struct(try_add(season, {step}) AS as_of, low_wins, high_wins, {rates})"
+
+    entries = f"array({entry(1, _last_rate(settings))}, {entry(2, 'double(NULL)')})"
+    return running.selectExpr(*PAIR, f"slice({entries}, 1, int(least(seasons_served, 2))) entries")
+
+
+def _last_rate(settings: Settings) -> str:
+    """SQL for the rate of the side ``{0}`` in a season whose win counts are the struct ``last``."""
+    if not settings.as_written:
+        return "try_divide(last.{0}_wins, last.low_wins + last.high_wins)"
+    return """CASE
+        WHEN last.low_tourney_wins + last.high_tourney_wins > 0 THEN sign(last.{0}_tourney_wins)
+        WHEN last.low_wins + last.high_wins > 0 THEN sign(last.{0}_wins)
+    END"""
+
+
 def pair_rates(low_first: str, settings: Settings) -> list[str]:
     """The ``rate_values`` as named columns."""
     return [f"{rate} AS {name}" for name, rate in rate_values(low_first, settings).items()]

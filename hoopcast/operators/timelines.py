@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame
 
 from hoopcast.functions.expressions import exprs
 from hoopcast.operators.features import Matchups, SeasonTotals, feature_rows, team_profiles
-from hoopcast.operators.head_to_head import PAIR, pair_records
+from hoopcast.operators.head_to_head import PAIR, record_changes
 from hoopcast.operators.skew import Lookup, attach, hot_keys, salted_join
+from hoopcast.runtime import in_session, session_copy
 from hoopcast.settings import Settings
 
+# A pair's entries come in order, so they can be gathered as they pass, without a hash map.
+_GATHER_IN_ORDER = {"spark.sql.execution.replaceHashWithSortAgg": "true"}
+
 
 @dataclass(frozen=True)
 class FeatureTimelines:
@@ -34,10 +38,12 @@ class FeatureTimelines:
         )
         profiles = team_profiles([Matchups("turns", turns, (), range(0), False)], totals, settings)
         values = [name for name in profiles.columns if name == "seed" or name.endswith("profile")]
-        records = pair_records(totals.wins, totals.pair_turns(), settings).table
+        changes = record_changes(totals.wins, settings)
+        changes = in_session(changes, session_copy(changes.sparkSession, _GATHER_IN_ORDER))
+        newest_first = "sort_array(flatten(collect_list(entries)), false) AS timeline"
         return cls(
             _timelines(profiles.select("team_id", "as_of", *values), ["team_id"]),
-            _timelines(records.drop("n_matchups"), PAIR),
+            changes.groupBy(*PAIR).agg(*exprs(newest_first)),
         )
 
     def features(self, matchups: Matchups, settings: Settings) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from dataclasses import replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -59,9 +60,16 @@ class FeaturePlan:
         """The valid requests."""
         return Matchups.from_requests(self.inputs.requests, self.settings)
 
-    def tables(self, *sets: Matchups) -> FeatureTables:
-        """Feature tables that serve all the given sets."""
-        return FeatureTables.covering(sets, self.totals(seasons_of(sets)), self.settings)
+    def stored_totals(self) -> SeasonTotals:
+        """The ``totals`` for any season, with form and ranks worked out once for several uses."""
+        totals = self.totals()
+        steps = (partial(materialize, rows) for rows in (totals.form, totals.ranks))
+        form, ranks = concurrently(self.inputs.spark, steps)
+        return replace(totals, form=form, ranks=ranks)
+
+    def tables(self, *sets: Matchups, totals: SeasonTotals | None = None) -> FeatureTables:
+        """Feature tables that serve all the given sets, from the ``totals`` if they are at hand."""
+        return FeatureTables.covering(sets, totals or self.totals(seasons_of(sets)), self.settings)
 
     def features(self, matchups: Matchups) -> DataFrame:
         """The filled features of one set. For several sets, share ``tables`` between them."""
@@ -72,13 +80,15 @@ class FeaturePlan:
         blocks = self._blocks(*self._prepare(by_fold=True))
         return cross_validate(blocks, self.settings.c_grid, self.settings.folds)
 
-    def fit(self) -> WinModel:
+    def fit(self, totals: SeasonTotals | None = None) -> WinModel:
         """Fit the win model on the training set; a grid of several strengths is searched first.
 
+        Pass the plan's ``totals`` if they are already at hand.
+
         Raises:
             MissingFeatureError: Before fitting, if a training feature stays null.
         """
-        return self._fit(*self._prepare(self._searches))
+        return self._fit(*self._prepare(self._searches, totals=totals))
 
     def fit_for(self, matchups: Matchups) -> tuple[WinModel, DataFrame]:
         """``fit``, and meanwhile compute the features of a set to score from the same tables."""
@@ -93,7 +103,9 @@ class FeaturePlan:
     def _searches(self) -> bool:
         return len(self.settings.c_grid) > 1
 
-    def _prepare(self, by_fold: bool, *others: Matchups) -> tuple[FeatureTables, Matchups]:
+    def _prepare(
+        self, by_fold: bool, *others: Matchups, totals: SeasonTotals | None = None
+    ) -> tuple[FeatureTables, Matchups]:
         """The feature tables, and the training games with a ``fold``: just one unless asked."""
         seasons = self.settings.training_seasons
         games = self.games.where(in_seasons(seasons)).select(*GAME_KEY)
@@ -103,9 +115,8 @@ class FeaturePlan:
                 return assign_folds(games, self.settings.folds)
             return games.selectExpr("*", "0 AS fold")
 
-        tables, rows = concurrently(
-            self.inputs.spark, [lambda: self.tables(self.training(), *others), folded]
-        )
+        covering = partial(self.tables, self.training(), *others, totals=totals)
+        tables, rows = concurrently(self.inputs.spark, [covering, folded])
         return tables, Matchups.from_games("training", rows, seasons, carry=["fold"])
 
     def _blocks(self, tables: FeatureTables, training: Matchups) -> FeatureBlocks:

@@ -27,12 +27,13 @@ def prepare_scoring(inputs: Inputs, folder: str, settings: Settings = DEFAULTS)
     if has_model(spark, folder):
         return
     plan = FeaturePlan(inputs, settings)
+    totals = plan.stored_totals()
     with committing(spark, folder) as outputs:
 
         def store_features() -> None:
-            save_features(spark, FeatureTimelines.of(plan.totals(), settings), outputs)
+            save_features(spark, FeatureTimelines.of(totals, settings), outputs)
 
-        model, _ = concurrently(spark, [plan.fit, store_features])
+        model, _ = concurrently(spark, [lambda: plan.fit(totals), store_features])
         save_model(spark, model, settings, outputs)
 
 
