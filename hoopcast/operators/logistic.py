@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +36,9 @@ TOLERANCE = 1e-10
 # gained, so a fit may miss its own next trial by as much without falling behind.
 STEP_ERROR = 0.001
 
+# From so many fits on, it pays to multiply the features with one another just once.
+FITS_SHARING_PRODUCTS = 4
+
 
 class MissingFeatureError(ValueError):
     """A feature has no value for some training rows, even after gaps were filled."""
@@ -107,7 +110,7 @@ def fit_models(blocks: FeatureBlocks, problems: Sequence[Problem]) -> list[WinMo
             return [fit.model(blocks) for fit in fits]
         _share_trials(active)
         points = [_Point(fit.problem.scaler, fit.problem.segments, fit.trial) for fit in active]
-        sums = blocks.sum_over(partial(_sums_per_point, _loss_and_derivatives, points))
+        sums = blocks.sum_over(partial(_derivatives_per_point, points))
         for index, fit in enumerate(active):
             fit.advance(sums[index])
     raise RuntimeError(f"the win model has not converged after {MAX_PASSES} passes")
@@ -123,7 +126,7 @@ def held_out_scores(
         _Point(model.scaler, frozenset([segment]), np.array([model.intercept, *model.weights]))
         for model, segment in tests
     ]
-    sums = blocks.sum_over(partial(_sums_per_point, _hits_and_loss, points))
+    sums = blocks.sum_over(partial(_scores_per_point, points))
     means = (sums[index] / blocks.row_count(each.segments) for index, each in enumerate(points))
     return [tuple(pair.tolist()) for pair in means]
 
@@ -189,22 +192,60 @@ def _share_trials(fits: Sequence[_NewtonFit]) -> None:
             leaders.append(fit)
 
 
-def _sums_per_point(
+def _derivatives_per_point(
+    points: Sequence[_Point], block: Block
+) -> Iterator[tuple[int, np.ndarray]]:
+    """``_loss_and_derivatives`` at each point that covers the block, in the point's own scale."""
+    for members, scalings, sums in _measured(_loss_and_derivatives, points, block):
+        size = scalings.shape[1]
+        losses, gradients, triangles = np.split(sums, [1, 1 + size], axis=1)
+        rows, columns = np.triu_indices(size)
+        hessians = np.empty_like(scalings)
+        hessians[:, rows, columns] = hessians[:, columns, rows] = triangles
+        hessians = scalings @ hessians @ scalings.mT
+        gradients = np.einsum("pij,pj->pi", scalings, gradients)
+        yield from zip(members, np.hstack([losses, gradients, hessians[:, rows, columns]]))
+
+
+def _scores_per_point(points: Sequence[_Point], block: Block) -> Iterator[tuple[int, np.ndarray]]:
+    """``_hits_and_loss`` at each point that covers the block."""
+    for members, _, sums in _measured(_hits_and_loss, points, block):
+        yield from zip(members, sums)
+
+
+def _measured(
     measure: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
     points: Sequence[_Point],
     block: Block,
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Measure each point that covers the block; those that scale alike are measured together."""
+) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+    """Measure the points that cover the block: together if they have the same features.
+
+    Scaling is linear, so it is applied to each point's coefficients instead of to the rows. Those
+    are only shifted to start at 0, which keeps a constant feature exactly 0 in any scale. Yields
+    the points' numbers, their ``_scaling`` matrices, and the sums over the shifted rows.
+    """
     groups = defaultdict(list)
     for index, point in enumerate(points):
         if block.segment in point.segments:
-            groups[point.scaler].append(index)
-    for scaler, members in groups.items():
-        scaled = ((block.columns[r.feature] - r.min_value) / r.width for r in scaler.ranges)
-        design = np.array([np.ones_like(block.labels), *scaled])
+            groups[tuple(point.scaler.features)].append(index)
+    for features, members in groups.items():
+        design = np.array([np.ones_like(block.labels), *(block.columns[name] for name in features)])
+        lows = design[1:].min(axis=1)
+        design[1:] -= lows[:, np.newaxis]
+        scaling = cache(partial(_scaling, lows))
+        scalings = np.array([scaling(points[index].scaler) for index in members])
         coefficients = [points[index].coefficients for index in members]
-        distinct, positions = np.unique(coefficients, axis=0, return_inverse=True)
-        yield from zip(members, measure(distinct, design, block.labels)[positions.ravel()])
+        unscaled = np.einsum("pi,pij->pj", coefficients, scalings)
+        distinct, positions = np.unique(unscaled, axis=0, return_inverse=True)
+        yield members, scalings, measure(distinct, design, block.labels)[positions.ravel()]
+
+
+def _scaling(lows: np.ndarray, scaler: Scaler) -> np.ndarray:
+    """The matrix that turns 1 and the features less their ``lows`` into 1 and the scaled ones."""
+    minima, widths = np.array([(each.min_value, each.width) for each in scaler.ranges]).T
+    matrix = np.diag([1.0, *(1 / widths)])
+    matrix[1:, 0] = (lows - minima) / widths
+    return matrix
 
 
 def _loss_and_derivatives(
@@ -219,12 +260,11 @@ def _loss_and_derivatives(
     gradients = misses @ against_result.T
     variances = np.multiply(chances, misses, out=chances)
 
-    rows, columns = np.triu_indices(len(design))
-    if len(coefficients) > len(design):
-        # With many fits it pays to multiply the features with one another just once.
-        products = np.vstack([line * design[index:] for index, line in enumerate(design)])
-        hessians = variances @ products.T
+    if len(coefficients) >= FITS_SHARING_PRODUCTS:
+        products = (line * design[index:] for index, line in enumerate(design))
+        hessians = np.hstack([variances @ each.T for each in products])
     else:
+        rows, columns = np.triu_indices(len(design))
         weighted = (design * spread for spread in np.sqrt(variances))
         hessians = np.array([(each @ each.T)[rows, columns] for each in weighted])
     return np.column_stack([losses, gradients, hessians])

@@ -5,8 +5,10 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
-from hoopcast.operators.blocks import FeatureBlocks
+from hoopcast.operators import logistic
+from hoopcast.operators.blocks import Block, FeatureBlocks
 from hoopcast.operators.logistic import Problem, fit_models
+from hoopcast.operators.scaling import Scaler
 from hoopcast.operators.validation import cross_validate
 from hoopcast.runtime import small_table
 from hoopcast.settings import AS_WRITTEN, DEFAULTS
@@ -51,6 +53,31 @@ def test_fits_that_share_trials_still_reach_their_own_optimum(noisy):
         assert [model.intercept, *model.weights] == pytest.approx(alone, abs=1e-8)
 
 
+def test_fits_of_different_scales_are_evaluated_together(noisy, monkeypatch):
+    rows = noisy.toPandas()
+    block = Block(0, rows.result.to_numpy(), {name: rows[name].to_numpy() for name in FEATURES})
+    blocks = FeatureBlocks(noisy, FEATURES)
+    evaluations, evaluate = [], logistic._loss_and_derivatives
+
+    def in_this_process(contributions):
+        evaluations.append(0)
+        return dict(contributions(block))
+
+    def counted(*arguments):
+        evaluations[-1] += 1
+        return evaluate(*arguments)
+
+    monkeypatch.setattr(blocks, "sum_over", in_this_process)
+    monkeypatch.setattr(logistic, "_loss_and_derivatives", counted)
+    scalers = [Scaler.fit(noisy.where(f"a > {low}"), FEATURES) for low in (0, 55, 60, 65, 70)]
+    models = fit_models(blocks, [Problem(scaler, blocks.segments, 1.0) for scaler in scalers])
+    assert set(evaluations) == {1}
+    for model in models:
+        scaled = np.array([(rows[r.feature] - r.min_value) / r.width for r in model.scaler.ranges])
+        alone = brute_force.fit(scaled.T, block.labels, 1.0)
+        assert [model.intercept, *model.weights] == pytest.approx(alone, abs=1e-8)
+
+
 def test_separable_rows_reach_the_optimum(spark):
     rows = [(0, float(a > 1), float(a), float(a == 40), 3.0) for a in (0, 1, 2, 3, 40)]
     table = small_table(spark, rows, SCHEMA)
